@@ -3,6 +3,8 @@
 The stores use ECB because it is deterministic: an encrypted email can still be a key, be looked up
 and be joined. The price is that equal texts show as equal bytes. GCM hides that, and suits columns
 that nobody searches.
+
+Every result has a name of its own, because the name that Spark would make up spells out the key.
 """
 
 from collections.abc import Callable
@@ -20,7 +22,7 @@ def encrypt(value: Column, key: bytes, layers: int = 1) -> Column:
     """Text or bytes under AES-ECB with PKCS#7 padding, ``layers`` times over. Null stays null."""
     for _ in range(layers):
         value = F.aes_encrypt(value, _key_literal(key), F.lit("ECB"), F.lit("PKCS"))
-    return value
+    return value.alias("encrypted")
 
 
 def reencrypt(ciphertext: Column, key: bytes) -> Column:
@@ -37,17 +39,20 @@ def decrypt(ciphertext: Column, key: bytes, layers: int = 1) -> Column:
         # The cipher would pass zero blocks as empty text, which no encryption produces.
         blocks = F.nullif(ciphertext, F.lit(b""))
         ciphertext = F.try_aes_decrypt(blocks, _key_literal(key), F.lit("ECB"), F.lit("PKCS"))
-    return decode_message(ciphertext)
+    return decode_message(ciphertext).alias("decrypted")
 
 
 def encrypt_randomized(value: Column, key: bytes) -> Column:
     """Text or bytes under AES-GCM: a fresh 12-byte nonce, the ciphertext and a 16-byte tag."""
-    return F.aes_encrypt(value, _key_literal(key), F.lit("GCM"))
+    # Spark takes the cipher for deterministic, and would compute one result for a constant or for two equal
+    # expressions. A condition that is always true, but that Spark cannot rely on, prevents that.
+    unshared = F.when(F.spark_partition_id() >= 0, value)
+    return F.aes_encrypt(unshared, _key_literal(key), F.lit("GCM")).alias("encrypted")
 
 
 def decrypt_randomized(ciphertext: Column, key: bytes) -> Column:
     """The text under :func:`encrypt_randomized`; null if the value was altered or the key is wrong."""
-    return decode_message(F.try_aes_decrypt(ciphertext, _key_literal(key), F.lit("GCM")))
+    return decode_message(F.try_aes_decrypt(ciphertext, _key_literal(key), F.lit("GCM"))).alias("decrypted")
 
 
 def encryptor(key: bytes, randomized: bool = False) -> Callable[[Column], Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.crypto import BLOCK_BYTES, decrypt, encrypt
-from profilemill.operators.messages import with_pinned
+from profilemill.operators.frames import stack, with_pinned
 from profilemill.schemas import ANALYTICS_LAYERS, ANALYTICS_PROTECTED, HISTORY_LAYERS, HISTORY_PROTECTED
 
 
@@ -38,14 +38,14 @@ def audit_encryption(history: DataFrame, analytics: DataFrame, key: bytes) -> Da
 
     Values are counted before they are judged, so each different ciphertext is decrypted once.
     """
-    stores = [
-        _audit_store("history", history, HISTORY_PROTECTED, HISTORY_LAYERS, key),
-        _audit_store("analytics", analytics, ANALYTICS_PROTECTED, ANALYTICS_LAYERS, key),
-    ]
-    return reduce(DataFrame.unionByName, stores)
+    stores = {
+        "history": _audit_store(history, HISTORY_PROTECTED, HISTORY_LAYERS, key),
+        "analytics": _audit_store(analytics, ANALYTICS_PROTECTED, ANALYTICS_LAYERS, key),
+    }
+    return stack(stores, "store")
 
 
-def _audit_store(store: str, rows: DataFrame, columns: Sequence[str], layers: int, key: bytes) -> DataFrame:
+def _audit_store(rows: DataFrame, columns: Sequence[str], layers: int, key: bytes) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     values = rows.unpivot([], list(columns), "field", "value").groupBy("field", "value").count()
     size = F.octet_length(value)
@@ -56,7 +56,7 @@ def _audit_store(store: str, rows: DataFrame, columns: Sequence[str], layers: in
         .when(decrypt(value, key).isNotNull(), "one_layer")
         .otherwise("unreadable")
     )
-    return values.groupBy(F.lit(store).alias("store"), "field", state.alias("state")).agg(
+    return values.groupBy("field", state.alias("state")).agg(
         F.sum(count).alias("value_count"),
         F.sum(F.when(value.isNotNull() & (count > 1), count).otherwise(0)).alias("shared_count"),
     )

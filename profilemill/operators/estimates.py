@@ -64,7 +64,8 @@ def frequent_emails(history: DataFrame, share: float = 0.001) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("email"), F.lit(tracked)).alias("sketch"), F.count("*").alias("rows")
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    whole = partial.agg(merged.alias("sketch"), F.sum("rows").alias("total_rows")).where(F.col("total_rows") > 0)
+    # Grouped by a constant, an empty table gives no row; merging no sketches at all would fail.
+    whole = partial.groupBy(F.lit("all")).agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(ceil(2 / share)))
     counted = whole.select("total_rows", F.inline(leaders))
     return counted.where(F.col("count") >= 0.75 * share * F.col("total_rows")).select(

@@ -1,10 +1,9 @@
 """Components and distances in a graph that is too large for one machine."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profilemill.operators.frames import union_all
 from profilemill.operators.skew import lookup_join
 from profilemill.session import materialize
 
@@ -38,10 +37,10 @@ def hops_from(groups: DataFrame, starts: DataFrame) -> DataFrame:
     while not levels[-1].isEmpty():
         touched = lookup_join(memberships, levels[-1], ["node"]).select(F.explode("members").alias("node"), "origin")
         # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
-        seen = reduce(DataFrame.union, levels[-2:]).select("node")
+        seen = union_all(levels[-2:]).select("node")
         fresh = touched.groupBy("node").agg(F.min("origin").alias("origin")).join(seen, "node", "left_anti")
         levels.append(materialize(fresh))
-    return reduce(DataFrame.union, (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
+    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
 
 
 def _least_neighbours(edges: DataFrame, as_column: str) -> DataFrame:

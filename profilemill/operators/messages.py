@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from profilemill.functions.dates import parse_iso_timestamp
 from profilemill.functions.json_text import encode_message, parse_object
 from profilemill.functions.text import decode_message
+from profilemill.operators.frames import with_pinned
 from profilemill.schemas import PROFILE, REJECT, leaves, subset
 from profilemill.session import configure
 
@@ -16,15 +17,6 @@ CONTACT_FIELDS = ("email", "phone", "cell")
 MISSING_DOB = "missing_dob"
 
 
-def with_pinned(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row.
-
-    Spark copies a plain column's expression into every filter that mentions it, which would parse or
-    decrypt the same value again and again. It does not move filters through a generator.
-    """
-    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
-
-
 def parse_messages(messages: DataFrame, schema: StructType = PROFILE) -> DataFrame:
     """Replace ``value`` with the struct ``profile`` and with ``flaw``, which says why it is null.
 

@@ -11,13 +11,13 @@ some level, so nothing is capped.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.dates import parse_iso_timestamp, utc_date
 from profilemill.functions.text import full_name, normalized
+from profilemill.operators.frames import union_all
 from profilemill.operators.skew import first_per_key, lookup_join
 from profilemill.session import materialize
 
@@ -70,7 +70,7 @@ def _similar_names(names: DataFrame, crowded_names: int) -> DataFrame:
         sizes = indexed.where(F.length("name") > chunks).groupBy("signature").count()
         crowded = materialize(sizes.where(F.col("count") > crowded_names).select("signature"))
         if crowded.isEmpty():
-            return reduce(DataFrame.union, [*found, _verified(probes, indexed)]).distinct()
+            return union_all([*found, _verified(probes, indexed)]).distinct()
         found.append(_verified(*(lookup_join(side, crowded, ["signature"], "left_anti") for side in (probes, indexed))))
         names = materialize(lookup_join(probes, crowded, ["signature"], "left_semi").select(*_NAME_KEY).distinct())
         chunks *= 2

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from profilemill.functions.crypto import decrypt
 from profilemill.functions.dates import utc_month, utc_year
 from profilemill.functions.text import email_domain, normalized
+from profilemill.operators.frames import with_pinned
 from profilemill.operators.history import current_profiles
-from profilemill.operators.messages import admit_history, with_pinned
+from profilemill.operators.messages import admit_history
 from profilemill.operators.skew import first_per_key
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.json_text import encode_message, first_result, text_member
-from profilemill.operators.messages import with_pinned
+from profilemill.operators.frames import with_pinned
 from profilemill.operators.skew import first_per_key, lookup_join
 from profilemill.session import configure, materialize
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, IntegerType, StructType
 from profilemill.functions.dates import calendar_age, exact_age, parse_iso_timestamp
 from profilemill.functions.json_text import json_type, parse_variant
 from profilemill.functions.text import decode_message
-from profilemill.operators.messages import with_pinned
+from profilemill.operators.frames import with_pinned
 from profilemill.operators.ordered import KeyOrder
 from profilemill.operators.skew import HEAVY_KEY_ROWS
 from profilemill.schemas import PROFILE, leaves, walk

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from profilemill.functions.crypto import decrypt
 from profilemill.functions.text import normalized
-from profilemill.operators.messages import with_pinned
+from profilemill.operators.frames import with_pinned
 from profilemill.operators.skew import first_per_key, lookup_join
 from profilemill.schemas import HISTORY, HISTORY_PROTECTED
 

@@ -1,12 +1,11 @@
 """The tables that a dashboard reads, and the chain of jobs that leads from the API's answers to them."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from profilemill.operators import reports
+from profilemill.operators.frames import stack
 from profilemill.plans.producer import publish_profiles
 from profilemill.schemas import DAY, DOUBLE, LONG, TEXT, record
 from profilemill.sources.stores import Stores
@@ -36,9 +35,8 @@ def chart_series(charts: dict[str, DataFrame]) -> DataFrame:
         "registration": {"registration_date": "x_time", "age": "y"},
         "nationality": {"nat": "label", "user_count": "y"},
     }
-    series = (charts[name].withColumnsRenamed(renamed).withColumn("chart", F.lit(name)) for name, renamed in axes.items())
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), series)
-    return stacked.select("chart", "label", "x_time", "y", "position")
+    series = {name: charts[name].withColumnsRenamed(renamed) for name, renamed in axes.items()}
+    return stack(series, "chart").select("chart", "label", "x_time", "y", "position")
 
 
 def merge_daily_summary(load: DataFrame, load_id: str, target: str) -> DataFrame:

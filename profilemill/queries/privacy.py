@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from profilemill.functions.crypto import decrypt, encrypt
 from profilemill.operators import curation, disclosure, encryption
+from profilemill.operators.frames import stack
 from profilemill.plans import privacy
 from profilemill.queries import sample
 from profilemill.schemas import HISTORY_PROTECTED
@@ -41,16 +42,13 @@ def rotate_encryption_key(
 
     # No old ciphertext is stored beside the new. Encryption is deterministic, so it can be derived again.
     former_email = encrypt(decrypt(F.col("email"), new_key), old_key)
-    parts = [
-        ("history", "rotated", target.history.read().withColumn("old_email", former_email)),
-        ("history", "quarantined", quarantine.history.read().withColumn("old_email", F.col("email"))),
-        ("analytics", "rotated", target.analytics.read()),
-        ("analytics", "quarantined", quarantine.analytics.read()),
-    ]
-    first, *others = (rows.withColumns({"store": F.lit(store), "status": F.lit(status)}) for store, status, rows in parts)
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first.select("store", "old_email", "doc_id", "insertion_timestamp", "status", *HISTORY_PROTECTED)
+    history = {
+        "rotated": target.history.read().withColumn("old_email", former_email),
+        "quarantined": quarantine.history.read().withColumn("old_email", F.col("email")),
+    }
+    analytics = {"rotated": target.analytics.read(), "quarantined": quarantine.analytics.read()}
+    rows = stack({"history": stack(history, "status"), "analytics": stack(analytics, "status")}, "store")
+    return rows.select("store", "old_email", "doc_id", "insertion_timestamp", "status", *HISTORY_PROTECTED)
 
 
 def encryption_audit(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:

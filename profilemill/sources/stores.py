@@ -33,19 +33,19 @@ class Stores:
         self.history = Table(spark, f"{root}/profile_history", HISTORY, HISTORY_KEY)
         self.analytics = Table(spark, f"{root}/profile_analytics", ANALYTICS)
         self.rejects = Table(spark, f"{root}/rejects", REJECT)
-        self._namespace_name = namespace
-        self._namespace: Namespace | None = None
+        self.namespace = namespace
+        self._catalog: Namespace | None = None
         self._history_copy = history_copy
         self._analytics_copy = analytics_copy
 
     def ensure_tables(self) -> None:
         """Create the namespace and its tables if they are absent, and bring them up to date."""
-        if self._namespace_name is None:
+        if self.namespace is None:
             return
-        self._namespace = self._namespace or Namespace(self.spark, self._namespace_name, self.root)
-        self._namespace.register("profile_history", self.history)
-        self._namespace.register("profile_analytics", self.analytics)
-        self._namespace.register("rejects", self.rejects)
+        self._catalog = self._catalog or Namespace(self.spark, self.namespace, self.root)
+        self._catalog.register("profile_history", self.history)
+        self._catalog.register("profile_analytics", self.analytics)
+        self._catalog.register("rejects", self.rejects)
 
     def write_history(self, rows: DataFrame, label: str | None = None, overwrite: bool = False) -> None:
         """Add history rows, leaving one row per email and millisecond.

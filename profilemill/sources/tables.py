@@ -88,6 +88,10 @@ class Table:
         rows = self._current(live).join(overwritten, [*self.key, COMMIT_NO], "left")
         return rows.select(*self.schema.names, change.alias("change"))
 
+    def stream(self) -> DataFrame:
+        """Every row as it is written, overwritten or not. A snapshot delivers all its rows again."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/{COMMIT_NO}=*")
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._commit(APPEND, label, rows)
 

@@ -1,12 +1,12 @@
 """A recovery drill: crash the consumer at its worst moment, restart it, and account for every message."""
 
 import logging
-from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profilemill.operators.frames import stack
 from profilemill.sources.stores import Stores
 from profilemill.sources.topics import Topic
 from profilemill.streaming.consumer import Consumer
@@ -47,5 +47,5 @@ def account_for_messages(messages: DataFrame, stores: Stores) -> DataFrame:
     """For each ingest_id of the topic or the tables: its rows in the history, the analytics store and the rejects."""
     tables = {"history_rows": stores.history, "analytics_rows": stores.analytics, "reject_rows": stores.rejects}
     places = {"topic": messages} | {name: table.read() for name, table in tables.items()}
-    sightings = reduce(DataFrame.union, (rows.select("ingest_id", F.lit(name).alias("place")) for name, rows in places.items()))
+    sightings = stack({name: rows.select("ingest_id") for name, rows in places.items()}, "place")
     return sightings.groupBy("ingest_id").agg(*(F.count_if(F.col("place") == name).alias(name) for name in tables))

@@ -61,3 +61,11 @@ class StreamJob(ABC):
             # Spark saves a batch's state only as its rows are consumed, even if every write is then skipped.
             batch.count()
             self.write_batch(batch, f"{query_id}-{batch_id}")
+
+
+def copy_stream(stream: DataFrame, root: str) -> DataFrame:
+    """Append all that ``stream`` holds to Parquet files below ``root``, exactly once, and return their rows."""
+    target = f"{root}/rows"
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
+    writer.format("parquet").start(target).awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(target)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from profilemill.functions.crypto import encrypt
 from profilemill.functions.dates import utc_date
 from profilemill.operators.curation import curate_stream
+from profilemill.operators.frames import union_all
 from profilemill.operators.messages import admitted_profiles, enters_history
 from profilemill.schemas import BYTES, DAY, HISTORY, INSTANT, LONG, record
 from profilemill.session import cached
@@ -89,9 +90,7 @@ class NewAndReturning(StreamJob):
         return earliest.where(F.col("seen").isNull() | (F.col("first_day") < F.col("was")))
 
     def _corrected(self, corrections: list[DataFrame]) -> DataFrame:
-        rows = self.days.read()
-        for correction in corrections:
-            rows = rows.unionByName(correction, allowMissingColumns=True)
+        rows = union_all([self.days.read(), *corrections])
         counts = ("message_count", "active_emails", "new_emails")
         totals = rows.groupBy("day").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
         return totals.withColumn("returning_emails", F.col("active_emails") - F.col("new_emails"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from profilemill.functions.dates import calendar_age, parse_iso_timestamp, utc_date
 from profilemill.functions.text import email_domain
+from profilemill.operators.frames import stack
 from profilemill.operators.messages import admitted_profiles, judge_messages, outcome_counts
 from profilemill.operators.skew import first_per_key
 from profilemill.schemas import DAY, DOUBLE, INSTANT, INT, LONG, TEXT, record
@@ -126,8 +127,7 @@ class SummaryReports(StreamJob):
 
     def read(self) -> DataFrame:
         """All three reports in one DataFrame, told apart by ``report``."""
-        nationality, average_age, domains = (self._stored(name).select(F.lit(name).alias("report"), "*") for name in self.tables)
-        return nationality.union(average_age).union(domains)
+        return stack({name: self._stored(name) for name in self.tables}, "report")
 
     def _stored(self, name: str) -> DataFrame:
         if name == "average_age" and self.tables[name].is_new():
