@@ -93,13 +93,28 @@ def _command(name: str) -> Callable[[Callable[..., None]], Callable[..., None]]:
 
 
 @_command("poll")
-def _poll(spark: SparkSession, url: str, requests: int, first_request: int, target: str, workers: int = 8, timeout: float = 10, wait: float = RetryPolicy.wait_seconds) -> None:
+def _poll(
+    spark: SparkSession,
+    url: str,
+    requests: int,
+    first_request: int,
+    target: str,
+    workers: int = 8,
+    timeout: float = 10,
+    wait: float = RetryPolicy.wait_seconds,
+) -> None:
     """Fetch profiles from the API, and add every attempt to a log."""
     planned = plan_requests(spark, first_request, requests, workers)
     label = f"requests-{first_request}-{requests}"
     producer.poll_api(planned, HttpTransport(url, timeout), target, RetryPolicy(wait_seconds=wait), label)
 
 
+@_command("settle")
+def _settle(spark: SparkSession, responses: str, target: str) -> None:
+    """Store how each logged request ended, and the successful answers."""
+    producer.settle_requests(read_rows(spark, responses, RESPONSE), target)
+
+
 @_command("publish")
 def _publish(spark: SparkSession, responses: str, topic: str) -> None:
     """Send the profiles in a log of answers to the topic."""
@@ -113,7 +128,17 @@ def _replay(spark: SparkSession, archive: str, topic: str) -> None:
 
 
 @_command("consume")
-def _consume(spark: SparkSession, topic: str, stores: str, key: bytes, namespace: str | None = None, every: timedelta | None = None, tickets: str | None = None, cassandra: str | None = None, mongodb: str | None = None) -> None:
+def _consume(
+    spark: SparkSession,
+    topic: str,
+    stores: str,
+    key: bytes,
+    namespace: str | None = None,
+    every: timedelta | None = None,
+    tickets: str | None = None,
+    cassandra: str | None = None,
+    mongodb: str | None = None,
+) -> None:
     """Write the topic to both stores. With tickets, keep out the people who asked for erasure."""
     copies = {}
     if cassandra:
@@ -133,7 +158,9 @@ def _dashboard(spark: SparkSession, analytics: str, target: str) -> None:
 
 
 @_command("chain")
-def _chain(spark: SparkSession, responses: str, topic: str, stores: str, key: bytes, target: str, namespace: str | None = None) -> None:
+def _chain(
+    spark: SparkSession, responses: str, topic: str, stores: str, key: bytes, target: str, namespace: str | None = None
+) -> None:
     """Publish, consume and refresh the dashboard, one after the other."""
     answers = read_rows(spark, responses, RESPONSE)
     dashboard.run_chain(answers, open_topic(spark, topic), Stores(spark, stores, namespace), key, target)
@@ -142,7 +169,9 @@ def _chain(spark: SparkSession, responses: str, topic: str, stores: str, key: by
 @_command("adopt")
 def _adopt(spark: SparkSession, history: str, analytics: str, stores: str, namespace: str | None = None) -> None:
     """Start new stores from existing history rows and documents."""
-    loading.adopt_stores(Stores(spark, stores, namespace), _history(spark, history), read_rows(spark, analytics, ANALYTICS))
+    loading.adopt_stores(
+        Stores(spark, stores, namespace), _history(spark, history), read_rows(spark, analytics, ANALYTICS)
+    )
 
 
 @_command("backfill")
@@ -158,7 +187,15 @@ def _upsert(spark: SparkSession, topic: str, stores: str, key: bytes, namespace:
 
 
 @_command("watch")
-def _watch(spark: SparkSession, monitor: str, topic: str, target: str, key: bytes | None = None, history: str | None = None, every: timedelta | None = None) -> None:
+def _watch(
+    spark: SparkSession,
+    monitor: str,
+    topic: str,
+    target: str,
+    key: bytes | None = None,
+    history: str | None = None,
+    every: timedelta | None = None,
+) -> None:
     """Keep a report on the topic current. Some monitors need the key, and new-users also the history."""
     given = {"key": key, "history": history and _history(spark, history)}
     needed = {name: given[name] for name in given.keys() & inspect.signature(_MONITORS[monitor]).parameters}
@@ -225,14 +262,32 @@ def _hand_out(spark: SparkSession, export: str, ticket: int, target: str) -> Non
 
 
 @_command("erase")
-def _erase(spark: SparkSession, tickets: str, history: str, analytics: str, archive: str, key: bytes, target: str, namespace: str | None = None) -> None:
+def _erase(
+    spark: SparkSession,
+    tickets: str,
+    history: str,
+    analytics: str,
+    archive: str,
+    key: bytes,
+    target: str,
+    namespace: str | None = None,
+) -> None:
     """Write new stores and a new archive without the people who asked for erasure."""
     tables = _history(spark, history), read_rows(spark, analytics, ANALYTICS), read_rows(spark, archive, ARCHIVE)
     privacy.erase_subjects(read_rows(spark, tickets, TICKET), *tables, key, Stores(spark, target, namespace))
 
 
 @_command("rotate-key")
-def _rotate_key(spark: SparkSession, history: str, analytics: str, key: bytes, new_key: bytes, target: str, run_id: str, namespace: str | None = None) -> None:
+def _rotate_key(
+    spark: SparkSession,
+    history: str,
+    analytics: str,
+    key: bytes,
+    new_key: bytes,
+    target: str,
+    run_id: str,
+    namespace: str | None = None,
+) -> None:
     """Write new stores under a new key."""
     tables = _history(spark, history), read_rows(spark, analytics, ANALYTICS)
     privacy.rotate_stores(*tables, key, new_key, Stores(spark, target, namespace), run_id)
@@ -268,7 +323,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name != "spark":
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                presence = (
+                    {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                )
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[parameter.name], **presence)
     return parser
 

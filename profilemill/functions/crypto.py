@@ -42,6 +42,13 @@ def decrypt(ciphertext: Column, key: bytes, layers: int = 1) -> Column:
     return decode_message(ciphertext).alias("decrypted")
 
 
+def decrypt_blocks(blocks: Column, key: bytes) -> Column:
+    """Any whole blocks decrypted as they are, with their padding neither checked nor removed."""
+    # Spark insists on padding, so it is given a last block that holds nothing else.
+    closed = F.concat(blocks, encrypt(F.lit(""), key))
+    return F.aes_decrypt(closed, _key_literal(key), F.lit("ECB"), F.lit("PKCS")).alias("decrypted")
+
+
 def encrypt_randomized(value: Column, key: bytes) -> Column:
     """Text or bytes under AES-GCM: a fresh 12-byte nonce, the ciphertext and a 16-byte tag."""
     # Spark takes the cipher for deterministic, and would compute one result for a constant or for two equal

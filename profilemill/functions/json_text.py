@@ -21,12 +21,13 @@ _MARKER = "end_of_framed_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
-def parse_variant(text: Column) -> Column:
-    """The JSON value that ``text`` is, of any shape; null unless it is exactly one value."""
+def parse_variant(text: Column, path: str = "$") -> Column:
+    """The JSON value that ``text`` is, or its part at ``path``; null unless it is exactly one value."""
 
     def unframe(frame: Column) -> Column:
         marked = F.try_variant_get(frame, f"$.framed[1].{_MARKER}", "boolean")
-        return F.when(marked & member(frame, "$.framed[2]").isNull(), member(frame, "$.framed[0]"))
+        is_whole = marked & member(frame, "$.framed[2]").isNull()
+        return F.when(is_whole, member(frame, path.replace("$", "$.framed[0]", 1)))
 
     return _once(F.try_parse_json(_framed(text)), unframe)
 
@@ -74,8 +75,7 @@ def json_type(value: Column) -> Column:
 
 def first_result(body: Column) -> Column:
     """The first element of an API answer's ``results``, as a variant; null if it is missing or null."""
-    first = member(parse_variant(body), "$.results[0]")
-    return _once(first, lambda value: F.when(~F.is_variant_null(value), value))
+    return _once(parse_variant(body, "$.results[0]"), lambda value: F.when(~F.is_variant_null(value), value))
 
 
 def encode_message(value: Column) -> Column:

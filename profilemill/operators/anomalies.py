@@ -63,7 +63,9 @@ def fit_surprises(described: DataFrame) -> DataFrame:
     counts = values.agg(F.greatest(F.approx_count_distinct("account"), F.lit(1)).alias("accounts"))
     commonest = counts.groupBy("trait", "given").agg(F.max("accounts").alias("commonest"))
     surprise = F.log(F.col("commonest") / F.col("accounts"))
-    return lookup_join(counts, commonest, ["trait", "given"]).select(*_TRAIT_KEY, "accounts", surprise.alias("surprise"))
+    return lookup_join(counts, commonest, ["trait", "given"]).select(
+        *_TRAIT_KEY, "accounts", surprise.alias("surprise")
+    )
 
 
 def rank_anomalies(described: DataFrame, surprises: DataFrame, rarity: float = RARITY) -> DataFrame:
@@ -74,7 +76,9 @@ def rank_anomalies(described: DataFrame, surprises: DataFrame, rarity: float = R
     tenths = F.round(F.col("surprise") * 10).cast("long")
     strongest_first = F.sort_array(F.collect_list(F.struct(-tenths, "trait")))
     scored = materialize(
-        findings.groupBy("ingest_id").agg(F.sum(tenths).alias("tenths"), F.array_join(strongest_first["trait"], ", ").alias("reasons"))
+        findings.groupBy("ingest_id").agg(
+            F.sum(tenths).alias("tenths"), F.array_join(strongest_first["trait"], ", ").alias("reasons")
+        )
     )
     ahead = F.sum("count").over(Window.orderBy(F.desc("tenths"))) - F.col("count")
     positions = scored.groupBy("tenths").count().select("tenths", (ahead + 1).alias("position"))

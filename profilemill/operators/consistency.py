@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.functions.crypto import reencrypt
 from profilemill.functions.dates import utc_year
+from profilemill.operators.ciphers import encrypt_columns
 from profilemill.operators.curation import admit_analytics, project_analytics
 from profilemill.operators.history import PRIMARY_CONTENT, difference
 from profilemill.operators.skew import first_per_key, lookup_join
@@ -38,34 +38,46 @@ def audit_content(history: DataFrame, analytics: DataFrame, key: bytes) -> DataF
 
     Encrypted fields are compared by adding the second layer to the history's bytes; nothing is decrypted.
     """
-    originals = _first_per_message(history).select("ingest_id", F.struct(*_SHARED_CONTENT).alias("original"))
+    due = encrypt_columns(_first_per_message(history), ANALYTICS_PROTECTED, key)
+    originals = due.select("ingest_id", F.struct(*_SHARED_CONTENT).alias("original"))
     pairs = lookup_join(_traceable(analytics), originals, ["ingest_id"])
 
-    def problem(name: str) -> Column:
-        original = F.col(f"original.{name}")
-        due = reencrypt(original, key) if name in ANALYTICS_PROTECTED else original
-        return difference(F.col(name), due, "missing_in_analytics", "missing_in_history", "different")
+    def finding(name: str) -> Column:
+        words = ("missing_in_analytics", "missing_in_history", "different")
+        problem = difference(F.col(name), F.col(f"original.{name}"), *words)
+        return F.struct(F.lit(name).alias("field"), problem.alias("problem"))
 
-    problems = F.array(*(F.struct(F.lit(name).alias("field"), problem(name).alias("problem")) for name in _SHARED_CONTENT))
+    problems = F.array(*map(finding, _SHARED_CONTENT))
     found = pairs.select("doc_id", "ingest_id", F.inline(problems)).where(F.col("problem").isNotNull())
     return found.select("doc_id", "field", "ingest_id", "problem")
 
 
-def lost_documents(history: DataFrame, analytics: DataFrame, key: bytes) -> DataFrame:
-    """The documents that history rows should have but lack, rebuilt from those rows, without a doc_id."""
-    due = _first_per_message(admit_analytics(history))
-    lost = due.join(analytics.select("ingest_id").distinct(), "ingest_id", "left_anti")
-    return project_analytics(lost, key).drop("doc_id")
+def messages_without_document(history: DataFrame, analytics: DataFrame) -> DataFrame:
+    """The ingest_ids that are due a document and have none."""
+    reconciled = reconcile_stores(admit_analytics(history), analytics)
+    return reconciled.where(F.col("status") == "history_only").select("ingest_id")
 
 
-def dedupe_documents(analytics: DataFrame) -> DataFrame:
-    """The earliest document of each message, with the number of its later copies in ``copies_removed``."""
-    earliest = F.min_by(F.struct(*ANALYTICS.names), F.struct("insertion_timestamp", "doc_id"))
-    kept = _traceable(analytics).groupBy("ingest_id").agg(
-        earliest.alias("document"), (F.count("*") - 1).alias("copies_removed")
+def rebuild_documents(history: DataFrame, messages: DataFrame, key: bytes) -> DataFrame:
+    """The document of each ingest_id in ``messages``, from its earliest history row and without a doc_id."""
+    due = lookup_join(admit_analytics(history), messages, ["ingest_id"], "left_semi")
+    return project_analytics(_first_per_message(due), key).drop("doc_id")
+
+
+def repeated_messages(analytics: DataFrame) -> DataFrame:
+    """The ingest_ids with several documents: the earliest as ``kept_id``, and the number of the others."""
+    messages = _traceable(analytics).groupBy("ingest_id").agg(
+        F.min_by("doc_id", F.struct("insertion_timestamp", "doc_id")).alias("kept_id"),
+        (F.count("*") - 1).alias("copies_removed"),
     )
-    untraceable = analytics.where(F.col("ingest_id").isNull()).withColumn("copies_removed", F.lit(0))
-    return kept.select("document.*", "copies_removed").unionByName(untraceable)
+    return messages.where(F.col("copies_removed") > 0)
+
+
+def without_copies(analytics: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The documents that stay, given the :func:`repeated_messages`, each with its ``copies_removed``."""
+    marked = lookup_join(analytics, repeated, ["ingest_id"], "left")
+    kept = marked.where(F.col("kept_id").isNull() | (F.col("doc_id") == F.col("kept_id")))
+    return kept.select(*analytics.columns, "copies_removed").fillna(0, ["copies_removed"])
 
 
 def with_fresh_age(analytics: DataFrame, as_of: date) -> DataFrame:

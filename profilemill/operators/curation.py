@@ -3,14 +3,15 @@
 These transforms work row by row, so batch jobs and streams share them.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.functions.crypto import encryptor, reencrypt
+from profilemill.functions.crypto import encrypt_randomized
 from profilemill.functions.dates import calendar_age, date_parts, insertion_time, parse_iso_timestamp
 from profilemill.functions.text import full_address, full_name
+from profilemill.operators.ciphers import encrypt_columns
 from profilemill.operators.messages import enters_history, expand_profile, parse_messages, with_reason
 from profilemill.operators.skew import first_per_key
 from profilemill.schemas import ANALYTICS, ANALYTICS_PROTECTED, HISTORY, HISTORY_KEY, HISTORY_PROTECTED, PROFILE, subset
@@ -51,13 +52,12 @@ def extract_fields(profiles: DataFrame) -> DataFrame:
     return flat.withColumns({f"dob_{name}": part for name, part in date_parts(F.col("dob_date")).items()})
 
 
-def protect_columns(rows: DataFrame, columns: Iterable[str], key: bytes, randomized: Sequence[str] = ()) -> DataFrame:
+def protect_columns(rows: DataFrame, columns: Sequence[str], key: bytes, randomized: Sequence[str] = ()) -> DataFrame:
     """Encrypt ``columns`` so that they stay searchable, and ``randomized`` so that equal values are hidden."""
-    searchable = {name: encryptor(key)(F.col(name)) for name in columns}
-    hidden = {name: encryptor(key, randomized=True)(F.col(name)) for name in randomized}
-    if both := searchable.keys() & hidden.keys():
+    if both := set(columns) & set(randomized):
         raise ValueError(f"{sorted(both)} cannot be both searchable and randomized")
-    return rows.withColumns(searchable | hidden)
+    hidden = {name: encrypt_randomized(F.col(name), key) for name in randomized}
+    return encrypt_columns(rows, columns, key).withColumns(hidden)
 
 
 def curate_profiles(profiles: DataFrame, key: bytes) -> DataFrame:
@@ -92,9 +92,6 @@ def admit_analytics(history: DataFrame) -> DataFrame:
 
 def project_analytics(history: DataFrame, key: bytes) -> DataFrame:
     """The document for each history row. It takes its id from the message, so a replay gives the same id."""
-    derived = {
-        "doc_id": F.col("ingest_id"),
-        "age": calendar_age(F.col("dob_date"), F.col("insertion_timestamp")),
-        **{name: reencrypt(F.col(name), key) for name in ANALYTICS_PROTECTED},
-    }
-    return history.withColumns(derived).select(*ANALYTICS.names)
+    age = calendar_age(F.col("dob_date"), F.col("insertion_timestamp"))
+    documents = history.withColumns({"doc_id": F.col("ingest_id"), "age": age}).select(*ANALYTICS.names)
+    return encrypt_columns(documents, ANALYTICS_PROTECTED, key)

@@ -30,7 +30,10 @@ def reidentification_risk(history: DataFrame) -> DataFrame:
     optional = {"birth_year": utc_year(born), "birth_day": utc_date(born), "timezone_offset": F.col("timezone_offset")}
     finest = current_profiles(history).withColumns(optional).groupBy("nat", "gender", *optional).count()
     views = [
-        F.struct(F.lit(name).alias("attributes"), *(F.when(F.lit(part in known), F.col(part)).alias(part) for part in optional))
+        F.struct(
+            F.lit(name).alias("attributes"),
+            *(F.when(F.lit(part in known), F.col(part)).alias(part) for part in optional),
+        )
         for name, known in _KNOWN_ATTRIBUTES.items()
     ]
     masked = finest.select("nat", "gender", "count", F.inline(F.array(*views)))
@@ -55,8 +58,15 @@ def anonymized_release(history: DataFrame, least_people: int = 10) -> DataFrame:
     groups = people.groupBy(F.lit(0).alias("level"), *columns).agg(F.count("*").alias("people"))
     large = F.col("people") >= least_people
     for level, kept in enumerate(_RELEASE_LEVELS[1:], start=1):
-        coarser = {"level": F.lit(level), "nat": F.col("nat"), "gender": F.col("gender"), "birth_from": decade(F.col("birth_from"))}
+        coarser = {
+            "level": F.lit(level),
+            "nat": F.col("nat"),
+            "gender": F.col("gender"),
+            "birth_from": decade(F.col("birth_from")),
+        }
         coarser |= {name: F.lit(None) for name in columns if name not in kept}
-        moved = groups.withColumns({name: F.when(large, F.col(name)).otherwise(value) for name, value in coarser.items()})
+        moved = groups.withColumns(
+            {name: F.when(large, F.col(name)).otherwise(value) for name, value in coarser.items()}
+        )
         groups = moved.groupBy("level", *columns).agg(F.sum("people").alias("people"))
     return groups.where(large)

@@ -1,43 +1,38 @@
 """Reading, checking and renewing the encryption of the stores. Damaged values never fail a job."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.functions.crypto import BLOCK_BYTES, decrypt, encrypt
+from profilemill.functions.crypto import BLOCK_BYTES, decrypt
+from profilemill.operators.ciphers import decrypt_columns, encrypt_columns
 from profilemill.operators.frames import stack, with_pinned
 from profilemill.schemas import ANALYTICS_LAYERS, ANALYTICS_PROTECTED, HISTORY_LAYERS, HISTORY_PROTECTED
 
 
 def decrypt_history(history: DataFrame, key: bytes) -> DataFrame:
     """The five protected fields in clear text, and how many of them were unreadable and so are null."""
-    opened = _with_clear(history, HISTORY_PROTECTED, key, HISTORY_LAYERS)
-    return opened.select(
-        "email",
-        "insertion_timestamp",
-        *(F.col(f"clear.{name}").alias(f"clear_{name.removeprefix('complete_')}") for name in HISTORY_PROTECTED),
-        _unreadable_count(HISTORY_PROTECTED).alias("unreadable_count"),
-    )
+    clear = _clear_names(HISTORY_PROTECTED)
+    opened = decrypt_columns(history, clear, key, HISTORY_LAYERS)
+    return opened.select("email", "insertion_timestamp", *clear, _unreadable_count(clear).alias("unreadable_count"))
 
 
 def rotate_key(
     rows: DataFrame, columns: Sequence[str], layers: int, old_key: bytes, new_key: bytes
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that ``old_key`` can read in full, now under ``new_key``; and all other rows, unchanged."""
-    opened = _with_clear(rows, columns, old_key, layers)
-    readable = _unreadable_count(columns) == 0
-    renewed = {name: encrypt(F.col(f"clear.{name}"), new_key, layers) for name in columns}
-    return opened.where(readable).withColumns(renewed).drop("clear"), opened.where(~readable).drop("clear")
+    clear = _clear_names(columns)
+    judged = with_pinned(decrypt_columns(rows, clear, old_key, layers), "readable", _unreadable_count(clear) == 0)
+    readable = judged.where("readable").withColumns({name: F.col(clear_name) for clear_name, name in clear.items()})
+    rotated = encrypt_columns(readable.select(*rows.columns), columns, new_key, layers)
+    return rotated, judged.where(~F.col("readable")).select(*rows.columns)
 
 
 def audit_encryption(history: DataFrame, analytics: DataFrame, key: bytes) -> DataFrame:
-    """Per store, protected column and state: the number of values, and how many equal another row's.
-
-    Values are counted before they are judged, so each different ciphertext is decrypted once.
-    """
+    """Per store, protected column and state: the number of values, and how many equal another row's."""
     stores = {
         "history": _audit_store(history, HISTORY_PROTECTED, HISTORY_LAYERS, key),
         "analytics": _audit_store(analytics, ANALYTICS_PROTECTED, ANALYTICS_LAYERS, key),
@@ -46,6 +41,7 @@ def audit_encryption(history: DataFrame, analytics: DataFrame, key: bytes) -> Da
 
 
 def _audit_store(rows: DataFrame, columns: Sequence[str], layers: int, key: bytes) -> DataFrame:
+    """Values are counted before they are judged, so each different ciphertext is decrypted once."""
     value, count = F.col("value"), F.col("count")
     values = rows.unpivot([], list(columns), "field", "value").groupBy("field", "value").count()
     size = F.octet_length(value)
@@ -62,9 +58,10 @@ def _audit_store(rows: DataFrame, columns: Sequence[str], layers: int, key: byte
     )
 
 
-def _with_clear(rows: DataFrame, columns: Sequence[str], key: bytes, layers: int) -> DataFrame:
-    return with_pinned(rows, "clear", F.struct(*(decrypt(F.col(name), key, layers).alias(name) for name in columns)))
+def _clear_names(columns: Sequence[str]) -> dict[str, str]:
+    return {f"clear_{name.removeprefix('complete_')}": name for name in columns}
 
 
-def _unreadable_count(columns: Sequence[str]) -> Column:
-    return reduce(add, ((F.col(name).isNotNull() & F.col(f"clear.{name}").isNull()).cast("int") for name in columns))
+def _unreadable_count(clear: Mapping[str, str]) -> Column:
+    failures = (F.col(name).isNotNull() & F.col(clear_name).isNull() for clear_name, name in clear.items())
+    return reduce(add, (failed.cast("int") for failed in failures))

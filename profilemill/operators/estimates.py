@@ -42,15 +42,20 @@ def rolling_people(history: DataFrame, ranges: Sequence[int] = (1, 7, 30)) -> Da
     return days.agg(F.max(F.when(back == 0, F.col("rows"))).alias("row_count"), *people).dropna(subset=["row_count"])
 
 
-def registration_age_quantiles(analytics: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
+def registration_age_quantiles(
+    analytics: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
+) -> DataFrame:
     """Per nationality, percentiles of the age in days at which users registered."""
     age_days = F.datediff(utc_date(F.col("registration_date")), utc_date(F.col("dob_date")))
     fractions = [percentile / 100 for percentile in percentiles]
     sketched = analytics.dropna(subset=["nat", "dob_date", "registration_date"]).groupBy("nat").agg(
-        F.count("*").alias("user_count"), F.percentile_approx(age_days, fractions, _QUANTILE_ACCURACY).alias("quantiles")
+        F.count("*").alias("user_count"),
+        F.percentile_approx(age_days, fractions, _QUANTILE_ACCURACY).alias("quantiles"),
     )
     rows = sketched.select("nat", "user_count", F.posexplode("quantiles").alias("index", "age_days"))
-    return rows.select("nat", F.get(F.lit(list(percentiles)), F.col("index")).alias("percentile"), "user_count", "age_days")
+    return rows.select(
+        "nat", F.get(F.lit(list(percentiles)), F.col("index")).alias("percentile"), "user_count", "age_days"
+    )
 
 
 def frequent_emails(history: DataFrame, share: float = 0.001) -> DataFrame:
@@ -59,9 +64,12 @@ def frequent_emails(history: DataFrame, share: float = 0.001) -> DataFrame:
     A Misra-Gries sketch of fixed size counts them, to within a quarter of ``share`` in any row order.
     """
     tracked = ceil(_FREQUENT_ITEMS_ERROR / (share / 4))
-    emails = history.select((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"), F.hex("email").alias("email"))
+    emails = history.select(
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"), F.hex("email").alias("email")
+    )
     partial = emails.groupBy("merge_group").agg(
-        F.call_function("approx_top_k_accumulate", F.col("email"), F.lit(tracked)).alias("sketch"), F.count("*").alias("rows")
+        F.call_function("approx_top_k_accumulate", F.col("email"), F.lit(tracked)).alias("sketch"),
+        F.count("*").alias("rows"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     # Grouped by a constant, an empty table gives no row; merging no sketches at all would fail.

@@ -1,6 +1,6 @@
-"""Small helpers for putting DataFrames together."""
+"""Small helpers that many operators need."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,20 @@ def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
+def sharing_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of a large table whose ``key`` occurs in ``rows``.
+
+    Spark can broadcast the keys of a small load for this. An outer or anti join of the load with the
+    whole table would shuffle the table instead.
+    """
+    return stored.join(rows.select(*key).distinct(), list(key), "left_semi")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``rows``. For a plain scan it is that of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def with_pinned(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

@@ -94,7 +94,10 @@ def field_changes(history: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataF
         "email",
         "insertion_timestamp",
         F.col("before.insertion_timestamp").alias("previous_timestamp"),
-        *(difference(F.col(f"before.{name}"), F.col(name), "set", "cleared", "changed").alias(name) for name in PRIMARY_CONTENT),
+        *(
+            difference(F.col(f"before.{name}"), F.col(name), "set", "cleared", "changed").alias(name)
+            for name in PRIMARY_CONTENT
+        ),
     )
     per_field = changes.unpivot(["email", "insertion_timestamp", "previous_timestamp"], None, "field", "change")
     return per_field.where(F.col("change").isNotNull()).select(

@@ -18,7 +18,9 @@ def linked_emails(history: DataFrame, key: bytes, max_sharing: int = MAX_SHARING
     """One row per cell or national id that links emails, with those emails as the array ``members``."""
     cell = F.struct(F.lit("").alias("scheme"), F.nullif("cell", _encrypted_blank(key)).alias("number"))
     has_id = (F.col("id_name") != "") & (F.col("id_value") != "")
-    national_id = F.struct(F.col("id_name").alias("scheme"), F.when(has_id, F.col("id_value").cast("binary")).alias("number"))
+    national_id = F.struct(
+        F.col("id_name").alias("scheme"), F.when(has_id, F.col("id_value").cast("binary")).alias("number")
+    )
     claims = _named(history, key).select("email", F.inline(F.array(cell, national_id)))
     holders = claims.where(F.col("number").isNotNull()).distinct()
 
@@ -48,7 +50,10 @@ def golden_profiles(history: DataFrame, clusters: DataFrame) -> DataFrame:
         for name in _GOLDEN_FIELDS
     ]
     per_email = history.groupBy("email").agg(
-        *newest_values, F.count("*").alias("versions"), F.min(inserted).alias("first_seen"), F.max(inserted).alias("last_seen")
+        *newest_values,
+        F.count("*").alias("versions"),
+        F.min(inserted).alias("first_seen"),
+        F.max(inserted).alias("last_seen"),
     )
 
     def newest(value: Column | str, at: Column) -> Column:

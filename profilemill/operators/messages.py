@@ -24,10 +24,12 @@ def parse_messages(messages: DataFrame, schema: StructType = PROFILE) -> DataFra
     one JSON object. A smaller ``schema`` makes the parser skip the rest of each message.
     """
     configure(messages.sparkSession)
-    text = decode_message(F.col("value"))
-    decoded = messages.withColumn("flaw", F.when(text.isNull(), "bad_payload"))
-    parsed = with_pinned(decoded, "profile", parse_object(text, schema)).drop("value")
-    return parsed.withColumn("flaw", F.coalesce("flaw", F.when(F.col("profile").isNull(), "bad_json")))
+    decoded = messages.withColumn("value", decode_message(F.col("value")))
+    parsed = with_pinned(
+        decoded.withColumn("is_text", F.col("value").isNotNull()), "profile", parse_object(F.col("value"), schema)
+    )
+    flaw = F.when(~F.col("is_text"), "bad_payload").when(F.col("profile").isNull(), "bad_json")
+    return parsed.withColumn("flaw", flaw).drop("value", "is_text")
 
 
 def expand_profile(parsed: DataFrame) -> DataFrame:

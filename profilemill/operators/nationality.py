@@ -26,21 +26,28 @@ def count_examples(training: DataFrame) -> DataFrame:
 
 def fit_rules(examples: DataFrame, support: Mapping[int, int] = BACKOFF_SUPPORT) -> DataFrame:
     """One rule per ``context`` that has enough support. Ties go to the smaller nationality."""
-    votes = examples.withColumn("context", _contexts(support)).groupBy("context", "nat").agg(F.sum("count").alias("votes"))
+    votes = examples.withColumn("context", _contexts(support)).groupBy("context", "nat").agg(
+        F.sum("count").alias("votes")
+    )
     tallies = votes.groupBy("context").agg(
-        F.min(F.struct((-F.col("votes")).alias("rank"), "nat", "votes")).alias("winner"), F.sum("votes").alias("support")
+        F.min(F.struct((-F.col("votes")).alias("rank"), "nat", "votes")).alias("winner"),
+        F.sum("votes").alias("support"),
     )
     needed = F.create_map(*(F.lit(number) for pair in support.items() for number in pair))[F.col("context.depth")]
     # One imagined vote against keeps a rule that rests on a single document from claiming certainty.
     confidence = F.col("winner.votes") / (F.col("support") + 1)
     rules = tallies.where(F.col("support") >= needed)
-    return rules.select("context", F.col("winner.nat").alias("predicted_nat"), confidence.alias("confidence"), "support")
+    return rules.select(
+        "context", F.col("winner.nat").alias("predicted_nat"), confidence.alias("confidence"), "support"
+    )
 
 
 def predict(documents: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``predicted_nat`` and ``confidence``. Rules are looked up once per combination of features."""
     features = F.struct(*FEATURES).alias("features")
-    combinations = documents.select(*FEATURES).distinct().select(features, _contexts(range(len(FEATURES) + 1)).alias("context"))
+    combinations = documents.select(*FEATURES).distinct().select(
+        features, _contexts(range(len(FEATURES) + 1)).alias("context")
+    )
     best = first_per_key(lookup_join(combinations, rules, ["context"]), ["features"], [F.desc("context.depth")])
     answers = materialize(best.select("features", "predicted_nat", "confidence"))
     return lookup_join(documents.select("*", features), answers, ["features"], "left").drop("features")

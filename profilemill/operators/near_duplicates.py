@@ -10,8 +10,6 @@ try again with twice the chunks, which leaves less out and so tells them apart.
 some level, so nothing is capped.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +17,16 @@ from profilemill.functions.dates import parse_iso_timestamp, utc_date
 from profilemill.functions.text import full_name, normalized
 from profilemill.operators.frames import union_all
 from profilemill.operators.skew import first_per_key, lookup_join
-from profilemill.session import materialize
+from profilemill.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
-CROWDED_NAMES = 32
+# Up to this many names under one signature, measuring them is cheaper than another level.
+CROWDED_NAMES = 256
 
 _NAME_KEY = ["nat", "birth_day", "name"]
 
 # How a name can lie against a similar one that is no longer: by how much it is longer, and by how
 # much the text between the two spoilt chunks has moved.
-_AS_IS = [(0, 0)]
 _ALIGNMENTS = [(0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
 
 
@@ -36,14 +34,20 @@ def near_duplicate_profiles(archive: DataFrame, crowded_names: int = CROWDED_NAM
     """The pairs of accounts, by the ingest_ids of their newest records, and the edits between their names."""
     accounts = materialize(_accounts(archive))
     names = accounts.groupBy(*_NAME_KEY).count()
-    shared = names.where(F.col("count") > 1).select(*_NAME_KEY, F.col("name").alias("other_name"), F.lit(0).alias("distance"))
+    shared = names.where(F.col("count") > 1).select(
+        *_NAME_KEY, F.col("name").alias("other_name"), F.lit(0).alias("distance")
+    )
     name_pairs = materialize(_similar_names(names.select(*_NAME_KEY), crowded_names).unionByName(shared))
 
-    others = accounts.select("nat", "birth_day", F.col("name").alias("other_name"), F.col("ingest_id").alias("other_id"))
+    others = accounts.select(
+        "nat", "birth_day", F.col("name").alias("other_name"), F.col("ingest_id").alias("other_id")
+    )
     one_side = lookup_join(accounts, name_pairs, _NAME_KEY)
     pairs = lookup_join(one_side, others, ["nat", "birth_day", "other_name"])
     return pairs.where((F.col("distance") > 0) | (F.col("ingest_id") < F.col("other_id"))).select(
-        F.least("ingest_id", "other_id").alias("left_id"), F.greatest("ingest_id", "other_id").alias("right_id"), "distance"
+        F.least("ingest_id", "other_id").alias("left_id"),
+        F.greatest("ingest_id", "other_id").alias("right_id"),
+        "distance",
     )
 
 
@@ -63,21 +67,26 @@ def _accounts(archive: DataFrame) -> DataFrame:
 
 def _similar_names(names: DataFrame, crowded_names: int) -> DataFrame:
     """Each pair of different, similar names of one block, once."""
+    tasks = shuffle_partitions(names.sparkSession)
     found, chunks = [], MAX_EDITS + 1
     while True:
-        indexed, probes = _signatures(names, chunks, _AS_IS), _signatures(names, chunks, _ALIGNMENTS)
-        # Once chunks are single characters, the names under one signature are all truly similar.
-        sizes = indexed.where(F.length("name") > chunks).groupBy("signature").count()
+        # Each name turns into many rows, so the names are spread wider than their size alone would ask for.
+        signed = _signatures(names.repartition(tasks, *_NAME_KEY), chunks)
+        # Once chunks are single characters, the names under one signature are as alike as real pairs are.
+        sizes = signed.where(F.col("length") > chunks).groupBy("signature").count()
         crowded = materialize(sizes.where(F.col("count") > crowded_names).select("signature"))
         if crowded.isEmpty():
-            return union_all([*found, _verified(probes, indexed)]).distinct()
-        found.append(_verified(*(lookup_join(side, crowded, ["signature"], "left_anti") for side in (probes, indexed))))
-        names = materialize(lookup_join(probes, crowded, ["signature"], "left_semi").select(*_NAME_KEY).distinct())
+            return union_all([*found, _verified(signed)]).distinct()
+        found.append(_verified(lookup_join(signed, crowded, ["signature"], "left_anti")))
+        names = materialize(lookup_join(signed, crowded, ["signature"], "left_semi").select(*_NAME_KEY).distinct())
         chunks *= 2
 
 
-def _signatures(names: DataFrame, chunks: int, alignments: Sequence[tuple[int, int]]) -> DataFrame:
-    """For each alignment and each two chunks: a hash of the block and of the name without those chunks."""
+def _signatures(names: DataFrame, chunks: int) -> DataFrame:
+    """For each alignment and each two chunks: a hash of the block and of the name without those chunks.
+
+    ``length`` is that of the similar name sought. A signature is the name's ``own`` if nothing is shifted.
+    """
     longer, moved, first, second = (F.col(name) for name in ("longer", "moved", "first", "second"))
     length = F.length("name").cast("long") - longer
     pieces = F.greatest(F.least(length, F.lit(chunks)), F.lit(MAX_EDITS))
@@ -88,7 +97,7 @@ def _signatures(names: DataFrame, chunks: int, alignments: Sequence[tuple[int, i
     def between(start: Column, end: Column) -> Column:
         return F.substring("name", start + 1, end - start)
 
-    listed = F.array(*(F.struct(F.lit(by).alias("longer"), F.lit(shift).alias("moved")) for by, shift in alignments))
+    listed = F.array(*(F.struct(F.lit(by).alias("longer"), F.lit(shift).alias("moved")) for by, shift in _ALIGNMENTS))
     choices = (
         names.select(*_NAME_KEY, F.inline(listed))
         .where(length > 0)
@@ -101,14 +110,16 @@ def _signatures(names: DataFrame, chunks: int, alignments: Sequence[tuple[int, i
     middle = between(boundary(first + 1) + moved, boundary(second) + moved)
     tail = between(boundary(second + 1) + longer, F.length("name"))
     signature = F.xxhash64("nat", "birth_day", length, first, second, head, middle, tail)
-    return choices.select(signature.alias("signature"), *_NAME_KEY)
+    own = (longer == 0) & (moved == 0)
+    return choices.select(signature.alias("signature"), length.alias("length"), own.alias("own"), *_NAME_KEY)
 
 
-def _verified(probes: DataFrame, indexed: DataFrame) -> DataFrame:
+def _verified(signed: DataFrame) -> DataFrame:
     """The names that share a signature and a block and are within the edit distance, the longer one first."""
-    name, other = F.col("name"), F.col("other_name")
-    others = indexed.withColumnRenamed("name", "other_name")
-    candidates = lookup_join(probes, others, ["signature", "nat", "birth_day"])
-    one_way = candidates.where(F.struct(F.length(name), name.alias("text")) > F.struct(F.length(other), other.alias("text")))
+    block, name, other = ["signature", "nat", "birth_day"], F.col("name"), F.col("other_name")
+    owners = signed.where("own").select(*block, name.alias("other_name"))
+    # Spark takes the signatures to be as few as the names, and would otherwise broadcast them.
+    candidates = signed.join(owners.hint("merge"), block)
+    one_way = candidates.where((F.length(name) > F.col("length")) | (name > other))
     measured = one_way.select(*_NAME_KEY, other, F.levenshtein(name, other, MAX_EDITS).alias("distance"))
     return measured.where(F.col("distance") > 0)

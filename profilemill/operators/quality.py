@@ -1,6 +1,8 @@
 """Checks on what comes in: the archive before it is loaded, and the topic."""
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructType
 
@@ -11,7 +13,7 @@ from profilemill.operators.frames import with_pinned
 from profilemill.operators.ordered import KeyOrder
 from profilemill.operators.skew import HEAVY_KEY_ROWS
 from profilemill.schemas import PROFILE, leaves, walk
-from profilemill.session import configure
+from profilemill.session import configure, materialize
 
 # A partition uses an offset only once, so this is also the most messages that one task has to sort.
 _OFFSETS_PER_SLICE = 2**16
@@ -64,17 +66,34 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     only one of each shape is inspected.
     """
     configure(messages.sparkSession)
-    document = F.col("document")
-    parsed = with_pinned(messages, "document", parse_variant(decode_message(F.col("value"))))
-    shapes = parsed.groupBy(F.schema_of_variant(document).alias("shape")).agg(
-        F.any_value(document).alias("document"),
+    parsed = parse_variant(decode_message(F.col("value")))
+    counted = messages.groupBy(F.schema_of_variant(parsed).alias("shape")).agg(
+        F.min("ingest_id").alias("ingest_id"),
         F.count("*").alias("messages"),
         F.min("arrival_ts").alias("first_seen"),
         F.max("arrival_ts").alias("last_seen"),
     )
+    examples = messages.join(materialize(counted.drop("shape")), "ingest_id")
+    shapes, document = with_pinned(examples, "document", parsed), F.col("document")
     structs = {"": PROFILE} | {f"{path}.": kind for path, kind in walk(PROFILE) if isinstance(kind, StructType)}
-    issues = F.concat(*(_issues_in(document, prefix, declared) for prefix, declared in structs.items()))
-    found = shapes.select("messages", "first_seen", "last_seen", F.inline(F.array_distinct(issues)))
+    members = (
+        F.struct(
+            F.lit(prefix).alias("prefix"),
+            F.try_variant_get(document, f"$.{prefix}".rstrip("."), "map<string, variant>").alias("members"),
+        )
+        for prefix in structs
+    )
+    keys = shapes.select("*", F.inline(F.array(*members))).select("*", F.explode("members").alias("key", "member"))
+
+    # A key with a dot in it is unknown, even where it spells the path of a declared field.
+    path, found_type = F.concat("prefix", "key"), json_type(F.col("member"))
+    declared = F.from_json(
+        F.lit(json.dumps({name: _json_type_of(kind) for name, kind in walk(PROFILE)})), "map<string, string>"
+    )
+    wanted = F.when(~F.col("key").contains("."), F.try_element_at(declared, path))
+    issue = F.when(wanted.isNull(), "unknown_key").when((found_type != wanted) & (found_type != "null"), "wrong_type")
+    judged = keys.select(*counted.columns[1:], path.alias("path"), issue.alias("issue"), found_type.alias("json_type"))
+    found = judged.where(F.col("issue").isNotNull()).distinct()
     return found.groupBy("path", "issue", "json_type").agg(
         F.sum("messages").alias("message_count"),
         F.min("first_seen").alias("first_seen"),
@@ -99,19 +118,5 @@ def audit_offsets(messages: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> Data
     )
 
 
-def _issues_in(document: Column, prefix: str, declared: StructType) -> Column:
-    """The issues among the keys of one declared struct; none if the document has no object there."""
-    members = F.try_variant_get(document, f"$.{prefix}".rstrip("."), "map<string, variant>")
-    expected = F.create_map(*(F.lit(text) for field in declared for text in (field.name, _json_type_of(field.dataType))))
-
-    def judge(entry: Column) -> Column:
-        wanted, found = F.try_element_at(expected, entry["key"]), json_type(entry["value"])
-        issue = F.when(wanted.isNull(), "unknown_key").when((found != wanted) & (found != "null"), "wrong_type")
-        return F.struct(F.concat(F.lit(prefix), entry["key"]).alias("path"), issue.alias("issue"), found.alias("json_type"))
-
-    issues = F.filter(F.transform(F.map_entries(members), judge), lambda entry: entry["issue"].isNotNull())
-    return F.coalesce(issues, F.array())
-
-
 def _json_type_of(kind: DataType) -> str:
     return "object" if isinstance(kind, StructType) else "number" if isinstance(kind, IntegerType) else "string"

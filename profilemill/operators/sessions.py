@@ -24,7 +24,11 @@ def session_fragments(events: DataFrame, gap: timedelta) -> DataFrame:
     """
     at = F.col("arrival_ts")
     singles = events.select(
-        "session_key", at.alias("first_at"), at.alias("last_at"), F.lit(1).alias("event_count"), F.col("ingest_id").alias("first_id")
+        "session_key",
+        at.alias("first_at"),
+        at.alias("last_at"),
+        F.lit(1).alias("event_count"),
+        F.col("ingest_id").alias("first_id"),
     )
     return _combined(singles, time_slot(F.col("first_at"), gap))
 

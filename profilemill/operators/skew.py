@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profilemill.operators.frames import estimated_bytes
+from profilemill.session import shuffle_partitions
+
 HEAVY_KEY_ROWS = 10_000
 _MAX_HEAVY_KEYS = 4096
 
@@ -49,7 +52,7 @@ def lookup_join(
     heavy = None if _is_broadcast(lookup) else heavy_key_test(rows, key, heavy_rows)
     if heavy is None:
         return rows.join(lookup, key, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     # Unlike a random salt, the input partition is the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.when(heavy, F.spark_partition_id() % salts).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(heavy, salts - 1).otherwise(0))))
@@ -59,4 +62,4 @@ def lookup_join(
 def _is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the size of ``rows`` is within its broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold

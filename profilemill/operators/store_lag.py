@@ -30,7 +30,9 @@ def match_documents(writes: DataFrame, documents: DataFrame) -> DataFrame:
 
     both = documents.select(*_MOMENT, "doc_id").unionByName(writes.select(*_MOMENT), allowMissingColumns=True)
     moments = both.groupBy(*_MOMENT).agg(
-        F.count("doc_id").alias("documents"), F.min("doc_id").alias("doc_id"), F.bool_or(F.isnull("doc_id")).alias("has_write")
+        F.count("doc_id").alias("documents"),
+        F.min("doc_id").alias("doc_id"),
+        F.bool_or(F.isnull("doc_id")).alias("has_write"),
     )
     # A moment goes to every slice in which a write could reach it.
     timeline = moments.withColumn("at", F.unix_micros("insertion_timestamp")).withColumn(

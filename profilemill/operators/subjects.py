@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from profilemill.functions.crypto import decrypt
 from profilemill.functions.text import normalized
+from profilemill.operators.ciphers import decrypt_columns
 from profilemill.operators.frames import with_pinned
 from profilemill.operators.skew import first_per_key, lookup_join
 from profilemill.schemas import HISTORY, HISTORY_PROTECTED
@@ -41,8 +42,8 @@ def access_export(history: DataFrame, people: DataFrame, stored_emails: DataFram
 
     ``stored_emails`` is :func:`stored_emails_of` those ``people``.
     """
-    clear = {name: decrypt(F.col(name), key) for name in HISTORY_PROTECTED}
-    versions = lookup_join(history, stored_emails, ["email"]).withColumns(clear)
+    stored = lookup_join(history, stored_emails, ["email"])
+    versions = decrypt_columns(stored, {name: name for name in HISTORY_PROTECTED}, key)
     unknown = people.join(stored_emails, "subject_email", "left_anti")
     export = versions.unionByName(unknown, allowMissingColumns=True)
     return export.select("subject_email", "ticket_id", F.col("email").alias("stored_email"), *HISTORY.names[1:])

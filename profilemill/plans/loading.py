@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from profilemill.operators import curation
 from profilemill.operators.messages import reject_rows, with_reason
-from profilemill.operators.skew import first_per_key
+from profilemill.operators.skew import first_per_key, lookup_join
 from profilemill.session import materialize
 from profilemill.sources.json_lines import read_profile_json
 from profilemill.sources.stores import Stores
@@ -65,4 +65,7 @@ def merge_current_profiles(messages: DataFrame, profiles: Table, key: bytes) ->
 
 
 def _not_in(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.join(table.read().select("ingest_id").distinct(), "ingest_id", "left_anti")
+    if table.is_new():
+        return rows
+    stored = lookup_join(table.read().select("ingest_id"), rows.select("ingest_id"), ["ingest_id"], "left_semi")
+    return rows.join(stored.distinct(), "ingest_id", "left_anti")

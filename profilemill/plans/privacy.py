@@ -48,7 +48,7 @@ def erase_subjects(
     stops, a rerun still finds every document.
     """
     people = subjects.subjects(tickets, subjects.ERASE)
-    stored_emails = materialize(subjects.stored_emails_of(history, people, key))
+    stored_emails = materialize(subjects.stored_emails_of(history, people, key).drop("subject_email"))
     messages = materialize(subjects.erased_messages(history, stored_emails))
 
     target.analytics.replace(subjects.analytics_without(analytics, messages))

@@ -15,7 +15,11 @@ log = logging.getLogger(__name__)
 
 
 def poll_api(
-    requests: DataFrame, transport: Transport, target: str, policy: RetryPolicy = RetryPolicy(), label: str | None = None
+    requests: DataFrame,
+    transport: Transport,
+    target: str,
+    policy: RetryPolicy = RetryPolicy(),
+    label: str | None = None,
 ) -> DataFrame:
     """Make the requests, add every attempt to the log at ``target``, and return the log.
 

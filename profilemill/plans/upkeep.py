@@ -23,16 +23,19 @@ def repair_analytics(history: DataFrame, stores: Stores, key: bytes) -> DataFram
     """
     stored = stores.analytics.read()
     least_id = min(stored.agg(F.min("doc_id")).first()[0] or 0, 0)
+    messages = materialize(consistency.messages_without_document(history, stored))
     # Numbering a stored copy gives the same ids when a lost task runs again.
-    lost = materialize(consistency.lost_documents(history, stored, key))
-    stores.write_analytics(lost.withColumn("doc_id", least_id - 1 - F.monotonically_increasing_id()).select(*stored.columns))
+    lost = materialize(consistency.rebuild_documents(history, messages, key))
+    stores.write_analytics(
+        lost.withColumn("doc_id", least_id - 1 - F.monotonically_increasing_id()).select(*stored.columns)
+    )
     stores.ensure_tables()
     return lost
 
 
 def dedupe_analytics(analytics: DataFrame, target: Table) -> DataFrame:
     """Write one document per message to ``target``. Return them with ``copies_removed``."""
-    kept = materialize(consistency.dedupe_documents(analytics))
+    kept = consistency.without_copies(analytics, materialize(consistency.repeated_messages(analytics)))
     target.replace(kept)
     return kept
 

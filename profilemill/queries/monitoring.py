@@ -50,7 +50,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are not mere resends, each with the number of its resends."""
     job = ResendFilter(spark, work_folder(spark, "resends"))
     job.catch_up(_topic(spark, data_dir))
-    return job.kept.read().select("ingest_id", "arrival_ts", "resend_count")
+    return job.resend_counts()
 
 
 def stream_email_bursts(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:

@@ -41,7 +41,8 @@ WITH spread AS (
         to_timestamp((epoch_us(arrival_ts) // 21600000000 - unnest([0, 1, 2, 3])) * 21600) AS window_start
     FROM {ADMITTED_MESSAGES}
 )
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, email_domain)::INT AS position,
+SELECT window_start,
+    row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, email_domain)::INT AS position,
     email_domain, count(*) AS message_count
 FROM spread WHERE email_domain IS NOT NULL GROUP BY window_start, email_domain QUALIFY position <= 5
 """

@@ -29,7 +29,9 @@ def protect_columns_randomized(
 ) -> DataFrame:
     """The archive with a searchable encrypted email, and the ``randomized`` columns encrypted to hide equal values."""
     flat = curation.extract_fields(read_table(spark, data_dir, "raw_profiles"))
-    return curation.protect_columns(flat.select("ingest_id", "email", *randomized, "nat").distinct(), ["email"], key, randomized)
+    return curation.protect_columns(
+        flat.select("ingest_id", "email", *randomized, "nat").distinct(), ["email"], key, randomized
+    )
 
 
 def rotate_encryption_key(
@@ -59,7 +61,9 @@ def encryption_audit(spark: SparkSession, data_dir: str, key: bytes = sample.KEY
 def subject_access_export(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:
     """Export the stored versions of everyone who asked for access, and return the export's main columns."""
     tickets = read_table(spark, data_dir, "subject_requests")
-    export = privacy.export_access_requests(tickets, _history(spark, data_dir), key, work_folder(spark, "access_export"))
+    export = privacy.export_access_requests(
+        tickets, _history(spark, data_dir), key, work_folder(spark, "access_export")
+    )
     subject = ("subject_email", "stored_email", "insertion_timestamp", "ticket_id")
     return export.select(*subject, "complete_name", "complete_address", "phone", "cell", "dob_date", "id_value", "nat")
 

@@ -12,7 +12,9 @@ from profilemill.sources.tables import write_report
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the series of the age, registration and nationality charts, and return them stacked."""
-    return dashboard.chart_series(dashboard.refresh_dashboard(_analytics(spark, data_dir), work_folder(spark, "dashboard")))
+    return dashboard.chart_series(
+        dashboard.refresh_dashboard(_analytics(spark, data_dir), work_folder(spark, "dashboard"))
+    )
 
 
 def users_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:

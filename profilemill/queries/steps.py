@@ -87,7 +87,9 @@ def email_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived birth and registration date as an instant; null if it is invalid."""
-    return _per_record(spark, data_dir, dob_date=_born(), registration_date=dates.parse_iso_timestamp(F.col("registered.date")))
+    return _per_record(
+        spark, data_dir, dob_date=_born(), registration_date=dates.parse_iso_timestamp(F.col("registered.date"))
+    )
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,9 @@ def validate_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insertion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The millisecond under which each message is stored."""
-    return _topic(spark, data_dir).select("ingest_id", dates.insertion_time(F.col("arrival_ts")).alias("insertion_timestamp"))
+    return _topic(spark, data_dir).select(
+        "ingest_id", dates.insertion_time(F.col("arrival_ts")).alias("insertion_timestamp")
+    )
 
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +139,9 @@ def reencrypt(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> Da
 
 def protect_columns(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:
     """The five personal fields of each archived record, encrypted."""
-    return curation.protect_columns(extract_fields(spark, data_dir), HISTORY_PROTECTED, key).select("ingest_id", *HISTORY_PROTECTED)
+    return curation.protect_columns(extract_fields(spark, data_dir), HISTORY_PROTECTED, key).select(
+        "ingest_id", *HISTORY_PROTECTED
+    )
 
 
 def curate_profiles(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:
@@ -178,7 +184,9 @@ def write_history(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -
 def write_analytics(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:
     """Append a document for each archived row to an empty analytics store, and read it back."""
     stores = sample.new_stores(spark)
-    stores.write_analytics(curation.project_analytics(curation.admit_analytics(curate_profiles(spark, data_dir, key)), key))
+    stores.write_analytics(
+        curation.project_analytics(curation.admit_analytics(curate_profiles(spark, data_dir, key)), key)
+    )
     return stores.analytics.read().drop("doc_id")
 
 
@@ -203,7 +211,9 @@ def filter_by_insertion_time(
 
 def scan_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics store, read through a connector with its declared schema."""
-    return connectors.scan_analytics(spark, connectors.Connector("parquet", {"path": table_path(data_dir, "profile_analytics")}))
+    return connectors.scan_analytics(
+        spark, connectors.Connector("parquet", {"path": table_path(data_dir, "profile_analytics")})
+    )
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +239,9 @@ def rank_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_reports(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Store users by nationality, the average age and the ``top`` email domains as tables, and return them stacked."""
     analytics = _analytics(spark, data_dir)
-    domains = people.users_by_email_domain(_archive(spark, data_dir)).orderBy(F.desc("user_count"), "email_domain").limit(top)
+    domains = (
+        people.users_by_email_domain(_archive(spark, data_dir)).orderBy(F.desc("user_count"), "email_domain").limit(top)
+    )
     summaries = {
         "nationality": reports.users_by_nationality(analytics).select(F.col("nat").alias("item"), "user_count"),
         "average_age": reports.average_age(analytics),

@@ -75,7 +75,10 @@ class HttpTransport:
 def plan_requests(spark: SparkSession, first_request: int, count: int, workers: int) -> DataFrame:
     """``count`` numbered requests, split among ``workers`` tasks. Each task is one polling session."""
     requests = spark.range(first_request, first_request + count, numPartitions=workers)
-    return requests.select(F.col("id").alias("request_id"), (F.spark_partition_id() + F.lit(first_request).cast("long")).alias("session_id"))
+    return requests.select(
+        F.col("id").alias("request_id"),
+        (F.spark_partition_id() + F.lit(first_request).cast("long")).alias("session_id"),
+    )
 
 
 def read_profile_api(requests: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> DataFrame:

@@ -51,4 +51,6 @@ def scan_analytics(spark: SparkSession, source: Connector) -> DataFrame:
 
 def coerce_timestamps(analytics: DataFrame) -> DataFrame:
     """Turn dates that a source holds as text into timestamps; null where that fails."""
-    return analytics.withColumns({name: F.col(name).try_cast("timestamp") for name in ("dob_date", "registration_date")})
+    return analytics.withColumns(
+        {name: F.col(name).try_cast("timestamp") for name in ("dob_date", "registration_date")}
+    )

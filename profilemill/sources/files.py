@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +10,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -25,10 +26,9 @@ class Folder:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        jvm = self.spark._jvm
-        entries = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
         # Every call into the JVM is a round trip, so the paths come over as one text: "{dir/a,dir/b}".
-        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
         parent = self._system.makeQualified(self._location).toString()
         return sorted(entry[:-1] for entry in listing.split(f"{parent}/")[1:])
 
@@ -46,3 +46,6 @@ class Folder:
     def remove_at_exit(self) -> None:
         """Only for a folder that this run has written."""
         self._system.deleteOnExit(self._location)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)

@@ -30,8 +30,8 @@ class Stores:
     ):
         self.spark = spark
         self.root = str(root)
-        self.history = Table(spark, f"{root}/profile_history", HISTORY, HISTORY_KEY)
-        self.analytics = Table(spark, f"{root}/profile_analytics", ANALYTICS)
+        self.history = Table(spark, f"{root}/profile_history", HISTORY, HISTORY_KEY, cluster_by="insertion_timestamp")
+        self.analytics = Table(spark, f"{root}/profile_analytics", ANALYTICS, cluster_by="insertion_timestamp")
         self.rejects = Table(spark, f"{root}/rejects", REJECT)
         self.namespace = namespace
         self._catalog: Namespace | None = None

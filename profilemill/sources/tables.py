@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from profilemill.operators.frames import estimated_bytes
 from profilemill.schemas import INT, record, subset
 from profilemill.session import configure
 from profilemill.sources.files import Folder
@@ -28,6 +29,9 @@ from profilemill.sources.files import Folder
 COMMIT_NO = "commit_no"
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
 
+_FEW_COMMITS = 100
+_WORTHWHILE_GROWTH = 0.25
+
 
 class Commit(NamedTuple):
     number: int
@@ -39,7 +43,7 @@ class Table:
     """The table in the folder ``path``.
 
     Without a ``schema`` it takes that of what is written to it. Only :meth:`upsert` needs a ``key``.
-    ``options`` go to the Parquet writer.
+    :meth:`compact` orders the rows by the column ``cluster_by``, so that filters on it keep skipping files.
     """
 
     def __init__(
@@ -48,14 +52,14 @@ class Table:
         path: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
-        options: Mapping[str, str] | None = None,
+        cluster_by: str | None = None,
     ):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
         self.retired_folder = self.folder / "_retired"
         self.schema = schema
         self.key = list(key)
-        self._options = dict(options or {})
+        self.cluster_by = cluster_by
         self._markers = self.folder / "_commits"
         self._written_here: list[tuple[int, Folder]] = []
 
@@ -110,10 +114,24 @@ class Table:
             while self._written_here and self._written_here[0][0] < previous[0].number:
                 self._written_here.pop(0)[1].remove()
 
-    def compact(self, beyond_commits: int = 1) -> None:
-        """Rewrite the table as one snapshot if it consists of more than ``beyond_commits`` commits."""
-        if len(self.live_commits()) > beyond_commits:
-            self.replace(self.read().hint("rebalance"))
+    def is_fragmented(self) -> bool:
+        """Whether the table has many commits and has grown by a good part since its first.
+
+        Compacting only then rewrites each row a few times in all, however long the table lives.
+        """
+        live = self.live_commits()
+        if len(live) <= _FEW_COMMITS:
+            return False
+        first, later = (estimated_bytes(self._scan(self.folder, self.schema, part)) for part in (live[:1], live[1:]))
+        return later > _WORTHWHILE_GROWTH * first
+
+    def compact(self) -> None:
+        """Rewrite the table as one snapshot, without its small files and its overwritten rows."""
+        if len(self.live_commits()) > 1:
+            rows, column = self.read(), self.cluster_by
+            self.replace(
+                rows.repartitionByRange(column).sortWithinPartitions(column) if column else rows.hint("rebalance")
+            )
 
     def _commit(self, kind: str, label: str | None, rows: DataFrame, retire: DataFrame | None = None) -> bool:
         label = label or uuid.uuid4().hex
@@ -128,8 +146,10 @@ class Table:
         while _part(self.folder, number).exists():
             number += 1
 
-        self.schema = self.schema or rows.schema
-        self._write(rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)), self.folder, number)
+        self.schema = self.schema or rows.schema.toNullable()
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"the rows for {self.folder.path} lack {sorted(missing)}")
+        self._write(rows.to(self.schema), self.folder, number)
         if retire is not None:
             self._write(retire, self.retired_folder, number)
         # Readers skip the join with retired keys as long as there are none.
@@ -140,7 +160,7 @@ class Table:
 
     def _write(self, rows: DataFrame, base: Folder, number: int) -> None:
         target = _part(base, number)
-        rows.write.options(**self._options).parquet(target.path)
+        rows.write.parquet(target.path)
         self._written_here.append((number, target))
 
     def _current(self, live: list[Commit]) -> DataFrame:
@@ -171,7 +191,7 @@ class Table:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty, so that joins with it cost nothing."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def read_rows(spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()) -> DataFrame:

@@ -31,7 +31,10 @@ class _CrashingStores(Stores):
 
 
 def run_recovery_drill(topic: Topic, stores: Stores, key: bytes, batches_before_crash: int = 1) -> DataFrame:
-    """Consume ``topic`` with one crash and one restart, and return :func:`account_for_messages`."""
+    """Consume ``topic`` with a crash and a restart, and return :func:`account_for_messages`.
+
+    A second restart follows, which finds nothing to do. Whatever it wrote would show in the counts.
+    """
     doomed = _CrashingStores(stores, batches_before_crash)
     try:
         Consumer(doomed, key).catch_up(topic.stream())
@@ -39,7 +42,9 @@ def run_recovery_drill(topic: Topic, stores: Stores, key: bytes, batches_before_
     except StreamingQueryException:
         if not doomed.crashed:
             raise
-    Consumer(stores, key).catch_up(topic.stream())
+    consumer = Consumer(stores, key)
+    consumer.catch_up(topic.stream())
+    consumer.catch_up(topic.stream())
     return account_for_messages(topic.read(), stores)
 
 

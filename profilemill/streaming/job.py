@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from profilemill.session import cached, configure, overridden
+from profilemill.sources.tables import Table
 
 # Every state partition costs a file per batch, and a report of a few thousand rows needs only a few.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -26,6 +27,7 @@ class StreamJob(ABC):
 
     After a crash Spark hands the last batch over again. It then has the same label, and a
     :class:`~profilemill.sources.tables.Table` that already has that label ignores the write.
+    The tables that a job holds as attributes are compacted between batches whenever that is worthwhile.
     """
 
     output_mode = "append"
@@ -58,9 +60,13 @@ class StreamJob(ABC):
         # The query's id lives in the checkpoint, so a new checkpoint cannot reuse the labels of an old one.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch):
-            # Spark saves a batch's state only as its rows are consumed, even if every write is then skipped.
-            batch.count()
+            if self.output_mode != "append":
+                # An aggregate saves its state only as its rows are consumed, and a replay may skip every write.
+                batch.count()
             self.write_batch(batch, f"{query_id}-{batch_id}")
+        for table in vars(self).values():
+            if isinstance(table, Table) and table.is_fragmented():
+                table.compact()
 
 
 def copy_stream(stream: DataFrame, root: str) -> DataFrame:

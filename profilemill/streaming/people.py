@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from profilemill.functions.crypto import encrypt
 from profilemill.functions.dates import utc_date
 from profilemill.operators.curation import curate_stream
-from profilemill.operators.frames import union_all
+from profilemill.operators.frames import sharing_keys, union_all
 from profilemill.operators.messages import admitted_profiles, enters_history
 from profilemill.schemas import BYTES, DAY, HISTORY, INSTANT, LONG, record
 from profilemill.session import cached
 from profilemill.sources.tables import Table
 from profilemill.streaming.job import LARGE_STATE, StreamJob
 
-_COMMITS_BETWEEN_COMPACTIONS = 100
-
 
 class CurrentProfiles(StreamJob):
     """One row per email: its newest message, when it was first seen, and how many messages it has sent.
@@ -40,7 +38,6 @@ class CurrentProfiles(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.profiles.upsert(batch, retire=batch, label=label)
-        self.profiles.compact(_COMMITS_BETWEEN_COMPACTIONS)
 
 
 class NewAndReturning(StreamJob):
@@ -56,7 +53,7 @@ class NewAndReturning(StreamJob):
         self.key = key
         schema = record(day=DAY, message_count=LONG, active_emails=LONG, new_emails=LONG, returning_emails=LONG)
         self.days = Table(spark, f"{root}/daily_users", schema)
-        self._active_days = Table(spark, f"{root}/active_days", record(email=BYTES, day=DAY))
+        self._active_days = Table(spark, f"{root}/active_days", record(email=BYTES, day=DAY), cluster_by="day")
         self._first_days = Table(spark, f"{root}/first_days", record(email=BYTES, first_day=DAY), ["email"])
         # The history is read once. Its emails have no first day, since they are new on none.
         self._first_days.append(history.select("email", F.lit(None).alias("first_day")).distinct(), "history")
@@ -81,11 +78,12 @@ class NewAndReturning(StreamJob):
     def _newly_active(self, batch: DataFrame) -> DataFrame:
         first, last = batch.agg(F.min("day"), F.max("day")).first()
         counted = self._active_days.read().where(F.col("day").between(F.lit(first), F.lit(last)))
-        return batch.distinct().join(counted, ["email", "day"], "left_anti")
+        return batch.distinct().join(sharing_keys(counted, batch, ["email", "day"]), ["email", "day"], "left_anti")
 
     def _earlier_first_days(self, batch: DataFrame) -> DataFrame:
         """The emails whose ``first_day`` the batch sets or moves, with the day that it ``was``."""
-        stored = self._first_days.read().select("email", F.col("first_day").alias("was"), F.lit(True).alias("seen"))
+        known = sharing_keys(self._first_days.read(), batch, ["email"])
+        stored = known.select("email", F.col("first_day").alias("was"), F.lit(True).alias("seen"))
         earliest = batch.groupBy("email").agg(F.min("day").alias("first_day")).join(stored, "email", "left")
         return earliest.where(F.col("seen").isNull() | (F.col("first_day") < F.col("was")))
 

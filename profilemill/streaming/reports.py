@@ -101,7 +101,9 @@ class SummaryReports(StreamJob):
         super().__init__(spark, root)
         self.top = top
         schema = record(item=TEXT, user_count=LONG, avg_age=DOUBLE)
-        self.tables = {name: Table(spark, f"{root}/{name}", schema) for name in ("nationality", "average_age", "email_domain")}
+        self.tables = {
+            name: Table(spark, f"{root}/{name}", schema) for name in ("nationality", "average_age", "email_domain")
+        }
 
     def transform(self, stream: DataFrame) -> DataFrame:
         age = F.col("age")
@@ -153,7 +155,9 @@ class TrendingDomains(StreamJob):
         self.rankings = Table(spark, f"{root}/trending_domains", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        domains = admitted_profiles(stream).select("arrival_ts", email_domain(F.col("email")).alias("email_domain")).dropna()
+        domains = admitted_profiles(stream).select(
+            "arrival_ts", email_domain(F.col("email")).alias("email_domain")
+        ).dropna()
         if self.max_delay:
             domains = domains.withWatermark("arrival_ts", f"{self.max_delay.total_seconds()} seconds")
         counts = domains.groupBy(F.window("arrival_ts", "24 hours", "6 hours"), "email_domain").count()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilemill.functions.crypto import encrypt
+from profilemill.operators.frames import sharing_keys
 from profilemill.operators.messages import admitted_profiles
 from profilemill.operators.sessions import SESSION, SESSION_KEY, merge_sessions, session_fragments
 from profilemill.operators.spans import Span
@@ -27,7 +28,7 @@ class SessionJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap: timedelta):
         super().__init__(spark, root)
         self.gap = gap
-        self._sessions = Table(spark, f"{root}/sessions", SESSION, SESSION_KEY)
+        self._sessions = Table(spark, f"{root}/sessions", SESSION, SESSION_KEY, cluster_by="last_at")
 
     @abstractmethod
     def publish(self, batch: DataFrame, before: DataFrame, after: DataFrame, label: str) -> None:
@@ -37,7 +38,7 @@ class SessionJob(StreamJob):
         stored = self._sessions.read()
         if not self._sessions.is_new():
             nearby = Span.of(batch, "arrival_ts").widened(self.gap, self.gap).meets("first_at", "last_at")
-            stored = stored.where(nearby).join(batch.select("session_key").distinct(), "session_key", "left_semi")
+            stored = sharing_keys(stored.where(nearby), batch, ["session_key"])
         with cached(stored) as before:
             with cached(merge_sessions(session_fragments(batch, self.gap).unionByName(before), self.gap)) as after:
                 # The sessions go last: a replay must find them as they were before the batch.
@@ -50,7 +51,7 @@ class ResendFilter(SessionJob):
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=10)):
         super().__init__(spark, root, gap)
-        self.kept = Table(spark, f"{root}/kept_messages", record(MESSAGE, resend_count=LONG), ["ingest_id"])
+        self.kept = Table(spark, f"{root}/kept_messages", MESSAGE, ["ingest_id"], cluster_by="arrival_ts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A null value repeats nothing, so it gets a key of its own, shorter than any digest.
@@ -58,19 +59,30 @@ class ResendFilter(SessionJob):
         return stream.withColumn("session_key", F.coalesce(digest, F.col("ingest_id").cast("string").cast("binary")))
 
     def publish(self, batch: DataFrame, before: DataFrame, after: DataFrame, label: str) -> None:
-        messages = batch.select(*MESSAGE.names)
-        if not self.kept.is_new():
-            earlier = self.kept.read().where(Span.of(before, "first_at").meets("arrival_ts"))
-            messages = messages.union(earlier.select(*MESSAGE.names))
-        firsts = after.select(F.col("first_id").alias("ingest_id"), (F.col("event_count") - 1).alias("resend_count"))
-        self.kept.upsert(messages.join(firsts, "ingest_id"), before.select(F.col("first_id").alias("ingest_id")), label)
+        # A late original can turn a kept message into a resend, but nothing turns a resend back.
+        were_first, are_first = (sessions.select(F.col("first_id").alias("ingest_id")) for sessions in (before, after))
+        displaced = were_first.join(are_first, "ingest_id", "left_anti")
+        self.kept.upsert(batch.join(are_first, "ingest_id", "left_semi"), displaced, label)
+
+    def resend_counts(self) -> DataFrame:
+        """Each kept message's id and arrival, with the number of resends that followed it."""
+        return self._sessions.read().select(
+            F.col("first_id").alias("ingest_id"),
+            F.col("first_at").alias("arrival_ts"),
+            (F.col("event_count") - 1).alias("resend_count"),
+        )
 
 
 class EmailBursts(SessionJob):
     """Runs of at least ``least_messages`` admitted messages for one email, none more than ``gap`` apart."""
 
     def __init__(
-        self, spark: SparkSession, root: str, key: bytes, gap: timedelta = timedelta(minutes=30), least_messages: int = 3
+        self,
+        spark: SparkSession,
+        root: str,
+        key: bytes,
+        gap: timedelta = timedelta(minutes=30),
+        least_messages: int = 3,
     ):
         super().__init__(spark, root, gap)
         self.key = key

@@ -33,9 +33,9 @@ class StoreLag(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.verdicts = Table(spark, f"{root}/verdicts", _VERDICT, HISTORY_KEY)
+        self.verdicts = Table(spark, f"{root}/verdicts", _VERDICT, HISTORY_KEY, cluster_by=_AT)
         self.overdue = Table(spark, f"{root}/overdue", _WRITE, HISTORY_KEY)
-        self._documents = Table(spark, f"{root}/documents", _DOCUMENT)
+        self._documents = Table(spark, f"{root}/documents", _DOCUMENT, cluster_by=_AT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("ingest_id").isNotNull())
@@ -57,4 +57,6 @@ class StoreLag(StreamJob):
         if self.verdicts.is_new():
             return judged
         in_reach = Span.of(documents, _AT).widened(MAX_LATE, MAX_EARLY).meets(_AT)
-        return lookup_join(judged.where(in_reach), documents.select("ingest_id").distinct(), ["ingest_id"], "left_semi").select(*_WRITE.names)
+        return lookup_join(
+            judged.where(in_reach), documents.select("ingest_id").distinct(), ["ingest_id"], "left_semi"
+        ).select(*_WRITE.names)

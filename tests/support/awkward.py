@@ -197,7 +197,9 @@ class _Draw(random.Random):
     def messages(self, payloads: list[bytes | None]) -> Rows:
         values = [json.dumps(self.profile(), ensure_ascii=self.rarely(True, False, 2)).encode() for _ in range(260)]
         timed = [(value, self.moment(50)) for value in values + payloads]
-        timed += [(value, at + timedelta(minutes=self.choice([0, 10, 10, 20]))) for value, at in self.choices(timed, k=60)]
+        timed += [
+            (value, at + timedelta(minutes=self.choice([0, 10, 10, 20]))) for value, at in self.choices(timed, k=60)
+        ]
         timed += [(self.choice([values[0], None, b""]), self.moment(4)) for _ in range(50)]
         timed += [(json.dumps(self.profile() | {"email": EMAILS[0]}).encode(), self.moment(9)) for _ in range(60)]
         self.shuffle(timed)
@@ -213,7 +215,17 @@ class _Draw(random.Random):
         ]
 
     def responses(self, tricky_json: bool) -> Rows:
-        useless = [None, "", "<html>", "[]", "{}", '{"results":[]}', '{"results":[null,{}]}', '{"results":{"0":{}}}', '{"results":[{}']
+        useless = [
+            None,
+            "",
+            "<html>",
+            "[]",
+            "{}",
+            '{"results":[]}',
+            '{"results":[null,{}]}',
+            '{"results":{"0":{}}}',
+            '{"results":[{}',
+        ]
         unusual = ['{"results":["text"]}', '{"results":[0]}', '{"results":[[]]}', '{"results":[{"email":5,"x":1.25}]}']
         if tricky_json:
             useless += ['{"results":[{}]} more', '{"results":[{}],}', '{"results":[{}],"results":[]}']
@@ -234,20 +246,37 @@ class _Draw(random.Random):
         for request_id, attempts in ((500, 6), (501, 7), (502, 8)):
             outage = {"session_id": request_id, "request_id": request_id, "requested_at": START, "error": "timeout"}
             rows += [outage | {"response_id": request_id * 100 + attempt} for attempt in range(attempts)]
-            rows.append(outage | {"response_id": request_id * 100 + 50, "status": 200, "body": unusual[3], "error": None})
+            rows.append(
+                outage | {"response_id": request_id * 100 + 50, "status": 200, "body": unusual[3], "error": None}
+            )
         return self.with_repeats(rows)
 
     def archive(self) -> Rows:
-        days = [START, datetime(2023, 2, 28, tzinfo=UTC), datetime(2024, 2, 28, 23, tzinfo=UTC), datetime(2025, 1, 10, tzinfo=UTC)]
+        days = [
+            START,
+            datetime(2023, 2, 28, tzinfo=UTC),
+            datetime(2024, 2, 28, 23, tzinfo=UTC),
+            datetime(2025, 1, 10, tzinfo=UTC),
+        ]
         records = [self.profile() for _ in range(200)] + [dict.fromkeys(profile())]
         twins = {"dob": profile()["dob"], "nat": "XA"}
         records += [self.profile() | twins | {"email": f"twin{number}@example.com"} for number in range(70)]
         return self.with_repeats(
-            [{"ingest_id": number, "arrival_ts": self.moment(2, self.choice(days)), **each} for number, each in enumerate(records)]
+            [
+                {"ingest_id": number, "arrival_ts": self.moment(2, self.choice(days)), **each}
+                for number, each in enumerate(records)
+            ]
         )
 
     def damaged(self, value: bytes | None, layers: int = 1) -> bytes | None:
-        spoilt = [None, b"", b"label", (value or b"x")[:-1], aes.encrypt("other key", NEXT_KEY), aes.encrypt(b"\xff", KEY, layers)]
+        spoilt = [
+            None,
+            b"",
+            b"label",
+            (value or b"x")[:-1],
+            aes.encrypt("other key", NEXT_KEY),
+            aes.encrypt(b"\xff", KEY, layers),
+        ]
         return self.rarely(self.choice([*spoilt, aes.encrypt("one layer", KEY), aes.encrypt(b"", KEY)]), value, 25)
 
     def history(self, messages: Rows) -> Rows:
@@ -266,7 +295,10 @@ class _Draw(random.Random):
         # Keys that the topic writes again, and versions newer than any message.
         for resent in self.sample(model.history_of(messages), 12):
             later = self.choice([timedelta(0), timedelta(days=9)])
-            rows.append(resent | {"ingest_id": 5000, "nat": "stored", "insertion_timestamp": resent["insertion_timestamp"] + later})
+            rows.append(
+                resent
+                | {"ingest_id": 5000, "nat": "stored", "insertion_timestamp": resent["insertion_timestamp"] + later}
+            )
 
         # A long chain of links, a cell that just links its twenty users, and one that twenty-one make a placeholder.
         chain = self.sample(range(100), 14)
@@ -274,11 +306,16 @@ class _Draw(random.Random):
             links = {"cell": f"chain-{step // 2}", "id": {"name": "NID", "value": f"chain-{(step + 1) // 2}"}}
             rows.append(version(None, email=f"chain{'-end' if step == 0 else number}@example.com", **links))
         for sharers in (20, 21):
-            rows += [version(None, email=f"{sharers}-{number}@example.com", cell=f"of-{sharers}", id=None) for number in range(sharers)]
+            rows += [
+                version(None, email=f"{sharers}-{number}@example.com", cell=f"of-{sharers}", id=None)
+                for number in range(sharers)
+            ]
         return list({(row["email"], row["insertion_timestamp"]): row for row in rows}.values())
 
     def analytics(self, history: Rows) -> Rows:
-        lags = [timedelta(minutes=minutes, microseconds=beside) for minutes in (-1, 0, 10, 300) for beside in (-1, 0, 1)]
+        lags = [
+            timedelta(minutes=minutes, microseconds=beside) for minutes in (-1, 0, 10, 300) for beside in (-1, 0, 1)
+        ]
         documents = []
         for row in self.choices(history, k=len(history) * 3 // 2):
             document = model.document(row) | {"insertion_timestamp": row["insertion_timestamp"] + self.choice(lags)}
@@ -287,8 +324,13 @@ class _Draw(random.Random):
             document |= {"gender": self.rarely("changed", document["gender"], 30)}
             documents.append(document | {"ingest_id": self.rarely(9000, document["ingest_id"], 40)})
         documents += [documents[0] | {"gender": "alone", "age": 30, "registration_date": START}]
-        documents += [documents[0] | {"gender": "ageless", "age": 30, "registration_date": self.moment(9000)} for _ in range(5)]
-        return [document | {"doc_id": doc_id} for doc_id, document in zip(self.sample(range(-9, 2000), len(documents)), documents)]
+        documents += [
+            documents[0] | {"gender": "ageless", "age": 30, "registration_date": self.moment(9000)} for _ in range(5)
+        ]
+        return [
+            document | {"doc_id": doc_id}
+            for doc_id, document in zip(self.sample(range(-9, 2000), len(documents)), documents)
+        ]
 
     def tickets(self) -> Rows:
         emails = [*EMAILS[5:30], None, "unknown@example.com", "USER3@domain3.example "]

@@ -48,7 +48,8 @@ def sent_responses(data: DataFolder) -> Rows:
 def publish_profiles(data: DataFolder) -> Rows:
     """With each value parsed, since its spelling is free."""
     return [
-        only(row, "response_id", "session_id") | {"email": _email_text(model.first_result(row)), "value": model.first_result(row)}
+        only(row, "response_id", "session_id")
+        | {"email": _email_text(model.first_result(row)), "value": model.first_result(row)}
         for row in sent_responses(data)
     ]
 
@@ -60,7 +61,9 @@ def api_session_totals(data: DataFolder) -> Rows:
         failed_at = [row["requested_at"] for row, outcome in zip(responses, outcomes) if outcome == "failures"]
         counts = {name: outcomes.count(name) for name in ("sent", "skipped", "failures", "ignored")}
         stopped_at = failed_at[6] if len(failed_at) == 7 else None
-        totals.append({"session_id": session_id, **counts, "stopped_at": stopped_at, "wait_seconds": 10 * len(failed_at)})
+        totals.append(
+            {"session_id": session_id, **counts, "stopped_at": stopped_at, "wait_seconds": 10 * len(failed_at)}
+        )
     return totals
 
 
@@ -73,7 +76,12 @@ def fetch_with_retry(data: DataFolder) -> Rows:
         outcome = "ok" if result is not None else "gave_up" if attempts == 7 else "no_answer"
         outcomes.append(
             only(last, "request_id", "response_id", "status")
-            | {"attempts": attempts, "outcome": outcome, "wait_seconds": 10 * (attempts - 1), "email": _email_text(result)}
+            | {
+                "attempts": attempts,
+                "outcome": outcome,
+                "wait_seconds": 10 * (attempts - 1),
+                "email": _email_text(result),
+            }
         )
     return outcomes
 
@@ -97,7 +105,8 @@ def api_to_dashboard(data: DataFolder) -> Rows:
 
 def parse_profile_messages(data: DataFolder) -> Rows:
     return [
-        {"ingest_id": row["ingest_id"]} | {path.replace(".", "_"): model.leaf(profile, path) for path in leaves(PROFILE)}
+        {"ingest_id": row["ingest_id"]}
+        | {path.replace(".", "_"): model.leaf(profile, path) for path in leaves(PROFILE)}
         for row in data["profile_messages"]
         if (profile := model.typed(model.strict_json(row["value"])))
     ]
@@ -124,20 +133,31 @@ def message_accounts(data: DataFolder) -> Rows:
     in_history = {row["ingest_id"] for row in ingest_history_stream(data)}
     refused = {row["ingest_id"] for row in route_rejects(data)}
     return [
-        {"ingest_id": id_, "history_rows": int(id_ in in_history), "analytics_rows": int(id_ not in refused), "reject_rows": int(id_ in refused)}
+        {
+            "ingest_id": id_,
+            "history_rows": int(id_ in in_history),
+            "analytics_rows": int(id_ not in refused),
+            "reject_rows": int(id_ in refused),
+        }
         for id_ in (row["ingest_id"] for row in data["profile_messages"])
     ]
 
 
 def backfilled_history(data: DataFolder) -> Rows:
-    records = [row for row in once_each(data["raw_profiles"], "ingest_id") if None not in (row["email"], row["phone"], row["cell"])]
+    records = [
+        row
+        for row in once_each(data["raw_profiles"], "ingest_id")
+        if None not in (row["email"], row["phone"], row["cell"])
+    ]
     return model.one_per_key(model.all_versions(records))
 
 
 def history_upsert(data: DataFolder) -> Rows:
     merged = {model.history_key(row): row | {"change": "kept"} for row in data["profile_history"]}
     for row in ingest_history_stream(data):
-        merged[model.history_key(row)] = row | {"change": "replaced" if model.history_key(row) in merged else "inserted"}
+        merged[model.history_key(row)] = row | {
+            "change": "replaced" if model.history_key(row) in merged else "inserted"
+        }
     return list(merged.values())
 
 
@@ -169,12 +189,22 @@ def stream_erasure_suppression(data: DataFolder) -> Rows:
             if ticket["kind"] == "erase" and ticket["received_at"] <= row["arrival_ts"]
             if model.normalized(ticket["email"]) and model.normalized(ticket["email"]) == model.normalized(row["email"])
         )
-        decisions.append({"ingest_id": row["ingest_id"], "blocked": bool(tickets), "ticket_id": tickets[0][1] if tickets else None})
+        decisions.append(
+            {"ingest_id": row["ingest_id"], "blocked": bool(tickets), "ticket_id": tickets[0][1] if tickets else None}
+        )
     return decisions
 
 
 def schema_drift_report(data: DataFolder) -> Rows:
-    names = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+    names = {
+        dict: "object",
+        list: "array",
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        type(None): "null",
+    }
 
     def issues(members: object, declared: StructType, prefix: str) -> set[tuple[str, str, str]]:
         found = set()
@@ -183,7 +213,10 @@ def schema_drift_report(data: DataFolder) -> Rows:
                 found.add((prefix + key, "unknown_key", names[type(value)]))
                 continue
             kind = declared[key].dataType
-            if names[type(value)] not in ("null", {StructType: "object", IntegerType: "number"}.get(type(kind), "string")):
+            if names[type(value)] not in (
+                "null",
+                {StructType: "object", IntegerType: "number"}.get(type(kind), "string"),
+            ):
                 found.add((prefix + key, "wrong_type", names[type(value)]))
             if isinstance(kind, StructType):
                 found |= issues(value, kind, f"{prefix}{key}.")
@@ -196,7 +229,11 @@ def schema_drift_report(data: DataFolder) -> Rows:
     ]
     return [
         dict(zip(("path", "issue", "json_type"), issue))
-        | {"message_count": len(rows), "first_seen": min(row["at"] for row in rows), "last_seen": max(row["at"] for row in rows)}
+        | {
+            "message_count": len(rows),
+            "first_seen": min(row["at"] for row in rows),
+            "last_seen": max(row["at"] for row in rows),
+        }
         for issue, rows in grouped(seen, "issue").items()
     ]
 
@@ -206,7 +243,9 @@ def top_email_domains(data: DataFolder) -> Rows:
     return [
         {"nat": nat, "position": position, "email_domain": domain, "people": count}
         for nat, own in grouped(people, "nat").items()
-        for position, domain, count in _ranked(Counter(filter(None, (model.domain(model.subject_of(row)) for row in own))))[:3]
+        for position, domain, count in _ranked(
+            Counter(filter(None, (model.domain(model.subject_of(row)) for row in own)))
+        )[:3]
     ]
 
 
@@ -216,7 +255,15 @@ def _first_per_message(history: Rows) -> dict[int, dict]:
 
 
 def store_content_audit(data: DataFolder) -> Rows:
-    fields = ["gender", "timezone_offset", "timezone_description", "dob_date", "registration_date", "id_name", "id_value"]
+    fields = [
+        "gender",
+        "timezone_offset",
+        "timezone_description",
+        "dob_date",
+        "registration_date",
+        "id_name",
+        "id_value",
+    ]
     fields += ["picture_thumbnail", "nat", *ANALYTICS_PROTECTED]
     due = {ingest_id: model.document(row) for ingest_id, row in _first_per_message(data["profile_history"]).items()}
     findings = []
@@ -224,7 +271,9 @@ def store_content_audit(data: DataFolder) -> Rows:
         for field in fields if document["ingest_id"] in due else ():
             has, should = document[field], due[document["ingest_id"]][field]
             if has != should:
-                problem = "missing_in_analytics" if has is None else "missing_in_history" if should is None else "different"
+                problem = (
+                    "missing_in_analytics" if has is None else "missing_in_history" if should is None else "different"
+                )
                 findings.append(only(document, "doc_id", "ingest_id") | {"field": field, "problem": problem})
     return findings
 
@@ -247,7 +296,10 @@ def decrypt_history(data: DataFolder) -> Rows:
     return rows
 
 
-_STORES = (("history", "profile_history", HISTORY_PROTECTED, 1), ("analytics", "profile_analytics", ANALYTICS_PROTECTED, 2))
+_STORES = (
+    ("history", "profile_history", HISTORY_PROTECTED, 1),
+    ("analytics", "profile_analytics", ANALYTICS_PROTECTED, 2),
+)
 
 
 def rotate_encryption_key(data: DataFolder) -> Rows:
@@ -280,7 +332,9 @@ def encryption_audit(data: DataFolder) -> Rows:
             counts = Counter(row[field] for row in data[table])
             for name, values in grouped(counts.elements(), lambda value: state(value, layers)).items():
                 shared = sum(value is not None and counts[value] > 1 for value in values)
-                rows.append({"store": store, "field": field, "state": name, "value_count": len(values), "shared_count": shared})
+                rows.append(
+                    {"store": store, "field": field, "state": name, "value_count": len(values), "shared_count": shared}
+                )
     return rows
 
 
@@ -305,7 +359,9 @@ def subject_erasure(data: DataFolder) -> Rows:
                 "ticket_id": ticket_id,
                 "history_rows": len(versions.get(email, [])),
                 "analytics_docs": sum(document["ingest_id"] in messages for document in data["profile_analytics"]),
-                "raw_records": len({row["ingest_id"] for row in data["raw_profiles"] if model.normalized(row["email"]) == email}),
+                "raw_records": len(
+                    {row["ingest_id"] for row in data["raw_profiles"] if model.normalized(row["email"]) == email}
+                ),
             }
         )
     return receipts
@@ -327,9 +383,16 @@ def store_aggregate_reports(data: DataFolder) -> Rows:
     users = _users(data)
     domains = _ranked(_domain_counts(model.admitted(data["profile_messages"])))[:10]
     return [
-        *({"report": "nationality", "item": nat, **_user_measures(own)} for nat, own in grouped(users, "nat").items() if nat is not None),
+        *(
+            {"report": "nationality", "item": nat, **_user_measures(own)}
+            for nat, own in grouped(users, "nat").items()
+            if nat is not None
+        ),
         {"report": "average_age", "item": "all", **_user_measures(users)},
-        *({"report": "email_domain", "item": domain, "user_count": count, "avg_age": None} for _, domain, count in domains),
+        *(
+            {"report": "email_domain", "item": domain, "user_count": count, "avg_age": None}
+            for _, domain, count in domains
+        ),
     ]
 
 
@@ -346,7 +409,12 @@ def stream_ingest_counts(data: DataFolder) -> Rows:
         reasons = Counter(model.reason(row["value"]) for row in messages)
         inserted, history_only = reasons.pop(None, 0), reasons.pop("missing_dob", 0)
         total += inserted
-        counts = {"inserted": inserted, "history_only": history_only, "rejected": reasons.total(), "inserted_total": total}
+        counts = {
+            "inserted": inserted,
+            "history_only": history_only,
+            "rejected": reasons.total(),
+            "inserted_total": total,
+        }
         rows.append({"day": day, "received": len(messages), **counts})
     return rows
 
@@ -374,7 +442,12 @@ def stream_email_bursts(data: DataFolder) -> Rows:
                 sessions.append([])
             sessions[-1].append(at)
         bursts += [
-            {"email": aes.encrypt(email, KEY), "burst_start": session[0], "burst_end": session[-1], "message_count": len(session)}
+            {
+                "email": aes.encrypt(email, KEY),
+                "burst_start": session[0],
+                "burst_end": session[-1],
+                "message_count": len(session),
+            }
             for session in sessions
             if len(session) >= 3
         ]
@@ -383,9 +456,15 @@ def stream_email_bursts(data: DataFolder) -> Rows:
 
 def stream_new_vs_returning(data: DataFolder) -> Rows:
     rows, known = [], {row["email"] for row in data["profile_history"]}
-    for day, own in sorted(grouped(model.admitted(data["profile_messages"]), lambda row: model.day_of(row["arrival_ts"])).items()):
+    for day, own in sorted(
+        grouped(model.admitted(data["profile_messages"]), lambda row: model.day_of(row["arrival_ts"])).items()
+    ):
         active = {aes.encrypt(row["email"], KEY) for row in own}
-        counts = {"active_emails": len(active), "new_emails": len(active - known), "returning_emails": len(active & known)}
+        counts = {
+            "active_emails": len(active),
+            "new_emails": len(active - known),
+            "returning_emails": len(active & known),
+        }
         rows.append({"day": day, "message_count": len(own), **counts})
         known |= active
     return rows
@@ -395,7 +474,9 @@ def _neighbours(history: Rows) -> dict[bytes, set[bytes]]:
     blank = aes.encrypt("", KEY)
     rows = [row for row in history if row["email"] != blank]
     by_cell = grouped((row for row in rows if row["cell"] not in (None, blank)), "cell")
-    by_id = grouped((row for row in rows if row["id_name"] and row["id_value"]), lambda row: (row["id_name"], row["id_value"]))
+    by_id = grouped(
+        (row for row in rows if row["id_name"] and row["id_value"]), lambda row: (row["id_name"], row["id_value"])
+    )
     neighbours = {row["email"]: set() for row in rows}
     for sharing in [*by_cell.values(), *by_id.values()]:
         emails = {row["email"] for row in sharing}
@@ -416,12 +497,17 @@ def distances(neighbours: dict, start: object) -> dict:
 def identity_clusters(data: DataFolder) -> Rows:
     neighbours = _neighbours(data["profile_history"])
     clusters = {email: distances(neighbours, email) for email in neighbours}
-    return [{"email": email, "cluster_email": min(cluster), "cluster_size": len(cluster)} for email, cluster in clusters.items()]
+    return [
+        {"email": email, "cluster_email": min(cluster), "cluster_size": len(cluster)}
+        for email, cluster in clusters.items()
+    ]
 
 
 def golden_profiles(data: DataFolder) -> Rows:
     cluster_of = {row["email"]: row["cluster_email"] for row in identity_clusters(data)}
-    by_email = sorted((row for row in data["profile_history"] if row["email"] in cluster_of), key=lambda row: row["email"])
+    by_email = sorted(
+        (row for row in data["profile_history"] if row["email"] in cluster_of), key=lambda row: row["email"]
+    )
     in_order = sorted(by_email, key=lambda row: row["insertion_timestamp"], reverse=True)
     fields = ("gender", "complete_name", "complete_address", "phone", "cell", "dob_date", "nat")
     return [
@@ -447,7 +533,9 @@ def near_duplicates_among(archive: Rows) -> Rows:
     accounts = []
     for email, records in grouped(archive, lambda row: model.normalized(row["email"])).items():
         row = max(records, key=lambda row: (row["arrival_ts"], row["ingest_id"]))
-        name, born = model.normalized(model.joined(row, " ", "name.first", "name.last")), model.instant(model.leaf(row, "dob.date"))
+        name, born = model.normalized(model.joined(row, " ", "name.first", "name.last")), model.instant(
+            model.leaf(row, "dob.date")
+        )
         if email and name and born and row["nat"] is not None:
             accounts.append({"id": row["ingest_id"], "name": name, "block": (row["nat"], born.date())})
     return [

@@ -26,7 +26,11 @@ def strict_json(text: str | bytes | None) -> object:
 
 def typed(value: object, kind: DataType = PROFILE) -> object:
     if isinstance(kind, StructType):
-        return {field.name: typed(value.get(field.name), field.dataType) for field in kind} if isinstance(value, dict) else None
+        return (
+            {field.name: typed(value.get(field.name), field.dataType) for field in kind}
+            if isinstance(value, dict)
+            else None
+        )
     if isinstance(kind, IntegerType):
         return value if type(value) is int and -(2**31) <= value < 2**31 else None
     return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
@@ -100,7 +104,10 @@ def history_row(ingest_id: int | None, arrival_ts: datetime, profile: dict) -> d
         "dob_date": born,
         **{f"dob_{name}": born and str(getattr(born, part)) for name, part in parts.items()},
         "registration_date": instant(leaf(profile, "registered.date")),
-        **{path.replace(".", "_"): leaf(profile, path) for path in ("gender", "id.name", "id.value", "picture.thumbnail", "nat")},
+        **{
+            path.replace(".", "_"): leaf(profile, path)
+            for path in ("gender", "id.name", "id.value", "picture.thumbnail", "nat")
+        },
     }
 
 
@@ -144,7 +151,9 @@ def first_result(response: dict) -> object:
 
 def subjects(tickets: Rows, kind: str) -> dict[str, int]:
     """The least ticket of each subject who asked for ``kind``."""
-    asked = grouped((ticket for ticket in tickets if ticket["kind"] == kind), lambda ticket: normalized(ticket["email"]))
+    asked = grouped(
+        (ticket for ticket in tickets if ticket["kind"] == kind), lambda ticket: normalized(ticket["email"])
+    )
     return {email: min(ticket["ticket_id"] for ticket in own) for email, own in asked.items() if email}
 
 

@@ -17,7 +17,10 @@ from tests.support.data import assert_same_rows
 @pytest.fixture
 def run(spark, awkward_data, tmp_path):
     """Run a command line in which ``{name}`` is a given table or a key file, and ``{tmp}`` a new folder."""
-    places = {name: table_path(awkward_data.path, name) for name in TABLES} | {"tmp": tmp_path, "data": awkward_data.path}
+    places = {name: table_path(awkward_data.path, name) for name in TABLES} | {
+        "tmp": tmp_path,
+        "data": awkward_data.path,
+    }
     for name, key in (("key", KEY), ("next_key", NEXT_KEY)):
         places[name] = tmp_path / name
         places[name].write_text(key.hex() + "\n")
@@ -28,7 +31,9 @@ def test_publish_consume_and_dashboard(spark, awkward_data, run, tmp_path):
     run("publish --responses {api_responses} --topic {tmp}/topic")
     run("consume --topic {tmp}/topic --stores {tmp}/stores --key {key} --namespace by_command")
     run("dashboard --analytics {tmp}/stores/profile_analytics --target {tmp}/charts")
-    assert_same_rows(Table(spark, tmp_path / "charts" / "nationality").read().drop("share"), expected.api_to_dashboard(awkward_data))
+    assert_same_rows(
+        Table(spark, tmp_path / "charts" / "nationality").read().drop("share"), expected.api_to_dashboard(awkward_data)
+    )
 
     documents = spark.table("by_command.profile_analytics").count()
     run("chain --responses {api_responses} --topic {tmp}/topic --stores {tmp}/stores --key {key} --target {tmp}/charts")
@@ -40,7 +45,9 @@ def test_publish_consume_and_dashboard(spark, awkward_data, run, tmp_path):
 
 def test_polling_logs_requests_that_get_no_answer(spark, run, tmp_path):
     run("poll --url file://{tmp}/no-such-file --requests 2 --first-request 10 --wait 0 --target {tmp}/log")
-    assert {tuple(row) for row in Table(spark, tmp_path / "log").read().groupBy("request_id", "status").count().collect()} == {(10, None, 7), (11, None, 7)}
+    assert {
+        tuple(row) for row in Table(spark, tmp_path / "log").read().groupBy("request_id", "status").count().collect()
+    } == {(10, None, 7), (11, None, 7)}
 
 
 def test_upkeep_of_adopted_stores(spark, run, tmp_path):
@@ -64,11 +71,15 @@ def test_requests_and_rotation(spark, awkward_data, run, tmp_path):
     ticket = model.subjects(awkward_data["subject_requests"], "access")[BUSIEST_EMAIL]
     run("export-access --tickets {subject_requests} --history {profile_history} --key {key} --target {tmp}/export")
     run(f"hand-out --export {{tmp}}/export --ticket {ticket} --target {{tmp}}/one")
-    assert [row[0] for row in spark.read.json(str(tmp_path / "one")).select("subject_email").distinct().collect()] == [BUSIEST_EMAIL]
+    assert [
+        row[0] for row in spark.read.json(str(tmp_path / "one")).select("subject_email").distinct().collect()
+    ] == [BUSIEST_EMAIL]
 
     tables = "--history {profile_history} --analytics {profile_analytics} --key {key}"
     run("erase --tickets {subject_requests} --archive {raw_profiles} --target {tmp}/erased " + tables)
-    assert_same_rows(Table(spark, tmp_path / "erased" / "erasure_receipts").read(), expected.subject_erasure(awkward_data))
+    assert_same_rows(
+        Table(spark, tmp_path / "erased" / "erasure_receipts").read(), expected.subject_erasure(awkward_data)
+    )
     run("rotate-key --new-key {next_key} --run-id one --target {tmp}/rotated " + tables)
     assert not Stores(spark, tmp_path / "rotated").history.read().isEmpty()
 

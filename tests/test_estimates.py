@@ -24,7 +24,9 @@ from tests.support.data import assert_same_rows, frame, grouped, only, rows_of
 def test_rolling_people_are_within_five_percent(spark, data):
     days = grouped(data["profile_history"], lambda row: model.day_of(row["insertion_timestamp"]))
     result = rows_of(queries.approx_rolling_people(spark, data.path))
-    assert sorted((row["day"], row["row_count"]) for row in result) == sorted((day, len(rows)) for day, rows in days.items())
+    assert sorted((row["day"], row["row_count"]) for row in result) == sorted(
+        (day, len(rows)) for day, rows in days.items()
+    )
     for row in result:
         for length in (1, 7, 30):
             people = {each["email"] for back in range(length) for each in days.get(row["day"] - timedelta(back), [])}
@@ -42,10 +44,19 @@ def test_rolling_people_beyond_the_size_of_a_sketch(spark):
 
 
 def test_age_quantiles_are_within_one_percent_in_rank(spark, data):
-    usable = [row for row in data["profile_analytics"] if None not in only(row, "nat", "dob_date", "registration_date").values()]
-    ages = {nat: [(row["registration_date"].date() - row["dob_date"].date()).days for row in rows] for nat, rows in grouped(usable, "nat").items()}
+    usable = [
+        row
+        for row in data["profile_analytics"]
+        if None not in only(row, "nat", "dob_date", "registration_date").values()
+    ]
+    ages = {
+        nat: [(row["registration_date"].date() - row["dob_date"].date()).days for row in rows]
+        for nat, rows in grouped(usable, "nat").items()
+    }
     result = rows_of(queries.approx_age_quantiles(spark, data.path))
-    assert sorted((row["nat"], row["percentile"]) for row in result) == sorted((nat, p) for nat in ages for p in (10, 25, 50, 75, 90, 99))
+    assert sorted((row["nat"], row["percentile"]) for row in result) == sorted(
+        (nat, p) for nat in ages for p in (10, 25, 50, 75, 90, 99)
+    )
     for row in result:
         values = ages[row["nat"]]
         assert row["user_count"] == len(values) and row["age_days"] in values
@@ -64,7 +75,10 @@ def assert_frequent(result, counts):
 
 
 def test_frequent_emails(spark, data):
-    assert_frequent(rows_of(queries.approx_frequent_emails(spark, data.path)), Counter(row["email"] for row in data["profile_history"]))
+    assert_frequent(
+        rows_of(queries.approx_frequent_emails(spark, data.path)),
+        Counter(row["email"] for row in data["profile_history"]),
+    )
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -102,7 +116,10 @@ def assert_good_segments(rows):
     own = distances[np.arange(len(rows)), labels]
     assert (own <= distances.min(axis=1) + 1e-9).all()
     quadrants = (points > points.mean(axis=0)) @ [2, 1]
-    split = sum((((points[quadrants == q] - points[quadrants == q].mean(axis=0)) / deviation) ** 2).sum() for q in set(quadrants))
+    split = sum(
+        (((points[quadrants == q] - points[quadrants == q].mean(axis=0)) / deviation) ** 2).sum()
+        for q in set(quadrants)
+    )
     assert own.sum() <= split + 1e-9
 
 
@@ -110,11 +127,17 @@ def test_segments_cover_everyone_and_can_be_used_again(spark, data, tmp_path):
     history = read_table(spark, data.path, "profile_history")
     rows = rows_of(insights.segment_users(history, str(tmp_path)))
     people = [row for row in model.current(data["profile_history"]) if row["dob_date"] and row["registration_date"]]
-    wanted = [{"email": row["email"], "birth_year": row["dob_date"].year, "registration_year": row["registration_date"].year} for row in people]
+    wanted = [
+        {"email": row["email"], "birth_year": row["dob_date"].year, "registration_year": row["registration_date"].year}
+        for row in people
+    ]
     assert_same_rows([only(row, "email", "birth_year", "registration_year") for row in rows], wanted)
     if rows:
         assert_good_segments(rows)
-    assert_same_rows(segments.assign_segments(segments.years_of_people(history), Table(spark, tmp_path / "segment_model").read()), rows)
+    assert_same_rows(
+        segments.assign_segments(segments.years_of_people(history), Table(spark, tmp_path / "segment_model").read()),
+        rows,
+    )
     assert_same_rows(queries.segment_users(spark, data.path), rows)
 
 
@@ -144,8 +167,12 @@ def test_predicted_nationality_keeps_up_with_the_baseline_on_later_documents(spa
         return row["id_name"], row["timezone_offset"]
 
     documents = {row["doc_id"]: row for row in data["profile_analytics"]}
-    training = [row for row in documents.values() if row["nat"] is not None and row["insertion_timestamp"] < SEPTEMBER_2024]
-    result = rows_of(insights.predict_nationality(read_table(spark, data.path, "profile_analytics"), SEPTEMBER_2024, str(tmp_path)))
+    training = [
+        row for row in documents.values() if row["nat"] is not None and row["insertion_timestamp"] < SEPTEMBER_2024
+    ]
+    result = rows_of(
+        insights.predict_nationality(read_table(spark, data.path, "profile_analytics"), SEPTEMBER_2024, str(tmp_path))
+    )
     assert sorted(row["doc_id"] for row in result + training) == sorted(documents)
     for row in result:
         assert row["actual_nat"] == documents[row["doc_id"]]["nat"]
@@ -156,7 +183,9 @@ def test_predicted_nationality_keeps_up_with_the_baseline_on_later_documents(spa
     test = [row for row in result if row["role"] == "test"]
     if test:
         by_pair = grouped(training, pair)
-        baseline = fmean(commonest(by_pair.get(pair(documents[row["doc_id"]]), training)) == row["actual_nat"] for row in test)
+        baseline = fmean(
+            commonest(by_pair.get(pair(documents[row["doc_id"]]), training)) == row["actual_nat"] for row in test
+        )
         achieved = fmean(row["predicted_nat"] == row["actual_nat"] for row in test)
         reported = {row["method"]: row["accuracy"] for row in rows_of(Table(spark, tmp_path / "accuracy").read())}
         assert reported == pytest.approx({"model": achieved, "baseline": baseline})
@@ -165,7 +194,9 @@ def test_predicted_nationality_keeps_up_with_the_baseline_on_later_documents(spa
 
 def test_later_labels_do_not_reach_the_predictions(spark, awkward_data, tmp_path):
     analytics = read_table(spark, awkward_data.path, "profile_analytics")
-    relabelled = analytics.withColumn("nat", F.when(F.col("insertion_timestamp") < SEPTEMBER_2024, F.col("nat")).otherwise("ZZ"))
+    relabelled = analytics.withColumn(
+        "nat", F.when(F.col("insertion_timestamp") < SEPTEMBER_2024, F.col("nat")).otherwise("ZZ")
+    )
     guesses = ["doc_id", "predicted_nat", "confidence"]
     wanted = rows_of(queries.predict_missing_nationality(spark, awkward_data.path).select(guesses))
     assert_same_rows(insights.predict_nationality(relabelled, SEPTEMBER_2024, str(tmp_path)).select(guesses), wanted)
@@ -176,7 +207,9 @@ def test_later_labels_do_not_reach_the_predictions(spark, awkward_data, tmp_path
 def test_without_training_documents_nothing_is_predicted(spark, awkward_data, tmp_path):
     analytics = read_table(spark, awkward_data.path, "profile_analytics")
     result = insights.predict_nationality(analytics, START - timedelta(days=9999), str(tmp_path))
-    assert [tuple(row) for row in result.groupBy("predicted_nat", "confidence").count().collect()] == [(None, None, analytics.count())]
+    assert [tuple(row) for row in result.groupBy("predicted_nat", "confidence").count().collect()] == [
+        (None, None, analytics.count())
+    ]
 
 
 def test_planted_fakes_are_flagged_with_their_reasons_and_ordinary_profiles_are_not(spark, tmp_path):
@@ -185,8 +218,15 @@ def test_planted_fakes_are_flagged_with_their_reasons_and_ordinary_profiles_are_
     # Made-up people, and made-up corruptions of them.
     def person(number, **changes):
         year = draw.randrange(1960, 1994)
-        own = {"email": f"p{number}@example.com", "cell": f"555-12{number:04}", "id": {"name": "NID", "value": str(number)}}
-        own |= {"gender": draw.choice(["female", "male"]), "dob": {"date": f"{year}-03-07T04:05:06.789Z", "age": 2024 - year}}
+        own = {
+            "email": f"p{number}@example.com",
+            "cell": f"555-12{number:04}",
+            "id": {"name": "NID", "value": str(number)},
+        }
+        own |= {
+            "gender": draw.choice(["female", "male"]),
+            "dob": {"date": f"{year}-03-07T04:05:06.789Z", "age": 2024 - year},
+        }
         return {"ingest_id": number, "arrival_ts": START, **profile(**own | changes)}
 
     fakes = {
@@ -205,7 +245,9 @@ def test_planted_fakes_are_flagged_with_their_reasons_and_ordinary_profiles_are_
     planted = [person(1000 + index, **changes) for index, changes in enumerate(fakes.values())]
     flood = [person(2000 + index, email="flood@example.com", nat="QQ") for index in range(500)]
     worst = person(3000, **fakes["gender"], **fakes["age"], **fakes["missing_fields"])
-    queue = rows_of(insights.review_archive(frame(spark, ordinary + planted + flood + [worst] * 2, ARCHIVE), str(tmp_path)))
+    queue = rows_of(
+        insights.review_archive(frame(spark, ordinary + planted + flood + [worst] * 2, ARCHIVE), str(tmp_path))
+    )
 
     flagged = {row["ingest_id"]: row for row in queue}
     assert sorted(row["ingest_id"] for row in queue) == [row["ingest_id"] for row in [*planted, *flood, worst]]

@@ -46,7 +46,9 @@ def test_damaged_values_decrypt_to_null(value_of, stored):
 
 def test_randomized_encryption_hides_equal_values_and_notices_a_wrong_key(spark):
     hidden = spark.range(50).select(crypto.encryptor(KEY, randomized=True)(F.lit("same")).alias("value"))
-    opened = hidden.select("value", *(crypto.decrypt_randomized(F.col("value"), key) for key in (KEY, NEXT_KEY))).collect()
+    opened = hidden.select(
+        "value", *(crypto.decrypt_randomized(F.col("value"), key) for key in (KEY, NEXT_KEY))
+    ).collect()
     assert len({bytes(row.value) for row in opened}) == 50
     assert {tuple(row)[1:] for row in opened} == {("same", None)}
 
@@ -94,7 +96,13 @@ def test_date_parts_are_unpadded_and_in_utc_before_1970_too(value_of):
 
 @pytest.mark.parametrize(
     ("today", "exact", "calendar"),
-    [((2023, 2, 28), 22, 23), ((2023, 3, 1), 23, 23), ((2024, 2, 29), 24, 24), ((2000, 2, 29), 0, 0), ((1999, 5, 5), None, -1)],
+    [
+        ((2023, 2, 28), 22, 23),
+        ((2023, 3, 1), 23, 23),
+        ((2024, 2, 29), 24, 24),
+        ((2000, 2, 29), 0, 0),
+        ((1999, 5, 5), None, -1),
+    ],
 )
 def test_ages_of_someone_born_on_a_leap_day(value_of, today, exact, calendar):
     born, as_of = F.lit(datetime(2000, 2, 29, 23, tzinfo=UTC)), F.lit(datetime(*today, tzinfo=UTC))
@@ -102,7 +110,8 @@ def test_ages_of_someone_born_on_a_leap_day(value_of, today, exact, calendar):
 
 
 @pytest.mark.parametrize(
-    ("email", "domain"), [(" Ada@BÜRO.example ", "büro.example"), ("a@b@c", "c"), ("@c", "c"), ("a@ ", None), ("a", None), ("", None)]
+    ("email", "domain"),
+    [(" Ada@BÜRO.example ", "büro.example"), ("a@b@c", "c"), ("@c", "c"), ("a@ ", None), ("a", None), ("", None)],
 )
 def test_email_domain(value_of, email, domain):
     assert value_of(text.email_domain(F.lit(email))) == domain

@@ -41,13 +41,17 @@ def test_salted_join_equals_plain_join(spark, how):
     rows = skewed_rows(spark)
     lookup = spark.range(0, 6000, 4).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("word"))
     with overridden(spark, NO_BROADCAST):
-        assert_same_rows(lookup_join(rows, lookup, ["key"], how, heavy_rows=100), rows_of(rows.join(lookup, "key", how)))
+        assert_same_rows(
+            lookup_join(rows, lookup, ["key"], how, heavy_rows=100), rows_of(rows.join(lookup, "key", how))
+        )
 
 
 def test_salted_join_spreads_a_heavy_key(spark):
     lookup = spark.range(6000).select(F.col("id").alias("key"))
     with overridden(spark, NO_BROADCAST | NO_COALESCING):
-        joined = lookup_join(skewed_rows(spark), lookup, ["key"], heavy_rows=100).withColumn("task", F.spark_partition_id())
+        joined = lookup_join(skewed_rows(spark), lookup, ["key"], heavy_rows=100).withColumn(
+            "task", F.spark_partition_id()
+        )
         tasks = Counter(row.task for row in joined.collect() if row.key == 0)
     assert max(tasks.values()) <= tasks.total() / 2
 
@@ -110,7 +114,9 @@ def test_hops_take_the_least_origin_among_the_nearest_starts(spark, groups):
     for start, origin in starts.items():
         for node, hops in expected.distances(neighbours_in(groups), start).items():
             nearest[node] = min(nearest.get(node, (hops, origin)), (hops, origin))
-    start_rows = frame(spark, [{"node": node, "origin": origin} for node, origin in starts.items()], record(node=LONG, origin=LONG))
+    start_rows = frame(
+        spark, [{"node": node, "origin": origin} for node, origin in starts.items()], record(node=LONG, origin=LONG)
+    )
     wanted = [{"node": node, "hops": hops, "origin": origin} for node, (hops, origin) in nearest.items()]
     assert_same_rows(hops_from(groups_frame(spark, groups), start_rows), wanted)
 
@@ -127,7 +133,11 @@ def test_no_similar_pair_is_missed_in_a_crowded_block(spark, crowded_names):
 
     stems = ["a", "ab", "abab", "ada stone", "ada stanley", "aaaaaaaaaaaaaa", "maria de los angeles garcia"]
     archive = [
-        {"ingest_id": number, "arrival_ts": START, **profile(email=f"{number}@example.com", name={"first": edited(stem), "last": None})}
+        {
+            "ingest_id": number,
+            "arrival_ts": START,
+            **profile(email=f"{number}@example.com", name={"first": edited(stem), "last": None}),
+        }
         for number, stem in enumerate(stems * 40)
     ]
     found = near_duplicate_profiles(frame(spark, archive, ARCHIVE), crowded_names)

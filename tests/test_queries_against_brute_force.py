@@ -53,7 +53,9 @@ def test_awkward_rows_give_the_comparison_something_to_compare(awkward_data, que
 
 
 def test_published_messages_parse_to_the_first_result(spark, data):
-    published = [row | {"value": model.strict_json(row["value"])} for row in rows_of(producer.publish_profiles(spark, data.path))]
+    published = [
+        row | {"value": model.strict_json(row["value"])} for row in rows_of(producer.publish_profiles(spark, data.path))
+    ]
     wanted = expected.publish_profiles(data)
     assert sorted(published, key=lambda row: row["response_id"]) == sorted(wanted, key=lambda row: row["response_id"])
 

@@ -28,7 +28,12 @@ GOOD_BODY = json.dumps({"results": [profile()]})
 
 def test_each_request_is_retried_until_it_succeeds_or_runs_out(spark, tmp_path):
     # A made-up API on which request n fails n times, in all the ways that it can.
-    failures = [Answer(None, error="timeout"), Answer(503, GOOD_BODY), Answer(200, "<html>"), Answer(200, '{"results":[null]}')]
+    failures = [
+        Answer(None, error="timeout"),
+        Answer(503, GOOD_BODY),
+        Answer(200, "<html>"),
+        Answer(200, '{"results":[null]}'),
+    ]
     success = Answer(200, GOOD_BODY)
 
     def transport(request, attempt):
@@ -36,7 +41,9 @@ def test_each_request_is_retried_until_it_succeeds_or_runs_out(spark, tmp_path):
 
     requests, target = plan_requests(spark, 0, 9, workers=3), str(tmp_path / "log")
     log = rows_of(producer.poll_api(requests, transport, target, RetryPolicy(wait_seconds=0), "first"))
-    assert {request: len(rows) for request, rows in grouped(log, "request_id").items()} == {n: min(n + 1, 7) for n in range(9)}
+    assert {request: len(rows) for request, rows in grouped(log, "request_id").items()} == {
+        n: min(n + 1, 7) for n in range(9)
+    }
     assert (len(grouped(log, "response_id")), len(grouped(log, "session_id"))) == (len(log), 3)
 
     again = producer.poll_api(requests, transport, target, RetryPolicy(wait_seconds=0), "first")
@@ -102,7 +109,12 @@ def test_kafka_records_are_unkeyed_and_keep_their_ingest_id(spark):
     sent = to_kafka_records(frame(spark, [message(41, b"ours")], MESSAGE))
     assert sent.columns == ["value", "headers"]
     foreign = spark.range(1).select(F.lit(b"theirs").alias("value"))
-    place = {"partition": F.lit(3), "offset": F.lit(7).cast("long"), "timestamp": F.lit(START), "timestampType": F.lit(1)}
+    place = {
+        "partition": F.lit(3),
+        "offset": F.lit(7).cast("long"),
+        "timestamp": F.lit(START),
+        "timestampType": F.lit(1),
+    }
     received = from_kafka_records(sent.unionByName(foreign, allowMissingColumns=True).withColumns(place))
     assert received.dtypes == frame(spark, [], MESSAGE).dtypes
     where = {"topic_partition": 3, "topic_offset": 7}
@@ -135,7 +147,11 @@ def test_connectors_receive_a_copy_of_both_stores(spark, awkward_data, tmp_path)
 
 
 def test_dates_held_as_text_become_timestamps(spark):
-    documents = frame(spark, [{"dob_date": "2024-12-30T22:00:00Z", "registration_date": "never"}], record(dob_date=TEXT, registration_date=TEXT))
+    documents = frame(
+        spark,
+        [{"dob_date": "2024-12-30T22:00:00Z", "registration_date": "never"}],
+        record(dob_date=TEXT, registration_date=TEXT),
+    )
     assert rows_of(connectors.coerce_timestamps(documents)) == [{"dob_date": START, "registration_date": None}]
 
 

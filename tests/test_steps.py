@@ -10,7 +10,9 @@ from tests.support.data import assert_same_rows, only, rows_of
 
 
 def curated(data):
-    return model.all_versions([row for row in data["raw_profiles"] if None not in (row["email"], row["phone"], row["cell"])])
+    return model.all_versions(
+        [row for row in data["raw_profiles"] if None not in (row["email"], row["phone"], row["cell"])]
+    )
 
 
 def parsed(data):
@@ -30,7 +32,9 @@ EXPECTED = {
         only(row | model.document(row), "email", "insertion_timestamp", "complete_name", "complete_address")
         for row in data["profile_history"]
     ],
-    steps.protect_columns: lambda data: [only(row, "ingest_id", *HISTORY_PROTECTED) for row in model.all_versions(data["raw_profiles"])],
+    steps.protect_columns: lambda data: [
+        only(row, "ingest_id", *HISTORY_PROTECTED) for row in model.all_versions(data["raw_profiles"])
+    ],
     steps.curate_profiles: curated,
     steps.curate_stream: lambda data: model.all_versions(model.admitted(data["profile_messages"])),
     steps.project_analytics: lambda data: [model.document(row) for row in data["profile_history"] if row["dob_date"]],
@@ -45,10 +49,17 @@ def test_step_equals_plain_python(spark, awkward_data, step):
 
 
 def test_first_result_keeps_the_whole_element(spark, awkward_data):
-    results = {row["response_id"]: row["result"] and model.strict_json(row["result"]) for row in rows_of(steps.first_result(spark, awkward_data.path))}
-    assert results == {row["response_id"]: model.first_result(row | {"status": 200}) for row in awkward_data["api_responses"]}
+    results = {
+        row["response_id"]: row["result"] and model.strict_json(row["result"])
+        for row in rows_of(steps.first_result(spark, awkward_data.path))
+    }
+    assert results == {
+        row["response_id"]: model.first_result(row | {"status": 200}) for row in awkward_data["api_responses"]
+    }
 
 
 def test_encoded_profiles_parse_back(spark, awkward_data):
     encoded = rows_of(steps.encode_message(spark, awkward_data.path))
-    assert {row["ingest_id"]: model.strict_json(row["value"]) for row in encoded} == expected.archived_profiles(awkward_data)
+    assert {
+        row["ingest_id"]: model.strict_json(row["value"]) for row in encoded
+    } == expected.archived_profiles(awkward_data)

@@ -89,9 +89,13 @@ def test_consumer_keeps_secrets_out_of_its_files_and_reports_its_count(spark, tm
         Consumer(stores, KEY).catch_up(FolderTopic(spark, source).stream())
     assert "1 of 2 messages written to both stores" in caplog.text
     files = [path for path in (tmp_path / "stores").rglob("*") if path.is_file()]
-    stored = repr([pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes() for path in files])
+    stored = repr(
+        [pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes() for path in files]
+    )
     assert "Tanav" in stored
-    assert not [secret for secret in ("fake-", "Ada", "Elm Way", "ada@", "555-0", KEY.hex().upper()) if secret in stored]
+    assert not [
+        secret for secret in ("fake-", "Ada", "Elm Way", "ada@", "555-0", KEY.hex().upper()) if secret in stored
+    ]
 
 
 def test_a_running_consumer_picks_up_new_messages(spark, tmp_path):
@@ -172,14 +176,19 @@ def test_a_late_message_moves_the_day_on_which_an_email_is_new(spark, empty_data
     batches = [[message(days, profile(), START + timedelta(days=days))] for days in (5, 2, 9)]
     job = NewAndReturning(spark, tmp_path / "job", KEY, read_table(spark, empty_data.path, "profile_history"))
     job.catch_up(FolderTopic(spark, deliver(tmp_path / "topic", batches), files_per_batch=1).stream())
-    assert [(row.new_emails, row.returning_emails) for row in job.days.read().orderBy("day").collect()] == [(1, 0), (0, 1), (0, 1)]
+    assert [(row.new_emails, row.returning_emails) for row in job.days.read().orderBy("day").collect()] == [
+        (1, 0),
+        (0, 1),
+        (0, 1),
+    ]
 
 
 def test_resend_filter_keeps_whole_messages(spark, awkward_data, tmp_path, survive):
     job = survive(lambda: ResendFilter(spark, tmp_path / "job"), tables=2)
     messages = {row["ingest_id"]: row for row in awkward_data["profile_messages"]}
     kept = awkward_data.sql(monitoring_sql.MESSAGES_WITHOUT_RESENDS)
-    assert_same_rows(job.kept.read(), [messages[row["ingest_id"]] | only(row, "resend_count") for row in kept])
+    assert_same_rows(job.resend_counts(), kept)
+    assert_same_rows(job.kept.read(), [messages[row["ingest_id"]] for row in kept])
 
 
 def test_email_bursts(spark, awkward_data, tmp_path, survive):

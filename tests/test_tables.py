@@ -47,7 +47,11 @@ def test_a_label_must_be_fit_for_a_file_name(table, words):
 def test_upsert_retires_only_rows_from_before_it(table, words):
     table.append(words(a=1, b=2, c=3))
     table.upsert(words(d=2, e=4), retire=words(b=2, c=3))
-    assert {row.word: row.change for row in table.read_with_change().collect()} == {"a": "kept", "d": "replaced", "e": "inserted"}
+    assert {row.word: row.change for row in table.read_with_change().collect()} == {
+        "a": "kept",
+        "d": "replaced",
+        "e": "inserted",
+    }
     table.append(words(f=3))
     assert words_in(table.read()) == "adef"
 
@@ -68,7 +72,9 @@ def test_a_table_with_retired_rows_is_not_read_without_its_key(spark, table, wor
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, words):
     table.append(words(a=1))
     with pytest.raises(Exception, match="lost"):
-        table.upsert(words(b=1), retire=spark.range(1).select(F.raise_error("lost").cast("long").alias("id")), label="merge")
+        table.upsert(
+            words(b=1), retire=spark.range(1).select(F.raise_error("lost").cast("long").alias("id")), label="merge"
+        )
     assert words_in(table.read()) == "a"
     table.upsert(words(b=1), retire=words(a=1), label="merge")
     assert words_in(table.read()) == "b"
