@@ -25,7 +25,12 @@ _KEY_LITERAL = "0x[0-9A-F]{32,64}"
 _PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The rest cut the fixed cost of a micro-batch. No call site is recorded for each expression, the copies
+    # of the session that streams run in share their generated code, and plans are logged in short form.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -14,6 +14,8 @@ from profilemill.sources.tables import no_rows
 
 _BATCH_BYTES = 32 * 2**30
 _BATCH_MESSAGES = 50_000_000
+# By default Spark ignores a new file whose time stamp is a week behind the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
 _ID_HEADER = "ingest_id"
 _OFFSET_BITS = 48
 
@@ -110,7 +112,8 @@ def stream_parquet(
         # The file source takes only folders and patterns, so a file goes in as a pattern that matches it alone.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return configure(spark).readStream.schema(schema).options(**limit).parquet(path).select(*schema.names)
+    reader = configure(spark).readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **limit)
+    return reader.parquet(path).select(*schema.names)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

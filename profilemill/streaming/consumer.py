@@ -72,11 +72,14 @@ class SuppressingConsumer(Consumer):
         subject = encrypt(normalized(F.col("email")), self.key)
         return curation.curate_profiles(curation.judged_profiles(stream).withColumn("subject", subject), self.key)
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
+    def prepare(self, batch: DataFrame) -> DataFrame:
         checked = lookup_join(batch, self._erasures, ["subject"], "left")
         is_blocked = F.coalesce(enters_history() & (F.col("received_at") <= F.col("arrival_ts")), F.lit(False))
-        self.blocked.append(checked.where(is_blocked), label)
-        super().write_batch(checked.where(~is_blocked), label)
+        return checked.withColumn("blocked", is_blocked).drop("subject", "received_at")
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        self.blocked.append(batch.where("blocked"), label)
+        super().write_batch(batch.where(~F.col("blocked")), label)
 
     def decisions(self) -> DataFrame:
         """Every admitted message so far: whether it was ``blocked``, and by which ticket."""

@@ -113,6 +113,16 @@ def test_a_running_consumer_picks_up_new_messages(spark, tmp_path):
     assert stores.totals() == {"inserted": 2, "rejected": 0}
 
 
+def test_a_file_with_an_old_time_stamp_is_still_consumed(spark, tmp_path):
+    source = deliver(tmp_path / "topic", [[message(1, profile())]])
+    os.utime(tmp_path / "topic" / "0.parquet")
+    job = Consumer(Stores(spark, tmp_path / "stores"), KEY)
+    job.catch_up(FolderTopic(spark, source).stream())
+    deliver(tmp_path / "topic", [[message(2, profile())]])
+    job.catch_up(FolderTopic(spark, source).stream())
+    assert job.stores.totals() == {"inserted": 2, "rejected": 0}
+
+
 def test_blocked_messages_reach_no_store(spark, awkward_data, tmp_path, survive):
     tickets = read_table(spark, awkward_data.path, "subject_requests")
     job = survive(lambda: SuppressingConsumer(Stores(spark, tmp_path / "stores"), KEY, tickets), tables=4)
