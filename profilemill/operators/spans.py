@@ -16,19 +16,19 @@ class Span(NamedTuple):
     last: int | None
 
     @classmethod
-    def of(cls, rows: DataFrame, start: str, end: str | None = None) -> "Span":
-        """From the least ``start`` to the greatest ``end`` in ``rows``. This runs a job."""
-        return cls(*rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end or start))).first())
+    def of(cls, rows: DataFrame, time: str) -> "Span":
+        """From the least to the greatest ``time`` in ``rows``. This runs a job."""
+        return cls(*rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
 
     def widened(self, before: timedelta, after: timedelta) -> "Span":
         return self if self.first is None else Span(self.first - micros(before), self.last + micros(after))
 
-    def meets(self, start: str, end: str | None = None) -> Column:
-        """Whether a row's time, or its range from ``start`` to ``end``, touches the span.
+    def meets(self, start: str, end: str) -> Column:
+        """Whether a row's range from ``start`` to ``end`` touches the span.
 
         The bounds are constants, so Parquet skips the row groups that lie outside them.
         """
         if self.first is None:
             return F.lit(False)
         first, last = (F.timestamp_micros(F.lit(bound)) for bound in self)
-        return (F.col(end or start) >= first) & (F.col(start) <= last)
+        return (F.col(end) >= first) & (F.col(start) <= last)

@@ -12,6 +12,8 @@ from profilemill.sources.catalog import Namespace
 from profilemill.sources.connectors import Connector
 from profilemill.sources.tables import Table
 
+_INSERTED = "insertion_timestamp"
+
 
 class Stores:
     """The three tables below ``root``.
@@ -30,8 +32,8 @@ class Stores:
     ):
         self.spark = spark
         self.root = str(root)
-        self.history = Table(spark, f"{root}/profile_history", HISTORY, HISTORY_KEY, cluster_by="insertion_timestamp")
-        self.analytics = Table(spark, f"{root}/profile_analytics", ANALYTICS, cluster_by="insertion_timestamp")
+        self.history = Table(spark, f"{root}/profile_history", HISTORY, HISTORY_KEY, time_column=_INSERTED)
+        self.analytics = Table(spark, f"{root}/profile_analytics", ANALYTICS, time_column=_INSERTED)
         self.rejects = Table(spark, f"{root}/rejects", REJECT)
         self.namespace = namespace
         self._catalog: Namespace | None = None
@@ -81,7 +83,7 @@ class Stores:
     def _clashes(self, rows: DataFrame, overwrite: bool) -> DataFrame:
         """The keys that are both stored and in ``rows``, and whether the new row wins."""
         new = rows.groupBy(*HISTORY_KEY).agg(F.max("ingest_id").alias("new_id"))
-        stored = self.history.read().where(Span.of(rows, "insertion_timestamp").meets("insertion_timestamp"))
+        stored = self.history.read_within(Span.of(rows, _INSERTED))
         new_wins = F.lit(overwrite) | F.col("ingest_id").isNull() | (F.col("new_id") > F.col("ingest_id"))
         return stored.join(new, list(HISTORY_KEY)).select(*HISTORY_KEY, new_wins.alias("new_wins"))
 

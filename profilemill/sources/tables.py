@@ -3,9 +3,9 @@
 Plain Parquet has neither transactions nor keys. So every write goes to a folder of its own and counts
 only once an empty marker file says so::
 
-    commit_no=3/               the rows that the third write added
-    _retired/commit_no=3/      the keys whose earlier rows it overwrote, if there were any
-    _commits/3.upsert.<label>  the marker
+    commit_no=3/                        the rows that the third write added
+    _retired/commit_no=3/               the keys whose earlier rows it overwrote, if there were any
+    _commits/3.upsert.<latest>.<label>  the marker, with the latest time among the rows
 
 Files are never changed, so a job may read a table while it writes to it. A write that repeats the
 label of an earlier one does nothing, which makes replayed batches and redelivered loads harmless.
@@ -15,13 +15,15 @@ A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from itertools import dropwhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from profilemill.operators.frames import estimated_bytes
+from profilemill.operators.spans import Span
 from profilemill.schemas import INT, record, subset
 from profilemill.session import configure
 from profilemill.sources.files import Folder
@@ -36,14 +38,27 @@ _WORTHWHILE_GROWTH = 0.25
 class Commit(NamedTuple):
     number: int
     kind: str
+    latest: int | None
     label: str
 
+    @classmethod
+    def parse(cls, marker: str) -> "Commit":
+        number, kind, latest, label = marker.split(".", 3)
+        return cls(int(number), kind, int(latest) if latest else None, label)
+
+    def marker(self) -> str:
+        return ".".join("" if part is None else str(part) for part in self)
+
+    def may_reach(self, span: Span) -> bool:
+        return span.first is not None and (self.latest is None or self.latest >= span.first)
+
 
 class Table:
     """The table in the folder ``path``.
 
     Without a ``schema`` it takes that of what is written to it. Only :meth:`upsert` needs a ``key``.
-    :meth:`compact` orders the rows by the column ``cluster_by``, so that filters on it keep skipping files.
+    With a ``time_column``, :meth:`read_within` can leave out old commits, and :meth:`compact` gives each
+    file a range of time of its own.
     """
 
     def __init__(
@@ -52,20 +67,19 @@ class Table:
         path: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
-        cluster_by: str | None = None,
+        time_column: str | None = None,
     ):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
         self.retired_folder = self.folder / "_retired"
         self.schema = schema
         self.key = list(key)
-        self.cluster_by = cluster_by
+        self.time_column = time_column
         self._markers = self.folder / "_commits"
         self._written_here: list[tuple[int, Folder]] = []
 
     def commits(self) -> list[Commit]:
-        parts = (name.split(".", 2) for name in self._markers.names())
-        return sorted(Commit(int(number), kind, label) for number, kind, label in parts)
+        return sorted(map(Commit.parse, self._markers.names()))
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now: the last snapshot and all after it."""
@@ -83,6 +97,17 @@ class Table:
         """The rows as they are now. Later writes do not change what the DataFrame returns."""
         return self._current(self.live_commits()).drop(COMMIT_NO)
 
+    def read_within(self, span: Span, start: str | None = None) -> DataFrame:
+        """The rows whose time, or whose range from the column ``start`` to their time, touches ``span``.
+
+        Commits that end before the span are not even listed, so the cost of checking a new batch against
+        the table does not grow with the table.
+        """
+        since_first = list(dropwhile(lambda commit: not commit.may_reach(span), self.live_commits()))
+        near = [commit for commit in since_first if commit.may_reach(span)]
+        rows = self._without_retired(self._scan(self.folder, self.schema, near), since_first[1:])
+        return rows.where(span.meets(start or self.time_column, self.time_column)).drop(COMMIT_NO)
+
     def read_with_change(self) -> DataFrame:
         """The rows with ``change``: whether the last write ``inserted`` them, ``replaced`` them or ``kept`` them."""
         live = self.live_commits()
@@ -93,7 +118,7 @@ class Table:
         return rows.select(*self.schema.names, change.alias("change"))
 
     def stream(self) -> DataFrame:
-        """Every row as it is written, overwritten or not. A snapshot delivers all its rows again."""
+        """Every row as it is written, overwritten or not. Snapshots and repeated writes deliver rows again."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/{COMMIT_NO}=*")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -127,11 +152,15 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, without its small files and its overwritten rows."""
-        if len(self.live_commits()) > 1:
-            rows, column = self.read(), self.cluster_by
-            self.replace(
-                rows.repartitionByRange(column).sortWithinPartitions(column) if column else rows.hint("rebalance")
-            )
+        if len(self.live_commits()) <= 1:
+            return
+        rows = self.read()
+        if self.time_column is None:
+            self.replace(rows.hint("rebalance"))
+            return
+        # The key splits a crowded instant over several files, and lets a lookup skip most of each file.
+        key = self.key or rows.columns[:1]
+        self.replace(rows.repartitionByRange(self.time_column, *key).sortWithinPartitions(*key))
 
     def _commit(self, kind: str, label: str | None, rows: DataFrame, retire: DataFrame | None = None) -> bool:
         label = label or uuid.uuid4().hex
@@ -149,15 +178,24 @@ class Table:
         self.schema = self.schema or rows.schema.toNullable()
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"the rows for {self.folder.path} lack {sorted(missing)}")
-        self._write(rows.to(self.schema), self.folder, number)
+        commit = Commit(number, kind, self._write_rows(rows.to(self.schema), number), label)
         if retire is not None:
             self._write(retire, self.retired_folder, number)
         # Readers skip the join with retired keys as long as there are none.
-        if kind == UPSERT and (retire is None or self._retired_keys([Commit(number, kind, label)]).isEmpty()):
-            kind = APPEND
-        self._markers.add_empty_file(f"{number}.{kind}.{label}")
+        if kind == UPSERT and (retire is None or self._retired_keys([commit]).isEmpty()):
+            commit = commit._replace(kind=APPEND)
+        self._markers.add_empty_file(commit.marker())
         return True
 
+    def _write_rows(self, rows: DataFrame, number: int) -> int | None:
+        """Write the rows of a commit, and return their latest time in microseconds if they have one."""
+        if self.time_column is None:
+            self._write(rows, self.folder, number)
+            return None
+        seen = Observation()
+        self._write(rows.observe(seen, F.unix_micros(F.max(self.time_column)).alias("latest")), self.folder, number)
+        return seen.get.get("latest")
+
     def _write(self, rows: DataFrame, base: Folder, number: int) -> None:
         target = _part(base, number)
         rows.write.parquet(target.path)
@@ -168,12 +206,14 @@ class Table:
             if not live:
                 raise ValueError(f"nothing has been written to {self.folder.path}")
             self.schema = self.spark.read.parquet(_part(self.folder, live[0].number).path).schema
-        rows = self._scan(self.folder, self.schema, live)
-        if all(commit.kind != UPSERT for commit in live):
+        return self._without_retired(self._scan(self.folder, self.schema, live), live)
+
+    def _without_retired(self, rows: DataFrame, commits: list[Commit]) -> DataFrame:
+        if all(commit.kind != UPSERT for commit in commits):
             return rows
         if not self.key:
             raise ValueError(f"{self.folder.path} has overwritten rows and cannot be read without its key")
-        retired = self._retired_keys(live)
+        retired = self._retired_keys(commits)
         same_key = [rows[name] == retired[name] for name in self.key]
         return rows.join(retired, [*same_key, rows[COMMIT_NO] < retired[COMMIT_NO]], "left_anti")
 

@@ -1,5 +1,7 @@
 """Streaming jobs that remember something about every email. They keep emails only as ciphertext."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from profilemill.functions.dates import utc_date
 from profilemill.operators.curation import curate_stream
 from profilemill.operators.frames import sharing_keys, union_all
 from profilemill.operators.messages import admitted_profiles, enters_history
+from profilemill.operators.spans import Span
 from profilemill.schemas import BYTES, DAY, HISTORY, INSTANT, LONG, record
 from profilemill.session import cached
 from profilemill.sources.tables import Table
@@ -53,14 +56,15 @@ class NewAndReturning(StreamJob):
         self.key = key
         schema = record(day=DAY, message_count=LONG, active_emails=LONG, new_emails=LONG, returning_emails=LONG)
         self.days = Table(spark, f"{root}/daily_users", schema)
-        self._active_days = Table(spark, f"{root}/active_days", record(email=BYTES, day=DAY), cluster_by="day")
+        activity = record(email=BYTES, day=DAY, arrival_ts=INSTANT)
+        self._active_days = Table(spark, f"{root}/active_days", activity, time_column="arrival_ts")
         self._first_days = Table(spark, f"{root}/first_days", record(email=BYTES, first_day=DAY), ["email"])
         # The history is read once. Its emails have no first day, since they are new on none.
         self._first_days.append(history.select("email", F.lit(None).alias("first_day")).distinct(), "history")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         email, day = encrypt(F.col("email"), self.key), utc_date(F.col("arrival_ts"))
-        return admitted_profiles(stream).select(email.alias("email"), day.alias("day"))
+        return admitted_profiles(stream).select(email.alias("email"), day.alias("day"), "arrival_ts")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         with cached(self._newly_active(batch)) as active, cached(self._earlier_first_days(batch)) as firsts:
@@ -76,9 +80,11 @@ class NewAndReturning(StreamJob):
             self._first_days.upsert(firsts, retire=firsts.dropna(subset=["was"]), label=label)
 
     def _newly_active(self, batch: DataFrame) -> DataFrame:
-        first, last = batch.agg(F.min("day"), F.max("day")).first()
-        counted = self._active_days.read().where(F.col("day").between(F.lit(first), F.lit(last)))
-        return batch.distinct().join(sharing_keys(counted, batch, ["email", "day"]), ["email", "day"], "left_anti")
+        """The batch's pairs of email and day that are not counted yet, each with its first arrival."""
+        pair, one_day = ["email", "day"], timedelta(days=1)
+        counted = self._active_days.read_within(Span.of(batch, "arrival_ts").widened(one_day, one_day))
+        active = batch.groupBy(*pair).agg(F.min("arrival_ts").alias("arrival_ts"))
+        return active.join(sharing_keys(counted, batch, pair), pair, "left_anti")
 
     def _earlier_first_days(self, batch: DataFrame) -> DataFrame:
         """The emails whose ``first_day`` the batch sets or moves, with the day that it ``was``."""

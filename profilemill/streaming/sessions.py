@@ -28,30 +28,32 @@ class SessionJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap: timedelta):
         super().__init__(spark, root)
         self.gap = gap
-        self._sessions = Table(spark, f"{root}/sessions", SESSION, SESSION_KEY, cluster_by="last_at")
+        self._sessions = Table(spark, f"{root}/sessions", SESSION, SESSION_KEY, time_column="last_at")
 
     @abstractmethod
     def publish(self, batch: DataFrame, before: DataFrame, after: DataFrame, label: str) -> None:
         """Update the job's own table, given the sessions that the batch touched ``before`` and ``after`` it."""
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        stored = self._sessions.read()
-        if not self._sessions.is_new():
-            nearby = Span.of(batch, "arrival_ts").widened(self.gap, self.gap).meets("first_at", "last_at")
-            stored = sharing_keys(stored.where(nearby), batch, ["session_key"])
-        with cached(stored) as before:
+        with cached(self._sessions_near(batch)) as before:
             with cached(merge_sessions(session_fragments(batch, self.gap).unionByName(before), self.gap)) as after:
                 # The sessions go last: a replay must find them as they were before the batch.
                 self.publish(batch, before, after, label)
                 self._sessions.upsert(after, retire=before, label=label)
 
+    def _sessions_near(self, batch: DataFrame) -> DataFrame:
+        if self._sessions.is_new():
+            return self._sessions.read()
+        nearby = Span.of(batch, "arrival_ts").widened(self.gap, self.gap)
+        return sharing_keys(self._sessions.read_within(nearby, start="first_at"), batch, ["session_key"])
+
 
 class ResendFilter(SessionJob):
     """Keeps the messages that do not repeat the bytes of one that arrived at most ``gap`` before."""
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=10)):
         super().__init__(spark, root, gap)
-        self.kept = Table(spark, f"{root}/kept_messages", MESSAGE, ["ingest_id"], cluster_by="arrival_ts")
+        self.kept = Table(spark, f"{root}/kept_messages", MESSAGE, ["ingest_id"], time_column="arrival_ts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A null value repeats nothing, so it gets a key of its own, shorter than any digest.

@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType
 from profilemill.operators.skew import lookup_join
 from profilemill.operators.spans import Span
 from profilemill.operators.store_lag import MAX_EARLY, MAX_LATE, match_documents
-from profilemill.schemas import BYTES, HISTORY_KEY, INSTANT, LONG, record
+from profilemill.schemas import BYTES, INSTANT, LONG, record
 from profilemill.session import cached
 from profilemill.sources.tables import Table
 from profilemill.streaming.job import StreamJob
@@ -29,13 +29,14 @@ class StoreLag(StreamJob):
 
     An outer join of two streams needs watermarks and then never corrects itself. Here a document that is
     delivered late has the stored verdicts of its message judged again, which clears a false alarm.
+    A row that is delivered twice, as after a store was compacted, counts once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.verdicts = Table(spark, f"{root}/verdicts", _VERDICT, HISTORY_KEY, cluster_by=_AT)
-        self.overdue = Table(spark, f"{root}/overdue", _WRITE, HISTORY_KEY)
-        self._documents = Table(spark, f"{root}/documents", _DOCUMENT, cluster_by=_AT)
+        self.verdicts = Table(spark, f"{root}/verdicts", _VERDICT, _WRITE.names, time_column=_AT)
+        self.overdue = Table(spark, f"{root}/overdue", _WRITE, _WRITE.names)
+        self._documents = Table(spark, f"{root}/documents", _DOCUMENT, time_column=_AT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("ingest_id").isNotNull())
@@ -43,20 +44,19 @@ class StoreLag(StreamJob):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         is_document = F.col("doc_id").isNotNull()
         self._documents.append(batch.where(is_document), label)
-        with cached(self._reopened_by(batch.where(is_document))) as reopened:
-            writes = batch.where(~is_document).select(*_WRITE.names).union(reopened)
-            in_reach = Span.of(writes, _AT).widened(MAX_EARLY, MAX_LATE).meets(_AT)
-            with cached(match_documents(writes, self._documents.read().where(in_reach))) as verdicts:
+        span_of_writes = Span.of(batch, _AT).widened(MAX_LATE, MAX_EARLY)
+        documents = self._documents.read_within(span_of_writes.widened(MAX_EARLY, MAX_LATE)).distinct()
+        with cached(self._judged_before(batch, span_of_writes)) as reopened:
+            writes = batch.where(~is_document).select(*_WRITE.names).union(reopened).distinct()
+            with cached(match_documents(writes, documents)) as verdicts:
                 # The verdicts go last: a replay must find them as they were before the batch.
                 self.overdue.upsert(verdicts.where("overdue"), retire=reopened, label=label)
                 self.verdicts.upsert(verdicts, retire=reopened, label=label)
 
-    def _reopened_by(self, documents: DataFrame) -> DataFrame:
-        """The history rows of earlier batches that one of ``documents`` might match."""
-        judged = self.verdicts.read().select(*_WRITE.names)
+    def _judged_before(self, batch: DataFrame, span: Span) -> DataFrame:
+        """The history rows of earlier batches that lie in ``span`` and share a message with ``batch``."""
+        judged = self.verdicts.read_within(span).select(*_WRITE.names)
         if self.verdicts.is_new():
             return judged
-        in_reach = Span.of(documents, _AT).widened(MAX_LATE, MAX_EARLY).meets(_AT)
-        return lookup_join(
-            judged.where(in_reach), documents.select("ingest_id").distinct(), ["ingest_id"], "left_semi"
-        ).select(*_WRITE.names)
+        messages = batch.select("ingest_id").distinct()
+        return lookup_join(judged, messages, ["ingest_id"], "left_semi").select(*_WRITE.names)

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from profilemill.plans.loading import adopt_stores
 from profilemill.queries import monitoring_sql
 from profilemill.queries.sample import KEY
 from profilemill.schemas import ANALYTICS, HISTORY, MESSAGE
@@ -217,3 +218,17 @@ def test_store_lag_clears_alarms_when_documents_come_late(spark, awkward_data, t
     verdicts = awkward_data.sql(monitoring_sql.STORE_LAG)
     assert_same_rows(job.verdicts.read(), verdicts)
     assert_same_rows(job.overdue.read(), [only(row, *job.overdue.schema.names) for row in verdicts if row["overdue"]])
+
+
+def test_store_lag_is_not_misled_by_a_repeated_write_or_a_compaction(spark, awkward_data, tmp_path, monkeypatch):
+    stores = Stores(spark, tmp_path / "stores")
+    history = read_table(spark, awkward_data.path, "profile_history")
+    analytics = read_table(spark, awkward_data.path, "profile_analytics")
+    job = StoreLag(spark, tmp_path / "job")
+
+    assert run_with_crashes(monkeypatch, lambda: adopt_stores(stores, history, analytics)) == 2
+    job.catch_up(store_writes(stores.history.stream(), stores.analytics.stream()))
+    stores.history.replace(history)
+    stores.analytics.replace(analytics)
+    job.catch_up(store_writes(stores.history.stream(), stores.analytics.stream()))
+    assert_same_rows(job.verdicts.read(), awkward_data.sql(monitoring_sql.STORE_LAG))

@@ -1,9 +1,11 @@
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from profilemill.schemas import LONG, TEXT, record
+from profilemill.operators.spans import Span
+from profilemill.schemas import INSTANT, LONG, TEXT, record
 from profilemill.session import materialize, overridden, work_folder
 from profilemill.sources.catalog import Namespace
 from profilemill.sources.tables import Table, read_rows, write_export, write_reports
@@ -95,6 +97,31 @@ def test_compaction_leaves_one_commit_and_remembers_labels(table, words):
     assert (words_in(table.read()), len(table.live_commits())) == ("bc", 1)
 
 
+def test_a_span_lists_only_the_commits_that_reach_it(spark, tmp_path):
+    schema = record(SCHEMA, at=INSTANT)
+    table = Table(spark, tmp_path / "timed", schema, ["id"], time_column="at")
+
+    def on_days(**days):
+        epoch = datetime(1970, 1, 1, tzinfo=UTC)
+        rows = [{"id": ord(word), "word": word, "at": epoch + timedelta(days=day)} for word, day in days.items()]
+        return frame(spark, rows, schema)
+
+    table.append(on_days(a=-9, b=-8))
+    table.append(on_days(c=-7, d=5, e=6, f=9))
+    table.upsert(on_days(g=0), retire=on_days(e=6))
+    table.append(on_days(h=7))
+    table.append(on_days())
+
+    recent = table.read_within(Span.of(on_days(a=5, b=7), "at"))
+    listed = {Path(path).parent.name for path in recent.inputFiles() if "_retired" not in path}
+    assert words_in(recent) == "dh"
+    assert listed.isdisjoint({"commit_no=1", "commit_no=3"})
+    assert words_in(table.read_within(Span.of(on_days(a=-8, b=0), "at"))) == "bcg"
+    assert words_in(table.read_within(Span.of(on_days(), "at"))) == ""
+    table.compact()
+    assert words_in(table.read_within(Span.of(on_days(a=5, b=7), "at"))) == "dh"
+
+
 def test_only_old_snapshots_of_the_same_run_are_removed(spark, table, words):
     Table(spark, table.folder.path, SCHEMA).replace(words(a=1))
     for word in "bcde":
