@@ -13,13 +13,14 @@ from profilemill.plans import dashboard, loading, privacy, producer, upkeep
 from profilemill.queries.listing import named_queries
 from profilemill.schemas import ANALYTICS, ARCHIVE, HISTORY, HISTORY_KEY, RESPONSE, TICKET
 from profilemill.session import build_session
-from profilemill.sources.api import HttpTransport, RetryPolicy, plan_requests
+from profilemill.sources.api import HttpTransport, RetryPolicy, plan_requests, stream_requests
 from profilemill.sources.connectors import cassandra_history, mongodb_analytics
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import read_rows, write_export
 from profilemill.sources.topics import open_topic, read_profile_stream
 from profilemill.streaming import people, reports, sessions
 from profilemill.streaming.consumer import Consumer, SuppressingConsumer
+from profilemill.streaming.producer import Producer
 from profilemill.streaming.store_lag import StoreLag, store_writes
 
 
@@ -71,7 +72,7 @@ _OPTIONS: dict[str, dict] = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the list command"},
     "namespace": {"help": "catalog namespace in which the stores are kept"},
     "new_key": {"type": _key, "metavar": "FILE", "help": "file that holds the next AES key in hexadecimal"},
-    "requests": {"type": int, "help": "number of profiles to fetch"},
+    "requests": {"type": int, "help": "number of profiles to fetch; for produce, in each batch"},
     "responses": {"help": "log of the API's answers: a table of this library, or plain Parquet"},
     "run_id": {"help": "name of this run; a restart under the same name skips what is done"},
     "stores": {"help": "folder of the history, analytics and rejects tables"},
@@ -92,6 +93,23 @@ def _command(name: str) -> Callable[[Callable[..., None]], Callable[..., None]]:
     return lambda function: _COMMANDS.setdefault(name, function)
 
 
+@_command("produce")
+def _produce(
+    spark: SparkSession,
+    url: str,
+    requests: int,
+    topic: str,
+    target: str,
+    workers: int = 8,
+    timeout: float = 10,
+    wait: float = RetryPolicy.wait_seconds,
+    every: timedelta | None = None,
+) -> None:
+    """Fetch profiles from the API in batches, log the answers in the target, and send the profiles to the topic."""
+    job = Producer(spark, target, HttpTransport(url, timeout), open_topic(spark, topic), RetryPolicy(wait_seconds=wait))
+    job.start(stream_requests(spark, requests, workers), every).awaitTermination()
+
+
 @_command("poll")
 def _poll(
     spark: SparkSession,
@@ -117,7 +135,7 @@ def _settle(spark: SparkSession, responses: str, target: str) -> None:
 
 @_command("publish")
 def _publish(spark: SparkSession, responses: str, topic: str) -> None:
-    """Send the profiles in a log of answers to the topic."""
+    """Send the profiles in a log of answers to the topic, up to the seventh failure of each polling session."""
     producer.publish_profiles(read_rows(spark, responses, RESPONSE), open_topic(spark, topic))
 
 

@@ -19,21 +19,25 @@ def filter_ok_responses(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status") == 200)
 
 
-def accepted_profiles(responses: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
-    """One message for each profile that a session fetched before it used up its failures.
+def profile_messages(responses: DataFrame) -> DataFrame:
+    """One message for each answer that holds a profile.
 
     The message is the answer's first result alone, unknown keys included. It is identified by its
     response, and counts as having arrived when it was requested.
     """
-    in_time = _with_session_stop(responses, max_failures).where(~_is_after_stop())
-    results = with_pinned(filter_ok_responses(in_time), "result", first_result(F.col("body")))
-    messages = results.where(F.col("result").isNotNull()).select(
+    configure(responses.sparkSession)
+    results = with_pinned(filter_ok_responses(responses), "result", first_result(F.col("body")))
+    return results.where(F.col("result").isNotNull()).select(
         F.col("response_id").alias("ingest_id"),
         F.col("requested_at").alias("arrival_ts"),
         encode_message(F.col("result")).alias("value"),
         "session_id",
     )
-    return messages.distinct()
+
+
+def accepted_profiles(responses: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
+    """The :func:`profile_messages` that each session fetched before it used up its failures, once each."""
+    return profile_messages(_with_session_stop(responses, max_failures).where(~_is_after_stop())).distinct()
 
 
 def session_totals(

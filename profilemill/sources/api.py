@@ -81,6 +81,12 @@ def plan_requests(spark: SparkSession, first_request: int, count: int, workers:
     )
 
 
+def stream_requests(spark: SparkSession, per_batch: int, workers: int) -> DataFrame:
+    """Numbered requests without end, ``per_batch`` at a time. Each of the ``workers`` is one polling session."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=per_batch, numPartitions=workers).load()
+    return ticks.select(F.col("value").alias("request_id"), F.spark_partition_id().cast("long").alias("session_id"))
+
+
 def read_profile_api(requests: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Try each request until it brings a profile or runs out of attempts. Every attempt gives a row.
 
@@ -119,7 +125,8 @@ def _attempts(request: dict[str, Any], transport: Transport, policy: RetryPolicy
 
 def _holds_profile(body: str | None) -> bool:
     try:
-        results = json.loads(body)["results"]
+        # Strict JSON has no NaN or Infinity. Reading them as integers fails, which refuses the body.
+        results = json.loads(body, parse_constant=int)["results"]
     except (TypeError, ValueError, KeyError, RecursionError):
         return False
     return isinstance(results, list) and bool(results) and results[0] is not None

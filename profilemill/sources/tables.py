@@ -108,6 +108,11 @@ class Table:
         rows = self._without_retired(self._scan(self.folder, self.schema, near), since_first[1:])
         return rows.where(span.meets(start or self.time_column, self.time_column)).drop(COMMIT_NO)
 
+    def read_commit(self, label: str) -> DataFrame:
+        """The rows that the write with ``label`` added, whatever has happened to them since."""
+        written = [commit for commit in self.commits() if commit.label == label]
+        return self._scan(self.folder, self.schema, written).drop(COMMIT_NO)
+
     def read_with_change(self) -> DataFrame:
         """The rows with ``change``: whether the last write ``inserted`` them, ``replaced`` them or ``kept`` them."""
         live = self.live_commits()

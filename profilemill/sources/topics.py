@@ -32,19 +32,22 @@ class Topic(ABC):
         """All messages, present and future, in batches of a bounded size."""
 
     @abstractmethod
-    def _send(self, messages: DataFrame) -> None:
+    def _append(self, messages: DataFrame) -> None:
         """Add the messages."""
 
+    def send(self, messages: DataFrame) -> int:
+        """Send all the messages, and return how many those were."""
+        sent = Observation()
+        self._append(messages.observe(sent, F.count("*").alias("messages")))
+        return sent.get.get("messages", 0)
+
     def publish(self, messages: DataFrame) -> int:
-        """Send the messages whose ingest_id the topic does not hold yet, and return how many those were.
+        """:meth:`send` the messages whose ingest_id the topic does not hold yet.
 
         What the topic holds is the only record of progress, so a run that stopped at any point can simply
         be repeated.
         """
-        unsent = messages.join(self.read().select("ingest_id"), "ingest_id", "left_anti")
-        sent = Observation()
-        self._send(unsent.observe(sent, F.count("*").alias("messages")))
-        return sent.get.get("messages", 0)
+        return self.send(messages.join(self.read().select("ingest_id"), "ingest_id", "left_anti"))
 
 
 class FolderTopic(Topic):
@@ -63,7 +66,7 @@ class FolderTopic(Topic):
     def stream(self) -> DataFrame:
         return stream_parquet(self.spark, self.folder.path, MESSAGE, self._files_per_batch)
 
-    def _send(self, messages: DataFrame) -> None:
+    def _append(self, messages: DataFrame) -> None:
         messages.write.mode("append").parquet(self.folder.path)
 
 
@@ -82,7 +85,7 @@ class KafkaTopic(Topic):
         options = {"maxOffsetsPerTrigger": _BATCH_MESSAGES, **self._reader_options()}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
-    def _send(self, messages: DataFrame) -> None:
+    def _append(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(topic=self.name, **self._options).save()
 
     def _reader_options(self) -> dict[str, str]:

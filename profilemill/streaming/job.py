@@ -37,9 +37,9 @@ class StreamJob(ABC):
         self.spark = configure(spark)
         self.root = str(root)
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
+        return stream
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         """Further work on one batch of what :meth:`transform` gives, if a job has any that a stream cannot do."""

@@ -50,6 +50,13 @@ def test_polling_logs_requests_that_get_no_answer(spark, run, tmp_path):
     } == {(10, None, 7), (11, None, 7)}
 
 
+def test_each_run_of_the_producer_continues_with_new_requests(spark, run, tmp_path):
+    for _ in range(2):
+        run("produce --url file://{tmp}/no-such-file --requests 3 --wait 0 --topic {tmp}/topic --target {tmp}/producer")
+    attempts = Table(spark, tmp_path / "producer" / "responses").read().groupBy("request_id").count()
+    assert dict(attempts.collect()) == dict.fromkeys(range(6), 7)
+
+
 def test_upkeep_of_adopted_stores(spark, run, tmp_path):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "one.jsonl").write_text(json.dumps(profile(nat="backfilled")))

@@ -5,22 +5,26 @@ import json
 import time
 import urllib.error
 import urllib.request
+import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from profilemill.plans import producer
 from profilemill.queries.sample import KEY
 from profilemill.schemas import MESSAGE, PROFILE, TEXT, record
 from profilemill.sources import connectors
-from profilemill.sources.api import Answer, HttpTransport, RetryPolicy, plan_requests, read_profile_api
+from profilemill.sources.api import Answer, HttpTransport, RetryPolicy, plan_requests, read_profile_api, stream_requests
 from profilemill.sources.dataset import read_table, stream_table
 from profilemill.sources.json_lines import read_profile_json, write_profile_json
 from profilemill.sources.stores import Stores
 from profilemill.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from profilemill.streaming.consumer import Consumer
+from profilemill.streaming.producer import Producer
 from tests.support import expected, model
 from tests.support.awkward import START, message, profile
+from tests.support.crashes import Crash
 from tests.support.data import assert_same_rows, frame, grouped, rows_of
 
 GOOD_BODY = json.dumps({"results": [profile()]})
@@ -52,6 +56,36 @@ def test_each_request_is_retried_until_it_succeeds_or_runs_out(spark, tmp_path):
     assert [row.outcome for row in outcomes.orderBy("request_id").collect()] == ["ok"] * 7 + ["gave_up"] * 2
 
 
+def test_the_producer_finishes_a_crashed_batch_from_its_log(spark, tmp_path, monkeypatch):
+    # A made-up API that never gives the same profile twice, and on which request 1 never succeeds.
+    def transport(request, attempt):
+        email = "NaN" if request["request_id"] == 1 else json.dumps(uuid.uuid4().hex)
+        return Answer(200, f'{{"results": [{{"email": {email}}}]}}')
+
+    def send_some_and_crash(messages):
+        send(messages.orderBy("ingest_id").limit(2))
+        raise Crash
+
+    def run_a_batch():
+        job = Producer(spark, tmp_path / "producer", transport, topic, RetryPolicy(wait_seconds=0))
+        job.catch_up(stream_requests(spark, per_batch=6, workers=2))
+        return job
+
+    topic = FolderTopic(spark, tmp_path / "topic")
+    send = topic.send
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(topic, "send", send_some_and_crash)
+        run_a_batch()
+    run_a_batch()
+    log = rows_of(run_a_batch().responses.read())
+
+    attempts = {request: len(rows) for request, rows in grouped(log, "request_id").items()}
+    assert len(attempts) >= 12 and attempts == {request: 7 if request == 1 else 1 for request in range(len(attempts))}
+    published = [{"id": row["ingest_id"], **json.loads(row["value"])} for row in rows_of(topic.read())]
+    fetched = [{"id": row["response_id"], **model.first_result(row)} for row in log if row["request_id"] != 1]
+    assert_same_rows(published, fetched)
+
+
 def test_retries_wait(spark):
     refusal = Answer(429)
     log = read_profile_api(plan_requests(spark, 0, 1, 1), lambda request, attempt: refusal, RetryPolicy(3, 0.2))
