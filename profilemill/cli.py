@@ -14,7 +14,7 @@ from profilemill.queries.listing import named_queries
 from profilemill.schemas import ANALYTICS, ARCHIVE, HISTORY, HISTORY_KEY, RESPONSE, TICKET
 from profilemill.session import build_session
 from profilemill.sources.api import HttpTransport, RetryPolicy, plan_requests, stream_requests
-from profilemill.sources.connectors import cassandra_history, mongodb_analytics
+from profilemill.sources.connectors import cassandra_history, is_mongodb, mongodb_analytics, scan_analytics
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import read_rows, write_export
 from profilemill.sources.topics import open_topic, read_profile_stream
@@ -55,7 +55,7 @@ _MONITORS = {
 
 # Every parameter of a command becomes the option of that name.
 _OPTIONS: dict[str, dict] = {
-    "analytics": {"help": "analytics documents: a table of this library, or plain Parquet"},
+    "analytics": {"help": "analytics documents: a table of this library, plain Parquet, or a MongoDB address"},
     "archive": {"help": "archived profiles: a table of this library, or plain Parquet"},
     "as_of": {"type": date.fromisoformat, "help": "day for which ages are computed"},
     "cassandra": {"help": "KEYSPACE.TABLE that receives a copy of the history"},
@@ -67,7 +67,7 @@ _OPTIONS: dict[str, dict] = {
     "first_request": {"type": int, "help": "number of the first request; continue where the last run ended"},
     "history": {"help": "history rows: a table of this library, or plain Parquet"},
     "key": {"type": _key, "metavar": "FILE", "help": "file that holds the AES key in hexadecimal"},
-    "mongodb": {"help": "URI/DATABASE.COLLECTION that receives a copy of the analytics store"},
+    "mongodb": {"help": "mongodb://HOST/DATABASE.COLLECTION that receives a copy of the analytics store"},
     "monitor": {"choices": list(_MONITORS), "help": "what to keep track of"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the list command"},
     "namespace": {"help": "catalog namespace in which the stores are kept"},
@@ -158,13 +158,9 @@ def _consume(
     mongodb: str | None = None,
 ) -> None:
     """Write the topic to both stores. With tickets, keep out the people who asked for erasure."""
-    copies = {}
-    if cassandra:
-        copies["history_copy"] = cassandra_history(*cassandra.split("."))
-    if mongodb:
-        uri, _, collection = mongodb.rpartition("/")
-        copies["analytics_copy"] = mongodb_analytics(uri, *collection.split(".", 1))
-    target = Stores(spark, stores, namespace, **copies)
+    history_copy = cassandra_history(*cassandra.split(".")) if cassandra else None
+    analytics_copy = mongodb_analytics(mongodb) if mongodb else None
+    target = Stores(spark, stores, namespace, history_copy, analytics_copy)
     job = SuppressingConsumer(target, key, read_rows(spark, tickets, TICKET)) if tickets else Consumer(target, key)
     job.start(read_profile_stream(spark, topic), every).awaitTermination()
 
@@ -172,7 +168,7 @@ def _consume(
 @_command("dashboard")
 def _dashboard(spark: SparkSession, analytics: str, target: str) -> None:
     """Refresh the tables of the three charts."""
-    dashboard.refresh_dashboard(read_rows(spark, analytics, ANALYTICS), target)
+    dashboard.refresh_dashboard(_analytics(spark, analytics), target)
 
 
 @_command("chain")
@@ -187,9 +183,7 @@ def _chain(
 @_command("adopt")
 def _adopt(spark: SparkSession, history: str, analytics: str, stores: str, namespace: str | None = None) -> None:
     """Start new stores from existing history rows and documents."""
-    loading.adopt_stores(
-        Stores(spark, stores, namespace), _history(spark, history), read_rows(spark, analytics, ANALYTICS)
-    )
+    loading.adopt_stores(Stores(spark, stores, namespace), _history(spark, history), _analytics(spark, analytics))
 
 
 @_command("backfill")
@@ -291,7 +285,7 @@ def _erase(
     namespace: str | None = None,
 ) -> None:
     """Write new stores and a new archive without the people who asked for erasure."""
-    tables = _history(spark, history), read_rows(spark, analytics, ANALYTICS), read_rows(spark, archive, ARCHIVE)
+    tables = _history(spark, history), _analytics(spark, analytics), read_rows(spark, archive, ARCHIVE)
     privacy.erase_subjects(read_rows(spark, tickets, TICKET), *tables, key, Stores(spark, target, namespace))
 
 
@@ -307,7 +301,7 @@ def _rotate_key(
     namespace: str | None = None,
 ) -> None:
     """Write new stores under a new key."""
-    tables = _history(spark, history), read_rows(spark, analytics, ANALYTICS)
+    tables = _history(spark, history), _analytics(spark, analytics)
     privacy.rotate_stores(*tables, key, new_key, Stores(spark, target, namespace), run_id)
 
 
@@ -334,6 +328,12 @@ def _history(spark: SparkSession, path: str) -> DataFrame:
     return read_rows(spark, path, HISTORY, HISTORY_KEY)
 
 
+def _analytics(spark: SparkSession, address: str) -> DataFrame:
+    if is_mongodb(address):
+        return scan_analytics(spark, mongodb_analytics(address))
+    return read_rows(spark, address, ANALYTICS)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="profilemill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

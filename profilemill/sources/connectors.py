@@ -38,12 +38,23 @@ def cassandra_history_ddl(keyspace: str, table: str, replicas: int = 3) -> list[
     ]
 
 
-def mongodb_analytics(uri: str, database: str, collection: str) -> Connector:
-    """A copy of the analytics store. Documents are replaced by doc_id, so a replayed batch is harmless."""
-    location = {"connection.uri": uri, "database": database, "collection": collection}
+def mongodb_analytics(address: str) -> Connector:
+    """The analytics documents at ``mongodb://host/database.collection``.
+
+    Writes replace documents by doc_id, so a replayed batch is harmless.
+    """
+    server, _, namespace = address.rpartition("/")
+    database, _, collection = namespace.partition(".")
+    if not is_mongodb(server) or not collection:
+        raise ValueError("expected mongodb://host/database.collection")
+    location = {"connection.uri": server, "database": database, "collection": collection}
     return Connector("mongodb", {**location, "operationType": "replace", "idFieldList": "doc_id"})
 
 
+def is_mongodb(address: str) -> bool:
+    return address.startswith(("mongodb://", "mongodb+srv://"))
+
+
 def scan_analytics(spark: SparkSession, source: Connector) -> DataFrame:
     """The analytics documents of any source, read with their declared schema."""
     return spark.read.schema(ANALYTICS).format(source.format).options(**source.options).load()

@@ -72,14 +72,12 @@ class SuppressingConsumer(Consumer):
         subject = encrypt(normalized(F.col("email")), self.key)
         return curation.curate_profiles(curation.judged_profiles(stream).withColumn("subject", subject), self.key)
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        checked = lookup_join(batch, self._erasures, ["subject"], "left")
-        is_blocked = F.coalesce(enters_history() & (F.col("received_at") <= F.col("arrival_ts")), F.lit(False))
-        return checked.withColumn("blocked", is_blocked).drop("subject", "received_at")
-
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.blocked.append(batch.where("blocked"), label)
-        super().write_batch(batch.where(~F.col("blocked")), label)
+        """Log the blocked messages first and go by that log, so that a replay decides as the first try did."""
+        admitted = batch.where(enters_history()).select("ingest_id", "arrival_ts", "subject")
+        requested = lookup_join(admitted, self._erasures, ["subject"])
+        self.blocked.append(requested.where(F.col("received_at") <= F.col("arrival_ts")), label)
+        super().write_batch(batch.join(self.blocked.read_commit(label), "ingest_id", "left_anti"), label)
 
     def decisions(self) -> DataFrame:
         """Every admitted message so far: whether it was ``blocked``, and by which ticket."""

@@ -41,13 +41,9 @@ class StreamJob(ABC):
         """The streaming part of the job."""
         return stream
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        """Further work on one batch of what :meth:`transform` gives, if a job has any that a stream cannot do."""
-        return batch
-
     @abstractmethod
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        """Store one prepared batch. It is cached, so it can be read more than once."""
+        """Store one batch of what :meth:`transform` gives. It is cached, so it can be read more than once."""
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Run a batch at each interval ``every``, or without one stop once the stream is caught up with."""
@@ -63,11 +59,11 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in the checkpoint, so a new checkpoint cannot reuse the labels of an old one.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(self.prepare(batch)) as prepared:
+        with cached(batch):
             if self.output_mode != "append":
                 # An aggregate saves its state only as its rows are consumed, and a replay may skip every write.
-                prepared.count()
-            self.write_batch(prepared, f"{query_id}-{batch_id}")
+                batch.count()
+            self.write_batch(batch, f"{query_id}-{batch_id}")
         for table in vars(self).values():
             if isinstance(table, Table) and table.is_fragmented():
                 table.compact()

@@ -189,6 +189,15 @@ def test_dates_held_as_text_become_timestamps(spark):
     assert rows_of(connectors.coerce_timestamps(documents)) == [{"dob_date": START, "registration_date": None}]
 
 
+def test_a_mongodb_address_names_server_database_and_collection():
+    options = connectors.mongodb_analytics("mongodb://db.example:27017/profiles.analytics.v2").options
+    location = [options[name] for name in ("connection.uri", "database", "collection")]
+    assert location == ["mongodb://db.example:27017", "profiles", "analytics.v2"]
+    for incomplete in ("mongodb://db.example", "mongodb://db.example/profiles", "data/profiles.analytics"):
+        with pytest.raises(ValueError, match="expected mongodb"):
+            connectors.mongodb_analytics(incomplete)
+
+
 def test_the_cassandra_table_has_the_key_of_the_history():
     _, table = connectors.cassandra_history_ddl("profiles", "history")
     assert "email blob, insertion_timestamp timestamp, ingest_id bigint, gender text" in table

@@ -11,7 +11,7 @@ import pytest
 from profilemill.plans.loading import adopt_stores
 from profilemill.queries import monitoring_sql
 from profilemill.queries.sample import KEY
-from profilemill.schemas import ANALYTICS, HISTORY, MESSAGE
+from profilemill.schemas import ANALYTICS, HISTORY, MESSAGE, TICKET
 from profilemill.sources.dataset import read_table
 from profilemill.sources.stores import Stores
 from profilemill.sources.topics import FolderTopic, stream_parquet
@@ -24,7 +24,7 @@ from profilemill.streaming.store_lag import StoreLag, store_writes
 from tests.support import expected, model
 from tests.support.awkward import START, message, profile, version
 from tests.support.crashes import run_with_crashes
-from tests.support.data import as_arrow, assert_same_rows, only, rows_of
+from tests.support.data import as_arrow, assert_same_rows, frame, only, rows_of
 
 MIDDLE_BATCH = "-1"
 
@@ -136,6 +136,19 @@ def test_blocked_messages_reach_no_store(spark, awkward_data, tmp_path, survive)
     assert_same_rows(job.stores.analytics.read().drop("doc_id"), model.documents_of(allowed))
 
 
+def test_a_replayed_batch_is_not_judged_again_by_newer_tickets(spark, tmp_path, monkeypatch):
+    source = FolderTopic(spark, deliver(tmp_path / "topic", [[message(1, profile())]]))
+    request = {"ticket_id": 7, "received_at": START, "kind": "erase", "email": profile()["email"]}
+    tickets_of_each_run = iter([[], [], [request], [request], [request]])
+    stores = Stores(spark, tmp_path / "stores")
+
+    def consume():
+        SuppressingConsumer(stores, KEY, frame(spark, next(tickets_of_each_run), TICKET)).catch_up(source.stream())
+
+    assert run_with_crashes(monkeypatch, consume) == 4
+    assert (stores.history.read().count(), stores.analytics.read().count()) == (1, 1)
+
+
 def test_console_report_prints_every_row_after_every_batch(spark, awkward_data, tmp_path, survive, capsys):
     job = survive(lambda: ConsoleReport(spark, tmp_path / "job"), tables=1)
     wanted = expected.stream_console_report(awkward_data)
