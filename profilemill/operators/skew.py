@@ -53,8 +53,9 @@ def lookup_join(
     if heavy is None:
         return rows.join(lookup, key, how)
     salts = shuffle_partitions(rows.sparkSession)
-    # Unlike a random salt, the input partition is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.when(heavy, F.spark_partition_id() % salts).otherwise(0))
+    # Unlike a random salt, this is the same when a lost task runs again. The partition spreads exact copies.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(heavy, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(heavy, salts - 1).otherwise(0))))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 

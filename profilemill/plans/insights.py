@@ -46,7 +46,8 @@ def predict_nationality(analytics: DataFrame, train_before: datetime, target: st
         log.info("%s: accuracy %s on %d test documents", score.method, score.accuracy, score.documents)
 
     role = F.when(labelled, "test").otherwise("missing")
-    guessed = nationality.predict(analytics.where(~(labelled & early)), rules)
+    unseen = analytics.where(~(labelled & early)).select("doc_id", "nat", *nationality.FEATURES)
+    guessed = nationality.predict(unseen, rules)
     return guessed.select("doc_id", role.alias("role"), F.col("nat").alias("actual_nat"), "predicted_nat", "confidence")
 
 

@@ -15,7 +15,6 @@ A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -95,7 +94,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change what the DataFrame returns."""
-        return self._current(self.live_commits()).drop(COMMIT_NO)
+        live = self.live_commits()
+        return self._rows_of(live, live)
 
     def read_within(self, span: Span, start: str | None = None) -> DataFrame:
         """The rows whose time, or whose range from the column ``start`` to their time, touches ``span``.
@@ -103,10 +103,9 @@ class Table:
         Commits that end before the span are not even listed, so the cost of checking a new batch against
         the table does not grow with the table.
         """
-        since_first = list(dropwhile(lambda commit: not commit.may_reach(span), self.live_commits()))
-        near = [commit for commit in since_first if commit.may_reach(span)]
-        rows = self._without_retired(self._scan(self.folder, self.schema, near), since_first[1:])
-        return rows.where(span.meets(start or self.time_column, self.time_column)).drop(COMMIT_NO)
+        live = self.live_commits()
+        rows = self._rows_of([commit for commit in live if commit.may_reach(span)], live)
+        return rows.where(span.meets(start or self.time_column, self.time_column))
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that the write with ``label`` added, whatever has happened to them since."""
@@ -116,11 +115,10 @@ class Table:
     def read_with_change(self) -> DataFrame:
         """The rows with ``change``: whether the last write ``inserted`` them, ``replaced`` them or ``kept`` them."""
         live = self.live_commits()
-        overwritten = self._retired_keys(live[-1:]).withColumn("_overwritten", F.lit(True))
-        is_last = F.col(COMMIT_NO) == (live[-1].number if live else 0)
-        change = F.when(F.col("_overwritten"), "replaced").when(is_last, "inserted").otherwise("kept")
-        rows = self._current(live).join(overwritten, [*self.key, COMMIT_NO], "left")
-        return rows.select(*self.schema.names, change.alias("change"))
+        kept = self._rows_of(live[:-1], live).withColumn("change", F.lit("kept"))
+        overwritten = self._retired_keys(live[-1:]).select(*self.key, F.lit("replaced").alias("change"))
+        added = self._rows_of(live[-1:], live).join(overwritten, self.key, "left").fillna("inserted", ["change"])
+        return kept.unionByName(added)
 
     def stream(self) -> DataFrame:
         """Every row as it is written, overwritten or not. Snapshots and repeated writes deliver rows again."""
@@ -206,21 +204,26 @@ class Table:
         rows.write.parquet(target.path)
         self._written_here.append((number, target))
 
-    def _current(self, live: list[Commit]) -> DataFrame:
+    def _rows_of(self, commits: list[Commit], live: list[Commit]) -> DataFrame:
+        """The rows of ``commits`` that no ``live`` commit has retired.
+
+        Only the commits before the last upsert can have lost rows, so only those are joined with the retired keys.
+        """
         if self.schema is None:
             if not live:
                 raise ValueError(f"nothing has been written to {self.folder.path}")
             self.schema = self.spark.read.parquet(_part(self.folder, live[0].number).path).schema
-        return self._without_retired(self._scan(self.folder, self.schema, live), live)
-
-    def _without_retired(self, rows: DataFrame, commits: list[Commit]) -> DataFrame:
-        if all(commit.kind != UPSERT for commit in commits):
-            return rows
+        last_upsert = max((commit.number for commit in live if commit.kind == UPSERT), default=0)
+        exposed = [commit for commit in commits if commit.number < last_upsert]
+        whole = self._scan(self.folder, self.schema, commits[len(exposed) :])
+        if not exposed:
+            return whole.drop(COMMIT_NO)
         if not self.key:
             raise ValueError(f"{self.folder.path} has overwritten rows and cannot be read without its key")
-        retired = self._retired_keys(commits)
-        same_key = [rows[name] == retired[name] for name in self.key]
-        return rows.join(retired, [*same_key, rows[COMMIT_NO] < retired[COMMIT_NO]], "left_anti")
+        rows = self._scan(self.folder, self.schema, exposed)
+        retired = self._retired_keys(live[live.index(exposed[0]) + 1 :])
+        is_retired = [*(rows[name] == retired[name] for name in self.key), rows[COMMIT_NO] < retired[COMMIT_NO]]
+        return rows.join(retired, is_retired, "left_anti").union(whole).drop(COMMIT_NO)
 
     def _retired_keys(self, commits: list[Commit]) -> DataFrame:
         upserts = [commit for commit in commits if commit.kind == UPSERT]

@@ -46,13 +46,16 @@ def test_salted_join_equals_plain_join(spark, how):
         )
 
 
-def test_salted_join_spreads_a_heavy_key(spark):
+@pytest.mark.parametrize(
+    "layout",
+    [lambda rows: rows, lambda rows: rows.coalesce(1), lambda rows: rows.select("key")],
+    ids=["scattered", "in one partition", "exact copies"],
+)
+def test_salted_join_spreads_a_heavy_key(spark, layout):
     lookup = spark.range(6000).select(F.col("id").alias("key"))
     with overridden(spark, NO_BROADCAST | NO_COALESCING):
-        joined = lookup_join(skewed_rows(spark), lookup, ["key"], heavy_rows=100).withColumn(
-            "task", F.spark_partition_id()
-        )
-        tasks = Counter(row.task for row in joined.collect() if row.key == 0)
+        joined = lookup_join(layout(skewed_rows(spark)), lookup, ["key"], heavy_rows=100)
+        tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0)
     assert max(tasks.values()) <= tasks.total() / 2
 
 
