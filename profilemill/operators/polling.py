@@ -37,19 +37,19 @@ def profile_messages(responses: DataFrame) -> DataFrame:
 
 def accepted_profiles(responses: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
     """The :func:`profile_messages` that each session fetched before it used up its failures, once each."""
-    return profile_messages(_with_session_stop(responses, max_failures).where(~_is_after_stop())).distinct()
+    stoppable = _with_session_stop(responses, _outcomes(responses), max_failures)
+    return profile_messages(stoppable.where(~_is_after_stop())).distinct()
 
 
 def session_totals(
     responses: DataFrame, max_failures: int = MAX_FAILURES, wait_seconds: int = WAIT_SECONDS
 ) -> DataFrame:
     """Per session: profiles sent, answers skipped, failures, and what was ignored after it gave up."""
-    outcome = F.when(_is_after_stop(), "ignored").otherwise(_outcome())
-    outcomes = _with_session_stop(responses, max_failures).select(
-        "response_id", "session_id", F.col("stop.requested_at").alias("stopped_at"), outcome.alias("outcome")
-    )
-    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in ("sent", "skipped", "failures", "ignored")]
-    totals = outcomes.distinct().groupBy("session_id").agg(*counts, F.max("stopped_at").alias("stopped_at"))
+    outcomes = materialize(_outcomes(responses).distinct())
+    outcome = F.when(_is_after_stop(), "ignored").otherwise(F.col("outcome"))
+    counts = [F.count_if(outcome == name).alias(name) for name in ("sent", "skipped", "failures", "ignored")]
+    sessions = _with_session_stop(outcomes, outcomes, max_failures).groupBy("session_id")
+    totals = sessions.agg(*counts, F.max("stop.requested_at").alias("stopped_at"))
     return totals.withColumn("wait_seconds", F.col("failures") * wait_seconds)
 
 
@@ -91,25 +91,26 @@ def successful_answers(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
     return answers.join(succeeded, "response_id", "left_semi")
 
 
-def _outcome() -> Column:
-    """``sent`` for a profile, ``failures`` for no answer or a useless 200, ``skipped`` for other statuses."""
+def _outcomes(responses: DataFrame) -> DataFrame:
+    """Each attempt's ``outcome``: ``sent``, ``failures`` for no answer or a useless 200, or ``skipped``."""
+    configure(responses.sparkSession)
     status = F.col("status")
     has_profile = (status == 200) & first_result(F.col("body")).isNotNull()
-    return F.when(status != 200, "skipped").when(has_profile, "sent").otherwise("failures")
+    outcome = F.when(status != 200, "skipped").when(has_profile, "sent").otherwise("failures")
+    return responses.select("session_id", *_ATTEMPT_ORDER, outcome.alias("outcome"))
 
 
-def _with_session_stop(responses: DataFrame, max_failures: int) -> DataFrame:
+def _with_session_stop(rows: DataFrame, outcomes: DataFrame, max_failures: int) -> DataFrame:
     """Add ``stop``: the time and id of the failure that ended the row's session, if one did.
 
     Finding it takes only the first few failures of each session, so no session is ever sorted whole.
     """
-    configure(responses.sparkSession)
-    failures = responses.where(_outcome() == "failures").select("session_id", *_ATTEMPT_ORDER).distinct()
+    failures = outcomes.where(F.col("outcome") == "failures").drop("outcome").distinct()
     counted = first_per_key(failures, ["session_id"], _ATTEMPT_ORDER, max_failures, "failure_no")
     stops = counted.where(F.col("failure_no") == max_failures).select(
         "session_id", F.struct(*_ATTEMPT_ORDER).alias("stop")
     )
-    return lookup_join(responses, materialize(stops), ["session_id"], "left")
+    return lookup_join(rows, materialize(stops), ["session_id"], "left")
 
 
 def _is_after_stop() -> Column:

@@ -32,7 +32,7 @@ def backfill_json_files(folder: str, stores: Stores, key: bytes) -> None:
     stores.write_history(versions)
     due = _not_in(stores.analytics, curation.admit_analytics(versions))
     stores.write_analytics(curation.project_analytics(due, key))
-    stores.rejects.append(_not_in(stores.rejects, reject_rows(curated)))
+    stores.write_rejects(_not_in(stores.rejects, reject_rows(curated)))
     stores.ensure_tables()
 
 
@@ -40,7 +40,7 @@ def upsert_history(messages: DataFrame, stores: Stores, key: bytes) -> DataFrame
     """Merge messages into the history, overwriting repeated keys. Return it with each row's ``change``."""
     curated = materialize(curation.curate_stream(messages, key))
     stores.write_history(curation.history_rows(curated), overwrite=True)
-    stores.rejects.append(_not_in(stores.rejects, reject_rows(curated)))
+    stores.write_rejects(_not_in(stores.rejects, reject_rows(curated)))
     stores.ensure_tables()
     return stores.history.read_with_change()
 

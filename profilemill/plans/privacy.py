@@ -78,6 +78,6 @@ def rotate_stores(
     )
     for rows, schema, columns, layers, rotated_table, quarantine_table in stores:
         rotated, unreadable = rotate_key(rows.select(*schema.names), columns, layers, old_key, new_key)
-        quarantine_table.append(unreadable, label)
+        quarantine_table.append(unreadable.hint("rebalance"), label)
         rotated_table.replace(rotated, label)
     target.ensure_tables()

@@ -22,9 +22,9 @@ def parse_profile_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the messages that do not reach both stores, with the stage and the reason."""
-    rejects = sample.new_stores(spark).rejects
-    rejects.append(messages.route_rejects(read_table(spark, data_dir, "profile_messages")))
-    return rejects.read()
+    stores = sample.new_stores(spark)
+    stores.write_rejects(messages.route_rejects(read_table(spark, data_dir, "profile_messages")))
+    return stores.rejects.read()
 
 
 def ingest_history_stream(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:

@@ -76,6 +76,10 @@ class Stores:
             self._analytics_copy.write(documents)
         self.analytics.append(documents, label)
 
+    def write_rejects(self, rejects: DataFrame, label: str | None = None) -> None:
+        """Append refused messages. Each task has only a few, so they are gathered into files of a good size."""
+        self.rejects.append(rejects.hint("rebalance"), label)
+
     def totals(self) -> dict[str, int]:
         """Over all runs: the messages ``inserted`` into both stores, and those ``rejected`` by one or both."""
         return {"inserted": self.analytics.read().count(), "rejected": self.rejects.read().count()}

@@ -30,7 +30,6 @@ from profilemill.sources.files import Folder
 COMMIT_NO = "commit_no"
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
 
-_FEW_COMMITS = 100
 _WORTHWHILE_GROWTH = 0.25
 
 
@@ -142,16 +141,17 @@ class Table:
             while self._written_here and self._written_here[0][0] < previous[0].number:
                 self._written_here.pop(0)[1].remove()
 
-    def is_fragmented(self) -> bool:
-        """Whether the table has many commits and has grown by a good part since its first.
+    def compact_if_grown(self, every: int) -> None:
+        """At each multiple of ``every`` live commits, :meth:`compact` if the later ones add a good part to the first.
 
         Compacting only then rewrites each row a few times in all, however long the table lives.
         """
         live = self.live_commits()
-        if len(live) <= _FEW_COMMITS:
-            return False
+        if not live or len(live) % every:
+            return
         first, later = (estimated_bytes(self._scan(self.folder, self.schema, part)) for part in (live[:1], live[1:]))
-        return later > _WORTHWHILE_GROWTH * first
+        if later > _WORTHWHILE_GROWTH * first:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, without its small files and its overwritten rows."""

@@ -52,7 +52,7 @@ class Consumer(StreamJob):
         versions = curation.history_rows(curated)
         self.stores.write_history(versions, label)
         self.stores.write_analytics(curation.project_analytics(curation.admit_analytics(versions), self.key), label)
-        self.stores.rejects.append(reject_rows(curated), label)
+        self.stores.write_rejects(reject_rows(curated), label)
         self.stores.ensure_tables()
 
 

@@ -32,6 +32,7 @@ class StreamJob(ABC):
 
     output_mode = "append"
     settings: Mapping[str, str] = {}
+    commits_between_compactions = 100
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
@@ -65,8 +66,8 @@ class StreamJob(ABC):
                 batch.count()
             self.write_batch(batch, f"{query_id}-{batch_id}")
         for table in vars(self).values():
-            if isinstance(table, Table) and table.is_fragmented():
-                table.compact()
+            if isinstance(table, Table):
+                table.compact_if_grown(self.commits_between_compactions)
 
 
 def copy_stream(stream: DataFrame, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from profilemill.queries.sample import KEY
 from profilemill.schemas import ANALYTICS, HISTORY, MESSAGE, TICKET
 from profilemill.sources.dataset import read_table
 from profilemill.sources.stores import Stores
+from profilemill.sources.tables import SNAPSHOT
 from profilemill.sources.topics import FolderTopic, stream_parquet
 from profilemill.streaming.consumer import Consumer, SuppressingConsumer
 from profilemill.streaming.drill import run_recovery_drill
@@ -220,6 +221,16 @@ def test_email_bursts(spark, awkward_data, tmp_path, survive):
     assert_same_rows(job.bursts.read(), expected.stream_email_bursts(awkward_data))
 
 
+def test_a_job_that_compacts_its_tables_between_batches_loses_nothing(spark, awkward_data, tmp_path, topic):
+    job = ResendFilter(spark, tmp_path / "job")
+    job.commits_between_compactions = 2
+    job.catch_up(topic.stream())
+    kept = awkward_data.sql(monitoring_sql.MESSAGES_WITHOUT_RESENDS)
+    assert job.kept.live_commits()[0].kind == SNAPSHOT
+    assert_same_rows(job.resend_counts(), kept)
+    assert_same_rows(job.kept.read().select("ingest_id"), [only(row, "ingest_id") for row in kept])
+
+
 def test_store_lag_clears_alarms_when_documents_come_late(spark, awkward_data, tmp_path, survive):
     history = deliver(tmp_path / "history", dealt(awkward_data["profile_history"]), HISTORY)
     analytics = deliver(tmp_path / "analytics", dealt(awkward_data["profile_analytics"]), ANALYTICS)
