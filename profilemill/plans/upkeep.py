@@ -15,20 +15,22 @@ from profilemill.session import materialize
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import Table
 
+# The consumer numbers a document like its message, and no source of messages counts this far.
+_FIRST_REPAIR_ID = 2**62
+
 
 def repair_analytics(history: DataFrame, stores: Stores, key: bytes) -> DataFrame:
     """Append the documents that ``history`` is due but the analytics store lacks, and return them.
 
-    Their ids count down from below zero and below every stored id, clear of those that the consumer gives.
+    Their ids lie above every stored id, and above those that the consumer will give.
     """
     stored = stores.analytics.read()
-    least_id = min(stored.agg(F.min("doc_id")).first()[0] or 0, 0)
+    first_id = stored.agg(F.greatest(F.max("doc_id") + 1, F.lit(_FIRST_REPAIR_ID))).first()[0]
     messages = materialize(consistency.messages_without_document(history, stored))
     # Numbering a stored copy gives the same ids when a lost task runs again.
     lost = materialize(consistency.rebuild_documents(history, messages, key))
-    stores.write_analytics(
-        lost.withColumn("doc_id", least_id - 1 - F.monotonically_increasing_id()).select(*stored.columns)
-    )
+    numbered = lost.withColumn("doc_id", F.monotonically_increasing_id() + first_id)
+    stores.write_analytics(numbered.select(*stored.columns))
     stores.ensure_tables()
     return lost
 

@@ -11,8 +11,8 @@ from profilemill.schemas import ARCHIVE, LONG, PROFILE, TEXT, record
 def read_profile_json(spark: SparkSession, path: str, schema: StructType = PROFILE) -> DataFrame:
     """One row per non-blank line: the fields of ``schema``, and the ``flaw`` of a line that is no JSON object.
 
-    A line without an id gets a negative one from a hash of its bytes, so that it is the same on every load.
-    A line without a time takes that of its file.
+    A line without an id gets a negative one from a hash of its bytes, which is the same on every load and for
+    equal lines. A line without a time takes that of its file.
     """
     line = F.col("value")
     lines = spark.read.text(path).where(F.trim(line) != "")
