@@ -18,7 +18,8 @@ _REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Spark prints binary literals in hex, so an AES key would otherwise show in plans and event logs.
+# Spark prints binary literals in hex, so an AES key would otherwise show in explained plans. Spark does not apply
+# this to the plan graphs in its event log.
 _REDACTION = "spark.sql.redaction.string.regex"
 _KEY_LITERAL = "0x[0-9A-F]{32,64}"
 
