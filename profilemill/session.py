@@ -85,12 +85,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and continue from a Parquet copy in the shared folder.
 
     The copy cuts the lineage, outlives any executor and has a known size, which lets Spark choose
-    joins well. It is removed when the application ends.
+    joins well. It is removed when the application ends. A job that is done with its copies before it
+    returns uses :class:`Scratch` instead.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, work_folder(spark, "scratch"))
-    rows.write.parquet(folder.path)
+    folder = Folder(rows.sparkSession, work_folder(rows.sparkSession, "scratch"))
+    copy = _written(rows, folder)
     folder.remove_at_exit()
+    return copy
+
+
+class Scratch:
+    """Copies like those of :func:`materialize` that are removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, work_folder(spark, "scratch"))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return _written(rows, self._folder / uuid.uuid4().hex)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    spark = rows.sparkSession
+    # Nothing reads the shuffle files once the copy exists, so the executors need not hold on to them.
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
