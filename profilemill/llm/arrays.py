@@ -60,10 +60,16 @@ class Ragged(NamedTuple):
         totals[filled] = np.add.reduceat(addends, self.offsets[filled])
         return totals
 
-    def take(self, rows: np.ndarray) -> "Ragged":
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+    def take(self, rows: np.ndarray | pa.Array) -> "Ragged":
+        return Ragged.of_bytes(self.to_binary().take(rows)).viewed(self.values.dtype)
+
+    def viewed(self, dtype: np.dtype | type) -> "Ragged":
+        """Rows of bytes as rows of the numbers that they spell."""
+        return Ragged(self.values.view(dtype), self.offsets // np.dtype(dtype).itemsize)
+
+    def grouped(self, bounds: np.ndarray) -> "Ragged":
+        """The rows from each bound to the next as one row."""
+        return Ragged(self.values, self.offsets[bounds])
 
     def where(self, kept: np.ndarray) -> "Ragged":
         """The same rows with only the values that ``kept`` marks."""
@@ -85,8 +91,9 @@ class Ragged(NamedTuple):
             yield Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
             first = last
 
-    def to_lists(self) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
+    def to_lists(self, null: np.ndarray | pa.Array | None = None) -> pa.Array:
+        mask = None if null is None else pa.array(null)
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values), mask=mask)
 
     def to_binary(self) -> pa.Array:
         """Each row's values as their raw bytes."""
@@ -148,5 +155,13 @@ def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return places, table[places] == wanted
 
 
-def record(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+def cut_at(texts: Ragged, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces that start at each marked byte, and the number of pieces before each text and in all."""
+    marked = np.append(cuts, True)
+    marked[texts.offsets] = True
+    bounds = np.flatnonzero(marked)
+    return Ragged(texts.values, bounds).to_binary(), np.searchsorted(bounds, texts.offsets)
+
+
+def record(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))

@@ -49,11 +49,11 @@ def joined_back(rows: DataFrame, key: Column, found: DataFrame) -> DataFrame:
 
     They replace any columns of the same names. Spark's adaptive execution splits the rows of a hot key.
     """
-    name = unused_name(rows, "found")
+    own, other = unused_name(rows, "own_key"), unused_name(rows, "found")
     fields = [field for field in found.columns if field != "key"]
-    packed = found.select(F.struct("key", *fields).alias(name))
-    joined = rows.join(packed, key == F.col(name)["key"], "left")
-    return joined.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    packed = found.select(F.struct("key", *fields).alias(other))
+    joined = rows.withColumn(own, key).join(packed, F.col(own) == F.col(other)["key"], "left")
+    return joined.withColumns({field: F.col(other)[field] for field in fields}).drop(own, other)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -112,8 +112,8 @@ def _describe(docs: pa.StructArray, shared: Ragged, counts: Ragged, ratio: Fract
     flips = np.bincount(kept.row_numbers() * bits + kept.values % bits, minlength=kept.size * bits)
     parity = np.packbits(flips & 1).view(np.int64).reshape(kept.size, -1)
     profile = record(prefix=prefixes.astype(np.int32), matches=matches.astype(np.int32), **dict(zip(_PARITY, parity.T)))
-    lists = pa.ListArray.from_arrays(pa.array(kept.offsets, pa.int32()), pa.array(kept.values), mask=pa.array(lengths == 0))
-    return pa.Table.from_struct_array(docs).append_column("shared", lists).append_column("profile", profile)
+    described = pa.Table.from_struct_array(docs).append_column("shared", kept.to_lists(null=lengths == 0))
+    return described.append_column("profile", profile)
 
 
 def _postings(sets: DataFrame) -> DataFrame:

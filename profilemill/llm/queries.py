@@ -1,13 +1,27 @@
 """Each operator with its production parameters, over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilemill.llm import jaccard_join, language_id, mixing
-from profilemill.llm.corpus import in_fold, read_corpus
-from profilemill.session import materialize
+from profilemill.llm import (
+    embedding_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    personal_data,
+    piece_lattice,
+    repeated_text,
+    token_files,
+    toxicity,
+)
+from profilemill.llm.corpus import in_fold, read_corpus, tokenizer_file
+from profilemill.llm.piece_model import PieceModel
+from profilemill.session import materialize, work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +42,65 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates: 4-word shingles, with a Jaccard similarity of at least 0.85."""
     return jaccard_join.similar_groups(read_corpus(spark, data_dir), width=4, threshold=0.85)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives back its text."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", F.xxhash64("text").alias("original"))
+    decoded = piece_lattice.decode_pieces(piece_lattice.encode_pieces(docs, model), model)
+    round_trip = F.xxhash64("text") == F.col("original")
+    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", round_trip.alias("round_trip"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model that has not seen the labels of the held-out fifth."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(5, 0)
+    model = toxicity.train_toxicity_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 200-byte strings that occur twice in the corpus, and a digest of the rest."""
+    cleaned = repeated_text.remove_repeated_text(read_corpus(spark, data_dir), length=200)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "removed",
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near duplicates: the same label, and a cosine of at least 0.93."""
+    grouped = embedding_dedup.group_embeddings(read_corpus(spark, data_dir, "embeddings"), threshold=0.93)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as compressed token ids, and read back each one's place, length and checksum."""
+    folder = work_folder(spark, "tokens")
+    tokenizer = tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(read_corpus(spark, data_dir), tokenizer, folder, END_ID)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's emails, IP addresses, cards and phone numbers, and the identifiers that their contexts reveal."""
+    spans = F.col("pii_spans")
+    seeds = F.filter(spans, lambda span: span["kind"] != personal_data.IDENTIFIER)
+    counts = [F.size(F.array_remove(spans["kind"], kind)) for kind in personal_data.SEED_KINDS]
+    return personal_data.find_personal_data(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *((F.size(spans) - others).cast("long").alias(f"n_{kind}") for kind, others in zip(personal_data.SEED_KINDS, counts)),
+        F.sha2(_listed(seeds), 256).alias("base_sha256"),
+        _listed(spans).alias("spans"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
