@@ -105,7 +105,8 @@ class _Mixture:
             self.log = []
         whole, seen = 1 << _WEIGHT_BITS, self.outcomes.sum(axis=1) + 1
         w1, w2 = self.outcomes[:, 1] * whole // seen, self.outcomes[:, 2:].sum(axis=1) * whole // seen
-        self.weights = whole - w1 - w2, w1, w2
+        # Order 0 spreads its weight over all its shares, while a candidate gets the whole of its order's.
+        self.weights = whole - w1 - w2, w1 << self.order0_bits, w2 << self.order0_bits
         counts = 8 * self.missed + 1
         self.shares = 1 + counts * ((1 << self.order0_bits) - self.symbols) // counts.sum()
         self.below = offsets_of(self.shares)
