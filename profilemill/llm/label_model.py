@@ -46,32 +46,33 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, documents: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to distinct rows of 0/1 ``votes``, each seen on so many ``documents``, whose label is 0, 1 or NaN.
 
-    The voters are first taken as independent. The tree is then chosen by what that leaves unexplained.
+    The tree and the chances are fitted in turn, until a tree comes up again.
     """
     unlabelled = np.isnan(labels)
     beliefs = np.where(unlabelled, 1 - 0.25 ** votes.sum(axis=1), labels)
-    parents = None
-    while True:
-        classes = np.stack([1 - beliefs, beliefs]) * documents
-        model = _maximise(votes, classes, parents)
-        before, beliefs = beliefs, np.where(unlabelled, model.posterior(votes), labels)
-        if np.abs(beliefs - before) @ documents <= _TOLERANCE * documents.sum():
-            if parents is not None:
-                return model
-            parents = _dependency_tree(votes, classes)
-
-
-def _maximise(votes: np.ndarray, classes: np.ndarray, parents: np.ndarray | None) -> LabelModel:
+    tried = set()
+    while (parents := tuple(_dependency_tree(votes, _classes(beliefs, documents)))) not in tried:
+        tried.add(parents)
+        change = np.inf
+        while change > _TOLERANCE * documents.sum():
+            model = _maximise(votes, _classes(beliefs, documents), np.array(parents))
+            before, beliefs = beliefs, np.where(unlabelled, model.posterior(votes), labels)
+            change = np.abs(beliefs - before) @ documents
+    return model
+
+
+def _classes(beliefs: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    return np.stack([1 - beliefs, beliefs]) * documents
+
+
+def _maximise(votes: np.ndarray, classes: np.ndarray, parents: np.ndarray) -> LabelModel:
     sizes = classes.sum(axis=1, keepdims=True)
     rates = (classes @ votes + _PRIOR_DOCUMENTS * _PRIOR_RATES[:, None]) / (sizes + _PRIOR_DOCUMENTS)
     branches = np.stack([rates, rates], axis=2)
-    if parents is None:
-        parents = np.zeros(votes.shape[1], np.int64)
-    else:
-        for vote in (0, 1):
-            given = votes[:, parents] == vote
-            fired = classes @ (votes * given) + _PRIOR_DOCUMENTS_PER_BRANCH * rates
-            branches[:, 1:, vote] = (fired / (classes @ given + _PRIOR_DOCUMENTS_PER_BRANCH))[:, 1:]
+    for vote in (0, 1):
+        given = votes[:, parents] == vote
+        fired = classes @ (votes * given) + _PRIOR_DOCUMENTS_PER_BRANCH * rates
+        branches[:, 1:, vote] = (fired / (classes @ given + _PRIOR_DOCUMENTS_PER_BRANCH))[:, 1:]
     return LabelModel((sizes[1, 0] + 1) / (sizes.sum() + 10), rates, parents, branches)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from profilemill.llm.arrays import Ragged
 from profilemill.llm.corpus import batch_function, with_fields
 from profilemill.llm.label_model import LabelModel, fit_label_model, sigmoid
-from profilemill.llm.toxicity_voters import Voters, distinct_terms
+from profilemill.llm.toxicity_voters import Voters, cues_met
 from profilemill.session import Scratch
 
 _LEARNED_VOTERS = 8
@@ -32,32 +32,32 @@ _PENALTY = 0.3
 class ToxicityModel:
     voters: Voters
     label_model: LabelModel
-    terms: np.ndarray
+    cues: np.ndarray
     weights: np.ndarray
     intercept: float
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_training: int = 20_000, max_terms: int = 256
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_training: int = 20_000, max_cues: int = 128
 ) -> ToxicityModel:
     """Learn from the ``text`` of ``docs``, and from ``labels`` that give some ``doc_id`` a ``toxic`` of 0 or 1.
 
     The votes of all documents are counted. At most ``max_labelled`` labels are used, and the classifier is fitted to
-    at most ``max_training`` documents and ``max_terms`` terms. Both samples are drawn by a hash of the id. Null
+    at most ``max_training`` documents and ``max_cues`` words and stems. Both samples are drawn by a hash of the id. Null
     labels, and ids with both labels, count as unlabelled. There need be no labels at all. A null text is empty.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    terms = batch_function(spark, distinct_terms, "array<long>")("text").alias("terms")
+    cues = batch_function(spark, cues_met, "array<struct<cue: long, hits: long>>")("text").alias("cues")
     agreed = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("double")).alias("label")).where(F.col("label").isin(0, 1))
 
     with Scratch(spark) as scratch:
         known = F.broadcast(scratch.keep(_drawn(agreed, max_labelled)))
-        voters = _learned_voters(scratch.keep(_distinct_texts(texts.join(known, "doc_id")).select("label", terms)))
+        voters = _learned_voters(scratch.keep(_distinct_texts(texts.join(known, "doc_id")).select("label", cues)))
         powers = 1 << np.arange(len(voters.names))
 
         def ballots(batch: pa.Array) -> pa.Array:
-            return pa.array((voters.counts(batch) > 0) @ powers)
+            return pa.array(voters.votes(batch) @ powers)
 
         voted = texts.join(known, "doc_id", "left").withColumn("ballot", batch_function(spark, ballots, "long")("text"))
         # There are at most three rows for each combination of votes.
@@ -66,35 +66,36 @@ def train_toxicity_model(
         label_model = fit_label_model(votes, tally["count"].to_numpy(), tally["label"].to_numpy())
 
         def beliefs(batch: pa.Array) -> pa.Array:
-            return pa.array(label_model.posterior((voters.counts(batch)[:, : len(powers)] > 0).astype(np.int64)))
+            return pa.array(label_model.posterior(voters.votes(batch)))
 
         drawn = F.broadcast(scratch.keep(_drawn(texts.select("doc_id").distinct(), max_training)))
         sample = _distinct_texts(texts.join(drawn, "doc_id").join(known, "doc_id", "left"))
         belief = F.coalesce("label", batch_function(spark, beliefs, "double")("text"))
-        sample = scratch.keep(sample.select("text", belief.alias("label"), terms))
-        vocabulary = _telling_terms(sample, max_terms)
+        sample = scratch.keep(sample.select("text", belief.alias("label"), cues))
+        vocabulary = _telling_cues(sample, max_cues)
         return ToxicityModel(voters, label_model, vocabulary, *_fit_classifier(sample, voters, vocabulary, scratch))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from 0.5 on, without a shuffle.
 
-    Only the whole ``text`` counts. A null or empty one gets the score of a text without any telling term. Columns of
+    Only the whole ``text`` counts. A null or empty one gets the score of a text without any cue. Columns of
     these names are replaced.
     """
-    voters, terms, weights, intercept = model.voters, model.terms, model.weights, model.intercept
+    voters, cues, weights, intercept = model.voters, model.cues, model.weights, model.intercept
 
     def chances(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_features(texts, voters, terms) @ weights + intercept))
+        return pa.array(sigmoid(_features(texts, voters, cues) @ weights + intercept))
 
     scored = docs.withColumn("score", batch_function(docs.sparkSession, chances, "double")(F.make_valid_utf8("text")))
     return with_fields(scored, F.struct((F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
-def _features(texts: pa.Array, voters: Voters, terms: np.ndarray) -> np.ndarray:
-    """Whether each voter and term occurs, and a little more for each further hit, up to twice as much."""
-    counts = voters.counts(texts, terms)
-    return 2 * counts / (counts + 1)
+def _features(texts: pa.Array, voters: Voters, cues: np.ndarray) -> np.ndarray:
+    """For each voter and cue its hits, and its hits per hundred words, both squeezed so that 1 stays 1 and 2 is the limit."""
+    counts, words = voters.counts(texts, cues)
+    amounts = np.hstack([counts, counts * 100 / np.maximum(words, 1)[:, None]])
+    return 2 * amounts / (amounts + 1)
 
 
 def _drawn(rows: DataFrame, limit: int) -> DataFrame:
@@ -106,23 +107,23 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("text").agg(F.avg("label").alias("label"))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """Of the terms that occur mostly in toxic documents, those that occur in the most."""
-    counted = sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.round(F.sum("label"), 6).alias("toxic"), F.count("*").alias("docs")
+def _telling_cues(sample: DataFrame, limit: int) -> np.ndarray:
+    """Of the cues that mostly toxic documents meet, those that the most meet, and of equals those with more hits."""
+    counted = sample.select("label", F.inline("cues")).groupBy("cue").agg(
+        F.round(F.sum("label"), 6).alias("toxic"), F.count("*").alias("docs"), F.sum("hits").alias("hits")
     )
     telling = counted.where((F.round("toxic") >= _MIN_TOXIC_DOCS) & (F.col("toxic") / (F.col("docs") + 1) >= _MIN_PRECISION))
-    best = telling.orderBy(F.desc(2 * F.col("toxic") - F.col("docs")), "term").limit(limit)
-    return best.toArrow()["term"].to_numpy()
+    best = telling.orderBy(F.desc(2 * F.col("toxic") - F.col("docs")), F.desc("hits"), "cue").limit(limit)
+    return best.toArrow()["cue"].to_numpy()
 
 
 def _learned_voters(sample: DataFrame) -> Voters:
-    """Pick telling terms one by one, each time the one that explains the most toxic documents not yet explained."""
-    candidates = _telling_terms(sample, _LEXICON_CANDIDATES)
+    """Pick telling cues one by one, each time the one that explains the most toxic documents not yet explained."""
+    candidates = _telling_cues(sample, _LEXICON_CANDIDATES)
     if not len(candidates):
         return Voters()
-    rows = sample.select("label", F.array_intersect("terms", F.lit(candidates)).alias("terms")).toArrow()
-    present = Ragged.of_lists(rows["terms"].combine_chunks())
+    rows = sample.select("label", F.array_intersect("cues.cue", F.lit(candidates)).alias("met")).toArrow()
+    present = Ragged.of_lists(rows["met"].combine_chunks())
     order = np.argsort(candidates)
     docs, columns = present.row_numbers(), order[np.searchsorted(candidates, present.values, sorter=order)]
     worth = 2 * rows["label"].to_numpy() - 1
@@ -134,12 +135,12 @@ def _learned_voters(sample: DataFrame) -> Voters:
     return Voters(tuple(tuple(picked[first::_LEARNED_VOTERS]) for first in range(min(len(picked), _LEARNED_VOTERS))))
 
 
-def _fit_classifier(sample: DataFrame, voters: Voters, terms: np.ndarray, scratch: Scratch) -> tuple[np.ndarray, float]:
+def _fit_classifier(sample: DataFrame, voters: Voters, cues: np.ndarray, scratch: Scratch) -> tuple[np.ndarray, float]:
     """The weights and the intercept. A document is an example of both classes, each weighted by its chance."""
-    width = len(voters.names) + len(terms)
+    width = 2 * (len(voters.names) + len(cues))
 
     def features(texts: pa.Array) -> pa.Array:
-        return Ragged(_features(texts, voters, terms).astype(np.float64).ravel(), np.arange(len(texts) + 1) * width).to_lists()
+        return Ragged(_features(texts, voters, cues).astype(np.float64).ravel(), np.arange(len(texts) + 1) * width).to_lists()
 
     described = sample.select(batch_function(sample.sparkSession, features, "array<double>")("text").alias("features"), "label")
     # One featureless example of each class keeps the fit defined when the sample has only one class, or none.

@@ -1,4 +1,4 @@
-"""The lexicons and patterns that vote on toxicity, and the terms of a text that they and the classifier look at."""
+"""The lexicons and patterns that vote on toxicity, and the cues in a text that they and the classifier look at."""
 
 from dataclasses import dataclass
 
@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from profilemill.llm.arrays import GOLDEN, Ragged, eight_bytes_at, find, hash_spans, offsets_of
+from profilemill.llm.arrays import GOLDEN, Ragged, eight_bytes_at, find, hash_spans, offsets_of, record
 from profilemill.llm.shingles import word_spans
 
 # Common English abuse, by kind. None of these has to be right: the label model finds out how far to trust each list.
@@ -25,39 +25,32 @@ PATTERNS = {
     "masked_word": r"\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole|[i1]d1[o0]t|m0r[o0]n)",
     "shouting": r"\pL[!?]{3}",
 }
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 8)
 
-_FILTER_SHIFT = np.uint64(44)
+# A term is the hash of a word or stem, with two low bits free. A cue is a term plus the number of times, from 1 to 3,
+# that it must occur: one rude word may be a quotation, where several are abuse.
+_TIMES = 3
+_FILTER_BITS = 20
 _STEM_MASKS = [np.uint64((1 << 8 * size) - 1) for size in STEM_BYTES]
 
 
-def terms_of(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """One row per word with the hashes of the word and of its stems, and the number of words before each text.
-
-    A stem is the word's first few bytes, so that it covers inflections. It is 0 where the word is too short.
-    """
-    data = texts.values
-    in_word = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
-    # Typographic spaces, dashes and quotes are the characters that start with these two bytes.
-    marks = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
-    in_word[marks] = in_word[marks + 1] = in_word[marks + 2] = False
-    starts, lengths = word_spans(texts, in_word)
-    heads = eight_bytes_at(data)[starts.values]
-    stems = [(heads & mask) * GOLDEN * (lengths >= size) for size, mask in zip(STEM_BYTES, _STEM_MASKS)]
-    return np.stack([hash_spans(data, starts.values, lengths), *stems], axis=1).view(np.int64), starts.offsets
-
-
-def distinct_terms(texts: pa.Array) -> pa.Array:
-    sets = []
-    for part in _lowered(texts).slices():
-        terms, offsets = terms_of(part)
-        sets += [np.setdiff1d(terms[first:last], [0]) for first, last in zip(offsets, offsets[1:])]
-    return Ragged(np.concatenate(sets), offsets_of(np.array([len(terms) for terms in sets]))).to_lists()
+def cues_met(texts: pa.Array) -> pa.Array:
+    """Per text, every ``cue`` that it meets, with the ``hits`` of the cue's term."""
+    cues, hits = [], []
+    for part in Ragged.of_bytes(pc.utf8_lower(texts)).slices():
+        terms, offsets = _terms(part)
+        for own in np.split(terms, offsets[1:-1]):
+            distinct, counts = np.unique(own[own != 0], return_counts=True)
+            rows, times = np.nonzero(counts[:, None] > np.arange(_TIMES))
+            cues.append(distinct[rows] + times + 1)
+            hits.append(counts[rows])
+    bounds = pa.array(offsets_of(np.array([len(own) for own in cues])), pa.int32())
+    return pa.ListArray.from_arrays(bounds, record(cue=np.concatenate(cues), hits=np.concatenate(hits)))
 
 
 @dataclass(frozen=True)
 class Voters:
-    """The fixed lexicons, then the ``learned`` ones, then the patterns."""
+    """The fixed lexicons, then the ``learned`` lists of cues, then the patterns."""
 
     learned: tuple[tuple[int, ...], ...] = ()
 
@@ -65,32 +58,49 @@ class Voters:
     def names(self) -> list[str]:
         return [*LEXICONS, *(f"learned_{number}" for number in range(len(self.learned))), *PATTERNS]
 
-    def counts(self, texts: pa.Array, extra_terms: np.ndarray | tuple = ()) -> np.ndarray:
-        """Per text (rows), the hits of each voter and then those of each of the ``extra_terms`` (columns)."""
-        fixed = [terms_of(Ragged.of_bytes(pa.array([words])))[0][:, 0] for words in LEXICONS.values()]
-        lexicons = [*fixed, *self.learned]
-        vocabulary = np.unique(np.concatenate([np.array(terms, np.int64) for terms in (*lexicons, extra_terms)]))
+    def votes(self, texts: pa.Array) -> np.ndarray:
+        """Per text (rows), 1 for each voter (columns) that fires."""
+        return (self.counts(texts)[0] > 0).astype(np.int64)
+
+    def counts(self, texts: pa.Array, extra_cues: np.ndarray | tuple = ()) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the hits that count for each voter and then for each extra cue; and the number of words."""
+        fixed = [_terms(Ragged.of_bytes(pa.array([words])))[0][:, 0] + 1 for words in LEXICONS.values()]
+        lists = [np.array(cues, np.int64) for cues in (*fixed, *self.learned, extra_cues)]
+        vocabulary = np.unique(np.concatenate(lists) & ~_TIMES)
         lowered = pc.utf8_lower(texts).fill_null("")
-        hits = _term_counts(Ragged.of_bytes(lowered), vocabulary)
-        by_lexicon = [hits[:, np.searchsorted(vocabulary, terms)].sum(axis=1) for terms in lexicons]
-        by_pattern = [pc.match_substring_regex(lowered, form).to_numpy(zero_copy_only=False) for form in PATTERNS.values()]
-        return np.column_stack([*by_lexicon, *by_pattern, hits[:, np.searchsorted(vocabulary, extra_terms)]])
+        hits, words = _term_counts(Ragged.of_bytes(lowered), vocabulary)
+
+        *lexicons, extra = (np.maximum(hits[:, np.searchsorted(vocabulary, cues & ~_TIMES)] + 1 - (cues & _TIMES), 0) for cues in lists)
+        patterns = [pc.match_substring_regex(lowered, form).to_numpy(zero_copy_only=False) for form in PATTERNS.values()]
+        return np.column_stack([*(met.sum(axis=1) for met in lexicons), *patterns, extra]), words
 
 
-def _lowered(texts: pa.Array) -> Ragged:
-    return Ragged.of_bytes(pc.utf8_lower(texts))
+def _terms(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """One row per word with the terms of the word and of its stems, and the number of words before each text.
+
+    A stem is the word's first few bytes, so that it covers inflections. It is 0 where the word is too short.
+    """
+    data = texts.values
+    in_word = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    # Typographic spaces, dashes and quotes are the characters that start with these two bytes.
+    marks = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+    in_word[marks] = in_word[marks + 1] = in_word[marks + 2] = False
+    starts, lengths = word_spans(texts, in_word)
+    heads = eight_bytes_at(data)[starts.values]
+    stems = [(heads & mask) * GOLDEN * (lengths >= size) for size, mask in zip(STEM_BYTES, _STEM_MASKS)]
+    hashes = np.stack([hash_spans(data, starts.values, lengths), *stems], axis=1)
+    return hashes.view(np.int64) & ~_TIMES, starts.offsets
 
 
-def _term_counts(texts: Ragged, vocabulary: np.ndarray) -> np.ndarray:
-    maybe = np.zeros(1 << 64 - int(_FILTER_SHIFT), bool)
-    maybe[vocabulary.view(np.uint64) >> _FILTER_SHIFT] = True
-    counts, done = np.zeros((texts.size, len(vocabulary)), np.float32), 0
+def _term_counts(texts: Ragged, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    maybe = np.zeros(1 << _FILTER_BITS, bool)
+    maybe[vocabulary >> 64 - _FILTER_BITS] = True
+    counts, words = np.zeros((texts.size, len(vocabulary)), np.int32), np.zeros(0, np.int64)
     for part in texts.slices():
-        terms, offsets = terms_of(part)
-        flat = terms.ravel()
-        likely = np.flatnonzero(maybe[(flat.view(np.uint64) >> _FILTER_SHIFT).view(np.int64)])
-        columns, known = find(vocabulary, flat[likely])
+        terms, offsets = _terms(part)
+        likely = np.flatnonzero(maybe[terms.ravel() >> 64 - _FILTER_BITS])
+        columns, known = find(vocabulary, terms.ravel()[likely])
         rows = np.searchsorted(offsets, likely[known] // terms.shape[1], "right") - 1
-        np.add.at(counts, (done + rows, columns[known]), 1)
-        done += part.size
-    return counts
+        np.add.at(counts, (len(words) + rows, columns[known]), 1)
+        words = np.append(words, np.diff(offsets))
+    return counts, words
