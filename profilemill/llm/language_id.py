@@ -83,10 +83,10 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
-    def code_lengths(self, texts: Ragged) -> np.ndarray:
-        """The bits of each text (rows) under each language (columns)."""
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """The bits of each lower-cased text (rows) under each language (columns)."""
         parts = []
-        for part in texts.slices(_SLICE_BYTES):
+        for part in _lowered(texts).slices(_SLICE_BYTES):
             encoded = pc.dictionary_encode(pa.array(_ngrams(part, self.order)))
             distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
             parts.append(np.stack([part.sums(tree.code_lengths(distinct)[places]) for tree in self.trees.values()], 1))
@@ -136,15 +136,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names = pa.array([*model.trees, UNDETERMINED])
 
     def predict(texts: pa.Array) -> pa.Array:
-        data = _lowered(texts)
-        bits = model.code_lengths(data) if model.trees else np.zeros((len(texts), 1))
+        bits = model.code_lengths(texts) if model.trees else np.zeros((len(texts), 1))
         least = bits.min(axis=1)
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         judged = lettered & bool(model.trees)
         return record(
             lang_pred=names.take(np.where(judged, bits.argmin(axis=1), len(model.trees))),
             score=np.where(judged, 1 / np.exp2(least[:, None] - bits).sum(axis=1), 0.0),
-            bits_per_byte=pa.array(least / np.maximum(data.lengths, 1), mask=~judged),
+            bits_per_byte=pa.array(least / np.maximum(Ragged.of_bytes(texts).lengths, 1), mask=~judged),
         )
 
     prediction = batch_function(docs.sparkSession, predict, "lang_pred string, score double, bits_per_byte double")
