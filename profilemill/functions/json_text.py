@@ -4,9 +4,14 @@ Spark's JSON readers stop after the first value and ignore whatever follows it.
 value or trailing garbage, the text is parsed inside a frame: as the first item of an array whose
 second and last item is a marker. The marker is in its place only if the text is exactly one value.
 
-The session needs the settings of :func:`profilemill.session.configure`.
+The readers also turn fractions into doubles and print those again, which loses digits. Such numbers are
+put in quotes and between two tags before parsing, and taken out of them afterwards.
+
+The frame's key, the marker and the tags hold a secret that each process draws anew, so no sender can
+imitate them. The session needs the settings of :func:`profilemill.session.configure`.
 """
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
 from operator import add
@@ -17,17 +22,25 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 
 from profilemill.schemas import PROFILE, TEXT, record
 
-_MARKER = "end_of_framed_text"
+_SECRET = secrets.token_hex(12)
+_FRAME, _MARKER, _OPENING, _CLOSING = (f"{name}_{_SECRET}" for name in ("frame", "end", "number", "digits"))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
+# The JSON numbers that would not be printed as they were written: all but the integers that surely fit a long.
+_FRAGILE = (
+    r"(?:-?+(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?+\d++)?+|[eE][+-]?+\d++)|-?+[1-9]\d{18,}+|-0)(?=[ \t\r\n]*+[,\]}])"
+)
+_MAY_HOLD_FRAGILE = rf"[:,\[][ \t\r\n]*+{_FRAGILE}"
+_UP_TO_FRAGILE = rf"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE})[\d-][\d.eE+-]*+)*+)({_FRAGILE})"""
+
 
 def parse_variant(text: Column, path: str = "$") -> Column:
     """The JSON value that ``text`` is, or its part at ``path``; null unless it is exactly one value."""
 
     def unframe(frame: Column) -> Column:
-        marked = F.try_variant_get(frame, f"$.framed[1].{_MARKER}", "boolean")
-        is_whole = marked & member(frame, "$.framed[2]").isNull()
-        return F.when(is_whole, member(frame, path.replace("$", "$.framed[0]", 1)))
+        marked = F.try_variant_get(frame, f"$.{_FRAME}[1].{_MARKER}", "boolean")
+        is_whole = marked & member(frame, f"$.{_FRAME}[2]").isNull()
+        return F.when(is_whole, member(frame, path.replace("$", f"$.{_FRAME}[0]", 1)))
 
     return _once(F.try_parse_json(_framed(text)), unframe)
 
@@ -35,13 +48,13 @@ def parse_variant(text: Column, path: str = "$") -> Column:
 def parse_object(text: Column, schema: StructType) -> Column:
     """The JSON object that ``text`` is, read as ``schema``; null unless it is exactly one object.
 
-    Missing keys are null and unknown keys are ignored. A text field takes any value as its JSON text.
-    Any other value of the wrong type nulls its own field only.
+    Missing keys are null and unknown keys are ignored. A text field takes any value as its JSON text,
+    with numbers as they were written. Any other value of the wrong type nulls its own field only.
     """
-    frame_schema = record(framed=ArrayType(record(schema, **{_MARKER: BooleanType()})), flawed=TEXT)
+    frame_schema = record(**{_FRAME: ArrayType(record(schema, **{_MARKER: BooleanType()}))}, flawed=TEXT)
 
     def unframe(frame: Column) -> Column:
-        items = frame["framed"]
+        items = frame[_FRAME]
         value = F.get(items, 0).dropFields(_MARKER)
         whole = (F.size(items) == 2) & F.get(items, 1)[_MARKER]
         # The typed reader flags wrong types and broken syntax alike. The few flagged texts are
@@ -49,7 +62,16 @@ def parse_object(text: Column, schema: StructType) -> Column:
         rechecked = _once(parse_variant(text), lambda document: _well_typed(value, schema, document, "$"))
         return F.when(frame["flawed"].isNotNull(), rechecked).when(whole, value)
 
-    return _once(F.from_json(_framed(text), frame_schema, _STRICT), unframe)
+    def parse(is_fragile: Column) -> Column:
+        def untagged(value: Column) -> Column:
+            # Inside a field's JSON text, a number's quotes are escaped.
+            plain = F.regexp_replace(F.to_json(value), rf'(?:\\")?{_OPENING}|{_CLOSING}(?:\\")?', "")
+            return F.when(is_fragile, F.from_json(plain, schema)).otherwise(value)
+
+        source = F.when(is_fragile, _tagged(text)).otherwise(text)
+        return _once(_once(F.from_json(_framed(source), frame_schema, _STRICT), unframe), untagged)
+
+    return _once(text.rlike(_MAY_HOLD_FRAGILE), parse)
 
 
 def parse_profile(text: Column) -> Column:
@@ -78,6 +100,13 @@ def first_result(body: Column) -> Column:
     return _once(parse_variant(body, "$.results[0]"), lambda value: F.when(~F.is_variant_null(value), value))
 
 
+def first_result_text(body: Column) -> Column:
+    """:func:`first_result` as one line of JSON, with every number as it was written."""
+    source = F.when(body.rlike(_MAY_HOLD_FRAGILE), _tagged(body)).otherwise(body)
+    written = F.to_json(first_result(source), {"ignoreNullFields": "false"})
+    return F.replace(F.replace(written, F.lit(f'"{_OPENING}')), F.lit(f'{_CLOSING}"'))
+
+
 def encode_message(value: Column) -> Column:
     """A struct or variant as one line of UTF-8 JSON that keeps its null fields."""
     return F.to_json(value, {"ignoreNullFields": "false"}).cast("binary")
@@ -92,7 +121,11 @@ def null_count(value: Column, kind: DataType) -> Column:
 
 
 def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"framed":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    return F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+
+
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, _UP_TO_FRAGILE, f'$1"{_OPENING}$2{_CLOSING}"')
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

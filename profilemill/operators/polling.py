@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.functions.json_text import encode_message, first_result, text_member
+from profilemill.functions.json_text import first_result, first_result_text, text_member
 from profilemill.operators.frames import with_pinned
 from profilemill.operators.skew import first_per_key, lookup_join
 from profilemill.session import configure, materialize
@@ -22,15 +22,15 @@ def filter_ok_responses(responses: DataFrame) -> DataFrame:
 def profile_messages(responses: DataFrame) -> DataFrame:
     """One message for each answer that holds a profile.
 
-    The message is the answer's first result alone, unknown keys included. It is identified by its
+    The message is the answer's first result alone, with its unknown keys and exact numbers. It is identified by its
     response, and counts as having arrived when it was requested.
     """
     configure(responses.sparkSession)
-    results = with_pinned(filter_ok_responses(responses), "result", first_result(F.col("body")))
+    results = with_pinned(filter_ok_responses(responses), "result", first_result_text(F.col("body")))
     return results.where(F.col("result").isNotNull()).select(
         F.col("response_id").alias("ingest_id"),
         F.col("requested_at").alias("arrival_ts"),
-        encode_message(F.col("result")).alias("value"),
+        F.col("result").cast("binary").alias("value"),
         "session_id",
     )
 
@@ -38,7 +38,7 @@ def profile_messages(responses: DataFrame) -> DataFrame:
 def accepted_profiles(responses: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
     """The :func:`profile_messages` that each session fetched before it used up its failures, once each."""
     stoppable = _with_session_stop(responses, _outcomes(responses), max_failures)
-    return profile_messages(stoppable.where(~_is_after_stop())).distinct()
+    return first_per_key(profile_messages(stoppable.where(~_is_after_stop())), ["ingest_id"], ["arrival_ts"])
 
 
 def session_totals(

@@ -92,6 +92,9 @@ TRICKY_PAYLOADS = [
         f"{{{_CONTACT}}}{{}}",
         f"{{{_CONTACT}}},{{}}",
         f'{{{_CONTACT}}}],"more":[1',
+        f'{{{_CONTACT}}},{{"end_of_framed_text":true}}]}} garbage',
+        f'{{{_CONTACT}}},{{"end_of_framed_text":true}}],"x":[1',
+        f'1],"framed":[{{{_CONTACT}}}',
         f"{{{_CONTACT},}}",
         f'{{{_CONTACT},"nat":NaN}}',
         f"{{{_CONTACT},'nat':'XA'}}",

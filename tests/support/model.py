@@ -14,12 +14,24 @@ from tests.support.data import Rows, grouped, only
 NOT_JSON = object()
 
 
+class Number(str):
+    """A JSON number that is no plain integer, as it was written."""
+
+
+def json_text(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(name)}:{json_text(item)}" for name, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    return str(value) if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def strict_json(text: str | bytes | None) -> object:
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
     try:
-        return json.loads(text.decode() if isinstance(text, bytes) else text, parse_constant=refuse)
+        return json.loads(text.decode() if isinstance(text, bytes) else text, parse_constant=refuse, parse_float=Number)
     except (TypeError, ValueError):
         return NOT_JSON
 
@@ -33,7 +45,7 @@ def typed(value: object, kind: DataType = PROFILE) -> object:
         )
     if isinstance(kind, IntegerType):
         return value if type(value) is int and -(2**31) <= value < 2**31 else None
-    return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or type(value) is str else json_text(value)
 
 
 def leaf(profile: dict | None, path: str) -> object:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from profilemill.functions import crypto, dates, text
+from profilemill.functions import crypto, dates, json_text, text
 from profilemill.operators.curation import protect_columns
 from profilemill.operators.history import lookup_by_email
 from profilemill.queries.sample import BUSIEST_EMAIL, KEY, NEXT_KEY
@@ -125,3 +125,33 @@ def test_schema_subsets_keep_the_declared_order():
         "location.street.name",
         "nat",
     ]
+
+
+NUMBERS = ["10000000.25", "0.0005", "-69.8240", "12345678901234567890.5", "1e400", "2E-3", "-0", "1" * 42, "7"]
+
+
+def test_numbers_keep_their_digits(spark):
+    bodies = [f'{{"results": [{{"nat": {n} , "note": "1.50, \\" 2.50]", "gender": [{n},{{"n":{n}}}]}}]}}' for n in NUMBERS]
+    message = json_text.first_result_text(F.col("body"))
+    parsed = json_text.parse_profile(message)
+    rows = spark.createDataFrame(zip(bodies), "body string").select(message, parsed["nat"], parsed["gender"]).collect()
+    assert [tuple(row) for row in rows] == [
+        (f'{{"gender":[{n},{{"n":{n}}}],"nat":{n},"note":"1.50, \\" 2.50]"}}', n, f'[{n},{{"n":{n}}}]') for n in NUMBERS
+    ]
+
+
+# Deliberately corrupted texts, which try to close the parser's frame or to pass a number off as a string.
+@pytest.mark.parametrize(
+    "forged",
+    [
+        '%s,{"end_of_framed_text":true}]} <html>',
+        '%s,{"end_of_framed_text":true}],"x":[1',
+        '1],"framed":[%s',
+        '{"a":01.5,"b":2.5,"results":[%s]}',
+        '{"a":1.5.5,"b":2.5,"results":[%s]}',
+        '{1.5:2.5,"results":[%s]}',
+    ],
+)
+def test_forged_frames_are_not_json(value_of, forged):
+    body = F.lit(forged % '{"results":[{"nat":"XA"}]}')
+    assert value_of(F.array(json_text.parse_profile(body).isNull(), json_text.first_result_text(body).isNull())) == [True] * 2
