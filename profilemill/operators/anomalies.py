@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from profilemill.functions.dates import calendar_age, decade, exact_age, parse_iso_timestamp
 from profilemill.functions.text import full_name, normalized
-from profilemill.operators.skew import lookup_join
+from profilemill.operators.skew import first_per_key, lookup_join
 from profilemill.schemas import PROFILE, leaves
 from profilemill.session import materialize
 
@@ -69,21 +69,28 @@ def fit_surprises(described: DataFrame) -> DataFrame:
 
 
 def rank_anomalies(described: DataFrame, surprises: DataFrame, rarity: float = RARITY) -> DataFrame:
-    """The records with a rare trait: ``score``, ``position`` (equal scores share one) and ``reasons``."""
-    rare = surprises.where(F.col("surprise") >= log(rarity)).select(*_TRAIT_KEY, "surprise")
-    findings = lookup_join(described.select("ingest_id", F.inline("traits")), rare, _TRAIT_KEY)
+    """Every record with its ``score``, whether it is ``flagged``, and its rare traits as ``reasons``.
+
+    Accounts are ranked and not records, so that a flood from one of them takes one place in the queue. The worst
+    record of each has a ``position``, which equal scores share; its other records have none.
+    """
+    traits = described.select("ingest_id", "account", F.inline("traits"))
+    findings = lookup_join(traits, surprises.select(*_TRAIT_KEY, "surprise"), _TRAIT_KEY, "left")
     # Whole tenths add up the same in any order, and leave few enough scores to rank them in one window.
-    tenths = F.round(F.col("surprise") * 10).cast("long")
-    strongest_first = F.sort_array(F.collect_list(F.struct(-tenths, "trait")))
+    tenths = F.coalesce(F.round(F.col("surprise") * 10).cast("long"), F.lit(0))
+    rare = F.collect_list(F.when(F.col("surprise") >= log(rarity), F.struct(-tenths, "trait")))
     scored = materialize(
-        findings.groupBy("ingest_id").agg(
-            F.sum(tenths).alias("tenths"), F.array_join(strongest_first["trait"], ", ").alias("reasons")
+        findings.groupBy("ingest_id", "account").agg(
+            F.sum(tenths).alias("tenths"), F.array_join(F.sort_array(rare)["trait"], ", ").alias("reasons")
         )
     )
+    worst = first_per_key(scored.drop("reasons"), ["account"], [F.desc("tenths"), "ingest_id"])
     ahead = F.sum("count").over(Window.orderBy(F.desc("tenths"))) - F.col("count")
-    positions = scored.groupBy("tenths").count().select("tenths", (ahead + 1).alias("position"))
-    ranked = lookup_join(scored, positions, ["tenths"])
-    return ranked.select("ingest_id", "position", (F.col("tenths") / 10).alias("score"), "reasons")
+    positions = worst.groupBy("tenths").count().select("tenths", (ahead + 1).alias("position"))
+    ranked = lookup_join(worst, materialize(positions), ["tenths"]).select("ingest_id", "position")
+    return scored.join(ranked, "ingest_id", "left").select(
+        "ingest_id", "position", (F.col("tenths") / 10).alias("score"), (F.col("reasons") != "").alias("flagged"), "reasons"
+    )
 
 
 def _account() -> Column:

@@ -1,21 +1,24 @@
 """User segments by birth year and registration year, learnt with k-means.
 
 People with the same two years are the same point. Spark reduces any number of them to a histogram
-over pairs of years, whose size is set by the calendar, and the centres are fitted to that.
+over pairs of years and runs each step on that, so only the centres reach the driver.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from profilemill.functions.dates import utc_year
 from profilemill.operators.history import current_profiles
 from profilemill.schemas import DOUBLE, INT, record
+from profilemill.session import cached
 
 SEGMENTS = 4
 _AXES = ("birth_year", "registration_year")
-_MAX_STEPS = 1000
+
+Point = tuple[float, ...]
 
 # One row per segment. A scale is one over the year's standard deviation, or zero for a constant year.
 SEGMENT_MODEL = record(
@@ -35,11 +38,10 @@ def years_of_people(history: DataFrame) -> DataFrame:
 
 def fit_segments(people: DataFrame) -> DataFrame:
     """The :data:`SEGMENT_MODEL` of :func:`years_of_people`. The same people always give the same model."""
-    cells = np.array(sorted(people.groupBy(*_AXES).count().collect()), dtype=float).reshape(-1, 3)
-    points, weights = cells[:, :2], cells[:, 2]
-    centres, scales = _k_means(points, weights) if len(points) else (points, np.zeros(2))
-    columns = [np.arange(len(centres), dtype="int32"), *centres.T, *np.broadcast_to(scales, centres.shape).T]
-    return people.sparkSession.createDataFrame(pa.table(columns, names=SEGMENT_MODEL.names), SEGMENT_MODEL)
+    with cached(people.groupBy(*_AXES).agg(F.count("*").alias("people"))) as cells:
+        centres, scales = ([], ()) if cells.isEmpty() else _k_means(cells)
+    rows = [F.struct(*map(F.lit, (number, *centre, *scales))) for number, centre in enumerate(centres)]
+    return people.sparkSession.range(1).select(F.inline(F.array(*rows).cast(ArrayType(SEGMENT_MODEL))))
 
 
 def assign_segments(people: DataFrame, model: DataFrame) -> DataFrame:
@@ -54,26 +56,40 @@ def assign_segments(people: DataFrame, model: DataFrame) -> DataFrame:
     return people.withColumn("nearest", nearest).select(*people.columns, *(f"nearest.{name}" for name in outputs))
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and scales, by Lloyd's steps from the four quadrants around the mean.
+def _k_means(cells: DataFrame) -> tuple[list[Point], Point]:
+    """Centres and scales, by Lloyd's steps from the four quadrants around the mean until the centres repeat.
 
     No step raises the sum of squares, so the result is at least as tight as those quadrants.
     """
-    mean = np.average(points, axis=0, weights=weights)
-    deviation = np.sqrt(np.average((points - mean) ** 2, axis=0, weights=weights))
-    scales = np.divide(1, deviation, out=np.zeros(2), where=np.ptp(points, axis=0) > 0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return (((points[:, None] - centres) * scales) ** 2).sum(axis=2)
-
-    labels = (points > mean) @ [2, 1]
-    for _ in range(_MAX_STEPS):
-        members = [labels == label for label in np.unique(labels)]
-        centres = np.array([np.average(points[member], axis=0, weights=weights[member]) for member in members])
+    years, weight = [F.col(axis) for axis in _AXES], F.col("people")
+
+    def means(label: Column, values: Sequence[Column]) -> list[Point]:
+        """The sums are of integers, so they do not depend on the order of the rows."""
+        sums = cells.groupBy(label.alias("label")).agg(*(F.sum(value * weight) / F.sum(weight) for value in values))
+        return [tuple(row[1:]) for row in sorted(sums.collect())]
+
+    def nearest(centres: list[Point]) -> Column:
+        def distance(centre: Point) -> Column:
+            across, along = ((year - at) * scale for year, at, scale in zip(years, centre, scales))
+            return across * across + along * along
+
+        return F.array_min(F.array(*(F.struct(distance(at).alias("distance"), F.lit(n).alias("segment")) for n, at in enumerate(centres))))
+
+    (moments,) = means(F.lit(0), [*years, *(year.cast("long") * year for year in years)])
+    mean = moments[: len(_AXES)]
+    variances = (square - at * at for at, square in zip(mean, moments[len(_AXES) :]))
+    scales = tuple(variance**-0.5 if variance > 0 else 0.0 for variance in variances)
+    wanted = min(SEGMENTS, cells.count())
+
+    label = 2 * (years[0] > mean[0]).cast("int") + (years[1] > mean[1]).cast("int")
+    seen = []
+    while True:
+        centres = means(label, years)
         # A segment that is empty restarts at the point that the others serve worst.
-        while len(centres) < min(SEGMENTS, len(points)):
-            centres = np.vstack([centres, points[(distances(centres).min(axis=1) * weights).argmax()]])
-        previous, labels = labels, distances(centres).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-    return centres, scales
+        while len(centres) < wanted:
+            worst = cells.agg(F.max(F.struct(nearest(centres)["distance"] * weight, *years))).first()[0]
+            centres.append(tuple(map(float, worst[1:])))
+        if centres in seen:
+            return centres, scales
+        seen.append(centres)
+        label = nearest(centres)["segment"]

@@ -52,7 +52,7 @@ def predict_nationality(analytics: DataFrame, train_before: datetime, target: st
 
 
 def review_archive(archive: DataFrame, target: str) -> DataFrame:
-    """Store what ordinary records look like and the ranked list of those that stand out. Return the list."""
+    """Store what ordinary records look like and how far each record stands out. Return the latter."""
     described = materialize(anomalies.describe_records(archive))
     surprises = write_report(anomalies.fit_surprises(described), f"{target}/trait_surprises")
     return write_report(anomalies.rank_anomalies(described, surprises), f"{target}/review_queue")

@@ -50,5 +50,5 @@ def predict_missing_nationality(
 
 
 def flag_anomalous_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived records that look fake or corrupted, ranked, each with its reasons."""
+    """How fake or corrupted each archived record looks, with the reasons, and the accounts ranked by that."""
     return insights.review_archive(read_table(spark, data_dir, "raw_profiles"), work_folder(spark, "anomalies"))

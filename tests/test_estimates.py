@@ -249,14 +249,20 @@ def test_planted_fakes_are_flagged_with_their_reasons_and_ordinary_profiles_are_
         insights.review_archive(frame(spark, ordinary + planted + flood + [worst] * 2, ARCHIVE), str(tmp_path))
     )
 
-    flagged = {row["ingest_id"]: row for row in queue}
-    assert sorted(row["ingest_id"] for row in queue) == [row["ingest_id"] for row in [*planted, *flood, worst]]
-    assert all(trait in flagged[row["ingest_id"]]["reasons"].split(", ") for trait, row in zip(fakes, planted))
-    assert flagged[3000]["position"] == 1
-    assert all(row["position"] == 1 + sum(other["score"] > row["score"] for other in queue) for row in queue)
-
-
-def test_the_review_queue_names_each_record_once(spark, data):
-    queue = [row["ingest_id"] for row in rows_of(queries.flag_anomalous_profiles(spark, data.path))]
-    assert len(queue) == len(set(queue))
-    assert set(queue) <= {row["ingest_id"] for row in data["raw_profiles"]}
+    records = {row["ingest_id"]: row for row in queue}
+    flagged = sorted(row["ingest_id"] for row in queue if row["flagged"])
+    assert flagged == [row["ingest_id"] for row in [*planted, *flood, worst]]
+    assert all(trait in records[row["ingest_id"]]["reasons"].split(", ") for trait, row in zip(fakes, planted))
+    assert records[3000]["position"] == 1
+    ranked = [row for row in queue if row["position"]]
+    assert len(ranked) == len(ordinary) + len(planted) + 2
+    assert all(row["position"] == 1 + sum(other["score"] > row["score"] for other in ranked) for row in ranked)
+
+
+def test_every_record_is_scored_once_and_every_account_ranked_once(spark, data):
+    queue = rows_of(queries.flag_anomalous_profiles(spark, data.path))
+    accounts = {row["ingest_id"]: model.normalized(row["email"]) or row["ingest_id"] for row in data["raw_profiles"]}
+    assert sorted(row["ingest_id"] for row in queue) == sorted(accounts)
+    ranked = [accounts[row["ingest_id"]] for row in queue if row["position"]]
+    assert len(ranked) == len(set(ranked)) == len(set(accounts.values()))
+    assert not queue or max(row["score"] for row in queue) > 0
