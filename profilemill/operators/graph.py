@@ -30,10 +30,14 @@ def hops_from(groups: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node`` that ``starts`` lead to: its least number of ``hops``, and the least ``origin`` that near.
 
     ``starts`` has one row per ``node`` with its ``origin``. The search takes one step per hop, until a
-    step finds nothing new.
+    step finds nothing new. Those steps read only the components that hold a start.
     """
-    memberships = materialize(groups.select(F.explode("members").alias("node"), "members"))
-    levels = [materialize(starts.select("node", "origin"))]
+    groups, levels = materialize(groups), [materialize(starts.select("node", "origin"))]
+    components = connected_components(groups)
+    started = components.join(levels[0], "node", "left_semi").select("root").distinct()
+    reachable = lookup_join(components, materialize(started), ["root"], "left_semi").select("node")
+    everyone = groups.select(F.explode("members").alias("node"), "members")
+    memberships = materialize(everyone.join(reachable, "node", "left_semi"))
     while not levels[-1].isEmpty():
         touched = lookup_join(memberships, levels[-1], ["node"]).select(F.explode("members").alias("node"), "origin")
         # Links go both ways, so a neighbour that is not new lies in one of the last two levels.

@@ -69,18 +69,12 @@ def history_as_of(history: DataFrame, instant: datetime) -> DataFrame:
 
 def validity_periods(history: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
     """One row per run of consecutive versions with the same content, valid until the next run starts."""
-    versions = _versions(history, heavy_rows)
-    content = F.struct(*CONTENT)
-    compared = versions.with_position(versions.with_previous(versions.rows, "before", content), "place")
-    starts = compared.where(~content.eqNullSafe(F.col("before")))
-    number = F.col("place.number")
-    periods = versions.with_next(starts, "next", F.struct(_inserted(), number))
-    return periods.select(
+    return _versions(history, heavy_rows).runs(F.struct(*CONTENT)).select(
         "email",
         _inserted().alias("valid_from"),
-        F.col("next.insertion_timestamp").alias("valid_to"),
-        F.col("next").isNull().alias("is_current"),
-        (F.coalesce("next.number", F.col("place.total") + 1) - number).alias("version_count"),
+        F.col("next_run").alias("valid_to"),
+        F.col("next_run").isNull().alias("is_current"),
+        F.col("run_length").alias("version_count"),
         "ingest_id",
         *CONTENT,
     )

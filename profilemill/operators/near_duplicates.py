@@ -6,18 +6,21 @@ name into chunks: two edits spoil at most two of them, so a similar name holds a
 in nearly the same places. A name's signatures are what is left of it for each choice of two chunks.
 
 Three chunks give few signatures and suffice for most names. Names that meet in a crowded signature
-try again with twice the chunks, which leaves less out and so tells them apart. Every pair is found at
-some level, so nothing is capped.
+try again with twice the chunks, which leaves less out and so tells them apart. Names that truly
+are alike stay together, so this ends once a level no longer halves the work, and the crowded signatures
+are measured in tiles. Every pair is found at some level, so nothing is capped.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.dates import parse_iso_timestamp, utc_date
 from profilemill.functions.text import full_name, normalized
-from profilemill.operators.frames import union_all
-from profilemill.operators.skew import first_per_key, lookup_join
-from profilemill.session import materialize, shuffle_partitions
+from profilemill.operators.frames import union_all, with_pinned
+from profilemill.operators.skew import first_per_key, lookup_join, tiled_join
+from profilemill.session import Scratch, materialize, shuffle_partitions
 
 MAX_EDITS = 2
 # Up to this many names under one signature, measuring them is cheaper than another level.
@@ -32,18 +35,17 @@ _ALIGNMENTS = [(0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
 
 def near_duplicate_profiles(archive: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFrame:
     """The pairs of accounts, by the ingest_ids of their newest records, and the edits between their names."""
-    accounts = materialize(_accounts(archive))
-    names = accounts.groupBy(*_NAME_KEY).count()
-    shared = names.where(F.col("count") > 1).select(
-        *_NAME_KEY, F.col("name").alias("other_name"), F.lit(0).alias("distance")
-    )
-    name_pairs = materialize(_similar_names(names.select(*_NAME_KEY), crowded_names).unionByName(shared))
-
-    others = accounts.select(
-        "nat", "birth_day", F.col("name").alias("other_name"), F.col("ingest_id").alias("other_id")
-    )
-    one_side = lookup_join(accounts, name_pairs, _NAME_KEY)
-    pairs = lookup_join(one_side, others, ["nat", "birth_day", "other_name"])
+    # The names are clear text, so the copies that hold them are removed before the job returns.
+    with Scratch(archive.sparkSession) as scratch:
+        accounts = scratch.keep(_accounts(archive))
+        names = scratch.keep(accounts.groupBy(*_NAME_KEY).agg(F.min("ingest_id").alias("name_id"), F.count("*").alias("count")))
+        shared = names.where(F.col("count") > 1).select("name_id", F.col("name_id").alias("other_name_id"), F.lit(0).alias("distance"))
+        name_pairs = scratch.keep(_similar_names(names.drop("count"), crowded_names, scratch).unionByName(shared))
+        holders = materialize(lookup_join(accounts, names, _NAME_KEY).select("ingest_id", "name_id"))
+        one_side = materialize(tiled_join(holders, name_pairs, ["name_id"]).drop("name_id"))
+
+    others = holders.select(F.col("ingest_id").alias("other_id"), F.col("name_id").alias("other_name_id"))
+    pairs = tiled_join(one_side, others, ["other_name_id"])
     return pairs.where((F.col("distance") > 0) | (F.col("ingest_id") < F.col("other_id"))).select(
         F.least("ingest_id", "other_id").alias("left_id"),
         F.greatest("ingest_id", "other_id").alias("right_id"),
@@ -65,20 +67,22 @@ def _accounts(archive: DataFrame) -> DataFrame:
     return newest.dropna(subset=_NAME_KEY).select("ingest_id", *_NAME_KEY)
 
 
-def _similar_names(names: DataFrame, crowded_names: int) -> DataFrame:
-    """Each pair of different, similar names of one block, once."""
+def _similar_names(names: DataFrame, crowded_names: int, scratch: Scratch) -> DataFrame:
+    """The ids of each pair of different, similar names of one block, once, with their ``distance``."""
     tasks = shuffle_partitions(names.sparkSession)
-    found, chunks = [], MAX_EDITS + 1
+    found, chunks, unsettled, unsettled_work = [], MAX_EDITS + 1, None, float("inf")
     while True:
         # Each name turns into many rows, so the names are spread wider than their size alone would ask for.
-        signed = _signatures(names.repartition(tasks, *_NAME_KEY), chunks)
-        # Once chunks are single characters, the names under one signature are as alike as real pairs are.
-        sizes = signed.where(F.col("length") > chunks).groupBy("signature").count()
-        crowded = materialize(sizes.where(F.col("count") > crowded_names).select("signature"))
-        if crowded.isEmpty():
-            return union_all([*found, _verified(signed)]).distinct()
-        found.append(_verified(lookup_join(signed, crowded, ["signature"], "left_anti")))
-        names = materialize(lookup_join(signed, crowded, ["signature"], "left_semi").select(*_NAME_KEY).distinct())
+        signed = _signatures(names.repartition(tasks, "name_id"), chunks)
+        crowded = scratch.keep(signed.groupBy("signature").count().where(F.col("count") > crowded_names))
+        work = crowded.agg(F.sum(F.pow("count", 2))).first()[0]
+        if not work:
+            return union_all([*found, _verified(signed, _merge_join)]).distinct()
+        if work > unsettled_work / 2:
+            return union_all([*found, _verified(unsettled, tiled_join)]).distinct()
+        found.append(_verified(lookup_join(signed, crowded, ["signature"], "left_anti"), _merge_join))
+        unsettled, unsettled_work = scratch.keep(lookup_join(signed, crowded, ["signature"], "left_semi")), work
+        names = unsettled.select("name_id", *_NAME_KEY).distinct()
         chunks *= 2
 
 
@@ -99,7 +103,7 @@ def _signatures(names: DataFrame, chunks: int) -> DataFrame:
 
     listed = F.array(*(F.struct(F.lit(by).alias("longer"), F.lit(shift).alias("moved")) for by, shift in _ALIGNMENTS))
     choices = (
-        names.select(*_NAME_KEY, F.inline(listed))
+        names.select("name_id", *_NAME_KEY, F.inline(listed))
         .where(length > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), pieces - 2)))
         .withColumn("second", F.explode(F.sequence(first + 1, pieces - 1)))
@@ -111,15 +115,20 @@ def _signatures(names: DataFrame, chunks: int) -> DataFrame:
     tail = between(boundary(second + 1) + longer, F.length("name"))
     signature = F.xxhash64("nat", "birth_day", length, first, second, head, middle, tail)
     own = (longer == 0) & (moved == 0)
-    return choices.select(signature.alias("signature"), length.alias("length"), own.alias("own"), *_NAME_KEY)
+    return choices.select(signature.alias("signature"), length.alias("length"), own.alias("own"), "name_id", *_NAME_KEY)
+
+
+def _merge_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Spark takes the signatures to be as few as the names, and would otherwise broadcast them."""
+    return left.join(right.hint("merge"), key)
 
 
-def _verified(signed: DataFrame) -> DataFrame:
+def _verified(signed: DataFrame, join: Callable[[DataFrame, DataFrame, list[str]], DataFrame]) -> DataFrame:
     """The names that share a signature and a block and are within the edit distance, the longer one first."""
     block, name, other = ["signature", "nat", "birth_day"], F.col("name"), F.col("other_name")
-    owners = signed.where("own").select(*block, name.alias("other_name"))
-    # Spark takes the signatures to be as few as the names, and would otherwise broadcast them.
-    candidates = signed.join(owners.hint("merge"), block)
-    one_way = candidates.where((F.length(name) > F.col("length")) | (name > other))
-    measured = one_way.select(*_NAME_KEY, other, F.levenshtein(name, other, MAX_EDITS).alias("distance"))
-    return measured.where(F.col("distance") > 0)
+    owners = signed.where("own").select(*block, name.alias("other_name"), F.col("name_id").alias("other_name_id"))
+    sought = signed.withColumn("is_longer", F.length(name) > F.col("length"))
+    one_way = join(sought, owners, block).where(F.col("is_longer") | (F.col("name_id") > F.col("other_name_id")))
+    measured = one_way.select("name_id", "other_name_id", F.levenshtein(name, other, MAX_EDITS).alias("distance"))
+    # The filter is not pushed into the join, where the distance would be computed a second time.
+    return with_pinned(measured, "distance", F.col("distance")).where(F.col("distance") > 0)

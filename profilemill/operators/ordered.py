@@ -35,11 +35,54 @@ class KeyOrder:
         last = F.max_by(value, self._order)
         return self._stitch(rows, name, local, last, lambda edge, slices: F.lag(edge).over(slices), F.coalesce)
 
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the row after's ``value``, which must never be null itself."""
-        local = F.lead(value).over(self._slice)
-        first = F.min_by(value, self._order)
-        return self._stitch(rows, name, local, first, lambda edge, slices: F.lead(edge).over(slices), F.coalesce)
+    def runs(self, value: Column) -> DataFrame:
+        """The first row of each run of rows with an equal ``value``, which must never be null itself.
+
+        Each gets the ``run_length``, and as ``next_run`` the ``order`` at which the key's next run starts. What a
+        slice needs from all others comes in one summary row, so the rows are read twice at most.
+        """
+        whole = self._slice.rowsBetween(*_WHOLE)
+        placed = self.rows.withColumns(
+            {
+                "_changed": ~value.eqNullSafe(F.lag(value).over(self._slice)),
+                "_start": F.struct(F.col(self._order).alias("at"), F.row_number().over(self._slice).cast("long").alias("number")),
+                "_total": F.count("*").over(whole),
+                "_last": F.last(value).over(whole),
+            }
+        )
+        starts = placed.where("_changed").withColumn("_next", F.lead("_start").over(self._slice))
+        if self._heavy is not None:
+            starts = self._across_slices(starts, value)
+        length = F.coalesce("_next.number", F.col("_total") + 1) - F.col("_start.number")
+        return starts.select(*self.rows.drop(_SLICE).columns, length.alias("run_length"), F.col("_next.at").alias("next_run"))
+
+    def _across_slices(self, starts: DataFrame, value: Column) -> DataFrame:
+        """Drop the starts that only continue the slice before, and number the others within their whole key."""
+        slices = Window.partitionBy(self._key).orderBy(_SLICE)
+        is_first = F.col("_start.number") == 1
+
+        def shifted(name: str) -> Column:
+            return F.col(name).withField("number", F.col(f"{name}.number") + F.coalesce("_before", F.lit(0)))
+
+        summary = starts.where(self._heavy & is_first).withColumns(
+            {
+                "_continues": value.eqNullSafe(F.lag("_last").over(slices)),
+                "_before": F.sum("_total").over(slices.rowsBetween(*_EARLIER)),
+                "_key_total": F.sum("_total").over(slices.rowsBetween(*_WHOLE)),
+            }
+        )
+        first_real = F.when(F.col("_continues"), shifted("_next")).otherwise(shifted("_start"))
+        later = F.last(first_real, True).over(Window.partitionBy(self._key).orderBy(F.desc(_SLICE)).rowsBetween(*_EARLIER))
+        carried = summary.select(self._key, _SLICE, "_continues", "_before", "_key_total", later.alias("_later"))
+
+        joined = starts.join(carried, [self._key, _SLICE], "left").where(~(is_first & F.col("_continues").eqNullSafe(True)))
+        return joined.withColumns(
+            {
+                "_start": shifted("_start"),
+                "_next": F.coalesce(shifted("_next"), "_later"),
+                "_total": F.coalesce("_key_total", "_total"),
+            }
+        )
 
     def with_earlier_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest ``value`` among the rows with a strictly lower, integral ``order``."""

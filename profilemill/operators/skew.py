@@ -10,6 +10,7 @@ from profilemill.session import shuffle_partitions
 
 HEAVY_KEY_ROWS = 10_000
 _MAX_HEAVY_KEYS = 4096
+_TILE_ROWS = 256
 
 
 def first_per_key(
@@ -60,6 +61,26 @@ def lookup_join(
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = _TILE_ROWS) -> DataFrame:
+    """An inner join whose keys may have many rows on both sides, spread by the size of its output.
+
+    Each side of a key is dealt into bands of about ``tile_rows``, and every two bands meet in a tile of their own.
+    Both sides are read twice, so they should be cheap to compute.
+    """
+    key = list(key)
+    sides = {"_left": left, "_right": right}
+    bands = [rows.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_bands")) for side, rows in sides.items()]
+    grid = bands[0].join(bands[1], key)
+    tiled = []
+    for (side, rows), other in zip(sides.items(), reversed(sides)):
+        own_band = F.pmod(F.xxhash64(*rows.columns), F.col(f"{side}_bands"))
+        every_band = F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1))
+        dealt = lookup_join(rows, grid, key).select(*rows.columns, own_band.alias(side), every_band.alias(other))
+        # Adaptive execution would merge the partitions by the size of their input, which says nothing here.
+        tiled.append(dealt.repartition(shuffle_partitions(rows.sparkSession), *key, *sides))
+    return tiled[0].join(tiled[1].hint("merge"), [*key, *sides]).drop(*sides)
+
+
 def _is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the size of ``rows`` is within its broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -145,3 +145,30 @@ def test_no_similar_pair_is_missed_in_a_crowded_block(spark, crowded_names):
     ]
     found = near_duplicate_profiles(frame(spark, archive, ARCHIVE), crowded_names)
     assert_same_rows(found, expected.near_duplicates_among(archive))
+
+
+def accounts_named(spark, last_names):
+    records = [
+        {"ingest_id": number, "arrival_ts": START}
+        | profile(email=f"{number}@example.com", name={"title": None, "first": "A", "last": last})
+        for number, last in enumerate(last_names)
+    ]
+    return frame(spark, records, ARCHIVE)
+
+
+def test_long_names_that_truly_are_alike_are_not_refined_without_end(spark):
+    names = ["x" * 1500 + chr(0x4E00 + number) + "y" * 1500 for number in range(300)]
+    found = near_duplicate_profiles(accounts_named(spark, names))
+    assert found.groupBy("distance").count().collect() == [(1, 300 * 299 // 2)]
+
+
+def test_the_pairs_of_one_name_are_spread_over_many_tasks(spark):
+    pairs = near_duplicate_profiles(accounts_named(spark, ["Stone"] * 5000))
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 * 4999 // 2
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_validity_periods_of_a_heavy_key_scan_the_history_twice(spark, awkward_data):
+    periods = history.validity_periods(read_table(spark, awkward_data.path, "profile_history"), heavy_rows=15)
+    assert periods._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
