@@ -9,14 +9,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profilemill.plans import dashboard, loading, privacy, producer, upkeep
+from profilemill.operators import consistency
+from profilemill.operators.history import filter_by_insertion_time, lookup_by_email
+from profilemill.plans import dashboard, databases, loading, privacy, producer, upkeep
 from profilemill.queries.listing import named_queries
-from profilemill.schemas import ANALYTICS, ARCHIVE, HISTORY, HISTORY_KEY, RESPONSE, TICKET
+from profilemill.schemas import ARCHIVE, RESPONSE, TICKET
 from profilemill.session import build_session
 from profilemill.sources.api import HttpTransport, RetryPolicy, plan_requests, stream_requests
-from profilemill.sources.connectors import cassandra_history, is_mongodb, mongodb_analytics, scan_analytics
+from profilemill.sources.connectors import Connector, cassandra_history, mongodb_analytics, open_connector, scan_analytics, scan_history
+from profilemill.sources.files import Folder
 from profilemill.sources.stores import Stores
-from profilemill.sources.tables import read_rows, write_export
+from profilemill.sources.tables import no_rows, read_rows, write_export
 from profilemill.sources.topics import open_topic, read_profile_stream
 from profilemill.streaming import people, reports, sessions
 from profilemill.streaming.consumer import Consumer, SuppressingConsumer
@@ -61,22 +64,28 @@ _OPTIONS: dict[str, dict] = {
     "cassandra": {"help": "KEYSPACE.TABLE that receives a copy of the history"},
     "cutoff": {"type": _instant, "help": "ISO instant, UTC unless it says otherwise"},
     "data": {"help": "folder with the input tables"},
+    "email": {"help": "an email, exactly as it was typed"},
+    "end": {"type": _instant, "help": "ISO instant before which rows were inserted"},
     "every": {"type": _seconds, "help": "keep running with a batch every so many seconds; else stop when caught up"},
     "export": {"help": "folder that export-access wrote"},
+    "failure_budget": {"type": int, "help": "number of failed attempts after which polling ends"},
     "files": {"help": "folder of JSON Lines files"},
     "first_request": {"type": int, "help": "number of the first request; continue where the last run ended"},
-    "history": {"help": "history rows: a table of this library, or plain Parquet"},
+    "history": {"help": "history rows: a table of this library, plain Parquet, or cassandra://KEYSPACE.TABLE"},
     "key": {"type": _key, "metavar": "FILE", "help": "file that holds the AES key in hexadecimal"},
     "mongodb": {"help": "mongodb://HOST/DATABASE.COLLECTION that receives a copy of the analytics store"},
     "monitor": {"choices": list(_MONITORS), "help": "what to keep track of"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the list command"},
     "namespace": {"help": "catalog namespace in which the stores are kept"},
     "new_key": {"type": _key, "metavar": "FILE", "help": "file that holds the next AES key in hexadecimal"},
+    "reports": {"help": "where reports go: a folder, mongodb://HOST/DATABASE or cassandra://KEYSPACE"},
     "requests": {"type": int, "help": "number of profiles to fetch; for produce, in each batch"},
     "responses": {"help": "log of the API's answers: a table of this library, or plain Parquet"},
     "run_id": {"help": "name of this run; a restart under the same name skips what is done"},
+    "staging": {"help": "shared folder in which both stores are worked out before they are written back"},
+    "start": {"type": _instant, "help": "ISO instant from which on rows were inserted"},
     "stores": {"help": "folder of the history, analytics and rejects tables"},
-    "target": {"help": "folder to write to"},
+    "target": {"help": "folder to write to; for dashboard, also a database as in --reports"},
     "ticket": {"type": int, "help": "ticket_id of the subject"},
     "tickets": {"help": "people's requests: a table of this library, or plain Parquet"},
     "timeout": {"type": float, "help": "seconds to wait for an answer"},
@@ -104,9 +113,11 @@ def _produce(
     timeout: float = 10,
     wait: float = RetryPolicy.wait_seconds,
     every: timedelta | None = None,
+    failure_budget: int | None = None,
 ) -> None:
     """Fetch profiles from the API in batches, log the answers in the target, and send the profiles to the topic."""
-    job = Producer(spark, target, HttpTransport(url, timeout), open_topic(spark, topic), RetryPolicy(wait_seconds=wait))
+    policy = RetryPolicy(wait_seconds=wait, failure_budget=failure_budget)
+    job = Producer(spark, target, HttpTransport(url, timeout), open_topic(spark, topic), policy, _source(spark, target))
     job.start(stream_requests(spark, requests, workers), every).awaitTermination()
 
 
@@ -136,13 +147,13 @@ def _settle(spark: SparkSession, responses: str, target: str) -> None:
 @_command("publish")
 def _publish(spark: SparkSession, responses: str, topic: str) -> None:
     """Send the profiles in a log of answers to the topic, up to the seventh failure of each polling session."""
-    producer.publish_profiles(read_rows(spark, responses, RESPONSE), open_topic(spark, topic))
+    producer.publish_profiles(read_rows(spark, responses, RESPONSE), open_topic(spark, topic), _source(spark, responses))
 
 
 @_command("replay")
 def _replay(spark: SparkSession, archive: str, topic: str) -> None:
     """Send archived profiles to the topic."""
-    producer.replay_archive(read_rows(spark, archive, ARCHIVE), open_topic(spark, topic))
+    producer.replay_archive(read_rows(spark, archive, ARCHIVE), open_topic(spark, topic), _source(spark, archive))
 
 
 @_command("consume")
@@ -177,7 +188,8 @@ def _chain(
 ) -> None:
     """Publish, consume and refresh the dashboard, one after the other."""
     answers = read_rows(spark, responses, RESPONSE)
-    dashboard.run_chain(answers, open_topic(spark, topic), Stores(spark, stores, namespace), key, target)
+    target_stores = Stores(spark, stores, namespace)
+    dashboard.run_chain(answers, open_topic(spark, topic), target_stores, key, target, _source(spark, responses))
 
 
 @_command("adopt")
@@ -261,6 +273,62 @@ def _compact(spark: SparkSession, stores: str, namespace: str | None = None) ->
     upkeep.compact_stores(Stores(spark, stores, namespace))
 
 
+@_command("upkeep")
+def _upkeep(
+    spark: SparkSession,
+    history: str,
+    analytics: str,
+    reports: str,
+    tickets: str,
+    key: bytes,
+    cutoff: datetime,
+    as_of: date,
+    staging: str,
+) -> None:
+    """Erase, purge, dedupe, repair and refresh ages in both databases, and redo the dashboard's reports there."""
+    stores = databases.Databases(_existing(spark, history), _existing(spark, analytics), open_connector(reports))
+    databases.run_upkeep(stores, read_rows(spark, tickets, TICKET), key, cutoff, as_of, staging)
+
+
+@_command("reconcile")
+def _reconcile(spark: SparkSession, history: str, analytics: str, target: str | None = None) -> None:
+    """List the messages on which the two stores disagree."""
+    checked = consistency.reconcile_stores(_history(spark, history), _analytics(spark, analytics))
+    _output(checked.where(~checked["expected"]), target)
+
+
+@_command("lookup")
+def _lookup(
+    spark: SparkSession,
+    history: str,
+    email: str | None = None,
+    key: bytes | None = None,
+    start: datetime = datetime(1, 1, 2, tzinfo=UTC),
+    end: datetime = datetime(9999, 12, 30, tzinfo=UTC),
+    target: str | None = None,
+) -> None:
+    """Find the history rows of one email, of a range of insertion times, or of both."""
+    if email is not None and key is None:
+        raise SystemExit("looking up an email needs --key")
+    rows = filter_by_insertion_time(_history(spark, history), start, end)
+    _output(rows if email is None else lookup_by_email(rows, email, key), target)
+
+
+@_command("renew")
+def _renew(
+    spark: SparkSession,
+    stores: str,
+    key: bytes,
+    target: str,
+    tickets: str | None = None,
+    new_key: bytes | None = None,
+    namespace: str | None = None,
+) -> None:
+    """Erase people from a paused consumer's stores, change their key, or both. The consumer resumes on the target."""
+    asked = read_rows(spark, tickets, TICKET) if tickets else no_rows(spark, TICKET)
+    privacy.renew_stores(Stores(spark, stores), asked, key, new_key or key, Stores(spark, target, namespace))
+
+
 @_command("export-access")
 def _export_access(spark: SparkSession, tickets: str, history: str, key: bytes, target: str) -> None:
     """Export the stored versions of everyone who asked for access, in clear text."""
@@ -284,7 +352,7 @@ def _erase(
     target: str,
     namespace: str | None = None,
 ) -> None:
-    """Write new stores and a new archive without the people who asked for erasure."""
+    """Copy a history, documents and an archive without the people who asked for erasure. For live stores, see renew."""
     tables = _history(spark, history), _analytics(spark, analytics), read_rows(spark, archive, ARCHIVE)
     privacy.erase_subjects(read_rows(spark, tickets, TICKET), *tables, key, Stores(spark, target, namespace))
 
@@ -300,21 +368,28 @@ def _rotate_key(
     run_id: str,
     namespace: str | None = None,
 ) -> None:
-    """Write new stores under a new key."""
+    """Copy a history and documents under a new key. For live stores, see renew."""
     tables = _history(spark, history), _analytics(spark, analytics)
     privacy.rotate_stores(*tables, key, new_key, Stores(spark, target, namespace), run_id)
 
 
 @_command("query")
-def _query(spark: SparkSession, name: str, data: str, key: bytes | None = None, target: str | None = None) -> None:
+def _query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    key: bytes | None = None,
+    new_key: bytes | None = None,
+    target: str | None = None,
+) -> None:
     """Run a named query over a data folder. Write its result as Parquet, or else show its first rows."""
     query = named_queries()[name]
-    takes_key = "key" in inspect.signature(query).parameters
-    result = query(spark, data, key=key) if key and takes_key else query(spark, data)
-    if target:
-        write_export(result, target)
-    else:
-        result.show()
+    # A query's own default is the public key of the sample data, which must never meet real data.
+    given = {"key": ("--key", key), "old_key": ("--key", key), "new_key": ("--new-key", new_key)}
+    needed = {parameter: given[parameter] for parameter in inspect.signature(query).parameters if parameter in given}
+    if missing := [option for option, value in needed.values() if value is None]:
+        raise SystemExit(f"the query {name} needs {' and '.join(missing)}")
+    _output(query(spark, data, **{parameter: value for parameter, (_, value) in needed.items()}), target)
 
 
 @_command("list")
@@ -324,14 +399,31 @@ def _list() -> None:
         print(f"{name:<28} {inspect.getdoc(query)}")
 
 
-def _history(spark: SparkSession, path: str) -> DataFrame:
-    return read_rows(spark, path, HISTORY, HISTORY_KEY)
+def _history(spark: SparkSession, address: str) -> DataFrame:
+    return scan_history(spark, _existing(spark, address))
 
 
 def _analytics(spark: SparkSession, address: str) -> DataFrame:
-    if is_mongodb(address):
-        return scan_analytics(spark, mongodb_analytics(address))
-    return read_rows(spark, address, ANALYTICS)
+    return scan_analytics(spark, _existing(spark, address))
+
+
+def _existing(spark: SparkSession, address: str) -> Connector:
+    connector = open_connector(address)
+    if "path" in connector.options and not Folder(spark, address).exists():
+        raise SystemExit(f"there is nothing at {address}")
+    return connector
+
+
+def _source(spark: SparkSession, path: str) -> str:
+    """A source of messages is named by its full address, however that was spelled."""
+    return Folder(spark, path).address()
+
+
+def _output(rows: DataFrame, target: str | None) -> None:
+    if target:
+        write_export(rows, target)
+    else:
+        rows.show()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -68,7 +68,13 @@ def encryptor(key: bytes, randomized: bool = False) -> Callable[[Column], Column
     return lambda value: cipher(value, key)
 
 
-def _key_literal(key: bytes) -> Column:
+def check_key(key: bytes | None) -> None:
+    if key is None:
+        raise ValueError("an AES key is needed")
     if len(key) not in _KEY_BYTES:
         raise ValueError(f"an AES key has 16, 24 or 32 bytes, not {len(key)}")
+
+
+def _key_literal(key: bytes) -> Column:
+    check_key(key)
     return F.lit(bytes(key))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilemill.functions.dates import utc_year
@@ -12,6 +12,11 @@ from profilemill.operators.history import PRIMARY_CONTENT, difference
 from profilemill.operators.skew import first_per_key, lookup_join
 from profilemill.schemas import ANALYTICS, ANALYTICS_PROTECTED
 
+# The consumer numbers a document like its message, and no source of messages counts this far.
+_FIRST_REPAIR_ID = 2**62
+_LAST_ID = 2**63 - 1
+_ROW_BITS = 33
+
 _SHARED_CONTENT = [name for name in PRIMARY_CONTENT if name in ANALYTICS.names]
 
 
@@ -64,6 +69,34 @@ def rebuild_documents(history: DataFrame, messages: DataFrame, key: bytes) -> Da
     return project_analytics(_first_per_message(due), key).drop("doc_id")
 
 
+def with_unused_ids(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give ``documents`` consecutive doc_ids from the first range of ids that no ``stored`` document touches.
+
+    ``documents`` must be a stored copy, so that it is numbered alike when a lost task runs again.
+    """
+    place = F.monotonically_increasing_id()
+    placed = documents.withColumn("place", place).withColumn("part", F.shiftright("place", _ROW_BITS))
+    parts = placed.groupBy("part").agg(F.count("*").alias("rows"), F.min("place").alias("first"))
+    width = max(documents.count(), 1)
+
+    high = stored.where(F.col("doc_id") >= _FIRST_REPAIR_ID)
+    used = high.select(F.call_function("div", F.col("doc_id") - _FIRST_REPAIR_ID, F.lit(width)).alias("block")).distinct()
+    candidates = used.select((F.col("block") + 1).alias("block")).union(stored.sparkSession.range(1))
+    first_id = _FIRST_REPAIR_ID + width * candidates.join(used, "block", "left_anti").agg(F.min("block")).first()[0]
+    if first_id + width - 1 > _LAST_ID:
+        raise OverflowError(f"there is no range of {width} unused doc_ids")
+
+    earlier = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
+    shifts = F.broadcast(parts.select("part", (earlier - F.col("first")).alias("shift")))
+    return placed.join(shifts, "part").select((F.col("place") + F.col("shift") + first_id).alias("doc_id"), *documents.columns)
+
+
+def without_purged(analytics: DataFrame, history: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Drop the documents whose message is in ``history`` but not among its ``survivors``. No erasure could find them."""
+    purged = _traceable(history).select("ingest_id").subtract(survivors.select("ingest_id"))
+    return lookup_join(analytics, purged, ["ingest_id"], "left_anti").select(*analytics.columns)
+
+
 def repeated_messages(analytics: DataFrame) -> DataFrame:
     """The ingest_ids with several documents: the earliest as ``kept_id``, and the number of the others."""
     messages = _traceable(analytics).groupBy("ingest_id").agg(

@@ -20,15 +20,13 @@ def decrypt_history(history: DataFrame, key: bytes) -> DataFrame:
     return opened.select("email", "insertion_timestamp", *clear, _unreadable_count(clear).alias("unreadable_count"))
 
 
-def rotate_key(
-    rows: DataFrame, columns: Sequence[str], layers: int, old_key: bytes, new_key: bytes
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that ``old_key`` can read in full, now under ``new_key``; and all other rows, unchanged."""
+def rotate_key(rows: DataFrame, columns: Sequence[str], layers: int, old_key: bytes, new_key: bytes) -> DataFrame:
+    """Add ``rotated``. Rows that ``old_key`` can read in full are now under ``new_key``; the others are unchanged."""
     clear = _clear_names(columns)
-    judged = with_pinned(decrypt_columns(rows, clear, old_key, layers), "readable", _unreadable_count(clear) == 0)
-    readable = judged.where("readable").withColumns({name: F.col(clear_name) for clear_name, name in clear.items()})
-    rotated = encrypt_columns(readable.select(*rows.columns), columns, new_key, layers)
-    return rotated, judged.where(~F.col("readable")).select(*rows.columns)
+    judged = with_pinned(decrypt_columns(rows, clear, old_key, layers), "rotated", _unreadable_count(clear) == 0)
+    renewed = encrypt_columns(judged, list(clear), new_key, layers)
+    values = {name: F.when(F.col("rotated"), F.col(clear_name)).otherwise(F.col(name)) for clear_name, name in clear.items()}
+    return renewed.withColumns(values).select(*rows.columns, "rotated")
 
 
 def audit_encryption(history: DataFrame, analytics: DataFrame, key: bytes) -> DataFrame:

@@ -50,19 +50,25 @@ def access_export(history: DataFrame, people: DataFrame, stored_emails: DataFram
 
 
 def erased_messages(history: DataFrame, stored_emails: DataFrame) -> DataFrame:
-    """The subjects' history rows, counted per ticket and ingest_id. Only these lead to their documents."""
-    rows = lookup_join(history.select("email", "ingest_id"), stored_emails, ["email"])
-    return rows.groupBy("ticket_id", "ingest_id").agg(F.count("*").alias("history_rows"))
+    """The subjects' history rows, counted per ticket and ingest_id. Only these lead to their documents.
+
+    If ``history`` has the column ``in_history``, rows in which it is null lead to documents but are not counted.
+    """
+    counted = F.col("in_history") if "in_history" in history.columns else F.lit(True)
+    rows = lookup_join(history.select("email", "ingest_id", counted.alias("counted")), stored_emails, ["email"])
+    return rows.groupBy("ticket_id", "ingest_id").agg(F.count("counted").alias("history_rows"))
 
 
-def erasure_receipts(people: DataFrame, messages: DataFrame, analytics: DataFrame, archive: DataFrame) -> DataFrame:
+def erasure_receipts(people: DataFrame, messages: DataFrame, analytics: DataFrame, archive: DataFrame | None = None) -> DataFrame:
     """Per subject's ticket: how many rows of each table are theirs. ``messages`` is :func:`erased_messages`."""
     documents = analytics.groupBy("ingest_id").agg(F.count("*").alias("analytics_docs"))
     linked = lookup_join(messages, documents, ["ingest_id"], "left")
-    records = _with_subject(archive).groupBy("subject_email").agg(F.count_distinct("ingest_id").alias("raw_records"))
-    everyone = people.join(records, "subject_email", "left")
-    counts = linked.unionByName(everyone, allowMissingColumns=True).groupBy("ticket_id")
-    totals = ("history_rows", "analytics_docs", "raw_records")
+    totals = ["history_rows", "analytics_docs"]
+    if archive is not None:
+        records = _with_subject(archive).groupBy("subject_email").agg(F.count_distinct("ingest_id").alias("raw_records"))
+        people = people.join(records, "subject_email", "left")
+        totals.append("raw_records")
+    counts = linked.unionByName(people, allowMissingColumns=True).groupBy("ticket_id")
     return counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals))
 
 

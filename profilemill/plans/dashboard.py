@@ -8,8 +8,9 @@ from profilemill.operators import reports
 from profilemill.operators.frames import stack
 from profilemill.plans.producer import publish_profiles
 from profilemill.schemas import DAY, DOUBLE, LONG, TEXT, record
+from profilemill.sources.connectors import Connector, coerce_timestamps, write_reports
 from profilemill.sources.stores import Stores
-from profilemill.sources.tables import Table, write_reports
+from profilemill.sources.tables import Table
 from profilemill.sources.topics import Topic
 from profilemill.streaming.consumer import Consumer
 
@@ -18,8 +19,9 @@ log = logging.getLogger(__name__)
 DAILY_SUMMARY = record(day=DAY, nat=TEXT, user_count=LONG, age_count=LONG, total_age=LONG, avg_age=DOUBLE)
 
 
-def refresh_dashboard(analytics: DataFrame, target: str) -> dict[str, DataFrame]:
-    """Replace the table of each of the three charts, and return them by name."""
+def refresh_dashboard(analytics: DataFrame, target: str | Connector) -> dict[str, DataFrame]:
+    """Replace the table of each of the three charts, in a folder or a database, and return them by name."""
+    analytics = coerce_timestamps(analytics)
     charts = {
         "age_by_gender": reports.total_age_by_gender(analytics),
         "registration": reports.registration_age_points(analytics),
@@ -50,14 +52,14 @@ def merge_daily_summary(load: DataFrame, load_id: str, target: str) -> DataFrame
 
 
 def run_chain(
-    responses: DataFrame, topic: Topic, stores: Stores, key: bytes, target: str
+    responses: DataFrame, topic: Topic, stores: Stores, key: bytes, target: str, source: str | None = None
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Publish, consume and refresh the dashboard. Return the charts, and the totals over all runs.
 
     Each stage reads what the one before has stored and skips what it has done, so the chain can be
     run again after a stop at any point.
     """
-    publish_profiles(responses, topic)
+    publish_profiles(responses, topic, source)
     Consumer(stores, key).catch_up(topic.stream())
     charts = refresh_dashboard(stores.analytics.read(), target)
     totals = {"sent": topic.read().count(), **stores.totals()}

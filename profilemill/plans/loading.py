@@ -1,6 +1,6 @@
 """Batch loads into the stores. Any of them can be repeated after a crash, and then adds only what is missing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.operators import curation
@@ -26,13 +26,14 @@ def backfill_json_files(folder: str, stores: Stores, key: bytes) -> None:
     profiles = with_reason(read_profile_json(stores.spark, folder, curation.STORED_PROFILE))
     off_topic = {name: F.lit(None).cast("long") for name in ("topic_partition", "topic_offset")}
     records = curation.curate_profiles(profiles, key).withColumns(off_topic)
-    curated = materialize(first_per_key(records, ["ingest_id"], ["arrival_ts"]))
+    curated = materialize(first_per_key(records.withColumn("check", _id_check("email")), ["ingest_id", "check"], ["arrival_ts"]))
 
     versions = curation.history_rows(curated)
+    stores.senders.append(_not_in(stores.senders, versions, "email"))
     stores.write_history(versions)
-    due = _not_in(stores.analytics, curation.admit_analytics(versions))
-    stores.write_analytics(curation.project_analytics(due, key))
-    stores.write_rejects(_not_in(stores.rejects, reject_rows(curated)))
+    documents = curation.project_analytics(curation.admit_analytics(versions), key)
+    stores.write_analytics(_not_in(stores.analytics, documents, "complete_name", "dob_date"))
+    stores.write_rejects(_not_in(stores.rejects, reject_rows(curated), "reason"))
     stores.ensure_tables()
 
 
@@ -40,7 +41,7 @@ def upsert_history(messages: DataFrame, stores: Stores, key: bytes) -> DataFrame
     """Merge messages into the history, overwriting repeated keys. Return it with each row's ``change``."""
     curated = materialize(curation.curate_stream(messages, key))
     stores.write_history(curation.history_rows(curated), overwrite=True)
-    stores.write_rejects(_not_in(stores.rejects, reject_rows(curated)))
+    stores.write_rejects(_not_in(stores.rejects, reject_rows(curated), "reason"))
     stores.ensure_tables()
     return stores.history.read_with_change()
 
@@ -64,8 +65,15 @@ def merge_current_profiles(messages: DataFrame, profiles: Table, key: bytes) ->
     return profiles.read().join(judged.select("email", action), "email", "left").fillna("untouched", ["action"])
 
 
-def _not_in(table: Table, rows: DataFrame) -> DataFrame:
+def _id_check(*content: str) -> Column:
+    """A negative id is only a hash, so two rows with one such id are the same only if their ``content`` is too."""
+    return F.when(F.col("ingest_id") < 0, F.xxhash64(*content)).otherwise(0)
+
+
+def _not_in(table: Table, rows: DataFrame, *content: str) -> DataFrame:
     if table.is_new():
         return rows
-    stored = lookup_join(table.read().select("ingest_id"), rows.select("ingest_id"), ["ingest_id"], "left_semi")
-    return rows.join(stored.distinct(), "ingest_id", "left_anti")
+    key = ["ingest_id", "check"]
+    new, old = (side.withColumn("check", _id_check(*content)) for side in (rows, table.read()))
+    stored = lookup_join(old.select(key), new.select(key), key, "left_semi")
+    return new.join(stored.distinct(), key, "left_anti").select(rows.columns)

@@ -1,14 +1,18 @@
 """Jobs that answer people's requests and renew the key.
 
 Erasure and key rotation write new stores and leave their input alone. What they remove is gone for good
-once the old stores are switched off and deleted, which is the operator's decision.
+once the old stores are switched off and deleted, which is the operator's decision. Stores that a
+consumer writes to go through :func:`renew_stores`, which takes the consumer's progress along.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profilemill.functions.crypto import check_key
 from profilemill.operators import subjects
 from profilemill.operators.encryption import rotate_key
+from profilemill.operators.frames import union_all
+from profilemill.operators.history import clustered
 from profilemill.schemas import (
     ANALYTICS,
     ANALYTICS_LAYERS,
@@ -18,9 +22,13 @@ from profilemill.schemas import (
     HISTORY_LAYERS,
     HISTORY_PROTECTED,
 )
-from profilemill.session import materialize
+from profilemill.session import Scratch, cached
+from profilemill.sources.files import Folder
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import Table, write_export, write_report
+from profilemill.streaming.job import carry_progress, require_paused
+
+_RENEWAL = "renewal"
 
 
 def export_access_requests(tickets: DataFrame, history: DataFrame, key: bytes, target: str) -> DataFrame:
@@ -29,9 +37,10 @@ def export_access_requests(tickets: DataFrame, history: DataFrame, key: bytes, t
     Files are sorted by ticket, so :func:`hand_out` reads little more than the rows of one subject.
     """
     people = subjects.subjects(tickets, subjects.ACCESS)
-    stored_emails = materialize(subjects.stored_emails_of(history, people, key))
-    export = subjects.access_export(history, people, stored_emails, key)
-    return write_export(export.sortWithinPartitions("ticket_id", "stored_email", "insertion_timestamp"), target)
+    with Scratch(history.sparkSession) as scratch:
+        stored_emails = scratch.keep(subjects.stored_emails_of(history, people, key))
+        export = subjects.access_export(history, people, stored_emails, key)
+        return write_export(export.sortWithinPartitions("ticket_id", "stored_email", "insertion_timestamp"), target)
 
 
 def hand_out(export: DataFrame, ticket_id: int, target: str) -> None:
@@ -48,15 +57,52 @@ def erase_subjects(
     stops, a rerun still finds every document.
     """
     people = subjects.subjects(tickets, subjects.ERASE)
-    stored_emails = materialize(subjects.stored_emails_of(history, people, key).drop("subject_email"))
-    messages = materialize(subjects.erased_messages(history, stored_emails))
+    with Scratch(target.spark) as scratch:
+        stored_emails, messages = trace_subjects(people, history, key, scratch)
+        target.analytics.replace(subjects.analytics_without(analytics, messages))
+        Table(target.spark, f"{target.root}/raw_profiles", ARCHIVE).replace(subjects.archive_without(archive, people))
+        target.history.replace(subjects.history_without(history, stored_emails))
+        target.ensure_tables()
+        receipts = subjects.erasure_receipts(people, messages, analytics, archive)
+        return write_report(receipts, f"{target.root}/erasure_receipts")
+
+
+def trace_subjects(people: DataFrame, history: DataFrame, key: bytes, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The encrypted emails of ``people`` and the messages that they sent. Neither holds clear text."""
+    stored_emails = scratch.keep(subjects.stored_emails_of(history, people, key).drop("subject_email"))
+    return stored_emails, scratch.keep(subjects.erased_messages(history, stored_emails))
+
+
+def renew_stores(stores: Stores, tickets: DataFrame, old_key: bytes, new_key: bytes, target: Stores) -> None:
+    """Write a paused consumer's stores to ``target``, without the people who asked for erasure and under ``new_key``.
+
+    The rejects, the logs and the consumer's progress go along, so a consumer of ``target`` resumes where the old one
+    paused. It should be given the tickets, or new messages bring the erased people back. The keys may be equal, to
+    erase only. After a stop the job can be run again, and once it has finished, doing so changes nothing.
+    """
+    for key in (old_key, new_key):
+        check_key(key)
+    if Folder(stores.spark, stores.root).address() == Folder(target.spark, target.root).address():
+        raise ValueError("the target must be new stores, or the erased rows would stay in its older folders")
+    require_paused(stores.spark, stores.root)
+    history, analytics, senders = stores.history.read(), stores.analytics.read(), stores.senders.read()
+    people = subjects.subjects(tickets, subjects.ERASE)
 
-    target.analytics.replace(subjects.analytics_without(analytics, messages))
-    Table(target.spark, f"{target.root}/raw_profiles", ARCHIVE).replace(subjects.archive_without(archive, people))
-    target.history.replace(subjects.history_without(history, stored_emails))
+    with Scratch(target.spark) as scratch:
+        traces = union_all([history.select(senders.columns).withColumn("in_history", F.lit(True)), senders])
+        stored_emails, messages = trace_subjects(people, traces, old_key, scratch)
+        kept_history = subjects.history_without(history, stored_emails)
+        rotate_stores(kept_history, subjects.analytics_without(analytics, messages), old_key, new_key, target, _RENEWAL)
+        kept_senders = rotate_key(subjects.history_without(senders, stored_emails), ["email"], HISTORY_LAYERS, old_key, new_key)
+        target.senders.replace(kept_senders.where("rotated"), _RENEWAL)
+        target.erased.replace(union_all([stores.erased.read(), messages.dropna(subset=["ingest_id"])]), _RENEWAL)
+        receipts = Table(target.spark, f"{target.root}/erasure_receipts")
+        receipts.replace(subjects.erasure_receipts(people, messages, analytics), _RENEWAL)
+
+    target.rejects.replace(stores.rejects.read(), _RENEWAL)
+    target.blocked.replace(stores.blocked.read(), _RENEWAL)
     target.ensure_tables()
-    receipts = subjects.erasure_receipts(people, messages, analytics, archive)
-    return write_report(receipts, f"{target.root}/erasure_receipts")
+    carry_progress(stores.spark, stores.root, target.root)
 
 
 def quarantine_of(stores: Stores) -> Stores:
@@ -77,7 +123,9 @@ def rotate_stores(
         (analytics, ANALYTICS, ANALYTICS_PROTECTED, ANALYTICS_LAYERS, target.analytics, quarantine.analytics),
     )
     for rows, schema, columns, layers, rotated_table, quarantine_table in stores:
-        rotated, unreadable = rotate_key(rows.select(*schema.names), columns, layers, old_key, new_key)
-        quarantine_table.append(unreadable.hint("rebalance"), label)
-        rotated_table.replace(rotated, label)
+        # The rows are cached after they are encrypted again, so each is decrypted once and no clear text is held.
+        with cached(rotate_key(rows.select(*schema.names), columns, layers, old_key, new_key)) as judged:
+            quarantine_table.append(judged.where(~F.col("rotated")).hint("rebalance"), label)
+            rotated = judged.where("rotated")
+            rotated_table.replace(clustered(rotated) if rotated_table.key else rotated, label)
     target.ensure_tables()

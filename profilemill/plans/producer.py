@@ -9,7 +9,7 @@ from profilemill.operators.messages import encode_profiles
 from profilemill.schemas import RESPONSE
 from profilemill.sources.api import RetryPolicy, Transport, read_profile_api
 from profilemill.sources.tables import Table, write_report
-from profilemill.sources.topics import Topic
+from profilemill.sources.topics import Topic, from_source
 
 log = logging.getLogger(__name__)
 
@@ -38,15 +38,15 @@ def settle_requests(responses: DataFrame, target: str) -> DataFrame:
     return outcomes
 
 
-def publish_profiles(responses: DataFrame, topic: Topic) -> int:
+def publish_profiles(responses: DataFrame, topic: Topic, source: str | None = None) -> int:
     """Send the profile of each accepted response that the topic lacks, and return how many were sent."""
-    sent = topic.publish(polling.accepted_profiles(responses))
+    sent = topic.publish(from_source(polling.accepted_profiles(responses), source))
     log.info("%d profiles sent", sent)
     return sent
 
 
-def replay_archive(archive: DataFrame, topic: Topic) -> int:
+def replay_archive(archive: DataFrame, topic: Topic, source: str | None = None) -> int:
     """Send each archived record that the topic lacks, and return how many were sent."""
-    sent = topic.publish(encode_profiles(archive))
+    sent = topic.publish(from_source(encode_profiles(archive), source))
     log.info("%d archived profiles sent", sent)
     return sent

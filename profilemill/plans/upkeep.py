@@ -15,22 +15,13 @@ from profilemill.session import materialize
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import Table
 
-# The consumer numbers a document like its message, and no source of messages counts this far.
-_FIRST_REPAIR_ID = 2**62
-
 
 def repair_analytics(history: DataFrame, stores: Stores, key: bytes) -> DataFrame:
-    """Append the documents that ``history`` is due but the analytics store lacks, and return them.
-
-    Their ids lie above every stored id, and above those that the consumer will give.
-    """
+    """Append the documents that ``history`` is due but the analytics store lacks, under unused ids. Return them."""
     stored = stores.analytics.read()
-    first_id = stored.agg(F.greatest(F.max("doc_id") + 1, F.lit(_FIRST_REPAIR_ID))).first()[0]
     messages = materialize(consistency.messages_without_document(history, stored))
-    # Numbering a stored copy gives the same ids when a lost task runs again.
     lost = materialize(consistency.rebuild_documents(history, messages, key))
-    numbered = lost.withColumn("doc_id", F.monotonically_increasing_id() + first_id)
-    stores.write_analytics(numbered.select(*stored.columns))
+    stores.write_analytics(consistency.with_unused_ids(lost, stored).select(*stored.columns))
     stores.ensure_tables()
     return lost
 
@@ -60,6 +51,6 @@ def purge_history(history: DataFrame, target: Table, cutoff: datetime) -> DataFr
 
 def compact_stores(stores: Stores) -> None:
     """Rewrite each table as one snapshot, without its many small files and its overwritten rows."""
-    for table in (stores.history, stores.analytics, stores.rejects):
+    for table in (stores.history, stores.analytics, stores.rejects, stores.senders, stores.blocked, stores.erased):
         table.compact()
     stores.ensure_tables()

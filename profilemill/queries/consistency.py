@@ -1,12 +1,17 @@
 """Checking the stores against each other, and mending the analytics store."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profilemill.operators import consistency
-from profilemill.plans import loading, upkeep
+from profilemill.operators.frames import stack
+from profilemill.plans import databases, loading, upkeep
 from profilemill.queries import sample
+from profilemill.schemas import HISTORY
+from profilemill.session import work_folder
+from profilemill.sources.connectors import open_connector, scan_analytics, scan_history
 from profilemill.sources.dataset import read_table
 
 
@@ -37,6 +42,32 @@ def refresh_ages(spark: SparkSession, data_dir: str, as_of: date = sample.END_OF
     return upkeep.refresh_ages(_analytics(spark, data_dir), sample.new_stores(spark).analytics, as_of)
 
 
+def database_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    key: bytes = sample.KEY,
+    cutoff: datetime = sample.START_OF_2024,
+    as_of: date = sample.END_OF_2024,
+) -> DataFrame:
+    """Run the regular upkeep on copies of both stores, and return their rows with what it did to each."""
+    root = open_connector(folder := work_folder(spark, "databases"))
+    stores = databases.Databases(root.part("history"), root.part("analytics"), root.part("reports"))
+    stores.history.write(_history(spark, data_dir))
+    stores.analytics.write(_analytics(spark, data_dir))
+    databases.run_upkeep(stores, read_table(spark, data_dir, "subject_requests"), key, cutoff, as_of, f"{folder}/staging")
+
+    before = _analytics(spark, data_dir).select("doc_id", F.struct("age").alias("was"))
+    is_old = F.col("was").isNotNull()
+    change = F.when(~is_old, "repaired").when(F.col("age").eqNullSafe(F.col("was.age")), "kept").otherwise("aged")
+    documents = scan_analytics(spark, stores.analytics).join(before, "doc_id", "left")
+    rows = {
+        "history": scan_history(spark, stores.history).withColumn("change", F.lit("kept")),
+        "analytics": documents.withColumns({"change": change, "doc_id": F.when(is_old, F.col("doc_id"))}),
+    }
+    leading = ["email", "insertion_timestamp", "doc_id", "ingest_id", "gender", "age"]
+    return stack(rows, "store").select("store", *leading, *(name for name in HISTORY.names if name not in leading), "change")
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profile_history")
 

@@ -16,7 +16,7 @@ from profilemill.plans import loading
 from profilemill.queries import sample
 from profilemill.schemas import HISTORY, HISTORY_PROTECTED, PROFILE
 from profilemill.session import work_folder
-from profilemill.sources import connectors, tables
+from profilemill.sources import connectors
 from profilemill.sources.dataset import read_table, stream_table, table_path
 from profilemill.streaming.consumer import Consumer
 from profilemill.streaming.drill import account_for_messages
@@ -30,7 +30,7 @@ def filter_ok_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first profile in each answer's body, as JSON text."""
-    result = F.to_json(json_text.first_result(F.col("body")))
+    result = json_text.first_result_text(F.col("body"))
     return read_table(spark, data_dir, "api_responses").select("response_id", result.alias("result"))
 
 
@@ -247,7 +247,7 @@ def write_reports(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
         "average_age": reports.average_age(analytics),
         "email_domain": domains.select(F.col("email_domain").alias("item"), "user_count"),
     }
-    return stack(tables.write_reports(summaries, work_folder(spark, "reports")), "report")
+    return stack(connectors.write_reports(summaries, work_folder(spark, "reports")), "report")
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Polling the profile API from the executors.
 
-This is the library's only Python that runs on executors. The module is sent along with the job,
-so the library need not be installed there.
+The module is sent along with the job, so the library need not be installed there.
 """
 
+import heapq
 import http.client
 import json
 import sys
@@ -11,8 +11,10 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import count, islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -39,26 +41,39 @@ class Answer(NamedTuple):
     error: str | None = None
 
 
-# Makes one attempt, given the request's row and the number of attempts before it.
-Transport = Callable[[dict[str, Any], int], Answer]
+# Makes one attempt, given the request's row and the number of attempts before it. None means that no
+# attempt could be made, which ends the request without a row.
+Transport = Callable[[dict[str, Any], int], Answer | None]
 
 
 @dataclass(frozen=True)
 class RetryPolicy:
+    """How one poller treats the API.
+
+    It keeps up to ``in_flight`` attempts open, and starts them at least ``min_interval_seconds`` apart. After
+    ``failure_budget`` failed attempts, if that is set, it starts no more.
+    """
+
     max_attempts: int = MAX_FAILURES
     wait_seconds: float = WAIT_SECONDS
+    in_flight: int = 8
+    min_interval_seconds: float = 0
+    failure_budget: int | None = None
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_attempts <= _IDS_PER_REQUEST:
             raise ValueError(f"max_attempts must lie between 1 and {_IDS_PER_REQUEST}")
+        if self.in_flight < 1:
+            raise ValueError("in_flight must be at least 1")
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """A GET of ``url`` that gives up when the server is silent for ``timeout_seconds``."""
+    """A GET of ``url`` that gives up when the server is silent for ``timeout_seconds`` or says too much."""
 
     url: str
     timeout_seconds: float = 10
+    max_body_bytes: int = 16 << 20
 
     def __call__(self, request: dict[str, Any], attempt: int) -> Answer:
         try:
@@ -67,14 +82,17 @@ class HttpTransport:
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
-                return Answer(response.status, response.read().decode("utf-8", "replace"))
+                body = response.read(self.max_body_bytes + 1)
+            if len(body) > self.max_body_bytes:
+                return Answer(None, error=f"the body is longer than {self.max_body_bytes} bytes")
+            return Answer(response.status, body.decode("utf-8", "replace"))
         except (OSError, http.client.HTTPException) as failure:
             return Answer(None, error=f"{type(failure).__name__}: {failure}")
 
 
-def plan_requests(spark: SparkSession, first_request: int, count: int, workers: int) -> DataFrame:
-    """``count`` numbered requests, split among ``workers`` tasks. Each task is one polling session."""
-    requests = spark.range(first_request, first_request + count, numPartitions=workers)
+def plan_requests(spark: SparkSession, first_request: int, number: int, workers: int) -> DataFrame:
+    """``number`` numbered requests, split among ``workers`` tasks. Each task is one polling session."""
+    requests = spark.range(first_request, first_request + number, numPartitions=workers)
     return requests.select(
         F.col("id").alias("request_id"),
         (F.spark_partition_id() + F.lit(first_request).cast("long")).alias("session_id"),
@@ -91,36 +109,63 @@ def read_profile_api(requests: DataFrame, transport: Transport, policy: RetryPol
     """Try each request until it brings a profile or runs out of attempts. Every attempt gives a row.
 
     ``requests`` needs ``request_id`` and ``session_id``, and may be a stream. Each of its partitions is
-    one poller, so their number sets the load on the API. The API answers differently every time:
-    store the result before anything reads it twice.
+    one poller, so their number and the ``policy`` set the load on the API. A request that waits for its next
+    attempt holds up no other. The API answers differently every time: store the result before anything reads it twice.
     """
     schema = to_arrow_schema(RESPONSE)
 
     def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_FLUSH):
-                pending = batch.slice(start, _ROWS_PER_FLUSH).to_pylist()
-                log = [row for request in pending for row in _attempts(request, transport, policy)]
-                yield pa.RecordBatch.from_pylist(log, schema)
+        log = _attempts((request for batch in batches for request in batch.to_pylist()), transport, policy)
+        while rows := list(islice(log, _ROWS_PER_FLUSH)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     return requests.mapInArrow(poll, RESPONSE)
 
 
-def _attempts(request: dict[str, Any], transport: Transport, policy: RetryPolicy) -> Iterator[dict[str, Any]]:
-    for attempt in range(policy.max_attempts):
-        if attempt:
-            time.sleep(policy.wait_seconds)
-        requested_at = datetime.now(UTC)
-        answer = transport(request, attempt)
-        yield {
-            "response_id": request["request_id"] * _IDS_PER_REQUEST + attempt,
-            "session_id": request["session_id"],
-            "request_id": request["request_id"],
-            "requested_at": requested_at,
-            **answer._asdict(),
-        }
-        if answer.status == 200 and _holds_profile(answer.body):
-            return
+def _attempts(requests: Iterator[dict], transport: Transport, policy: RetryPolicy) -> Iterator[dict[str, Any]]:
+    """The log rows of one poller. Retries wait in a queue, ordered by the time at which they are due."""
+    retries: list[tuple[float, int, dict, int]] = []
+    running: dict[Future, tuple[dict, int, datetime]] = {}
+    tickets, failures, next_start = count(), 0, 0.0
+    fresh = next(requests, None)
+    with ThreadPoolExecutor(policy.in_flight) as pool:
+        while True:
+            now = time.monotonic()
+            may_start = len(running) < policy.in_flight and failures < (policy.failure_budget or float("inf"))
+            delay = max(now if fresh else retries[0][0], next_start) - now if may_start and (fresh or retries) else None
+            if delay is not None and delay <= 0:
+                if retries and retries[0][0] <= now:
+                    _, _, request, attempt = heapq.heappop(retries)
+                else:
+                    request, attempt, fresh = fresh, 0, next(requests, None)
+                started = datetime.now(UTC)
+                running[pool.submit(transport, request, attempt)] = request, attempt, started
+                next_start = now + policy.min_interval_seconds
+            elif running:
+                for future in wait(running, delay, FIRST_COMPLETED).done:
+                    request, attempt, started = running.pop(future)
+                    if (answer := future.result()) is None:
+                        continue
+                    yield _log_row(request, attempt, started, answer)
+                    if answer.status != 200 or not _holds_profile(answer.body):
+                        failures += 1
+                        if attempt + 1 < policy.max_attempts:
+                            due = time.monotonic() + policy.wait_seconds
+                            heapq.heappush(retries, (due, next(tickets), request, attempt + 1))
+            elif delay is None:
+                return
+            else:
+                time.sleep(delay)
+
+
+def _log_row(request: dict[str, Any], attempt: int, started: datetime, answer: Answer) -> dict[str, Any]:
+    return {
+        "response_id": request["request_id"] * _IDS_PER_REQUEST + attempt,
+        "session_id": request["session_id"],
+        "request_id": request["request_id"],
+        "requested_at": started,
+        **answer._asdict(),
+    }
 
 
 def _holds_profile(body: str | None) -> bool:

@@ -1,23 +1,75 @@
 """Databases that Spark reaches through a connector. Their packages must be on the class path."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from profilemill.schemas import ANALYTICS, HISTORY
+from profilemill.schemas import ANALYTICS, HISTORY, HISTORY_KEY
+from profilemill.sources.files import Folder
+from profilemill.sources.tables import Table, no_rows, read_rows
+
+_CASSANDRA = "cassandra://"
+# The Cassandra connector empties a table only when it is told twice.
+_OVERWRITE = {"confirm.truncate": "true"}
 
 
 @dataclass(frozen=True)
 class Connector:
-    """A Spark data source and its options."""
+    """A Spark data source and its options.
+
+    Parquet at a ``path`` can stand in for a database. It is written as a table of this library, so that replacing
+    its rows is all-or-nothing and removes no file.
+    """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
+        if self._path is None:
+            return spark.read.schema(schema).format(self.format).options(**self.options).load()
+        return read_rows(spark, self._path, schema, key) if Folder(spark, self._path).exists() else no_rows(spark, schema)
+
     def write(self, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self.options).mode("append").save()
+        if self._path is None:
+            rows.write.format(self.format).options(**self.options).mode("append").save()
+        else:
+            Table(rows.sparkSession, self._path).append(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` all that the source holds. A database is emptied first, so they must not be read from it."""
+        if self._path is not None:
+            Table(rows.sparkSession, self._path).replace(rows)
+        elif "path" in self.options:
+            raise ValueError("files can be replaced only in the Parquet format")
+        else:
+            rows.write.format(self.format).options(**self.options, **_OVERWRITE).mode("overwrite").save()
+
+    def part(self, name: str) -> "Connector":
+        """The table, collection or folder ``name`` within this keyspace, database or folder."""
+        if self._path is not None:
+            return Connector(self.format, {**self.options, "path": f"{self._path}/{name}"})
+        place = {"collection": name, "operationType": "insert"} if self.format == "mongodb" else {"table": name}
+        return Connector(self.format, {**self.options, **place})
+
+    @property
+    def _path(self) -> str | None:
+        return self.options.get("path") if self.format == "parquet" else None
+
+
+def open_connector(address: str) -> Connector:
+    """``cassandra://keyspace.table``, ``mongodb://host/database.collection``, or else a folder.
+
+    The table or collection may be left out where the address is only used for its parts.
+    """
+    if address.startswith(_CASSANDRA):
+        keyspace, _, table = address.removeprefix(_CASSANDRA).partition(".")
+        return cassandra_history(keyspace, table)
+    if is_mongodb(address):
+        return mongodb_analytics(address if "." in address.rpartition("/")[2] else f"{address}.reports")
+    return Connector("parquet", {"path": address})
 
 
 def cassandra_history(keyspace: str, table: str) -> Connector:
@@ -57,7 +109,12 @@ def is_mongodb(address: str) -> bool:
 
 def scan_analytics(spark: SparkSession, source: Connector) -> DataFrame:
     """The analytics documents of any source, read with their declared schema."""
-    return spark.read.schema(ANALYTICS).format(source.format).options(**source.options).load()
+    return source.read(spark, ANALYTICS)
+
+
+def scan_history(spark: SparkSession, source: Connector) -> DataFrame:
+    """The history rows of any source, read with their declared schema."""
+    return source.read(spark, HISTORY, HISTORY_KEY)
 
 
 def coerce_timestamps(analytics: DataFrame) -> DataFrame:
@@ -65,3 +122,11 @@ def coerce_timestamps(analytics: DataFrame) -> DataFrame:
     return analytics.withColumns(
         {name: F.col(name).try_cast("timestamp") for name in ("dob_date", "registration_date")}
     )
+
+
+def write_reports(reports: Mapping[str, DataFrame], target: str | Connector) -> dict[str, DataFrame]:
+    """Store each report as a part of ``target``, a connector or its address, replacing the last refresh."""
+    database = target if isinstance(target, Connector) else open_connector(target)
+    for name, rows in reports.items():
+        database.part(name).replace(rows)
+    return {name: database.part(name).read(rows.sparkSession, rows.schema) for name, rows in reports.items()}

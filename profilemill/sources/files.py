@@ -2,6 +2,12 @@
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+_BATCH_BYTES = 32 * 2**30
+# By default Spark ignores a new file whose time stamp is a week behind the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 class Folder:
@@ -16,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -29,8 +39,7 @@ class Folder:
         entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
         # Every call into the JVM is a round trip, so the paths come over as one text: "{dir/a,dir/b}".
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
-        parent = self._system.makeQualified(self._location).toString()
-        return sorted(entry[:-1] for entry in listing.split(f"{parent}/")[1:])
+        return sorted(entry[:-1] for entry in listing.split(f"{self.address()}/")[1:])
 
     def create(self) -> None:
         self._system.mkdirs(self._location)
@@ -39,6 +48,16 @@ class Folder:
         """Create an empty file in the folder, and fail if it is there already."""
         self._system.create((self / name)._location, False).close()
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a path that does not exist yet. It is no error if someone else just did."""
+        if not self._system.rename(self._location, target._location) and not target.exists():
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def copy_to(self, target: "Folder") -> None:
+        """Copy the folder, which must be small, to a path that does not exist yet."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        self._java("org.apache.hadoop.fs.FileUtil").copy(self._system, self._location, target._system, target._location, False, settings)
+
     def remove(self) -> None:
         """Only for a folder that this run has written."""
         self._system.delete(self._location, True)
@@ -49,3 +68,9 @@ class Folder:
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
+
+
+def parquet_reader(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
+    """Reads files of any age as a stream, in batches of a bounded size."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **limit)

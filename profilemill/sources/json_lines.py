@@ -1,6 +1,6 @@
 """Profiles in JSON Lines files: one profile per line, with optional ``ingest_id`` and ``arrival_ts`` keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,14 +11,13 @@ from profilemill.schemas import ARCHIVE, LONG, PROFILE, TEXT, record
 def read_profile_json(spark: SparkSession, path: str, schema: StructType = PROFILE) -> DataFrame:
     """One row per non-blank line: the fields of ``schema``, and the ``flaw`` of a line that is no JSON object.
 
-    A line without an id gets a negative one from a hash of its bytes, which is the same on every load and for
-    equal lines. A line without a time takes that of its file.
+    A line without an id gets a negative one from a hash of its file's path, its number there and its bytes. That is
+    the same on every load, and equal lines get different ones. A line without a time takes that of its file.
     """
     line = F.col("value")
-    lines = spark.read.text(path).where(F.trim(line) != "")
-    messages = lines.select(
-        F.xxhash64(line).bitwiseOR(-(2**63)).alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("file_ts"),
+    messages = _numbered_lines(spark, path).where(F.trim(line) != "").select(
+        F.xxhash64("file", "line_no", line).bitwiseOR(-(2**63)).alias("line_id"),
+        "file_ts",
         line.cast("binary").alias("value"),
     )
     parsed = expand_profile(parse_messages(messages, record(schema, ingest_id=LONG, arrival_ts=TEXT)))
@@ -34,3 +33,19 @@ def write_profile_json(archive: DataFrame, path: str) -> None:
     """Write archived records in the form that :func:`read_profile_json` reads."""
     in_microseconds = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     archive.select(*ARCHIVE.names).write.json(path, timestampFormat=in_microseconds, ignoreNullFields=False)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its ``line_no`` in its ``file``, however Spark splits the files. No line is shuffled for it."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("file_ts"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    splits = lines.groupBy("file", "split").agg(F.min("row").alias("first_row"), F.count("*").alias("rows"))
+    earlier = F.sum("rows").over(Window.partitionBy("file").orderBy("split")) - F.col("rows")
+    # There is one row for each split that the driver has planned.
+    shifts = F.broadcast(splits.select("file", "split", (earlier - F.col("first_row")).alias("shift")))
+    return lines.join(shifts, ["file", "split"]).withColumn("line_no", F.col("row") + F.col("shift"))

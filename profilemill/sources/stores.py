@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from profilemill.operators.curation import one_row_per_version
 from profilemill.operators.history import clustered
 from profilemill.operators.spans import Span
-from profilemill.schemas import ANALYTICS, HISTORY, HISTORY_KEY, REJECT
+from profilemill.schemas import ANALYTICS, BYTES, HISTORY, HISTORY_KEY, LONG, REJECT, record
 from profilemill.session import cached
 from profilemill.sources.catalog import Namespace
 from profilemill.sources.connectors import Connector
 from profilemill.sources.tables import Table
 
 _INSERTED = "insertion_timestamp"
+_BY_TICKET = record(ingest_id=LONG, ticket_id=LONG)
 
 
 class Stores:
-    """The three tables below ``root``.
+    """The three tables below ``root``, and the logs that go with them.
 
-    With a ``namespace`` they are also kept in Spark's catalog. The ``history_copy`` and ``analytics_copy``
+    ``senders`` has the encrypted email of every admitted message. It leads from a person to their documents even
+    after a history row was overwritten or purged. ``blocked`` and ``erased`` list the messages that a ticket kept
+    out or took out. With a ``namespace`` the three tables are also kept in Spark's catalog. The ``history_copy`` and ``analytics_copy``
     connectors receive every new row too, at least once.
     """
 
@@ -35,6 +38,9 @@ class Stores:
         self.history = Table(spark, f"{root}/profile_history", HISTORY, HISTORY_KEY, time_column=_INSERTED)
         self.analytics = Table(spark, f"{root}/profile_analytics", ANALYTICS, time_column=_INSERTED)
         self.rejects = Table(spark, f"{root}/rejects", REJECT)
+        self.senders = Table(spark, f"{root}/senders", record(email=BYTES, ingest_id=LONG))
+        self.blocked = Table(spark, f"{root}/blocked_messages", _BY_TICKET)
+        self.erased = Table(spark, f"{root}/erased_messages", _BY_TICKET)
         self.namespace = namespace
         self._catalog: Namespace | None = None
         self._history_copy = history_copy

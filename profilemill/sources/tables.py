@@ -3,9 +3,10 @@
 Plain Parquet has neither transactions nor keys. So every write goes to a folder of its own and counts
 only once an empty marker file says so::
 
-    commit_no=3/                        the rows that the third write added
-    _retired/commit_no=3/               the keys whose earlier rows it overwrote, if there were any
-    _commits/3.upsert.<latest>.<label>  the marker, with the latest time among the rows
+    _staged/3/                     where the third write puts its rows; they move on once its marker exists
+    commit_no=3/                   the rows that it added
+    _retired/commit_no=3/          the keys whose earlier rows it overwrote, if there were any
+    _commits/3.upsert.<span>.<label>   the marker, with the earliest and latest time among the rows
 
 Files are never changed, so a job may read a table while it writes to it. A write that repeats the
 label of an earlier one does nothing, which makes replayed batches and redelivered loads harmless.
@@ -14,7 +15,7 @@ A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,7 +26,7 @@ from profilemill.operators.frames import estimated_bytes
 from profilemill.operators.spans import Span
 from profilemill.schemas import INT, record, subset
 from profilemill.session import configure
-from profilemill.sources.files import Folder
+from profilemill.sources.files import Folder, parquet_reader
 
 COMMIT_NO = "commit_no"
 APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
@@ -36,19 +37,20 @@ _WORTHWHILE_GROWTH = 0.25
 class Commit(NamedTuple):
     number: int
     kind: str
+    earliest: int | None
     latest: int | None
     label: str
 
     @classmethod
     def parse(cls, marker: str) -> "Commit":
-        number, kind, latest, label = marker.split(".", 3)
-        return cls(int(number), kind, int(latest) if latest else None, label)
+        number, kind, *times, label = marker.split(".", 4)
+        return cls(int(number), kind, *(int(time) if time else None for time in times), label)
 
     def marker(self) -> str:
         return ".".join("" if part is None else str(part) for part in self)
 
     def may_reach(self, span: Span) -> bool:
-        return span.first is not None and (self.latest is None or self.latest >= span.first)
+        return span.first is not None and (self.latest is None or span.first <= self.latest and self.earliest <= span.last)
 
 
 class Table:
@@ -75,9 +77,15 @@ class Table:
         self.time_column = time_column
         self._markers = self.folder / "_commits"
         self._written_here: list[tuple[int, Folder]] = []
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        return sorted(map(Commit.parse, self._markers.names()))
+        """All commits in order. The markers are listed only if another object has begun a write since the last look."""
+        if self._staged(self._known[-1].number + 1 if self._known else 1).exists():
+            self._known = sorted(map(Commit.parse, self._markers.names()))
+            if self._known:
+                self._publish(self._known[-1].number)
+        return list(self._known)
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now: the last snapshot and all after it."""
@@ -99,8 +107,7 @@ class Table:
     def read_within(self, span: Span, start: str | None = None) -> DataFrame:
         """The rows whose time, or whose range from the column ``start`` to their time, touches ``span``.
 
-        Commits that end before the span are not even listed, so the cost of checking a new batch against
-        the table does not grow with the table.
+        Commits that lie wholly before or after the span are not even listed.
         """
         live = self.live_commits()
         rows = self._rows_of([commit for commit in live if commit.may_reach(span)], live)
@@ -120,8 +127,9 @@ class Table:
         return kept.unionByName(added)
 
     def stream(self) -> DataFrame:
-        """Every row as it is written, overwritten or not. Snapshots and repeated writes deliver rows again."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/{COMMIT_NO}=*")
+        """Every row once it is committed, overwritten or not, in bounded batches. Snapshots deliver rows again."""
+        self.commits()
+        return parquet_reader(self.spark, self.schema).parquet(f"{self.folder.path}/{COMMIT_NO}=*")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._commit(APPEND, label, rows)
@@ -175,34 +183,44 @@ class Table:
 
         # A write that crashed has left a folder without a marker. It is passed over.
         number = commits[-1].number + 1 if commits else 1
-        while _part(self.folder, number).exists():
+        while self._staged(number).exists():
             number += 1
 
         self.schema = self.schema or rows.schema.toNullable()
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"the rows for {self.folder.path} lack {sorted(missing)}")
-        commit = Commit(number, kind, self._write_rows(rows.to(self.schema), number), label)
+        commit = Commit(number, kind, *self._stage(rows.to(self.schema), number), label)
         if retire is not None:
-            self._write(retire, self.retired_folder, number)
+            retire.write.parquet(_part(self.retired_folder, number).path)
         # Readers skip the join with retired keys as long as there are none.
         if kind == UPSERT and (retire is None or self._retired_keys([commit]).isEmpty()):
             commit = commit._replace(kind=APPEND)
         self._markers.add_empty_file(commit.marker())
+        self._publish(number)
+        self._known.append(commit)
+        self._written_here += [(number, _part(base, number)) for base in (self.folder, self.retired_folder)]
         return True
 
-    def _write_rows(self, rows: DataFrame, number: int) -> int | None:
-        """Write the rows of a commit, and return their latest time in microseconds if they have one."""
-        if self.time_column is None:
-            self._write(rows, self.folder, number)
-            return None
-        seen = Observation()
-        self._write(rows.observe(seen, F.unix_micros(F.max(self.time_column)).alias("latest")), self.folder, number)
-        return seen.get.get("latest")
+    def _staged(self, number: int) -> Folder:
+        """This folder stays, empty, to show that the number is taken."""
+        return self.folder / f"_staged/{number}"
 
-    def _write(self, rows: DataFrame, base: Folder, number: int) -> None:
-        target = _part(base, number)
-        rows.write.parquet(target.path)
-        self._written_here.append((number, target))
+    def _stage(self, rows: DataFrame, number: int) -> Span:
+        """Write the rows of a commit where no reader looks, and return the span of their times if they have any."""
+        self._staged(number).create()
+        target = (self._staged(number) / "rows").path
+        if self.time_column is None:
+            rows.write.parquet(target)
+            return Span(None, None)
+        seen, time = Observation(), F.unix_micros(self.time_column)
+        rows.observe(seen, F.min(time).alias("first"), F.max(time).alias("last")).write.parquet(target)
+        return Span(*map(seen.get.get, Span._fields))
+
+    def _publish(self, number: int) -> None:
+        """Move a committed write into place. After a crash, whoever opens the table next does it."""
+        rows = self._staged(number) / "rows"
+        if rows.exists():
+            rows.move_to(_part(self.folder, number))
 
     def _rows_of(self, commits: list[Commit], live: list[Commit]) -> DataFrame:
         """The rows of ``commits`` that no ``live`` commit has retired.
@@ -255,11 +273,6 @@ def write_report(rows: DataFrame, target: str) -> DataFrame:
     return table.read()
 
 
-def write_reports(reports: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Store each report as a table of its own below ``target``, replacing the last refresh."""
-    return {name: write_report(rows, f"{target}/{name}") for name, rows in reports.items()}
-
-
 def write_export(rows: DataFrame, target: str) -> DataFrame:
     """Write plain Parquet for use elsewhere, and return it as stored. ``target`` must not exist yet."""
     spark = configure(rows.sparkSession)

@@ -9,13 +9,10 @@ from pyspark.sql.types import StructType
 
 from profilemill.schemas import MESSAGE
 from profilemill.session import configure
-from profilemill.sources.files import Folder
+from profilemill.sources.files import Folder, parquet_reader
 from profilemill.sources.tables import no_rows
 
-_BATCH_BYTES = 32 * 2**30
 _BATCH_MESSAGES = 50_000_000
-# By default Spark ignores a new file whose time stamp is a week behind the newest that it has seen.
-_ANY_FILE_AGE = "36500d"
 _ID_HEADER = "ingest_id"
 _OFFSET_BITS = 48
 
@@ -42,12 +39,21 @@ class Topic(ABC):
         return sent.get.get("messages", 0)
 
     def publish(self, messages: DataFrame) -> int:
-        """:meth:`send` the messages whose ingest_id the topic does not hold yet.
+        """:meth:`send` the messages that the topic does not hold yet, by ingest_id and value.
 
         What the topic holds is the only record of progress, so a run that stopped at any point can simply
-        be repeated.
+        be repeated. A message is never held back because another one has its id.
         """
-        return self.send(messages.join(self.read().select("ingest_id"), "ingest_id", "left_anti"))
+        digest = F.xxhash64("value")
+        held = self.read().select("ingest_id", digest.alias("digest"))
+        return self.send(messages.withColumn("digest", digest).join(held, held.columns, "left_anti").drop("digest"))
+
+
+def from_source(messages: DataFrame, source: str | None) -> DataFrame:
+    """Give the messages of a named ``source`` ids of their own, so that sources which count alike can share a topic."""
+    if source is None:
+        return messages
+    return messages.withColumn("ingest_id", F.shiftrightunsigned(F.xxhash64(F.lit(source), "ingest_id"), 2))
 
 
 class FolderTopic(Topic):
@@ -110,13 +116,11 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet folder or a single Parquet file as a stream."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
     if Folder(spark, path).is_file():
         # The file source takes only folders and patterns, so a file goes in as a pattern that matches it alone.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = configure(spark).readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **limit)
-    return reader.parquet(path).select(*schema.names)
+    return parquet_reader(configure(spark), schema, files_per_batch).parquet(path).select(*schema.names)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

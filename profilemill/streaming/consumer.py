@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from profilemill.functions.crypto import encrypt
 from profilemill.functions.text import normalized
 from profilemill.operators import curation
-from profilemill.operators.messages import MISSING_DOB, enters_history, outcome_counts, reject_rows
+from profilemill.operators.frames import union_all
+from profilemill.operators.messages import enters_history, outcome_counts, reject_rows
 from profilemill.operators.skew import lookup_join
 from profilemill.operators.subjects import earliest_erasures
-from profilemill.schemas import LONG, record
 from profilemill.session import materialize
 from profilemill.sources.stores import Stores
-from profilemill.sources.tables import Table
 from profilemill.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -50,6 +49,7 @@ class Consumer(StreamJob):
     def fan_out(self, curated: DataFrame, label: str) -> None:
         """Write the history first, so that no document ever exists without its history row."""
         versions = curation.history_rows(curated)
+        self.stores.senders.append(versions, label)
         self.stores.write_history(versions, label)
         self.stores.write_analytics(curation.project_analytics(curation.admit_analytics(versions), self.key), label)
         self.stores.write_rejects(reject_rows(curated), label)
@@ -64,7 +64,7 @@ class SuppressingConsumer(Consumer):
 
     def __init__(self, stores: Stores, key: bytes, tickets: DataFrame):
         super().__init__(stores, key)
-        self.blocked = Table(self.spark, f"{self.root}/blocked_messages", record(ingest_id=LONG, ticket_id=LONG))
+        self.blocked = stores.blocked
         subject = encrypt(F.col("subject_email"), key).alias("subject")
         self._erasures = materialize(earliest_erasures(tickets).select(subject, "received_at", "ticket_id"))
 
@@ -81,7 +81,5 @@ class SuppressingConsumer(Consumer):
 
     def decisions(self) -> DataFrame:
         """Every admitted message so far: whether it was ``blocked``, and by which ticket."""
-        without_document = self.stores.rejects.read().where(F.col("reason") == MISSING_DOB).select("ingest_id")
-        stored = self.stores.analytics.read().select("ingest_id").union(without_document)
-        admitted = self.blocked.read().unionByName(stored, allowMissingColumns=True)
+        admitted = union_all([self.blocked.read(), self.stores.senders.read()])
         return admitted.select("ingest_id", F.col("ticket_id").isNotNull().alias("blocked"), "ticket_id")

@@ -54,3 +54,22 @@ def account_for_messages(messages: DataFrame, stores: Stores) -> DataFrame:
     places = {"topic": messages} | {name: table.read() for name, table in tables.items()}
     sightings = stack({name: rows.select("ingest_id") for name, rows in places.items()}, "place")
     return sightings.groupBy("ingest_id").agg(*(F.count_if(F.col("place") == name).alias(name) for name in tables))
+
+
+def message_outcomes(stores: Stores) -> DataFrame:
+    """For each message that the stores know of: what became of it, its rows in both, and a protected value of each."""
+    refused = stores.rejects.read().where(F.col("stage") == "history")
+    places = {
+        "rejected": refused.select("ingest_id"),
+        "erased": stores.erased.read().select("ingest_id"),
+        "blocked": stores.blocked.read().select("ingest_id"),
+        "stored": stores.senders.read().select("ingest_id"),
+        "history": stores.history.read().select("ingest_id", "email"),
+        "analytics": stores.analytics.read().select("ingest_id", "complete_name"),
+    }
+    place = F.col("place")
+    return stack(places, "place").groupBy("ingest_id").agg(
+        F.min(F.when(~place.isin("history", "analytics"), place)).alias("outcome"),
+        *(F.count_if(place == name).alias(f"{name}_rows") for name in ("history", "analytics")),
+        *(F.max(name).alias(name) for name in ("email", "complete_name")),
+    )

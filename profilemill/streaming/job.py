@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint beside their tables, and batches that can be replayed."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
@@ -8,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from profilemill.session import cached, configure, overridden
+from profilemill.sources.files import Folder
 from profilemill.sources.tables import Table
 
+_CHECKPOINT = "_checkpoint"
+
 # Every state partition costs a file per batch, and a report of a few thousand rows needs only a few.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
@@ -51,7 +55,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         with overridden(self.spark, self.settings):
-            return writer.option("checkpointLocation", f"{self.root}/_checkpoint").trigger(**trigger).start()
+            return writer.option("checkpointLocation", f"{self.root}/{_CHECKPOINT}").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that the stream holds and this job has not seen yet."""
@@ -70,6 +74,23 @@ class StreamJob(ABC):
                 table.compact_if_grown(self.commits_between_compactions)
 
 
+def require_paused(spark: SparkSession, root: str) -> None:
+    """Raise unless the job at ``root``, if there is one, has finished every batch that it began."""
+    checkpoint = Folder(spark, root) / _CHECKPOINT
+    begun, finished = ({name for name in (checkpoint / log).names() if name.isdigit()} for log in ("offsets", "commits"))
+    if max(map(int, begun), default=None) != max(map(int, finished), default=None):
+        raise RuntimeError(f"the job at {root} stopped within a batch; let it finish that batch first")
+
+
+def carry_progress(spark: SparkSession, root: str, new_root: str) -> None:
+    """Let a job at ``new_root`` go on where the one at ``root`` has paused, unless it has begun already."""
+    source, target = (Folder(spark, place) / _CHECKPOINT for place in (root, new_root))
+    if source.exists() and not target.exists():
+        partial = Folder(spark, new_root) / f"_copying_{uuid.uuid4().hex}"
+        source.copy_to(partial)
+        partial.move_to(target)
+
+
 def copy_stream(stream: DataFrame, root: str) -> DataFrame:
     """Append all that ``stream`` holds to Parquet files below ``root``, exactly once, and return their rows."""
     target = f"{root}/rows"

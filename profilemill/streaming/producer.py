@@ -8,32 +8,51 @@ from profilemill.operators.polling import profile_messages
 from profilemill.schemas import RESPONSE
 from profilemill.sources.api import RetryPolicy, Transport, read_profile_api
 from profilemill.sources.tables import Table
-from profilemill.sources.topics import Topic
+from profilemill.sources.topics import Topic, from_source
 from profilemill.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
 
+class TooManyFailures(RuntimeError):
+    pass
+
+
 class Producer(StreamJob):
     """Makes each batch of a stream of requests, and publishes every profile that they bring.
 
     The API never gives the same answer twice, so a batch's answers are logged before any is published.
-    After a crash the batch is finished from that log. ``sent`` counts what this object has published.
+    After a crash the batch is finished from that log. ``sent`` and ``failures`` count what this object has
+    seen. Once the failures use up the policy's budget, the stream ends with :class:`TooManyFailures`.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, transport: Transport, topic: Topic, policy: RetryPolicy = RetryPolicy()
+        self,
+        spark: SparkSession,
+        root: str,
+        transport: Transport,
+        topic: Topic,
+        policy: RetryPolicy = RetryPolicy(),
+        source: str | None = None,
     ):
         super().__init__(spark, root)
         self.responses = Table(spark, f"{root}/responses", RESPONSE, time_column="requested_at")
         self.transport = transport
         self.topic = topic
         self.policy = policy
+        self.source = source
         self.sent = 0
+        self.failures = 0
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         # Only a batch that was logged before can be partly published, so only then is the topic read.
-        send = self.topic.publish if self.responses.has(label) else self.topic.send
+        is_replay = self.responses.has(label)
         self.responses.append(read_profile_api(batch, self.transport, self.policy), label)
-        self.sent += send(profile_messages(self.responses.read_commit(label)))
+        attempts = self.responses.read_commit(label)
+        sent = (self.topic.publish if is_replay else self.topic.send)(from_source(profile_messages(attempts), self.source))
+        self.sent += sent
         log.info("%d profiles sent", self.sent)
+        if self.policy.failure_budget and not is_replay:
+            self.failures += attempts.count() - sent
+            if self.failures >= self.policy.failure_budget:
+                raise TooManyFailures(f"giving up after {self.failures} failed attempts")

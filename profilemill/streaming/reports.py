@@ -5,6 +5,7 @@ They are streaming aggregates without a watermark, so no message is too late to
 
 import logging
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,7 +39,10 @@ class ConsoleReport(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self.report.replace(batch, label)
-        batch.orderBy("nat", "gender").show(batch.count(), truncate=False)
+        # The texts come from the senders, so there may be many rows. They are fetched a partition at a time.
+        texts = batch.orderBy("nat", "gender").select([F.col(name).cast("string") for name in batch.columns])
+        for row in chain([batch.columns], texts.toLocalIterator()):
+            print("|", " | ".join(map(_printable, row)), "|")
 
 
 class IngestCounts(StreamJob):
@@ -62,16 +66,19 @@ class IngestCounts(StreamJob):
 
 
 class HourlyTraffic(StreamJob):
-    """Messages per hour of sending, and how many of them arrived more than ``grace`` after that hour."""
+    """Messages per hour of sending, and how many of them arrived more than ``grace`` after that hour.
 
-    output_mode = "complete"
-    settings = SMALL_STATE
+    The senders' clocks choose the hours, so there is no bound on them, and a batch writes only those that it changed.
+    """
+
+    output_mode = "update"
+    settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, root: str, grace: timedelta = timedelta(minutes=10)):
         super().__init__(spark, root)
         self.grace = grace
         schema = record(window_start=INSTANT, on_time_count=LONG, late_count=LONG, max_delay_us=LONG)
-        self.windows = Table(spark, f"{root}/hourly_traffic", schema)
+        self.windows = Table(spark, f"{root}/hourly_traffic", schema, ["window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sent = stream.withColumn("event_ts", F.coalesce("sent_ts", "arrival_ts"))
@@ -84,7 +91,7 @@ class HourlyTraffic(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.windows.replace(batch, label)
+        self.windows.upsert(batch, retire=batch, label=label)
 
 
 class SummaryReports(StreamJob):
@@ -141,16 +148,15 @@ class TrendingDomains(StreamJob):
     """The ``top`` commonest email domains of each 24-hour window, with a window starting every six hours.
 
     As in :class:`SummaryReports`, only the stored leaders and the counts that changed are ranked. A count per
-    window and domain is kept for ever, unless ``max_delay`` says how late a message can be.
+    window and domain is kept for ever, so that a message counts however late it is.
     """
 
     output_mode = "update"
     settings = LARGE_STATE
 
-    def __init__(self, spark: SparkSession, root: str, top: int = 5, max_delay: timedelta | None = None):
+    def __init__(self, spark: SparkSession, root: str, top: int = 5):
         super().__init__(spark, root)
         self.top = top
-        self.max_delay = max_delay
         schema = record(window_start=INSTANT, position=INT, email_domain=TEXT, message_count=LONG)
         self.rankings = Table(spark, f"{root}/trending_domains", schema)
 
@@ -158,8 +164,6 @@ class TrendingDomains(StreamJob):
         domains = admitted_profiles(stream).select(
             "arrival_ts", email_domain(F.col("email")).alias("email_domain")
         ).dropna()
-        if self.max_delay:
-            domains = domains.withWatermark("arrival_ts", f"{self.max_delay.total_seconds()} seconds")
         counts = domains.groupBy(F.window("arrival_ts", "24 hours", "6 hours"), "email_domain").count()
         return counts.select(F.col("window.start").alias("window_start"), "email_domain", "count")
 
@@ -178,3 +182,9 @@ def _with_age(messages: DataFrame, *paths: str) -> DataFrame:
 
 def _user_measures() -> list[Column]:
     return [F.count("*").alias("user_count"), F.avg("age").alias("avg_age")]
+
+
+def _printable(text: str | None) -> str:
+    if text is None:
+        return "NULL"
+    return text if text.isprintable() else repr(text)

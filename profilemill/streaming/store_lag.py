@@ -45,7 +45,9 @@ class StoreLag(StreamJob):
         is_document = F.col("doc_id").isNotNull()
         self._documents.append(batch.where(is_document), label)
         span_of_writes = Span.of(batch, _AT).widened(MAX_LATE, MAX_EARLY)
-        documents = self._documents.read_within(span_of_writes.widened(MAX_EARLY, MAX_LATE)).distinct()
+        stored = self._documents.read_within(span_of_writes.widened(MAX_EARLY, MAX_LATE))
+        # One late row widens the span over much of the table. Of that, only the batch's messages go any further.
+        documents = _of_messages(stored, batch).distinct()
         with cached(self._judged_before(batch, span_of_writes)) as reopened:
             writes = batch.where(~is_document).select(*_WRITE.names).union(reopened).distinct()
             with cached(match_documents(writes, documents)) as verdicts:
@@ -56,7 +58,8 @@ class StoreLag(StreamJob):
     def _judged_before(self, batch: DataFrame, span: Span) -> DataFrame:
         """The history rows of earlier batches that lie in ``span`` and share a message with ``batch``."""
         judged = self.verdicts.read_within(span).select(*_WRITE.names)
-        if self.verdicts.is_new():
-            return judged
-        messages = batch.select("ingest_id").distinct()
-        return lookup_join(judged, messages, ["ingest_id"], "left_semi").select(*_WRITE.names)
+        return judged if self.verdicts.is_new() else _of_messages(judged, batch)
+
+
+def _of_messages(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    return lookup_join(rows, batch.select("ingest_id").distinct(), ["ingest_id"], "left_semi").select(*rows.columns)

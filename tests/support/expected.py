@@ -1,14 +1,14 @@
 """What each query should return, worked out by brute force from a data folder's rows."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import combinations, pairwise
 from statistics import fmean
 
 from pyspark.sql.types import IntegerType, StructType
 
-from profilemill.queries.sample import KEY, NEXT_KEY
-from profilemill.schemas import ANALYTICS_PROTECTED, HISTORY_PROTECTED, PROFILE, leaves
+from profilemill.queries.sample import KEY, NEXT_KEY, START_OF_2024
+from profilemill.schemas import ANALYTICS_PROTECTED, HISTORY, HISTORY_PROTECTED, PROFILE, leaves
 from tests.support import aes, model
 from tests.support.data import DataFolder, Rows, grouped, once_each, only, without
 
@@ -32,7 +32,7 @@ def _session_outcomes(responses: Rows) -> list[str]:
 
 def _email_text(result: object) -> str | None:
     email = result.get("email") if isinstance(result, dict) else None
-    return email if isinstance(email, str) else None
+    return email if type(email) is str else None
 
 
 def _ranked(counts: Counter) -> list[tuple[int, object, int]]:
@@ -201,7 +201,7 @@ def schema_drift_report(data: DataFolder) -> Rows:
         list: "array",
         str: "string",
         int: "number",
-        float: "number",
+        model.Number: "number",
         bool: "boolean",
         type(None): "null",
     }
@@ -552,3 +552,68 @@ def near_duplicate_profiles(data: DataFolder) -> Rows:
 
 def archived_profiles(data: DataFolder) -> dict[int, dict]:
     return {row["ingest_id"]: without(row, "ingest_id", "arrival_ts") for row in data["raw_profiles"]}
+
+
+def database_upkeep(data: DataFolder) -> Rows:
+    subjects = model.subjects(data["subject_requests"], "erase")
+    by_erasure = grouped(data["profile_history"], lambda row: model.subject_of(row) in subjects)
+    erased, unerased = by_erasure.get(True, []), by_erasure.get(False, [])
+    newest = {model.history_key(row) for row in model.current(unerased)}
+    history = [row for row in unerased if row["insertion_timestamp"] >= START_OF_2024 or model.history_key(row) in newest]
+
+    def messages(rows: Rows) -> set[int]:
+        return {row["ingest_id"] for row in rows} - {None}
+
+    gone = messages(erased) | (messages(unerased) - messages(history))
+    left = sorted(
+        (row for row in data["profile_analytics"] if row["ingest_id"] not in gone),
+        key=lambda row: (row["insertion_timestamp"], row["doc_id"]),
+    )
+    copies = grouped(left, "ingest_id")
+    kept = [row for row in left if row["ingest_id"] is None or copies[row["ingest_id"]][0] is row]
+    due = _first_per_message([row for row in history if row["dob_date"]])
+    repaired = [model.document(row) | {"doc_id": None} for ingest_id, row in due.items() if ingest_id not in copies]
+
+    def aged(row: dict) -> dict:
+        age = 2024 - model.day_of(row["dob_date"]).year if row["dob_date"] else row["age"]
+        return row | {"age": age, "change": "repaired" if row["doc_id"] is None else "kept" if age == row["age"] else "aged"}
+
+    blank = dict.fromkeys([*HISTORY.names, "doc_id", "age"])
+    versions = [blank | row | {"store": "history", "change": "kept"} for row in history]
+    return versions + [blank | aged(row) | {"store": "analytics"} for row in kept + repaired]
+
+
+def outcomes_after_renewal(messages: Rows, tickets: Rows, pause: datetime) -> Rows:
+    """What became of each message, if the consumer paused at ``pause`` for erasure and a new key."""
+    asked: dict[str, datetime] = {}
+    for ticket in tickets:
+        if ticket["kind"] == "erase" and (email := model.normalized(ticket["email"])):
+            asked[email] = min(ticket["received_at"], asked.get(email, ticket["received_at"]))
+
+    def outcome(message: dict) -> str:
+        if model.reason(message["value"]) not in (None, "missing_dob"):
+            return "rejected"
+        since = asked.get(model.normalized(model.typed(model.strict_json(message["value"]))["email"]))
+        if message["arrival_ts"] < pause:
+            return "erased" if since and since < pause else "stored"
+        return "blocked" if since and since <= message["arrival_ts"] else "stored"
+
+    stored = [message for message in messages if outcome(message) == "stored"]
+    emails = {row["ingest_id"]: aes.encrypt(aes.decrypt(row["email"], KEY), NEXT_KEY) for row in model.history_of(stored)}
+    documents = (message | {"document": model.documents_of([message])} for message in stored)
+    names = {
+        row["ingest_id"]: aes.encrypt(aes.decrypt(row["document"][0]["complete_name"], KEY, 2), NEXT_KEY, 2)
+        for row in documents
+        if row["document"]
+    }
+    return [
+        {
+            "ingest_id": (number := message["ingest_id"]),
+            "outcome": outcome(message),
+            "history_rows": int(number in emails),
+            "analytics_rows": int(number in names),
+            "email": emails.get(number),
+            "complete_name": names.get(number),
+        }
+        for message in messages
+    ]

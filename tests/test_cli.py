@@ -5,11 +5,11 @@ import json
 import pytest
 
 from profilemill.cli import main
-from profilemill.queries.sample import BUSIEST_EMAIL, KEY, NEXT_KEY
+from profilemill.queries.sample import BUSIEST_EMAIL, KEY, NEXT_KEY, START_OF_2024
 from profilemill.sources.dataset import TABLES, table_path
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import Table
-from tests.support import expected, model
+from tests.support import aes, expected, model
 from tests.support.awkward import profile
 from tests.support.data import assert_same_rows
 
@@ -111,3 +111,29 @@ def test_a_missing_key_file_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("consume --topic t --stores s --key {tmp}/absent")
     assert "cannot read a hexadecimal key" in capsys.readouterr().err
+
+
+def test_a_query_never_falls_back_to_the_sample_key(run):
+    with pytest.raises(SystemExit, match="needs --key$"):
+        run("query --name decrypt_history --data {data}")
+    with pytest.raises(SystemExit, match="needs --new-key$"):
+        run("query --name rotate_encryption_key --data {data} --key {key}")
+
+
+def test_lookup_by_email_and_time(spark, awkward_data, run, tmp_path):
+    own = [row for row in awkward_data["profile_history"] if row["email"] == aes.encrypt(BUSIEST_EMAIL, KEY)]
+    run(f"lookup --history {{profile_history}} --email {BUSIEST_EMAIL} --key {{key}} --target {{tmp}}/all")
+    run(f"lookup --history {{profile_history}} --email {BUSIEST_EMAIL} --key {{key}} --start 2024-01-01 --target {{tmp}}/new")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "all")), own)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "new")), [row for row in own if row["insertion_timestamp"] >= START_OF_2024])
+
+
+def test_upkeep_reconciling_and_renewal(spark, run, tmp_path):
+    run("adopt --history {profile_history} --analytics {profile_analytics} --stores {tmp}/stores")
+    stores = "--history {tmp}/stores/profile_history --analytics {tmp}/stores/profile_analytics"
+    dates = "--cutoff 2024-01-01 --as-of 2024-12-31"
+    run(f"upkeep {stores} {dates} --tickets {{subject_requests}} --key {{key}} --reports {{tmp}}/reports --staging {{tmp}}/staging")
+    run(f"reconcile {stores} --target {{tmp}}/differences")
+    assert spark.read.parquet(str(tmp_path / "differences")).count() == Table(spark, tmp_path / "reports" / "differences").read().count()
+    run("renew --stores {tmp}/stores --key {key} --new-key {next_key} --target {tmp}/renewed")
+    assert not Stores(spark, tmp_path / "renewed").history.read().isEmpty()

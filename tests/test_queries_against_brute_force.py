@@ -39,6 +39,7 @@ QUERIES = [
     identity.golden_profiles,
     identity.erasure_linked_accounts,
     identity.near_duplicate_profiles,
+    consistency.database_upkeep,
 ]
 
 

@@ -6,14 +6,16 @@ import time
 import urllib.error
 import urllib.request
 import uuid
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from profilemill.plans import producer
+from profilemill.plans import dashboard, producer
 from profilemill.queries.sample import KEY
-from profilemill.schemas import MESSAGE, PROFILE, TEXT, record
+from profilemill.schemas import ARCHIVE, MESSAGE, PROFILE, TEXT, record
+from profilemill.session import overridden
 from profilemill.sources import connectors
 from profilemill.sources.api import Answer, HttpTransport, RetryPolicy, plan_requests, read_profile_api, stream_requests
 from profilemill.sources.dataset import read_table, stream_table
@@ -21,7 +23,7 @@ from profilemill.sources.json_lines import read_profile_json, write_profile_json
 from profilemill.sources.stores import Stores
 from profilemill.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from profilemill.streaming.consumer import Consumer
-from profilemill.streaming.producer import Producer
+from profilemill.streaming.producer import Producer, TooManyFailures
 from tests.support import expected, model
 from tests.support.awkward import START, message, profile
 from tests.support.crashes import Crash
@@ -93,6 +95,31 @@ def test_retries_wait(spark):
     assert len(times) == 3 and (times[-1] - times[0]).total_seconds() >= 0.4
 
 
+def test_a_request_that_fails_or_hangs_holds_up_no_other(spark):
+    def transport(request, attempt):
+        time.sleep(2 * (request["request_id"] == 1))
+        return Answer(503) if request["request_id"] == 0 else Answer(200, GOOD_BODY)
+
+    log = rows_of(read_profile_api(plan_requests(spark, 0, 40, 1), transport, RetryPolicy(2, wait_seconds=2)))
+    firsts = sorted(row["requested_at"] for row in log if row["response_id"] % 100 == 0)
+    assert (len(log), len(firsts)) == (41, 40) and (firsts[-1] - firsts[0]).total_seconds() < 1.5
+
+
+def test_attempts_keep_their_distance(spark):
+    answer = Answer(200, GOOD_BODY)
+    log = read_profile_api(plan_requests(spark, 0, 4, 1), lambda *_: answer, RetryPolicy(min_interval_seconds=0.1))
+    times = sorted(row["requested_at"] for row in rows_of(log))
+    assert (times[-1] - times[0]).total_seconds() >= 0.29
+
+
+def test_the_failure_budget_ends_a_producer_that_would_run_for_ever(spark, tmp_path):
+    refusal, policy = Answer(503), RetryPolicy(wait_seconds=0, in_flight=1, failure_budget=7)
+    job = Producer(spark, tmp_path / "job", lambda *_: refusal, FolderTopic(spark, tmp_path / "topic"), policy)
+    with pytest.raises(StreamingQueryException, match=TooManyFailures.__name__):
+        job.start(stream_requests(spark, per_batch=50, workers=1), timedelta(seconds=1)).awaitTermination(120)
+    assert job.responses.read().count() == job.failures == 7
+
+
 def test_a_policy_needs_a_bounded_number_of_attempts():
     with pytest.raises(ValueError, match="max_attempts"):
         RetryPolicy(max_attempts=0)
@@ -107,6 +134,7 @@ class FakeResponse(io.BytesIO):
     [
         (FakeResponse("Zoë".encode()), Answer(200, "Zoë")),
         (urllib.error.HTTPError("url", 503, "busy", {}, io.BytesIO(b"later")), Answer(503, "later")),
+        (FakeResponse(b"x" * 11), Answer(None, error="the body is longer than 10 bytes")),
         (TimeoutError("timed out"), Answer(None, error="TimeoutError: timed out")),
     ],
 )
@@ -118,7 +146,7 @@ def test_http_transport_turns_every_outcome_into_an_answer(monkeypatch, outcome,
         return outcome
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert HttpTransport("https://api.example/profiles", 3)({}, 0) == answer
+    assert HttpTransport("https://api.example/profiles", 3, max_body_bytes=10)({}, 0) == answer
 
 
 def test_publishing_again_sends_only_what_the_topic_lacks(spark, awkward_data, tmp_path):
@@ -131,6 +159,16 @@ def test_publishing_again_sends_only_what_the_topic_lacks(spark, awkward_data, t
     assert sorted(row.ingest_id for row in topic.read().collect()) == due
 
 
+@pytest.mark.parametrize(("sources", "ids"), [(("one", "two"), 10), ((None, None), 5)])
+def test_sources_that_count_alike_both_publish(spark, tmp_path, sources, ids):
+    topic = FolderTopic(spark, tmp_path / "topic")
+    archives = [[{"ingest_id": n, "arrival_ts": START, **profile(nat=nat)} for n in range(5)] for nat in ("XA", "XB")]
+    for sent in (5, 0):
+        for source, archive in zip(sources, archives):
+            assert producer.replay_archive(frame(spark, archive, ARCHIVE), topic, source) == sent
+    assert len(grouped(rows_of(topic.read()), "ingest_id")) == ids
+
+
 def test_addresses_choose_the_kind_of_topic(spark, tmp_path):
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
     topic = open_topic(spark, "kafka://one:9092,two:9092/profiles")
@@ -172,11 +210,35 @@ def test_json_lines_without_id_or_time_get_stable_ones(spark, tmp_path):
     assert abs(first[0]["arrival_ts"].timestamp() - time.time()) < 600
 
 
+def test_the_ids_of_equal_lines_differ_and_do_not_depend_on_splits(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text("{}\n" * 300)
+
+    def ids():
+        return sorted(row.ingest_id for row in read_profile_json(spark, str(tmp_path)).collect())
+
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"}):
+        in_splits = ids()
+    assert in_splits == ids() and len(set(in_splits)) == 300
+
+
+def test_the_parts_of_a_database_are_its_tables_or_collections():
+    assert connectors.open_connector("cassandra://space").part("ages").options == {"keyspace": "space", "table": "ages"}
+    options = connectors.open_connector("mongodb://db.example/profiles").part("ages").options
+    assert (options["database"], options["collection"]) == ("profiles", "ages")
+
+
+def test_the_dashboard_reads_dates_from_text_and_writes_through_a_connector(spark, tmp_path):
+    documents = spark.sql("SELECT 'female' gender, 30 age, 'XA' nat, '2024-12-30T22:00:00Z' registration_date, '' dob_date")
+    for _ in range(2):
+        charts = dashboard.refresh_dashboard(documents, connectors.Connector("parquet", {"path": str(tmp_path)}))
+    assert rows_of(charts["registration"]) == [{"registration_date": START, "age": 30}]
+
+
 def test_connectors_receive_a_copy_of_both_stores(spark, awkward_data, tmp_path):
     history_copy, analytics_copy = (connectors.Connector("parquet", {"path": str(tmp_path / name)}) for name in "ha")
     stores = Stores(spark, tmp_path / "stores", history_copy=history_copy, analytics_copy=analytics_copy)
     Consumer(stores, KEY).catch_up(stream_table(spark, awkward_data.path, "profile_messages"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "h")), model.history_of(awkward_data["profile_messages"]))
+    assert_same_rows(connectors.scan_history(spark, history_copy), model.history_of(awkward_data["profile_messages"]))
     assert_same_rows(connectors.scan_analytics(spark, analytics_copy), rows_of(stores.analytics.read()))
 
 

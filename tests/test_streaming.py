@@ -7,22 +7,24 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from profilemill.plans.loading import adopt_stores
+from profilemill.plans.privacy import renew_stores
 from profilemill.queries import monitoring_sql
-from profilemill.queries.sample import KEY
+from profilemill.queries.sample import KEY, NEXT_KEY
 from profilemill.schemas import ANALYTICS, HISTORY, MESSAGE, TICKET
 from profilemill.sources.dataset import read_table
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import SNAPSHOT
 from profilemill.sources.topics import FolderTopic, stream_parquet
 from profilemill.streaming.consumer import Consumer, SuppressingConsumer
-from profilemill.streaming.drill import run_recovery_drill
+from profilemill.streaming.drill import message_outcomes, run_recovery_drill
 from profilemill.streaming.people import CurrentProfiles, NewAndReturning
 from profilemill.streaming.reports import ConsoleReport, HourlyTraffic, IngestCounts, SummaryReports, TrendingDomains
 from profilemill.streaming.sessions import EmailBursts, ResendFilter
 from profilemill.streaming.store_lag import StoreLag, store_writes
-from tests.support import expected, model
+from tests.support import aes, expected, model
 from tests.support.awkward import START, message, profile, version
 from tests.support.crashes import run_with_crashes
 from tests.support.data import as_arrow, assert_same_rows, frame, only, rows_of
@@ -66,7 +68,7 @@ def survive(monkeypatch, topic):
 
 
 def test_consumer_fills_all_three_tables_exactly_once(spark, awkward_data, tmp_path, survive, topic):
-    job = survive(lambda: Consumer(Stores(spark, tmp_path / "stores", "after_crashes"), KEY), tables=3)
+    job = survive(lambda: Consumer(Stores(spark, tmp_path / "stores", "after_crashes"), KEY), tables=4)
     tables = (job.stores.history, job.stores.analytics, job.stores.rejects)
     commits = [table.commits() for table in tables]
     job.catch_up(topic.stream())
@@ -127,7 +129,7 @@ def test_a_file_with_an_old_time_stamp_is_still_consumed(spark, tmp_path):
 
 def test_blocked_messages_reach_no_store(spark, awkward_data, tmp_path, survive):
     tickets = read_table(spark, awkward_data.path, "subject_requests")
-    job = survive(lambda: SuppressingConsumer(Stores(spark, tmp_path / "stores"), KEY, tickets), tables=4)
+    job = survive(lambda: SuppressingConsumer(Stores(spark, tmp_path / "stores"), KEY, tickets), tables=5)
     decisions = expected.stream_erasure_suppression(awkward_data)
     assert_same_rows(job.decisions(), decisions)
     blocked = {row["ingest_id"] for row in decisions if row["blocked"]}
@@ -140,16 +142,54 @@ def test_blocked_messages_reach_no_store(spark, awkward_data, tmp_path, survive)
 def test_a_replayed_batch_is_not_judged_again_by_newer_tickets(spark, tmp_path, monkeypatch):
     source = FolderTopic(spark, deliver(tmp_path / "topic", [[message(1, profile())]]))
     request = {"ticket_id": 7, "received_at": START, "kind": "erase", "email": profile()["email"]}
-    tickets_of_each_run = iter([[], [], [request], [request], [request]])
+    tickets_of_each_run = iter([[], [], *[[request]] * 4])
     stores = Stores(spark, tmp_path / "stores")
 
     def consume():
         SuppressingConsumer(stores, KEY, frame(spark, next(tickets_of_each_run), TICKET)).catch_up(source.stream())
 
-    assert run_with_crashes(monkeypatch, consume) == 4
+    assert run_with_crashes(monkeypatch, consume) == 5
     assert (stores.history.read().count(), stores.analytics.read().count()) == (1, 1)
 
 
+def test_a_consumer_resumes_on_renewed_stores_without_the_erased(spark, tmp_path, monkeypatch):
+    pause = START + timedelta(hours=1)
+    leaver, stayer = profile(email=" Leaver@example.com"), profile()
+    # The first message's history row is overwritten by the second, so only its document is left to find.
+    early = [message(1, leaver), message(2, leaver), message(3, stayer), message(4, profile(cell=None))]
+    late = [message(5, leaver, pause), message(6, stayer, pause)]
+    ticket = {"ticket_id": 7, "received_at": START, "kind": "erase", "email": "leaver@example.com"}
+    tickets = frame(spark, [ticket], TICKET)
+    source = FolderTopic(spark, deliver(tmp_path / "topic", [early]))
+    old, new = Stores(spark, tmp_path / "old"), Stores(spark, tmp_path / "new")
+
+    Consumer(old, KEY).catch_up(source.stream())
+    assert run_with_crashes(monkeypatch, lambda: renew_stores(old, tickets, KEY, NEXT_KEY, new)) == 9
+    deliver(tmp_path / "topic", [late])
+    SuppressingConsumer(new, NEXT_KEY, tickets).catch_up(source.stream())
+    renew_stores(old, tickets, KEY, NEXT_KEY, new)
+
+    assert_same_rows(message_outcomes(new), expected.outcomes_after_renewal(early + late, [ticket], pause))
+    assert sorted(row.doc_id for row in new.analytics.read().collect()) == [3, 6]
+    assert new.rejects.read().count() == 1
+    stored = repr([pq.ParquetFile(path).read().to_pylist() for path in (tmp_path / "new").rglob("*.parquet")])
+    secrets = [aes.encrypt(leaver["email"], NEXT_KEY), aes.encrypt(stayer["email"], KEY), "example.com"]
+    assert not [secret for secret in secrets if repr(secret).strip("b'\"") in stored]
+
+
+def test_stores_are_not_renewed_without_a_key_in_place_or_within_a_batch(spark, tmp_path, monkeypatch):
+    old, new, tickets = Stores(spark, tmp_path / "old"), Stores(spark, tmp_path / "new"), frame(spark, [], TICKET)
+    with pytest.raises(ValueError, match="key is needed"):
+        renew_stores(old, tickets, KEY, None, new)
+    with pytest.raises(ValueError, match="new stores"):
+        renew_stores(old, tickets, KEY, NEXT_KEY, old)
+    monkeypatch.setattr(old, "write_analytics", None)
+    with pytest.raises(StreamingQueryException):
+        Consumer(old, KEY).catch_up(FolderTopic(spark, deliver(tmp_path / "topic", [[message(1, profile())]])).stream())
+    with pytest.raises(RuntimeError, match="within a batch"):
+        renew_stores(old, tickets, KEY, NEXT_KEY, new)
+
+
 def test_console_report_prints_every_row_after_every_batch(spark, awkward_data, tmp_path, survive, capsys):
     job = survive(lambda: ConsoleReport(spark, tmp_path / "job"), tables=1)
     wanted = expected.stream_console_report(awkward_data)
@@ -179,11 +219,19 @@ def test_trending_domains(spark, awkward_data, tmp_path, survive):
     assert_same_rows(job.rankings.read(), expected.stream_trending_domains(awkward_data))
 
 
-def test_trending_domains_can_forget_windows_beyond_a_delay(spark, tmp_path):
-    batches = [[message(number, profile(), START + timedelta(days=days))] for number, days in enumerate([0, 9, 9, 0])]
-    job = TrendingDomains(spark, tmp_path / "job", max_delay=timedelta(days=2))
+def test_trending_domains_count_a_message_however_late(spark, tmp_path):
+    batches = [[message(number, profile(), START + timedelta(days=days))] for number, days in enumerate([0, 99, 99, 0])]
+    job = TrendingDomains(spark, tmp_path / "job")
     job.catch_up(FolderTopic(spark, deliver(tmp_path / "topic", batches), files_per_batch=1).stream())
-    assert sorted(row["message_count"] for row in rows_of(job.rankings.read())) == [1] * 4 + [2] * 4
+    assert [row["message_count"] for row in rows_of(job.rankings.read())] == [2] * 8
+
+
+def test_a_batch_writes_only_the_hours_that_it_changes(spark, tmp_path):
+    hours = [message(number, profile(), START + timedelta(hours=number)) for number in range(50)]
+    job = HourlyTraffic(spark, tmp_path / "job")
+    job.catch_up(FolderTopic(spark, deliver(tmp_path / "topic", [hours, hours[:1]]), files_per_batch=1).stream())
+    assert job.windows.read_commit(job.windows.commits()[-1].label).count() == 1
+    assert sorted(row["on_time_count"] for row in rows_of(job.windows.read())) == [1] * 49 + [2]
 
 
 def test_current_profiles(spark, awkward_data, tmp_path, survive):

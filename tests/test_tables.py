@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 
 from profilemill.operators.spans import Span
 from profilemill.schemas import INSTANT, LONG, TEXT, record
-from profilemill.session import materialize, overridden, work_folder
+from profilemill.session import Scratch, materialize, overridden, work_folder
 from profilemill.sources.catalog import Namespace
-from profilemill.sources.tables import Table, read_rows, write_export, write_reports
+from profilemill.sources.connectors import write_reports
+from profilemill.sources.files import Folder
+from profilemill.sources.tables import Table, read_rows, write_export
+from profilemill.streaming.job import copy_stream
+from tests.support.crashes import Crash
 from tests.support.data import frame
 
 SCHEMA = record(id=LONG, word=TEXT)
@@ -82,6 +86,37 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, words)
     assert words_in(table.read()) == "b"
 
 
+@pytest.mark.parametrize(("step", "seen"), [("add_empty_file", "a"), ("move_to", "ab")])
+def test_a_stream_delivers_a_crashed_write_only_if_it_was_committed(spark, words, tmp_path, monkeypatch, step, seen):
+    def crash(*_):
+        raise Crash
+
+    Table(spark, tmp_path / "words", SCHEMA).append(words(a=1))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Folder, step, crash)
+        Table(spark, tmp_path / "words", SCHEMA).append(words(b=2))
+    reopened = Table(spark, tmp_path / "words", SCHEMA)
+    assert words_in(copy_stream(reopened.stream(), str(tmp_path / "copy"))) == words_in(reopened.read()) == seen
+
+
+def test_a_writer_never_lists_its_markers_again_but_a_reader_notices_new_ones(spark, table, monkeypatch):
+    listings, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listings.append(folder.path) or names(folder))
+    reader, row = Table(spark, table.folder.path, SCHEMA), spark.sql("SELECT 1L AS id, 'a' AS word")
+    assert reader.is_new()
+    for number in range(200):
+        table.append(row, f"batch-{number}")
+    assert listings == []
+    assert len(reader.commits()) == len(reader.commits()) == 200 and len(listings) == 1
+
+
+def test_scratch_copies_are_gone_when_their_block_ends(spark, words):
+    with Scratch(spark) as scratch:
+        files = [Folder(spark, path) for path in scratch.keep(words(a=1)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_table_can_be_replaced_by_something_read_from_it(table, words):
     table.append(words(a=1))
     before = table.read()
