@@ -12,6 +12,9 @@ are measured in tiles. Every pair is found at some level, so nothing is capped.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ MAX_EDITS = 2
 # Up to this many names under one signature, measuring them is cheaper than another level.
 CROWDED_NAMES = 256
 
+# Spark's edit distance takes time quadratic in the length, even with a limit, so it gets only short texts.
+_SHORT_TEXT = 64
+
 _NAME_KEY = ["nat", "birth_day", "name"]
 
 # How a name can lie against a similar one that is no longer: by how much it is longer, and by how
@@ -129,6 +135,38 @@ def _verified(signed: DataFrame, join: Callable[[DataFrame, DataFrame, list[str]
     owners = signed.where("own").select(*block, name.alias("other_name"), F.col("name_id").alias("other_name_id"))
     sought = signed.withColumn("is_longer", F.length(name) > F.col("length"))
     one_way = join(sought, owners, block).where(F.col("is_longer") | (F.col("name_id") > F.col("other_name_id")))
-    measured = one_way.select("name_id", "other_name_id", F.levenshtein(name, other, MAX_EDITS).alias("distance"))
+    measured = one_way.select("name_id", "other_name_id", _distance(name, other).alias("distance"))
     # The filter is not pushed into the join, where the distance would be computed a second time.
     return with_pinned(measured, "distance", F.col("distance")).where(F.col("distance") > 0)
+
+
+def _distance(name: Column, other: Column) -> Column:
+    """The edit distance, or -1 if it is above two.
+
+    Long names lose their common start and end first. If much is left, it begins and ends with a difference, so the
+    names are two edits apart just if one edit at either end leaves equal middles.
+    """
+
+    def of_cores(cores: Column) -> Column:
+        a, b = cores[0], cores[1]
+        ends = [(1, 1), (1, 0), (0, 1)]
+        middles = (
+            F.substring(a, 1 + i, F.length(a) - i - k) == F.substring(b, 1 + j, F.length(b) - j - l)
+            for (i, j), (k, l) in product(ends, ends)
+        )
+        is_short = F.least(F.length(a), F.length(b)) <= _SHORT_TEXT
+        return F.when(is_short, F.levenshtein(a, b, MAX_EDITS)).when(reduce(or_, middles), MAX_EDITS).otherwise(-1)
+
+    def trimmed(pair: Column, _: Column) -> Column:
+        """Both texts without their common start, which a binary search finds, and turned round."""
+
+        def advance(known: Column, power: Column) -> Column:
+            step = F.pow(2, power).cast("int")
+            own, theirs = (F.substring(pair[side], known + 1, step) for side in (0, 1))
+            return F.when((own == theirs) & (F.length(own) == step), known + step).otherwise(known)
+
+        powers = F.sequence(F.floor(F.log2(F.length(pair[0]) + 1)), F.lit(0))
+        return F.aggregate(powers, F.lit(0), advance, lambda common: F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1))))
+
+    of_long = F.aggregate(F.lit(["start", "end"]), F.array(name, other).cast("array<string>"), trimmed, of_cores)
+    return F.when(F.length(name) <= _SHORT_TEXT, F.levenshtein(name, other, MAX_EDITS)).otherwise(of_long)

@@ -162,6 +162,16 @@ def test_long_names_that_truly_are_alike_are_not_refined_without_end(spark):
     assert found.groupBy("distance").count().collect() == [(1, 300 * 299 // 2)]
 
 
+def test_edits_far_apart_in_long_names_are_measured_exactly(spark):
+    draw = random.Random(5)
+    names = ["".join(draw.choices("abé", k=150))]
+    for _ in range(40):
+        name, at = draw.choice(names), draw.choice([0, 1, 75, 140, 149, 150])
+        names.append(name[:at] + draw.choice(["", "a", "é"]) + name[at + draw.randint(0, 1) :])
+    archive = accounts_named(spark, names)
+    assert_same_rows(near_duplicate_profiles(archive), expected.near_duplicates_among(rows_of(archive)))
+
+
 def test_the_pairs_of_one_name_are_spread_over_many_tasks(spark):
     pairs = near_duplicate_profiles(accounts_named(spark, ["Stone"] * 5000))
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
