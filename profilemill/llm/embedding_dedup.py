@@ -72,11 +72,15 @@ def group_embeddings(
             yield _summary(links, asking, indexed, own)
 
     with Scratch(spark) as scratch:
-        folded = embeddings.where(usable).groupBy(key.alias("key")).agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        folded = embeddings.where(usable).groupBy(key.alias("key")).agg(
+            F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+        )
         distinct = scratch.keep(folded.withColumn("node", F.monotonically_increasing_id()))
 
         spaced = distinct.withColumns({"label": F.col("key.label"), "dimensions": F.size("key.embedding")})
-        spaces = spaced.groupBy("label", "dimensions").agg(F.min("node").alias("space"), F.ceil(F.count("*") / shard_size).alias("shards"))
+        spaces = spaced.groupBy("label", "dimensions").agg(
+            F.min("node").alias("space"), F.ceil(F.count("*") / shard_size).alias("shards")
+        )
         dealt = lookup_join(spaced, spaces, ["label", "dimensions"]).select(
             "space",
             F.pmod(F.xxhash64("key"), "shards").alias("number"),
@@ -89,15 +93,21 @@ def group_embeddings(
         shards = scratch.keep(by_shard.applyInArrow(build, _SHARDS))
 
         earlier = F.explode(F.sequence(F.lit(0).cast("long"), "number"))
-        asking = shards.select("space", F.col("number").alias("from"), earlier.alias("number"), F.col("shard").alias("asking"))
+        asking = shards.select(
+            "space", F.col("number").alias("from"), earlier.alias("number"), F.col("shard").alias("asking")
+        )
         pairs = asking.join(shards.withColumnRenamed("shard", "indexed").hint("merge"), ["space", "number"])
         tasks = pairs.repartition(shuffle_partitions(spark), "space", "number", "from")
         tasks = tasks.select("asking", "indexed", (F.col("from") == F.col("number")).alias("own"))
         found = scratch.keep(tasks.mapInArrow(search, "node long, links long, anchor long"))
 
-        nodes = with_roots(distinct.select("node", "first_id"), found.select(F.array("node", "anchor").alias("members")))
+        nodes = with_roots(
+            distinct.select("node", "first_id"), found.select(F.array("node", "anchor").alias("members"))
+        )
         groups = with_component_ids(scratch.keep(nodes)).select("node", "component_id")
-        counted = distinct.join(groups, "node").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        counted = distinct.join(groups, "node").join(
+            found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
+        )
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         results = materialize(counted.select("key", n_links.alias("n_links"), "component_id"))
 

@@ -52,7 +52,9 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     with Scratch(docs.sparkSession) as scratch:
         described = scratch.keep(describe_by_shared_shingles(docs, width, describe, _DESCRIBED))
         folded = described.where(F.col("shared").isNotNull()).groupBy("digest").agg(
-            F.min("doc_id").alias("first_id"), *(F.first(name).alias(name) for name in ("n_shingles", "shared", "profile"))
+            F.min("doc_id").alias("first_id"), *(
+                F.first(name).alias(name) for name in ("n_shingles", "shared", "profile")
+            )
         )
         sets = scratch.keep(folded.withColumn("node", F.monotonically_increasing_id()))
         postings = _postings(sets)
@@ -67,7 +69,9 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
 
         groups = with_component_ids(nodes).select(F.col("digest").alias("key"), "component_id")
         grouped = joined_back(described.select("doc_id", "n_shingles", "digest"), F.col("digest"), groups)
-        return materialize(grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+        return materialize(
+            grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -77,7 +81,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     groups = similar_groups(docs, width, threshold)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("first"))
-    keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("first"), "text", F.struct("*").alias("row"))
+    keyed = docs.select(
+        F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("first"), "text", F.struct("*").alias("row")
+    )
     return keyed.join(firsts, "first", "left_semi").dropDuplicates(["first", "text"]).select("row.*")
 
 

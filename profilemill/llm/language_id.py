@@ -110,7 +110,9 @@ def train_language_model(docs: DataFrame, order: int = 3, max_ngrams: int = 1_00
                 texts = _lowered(batch["text"].filter(pc.equal(batch["lang"], lang)))
                 for part in texts.slices(BATCH_BYTES // 2):
                     ngrams, counts = np.unique(_ngrams(part, order), return_counts=True)
-                    yield pa.record_batch([pa.repeat(lang, len(ngrams)), ngrams.view(np.int64), counts], ["l", "g", "n"])
+                    yield pa.record_batch(
+                        [pa.repeat(lang, len(ngrams)), ngrams.view(np.int64), counts], ["l", "g", "n"]
+                    )
 
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", F.make_valid_utf8("text").alias("text"))
     partial = labelled.mapInArrow(count_ngrams, "lang string, ngram long, n long")

@@ -57,12 +57,16 @@ def mix_sources(
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.keep(docs.select(units.alias("unit")).select("unit.*"))
         sizes = scratch.keep(rows.groupBy("key", "size").agg(F.count("*").alias("docs")))
-        sources = sizes.groupBy("key").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"), F.sum("docs").alias("docs"))
+        sources = sizes.groupBy("key").agg(
+            F.sum(F.col("size") * F.col("docs")).alias("source_size"), F.sum("docs").alias("docs")
+        )
         given = weights.groupBy(source.alias("key")).agg(F.max("weight").cast("double").alias("weight"))
         targets = _targets(scratch.keep(sources.join(given, "key", "left")), budget, max_repeats)
         designs = scratch.keep(_designs(targets, sizes, tilt))
         plan = designs.join(_last_ranks(rows, designs, tilt, scratch), "key", "left")
-        plan = materialize(plan.select("key", F.struct("source_size", "target", "whole", "scale", "last").alias("copies")))
+        plan = materialize(
+            plan.select("key", F.struct("source_size", "target", "whole", "scale", "last").alias("copies"))
+        )
 
     planned = joined_back(docs, source, plan)
     design = F.col("copies")
@@ -127,11 +131,15 @@ def _last_ranks(rows: DataFrame, designs: DataFrame, tilt: float, scratch: Scrat
     drawing = designs.where(F.col("rest") > 0).select("key", "rest", "scale", "docs")
     rank = _log_rank(F.col("uniform"), F.col("size"), F.col("scale"), tilt)
     ranked = lookup_join(rows.where(F.col("size") > 0), drawing, ["key"]).withColumn("rank", rank)
-    ranked = scratch.keep(ranked.select("key", "rest", "size", "rank", F.floor(F.col("rank") * F.sqrt("docs")).alias("band")))
+    ranked = scratch.keep(
+        ranked.select("key", "rest", "size", "rank", F.floor(F.col("rank") * F.sqrt("docs")).alias("band"))
+    )
 
     bands = ranked.groupBy("key", "rest", "band").agg(F.sum("size").alias("words"))
     bands = bands.withColumn("before", F.sum("words").over(Window.partitionBy("key").orderBy("band")) - F.col("words"))
-    filling = bands.where(F.col("before") < F.col("rest")).groupBy("key").agg(F.max(F.struct("band", "before")).alias("at"))
+    filling = bands.where(F.col("before") < F.col("rest")).groupBy("key").agg(
+        F.max(F.struct("band", "before")).alias("at")
+    )
 
     ranks = ranked.groupBy("key", "rest", "band", "rank").agg(F.sum("size").alias("words"))
     inside = ranks.join(filling.select("key", "at.*"), ["key", "band"])

@@ -61,8 +61,12 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.5, min_support
         found = materialize(spans.groupBy("key").agg(F.sort_array(listed).alias("pii_spans")))
 
     spans = F.coalesce("pii_spans", F.array())
-    public = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "confidence"))))
-    return with_fields(joined_back(docs, key, found), F.struct(public.alias("pii_spans"), _redacted(spans).alias("redacted")))
+    public = F.transform(
+        spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "confidence")))
+    )
+    return with_fields(
+        joined_back(docs, key, found), F.struct(public.alias("pii_spans"), _redacted(spans).alias("redacted"))
+    )
 
 
 def redact_personal_data(docs: DataFrame, min_confidence: float = 0.5, min_support: int = 3) -> DataFrame:
@@ -77,7 +81,9 @@ def redact_personal_data(docs: DataFrame, min_confidence: float = 0.5, min_suppo
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every seed, and every identifier that overlaps none, with its place and the ``patterns`` before it."""
     per_kind = [F.struct(F.lit(kind), F.regexp_extract_all("text", F.lit(form), 0)) for kind, form in _FORMS.items()]
-    matched = docs.where(F.col("text").rlike(_IN_EVERY_FORM)).select("*", F.inline(F.array(per_kind)).alias("kind", "values"))
+    matched = docs.where(F.col("text").rlike(_IN_EVERY_FORM)).select(
+        "*", F.inline(F.array(per_kind)).alias("kind", "values")
+    )
     gaps = F.coalesce(*(F.when(F.col("kind") == kind, F.split("text", form)) for kind, form in _FORMS.items()))
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size("values")).alias("gap"), F.col("values").alias("value"))
     matches = matched.where(F.size("values") > 0).select("key", "kind", F.posexplode(pairs).alias("number", "match"))
@@ -92,7 +98,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
     in_order = Window.partitionBy("key", "kind").orderBy("number")
     before = F.concat_ws("", F.lag("tail").over(in_order), F.lag("value").over(in_order), "tail")
-    placed = matches.repartition("key").distinct().withColumns({"end": F.sum("advance").over(in_order), "before": before})
+    placed = matches.repartition("key").distinct().withColumns(
+        {"end": F.sum("advance").over(in_order), "before": before}
+    )
     valid = placed.where(_is_valid(F.col("kind"), F.col("value"))).withColumn("start", F.col("end") - F.length("value"))
 
     is_seed = F.col("kind") != IDENTIFIER
@@ -103,7 +111,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
     context = F.lower(F.right("before", F.lit(_CONTEXT_CHARS)))
     previous, word = (F.regexp_extract(context, _CUE, group) for group in (1, 2))
-    return free.select("key", "kind", "start", "end", "value", F.array_compact(_patterns(previous, word)).alias("patterns"))
+    return free.select(
+        "key", "kind", "start", "end", "value", F.array_compact(_patterns(previous, word)).alias("patterns")
+    )
 
 
 def _patterns(previous: Column, word: Column) -> Column:
@@ -113,7 +123,9 @@ def _patterns(previous: Column, word: Column) -> Column:
 def _is_valid(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     figures = F.transform(F.regexp_extract_all(F.reverse(digits), F.lit("."), 0), lambda digit: digit.cast("int"))
-    weighted = F.transform(figures, lambda digit, at: F.when(at % 2 == 0, digit).otherwise(digit * 2 - 9 * (digit > 4).cast("int")))
+    weighted = F.transform(
+        figures, lambda digit, at: F.when(at % 2 == 0, digit).otherwise(digit * 2 - 9 * (digit > 4).cast("int"))
+    )
     passes_luhn = F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit) % 10 == 0
     return (
         F.when(kind == "ip", value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
@@ -129,7 +141,9 @@ def _known_values(
     """Each ``value`` that is a seed or was discovered, with its ``confidence``. Rounds go on until none is new."""
     seeds = mentions.where(F.col("kind") != IDENTIFIER).select("value").distinct()
     known = scratch.keep(seeds.withColumn("confidence", F.lit(1.0)))
-    edges = scratch.keep(mentions.select(F.explode("patterns").alias("pattern"), "value").groupBy("pattern", "value").count())
+    edges = scratch.keep(
+        mentions.select(F.explode("patterns").alias("pattern"), "value").groupBy("pattern", "value").count()
+    )
     supported = edges.groupBy("pattern").count().where(F.col("count") > min_support).select("pattern")
     occurrences = scratch.keep(_occurrences(docs, scratch.keep(supported)))
 
@@ -139,10 +153,14 @@ def _known_values(
         )
         scored = evidence.where(F.col("support") >= min_support).join(occurrences, "pattern")
         confidence = F.least(F.round(F.col("hits") / (F.col("occurrences") + 1), 9), F.lit(1.0))
-        reliable = scratch.keep(scored.select("pattern", confidence.alias("confidence")).where(F.col("confidence") >= min_confidence))
+        reliable = scratch.keep(
+            scored.select("pattern", confidence.alias("confidence")).where(F.col("confidence") >= min_confidence)
+        )
         if reliable.isEmpty():
             return known
-        offered = lookup_join(edges, reliable, ["pattern"]).groupBy("value").agg(F.max("confidence").alias("confidence"))
+        offered = lookup_join(edges, reliable, ["pattern"]).groupBy("value").agg(
+            F.max("confidence").alias("confidence")
+        )
         new = scratch.keep(offered.join(known, "value", "left_anti"))
         if new.isEmpty():
             return known
@@ -159,7 +177,9 @@ def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     placed = words.select("words", F.posexplode("words").alias("number", "word"))
     every = placed.select(F.explode(_patterns(F.get("words", F.col("number") - 1), F.col("word"))).alias("pattern"))
     pages = (patterns.where(F.pmod("pattern", F.lit(passes)) == number) for number in range(passes))
-    return union_all(every.join(F.broadcast(page), "pattern") for page in pages).groupBy("pattern").agg(F.count("*").alias("occurrences"))
+    return union_all(every.join(F.broadcast(page), "pattern") for page in pages).groupBy("pattern").agg(
+        F.count("*").alias("occurrences")
+    )
 
 
 def _redacted(spans: Column) -> Column:

@@ -28,7 +28,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out quarter."""
     docs = read_corpus(spark, data_dir).withColumn("held_out", in_fold(4, 2))
     model = language_id.train_language_model(docs.where(~F.col("held_out")))
-    return language_id.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+    return language_id.identify_language(docs, model).select(
+        "doc_id", "held_out", "lang_pred", "score", "bits_per_byte"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +92,22 @@ def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's emails, IP addresses, cards and phone numbers, and the identifiers that their contexts reveal."""
+    """Every document's emails, IP addresses, cards and phone numbers, and the identifiers in like contexts."""
     spans = F.col("pii_spans")
     seeds = F.filter(spans, lambda span: span["kind"] != personal_data.IDENTIFIER)
     counts = [F.size(F.array_remove(spans["kind"], kind)) for kind in personal_data.SEED_KINDS]
     return personal_data.find_personal_data(read_corpus(spark, data_dir)).select(
         "doc_id",
-        *((F.size(spans) - others).cast("long").alias(f"n_{kind}") for kind, others in zip(personal_data.SEED_KINDS, counts)),
+        *(
+            (F.size(spans) - others).cast("long").alias(f"n_{kind}")
+            for kind, others in zip(personal_data.SEED_KINDS, counts)
+        ),
         F.sha2(_listed(seeds), 256).alias("base_sha256"),
         _listed(spans).alias("spans"),
     )
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )

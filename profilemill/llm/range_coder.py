@@ -87,7 +87,9 @@ class _Mixture:
         width = self.w0 * self.shares[index] + self.w1 * hits[0] + self.w2 * hits[1]
 
         raised = np.minimum(self.entries + 3, self.entries | 15)
-        self.table[self.contexts] = np.where(hits, raised, np.where(self.confidences > 0, self.entries - 1, symbol << 4))
+        self.table[self.contexts] = np.where(
+            hits, raised, np.where(self.confidences > 0, self.entries - 1, symbol << 4)
+        )
         pair = (self.contexts[0] * 0x9E3779B1 + index) * 0x2F1B >> 13
         self.contexts = np.stack([index, self.symbols + (pair & (1 << _ORDER2_BITS) - 1)])
 

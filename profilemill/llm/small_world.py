@@ -79,7 +79,9 @@ class SmallWorld:
                 held[active] = np.take_along_axis(np.hstack([held[active], new]), best, axis=1)
         return nodes, scores
 
-    def _spread(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, least: float, found: np.ndarray) -> None:
+    def _spread(
+        self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, least: float, found: np.ndarray
+    ) -> None:
         seen = np.zeros_like(found)
         seen[:, NONE] = seen[rows, nodes] = found[rows, nodes] = True
         while len(rows):

@@ -26,7 +26,9 @@ from profilemill.llm.shingles import is_white_space, lower_ascii
 from profilemill.operators.frames import estimated_bytes
 from profilemill.session import shuffle_partitions
 
-_BLOCKS = "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, index_crc32 long, coded binary"
+_BLOCKS = (
+    "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, index_crc32 long, coded binary"
+)
 _MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 20_000
 # The next-to-last byte of every white space character beyond ASCII.
@@ -130,7 +132,9 @@ def write_token_files(
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
     parts = max(spark.sparkContext.defaultParallelism, estimated_bytes(docs) // part_bytes)
-    ordered = rows.repartitionByRange(min(parts, shuffle_partitions(spark)), "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = (
+        rows.repartitionByRange(min(parts, shuffle_partitions(spark)), "doc_id").sortWithinPartitions("doc_id", "text")
+    )
     ordered.mapInArrow(code_blocks, _BLOCKS).write.parquet(target, compression="none")
 
 
@@ -147,13 +151,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_struct_array()):
-            doc_ids, lengths, offset = block["doc_ids"].values, block["lengths"].values.to_numpy(), block["offset"].as_py()
+            doc_ids, lengths, offset = block["doc_ids"].values, block["lengths"].values.to_numpy(), block[
+                "offset"
+            ].as_py()
             if _index_checksum(doc_ids, lengths, offset) != block["index_crc32"].as_py():
                 raise CorruptBlockError("the list of a token block's documents is damaged")
             tokens = Ragged(decode_block(block["coded"].as_py()), offsets_of(lengths))
             first = starts[np.searchsorted(parts, block["part"].as_py())] + offset
             yield pa.record_batch(
-                {"doc_id": doc_ids, "start": first + tokens.offsets[:-1], "n_tokens": lengths, "ids": tokens.to_binary()}
+                {
+                    "doc_id": doc_ids,
+                    "start": first + tokens.offsets[:-1],
+                    "n_tokens": lengths,
+                    "ids": tokens.to_binary(),
+                }
             )
 
     return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")

@@ -43,13 +43,15 @@ def train_toxicity_model(
     """Learn from the ``text`` of ``docs``, and from ``labels`` that give some ``doc_id`` a ``toxic`` of 0 or 1.
 
     The votes of all documents are counted. At most ``max_labelled`` labels are used, and the classifier is fitted to
-    at most ``max_training`` documents and ``max_cues`` words and stems. Both samples are drawn by a hash of the id. Null
-    labels, and ids with both labels, count as unlabelled. There need be no labels at all. A null text is empty.
+    at most ``max_training`` documents and ``max_cues`` words and stems. Both samples are drawn by a hash of the id.
+    Null labels, and ids with both labels, count as unlabelled. There need be no labels at all. A null text is empty.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     cues = batch_function(spark, cues_met, "array<struct<cue: long, hits: long>>")("text").alias("cues")
-    agreed = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("double")).alias("label")).where(F.col("label").isin(0, 1))
+    agreed = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("double")).alias("label")).where(
+        F.col("label").isin(0, 1)
+    )
 
     with Scratch(spark) as scratch:
         known = F.broadcast(scratch.keep(_drawn(agreed, max_labelled)))
@@ -92,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _features(texts: pa.Array, voters: Voters, cues: np.ndarray) -> np.ndarray:
-    """For each voter and cue its hits, and its hits per hundred words, both squeezed so that 1 stays 1 and 2 is the limit."""
+    """The hits of each voter and cue, and those per hundred words, squeezed so that 1 stays 1 and 2 is the limit."""
     counts, words = voters.counts(texts, cues)
     amounts = np.hstack([counts, counts * 100 / np.maximum(words, 1)[:, None]])
     return 2 * amounts / (amounts + 1)
@@ -112,7 +114,9 @@ def _telling_cues(sample: DataFrame, limit: int) -> np.ndarray:
     counted = sample.select("label", F.inline("cues")).groupBy("cue").agg(
         F.round(F.sum("label"), 6).alias("toxic"), F.count("*").alias("docs"), F.sum("hits").alias("hits")
     )
-    telling = counted.where((F.round("toxic") >= _MIN_TOXIC_DOCS) & (F.col("toxic") / (F.col("docs") + 1) >= _MIN_PRECISION))
+    telling = counted.where(
+        (F.round("toxic") >= _MIN_TOXIC_DOCS) & (F.col("toxic") / (F.col("docs") + 1) >= _MIN_PRECISION)
+    )
     best = telling.orderBy(F.desc(2 * F.col("toxic") - F.col("docs")), F.desc("hits"), "cue").limit(limit)
     return best.toArrow()["cue"].to_numpy()
 
@@ -140,17 +144,27 @@ def _fit_classifier(sample: DataFrame, voters: Voters, cues: np.ndarray, scratch
     width = 2 * (len(voters.names) + len(cues))
 
     def features(texts: pa.Array) -> pa.Array:
-        return Ragged(_features(texts, voters, cues).astype(np.float64).ravel(), np.arange(len(texts) + 1) * width).to_lists()
+        return Ragged(
+            _features(texts, voters, cues).astype(np.float64).ravel(), np.arange(len(texts) + 1) * width
+        ).to_lists()
 
-    described = sample.select(batch_function(sample.sparkSession, features, "array<double>")("text").alias("features"), "label")
+    described = sample.select(
+        batch_function(sample.sparkSession, features, "array<double>")("text").alias("features"), "label"
+    )
     # One featureless example of each class keeps the fit defined when the sample has only one class, or none.
-    blank = sample.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), width).alias("features"), F.lit(0.1).alias("label"))
-    weighted = described.unionByName(blank).groupBy("features").agg(F.sum("label").alias("toxic"), F.count("*").alias("docs"))
+    blank = sample.sparkSession.range(1).select(
+        F.array_repeat(F.lit(0.0), width).alias("features"), F.lit(0.1).alias("label")
+    )
+    weighted = described.unionByName(blank).groupBy("features").agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("docs")
+    )
     sides = F.posexplode(F.array(F.col("docs") - F.col("toxic"), "toxic")).alias("label", "weight")
     examples = scratch.keep(weighted.select("features", sides).where(F.col("weight") > 0))
 
     regression = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY / examples.agg(F.sum("weight")).first()[0], standardization=False, tol=1e-4
+        weightCol="weight", regParam=_PENALTY / examples.agg(
+            F.sum("weight")
+        ).first()[0], standardization=False, tol=1e-4
     )
     fitted = regression.fit(examples.coalesce(1).withColumn("features", array_to_vector("features")))
     return fitted.coefficients.toArray(), fitted.intercept

@@ -18,7 +18,9 @@ LEXICONS = {
     "profanity": "asshole bastard bitch bullshit crap dickhead fuck fucker fucking motherfucker shit",
 }
 PATTERNS = {
-    "personal_attack": r"\b(?:you|u)(?: are|'re| r) (?:such |so |just )?(?:an? )?(?:idiot|moron|loser|stupid|joke|disgrace)",
+    "personal_attack": (
+        r"\b(?:you|u)(?: are|'re| r) (?:such |so |just )?(?:an? )?(?:idiot|moron|loser|stupid|joke|disgrace)"
+    ),
     "threat": r"\b(?:i will|i'll|we will|gonna|going to) (?:kill|hurt|beat|destroy|find) you\b",
     "death_wish": r"\b(?:kill yourself|go die|drop dead|hope you die|kys)\b",
     "dismissal": r"\b(?:shut up|get lost|go to hell|screw you|piss off|nobody likes you|i hate you)\b",
@@ -70,8 +72,12 @@ class Voters:
         lowered = pc.utf8_lower(texts).fill_null("")
         hits, words = _term_counts(Ragged.of_bytes(lowered), vocabulary)
 
-        *lexicons, extra = (np.maximum(hits[:, np.searchsorted(vocabulary, cues & ~_TIMES)] + 1 - (cues & _TIMES), 0) for cues in lists)
-        patterns = [pc.match_substring_regex(lowered, form).to_numpy(zero_copy_only=False) for form in PATTERNS.values()]
+        *lexicons, extra = (
+            np.maximum(hits[:, np.searchsorted(vocabulary, cues & ~_TIMES)] + 1 - (cues & _TIMES), 0) for cues in lists
+        )
+        patterns = [
+            pc.match_substring_regex(lowered, form).to_numpy(zero_copy_only=False) for form in PATTERNS.values()
+        ]
         return np.column_stack([*(met.sum(axis=1) for met in lexicons), *patterns, extra]), words
 
 

@@ -34,7 +34,9 @@ def brute_force(rows, threshold=0.93):
     ]
     ids = [vec_id for vec_id, _, _ in rows]
     counts = np.bincount([a for a, _ in links], minlength=len(rows)).tolist()
-    return sorted((own, count, least, own == least) for own, count, least in zip(ids, counts, least_reachable(ids, links)))
+    return sorted(
+        (own, count, least, own == least) for own, count, least in zip(ids, counts, least_reachable(ids, links))
+    )
 
 
 def test_the_graph_finds_nearly_all_neighbours_also_in_clusters_larger_than_the_beam():

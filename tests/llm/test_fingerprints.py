@@ -11,7 +11,9 @@ def compared(spark, pairs, k):
     texts = documents(spark, pairs, "a string, b string")
     sketched = texts.withColumns({f"of_{name}": fingerprints.sketch(spark, name, k) for name in "ab"})
     a, b = F.col("of_a"), F.col("of_b")
-    estimates = [fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k), fingerprints.distinct_shingles(a, k)]
+    estimates = [
+        fingerprints.resemblance(a, b, k), fingerprints.containment(a, b, k), fingerprints.distinct_shingles(a, k)
+    ]
     for row in sketched.select("a", "b", *estimates).collect():
         own, other = shingles(row.a, 5), shingles(row.b, 5)
         common = len(own & other)
@@ -27,7 +29,10 @@ def test_small_sets_are_measured_exactly(spark):
 
 def test_large_sets_are_estimated_closely(spark):
     words = prose(random.Random(0), 30_000).split()
-    pairs = [(" ".join(words[:10_000]), " ".join(words[start:stop])) for start, stop in ((0, 30_000), (2000, 12_000), (9000, 15_000), (20_000, 30_000))]
+    pairs = [
+        (" ".join(words[:10_000]), " ".join(words[start:stop]))
+        for start, stop in ((0, 30_000), (2000, 12_000), (9000, 15_000), (20_000, 30_000))
+    ]
     for estimated, exact in compared(spark, pairs, k=1024):
         assert estimated[:2] == pytest.approx(exact[:2], abs=0.05)
         assert estimated[2] == pytest.approx(exact[2], rel=0.1)
@@ -37,7 +42,9 @@ def test_the_sketches_of_parts_merge_into_that_of_the_whole(spark):
     words = prose(random.Random(0), 900).split()
     parts = [("book", " ".join(words[start : start + 304])) for start in (0, 300, 600, 600)]
     rows = [*parts, ("book", None), (None, " ".join(words)), ("blank", "")]
-    docs = fingerprints.with_sketch(documents(spark, rows, "hash string, text string").withColumn("sketch", F.lit("mine")))
+    docs = fingerprints.with_sketch(
+        documents(spark, rows, "hash string, text string").withColumn("sketch", F.lit("mine"))
+    )
     merged = dict(fingerprints.merge_by(docs, ["hash"]).collect())
     assert merged["book"] == merged[None] and len(merged[None]) == 128 and merged["blank"] == []
 

@@ -74,7 +74,9 @@ def test_sizes_count_words(spark):
 
 def test_the_sample_corpus(spark, corpus_dir):
     found = queries.source_mix(spark, corpus_dir).collect()
-    assert {row.doc_id: row.size for row in found} == {row["doc_id"]: len(row["text"].split()) for row in stored_rows(corpus_dir)}
+    assert {row.doc_id: row.size for row in found} == {
+        row["doc_id"]: len(row["text"].split()) for row in stored_rows(corpus_dir)
+    }
     assert all(row.taken == row.copies * row.size for row in found)
     assert_on_target(found)
 

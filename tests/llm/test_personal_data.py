@@ -63,12 +63,18 @@ def test_patterns_discover_identifiers_round_after_round(spark):
     texts += [f"my alias: handle_{number % 5}x" for number in range(40)]
     texts += ["my alias: quiet_77y", "we met quiet_77y once"]
     harmless = ["look at model_2000x", *["we look at it at night"] * 30]
-    harmless += [f"see the user{number}@example.org or the part_{number}000 or the end of the list" for number in range(9)]
+    harmless += [
+        f"see the user{number}@example.org or the part_{number}000 or the end of the list" for number in range(9)
+    ]
     found = find_personal_data(documents(spark, enumerate(texts + harmless))).collect()
     discovered = {
-        (row.doc_id, row.text[span.start : span.end]) for row in found for span in row.pii_spans if span.kind == "identifier"
+        (
+            row.doc_id, row.text[span.start : span.end]
+        ) for row in found for span in row.pii_spans if span.kind == "identifier"
+    }
+    handles = {
+        (number, match[0]) for number, text in enumerate(texts) if (match := re.search(r"(handle|quiet)_\w+", text))
     }
-    handles = {(number, match[0]) for number, text in enumerate(texts) if (match := re.search(r"(handle|quiet)_\w+", text))}
     assert discovered == handles
 
 

@@ -19,7 +19,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     clean = [prose(rng, 120) for _ in range(40)]
     # The address is made up for the test.
     texts = [*clean, clean[0], f"{clean[1]} abc", f"{prose(rng, 50)} ada@example.org", *ODD_TEXTS]
-    rows = [(number, text, "en" if number % 7 else None, [None, "a", "b", "c"][number % 4], None) for number, text in enumerate(texts)]
+    rows = [
+        (number, text, "en" if number % 7 else None, [None, "a", "b", "c"][number % 4], None)
+        for number, text in enumerate(texts)
+    ]
     docs = documents(spark, rows + rows[:2], SCHEMA).withColumns({name: F.lit("mine") for name in CLASHING})
 
     results = []
@@ -33,10 +36,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {row.doc_id for row in identified} >= set(range(43))
     assert all(any(map(str.isalpha, row.text)) and row.lang == "en" for row in identified)
     assert sorted(row.doc_id for row in distinct if row.doc_id < 43) == [*range(40), 42]
-    assert {row.doc_id: row.text for row in redacted} == {row.doc_id: row.text.replace("ada@example.org", "<EMAIL>") for row in distinct}
+    assert {row.doc_id: row.text for row in redacted} == {
+        row.doc_id: row.text.replace("ada@example.org", "<EMAIL>") for row in distinct
+    }
     assert set(mixed) < set(redacted) and len(set(mixed)) < len(mixed)
     library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
-    assert sorted((row.doc_id, library.decode(row.piece_ids)) for row in encoded) == sorted((row.doc_id, row.text) for row in mixed)
+    assert sorted((row.doc_id, library.decode(row.piece_ids)) for row in encoded) == sorted(
+        (row.doc_id, row.text) for row in mixed
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]])

@@ -39,7 +39,10 @@ def test_removal_equals_counting_every_string(spark, length, crowded_bytes):
     rng = random.Random(length)
     passage, own = prose(rng, 90, "abcdé"), prose(rng, 60)
     texts = [*ODD_TEXTS, f"{own} and again {own}", "z" * length, "y" * (length + 1), prose(rng, 30_000), "é" * 9000]
-    texts += [prose(rng, rng.randint(0, 40)) + passage[rng.randint(0, 99) : rng.randint(250, 600)] + prose(rng, 9) for _ in range(60)]
+    texts += [
+        prose(rng, rng.randint(0, 40)) + passage[rng.randint(0, 99) : rng.randint(250, 600)] + prose(rng, 9)
+        for _ in range(60)
+    ]
     halves = prose(rng, 100)[:300]
     texts += [halves, halves[:150], halves[150:], *texts[-2:]]
     rows = [(number % (len(texts) - 1), text, number) for number, text in enumerate(texts)]
@@ -51,7 +54,9 @@ def test_removal_equals_counting_every_string(spark, length, crowded_bytes):
 def test_the_sample_corpus(spark, corpus_dir):
     rows = stored_rows(corpus_dir)
     expected = {
-        row["doc_id"]: (len(row["text"].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        row["doc_id"]: (
+            len(row["text"].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest()
+        )
         for row, (spans, kept) in zip(rows, brute_force([row["text"] for row in rows], 200))
     }
     assert {row.doc_id: row[1:5] for row in queries.repeated_passages(spark, corpus_dir).collect()} == expected

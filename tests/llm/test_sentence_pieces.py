@@ -24,11 +24,15 @@ def test_ids_are_those_of_the_library(spark, piece_model, library, broadcast_wor
     texts += ["".join(rng.choices(pieces, k=30)) for _ in range(200)]
     texts += ["".join(rng.choices("er \n.", [4, 4, 2, 1, 1], k=80)) for _ in range(100)]
     rows = [(number // 2 or None, text, number) for number, text in enumerate(texts)]
-    docs = documents(spark, rows + rows[-2:], "doc_id long, text string, rare long").withColumn("piece_ids", F.lit("mine"))
+    docs = documents(spark, rows + rows[-2:], "doc_id long, text string, rare long").withColumn(
+        "piece_ids", F.lit("mine")
+    )
     found = encode_pieces(docs, piece_model, broadcast_words).collect()
     assert len(found) == len(rows) + 2
     expected = [None if text is None else library.encode(text) for text in texts]
-    assert [(texts[row.rare], row.piece_ids) for row in found] == [(texts[row.rare], expected[row.rare]) for row in found]
+    assert (
+        [(texts[row.rare], row.piece_ids) for row in found] == [(texts[row.rare], expected[row.rare]) for row in found]
+    )
 
 
 def test_decoding_undoes_encoding_even_for_overlong_words(spark, piece_model):

@@ -82,7 +82,13 @@ def test_a_tokenizer_that_normalises_gets_whole_texts():
 
 
 def test_files_hold_all_documents_in_order(spark, tmp_path, tokenizer_path, library):
-    rows = [(None, "no id"), *((3 * number - 9, text) for number, text in enumerate(ODD_TEXTS * 3)), (999, "a"), (999, "a"), (999, "b")]
+    rows = [
+        (None, "no id"),
+        *((3 * number - 9, text) for number, text in enumerate(ODD_TEXTS * 3)),
+        (999, "a"),
+        (999, "a"),
+        (999, "b"),
+    ]
     docs = documents(spark, rows).withColumn("offset", F.lit("mine"))
     write_token_files(docs, tokenizer_path, str(tmp_path / "ids"), end_id=2, block_tokens=500)
     found = read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()

@@ -34,7 +34,9 @@ def test_accuracies_and_an_echo_are_recovered_without_labels():
 def test_voters_fire_on_whole_words_and_patterns():
     voters = Voters()
     votes = voters.votes(pa.array(["You are such an “IDIOT”", "i will hurt you", "trashcan dumbbell", None]))
-    assert [[name for name, vote in zip(voters.names, row) if vote] for row in votes] == [["stupidity"], ["threat"], [], []]
+    assert [[name for name, vote in zip(voters.names, row) if vote] for row in votes] == [
+        ["stupidity"], ["threat"], [], []
+    ]
 
 
 def test_labels_teach_abuse_that_no_lexicon_has(spark):
