@@ -16,7 +16,14 @@ from profilemill.queries.listing import named_queries
 from profilemill.schemas import ARCHIVE, RESPONSE, TICKET
 from profilemill.session import build_session
 from profilemill.sources.api import HttpTransport, RetryPolicy, plan_requests, stream_requests
-from profilemill.sources.connectors import Connector, cassandra_history, mongodb_analytics, open_connector, scan_analytics, scan_history
+from profilemill.sources.connectors import (
+    Connector,
+    cassandra_history,
+    mongodb_analytics,
+    open_connector,
+    scan_analytics,
+    scan_history,
+)
 from profilemill.sources.files import Folder
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import no_rows, read_rows, write_export
@@ -147,7 +154,9 @@ def _settle(spark: SparkSession, responses: str, target: str) -> None:
 @_command("publish")
 def _publish(spark: SparkSession, responses: str, topic: str) -> None:
     """Send the profiles in a log of answers to the topic, up to the seventh failure of each polling session."""
-    producer.publish_profiles(read_rows(spark, responses, RESPONSE), open_topic(spark, topic), _source(spark, responses))
+    producer.publish_profiles(
+        read_rows(spark, responses, RESPONSE), open_topic(spark, topic), _source(spark, responses)
+    )
 
 
 @_command("replay")

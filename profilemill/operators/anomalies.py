@@ -89,7 +89,9 @@ def rank_anomalies(described: DataFrame, surprises: DataFrame, rarity: float = R
     positions = worst.groupBy("tenths").count().select("tenths", (ahead + 1).alias("position"))
     ranked = lookup_join(worst, materialize(positions), ["tenths"]).select("ingest_id", "position")
     return scored.join(ranked, "ingest_id", "left").select(
-        "ingest_id", "position", (F.col("tenths") / 10).alias("score"), (F.col("reasons") != "").alias("flagged"), "reasons"
+        "ingest_id", "position", (F.col("tenths") / 10).alias("score"), (F.col("reasons") != "").alias(
+            "flagged"
+        ), "reasons"
     )
 
 

@@ -80,7 +80,9 @@ def with_unused_ids(documents: DataFrame, stored: DataFrame) -> DataFrame:
     width = max(documents.count(), 1)
 
     high = stored.where(F.col("doc_id") >= _FIRST_REPAIR_ID)
-    used = high.select(F.call_function("div", F.col("doc_id") - _FIRST_REPAIR_ID, F.lit(width)).alias("block")).distinct()
+    used = high.select(
+        F.call_function("div", F.col("doc_id") - _FIRST_REPAIR_ID, F.lit(width)).alias("block")
+    ).distinct()
     candidates = used.select((F.col("block") + 1).alias("block")).union(stored.sparkSession.range(1))
     first_id = _FIRST_REPAIR_ID + width * candidates.join(used, "block", "left_anti").agg(F.min("block")).first()[0]
     if first_id + width - 1 > _LAST_ID:
@@ -88,11 +90,13 @@ def with_unused_ids(documents: DataFrame, stored: DataFrame) -> DataFrame:
 
     earlier = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
     shifts = F.broadcast(parts.select("part", (earlier - F.col("first")).alias("shift")))
-    return placed.join(shifts, "part").select((F.col("place") + F.col("shift") + first_id).alias("doc_id"), *documents.columns)
+    return placed.join(shifts, "part").select(
+        (F.col("place") + F.col("shift") + first_id).alias("doc_id"), *documents.columns
+    )
 
 
 def without_purged(analytics: DataFrame, history: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Drop the documents whose message is in ``history`` but not among its ``survivors``. No erasure could find them."""
+    """Drop the documents whose message is in ``history`` but not among its ``survivors``: nothing leads to them."""
     purged = _traceable(history).select("ingest_id").subtract(survivors.select("ingest_id"))
     return lookup_join(analytics, purged, ["ingest_id"], "left_anti").select(*analytics.columns)
 

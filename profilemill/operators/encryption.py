@@ -25,7 +25,9 @@ def rotate_key(rows: DataFrame, columns: Sequence[str], layers: int, old_key: by
     clear = _clear_names(columns)
     judged = with_pinned(decrypt_columns(rows, clear, old_key, layers), "rotated", _unreadable_count(clear) == 0)
     renewed = encrypt_columns(judged, list(clear), new_key, layers)
-    values = {name: F.when(F.col("rotated"), F.col(clear_name)).otherwise(F.col(name)) for clear_name, name in clear.items()}
+    values = {
+        name: F.when(F.col("rotated"), F.col(clear_name)).otherwise(F.col(name)) for clear_name, name in clear.items()
+    }
     return renewed.withColumns(values).select(*rows.columns, "rotated")
 
 

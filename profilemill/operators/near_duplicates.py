@@ -44,8 +44,12 @@ def near_duplicate_profiles(archive: DataFrame, crowded_names: int = CROWDED_NAM
     # The names are clear text, so the copies that hold them are removed before the job returns.
     with Scratch(archive.sparkSession) as scratch:
         accounts = scratch.keep(_accounts(archive))
-        names = scratch.keep(accounts.groupBy(*_NAME_KEY).agg(F.min("ingest_id").alias("name_id"), F.count("*").alias("count")))
-        shared = names.where(F.col("count") > 1).select("name_id", F.col("name_id").alias("other_name_id"), F.lit(0).alias("distance"))
+        names = scratch.keep(
+            accounts.groupBy(*_NAME_KEY).agg(F.min("ingest_id").alias("name_id"), F.count("*").alias("count"))
+        )
+        shared = names.where(F.col("count") > 1).select(
+            "name_id", F.col("name_id").alias("other_name_id"), F.lit(0).alias("distance")
+        )
         name_pairs = scratch.keep(_similar_names(names.drop("count"), crowded_names, scratch).unionByName(shared))
         holders = materialize(lookup_join(accounts, names, _NAME_KEY).select("ingest_id", "name_id"))
         one_side = materialize(tiled_join(holders, name_pairs, ["name_id"]).drop("name_id"))
@@ -166,7 +170,12 @@ def _distance(name: Column, other: Column) -> Column:
             return F.when((own == theirs) & (F.length(own) == step), known + step).otherwise(known)
 
         powers = F.sequence(F.floor(F.log2(F.length(pair[0]) + 1)), F.lit(0))
-        return F.aggregate(powers, F.lit(0), advance, lambda common: F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1))))
+        return F.aggregate(
+            powers,
+            F.lit(0),
+            advance,
+            lambda common: F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1))),
+        )
 
     of_long = F.aggregate(F.lit(["start", "end"]), F.array(name, other).cast("array<string>"), trimmed, of_cores)
     return F.when(F.length(name) <= _SHORT_TEXT, F.levenshtein(name, other, MAX_EDITS)).otherwise(of_long)

@@ -45,7 +45,9 @@ class KeyOrder:
         placed = self.rows.withColumns(
             {
                 "_changed": ~value.eqNullSafe(F.lag(value).over(self._slice)),
-                "_start": F.struct(F.col(self._order).alias("at"), F.row_number().over(self._slice).cast("long").alias("number")),
+                "_start": F.struct(
+                    F.col(self._order).alias("at"), F.row_number().over(self._slice).cast("long").alias("number")
+                ),
                 "_total": F.count("*").over(whole),
                 "_last": F.last(value).over(whole),
             }
@@ -54,7 +56,9 @@ class KeyOrder:
         if self._heavy is not None:
             starts = self._across_slices(starts, value)
         length = F.coalesce("_next.number", F.col("_total") + 1) - F.col("_start.number")
-        return starts.select(*self.rows.drop(_SLICE).columns, length.alias("run_length"), F.col("_next.at").alias("next_run"))
+        return starts.select(
+            *self.rows.drop(_SLICE).columns, length.alias("run_length"), F.col("_next.at").alias("next_run")
+        )
 
     def _across_slices(self, starts: DataFrame, value: Column) -> DataFrame:
         """Drop the starts that only continue the slice before, and number the others within their whole key."""
@@ -72,10 +76,14 @@ class KeyOrder:
             }
         )
         first_real = F.when(F.col("_continues"), shifted("_next")).otherwise(shifted("_start"))
-        later = F.last(first_real, True).over(Window.partitionBy(self._key).orderBy(F.desc(_SLICE)).rowsBetween(*_EARLIER))
+        later = F.last(first_real, True).over(
+            Window.partitionBy(self._key).orderBy(F.desc(_SLICE)).rowsBetween(*_EARLIER)
+        )
         carried = summary.select(self._key, _SLICE, "_continues", "_before", "_key_total", later.alias("_later"))
 
-        joined = starts.join(carried, [self._key, _SLICE], "left").where(~(is_first & F.col("_continues").eqNullSafe(True)))
+        joined = starts.join(carried, [self._key, _SLICE], "left").where(
+            ~(is_first & F.col("_continues").eqNullSafe(True))
+        )
         return joined.withColumns(
             {
                 "_start": shifted("_start"),

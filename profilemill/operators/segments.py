@@ -73,7 +73,11 @@ def _k_means(cells: DataFrame) -> tuple[list[Point], Point]:
             across, along = ((year - at) * scale for year, at, scale in zip(years, centre, scales))
             return across * across + along * along
 
-        return F.array_min(F.array(*(F.struct(distance(at).alias("distance"), F.lit(n).alias("segment")) for n, at in enumerate(centres))))
+        return F.array_min(
+            F.array(
+                *(F.struct(distance(at).alias("distance"), F.lit(n).alias("segment")) for n, at in enumerate(centres))
+            )
+        )
 
     (moments,) = means(F.lit(0), [*years, *(year.cast("long") * year for year in years)])
     mean = moments[: len(_AXES)]

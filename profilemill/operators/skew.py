@@ -69,7 +69,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
     """
     key = list(key)
     sides = {"_left": left, "_right": right}
-    bands = [rows.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_bands")) for side, rows in sides.items()]
+    bands = [
+        rows.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_bands")) for side, rows in sides.items()
+    ]
     grid = bands[0].join(bands[1], key)
     tiled = []
     for (side, rows), other in zip(sides.items(), reversed(sides)):

@@ -59,13 +59,17 @@ def erased_messages(history: DataFrame, stored_emails: DataFrame) -> DataFrame:
     return rows.groupBy("ticket_id", "ingest_id").agg(F.count("counted").alias("history_rows"))
 
 
-def erasure_receipts(people: DataFrame, messages: DataFrame, analytics: DataFrame, archive: DataFrame | None = None) -> DataFrame:
+def erasure_receipts(
+    people: DataFrame, messages: DataFrame, analytics: DataFrame, archive: DataFrame | None = None
+) -> DataFrame:
     """Per subject's ticket: how many rows of each table are theirs. ``messages`` is :func:`erased_messages`."""
     documents = analytics.groupBy("ingest_id").agg(F.count("*").alias("analytics_docs"))
     linked = lookup_join(messages, documents, ["ingest_id"], "left")
     totals = ["history_rows", "analytics_docs"]
     if archive is not None:
-        records = _with_subject(archive).groupBy("subject_email").agg(F.count_distinct("ingest_id").alias("raw_records"))
+        records = _with_subject(archive).groupBy("subject_email").agg(
+            F.count_distinct("ingest_id").alias("raw_records")
+        )
         people = people.join(records, "subject_email", "left")
         totals.append("raw_records")
     counts = linked.unionByName(people, allowMissingColumns=True).groupBy("ticket_id")

@@ -9,7 +9,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.operators import consistency, subjects
@@ -52,7 +52,7 @@ def run_upkeep(
             _publish(earlier, databases)
 
     staged = root / uuid.uuid4().hex
-    _stage(spark, databases, tickets, key, cutoff, as_of, staged)
+    _stage(databases, tickets, key, cutoff, as_of, staged)
     _publish(staged, databases)
     staged.remove()
 
@@ -64,9 +64,8 @@ def run_upkeep(
     return differences
 
 
-def _stage(
-    spark: SparkSession, databases: Databases, tickets: DataFrame, key: bytes, cutoff: datetime, as_of: date, staged: Folder
-) -> None:
+def _stage(databases: Databases, tickets: DataFrame, key: bytes, cutoff: datetime, as_of: date, staged: Folder) -> None:
+    spark = staged.spark
     history, analytics = scan_history(spark, databases.history), scan_analytics(spark, databases.analytics)
     people = subjects.subjects(tickets, subjects.ERASE)
     with Scratch(spark) as scratch:
@@ -75,10 +74,14 @@ def _stage(
         clustered(within_retention(unerased, cutoff)).write.parquet((staged / "history").path)
         survivors = spark.read.schema(HISTORY).parquet((staged / "history").path)
 
-        left = scratch.keep(consistency.without_purged(subjects.analytics_without(analytics, messages), unerased, survivors))
+        left = scratch.keep(
+            consistency.without_purged(subjects.analytics_without(analytics, messages), unerased, survivors)
+        )
         unique = consistency.without_copies(left, scratch.keep(consistency.repeated_messages(left)))
         missing = scratch.keep(consistency.messages_without_document(survivors, left))
-        repaired = consistency.with_unused_ids(scratch.keep(consistency.rebuild_documents(survivors, missing, key)), analytics)
+        repaired = consistency.with_unused_ids(
+            scratch.keep(consistency.rebuild_documents(survivors, missing, key)), analytics
+        )
         documents = consistency.with_fresh_age(unique.select(ANALYTICS.names).unionByName(repaired), as_of)
         documents.select(ANALYTICS.names).write.parquet((staged / "analytics").path)
 

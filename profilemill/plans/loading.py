@@ -26,7 +26,9 @@ def backfill_json_files(folder: str, stores: Stores, key: bytes) -> None:
     profiles = with_reason(read_profile_json(stores.spark, folder, curation.STORED_PROFILE))
     off_topic = {name: F.lit(None).cast("long") for name in ("topic_partition", "topic_offset")}
     records = curation.curate_profiles(profiles, key).withColumns(off_topic)
-    curated = materialize(first_per_key(records.withColumn("check", _id_check("email")), ["ingest_id", "check"], ["arrival_ts"]))
+    curated = materialize(
+        first_per_key(records.withColumn("check", _id_check("email")), ["ingest_id", "check"], ["arrival_ts"])
+    )
 
     versions = curation.history_rows(curated)
     stores.senders.append(_not_in(stores.senders, versions, "email"))

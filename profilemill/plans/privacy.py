@@ -93,7 +93,9 @@ def renew_stores(stores: Stores, tickets: DataFrame, old_key: bytes, new_key: by
         stored_emails, messages = trace_subjects(people, traces, old_key, scratch)
         kept_history = subjects.history_without(history, stored_emails)
         rotate_stores(kept_history, subjects.analytics_without(analytics, messages), old_key, new_key, target, _RENEWAL)
-        kept_senders = rotate_key(subjects.history_without(senders, stored_emails), ["email"], HISTORY_LAYERS, old_key, new_key)
+        kept_senders = rotate_key(
+            subjects.history_without(senders, stored_emails), ["email"], HISTORY_LAYERS, old_key, new_key
+        )
         target.senders.replace(kept_senders.where("rotated"), _RENEWAL)
         target.erased.replace(union_all([stores.erased.read(), messages.dropna(subset=["ingest_id"])]), _RENEWAL)
         receipts = Table(target.spark, f"{target.root}/erasure_receipts")

@@ -54,7 +54,9 @@ def database_upkeep(
     stores = databases.Databases(root.part("history"), root.part("analytics"), root.part("reports"))
     stores.history.write(_history(spark, data_dir))
     stores.analytics.write(_analytics(spark, data_dir))
-    databases.run_upkeep(stores, read_table(spark, data_dir, "subject_requests"), key, cutoff, as_of, f"{folder}/staging")
+    databases.run_upkeep(
+        stores, read_table(spark, data_dir, "subject_requests"), key, cutoff, as_of, f"{folder}/staging"
+    )
 
     before = _analytics(spark, data_dir).select("doc_id", F.struct("age").alias("was"))
     is_old = F.col("was").isNotNull()
@@ -65,7 +67,9 @@ def database_upkeep(
         "analytics": documents.withColumns({"change": change, "doc_id": F.when(is_old, F.col("doc_id"))}),
     }
     leading = ["email", "insertion_timestamp", "doc_id", "ingest_id", "gender", "age"]
-    return stack(rows, "store").select("store", *leading, *(name for name in HISTORY.names if name not in leading), "change")
+    return stack(rows, "store").select(
+        "store", *leading, *(name for name in HISTORY.names if name not in leading), "change"
+    )
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ class Connector:
     def read(self, spark: SparkSession, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
         if self._path is None:
             return spark.read.schema(schema).format(self.format).options(**self.options).load()
-        return read_rows(spark, self._path, schema, key) if Folder(spark, self._path).exists() else no_rows(spark, schema)
+        return (
+            read_rows(spark, self._path, schema, key) if Folder(spark, self._path).exists() else no_rows(spark, schema)
+        )
 
     def write(self, rows: DataFrame) -> None:
         if self._path is None:

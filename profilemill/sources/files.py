@@ -56,7 +56,9 @@ class Folder:
     def copy_to(self, target: "Folder") -> None:
         """Copy the folder, which must be small, to a path that does not exist yet."""
         settings = self.spark._jsc.hadoopConfiguration()
-        self._java("org.apache.hadoop.fs.FileUtil").copy(self._system, self._location, target._system, target._location, False, settings)
+        self._java("org.apache.hadoop.fs.FileUtil").copy(
+            self._system, self._location, target._system, target._location, False, settings
+        )
 
     def remove(self) -> None:
         """Only for a folder that this run has written."""

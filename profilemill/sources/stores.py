@@ -21,8 +21,10 @@ class Stores:
 
     ``senders`` has the encrypted email of every admitted message. It leads from a person to their documents even
     after a history row was overwritten or purged. ``blocked`` and ``erased`` list the messages that a ticket kept
-    out or took out. With a ``namespace`` the three tables are also kept in Spark's catalog. The ``history_copy`` and ``analytics_copy``
-    connectors receive every new row too, at least once.
+    out or took out.
+
+    With a ``namespace`` the three tables are also kept in Spark's catalog. The ``history_copy`` and
+    ``analytics_copy`` connectors receive every new row too, at least once.
     """
 
     def __init__(

@@ -50,7 +50,9 @@ class Commit(NamedTuple):
         return ".".join("" if part is None else str(part) for part in self)
 
     def may_reach(self, span: Span) -> bool:
-        return span.first is not None and (self.latest is None or span.first <= self.latest and self.earliest <= span.last)
+        return (
+            span.first is not None and (self.latest is None or span.first <= self.latest and self.earliest <= span.last)
+        )
 
 
 class Table:

@@ -77,7 +77,9 @@ class StreamJob(ABC):
 def require_paused(spark: SparkSession, root: str) -> None:
     """Raise unless the job at ``root``, if there is one, has finished every batch that it began."""
     checkpoint = Folder(spark, root) / _CHECKPOINT
-    begun, finished = ({name for name in (checkpoint / log).names() if name.isdigit()} for log in ("offsets", "commits"))
+    begun, finished = (
+        {name for name in (checkpoint / log).names() if name.isdigit()} for log in ("offsets", "commits")
+    )
     if max(map(int, begun), default=None) != max(map(int, finished), default=None):
         raise RuntimeError(f"the job at {root} stopped within a batch; let it finish that batch first")
 

@@ -49,7 +49,9 @@ class Producer(StreamJob):
         is_replay = self.responses.has(label)
         self.responses.append(read_profile_api(batch, self.transport, self.policy), label)
         attempts = self.responses.read_commit(label)
-        sent = (self.topic.publish if is_replay else self.topic.send)(from_source(profile_messages(attempts), self.source))
+        sent = (self.topic.publish if is_replay else self.topic.send)(
+            from_source(profile_messages(attempts), self.source)
+        )
         self.sent += sent
         log.info("%d profiles sent", self.sent)
         if self.policy.failure_budget and not is_replay:

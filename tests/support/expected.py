@@ -559,7 +559,9 @@ def database_upkeep(data: DataFolder) -> Rows:
     by_erasure = grouped(data["profile_history"], lambda row: model.subject_of(row) in subjects)
     erased, unerased = by_erasure.get(True, []), by_erasure.get(False, [])
     newest = {model.history_key(row) for row in model.current(unerased)}
-    history = [row for row in unerased if row["insertion_timestamp"] >= START_OF_2024 or model.history_key(row) in newest]
+    history = [
+        row for row in unerased if row["insertion_timestamp"] >= START_OF_2024 or model.history_key(row) in newest
+    ]
 
     def messages(rows: Rows) -> set[int]:
         return {row["ingest_id"] for row in rows} - {None}
@@ -576,7 +578,9 @@ def database_upkeep(data: DataFolder) -> Rows:
 
     def aged(row: dict) -> dict:
         age = 2024 - model.day_of(row["dob_date"]).year if row["dob_date"] else row["age"]
-        return row | {"age": age, "change": "repaired" if row["doc_id"] is None else "kept" if age == row["age"] else "aged"}
+        return row | {
+            "age": age, "change": "repaired" if row["doc_id"] is None else "kept" if age == row["age"] else "aged"
+        }
 
     blank = dict.fromkeys([*HISTORY.names, "doc_id", "age"])
     versions = [blank | row | {"store": "history", "change": "kept"} for row in history]
@@ -599,7 +603,9 @@ def outcomes_after_renewal(messages: Rows, tickets: Rows, pause: datetime) -> Ro
         return "blocked" if since and since <= message["arrival_ts"] else "stored"
 
     stored = [message for message in messages if outcome(message) == "stored"]
-    emails = {row["ingest_id"]: aes.encrypt(aes.decrypt(row["email"], KEY), NEXT_KEY) for row in model.history_of(stored)}
+    emails = {
+        row["ingest_id"]: aes.encrypt(aes.decrypt(row["email"], KEY), NEXT_KEY) for row in model.history_of(stored)
+    }
     documents = (message | {"document": model.documents_of([message])} for message in stored)
     names = {
         row["ingest_id"]: aes.encrypt(aes.decrypt(row["document"][0]["complete_name"], KEY, 2), NEXT_KEY, 2)

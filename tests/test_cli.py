@@ -122,18 +122,23 @@ def test_a_query_never_falls_back_to_the_sample_key(run):
 
 def test_lookup_by_email_and_time(spark, awkward_data, run, tmp_path):
     own = [row for row in awkward_data["profile_history"] if row["email"] == aes.encrypt(BUSIEST_EMAIL, KEY)]
-    run(f"lookup --history {{profile_history}} --email {BUSIEST_EMAIL} --key {{key}} --target {{tmp}}/all")
-    run(f"lookup --history {{profile_history}} --email {BUSIEST_EMAIL} --key {{key}} --start 2024-01-01 --target {{tmp}}/new")
+    lookup = f"lookup --history {{profile_history}} --email {BUSIEST_EMAIL} --key {{key}}"
+    run(lookup + " --target {tmp}/all")
+    run(lookup + " --start 2024-01-01 --target {tmp}/new")
     assert_same_rows(spark.read.parquet(str(tmp_path / "all")), own)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "new")), [row for row in own if row["insertion_timestamp"] >= START_OF_2024])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "new")), [row for row in own if row["insertion_timestamp"] >= START_OF_2024]
+    )
 
 
 def test_upkeep_reconciling_and_renewal(spark, run, tmp_path):
     run("adopt --history {profile_history} --analytics {profile_analytics} --stores {tmp}/stores")
     stores = "--history {tmp}/stores/profile_history --analytics {tmp}/stores/profile_analytics"
-    dates = "--cutoff 2024-01-01 --as-of 2024-12-31"
-    run(f"upkeep {stores} {dates} --tickets {{subject_requests}} --key {{key}} --reports {{tmp}}/reports --staging {{tmp}}/staging")
+    rules = "--tickets {subject_requests} --key {key} --cutoff 2024-01-01 --as-of 2024-12-31"
+    run(f"upkeep {stores} {rules} --reports {{tmp}}/reports --staging {{tmp}}/staging")
     run(f"reconcile {stores} --target {{tmp}}/differences")
-    assert spark.read.parquet(str(tmp_path / "differences")).count() == Table(spark, tmp_path / "reports" / "differences").read().count()
+    assert spark.read.parquet(str(tmp_path / "differences")).count() == Table(
+        spark, tmp_path / "reports" / "differences"
+    ).read().count()
     run("renew --stores {tmp}/stores --key {key} --new-key {next_key} --target {tmp}/renewed")
     assert not Stores(spark, tmp_path / "renewed").history.read().isEmpty()

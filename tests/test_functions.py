@@ -131,7 +131,9 @@ NUMBERS = ["10000000.25", "0.0005", "-69.8240", "12345678901234567890.5", "1e400
 
 
 def test_numbers_keep_their_digits(spark):
-    bodies = [f'{{"results": [{{"nat": {n} , "note": "1.50, \\" 2.50]", "gender": [{n},{{"n":{n}}}]}}]}}' for n in NUMBERS]
+    bodies = [
+        f'{{"results": [{{"nat": {n} , "note": "1.50, \\" 2.50]", "gender": [{n},{{"n":{n}}}]}}]}}' for n in NUMBERS
+    ]
     message = json_text.first_result_text(F.col("body"))
     parsed = json_text.parse_profile(message)
     rows = spark.createDataFrame(zip(bodies), "body string").select(message, parsed["nat"], parsed["gender"]).collect()
@@ -154,4 +156,6 @@ def test_numbers_keep_their_digits(spark):
 )
 def test_forged_frames_are_not_json(value_of, forged):
     body = F.lit(forged % '{"results":[{"nat":"XA"}]}')
-    assert value_of(F.array(json_text.parse_profile(body).isNull(), json_text.first_result_text(body).isNull())) == [True] * 2
+    assert value_of(
+        F.array(json_text.parse_profile(body).isNull(), json_text.first_result_text(body).isNull())
+    ) == [True] * 2

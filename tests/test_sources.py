@@ -228,7 +228,9 @@ def test_the_parts_of_a_database_are_its_tables_or_collections():
 
 
 def test_the_dashboard_reads_dates_from_text_and_writes_through_a_connector(spark, tmp_path):
-    documents = spark.sql("SELECT 'female' gender, 30 age, 'XA' nat, '2024-12-30T22:00:00Z' registration_date, '' dob_date")
+    documents = spark.sql(
+        "SELECT 'female' gender, 30 age, 'XA' nat, '2024-12-30T22:00:00Z' registration_date, '' dob_date"
+    )
     for _ in range(2):
         charts = dashboard.refresh_dashboard(documents, connectors.Connector("parquet", {"path": str(tmp_path)}))
     assert rows_of(charts["registration"]) == [{"registration_date": START, "age": 30}]
