@@ -3,12 +3,18 @@
 A document has a hidden class, and each voter fires or stays silent with a chance that depends on the class and on
 one other voter. Those dependencies form a tree (Chow and Liu, 1968) that is learned along with the accuracies, so
 that voters which echo each other are not counted twice.
+
+No tree fits every corpus. It misjudges, for one, the only voter of a language, who is right but never agrees with the
+others. So where labelled documents got the very same votes, the tree counts only as much as one more of them.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from profilemill.llm.arrays import find
+
 # Before any data, a voter is believed to fire on one toxic document in ten and on one clean document in a thousand.
 _PRIOR_RATES = np.array([0.001, 0.1])
 _PRIOR_DOCUMENTS = 10.0
@@ -16,6 +22,14 @@ _PRIOR_DOCUMENTS_PER_BRANCH = 2.0
 _TOLERANCE = 1e-7
 
 
+class Precedents(NamedTuple):
+    """Per ascending ballot, a row of votes as one number: its ``labelled`` and its ``toxic`` documents."""
+
+    ballots: np.ndarray
+    labelled: np.ndarray
+    toxic: np.ndarray
+
+
 @dataclass(frozen=True)
 class LabelModel:
     """``rates[c, j]`` is the chance that voter ``j`` fires in class ``c``. ``branches[c, j, v]`` is that chance
@@ -25,6 +39,7 @@ class LabelModel:
     rates: np.ndarray
     parents: np.ndarray
     branches: np.ndarray
+    precedents: Precedents
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -36,7 +51,9 @@ class LabelModel:
         """The chance of class 1 for each row of 0/1 votes."""
         firing = self.branches[:, np.arange(votes.shape[1]), votes[:, self.parents]]
         clean, toxic = np.log(np.where(votes, firing, 1 - firing)).sum(axis=2)
-        return sigmoid(toxic - clean + np.log(self.prevalence / (1 - self.prevalence)))
+        modelled = sigmoid(toxic - clean + np.log(self.prevalence / (1 - self.prevalence)))
+        place, seen = find(self.precedents.ballots, _ballots(votes))
+        return (modelled + seen * self.precedents.toxic[place]) / (1 + seen * self.precedents.labelled[place])
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -50,22 +67,30 @@ def fit_label_model(votes: np.ndarray, documents: np.ndarray, labels: np.ndarray
     """
     unlabelled = np.isnan(labels)
     beliefs = np.where(unlabelled, 1 - 0.25 ** votes.sum(axis=1), labels)
+    # The ballot -1 stands for no document, and keeps the table from being empty.
+    ballots, places = np.unique(np.append(_ballots(votes), -1), return_inverse=True)
+    counts = (np.bincount(places[:-1], documents * part, len(ballots)) for part in (~unlabelled, np.nan_to_num(labels)))
+    precedents = Precedents(ballots, *counts)
     tried = set()
     while (parents := tuple(_dependency_tree(votes, _classes(beliefs, documents)))) not in tried:
         tried.add(parents)
         change = np.inf
         while change > _TOLERANCE * documents.sum():
-            model = _maximise(votes, _classes(beliefs, documents), np.array(parents))
+            model = _maximise(votes, _classes(beliefs, documents), np.array(parents), precedents)
             before, beliefs = beliefs, np.where(unlabelled, model.posterior(votes), labels)
             change = np.abs(beliefs - before) @ documents
     return model
 
 
+def _ballots(votes: np.ndarray) -> np.ndarray:
+    return votes @ (1 << np.arange(votes.shape[1]))
+
+
 def _classes(beliefs: np.ndarray, documents: np.ndarray) -> np.ndarray:
     return np.stack([1 - beliefs, beliefs]) * documents
 
 
-def _maximise(votes: np.ndarray, classes: np.ndarray, parents: np.ndarray) -> LabelModel:
+def _maximise(votes: np.ndarray, classes: np.ndarray, parents: np.ndarray, precedents: Precedents) -> LabelModel:
     sizes = classes.sum(axis=1, keepdims=True)
     rates = (classes @ votes + _PRIOR_DOCUMENTS * _PRIOR_RATES[:, None]) / (sizes + _PRIOR_DOCUMENTS)
     branches = np.stack([rates, rates], axis=2)
@@ -73,7 +98,7 @@ def _maximise(votes: np.ndarray, classes: np.ndarray, parents: np.ndarray) -> La
         given = votes[:, parents] == vote
         fired = classes @ (votes * given) + _PRIOR_DOCUMENTS_PER_BRANCH * rates
         branches[:, 1:, vote] = (fired / (classes @ given + _PRIOR_DOCUMENTS_PER_BRANCH))[:, 1:]
-    return LabelModel((sizes[1, 0] + 1) / (sizes.sum() + 10), rates, parents, branches)
+    return LabelModel((sizes[1, 0] + 1) / (sizes.sum() + 10), rates, parents, branches, precedents)
 
 
 def _dependency_tree(votes: np.ndarray, classes: np.ndarray) -> np.ndarray:

@@ -31,6 +31,15 @@ def test_accuracies_and_an_echo_are_recovered_without_labels():
     assert model.posterior(np.array([[0, 0, 1, 0, 0, 1]]))[0] < 0.1
 
 
+def test_many_unlabelled_documents_do_not_outvote_the_labels_on_a_lone_voter():
+    rng = np.random.default_rng(0)
+    kind = rng.choice(3, 100_000, p=[0.9, 0.08, 0.02])
+    votes = np.column_stack([(kind == 1)[:, None] & (rng.random((len(kind), 10)) < 0.5), kind == 2]).astype(int)
+    labels = np.where(np.arange(len(kind)) < 1000, kind > 0, np.nan)
+    model = fit_label_model(votes, np.ones(len(kind)), labels)
+    assert model.posterior(votes[kind == 2]).min() > 0.9 and model.accuracies[-1] > 0.9
+
+
 def test_voters_fire_on_whole_words_and_patterns():
     voters = Voters()
     votes = voters.votes(pa.array(["You are such an “IDIOT”", "i will hurt you", "trashcan dumbbell", None]))
