@@ -45,8 +45,10 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, crowded_bytes: int
     with Scratch(spark) as scratch:
         texts = docs.select(_digest(data).alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
         runs = _repeated_windows(texts, length, anchor_lengths, crowded_bytes, scratch)
-        covered = F.struct("start", (F.col("stop") + length - 1).alias("end"))
-        found = materialize(runs.groupBy("key").agg(F.sort_array(F.collect_list(covered)).alias("removed")))
+        covered = F.transform(
+            "runs", lambda run: F.struct(run["start"].alias("start"), (run["stop"] + length - 1).alias("end"))
+        )
+        found = materialize(runs.select("key", covered.alias("removed")))
 
     cut = batch_function(spark, _cut, "removed array<struct<start: long, end: long>>, kept binary")
     return with_fields(joined_back(docs, _digest(data), found), cut(data, "removed"))
@@ -59,7 +61,7 @@ def _digest(data: Column) -> Column:
 def _repeated_windows(
     texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowded_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """Per ``key``, runs from ``start`` to ``stop`` of the repeated windows of ``data``, which has ``copies``."""
+    """Per ``key``, the maximal ``runs`` of starts of repeated windows in ``data``, which has ``copies``."""
     places = scratch.keep(_shared_stretches(texts, length, anchor_lengths[0], scratch))
     distinct = scratch.keep(places.groupBy("anchor", "data").agg(F.sum("copies").alias("copies")))
     loads = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("bytes"))
@@ -70,12 +72,16 @@ def _repeated_windows(
         runs = _sorted_in_shards(keyed, length)
     else:
         finer = scratch.keep(keyed.join(crowded, "anchor", "left_semi").drop("anchor"))
-        runs = _sorted_in_shards(keyed.join(crowded, "anchor", "left_anti"), length).unionByName(
-            _repeated_windows(finer, length, anchor_lengths[1:], crowded_bytes, scratch)
-        )
+        dealt_again = _repeated_windows(finer, length, anchor_lengths[1:], crowded_bytes, scratch)
+        calm = _sorted_in_shards(keyed.join(crowded, "anchor", "left_anti"), length)
+        runs = calm.unionByName(dealt_again.select("key", F.inline("runs")))
     origins = places.select(F.col("key").alias("owner"), "offset", _digest(F.col("data")).alias("key"))
-    placed = origins.join(scratch.keep(runs), "key")
-    return placed.select(F.col("owner").alias("key"), *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
+    placed = origins.join(scratch.keep(runs), "key").groupBy(F.col("owner").alias("key")).agg(
+        *(F.collect_list(F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
+    )
+    # Runs never overlap, so two that touch are joined by leaving out the place where one stops and the other starts.
+    starts, stops = (F.sort_array(F.array_except(a, b)).alias(a) for a, b in (("start", "stop"), ("stop", "start")))
+    return placed.select("key", F.arrays_zip(starts, stops).alias("runs"))
 
 
 def _shared_stretches(texts: DataFrame, length: int, anchor_length: int, scratch: Scratch) -> DataFrame:
@@ -94,12 +100,20 @@ def _shared_stretches(texts: DataFrame, length: int, anchor_length: int, scratch
                 }
             )
 
-    anchors = scratch.keep(texts.mapInArrow(list_anchors, "key binary, offset int, bytes int, anchor long, twice boolean"))
-    shared = scratch.keep(anchors.groupBy("anchor").agg(F.sum(1 + F.col("twice").cast("int")).alias("n")).where("n > 1"))
+    anchors = scratch.keep(
+        texts.mapInArrow(list_anchors, "key binary, offset int, bytes int, anchor long, twice boolean")
+    )
+    shared = scratch.keep(
+        anchors.groupBy("anchor").agg(F.sum(1 + F.col("twice").cast("int")).alias("n")).where("n > 1")
+    )
     wanted = anchors.drop("twice").join(shared, "anchor", "left_semi")
-    by_text = scratch.keep(wanted.groupBy("key").agg(F.collect_set(F.struct("offset", "bytes", "anchor")).alias("wanted")))
+    by_text = scratch.keep(
+        wanted.groupBy("key").agg(F.collect_set(F.struct("offset", "bytes", "anchor")).alias("wanted"))
+    )
     folded = texts.groupBy("key").agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
-    return folded.join(by_text, "key").mapInArrow(_extract, "key binary, offset int, anchor long, copies long, data binary")
+    return folded.join(by_text, "key").mapInArrow(
+        _extract, "key binary, offset int, anchor long, copies long, data binary"
+    )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,4 +198,6 @@ def _cut(data: pa.Array, covered: pa.Array) -> pa.Array:
     firsts, lengths = word_spans(texts, gone)
     inner = firsts.values - texts.offsets[firsts.row_numbers()]
     removed = pa.ListArray.from_arrays(pa.array(firsts.offsets, pa.int32()), record(start=inner, end=inner + lengths))
-    return record(removed=removed, kept=Ragged(texts.values[~gone], offsets_of(texts.lengths - firsts.sums(lengths))).to_binary())
+    return record(
+        removed=removed, kept=Ragged(texts.values[~gone], offsets_of(texts.lengths - firsts.sums(lengths))).to_binary()
+    )
