@@ -31,30 +31,40 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     table = model.table()
     longest = pc.max(pc.utf8_length(table["piece"])).as_py()
     # The vocabulary's size is fixed by the model's file.
-    pieces = F.broadcast(words.sparkSession.createDataFrame(table))
+    pieces = F.broadcast(words.sparkSession.createDataFrame(table).withColumn("id", F.format_string(" %d", "id")))
 
     ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
     spans = ends.withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))))
     substrings = spans.withColumn("piece", F.substring("word", F.col("end") - F.col("length") + 1, F.col("length")))
     edges = substrings.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (F.col("length") == 1))
-    lattices = edges.groupBy(*words.columns).agg(F.collect_list(F.struct("end", "length", "id", "merges")).alias("edges"))
+    lattices = edges.groupBy(*words.columns).agg(
+        F.collect_list(F.struct("end", "length", "id", "merges")).alias("edges")
+    )
 
-    def extend(best: Column, edge: Column) -> Column:
-        """``best[i]`` is the best path over the first ``i`` characters. Each end's one-character edge comes first."""
-        start = edge["end"] - edge["length"]
-        before = best[start]
+    def extend(state: Column, edge: Column) -> Column:
+        """``earlier[i]`` is the best path over ``i`` characters, and ``best`` that to the end that is in hand.
+
+        Each end's one-character edge comes first. The fold is interpreted, and there it is much cheaper to
+        append to a string than to an array, so a path's ids are a string.
+        """
+        earlier, best, start = state["earlier"], state["best"], edge["end"] - edge["length"]
         spelled = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
-        as_bytes = F.transform(spelled, lambda digits: F.conv(digits, 16, 10).cast("int") + model.first_byte_id)
-        ids = F.concat(before["ids"], F.when(edge["id"].isNull(), as_bytes).otherwise(F.array(edge["id"])))
+        as_bytes = F.transform(
+            spelled, lambda digits: F.format_string(" %d", F.conv(digits, 16, 10).cast("int") + model.first_byte_id)
+        )
+        stepped = _path(best["merges"], F.concat(best["ids"], F.coalesce(edge["id"], F.array_join(as_bytes, ""))))
+
         moved = F.transform(edge["merges"], lambda merge: merge - start * START_STEP)
-        merged = _path(F.sort_array(F.concat(before["merges"], moved), asc=False), ids)
-        return F.when(edge["length"] == 1, F.concat(best, F.array(_path(before["merges"], ids)))).otherwise(
-            F.concat(F.slice(best, 1, edge["end"]), F.array(F.greatest(best[edge["end"]], merged)))
+        merges = F.sort_array(F.concat(earlier[start]["merges"], moved), asc=False)
+        jumped = _path(merges, F.concat(earlier[start]["ids"], edge["id"]))
+        return F.when(edge["length"] == 1, _state(F.concat(earlier, F.array(best)), stepped)).otherwise(
+            _state(earlier, F.greatest(best, jumped))
         )
 
-    nothing = F.array(_path(F.array(), F.array())).cast("array<struct<merges: array<long>, ids: array<int>>>")
-    ids = F.aggregate(F.sort_array("edges"), nothing, extend, lambda best: F.element_at(best, -1)["ids"])
-    return lattices.select(*words.columns, ids.alias("ids"))
+    path = "struct<merges: array<long>, ids: string>"
+    nothing = _state(F.array(), _path(F.array(), F.lit(""))).cast(f"struct<earlier: array<{path}>, best: {path}>")
+    ids = F.aggregate(F.sort_array("edges"), nothing, extend)["best"]["ids"]
+    return lattices.select(*words.columns, F.split(F.ltrim(ids), " ").cast("array<int>").alias("ids"))
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_words: int = 500_000) -> DataFrame:
@@ -134,6 +144,10 @@ def _path(merges: Column, ids: Column) -> Column:
     return F.struct(merges.alias("merges"), ids.alias("ids"))
 
 
+def _state(earlier: Column, best: Column) -> Column:
+    return F.struct(earlier.alias("earlier"), best.alias("best"))
+
+
 def _among_commonest(counts: DataFrame, limit: int) -> Column:
     """A test of the count ``n`` that at most ``limit`` words pass. It is read off a few hundred bands of counts."""
     band = F.floor(4 * F.log2("n"))

@@ -89,6 +89,11 @@ def split_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.Array, np.nda
     than ``MAX_WORD_BYTES`` without such a place is cut into words of about that length.
     """
     plain = Ragged.of_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
+    words, bounds = zip(*(_split_words(part, joinable) for part in plain.slices()))
+    return pa.concat_arrays(words).view(pa.string()), offsets_of(np.concatenate([np.diff(part) for part in bounds]))
+
+
+def _split_words(plain: Ragged, joinable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     filled = plain.lengths > 0
     data = np.insert(plain.values, plain.offsets[:-1][filled], ord(" "))
     spaced = Ragged(data, offsets_of(plain.lengths + filled))
@@ -103,5 +108,4 @@ def split_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.Array, np.nda
     for _ in range(3):
         forced -= data[forced] >> 6 == 0b10
     cuts[forced] = True
-    words, bounds = cut_at(spaced, cuts)
-    return words.view(pa.string()), bounds
+    return cut_at(spaced, cuts)
