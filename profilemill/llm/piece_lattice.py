@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.llm.arrays import Ragged, offsets_of
+from profilemill.llm.arrays import Ragged
 from profilemill.llm.corpus import batch_function, joined_back, limit_batches, unused_name
 from profilemill.llm.piece_model import START_STEP, PieceModel, split_words
 from profilemill.operators.skew import lookup_join
@@ -121,23 +121,17 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_words: int = 500
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``text`` that each row's ``piece_ids`` spell, without a shuffle.
+    """Add the ``text`` that each row's ``piece_ids`` spell, without a shuffle or a Python worker.
 
     This undoes :func:`encode_pieces`, except that SentencePiece reads its own space mark, U+2581, as a space. Null
     ids give a null text. Control ids spell nothing, an id that is null or outside the vocabulary spells the
     unknown piece, and bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces, unknown_id = model.surfaces, model.unknown_id
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown_id).to_numpy()
-        ids = np.where((ids >= 0) & (ids < surfaces.size), ids, unknown_id)
-        texts = surfaces.take(ids).grouped(offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())).to_binary()
-        bare = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
-        return pc.if_else(lists.is_null(), None, bare)
-
-    spelled = batch_function(encoded.sparkSession, spell, "binary")("piece_ids")
-    return encoded.withColumn("text", F.make_valid_utf8(spelled.cast("string")))
+    # A piece can be part of a character, so pieces are joined in hex. Spark folds the split into one constant.
+    surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
+    pieces = F.transform("piece_ids", lambda number: F.get(surfaces, number))
+    spelled = F.unhex(F.array_join(pieces, "", model.surfaces[model.unknown_id].hex())).cast("string")
+    return encoded.withColumn("text", F.regexp_replace(F.make_valid_utf8(spelled), "^ ", ""))
 
 
 def _path(merges: Column, ids: Column) -> Column:

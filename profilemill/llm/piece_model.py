@@ -26,7 +26,7 @@ class PieceModel:
     ranks: dict[str, int]
     first_byte_id: int
     unknown_id: int
-    surfaces: Ragged
+    surfaces: list[bytes]
     joinable: np.ndarray
 
     @classmethod
@@ -59,7 +59,7 @@ class PieceModel:
             ranks={piece: order[score] for piece, score in scores.items()},
             first_byte_id=byte_ids[0],
             unknown_id=model.unk_id(),
-            surfaces=Ragged.of_bytes(pa.array([surfaces.get(number, b"") for number in every])),
+            surfaces=[surfaces.get(number, b"") for number in every],
             joinable=joinable.ravel(),
         )
 

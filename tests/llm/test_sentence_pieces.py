@@ -56,3 +56,9 @@ def test_the_sample_corpus(spark, corpus_dir, library):
 
 def test_an_empty_table_stays_empty(spark, piece_model):
     assert encode_pieces(documents(spark, []), piece_model).collect() == []
+
+
+def test_decoding_splits_the_vocabulary_once_and_needs_no_python(spark, piece_model, capsys):
+    decode_pieces(spark.range(3).select(F.array(F.col("id").cast("int")).alias("piece_ids")), piece_model).explain()
+    plan = capsys.readouterr().out
+    assert "split(" not in plan and "EvalPython" not in plan
