@@ -35,30 +35,35 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
     ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
     spans = ends.withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))))
-    substrings = spans.withColumn("piece", F.substring("word", F.col("end") - F.col("length") + 1, F.col("length")))
+    spans = spans.withColumn("start", F.col("end") - F.col("length"))
+    substrings = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("length")))
     edges = substrings.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (F.col("length") == 1))
-    lattices = edges.groupBy(*words.columns).agg(
-        F.collect_list(F.struct("end", "length", "id", "merges")).alias("edges")
-    )
+    # The fold is interpreted, so all that an edge knows by itself is worked out here, in generated code.
+    shift = (F.col("start") * START_STEP).cast("long").alias("shift")
+    placed = F.struct("end", (F.col("length") > 1).alias("jumps"), "start", shift, "id", "merges")
+    lattices = edges.groupBy(*words.columns).agg(F.collect_list(placed).alias("edges"))
 
     def extend(state: Column, edge: Column) -> Column:
         """``earlier[i]`` is the best path over ``i`` characters, and ``best`` that to the end that is in hand.
 
-        Each end's one-character edge comes first. The fold is interpreted, and there it is much cheaper to
-        append to a string than to an array, so a path's ids are a string.
+        Each end's one-character edge comes first, and then the longest. It is much cheaper to append to a string
+        than to an array, so a path's ids are a string.
         """
-        earlier, best, start = state["earlier"], state["best"], edge["end"] - edge["length"]
+        earlier, best, start = state["earlier"], state["best"], edge["start"]
         spelled = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
         as_bytes = F.transform(
             spelled, lambda digits: F.format_string(" %d", F.conv(digits, 16, 10).cast("int") + model.first_byte_id)
         )
         stepped = _path(best["merges"], F.concat(best["ids"], F.coalesce(edge["id"], F.array_join(as_bytes, ""))))
 
-        moved = F.transform(edge["merges"], lambda merge: merge - start * START_STEP)
+        moved = F.transform(edge["merges"], lambda merge: merge - edge["shift"])
         merges = F.sort_array(F.concat(earlier[start]["merges"], moved), asc=False)
         jumped = _path(merges, F.concat(earlier[start]["ids"], edge["id"]))
-        return F.when(edge["length"] == 1, _state(F.concat(earlier, F.array(best)), stepped)).otherwise(
-            _state(earlier, F.greatest(best, jumped))
+        # A piece is what merging makes of its own characters, so no other path beats one that begins the word.
+        return (
+            F.when(~edge["jumps"], _state(F.concat(earlier, F.array(best)), stepped))
+            .when(start == 0, _state(earlier, _path(edge["merges"], edge["id"])))
+            .otherwise(_state(earlier, F.greatest(best, jumped)))
         )
 
     path = "struct<merges: array<long>, ids: string>"

@@ -64,7 +64,7 @@ class PieceModel:
         )
 
     def table(self) -> pa.Table:
-        """Each ``piece`` that merging can reach, with its ``id`` and the ``merges`` that build it."""
+        """Each ``piece`` that merging can reach, with its ``id`` and the ``merges`` that build it, best first."""
         built = {piece: merges for piece in self.ids if (merges := self._merges(piece)) is not None}
         ids = pa.array([self.ids[piece] for piece in built], pa.int32())
         return pa.table({"piece": list(built), "id": ids, "merges": pa.array(built.values(), pa.list_(pa.int64()))})
@@ -79,7 +79,7 @@ class PieceModel:
             rank, start, end = min(options)
             merges.append(-(rank * _RANK_STEP + start * START_STEP + end - start))
             del bounds[bounds.index(start) + 1]
-        return merges
+        return sorted(merges, reverse=True)
 
 
 def split_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
