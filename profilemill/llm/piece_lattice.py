@@ -6,6 +6,8 @@ matches are grouped by word, and Viterbi's algorithm is folded over them with ``
 A byte-pair model has no probabilities to add up: it makes the best-ranked merge, again and again. That is the
 segmentation whose merges, sorted from the best, come first in dictionary order. So a path's score here is its sorted
 array of merges, extending a path is a union, and the best path has just the ids that the sentencepiece library gives.
+
+The fold is interpreted and the joins are generated code, so joins first drop the edges that cannot be on that path.
 """
 
 from collections.abc import Iterator
@@ -28,50 +30,68 @@ _WORDS_PER_TASK = 25_000
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each distinct ``word``. Rows that are partitioned by word are not shuffled."""
-    table = model.table()
-    longest = pc.max(pc.utf8_length(table["piece"])).as_py()
-    # The vocabulary's size is fixed by the model's file.
-    pieces = F.broadcast(words.sparkSession.createDataFrame(table).withColumn("id", F.format_string(" %d", "id")))
-
-    ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    spans = ends.withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))))
-    spans = spans.withColumn("start", F.col("end") - F.col("length"))
-    substrings = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("length")))
-    edges = substrings.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (F.col("length") == 1))
-    # The fold is interpreted, so all that an edge knows by itself is worked out here, in generated code.
     shift = (F.col("start") * START_STEP).cast("long").alias("shift")
-    placed = F.struct("end", (F.col("length") > 1).alias("jumps"), "start", shift, "id", "merges")
-    lattices = edges.groupBy(*words.columns).agg(F.collect_list(placed).alias("edges"))
+    placed = F.struct("end", "start", shift, "id", "merges")
+    lattices = lattice_edges(words, model).groupBy(*words.columns).agg(F.collect_list(placed).alias("edges"))
 
-    def extend(state: Column, edge: Column) -> Column:
-        """``earlier[i]`` is the best path over ``i`` characters, and ``best`` that to the end that is in hand.
+    def extend(paths: Column, edge: Column) -> Column:
+        """``paths[i]`` is the best path over ``i`` characters so far. Where none leads, it or its fields are null.
 
-        Each end's one-character edge comes first, and then the longest. It is much cheaper to append to a string
-        than to an array, so a path's ids are a string.
+        It is much cheaper to append to a string than to an array, so a path's ids are a string.
         """
-        earlier, best, start = state["earlier"], state["best"], edge["start"]
-        spelled = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
+        before, end = F.get(paths, edge["start"]), edge["end"]
+        spelled = F.regexp_extract_all(F.hex(F.substring("word", end, 1)), F.lit(".."), 0)
         as_bytes = F.transform(
             spelled, lambda digits: F.format_string(" %d", F.conv(digits, 16, 10).cast("int") + model.first_byte_id)
         )
-        stepped = _path(best["merges"], F.concat(best["ids"], F.coalesce(edge["id"], F.array_join(as_bytes, ""))))
-
         moved = F.transform(edge["merges"], lambda merge: merge - edge["shift"])
-        merges = F.sort_array(F.concat(earlier[start]["merges"], moved), asc=False)
-        jumped = _path(merges, F.concat(earlier[start]["ids"], edge["id"]))
-        # A piece is what merging makes of its own characters, so no other path beats one that begins the word.
-        return (
-            F.when(~edge["jumps"], _state(F.concat(earlier, F.array(best)), stepped))
-            .when(start == 0, _state(earlier, _path(edge["merges"], edge["id"])))
-            .otherwise(_state(earlier, F.greatest(best, jumped)))
+        merges = F.when(end - edge["start"] == 1, before["merges"]).otherwise(
+            F.sort_array(F.concat(before["merges"], moved), asc=False)
         )
+        path = _path(merges, F.concat(before["ids"], F.coalesce(edge["id"], F.array_join(as_bytes, ""))))
+        return F.array_insert(F.slice(paths, 1, end), end + 1, F.greatest(F.get(paths, end), path))
 
-    path = "struct<merges: array<long>, ids: string>"
-    nothing = _state(F.array(), _path(F.array(), F.lit(""))).cast(f"struct<earlier: array<{path}>, best: {path}>")
-    ids = F.aggregate(F.sort_array("edges"), nothing, extend)["best"]["ids"]
+    nothing = F.array(_path(F.array(), F.lit(""))).cast("array<struct<merges: array<long>, ids: string>>")
+    ids = F.element_at(F.aggregate(F.sort_array("edges"), nothing, extend), -1)["ids"]
     return lattices.select(*words.columns, F.split(F.ltrim(ids), " ").cast("array<int>").alias("ids"))
 
 
+def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
+    """The pieces and single characters, from ``start`` to ``end`` of each ``word``, that its best path may take.
+
+    Two neighbouring characters that form a piece are merged unless a merge of no worse rank takes one of them first.
+    So an edge is dropped if the pair across one of its ends outranks both the edge's own merge at that end and every
+    merge that could take the character outside.
+    """
+    spark, table = words.sparkSession, model.table()
+    longest = pc.max(pc.utf8_length(table["piece"])).as_py()
+    # The size of both tables is fixed by the model's file.
+    pieces = F.broadcast(spark.createDataFrame(table).withColumn("id", F.format_string(" %d", "id")))
+    pairs = spark.createDataFrame(model.pairs())
+
+    def with_pair(rows: DataFrame, first: Column, field: str, name: str) -> DataFrame:
+        """Add as ``name`` a field of the pair that begins with character ``first``, counted from 1."""
+        pair = F.when(first > 0, F.substring("word", first, 2))
+        ranks = F.broadcast(pairs.select("pair", F.col(field).alias(name)))
+        return rows.withColumn("pair", pair).join(ranks, "pair", "left").drop("pair")
+
+    def survives(across: str, *rivals: str) -> Column:
+        return F.col(across).isNull() | F.coalesce(F.least(*rivals) <= F.col(across), F.lit(False))
+
+    start, end = F.col("start"), F.col("end")
+    ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    ends = with_pair(with_pair(ends, end, "rank", "across_end"), end + 1, "opening", "after_end")
+    ends = with_pair(ends, end - 1, "closing", "before_end").where(survives("across_end", "before_end", "after_end"))
+    spans = ends.withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1, F.lit(1))))
+    matches = spans.withColumn("piece", F.substring("word", start + 1, end - start)).join(pieces, "piece", "left")
+    edges = matches.where(
+        (F.col("id").isNotNull() | (end - start == 1)) & survives("across_end", "last_bound", "after_end")
+    )
+    edges = with_pair(with_pair(edges, start, "rank", "across_start"), start - 1, "closing", "before_start")
+    edges = edges.where(survives("across_start", "first_bound", "before_start"))
+    return edges.select(*words.columns, "start", "end", "id", "merges")
+
+
 def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_words: int = 500_000) -> DataFrame:
     """``docs`` with each whole ``text`` replaced by its ``piece_ids``; null for a null text, none for an empty one.
 
@@ -143,10 +163,6 @@ def _path(merges: Column, ids: Column) -> Column:
     return F.struct(merges.alias("merges"), ids.alias("ids"))
 
 
-def _state(earlier: Column, best: Column) -> Column:
-    return F.struct(earlier.alias("earlier"), best.alias("best"))
-
-
 def _among_commonest(counts: DataFrame, limit: int) -> Column:
     """A test of the count ``n`` that at most ``limit`` words pass. It is read off a few hundred bands of counts."""
     band = F.floor(4 * F.log2("n"))

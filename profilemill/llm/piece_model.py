@@ -16,6 +16,7 @@ MAX_WORD_BYTES = 256
 # A merge is one number: its rank, then its start in the word, then its length. It is negated, so more is better.
 START_STEP = 1 << 10
 _RANK_STEP = START_STEP << 10
+_NO_RANK = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,46 @@ class PieceModel:
         )
 
     def table(self) -> pa.Table:
-        """Each ``piece`` that merging can reach, with its ``id`` and the ``merges`` that build it, best first."""
+        """Each ``piece`` that merging can reach, with its ``id`` and the ``merges`` that build it, best first.
+
+        ``first_bound`` and ``last_bound`` are the ranks of the merges that take in its first and last character.
+        """
         built = {piece: merges for piece in self.ids if (merges := self._merges(piece)) is not None}
-        ids = pa.array([self.ids[piece] for piece in built], pa.int32())
-        return pa.table({"piece": list(built), "id": ids, "merges": pa.array(built.values(), pa.list_(pa.int64()))})
+        numbers = [
+            sorted((-(rank * _RANK_STEP + start * START_STEP + end - start) for rank, start, end in made), reverse=True)
+            for made in built.values()
+        ]
+        firsts = [next((rank for rank, start, _ in made if start == 0), _NO_RANK) for made in built.values()]
+        lasts = [next((rank for rank, _, end in built[piece] if end == len(piece)), _NO_RANK) for piece in built]
+        return pa.table(
+            {
+                "piece": list(built),
+                "id": pa.array([self.ids[piece] for piece in built], pa.int32()),
+                "merges": pa.array(numbers, pa.list_(pa.int64())),
+                "first_bound": pa.array(firsts, pa.int32()),
+                "last_bound": pa.array(lasts, pa.int32()),
+            }
+        )
 
-    def _merges(self, piece: str) -> list[int] | None:
+    def pairs(self) -> pa.Table:
+        """Each ``pair`` of characters at an end of a piece, with its own ``rank`` if it is a piece itself.
+
+        ``opening`` is the best rank of a merge that puts its first character before a symbol that starts with its
+        second, and ``closing`` that of one that puts its second after a symbol that ends with its first.
+        """
+        opening, closing = {}, {}
+        for piece in sorted((piece for piece in self.ranks if len(piece) > 1), key=self.ranks.get):
+            if len(piece) == 2 or piece[1:] in self.ranks:
+                opening.setdefault(piece[:2], self.ranks[piece])
+            if len(piece) == 2 or piece[:-1] in self.ranks:
+                closing.setdefault(piece[-2:], self.ranks[piece])
+        pairs = list(opening | closing)
+        fields = {"rank": self.ranks, "opening": opening, "closing": closing}
+        columns = {name: pa.array(map(ranks.get, pairs), pa.int32()) for name, ranks in fields.items()}
+        return pa.table({"pair": pairs, **columns})
+
+    def _merges(self, piece: str) -> list[tuple[int, int, int]] | None:
+        """The rank, start and end of each merge that builds a piece, in the order in which they are made."""
         bounds, merges = list(range(len(piece) + 1)), []
         while len(bounds) > 2:
             spans = zip(bounds, bounds[2:])
@@ -77,9 +112,9 @@ class PieceModel:
             if not options:
                 return None
             rank, start, end = min(options)
-            merges.append(-(rank * _RANK_STEP + start * START_STEP + end - start))
+            merges.append((rank, start, end))
             del bounds[bounds.index(start) + 1]
-        return sorted(merges, reverse=True)
+        return merges
 
 
 def split_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.Array, np.ndarray]:

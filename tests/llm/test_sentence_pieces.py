@@ -1,4 +1,5 @@
 import random
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 import sentencepiece
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from profilemill.llm import queries
 from profilemill.llm.corpus import tokenizer_file
-from profilemill.llm.piece_lattice import decode_pieces, encode_pieces
+from profilemill.llm.piece_lattice import decode_pieces, encode_pieces, lattice_edges
 from tests.llm.support import ODD_TEXTS, documents, stored_rows
 
 
@@ -35,6 +36,19 @@ def test_ids_are_those_of_the_library(spark, piece_model, library, broadcast_wor
     )
 
 
+def test_the_lattice_drops_most_edges_but_none_of_the_best_path(spark, piece_model, library):
+    rng = random.Random(7)
+    words = list({"".join(rng.choices("aeiountrslhéñ", k=rng.randint(1, 14))) for _ in range(3000)})
+    edges = lattice_edges(spark.createDataFrame([(f" {word}",) for word in words], "word string"), piece_model)
+    kept = {(row.word, row.start, row.end) for row in edges.collect()}
+    matches = 0
+    for word in words:
+        spaced, ends = f" {word}", list(accumulate(map(len, library.encode(word, out_type=str))))
+        assert {(spaced, start, end) for start, end in pairwise([0, *ends])} <= kept
+        matches += sum(spaced[start:end] in piece_model.ids for start, end in combinations(range(len(spaced) + 1), 2))
+    assert len(kept) < matches / 2
+
+
 def test_decoding_undoes_encoding_even_for_overlong_words(spark, piece_model):
     texts = [*ODD_TEXTS, " " * 5000, "é" * 777, "=" * 20_000]
     decoded = decode_pieces(encode_pieces(documents(spark, enumerate(texts)), piece_model), piece_model)
