@@ -34,6 +34,8 @@ _MIN_ORDER0_BITS = 18
 _MAX_ORDER0_BITS = 21
 _ORDER2_BITS = 18
 _SITUATIONS = 512
+# How a confidence changes after a miss, and from index 16 on after a hit.
+_CONFIDENCE_CHANGE = np.array([0] + [-1] * 15 + [3] * 13 + [2, 1, 0], np.int32)
 
 # The coder's window has 63 bits. The 64th takes a carry, which is passed on to earlier digits at the end.
 _FULL_RANGE = np.uint64(1 << 63)
@@ -62,12 +64,12 @@ class _Mixture:
         self._refresh()
 
     def predict(self) -> None:
-        self.entries = self.table[self.contexts]
+        self.entries = self.table.take(self.contexts)
         self.confidences = self.entries & 15
         self.first, self.second = self.candidates = self.entries >> 4
         agreed = self.first == self.second
         self.situation = (self.confidences[0] << 5 | self.confidences[1] << 1 | agreed).astype(np.intp)
-        self.w0, self.w1, self.w2 = (weights[self.situation] for weights in self.weights)
+        self.w0, self.w1, self.w2 = (weights.take(self.situation) for weights in self.weights)
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """Each candidate's extra share lies at the start of its interval. Without those, order 0 alone is left."""
@@ -83,17 +85,17 @@ class _Mixture:
         """The start and width of the interval that was predicted for ``symbol``. The model then takes it in."""
         hits, passed = self.candidates == symbol, self.candidates < symbol
         index = symbol.astype(np.intp)
-        start = self.w0 * self.below[index] + self.w1 * passed[0] + self.w2 * passed[1]
-        width = self.w0 * self.shares[index] + self.w1 * hits[0] + self.w2 * hits[1]
+        start = self.w0 * self.below.take(index) + self.w1 * passed[0] + self.w2 * passed[1]
+        width = self.w0 * self.shares.take(index) + self.w1 * hits[0] + self.w2 * hits[1]
 
-        raised = np.minimum(self.entries + 3, self.entries | 15)
-        self.table[self.contexts] = np.where(
-            hits, raised, np.where(self.confidences > 0, self.entries - 1, symbol << 4)
-        )
+        # Hits are unpredictable, so arithmetic is much faster here than a choice with ``np.where``.
+        case = hits.view(np.uint8) * np.uint8(16) + self.confidences
+        updated = self.entries + _CONFIDENCE_CHANGE.take(case) + (case == 0) * ((symbol << 4) - self.entries)
+        self.table[self.contexts.ravel()] = updated.ravel()
         pair = (self.contexts[0] * 0x9E3779B1 + index) * 0x2F1B >> 13
-        self.contexts = np.stack([index, self.symbols + (pair & (1 << _ORDER2_BITS) - 1)])
+        self.contexts[0], self.contexts[1] = index, self.symbols + (pair & (1 << _ORDER2_BITS) - 1)
 
-        self.log.append((self.situation << 2 | hits[1].view(np.uint8) << 1 | hits[0], index))
+        self.log.append((self.situation << 2 | hits[1].view(np.uint8) * np.uint8(2) + hits[0], index))
         self.steps += 1
         if self.steps % _REFRESH_STEPS == 0 or self.steps < _REFRESH_STEPS and self.steps.bit_count() == 1:
             self._refresh()
@@ -103,7 +105,7 @@ class _Mixture:
         if self.log:
             outcomes, symbols = map(np.concatenate, zip(*self.log))
             self.outcomes += np.bincount(outcomes, minlength=self.outcomes.size).reshape(self.outcomes.shape)
-            self.missed += np.bincount(symbols[outcomes & 3 == 0], minlength=self.symbols)
+            self.missed += np.bincount(symbols, outcomes & 3 == 0, self.symbols).astype(np.int64)
             self.log = []
         whole, seen = 1 << _WEIGHT_BITS, self.outcomes.sum(axis=1) + 1
         w1, w2 = self.outcomes[:, 1] * whole // seen, self.outcomes[:, 2:].sum(axis=1) * whole // seen

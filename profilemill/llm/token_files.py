@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from profilemill.llm.arrays import Ragged, cut_at, offsets_of
 from profilemill.llm.corpus import limit_batches
@@ -31,6 +33,7 @@ _BLOCKS = (
 )
 _MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 20_000
+_WORDS_PER_PHRASE = 200
 # The next-to-last byte of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -50,12 +53,19 @@ class WordwiseTokenizer:
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         splitter = self._tokenizer.pre_tokenizer
         split = json.loads(splitter.__getstate__()) if splitter else {}
+        model, vocabulary = self._tokenizer.model, self._tokenizer.get_vocab()
         self._wordwise = (
             self._tokenizer.normalizer is None
             and split.get("type") == "ByteLevel"
             and split["use_regex"]
             and not split["add_prefix_space"]
+            and isinstance(model, BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and all(character in vocabulary for character in ByteLevel.alphabet())
         )
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.ones(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = [len(token) or 1 for token in vocabulary]
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -74,8 +84,21 @@ class WordwiseTokenizer:
         self._words, self._ids = pa.array([], pa.string()), Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
     def _ask(self, words: pa.Array) -> Ragged:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return Ragged.of_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
+        """The library's cost is mostly per text, so words that it is sure to part again go in as one phrase."""
+        data = Ragged.of_bytes(words)
+        groups = np.append(np.arange(0, data.size, _WORDS_PER_PHRASE), data.size)
+        _, cuts = self._cuts(data.grouped(groups).to_binary().view(pa.string()))
+        opens = ~cuts[data.offsets[:-1]]
+        opens[groups[:-1]] = True
+        phrases = data.grouped(np.append(np.flatnonzero(opens), data.size))
+
+        texts = phrases.to_binary().view(pa.string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = Ragged.of_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
+
+        spelled, phrase = offsets_of(self._token_bytes[ids.values]), np.cumsum(opens) - 1
+        starts = spelled[ids.offsets[phrase]] + data.offsets[:-1] - phrases.offsets[phrase]
+        return Ragged(ids.values, np.append(np.searchsorted(spelled, starts), len(ids.values)))
 
     def _cuts(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """Cuts before the first white space after a word, and between a letter and an ASCII character that is none."""
@@ -151,9 +174,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_struct_array()):
-            doc_ids, lengths, offset = block["doc_ids"].values, block["lengths"].values.to_numpy(), block[
-                "offset"
-            ].as_py()
+            doc_ids, lengths = block["doc_ids"].values, block["lengths"].values.to_numpy()
+            offset = block["offset"].as_py()
             if _index_checksum(doc_ids, lengths, offset) != block["index_crc32"].as_py():
                 raise CorruptBlockError("the list of a token block's documents is damaged")
             tokens = Ragged(decode_block(block["coded"].as_py()), offsets_of(lengths))

@@ -74,6 +74,14 @@ def test_words_encode_as_their_whole_text_does(wordwise, library, texts):
     assert wordwise.encode(pa.array(texts)).to_lists().to_pylist() == [library(text) for text in texts]
 
 
+def test_new_words_do_not_run_into_each_other(tokenizer_path, library):
+    rng = np.random.default_rng(0)
+    texts = ["<|endoftext", "|>", "to", "day", "it", "'s", " ", " x", "12", "34", None, ""]
+    texts += ["".join(rng.choice(FRAGMENTS[:-1], 6)) for _ in range(3000)] + ["a<|endoftext|>", " b"]
+    fresh = WordwiseTokenizer(tokenizer_path.read_text(encoding="utf-8"))
+    assert fresh.encode(pa.array(texts)).to_lists().to_pylist() == [library(text) for text in texts]
+
+
 def test_a_tokenizer_that_normalises_gets_whole_texts():
     definition = tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
     texts = ["Hello,  World's end.", "", "naïve 12"]
