@@ -1,21 +1,20 @@
 """Streaming jobs that remember something about every email. They keep emails only as ciphertext."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilemill.functions.crypto import encrypt
 from profilemill.functions.dates import utc_date
 from profilemill.operators.curation import curate_stream
-from profilemill.operators.frames import sharing_keys, union_all
+from profilemill.operators.frames import union_all
 from profilemill.operators.messages import admitted_profiles, enters_history
-from profilemill.operators.spans import Span
 from profilemill.schemas import BYTES, DAY, HISTORY, INSTANT, LONG, record
-from profilemill.session import cached
 from profilemill.sources.tables import Table
 from profilemill.streaming.job import LARGE_STATE, StreamJob
 
+# The grouping ids of (email, day).
+_PER_EMAIL_AND_DAY, _PER_EMAIL, _PER_DAY = range(3)
+
 
 class CurrentProfiles(StreamJob):
     """One row per email: its newest message, when it was first seen, and how many messages it has sent.
@@ -46,55 +45,60 @@ class CurrentProfiles(StreamJob):
 class NewAndReturning(StreamJob):
     """Per day: messages, active emails, and how many of those neither ``history`` nor an earlier day knows.
 
-    A late message can move an email's first day, and so change two days that are already counted. The job
-    therefore keeps the days on which each email was active and its first day, and adds corrections to the
-    stored counts.
+    Spark's state holds the days on which each email was active, so a batch touches only the emails that are in it.
+    A late message can move an email's first day, and the job then corrects both days' stored counts.
+
+    The history is read once. Its emails enter the state as a second stream, active on a day before all others.
+    While a large history is still streaming in, some of its emails count as new, and are corrected likewise.
     """
 
+    output_mode = "update"
+    settings = LARGE_STATE
+
     def __init__(self, spark: SparkSession, root: str, key: bytes, history: DataFrame):
         super().__init__(spark, root)
         self.key = key
         schema = record(day=DAY, message_count=LONG, active_emails=LONG, new_emails=LONG, returning_emails=LONG)
         self.days = Table(spark, f"{root}/daily_users", schema)
-        activity = record(email=BYTES, day=DAY, arrival_ts=INSTANT)
-        self._active_days = Table(spark, f"{root}/active_days", activity, time_column="arrival_ts")
-        self._first_days = Table(spark, f"{root}/first_days", record(email=BYTES, first_day=DAY), ["email"])
-        # The history is read once. Its emails have no first day, since they are new on none.
-        self._first_days.append(history.select("email", F.lit(None).alias("first_day")).distinct(), "history")
+        self._known = Table(spark, f"{root}/known_emails", record(email=BYTES))
+        self._known.append(history.select("email").dropna().distinct(), "history")
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """The batch's days, emails and pairs of both. A row is ``fresh`` if no earlier batch has touched it."""
         email, day = encrypt(F.col("email"), self.key), utc_date(F.col("arrival_ts"))
-        return admitted_profiles(stream).select(email.alias("email"), day.alias("day"), "arrival_ts")
+        messages = admitted_profiles(stream).select(email.alias("email"), day.alias("day"))
+        known = self._known.stream().select("email", _before_all_days().alias("day"))
+        # In a stream this time is fixed for each batch, and a replay of the batch gets the same.
+        sightings = messages.unionByName(known).withColumn("batch_time", F.current_timestamp())
+        return sightings.groupingSets([["email", "day"], ["email"], ["day"]], "email", "day").agg(
+            F.grouping_id().alias("level"),
+            F.count("*").alias("message_count"),
+            F.collect_set("day").alias("days"),
+            (F.min("batch_time") == F.max("batch_time")).alias("fresh"),
+        )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(self._newly_active(batch)) as active, cached(self._earlier_first_days(batch)) as firsts:
-            corrections = [
-                batch.select("day", F.lit(1).alias("message_count")),
-                active.select("day", F.lit(1).alias("active_emails")),
-                firsts.select(F.col("first_day").alias("day"), F.lit(1).alias("new_emails")),
-                firsts.dropna(subset=["was"]).select(F.col("was").alias("day"), F.lit(-1).alias("new_emails")),
-            ]
-            # The counts go first: a replay must find the other two tables as they were before the batch.
-            self.days.replace(self._corrected(corrections), label)
-            self._active_days.append(active, label)
-            self._first_days.upsert(firsts, retire=firsts.dropna(subset=["was"]), label=label)
-
-    def _newly_active(self, batch: DataFrame) -> DataFrame:
-        """The batch's pairs of email and day that are not counted yet, each with its first arrival."""
-        pair, one_day = ["email", "day"], timedelta(days=1)
-        counted = self._active_days.read_within(Span.of(batch, "arrival_ts").widened(one_day, one_day))
-        active = batch.groupBy(*pair).agg(F.min("arrival_ts").alias("arrival_ts"))
-        return active.join(sharing_keys(counted, batch, pair), pair, "left_anti")
-
-    def _earlier_first_days(self, batch: DataFrame) -> DataFrame:
-        """The emails whose ``first_day`` the batch sets or moves, with the day that it ``was``."""
-        known = sharing_keys(self._first_days.read(), batch, ["email"])
-        stored = known.select("email", F.col("first_day").alias("was"), F.lit(True).alias("seen"))
-        earliest = batch.groupBy("email").agg(F.min("day").alias("first_day")).join(stored, "email", "left")
-        return earliest.where(F.col("seen").isNull() | (F.col("first_day") < F.col("was")))
-
-    def _corrected(self, corrections: list[DataFrame]) -> DataFrame:
-        rows = union_all([self.days.read(), *corrections])
-        counts = ("message_count", "active_emails", "new_emails")
-        totals = rows.groupBy("day").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        level = F.col("level")
+        active = batch.where((level == _PER_EMAIL_AND_DAY) & F.col("fresh")).select("email", "day")
+        added = active.groupBy("email").agg(F.collect_set("day").alias("added"))
+        firsts = batch.where(level == _PER_EMAIL).join(added, "email").select(
+            F.array_min("days").alias("first_day"), F.array_min(F.array_except("days", "added")).alias("was")
+        )
+        moves = F.stack(F.lit(2), "first_day", F.lit(1), "was", F.lit(-1))
+        changes = [
+            batch.where(level == _PER_DAY).select("day", "message_count"),
+            active.select("day", F.lit(1).alias("active_emails")),
+            firsts.select(moves.alias("day", "new_emails")).dropna(),
+        ]
+        self.days.replace(self._corrected(changes), label)
+
+    def _corrected(self, changes: list[DataFrame]) -> DataFrame:
+        """The emails come as corrections, and the messages as running totals."""
+        rows = union_all([self.days.read(), *changes]).where(~F.col("day").eqNullSafe(_before_all_days()))
+        emails = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("active_emails", "new_emails"))
+        totals = rows.groupBy("day").agg(F.max("message_count").alias("message_count"), *emails)
         return totals.withColumn("returning_emails", F.col("active_emails") - F.col("new_emails"))
+
+
+def _before_all_days() -> Column:
+    return F.date_from_unix_date(F.lit(-(2**30)))

@@ -241,7 +241,7 @@ def test_current_profiles(spark, awkward_data, tmp_path, survive):
 
 def test_new_and_returning(spark, awkward_data, tmp_path, survive):
     history = read_table(spark, awkward_data.path, "profile_history")
-    job = survive(lambda: NewAndReturning(spark, tmp_path / "job", KEY, history), tables=3)
+    job = survive(lambda: NewAndReturning(spark, tmp_path / "job", KEY, history), tables=1)
     assert_same_rows(job.days.read(), expected.stream_new_vs_returning(awkward_data))
 
 
