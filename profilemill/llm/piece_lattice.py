@@ -25,7 +25,7 @@ from profilemill.llm.piece_model import START_STEP, PieceModel, split_words
 from profilemill.operators.skew import lookup_join
 from profilemill.session import Scratch, materialize
 
-_WORDS_PER_TASK = 25_000
+_WORDS_PER_TASK = 70_000
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -63,16 +63,15 @@ def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
     So an edge is dropped if the pair across one of its ends outranks both the edge's own merge at that end and every
     merge that could take the character outside.
     """
-    spark, table = words.sparkSession, model.table()
-    longest = pc.max(pc.utf8_length(table["piece"])).as_py()
+    spark = words.sparkSession
     # The size of both tables is fixed by the model's file.
-    pieces = F.broadcast(spark.createDataFrame(table).withColumn("id", F.format_string(" %d", "id")))
+    pieces = F.broadcast(spark.createDataFrame(model.table()).withColumn("id", F.format_string(" %d", "id")))
     pairs = spark.createDataFrame(model.pairs())
 
-    def with_pair(rows: DataFrame, first: Column, field: str, name: str) -> DataFrame:
-        """Add as ``name`` a field of the pair that begins with character ``first``, counted from 1."""
+    def with_pair(rows: DataFrame, first: Column, **fields: str) -> DataFrame:
+        """Add, under new names, fields of the pair that begins with character ``first``, counted from 1."""
         pair = F.when(first > 0, F.substring("word", first, 2))
-        ranks = F.broadcast(pairs.select("pair", F.col(field).alias(name)))
+        ranks = F.broadcast(pairs.select("pair", *(F.col(field).alias(name) for name, field in fields.items())))
         return rows.withColumn("pair", pair).join(ranks, "pair", "left").drop("pair")
 
     def survives(across: str, *rivals: str) -> Column:
@@ -80,14 +79,16 @@ def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
 
     start, end = F.col("start"), F.col("end")
     ends = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    ends = with_pair(with_pair(ends, end, "rank", "across_end"), end + 1, "opening", "after_end")
-    ends = with_pair(ends, end - 1, "closing", "before_end").where(survives("across_end", "before_end", "after_end"))
-    spans = ends.withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1, F.lit(1))))
+    ends = with_pair(with_pair(ends, end, across_end="rank"), end + 1, after_end="opening")
+    ends = with_pair(ends, end - 1, before_end="closing", longest="longest")
+    ends = ends.where(survives("across_end", "before_end", "after_end"))
+    earliest = F.greatest(end - F.coalesce("longest", F.lit(1)), F.lit(0))
+    spans = ends.withColumn("start", F.explode(F.sequence(earliest, end - 1, F.lit(1))))
     matches = spans.withColumn("piece", F.substring("word", start + 1, end - start)).join(pieces, "piece", "left")
     edges = matches.where(
         (F.col("id").isNotNull() | (end - start == 1)) & survives("across_end", "last_bound", "after_end")
     )
-    edges = with_pair(with_pair(edges, start, "rank", "across_start"), start - 1, "closing", "before_start")
+    edges = with_pair(with_pair(edges, start, across_start="rank"), start - 1, before_start="closing")
     edges = edges.where(survives("across_start", "first_bound", "before_start"))
     return edges.select(*words.columns, "start", "end", "id", "merges")
 
@@ -155,8 +156,11 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     # A piece can be part of a character, so pieces are joined in hex. Spark folds the split into one constant.
     surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
     pieces = F.transform("piece_ids", lambda number: F.get(surfaces, number))
-    spelled = F.unhex(F.array_join(pieces, "", model.surfaces[model.unknown_id].hex())).cast("string")
-    return encoded.withColumn("text", F.regexp_replace(F.make_valid_utf8(spelled), "^ ", ""))
+    spelled = F.unhex(F.array_join(pieces, "", model.surfaces[model.unknown_id].hex()))
+    # The leading space is cut from the bytes, which spares a walk over the characters.
+    first = F.when(F.substring("text", 1, 1) == F.lit(b" "), 2).otherwise(1)
+    text = F.make_valid_utf8(F.substr("text", first).cast("string"))
+    return encoded.withColumn("text", spelled).withColumn("text", text)
 
 
 def _path(merges: Column, ids: Column) -> Column:

@@ -91,16 +91,18 @@ class PieceModel:
 
         ``opening`` is the best rank of a merge that puts its first character before a symbol that starts with its
         second, and ``closing`` that of one that puts its second after a symbol that ends with its first.
+        ``longest`` is the length of the longest piece that ends with the pair.
         """
         opening, closing = {}, {}
+        longest = {piece[-2:]: len(piece) for piece in sorted(self.ranks, key=len)}
         for piece in sorted((piece for piece in self.ranks if len(piece) > 1), key=self.ranks.get):
             if len(piece) == 2 or piece[1:] in self.ranks:
                 opening.setdefault(piece[:2], self.ranks[piece])
             if len(piece) == 2 or piece[:-1] in self.ranks:
                 closing.setdefault(piece[-2:], self.ranks[piece])
-        pairs = list(opening | closing)
-        fields = {"rank": self.ranks, "opening": opening, "closing": closing}
-        columns = {name: pa.array(map(ranks.get, pairs), pa.int32()) for name, ranks in fields.items()}
+        pairs = [pair for pair in opening | longest if len(pair) == 2]
+        fields = {"rank": self.ranks, "opening": opening, "closing": closing, "longest": longest}
+        columns = {name: pa.array(map(values.get, pairs), pa.int32()) for name, values in fields.items()}
         return pa.table({"pair": pairs, **columns})
 
     def _merges(self, piece: str) -> list[tuple[int, int, int]] | None:
@@ -134,7 +136,7 @@ def _split_words(plain: Ragged, joinable: np.ndarray) -> tuple[pa.Array, np.ndar
     spaced = Ragged(data, offsets_of(plain.lengths + filled))
 
     cuts = np.ones(len(data), bool)
-    cuts[1:] = ~joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    cuts[1:] = ~joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     cuts[spaced.offsets[:-1][filled]] = True
     starts = np.flatnonzero(cuts)
     extra = (np.diff(starts, append=len(data)) - 1) // MAX_WORD_BYTES

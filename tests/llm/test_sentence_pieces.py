@@ -76,3 +76,4 @@ def test_decoding_splits_the_vocabulary_once_and_needs_no_python(spark, piece_mo
     decode_pieces(spark.range(3).select(F.array(F.col("id").cast("int")).alias("piece_ids")), piece_model).explain()
     plan = capsys.readouterr().out
     assert "split(" not in plan and "EvalPython" not in plan
+    assert plan.count("transform(") <= 1
