@@ -163,5 +163,19 @@ def cut_at(texts: Ragged, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return Ragged(texts.values, bounds).to_binary(), np.searchsorted(bounds, texts.offsets)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by the integer column ``key``, in batches that split no key."""
+    pending = None
+    for batch in batches:
+        batch = batch if pending is None else pa.concat_batches([pending, batch])
+        keys = batch[key].to_numpy()
+        last = np.searchsorted(keys, keys[-1])
+        pending = batch[last:]
+        if last:
+            yield batch[:last]
+    if pending is not None:
+        yield pending
+
+
 def record(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from profilemill.operators.graph import connected_components
 from profilemill.operators.skew import lookup_join
@@ -26,7 +27,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def batch_function(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
+def batch_function(spark: SparkSession, function: Callable, returns: DataType | str) -> Callable[..., Column]:
     """``function`` over Arrow arrays as a column expression, which Spark evaluates once per row."""
     limit_batches(spark)
     return F.arrow_udf(function, returns).asNondeterministic()

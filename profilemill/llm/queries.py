@@ -7,6 +7,7 @@ from profilemill.llm import (
     embedding_dedup,
     jaccard_join,
     language_id,
+    licence_scan,
     mixing,
     personal_data,
     piece_lattice,
@@ -15,6 +16,7 @@ from profilemill.llm import (
     toxicity,
 )
 from profilemill.llm.corpus import in_fold, read_corpus, tokenizer_file
+from profilemill.llm.licence_texts import FAMILY_PHRASES
 from profilemill.llm.piece_model import PieceModel
 from profilemill.session import materialize, work_folder
 
@@ -107,6 +109,22 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document names the MIT, Apache or GNU licences, and all licences that it names or quotes."""
+    base = F.filter("licence_mentions", lambda mention: mention["phrase"].isin(*FAMILY_PHRASES))
+    return licence_scan.scan_licences(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("licences", ",").alias("labels"),
+        F.col("licence_score").alias("score"),
+        "licence_spans",
+    )
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(
         F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
