@@ -2,6 +2,9 @@
 
 A window's anchor is the least hash among its shorter substrings (a minimizer). Neighbouring windows mostly share
 it, so a text falls into few stretches, each of which holds all its windows for one anchor.
+
+A stretch can be cut at every so many windows, counted from its minimizer. All bytes that the windows of a piece have in
+common then serve as a longer anchor, which is still the same for equal windows.
 """
 
 from typing import NamedTuple
@@ -25,17 +28,17 @@ class Stretches(NamedTuple):
     recurs: np.ndarray
 
 
-def stretches(texts: Ragged, length: int, anchor_length: int) -> Stretches:
+def stretches(texts: Ragged, length: int, anchor_length: int, cut_every: int | None = None) -> Stretches:
     parts, rows = [Stretches(*[np.zeros(0, np.int64)] * 4, np.zeros(0, bool))], 0
     for part in texts.slices(_SLICE_BYTES):
         if part.lengths.max() >= length:
-            found = _stretches(part, length, anchor_length)
+            found = _stretches(part, length, anchor_length, cut_every)
             parts.append(found._replace(row=found.row + rows))
         rows += part.size
     return Stretches(*map(np.concatenate, zip(*parts)))
 
 
-def _stretches(texts: Ragged, length: int, anchor_length: int) -> Stretches:
+def _stretches(texts: Ragged, length: int, anchor_length: int, cut_every: int | None) -> Stretches:
     hashes = _substring_hashes(texts.values, anchor_length)
     # With its position in the low bits, the leftmost of equal hashes is the least.
     least = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
@@ -43,6 +46,10 @@ def _stretches(texts: Ragged, length: int, anchor_length: int) -> Stretches:
     while covered < choices:
         step = min(covered, choices - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    if cut_every:
+        places = np.arange(len(least), dtype=np.uint64)
+        least = places + ((least & _POSITION) - places) % np.uint64(cut_every)
+        hashes = _substring_hashes(texts.values, length - cut_every + 1)
 
     long = np.flatnonzero(texts.lengths >= length)
     firsts, stops = texts.offsets[long], texts.offsets[long + 1] - length + 1

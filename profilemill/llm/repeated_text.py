@@ -5,10 +5,14 @@ only have to meet, so they are dealt to shards by their anchors (:mod:`profilemi
 anchors, since one that occurs once belongs to no repeat, folds equal stretches of text and shuffles the others. Each
 shard is then sorted by the difference-cover algorithm, and adjacent suffixes are compared byte by byte.
 
-An anchor with too much text for one shard, such as the end of a very common passage, is dealt again by longer anchors.
+An anchor may have too much text for one shard, as at the end of a very common passage. Its stretches are then cut into
+about four pieces with longer anchors and dealt again. The pieces within the passage fold into one and those beyond it
+scatter, so only the piece across its end can be crowded once more, and the work stays in proportion to the text.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,35 +20,58 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.llm.anchors import stretches
-from profilemill.llm.arrays import Ragged, offsets_of, ranges, record, run_starts
+from profilemill.llm.anchors import Stretches, stretches
+from profilemill.llm.arrays import Ragged, offsets_of, ranges, record, run_starts, whole_groups
 from profilemill.llm.corpus import batch_function, joined_back, limit_batches, with_fields
 from profilemill.llm.difference_cover import repeated_starts
 from profilemill.llm.shingles import word_spans
+from profilemill.operators.skew import lookup_join
 from profilemill.session import Scratch, materialize, shuffle_partitions
 
 _SHARD_BYTES = 1 << 16
-_RUNS = "key binary, start int, stop int"
+_PIECES_PER_CUT = 4
+_PLACES = "key binary, offset int, anchor long, copies long, data binary"
+_RUNS = "key binary, runs array<struct<start: int, stop: int>>"
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 200, crowded_bytes: int = 1 << 20) -> DataFrame:
+@dataclass(frozen=True)
+class _Dealing:
+    """How windows of ``length`` bytes get their anchors."""
+
+    length: int
+    cut_every: int | None = None
+
+    @property
+    def anchor_length(self) -> int:
+        return max(1, self.length // 3)
+
+    def stretches(self, texts: Ragged) -> Stretches:
+        return stretches(texts, self.length, self.anchor_length, self.cut_every)
+
+    def finer(self) -> "_Dealing | None":
+        """None for pieces of two windows: under one anchor they differ in two bytes at most, so there are few."""
+        windows = self.cut_every or 2 ** int(math.log2(self.length - self.anchor_length + 1))
+        return replace(self, cut_every=max(2, windows // _PIECES_PER_CUT)) if windows > 2 else None
+
+
+def remove_repeated_text(docs: DataFrame, length: int = 200, crowded_bytes: int = _SHARD_BYTES) -> DataFrame:
     """Add ``removed``, the maximal byte ranges (``start``, exclusive ``end``) to cut, and ``kept``, the other bytes.
 
     A byte of the UTF-8 ``text`` is removed if it lies in a string of ``length`` bytes that also starts at another
     place, in the same row or another. So no occurrence stays, and a repeated row is removed from both. Matches never
-    cross rows. A null text is empty. ``kept`` is binary, as a cut can fall inside a character. Columns of these names
-    are replaced. ``crowded_bytes`` is the most text that one anchor brings to a task, and changes no result.
+    cross rows, and a text of any length is searched whole. A null text is empty, and an empty table stays empty.
+    ``kept`` is binary, as a cut can fall inside a character. Columns of these names are replaced. ``crowded_bytes`` is
+    the text from which on an anchor is split, and changes no result.
     """
     if length < 1:
         raise ValueError("length must be positive")
     spark = docs.sparkSession
     limit_batches(spark)
-    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    anchor_lengths = sorted({max(1, length * sixths // 6) for sixths in (2, 5, 6)})
+    data, dealing = F.coalesce(F.col("text").cast("binary"), F.lit(b"")), _Dealing(length)
 
     with Scratch(spark) as scratch:
-        texts = docs.select(_digest(data).alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
-        runs = _repeated_windows(texts, length, anchor_lengths, crowded_bytes, scratch)
+        texts = docs.select(_digest(data).alias("key"), data.alias("data"))
+        runs = _repeated_windows(_shared_stretches(texts, dealing, scratch), dealing, crowded_bytes, scratch)
         covered = F.transform(
             "runs", lambda run: F.struct(run["start"].alias("start"), (run["stop"] + length - 1).alias("end"))
         )
@@ -58,25 +85,24 @@ def _digest(data: Column) -> Column:
     return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
 
 
-def _repeated_windows(
-    texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowded_bytes: int, scratch: Scratch
-) -> DataFrame:
-    """Per ``key``, the maximal ``runs`` of starts of repeated windows in ``data``, which has ``copies``."""
-    places = scratch.keep(_shared_stretches(texts, length, anchor_lengths[0], scratch))
+def _repeated_windows(places: DataFrame, dealing: _Dealing, crowded_bytes: int, scratch: Scratch) -> DataFrame:
+    """Per ``key`` of a text, the maximal ``runs`` of starts of repeated windows, given the places of its stretches."""
+    places = scratch.keep(places)
     distinct = scratch.keep(places.groupBy("anchor", "data").agg(F.sum("copies").alias("copies")))
-    loads = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("bytes"))
-    crowded = scratch.keep(loads.where((F.col("bytes") > crowded_bytes) & F.lit(len(anchor_lengths) > 1)))
     keyed = distinct.withColumn("key", _digest(F.col("data")))
+    loads = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("bytes"))
+    finer = dealing.finer()
 
-    if crowded.isEmpty():
-        runs = _sorted_in_shards(keyed, length)
+    if finer and not (crowded := scratch.keep(loads.where(F.col("bytes") > crowded_bytes))).isEmpty():
+        pieces = _pieces(lookup_join(keyed, crowded, ["anchor"], "left_semi"), finer)
+        calm = _sorted_in_shards(lookup_join(keyed, crowded, ["anchor"], "left_anti"), dealing.length)
+        runs = scratch.keep(calm).unionByName(scratch.keep(_repeated_windows(pieces, finer, crowded_bytes, scratch)))
     else:
-        finer = scratch.keep(keyed.join(crowded, "anchor", "left_semi").drop("anchor"))
-        dealt_again = _repeated_windows(finer, length, anchor_lengths[1:], crowded_bytes, scratch)
-        calm = _sorted_in_shards(keyed.join(crowded, "anchor", "left_anti"), length)
-        runs = calm.unionByName(dealt_again.select("key", F.inline("runs")))
+        runs = scratch.keep(_sorted_in_shards(keyed, dealing.length))
+
     origins = places.select(F.col("key").alias("owner"), "offset", _digest(F.col("data")).alias("key"))
-    placed = origins.join(scratch.keep(runs), "key").groupBy(F.col("owner").alias("key")).agg(
+    inherited = lookup_join(origins, runs, ["key"]).select(F.col("owner").alias("key"), "offset", F.inline("runs"))
+    placed = inherited.groupBy("key").agg(
         *(F.collect_list(F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
     )
     # Runs never overlap, so two that touch are joined by leaving out the place where one stops and the other starts.
@@ -84,85 +110,81 @@ def _repeated_windows(
     return placed.select("key", F.arrays_zip(starts, stops).alias("runs"))
 
 
-def _shared_stretches(texts: DataFrame, length: int, anchor_length: int, scratch: Scratch) -> DataFrame:
+def _shared_stretches(texts: DataFrame, dealing: _Dealing, scratch: Scratch) -> DataFrame:
     """The ``data`` and ``offset`` of every stretch whose ``anchor`` occurs more than once in all the texts."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = stretches(Ragged.of_bytes(batch["data"]), length, anchor_length)
+            found = dealing.stretches(Ragged.of_bytes(batch["data"]))
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(found.row),
                     "offset": found.start.astype(np.int32),
-                    "bytes": (found.windows + length - 1).astype(np.int32),
+                    "bytes": (found.windows + dealing.length - 1).astype(np.int32),
                     "anchor": found.anchor,
-                    "twice": found.recurs | (batch["copies"].to_numpy()[found.row] > 1),
+                    "twice": found.recurs,
                 }
             )
 
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
+            yield _places(batch, pc.list_parent_indices(batch["wanted"]).to_numpy(), *fields)
+
     anchors = scratch.keep(
         texts.mapInArrow(list_anchors, "key binary, offset int, bytes int, anchor long, twice boolean")
     )
     shared = scratch.keep(
         anchors.groupBy("anchor").agg(F.sum(1 + F.col("twice").cast("int")).alias("n")).where("n > 1")
     )
-    wanted = anchors.drop("twice").join(shared, "anchor", "left_semi")
+    wanted = lookup_join(anchors.drop("twice"), shared, ["anchor"], "left_semi")
     by_text = scratch.keep(
         wanted.groupBy("key").agg(F.collect_set(F.struct("offset", "bytes", "anchor")).alias("wanted"))
     )
-    folded = texts.groupBy("key").agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
-    return folded.join(by_text, "key").mapInArrow(
-        _extract, "key binary, offset int, anchor long, copies long, data binary"
-    )
+    folded = texts.groupBy("key").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
+    return folded.join(by_text, "key").mapInArrow(extract, _PLACES)
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, wanted = Ragged.of_bytes(batch["data"]), batch["wanted"].flatten()
-        rows = pc.list_parent_indices(batch["wanted"]).to_numpy()
-        starts = texts.offsets[rows] + wanted.field("offset").to_numpy()
-        data = memoryview(texts.values)
-        spans = zip(starts.tolist(), wanted.field("bytes").to_pylist())
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(rows),
-                "offset": wanted.field("offset"),
-                "anchor": wanted.field("anchor"),
-                "copies": batch["copies"].take(rows),
-                "data": pa.array([data[start : start + size].tobytes() for start, size in spans], pa.binary()),
-            }
-        )
+def _pieces(crowded: DataFrame, dealing: _Dealing) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = dealing.stretches(Ragged.of_bytes(batch["data"]))
+            yield _places(batch, found.row, found.start, found.windows + dealing.length - 1, found.anchor)
+
+    return crowded.mapInArrow(cut, _PLACES)
+
+
+def _places(
+    batch: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, anchors: np.ndarray
+) -> pa.RecordBatch:
+    texts = Ragged.of_bytes(batch["data"])
+    data, spans = memoryview(texts.values), zip((texts.offsets[rows] + offsets).tolist(), sizes.tolist())
+    return pa.record_batch(
+        {
+            "key": batch["key"].take(rows),
+            "offset": offsets.astype(np.int32),
+            "anchor": anchors,
+            "copies": batch["copies"].take(rows),
+            "data": pa.array([data[start : start + size].tobytes() for start, size in spans], pa.binary()),
+        }
+    )
 
 
 def _sorted_in_shards(distinct: DataFrame, length: int) -> DataFrame:
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_anchors(batches):
+        for batch in whole_groups(batches, "anchor"):
             yield from _runs(batch, length)
 
     dealt = distinct.repartition(shuffle_partitions(distinct.sparkSession), "anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(sort_shards, _RUNS)
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same sorted rows, in batches that split no anchor."""
-    pending = None
-    for batch in batches:
-        batch = batch if pending is None else pa.concat_batches([pending, batch])
-        anchors = batch["anchor"].to_numpy()
-        last = np.searchsorted(anchors, anchors[-1])
-        pending = batch[last:]
-        if last:
-            yield batch[:last]
-    if pending is not None:
-        yield pending
-
-
 def _runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """Every window of a stretch with copies is repeated. Such a stretch is sorted only if others need it as witness."""
     alone = batch["copies"].to_numpy() == 1
     copied = batch.filter(~alone)
     windows = pc.binary_length(copied["data"]).to_numpy() - length + 1
-    yield _run_rows(copied["key"], np.zeros(len(copied)), windows)
+    yield _run_rows(copied["key"], Ragged(np.zeros(len(copied)), np.arange(len(copied) + 1)), windows)
 
     firsts = np.flatnonzero(run_starts(batch["anchor"].to_numpy()))
     needed = np.repeat(np.logical_or.reduceat(alone, firsts), np.diff(firsts, append=len(batch)))
@@ -178,13 +200,13 @@ def _runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
         start += len(shard.values)
 
     starts, lengths = word_spans(texts, np.concatenate(marks) & np.repeat(alone, texts.lengths))
-    rows = starts.row_numbers()
-    inner = starts.values - texts.offsets[rows]
-    yield _run_rows(batch["key"].take(rows), inner, inner + lengths)
+    inner = starts.values - texts.offsets[starts.row_numbers()]
+    yield _run_rows(batch["key"], Ragged(inner, starts.offsets), lengths).filter(starts.lengths > 0)
 
 
-def _run_rows(keys: pa.Array, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"key": keys, "start": starts.astype(np.int32), "stop": stops.astype(np.int32)})
+def _run_rows(keys: pa.Array, starts: Ragged, lengths: np.ndarray) -> pa.RecordBatch:
+    runs = record(start=starts.values.astype(np.int32), stop=(starts.values + lengths).astype(np.int32))
+    return pa.record_batch({"key": keys, "runs": Ragged(runs, starts.offsets).to_lists()})
 
 
 def _cut(data: pa.Array, covered: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from profilemill.llm import queries
+from profilemill.llm import queries, repeated_text
 from profilemill.llm.difference_cover import suffix_array
 from profilemill.llm.repeated_text import remove_repeated_text
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
@@ -34,7 +34,7 @@ def test_suffixes_are_sorted(symbols, scale):
     assert suffix_array(np.array(symbols, np.int64) * scale).tolist() == expected
 
 
-@pytest.mark.parametrize(("length", "crowded_bytes"), [(200, 1 << 20), (200, 1500), (12, 1 << 20)])
+@pytest.mark.parametrize(("length", "crowded_bytes"), [(200, 1 << 20), (200, 1500), (200, 0), (12, 1 << 20), (12, 30)])
 def test_removal_equals_counting_every_string(spark, length, crowded_bytes):
     rng = random.Random(length)
     passage, own = prose(rng, 90, "abcdé"), prose(rng, 60)
@@ -51,6 +51,23 @@ def test_removal_equals_counting_every_string(spark, length, crowded_bytes):
     assert [(list(map(tuple, row.removed)), bytes(row.kept)) for row in found] == list(brute_force(texts, length))
 
 
+def test_a_passage_in_every_document_costs_a_few_rows_per_document(spark, monkeypatch):
+    rng, joined, lookup_join = random.Random(1), [], repeated_text.lookup_join
+
+    def counted(rows, lookup, key, *how):
+        if key == ["key"]:
+            assert lookup.count() == lookup.select("key").distinct().count()
+            joined.append(rows.count())
+        return lookup_join(rows, lookup, key, *how)
+
+    monkeypatch.setattr(repeated_text, "lookup_join", counted)
+    passage = prose(rng, 80)
+    texts = [prose(rng, 40) + passage + prose(rng, 40) for _ in range(2000)]
+    found = remove_repeated_text(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [(list(map(tuple, row.removed)), bytes(row.kept)) for row in found] == list(brute_force(texts, 200))
+    assert len(joined) > 1 and max(joined) < 15 * len(texts)
+
+
 def test_the_sample_corpus(spark, corpus_dir):
     rows = stored_rows(corpus_dir)
     expected = {
