@@ -16,7 +16,7 @@ _NOISE = 16 * _EPSILON
 
 
 def eigenpairs(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positive eigenvalues from the largest, and unit eigenvectors as columns, each with its largest entry positive."""
+    """The positive eigenvalues from the largest, and as columns unit eigenvectors whose largest entry is positive."""
     columns = orthogonalize(pivoted_cholesky(scatter))
     values = np.square(columns).sum(axis=0)
     order = np.argsort(-values, kind="stable")

@@ -160,7 +160,7 @@ class LicenceIndex:
         return sorted(np.column_stack([places, lengths]).tolist())
 
     def _spans(self, matches: Iterator[list[int]], n_words: int) -> list[dict]:
-        """Of one text's chains that overlap, the one that covers most words stays, then that of the shorter template."""
+        """Of chains that overlap in a text, the one with the most words stays, then that of the shorter template."""
         chains = []
         for template, own in groupby(matches, lambda found: found[1]):
             for chain in chain_matches([Match(*found[2:]) for found in own], self._max_gap):
@@ -220,7 +220,7 @@ def scan_licences(docs: DataFrame, index: LicenceIndex | None = None, min_covera
 
     - ``n_words``: a word is a run of ASCII letters, digits and any characters beyond ASCII; A to Z are lower-cased.
     - ``licence_mentions``: ``label``, ``phrase``, ``start`` and exclusive ``end`` of every occurrence of a phrase.
-    - ``licence_spans``: ``label``, ``start`` and ``end`` of every chain of matches, with the ranges of the template that
+    - ``licence_spans``: ``label``, ``start`` and ``end`` of each chain of matches, with the ranges of the template that
       it has ``covered`` and their share of it as ``coverage``. Of templates that fit alike, the first by label wins.
     - ``licences``: the sorted labels of the mentions, and of the spans with at least ``min_coverage``.
     - ``licence_score``: 1 if there is a mention, or else the best coverage, or 0.

@@ -1,7 +1,7 @@
 """Spelling variants: rare words that are one edit away from a far more common one.
 
 One inserted, deleted or replaced letter moves a word's vector of letter counts by a squared distance of at most two.
-Gram matrices of blocks of such vectors give those distances, and only the pairs within two are compared letter by letter.
+Gram matrices of blocks of such vectors give those distances, and only pairs within two are compared letter by letter.
 
 A block holds words of two adjacent lengths. All such words in one block would make the work grow with the square of the
 vocabulary, so a block also has a range in which the edit must lie, and takes only words that agree outside that range.
@@ -60,9 +60,9 @@ def group_variants(words: DataFrame, dominance: int = 10, block_words: int = 204
     of a word. Its ``form`` is the commonest of them, and of tied ones the first in code-point order, if that has
     ``dominance`` times its count; else ``form`` and ``form_n`` are null. Forms lead on to the ``root``, which has none.
 
-    Words of any length are compared whole. The counts of a repeated word add up. Rows without a word or a positive count
-    are left out, other columns are ignored, and an empty table stays empty. ``block_words`` is the size from which on a
-    block is split, and changes no result.
+    Words of any length are compared whole. The counts of a repeated word add up. Rows without a word or a positive
+    count are left out, other columns are ignored, and an empty table stays empty. ``block_words`` is the size from
+    which on a block is split, and changes no result.
     """
     if dominance <= 1:
         raise ValueError("dominance must be above 1, or forms could lead in a circle")
@@ -75,7 +75,8 @@ def group_variants(words: DataFrame, dominance: int = 10, block_words: int = 204
         blocks = _blocks(counted, block_words, scratch).repartition(shuffle_partitions(words.sparkSession), "block")
         found = blocks.sortWithinPartitions("block", F.desc("n"), "word").mapInArrow(_neighbours, _NEIGHBOURS)
 
-        dominant = F.when(F.col("best_n") >= dominance * F.col("n"), F.struct((-F.col("best_n")).alias("rarity"), "best"))
+        neighbour = F.struct((-F.col("best_n")).alias("rarity"), "best")
+        dominant = F.when(F.col("best_n") >= dominance * F.col("n"), neighbour)
         summed = union_all([counted, found]).groupBy("word", "n").agg(
             F.coalesce(F.sum("n_near"), F.lit(0)).alias("n_near"), F.min(dominant).alias("form")
         )
@@ -128,12 +129,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.minimum.at(best, near.ravel(), near[:, ::-1].ravel())
         own, other = batch.filter(counts > 0), batch.take(best[counts > 0])
         yield pa.record_batch(
-            {"word": own["word"], "n": own["n"], "n_near": counts[counts > 0], "best_n": other["n"], "best": other["word"]}
+            [own["word"], own["n"], counts[counts > 0], other["n"], other["word"]],
+            ["word", "n", "n_near", "best_n", "best"],
         )
 
 
 def close_pairs(words: Ragged, blocks: np.ndarray) -> Iterator[np.ndarray]:
-    """The pairs of rows, within each of the sorted ``blocks``, whose letter counts have a squared distance up to two."""
+    """The pairs of rows in each of the sorted ``blocks`` whose letter counts have a squared distance up to two."""
     columns = pc.dictionary_encode(pa.array(words.values)).indices.to_numpy() % _COUNT_COLUMNS
     width = columns.max() + 1
     counts = np.bincount(words.row_numbers() * width + columns, minlength=words.size * width).reshape(-1, width)
@@ -178,7 +180,7 @@ def _verified(words: Ragged, scopes: np.ndarray, pairs: np.ndarray) -> np.ndarra
 
 
 def _roots(variants: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``root`` of each ``form`` that has a form itself. Every step doubles the length of the chains it has followed."""
+    """The ``root`` of each ``form`` that has a form itself. Every step doubles how far the chains are followed."""
     onward = variants.select(F.col("word").alias("form"), F.col("form").alias("root"))
     roots = scratch.keep(onward.join(variants.select("form").distinct(), "form", "left_semi"))
     while True:

@@ -56,7 +56,7 @@ class Moments:
 
 @dataclass(frozen=True)
 class Whitening:
-    """The ``moments`` of the fitted vectors, their unit ``components`` as columns, and the ``variances`` along those."""
+    """The fitted vectors' ``moments``, their unit ``components`` as columns, and the ``variances`` along those."""
 
     moments: Moments
     variances: np.ndarray

@@ -35,7 +35,8 @@ def brute_force(counts):
         return root(forms[word]) if word in forms else word
 
     return sorted(
-        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
     )
 
 
@@ -73,7 +74,7 @@ def test_gram_matrices_keep_just_the_pairs_within_two():
 
 
 def test_words_with_one_long_stem_are_spread_over_small_blocks(spark):
-    stemmed = spark.range(10_000, 20_000).select(F.concat(F.lit("international"), "id").alias("word"), F.lit(1).alias("n"))
+    stemmed = spark.range(10_000, 20_000).selectExpr("concat('international', id) AS word", "1 AS n")
     with Scratch(spark) as scratch:
         sizes = spelling_variants._blocks(stemmed, 500, scratch).groupBy("block").count()
         largest, rows = sizes.agg(F.max("count"), F.sum("count")).first()
@@ -89,7 +90,8 @@ def test_runs_of_odd_texts(spark):
 def test_the_sample_corpus(spark, corpus_dir):
     counts = Counter(run for row in stored_rows(corpus_dir) for run in runs_of(row["text"]))
     found = group_variants(count_words(letter_runs(read_corpus(spark, corpus_dir), 7))).collect()
-    assert sorted(map(tuple, found)) == brute_force({word: n for word, n in counts.items() if len(word) >= 7 and n >= 2})
+    kept = {word: n for word, n in counts.items() if len(word) >= 7 and n >= 2}
+    assert sorted(map(tuple, found)) == brute_force(kept)
     assert any(row.form for row in found)
 
 
