@@ -8,9 +8,12 @@ segmentation whose merges, sorted from the best, come first in dictionary order.
 array of merges, extending a path is a union, and the best path has just the ids that the sentencepiece library gives.
 
 The fold is interpreted and the joins are generated code, so joins first drop the edges that cannot be on that path.
+
+A long word, such as a ruled line or a strand of DNA, is matched in segments and folded across them. From one segment to
+the next the fold carries the best paths to its last few characters, less all that those have in common.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +29,58 @@ from profilemill.operators.skew import lookup_join
 from profilemill.session import Scratch, materialize
 
 _WORDS_PER_TASK = 70_000
+_SEGMENT_CHARS = 64
+_PATHS = "array<struct<merges: array<long>, ids: string>>"
+# Within a segment an edge is one number: its end, its start, and one more than its id, or else 0.
+_PLACE_BITS, _ID_BITS = 12, 24
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of each distinct ``word``. Rows that are partitioned by word are not shuffled."""
+    """Add the ``ids`` of each distinct ``word``. Rows that are partitioned by word are not shuffled.
+
+    The work grows with the square of a word's length. :func:`segment_long_words` gives the same ids in linear time.
+    """
     shift = (F.col("start") * START_STEP).cast("long").alias("shift")
     placed = F.struct("end", "start", shift, "id", "merges")
     lattices = lattice_edges(words, model).groupBy(*words.columns).agg(F.collect_list(placed).alias("edges"))
-
+    paths = F.aggregate(F.sort_array("edges"), _no_path(), _viterbi_step(F.col("word"), model))
+    return lattices.select(*words.columns, _id_array(F.element_at(paths, -1)["ids"]).alias("ids"))
+
+
+def segment_long_words(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``ids`` of each distinct ``word``, however long."""
+    # The edges that end in a segment, and the tests on them, reach this far back and two characters ahead.
+    context = max(map(len, model.ids)) + 2
+    size = max(_SEGMENT_CHARS, context)
+    keyed = words.withColumn("digest", F.unhex(F.sha2("word", 256)))
+
+    def surrounded(part: Column, number: Column) -> Column:
+        before = F.right(F.get("parts", number - 1), F.lit(context))
+        after = F.left(F.get("parts", number + 1), F.lit(2))
+        first = F.when(number > 0, context).otherwise(0)
+        return F.struct(number * size - first, first, first + F.length(part), F.concat_ws("", before, part, after))
+
+    parts = keyed.select("digest", F.regexp_extract_all("word", F.lit(f"(?s).{{1,{size}}}"), 0).alias("parts"))
+    placed = F.inline(F.transform("parts", surrounded)).alias("origin", "first", "last", "word")
+    segments = parts.select("digest", placed)
+    own = lattice_edges(segments, model).where((F.col("end") > F.col("first")) & (F.col("end") <= F.col("last")))
+    place = F.shiftleft(F.col("end").cast("long"), _PLACE_BITS) + F.col("start")
+    packed = F.shiftleft(place, _ID_BITS) + F.coalesce(F.col("id").cast("int") + 1, F.lit(0))
+    lattices = own.groupBy(*segments.columns).agg(F.sort_array(F.collect_list(packed)).alias("edges"))
+    in_order = F.sort_array(F.collect_list(F.struct("origin", "last", "word", "edges")))
+    folded = lattices.groupBy("digest").agg(in_order.alias("segments"))
+    ids = _fold_segments(F.col("segments"), context, model)
+    return keyed.join(folded.select("digest", ids.alias("ids")), "digest").drop("digest")
+
+
+def _viterbi_step(word: Column, model: PieceModel) -> Callable[[Column, Column], Column]:
     def extend(paths: Column, edge: Column) -> Column:
         """``paths[i]`` is the best path over ``i`` characters so far. Where none leads, it or its fields are null.
 
         It is much cheaper to append to a string than to an array, so a path's ids are a string.
         """
         before, end = F.get(paths, edge["start"]), edge["end"]
-        spelled = F.regexp_extract_all(F.hex(F.substring("word", end, 1)), F.lit(".."), 0)
+        spelled = F.regexp_extract_all(F.hex(F.substring(word, end, 1)), F.lit(".."), 0)
         as_bytes = F.transform(
             spelled, lambda digits: F.format_string(" %d", F.conv(digits, 16, 10).cast("int") + model.first_byte_id)
         )
@@ -51,9 +91,56 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         path = _path(merges, F.concat(before["ids"], F.coalesce(edge["id"], F.array_join(as_bytes, ""))))
         return F.array_insert(F.slice(paths, 1, end), end + 1, F.greatest(F.get(paths, end), path))
 
-    nothing = F.array(_path(F.array(), F.lit(""))).cast("array<struct<merges: array<long>, ids: string>>")
-    ids = F.element_at(F.aggregate(F.sort_array("edges"), nothing, extend), -1)["ids"]
-    return lattices.select(*words.columns, F.split(F.ltrim(ids), " ").cast("array<int>").alias("ids"))
+    return extend
+
+
+def _fold_segments(segments: Column, context: int, model: PieceModel) -> Column:
+    """The state is the ``settled`` ids, with which every path that may yet win begins, and the ``paths`` after them."""
+    pieces = model.table()
+    merges_of = dict(zip(pieces["id"].to_pylist(), pieces["merges"].to_pylist()))
+    # Spark folds the split into one constant.
+    merges = F.split(F.lit(",".join(" ".join(map(str, merges_of.get(n, ()))) for n in range(len(model.surfaces)))), ",")
+
+    def advance(state: Column, segment: Column) -> Column:
+        def unpacked(edge: Column) -> Column:
+            start = F.shiftright(edge, _ID_BITS).bitwiseAND(2**_PLACE_BITS - 1)
+            number = F.nullif(edge.bitwiseAND(2**_ID_BITS - 1), F.lit(0)).cast("int") - 1
+            return F.struct(
+                F.shiftright(edge, _ID_BITS + _PLACE_BITS).cast("int").alias("end"),
+                start.cast("int").alias("start"),
+                ((segment["origin"] + start) * START_STEP).alias("shift"),
+                F.concat(F.lit(" "), number.cast("string")).alias("id"),
+                F.array_remove(F.split(F.get(merges, number), " "), "").cast("array<long>").alias("merges"),
+            )
+
+        def last_few(paths: Column) -> Column:
+            return F.transform(F.sequence(segment["last"] - context, segment["last"]), lambda end: F.get(paths, end))
+
+        edges, extend = F.transform(segment["edges"], unpacked), _viterbi_step(segment["word"], model)
+        return F.aggregate(F.array(F.aggregate(edges, state["paths"], extend, last_few)), state, _settled)
+
+    start = F.struct(F.lit("").alias("settled"), _no_path().alias("paths"))
+    ids = F.aggregate(segments, start, advance, lambda end: F.concat(end["settled"], end["paths"][context]["ids"]))
+    return _id_array(ids)
+
+
+def _settled(state: Column, paths: Column) -> Column:
+    """Two paths compare by the merges in which they differ, so those that all of them share can be forgotten."""
+    reached = F.filter(paths, lambda path: path["ids"].isNotNull())
+    shared = F.aggregate(reached["merges"], F.get(reached["merges"], 0), lambda a, b: F.array_intersect(a, b))
+    least, greatest = (F.split(extreme(reached["ids"]), "") for extreme in (F.array_min, F.array_max))
+    agreeing = F.array_append(F.zip_with(least, greatest, lambda a, b: a.eqNullSafe(b)), False)
+
+    def without(before: Column, common: Column) -> Column:
+        rests = F.transform(
+            paths,
+            lambda path: _path(F.array_except(path["merges"], common["merges"]), F.substr(path["ids"], common["rest"])),
+        )
+        settled = F.concat(before["settled"], F.substring(F.array_min(paths["ids"]), 1, common["rest"] - 1))
+        return F.struct(settled.alias("settled"), rests.alias("paths"))
+
+    common = F.struct(shared.alias("merges"), F.array_position(agreeing, False).cast("int").alias("rest"))
+    return F.aggregate(F.array(common), state, without)
 
 
 def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -96,10 +183,10 @@ def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
 def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_words: int = 500_000) -> DataFrame:
     """``docs`` with each whole ``text`` replaced by its ``piece_ids``; null for a null text, none for an empty one.
 
-    Each distinct word goes through the lattice once. The commonest words, at most ``broadcast_words``, are sent to
-    all tasks, and each document gets its other words by a join. Repeated rows are encoded alike, ``doc_id`` only
-    spreads the work, and a column ``piece_ids`` is replaced. Invalid UTF-8 reads as U+FFFD. The ids can differ
-    from the library's only where :func:`split_words` must cut an overlong run; they still decode to the text.
+    Each distinct word goes through the lattice once. The commonest short words, at most ``broadcast_words``, are sent
+    to all tasks, and each document gets its other words by a join. Repeated rows are encoded alike, ``doc_id`` only
+    spreads the work, and a column ``piece_ids`` is replaced. Invalid UTF-8 reads as U+FFFD. Texts and words of any
+    length get the library's ids, in which the leftmost of tied merges wins. An empty table stays empty.
     """
     spark = docs.sparkSession
     limit_batches(spark)
@@ -128,9 +215,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_words: int = 500
         partial = docs.select(text.alias("text")).mapInArrow(count_words, "values string, counts long")
         counts = scratch.keep(partial.groupBy(F.col("values").alias("word")).agg(F.sum("counts").alias("n")))
         tasks = max(spark.sparkContext.defaultParallelism, counts.count() // _WORDS_PER_TASK)
-        lexicon = scratch.keep(segment_words(counts.repartition(tasks, "word"), model))
+        is_short = F.length("word") <= _SEGMENT_CHARS
+        lexicon = scratch.keep(segment_words(counts.where(is_short).repartition(tasks, "word"), model))
+        if not (long := counts.where(~is_short)).isEmpty():
+            lexicon = lexicon.unionByName(scratch.keep(segment_long_words(long.repartition(tasks, "word"), model)))
 
-        is_common = _among_commonest(counts, broadcast_words)
+        is_common = _among_commonest(counts, broadcast_words) & is_short
         common = lexicon.where(is_common).select("word", "ids").toArrow()
         common_words = common["word"].combine_chunks()
         common_ids = Ragged.of_lists(common["ids"].combine_chunks())
@@ -151,7 +241,8 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     This undoes :func:`encode_pieces`, except that SentencePiece reads its own space mark, U+2581, as a space. Null
     ids give a null text. Control ids spell nothing, an id that is null or outside the vocabulary spells the
-    unknown piece, and bytes that are not UTF-8 become U+FFFD.
+    unknown piece, and bytes that are not UTF-8 become U+FFFD. A column ``text`` is replaced. Each row is decoded by
+    itself, however long, so repeated rows stay and an empty table stays empty.
     """
     # A piece can be part of a character, so pieces are joined in hex. Spark folds the split into one constant.
     surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
@@ -167,6 +258,14 @@ def _path(merges: Column, ids: Column) -> Column:
     return F.struct(merges.alias("merges"), ids.alias("ids"))
 
 
+def _no_path() -> Column:
+    return F.array(_path(F.array(), F.lit(""))).cast(_PATHS)
+
+
+def _id_array(ids: Column) -> Column:
+    return F.split(F.ltrim(ids), " ").cast("array<int>")
+
+
 def _among_commonest(counts: DataFrame, limit: int) -> Column:
     """A test of the count ``n`` that at most ``limit`` words pass. It is read off a few hundred bands of counts."""
     band = F.floor(4 * F.log2("n"))

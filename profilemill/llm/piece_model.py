@@ -8,14 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from profilemill.llm.arrays import Ragged, cut_at, offsets_of, ranges
+from profilemill.llm.arrays import Ragged, cut_at, offsets_of
 
 SPACE_MARK = "▁"
-MAX_WORD_BYTES = 256
 
 # A merge is one number: its rank, then its start in the word, then its length. It is negated, so more is better.
 START_STEP = 1 << 10
-_RANK_STEP = START_STEP << 10
+_RANK_STEP = START_STEP << 31
 _NO_RANK = 2**31 - 1
 
 
@@ -122,8 +121,7 @@ class PieceModel:
 def split_words(texts: pa.Array, joinable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the number of words before each text and in all.
 
-    A word ends where no piece holds the bytes on both sides, so words can be encoded one by one. A run of more
-    than ``MAX_WORD_BYTES`` without such a place is cut into words of about that length.
+    A word ends where no piece holds the bytes on both sides, so words can be encoded one by one.
     """
     plain = Ragged.of_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
     words, bounds = zip(*(_split_words(part, joinable) for part in plain.slices()))
@@ -138,11 +136,4 @@ def _split_words(plain: Ragged, joinable: np.ndarray) -> tuple[pa.Array, np.ndar
     cuts = np.ones(len(data), bool)
     cuts[1:] = ~joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     cuts[spaced.offsets[:-1][filled]] = True
-    starts = np.flatnonzero(cuts)
-    extra = (np.diff(starts, append=len(data)) - 1) // MAX_WORD_BYTES
-    long = np.flatnonzero(extra)
-    forced = np.repeat(starts[long], extra[long]) + MAX_WORD_BYTES * ranges(1, extra[long])
-    for _ in range(3):
-        forced -= data[forced] >> 6 == 0b10
-    cuts[forced] = True
     return cut_at(spaced, cuts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from profilemill.llm import queries
 from profilemill.llm.corpus import tokenizer_file
-from profilemill.llm.piece_lattice import decode_pieces, encode_pieces, lattice_edges
+from profilemill.llm.piece_lattice import decode_pieces, encode_pieces, lattice_edges, segment_long_words
 from tests.llm.support import ODD_TEXTS, documents, stored_rows
 
 
@@ -20,7 +20,7 @@ def library():
 def test_ids_are_those_of_the_library(spark, piece_model, library, broadcast_words):
     rng = random.Random(broadcast_words)
     pieces = list(piece_model.ids)
-    texts = [text for text in ODD_TEXTS if text != "a" * 3000] + ["<s> <0x41> a▁b", "퟿\U0010ffff"]
+    texts = [*ODD_TEXTS, "<s> <0x41> a▁b", "퟿\U0010ffff"]
     texts += ["x" + " " * count + "y" + "=" * count + "o" * count for count in range(70)]
     texts += ["".join(rng.choices(pieces, k=30)) for _ in range(200)]
     texts += ["".join(rng.choices("er \n.", [4, 4, 2, 1, 1], k=80)) for _ in range(100)]
@@ -49,6 +49,23 @@ def test_the_lattice_drops_most_edges_but_none_of_the_best_path(spark, piece_mod
     assert len(kept) < matches / 2
 
 
+def test_long_runs_get_the_ids_of_the_library(spark, piece_model, library):
+    rng = random.Random(5)
+    texts = ["-" * 300, "".join(rng.choices("ACGT", k=1000)), "=" * 20_000, " " * 1500, "é" * 777, "ab" * 900]
+    texts += [mark * length for mark in "-= *" for length in (63, 64, 65, 66, 127, 128, 129, 145)]
+    texts += ["".join(rng.choices(letters, k=rng.randint(60, 400))) for letters in ("er", "aeint", "-=", "он") * 10]
+    found = encode_pieces(documents(spark, enumerate(texts)), piece_model).orderBy("doc_id").collect()
+    assert [row.piece_ids for row in found] == library.encode(texts)
+
+
+def test_the_fold_across_segments_takes_any_text_as_one_word(spark, piece_model, library):
+    rng, pieces = random.Random(6), [*piece_model.ids, *["\U0001f9e9", "\n", "\x00"] * 2000]
+    texts = ["x", *("".join(rng.choices(pieces, k=rng.randint(1, 90))) for _ in range(60))]
+    words = spark.createDataFrame([(f" {text}",) for text in texts], "word string")
+    found = dict(segment_long_words(words, piece_model).collect())
+    assert [found[f" {text}"] for text in texts] == library.encode(texts)
+
+
 def test_decoding_undoes_encoding_even_for_overlong_words(spark, piece_model):
     texts = [*ODD_TEXTS, " " * 5000, "é" * 777, "=" * 20_000]
     decoded = decode_pieces(encode_pieces(documents(spark, enumerate(texts)), piece_model), piece_model)
