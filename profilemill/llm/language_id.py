@@ -3,25 +3,31 @@
 Each language has a tree of byte contexts with the counts of the bytes that followed them. A text's code
 length under a language is what an arithmetic coder would spend on it with those counts frozen, and the
 language with the shortest code wins. Escapes follow method C with exclusion (Moffat, 1990).
+
+The counts stay in a table, all of them. They reach the tasks in pages of a bounded size. Every context that a byte is
+coded in ends with the byte before it, so a page holds whole branches by that byte, and the pages' code lengths add up.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.llm.arrays import Ragged, find, record, run_starts
-from profilemill.llm.corpus import BATCH_BYTES, batch_function, limit_batches, with_fields
-from profilemill.session import cached
+from profilemill.llm.corpus import BATCH_BYTES, batch_function, joined_back, limit_batches, unused_name, with_fields
+from profilemill.session import materialize
 
 UNDETERMINED = "und"
 
 _BYTE = np.uint64(8)
 _SLICE_BYTES = 1 << 21
+# Code lengths that differ by less than this share are tied, whichever way the pages have split their sums.
+_ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -37,13 +43,16 @@ class _Level:
 
 
 class ContextTree:
-    """The frozen statistics of one language."""
+    """One language's frozen statistics: its ``byte_counts``, and the contexts that end with a byte in ``branches``."""
 
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, order: int):
+    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, order: int, byte_counts: np.ndarray, branches: range):
+        self.branches = branches
         self.levels: list[_Level] = []
+        shorter, summed = np.flatnonzero(byte_counts).astype(np.uint64), byte_counts[byte_counts > 0]
         for length in range(order + 1):
-            shorter, places = np.unique(_last_bytes(ngrams, length + 1), return_inverse=True)
-            summed = np.bincount(places, counts)
+            if length:
+                shorter, places = np.unique(_last_bytes(ngrams, length + 1), return_inverse=True)
+                summed = np.bincount(places, counts)
             firsts = np.flatnonzero(run_starts(shorter >> _BYTE))
             # After an escape from a context its followers are ruled out, which frees their counts one level down.
             freed = np.zeros(len(shorter))
@@ -62,9 +71,10 @@ class ContextTree:
             )
 
     def code_lengths(self, ngrams: np.ndarray) -> np.ndarray:
-        """The bits that the last byte of each n-gram costs after the bytes before it."""
+        """The bits that the last byte of each n-gram costs after the bytes before it; 0 outside the branches."""
         chance, excluded = np.ones(len(ngrams)), np.zeros(len(ngrams))
-        pending = np.arange(len(ngrams))
+        branch = _last_bytes(ngrams >> _BYTE, 1)
+        pending = np.flatnonzero((branch >= self.branches.start) & (branch < self.branches.stop))
         for length, level in reversed(list(enumerate(self.levels))):
             wanted = _last_bytes(ngrams[pending], length + 1)
             context, known = find(level.contexts, wanted >> _BYTE)
@@ -79,26 +89,51 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class ModelPage:
     order: int
+    languages: list[str]
     trees: dict[str, ContextTree]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each lower-cased text (rows) under each language (columns)."""
-        parts = []
+        """This page's part of the bits of each lower-cased text (rows) under each language (columns)."""
+        bits, done = np.zeros((len(texts), len(self.languages))), 0
         for part in _lowered(texts).slices(_SLICE_BYTES):
             encoded = pc.dictionary_encode(pa.array(_ngrams(part, self.order)))
             distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            parts.append(np.stack([part.sums(tree.code_lengths(distinct)[places]) for tree in self.trees.values()], 1))
-        return np.concatenate(parts)
+            for lang, tree in self.trees.items():
+                own = part.sums(tree.code_lengths(distinct)[places])
+                bits[done : done + part.size, self.languages.index(lang)] = own
+            done += part.size
+        return bits
 
 
-def train_language_model(docs: DataFrame, order: int = 3, max_ngrams: int = 1_000_000) -> LanguageModel:
+@dataclass(frozen=True)
+class LanguageModel:
+    """``counts`` has ``n`` for each ``lang`` and ``ngram``. Each of the ``pages`` names its branches by language."""
+
+    order: int
+    counts: DataFrame
+    byte_counts: dict[str, np.ndarray]
+    pages: list[dict[str, range]]
+
+    def page(self, number: int) -> ModelPage:
+        wanted, trees = F.lit(False), {}
+        for lang, branches in self.pages[number].items():
+            wanted |= (F.col("lang") == lang) & _branch().between(branches.start, branches.stop - 1)
+        table = self.counts.where(wanted).toArrow()
+        for lang, branches in self.pages[number].items():
+            own = table.filter(pc.equal(table["lang"], lang))
+            ngrams = own["ngram"].to_numpy().view(np.uint64)
+            trees[lang] = ContextTree(ngrams, own["n"].to_numpy(), self.order, self.byte_counts[lang], branches)
+        return ModelPage(self.order, list(self.byte_counts), trees)
+
+
+def train_language_model(docs: DataFrame, order: int = 3, page_ngrams: int = 1_000_000) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every whole, lower-cased ``text``, by ``lang``.
 
-    Rows with a null language or a null or empty text teach nothing, and a repeated row counts again. All
-    other rows are counted. The model then keeps the ``max_ngrams`` n-grams that are most frequent within
-    their language, which bounds what is sent to the executors.
+    Rows with a null language or a null or empty text teach nothing, so an empty table gives a model without languages.
+    A repeated row counts again. No count is dropped: ``page_ngrams`` is how many n-grams are sent to the executors at a
+    time, unless a single branch has more, and changes no result.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -116,53 +151,103 @@ def train_language_model(docs: DataFrame, order: int = 3, max_ngrams: int = 1_00
 
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", F.make_valid_utf8("text").alias("text"))
     partial = labelled.mapInArrow(count_ngrams, "lang string, ngram long, n long")
-    with cached(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))) as counts:
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        commonest = counts.join(totals, "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "ngram")
-        table = commonest.limit(max_ngrams).select("lang", "ngram", "n").toArrow()
+    counts = materialize(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
 
-    trees = {}
-    for lang in sorted(pc.unique(table["lang"]).to_pylist()):
-        own = table.filter(pc.equal(table["lang"], lang))
-        trees[lang] = ContextTree(own["ngram"].to_numpy().view(np.uint64), own["n"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    # One pass gives two tallies of at most 256 rows per language: the n-grams in each branch, and each byte's count.
+    by_branch = F.struct(F.lit(0), _branch(), F.lit(1).cast("long"))
+    by_byte = F.struct(F.lit(1), F.col("ngram").bitwiseAND(0xFF), F.col("n") + 0)
+    entries = counts.select("lang", F.inline(F.array(by_branch, by_byte)).alias("tally", "byte", "amount"))
+    tallies = defaultdict(lambda: np.zeros((2, 256)))
+    for lang, tally, byte, amount in sorted(entries.groupBy("lang", "tally", "byte").sum("amount").collect()):
+        tallies[lang][tally, byte] = amount
+    pages = _pages({lang: tally[0] for lang, tally in tallies.items()}, page_ngrams)
+    return LanguageModel(order, counts, {lang: tally[1] for lang, tally in tallies.items()}, pages)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``bits_per_byte`` from each row's whole ``text``, without a shuffle.
+    """Add ``lang_pred``, ``score`` and ``bits_per_byte`` from each row's whole ``text``, however long.
 
     The score is the winner's posterior probability when all languages are equally likely beforehand, and of
     tied languages the first by name wins. A text that is null or has no letter is ``und`` with score 0 and
-    null bits, and so is every text if the model knows no language. Columns of these names are replaced.
+    null bits, and so is every text if the model knows no language. Repeated rows get the same result, an empty table
+    stays empty, and columns of these names are replaced.
+
+    A model of one page needs no shuffle. Each further page costs a pass over the texts, and the sums a join.
     """
-    names = pa.array([*model.trees, UNDETERMINED])
+    names, page = pa.array([*model.byte_counts, UNDETERMINED]), model.page(0)
 
-    def predict(texts: pa.Array) -> pa.Array:
-        bits = model.code_lengths(texts) if model.trees else np.zeros((len(texts), 1))
+    def predict(texts: pa.Array, further_bits: pa.Array) -> pa.Array:
+        bits = page.code_lengths(texts) if page.trees else np.zeros((len(texts), 1))
+        further = further_bits.flatten().to_numpy().reshape(-1, bits.shape[1])
+        bits[further_bits.is_valid().to_numpy(zero_copy_only=False)] += further
         least = bits.min(axis=1)
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        judged = lettered & bool(model.trees)
+        judged = lettered & bool(page.trees)
+        winners = (bits <= least[:, None] * (1 + _ROUNDING)).argmax(axis=1)
         return record(
-            lang_pred=names.take(np.where(judged, bits.argmin(axis=1), len(model.trees))),
+            lang_pred=names.take(np.where(judged, winners, len(names) - 1)),
             score=np.where(judged, 1 / np.exp2(least[:, None] - bits).sum(axis=1), 0.0),
             bits_per_byte=pa.array(least / np.maximum(Ragged.of_bytes(texts).lengths, 1), mask=~judged),
         )
 
+    name, text = unused_name(docs, "further_bits"), F.make_valid_utf8("text")
     prediction = batch_function(docs.sparkSession, predict, "lang_pred string, score double, bits_per_byte double")
-    return with_fields(docs, prediction(F.make_valid_utf8("text")))
+    return with_fields(_with_further_bits(docs, model, name), prediction(text, name)).drop(name)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits: float = 8.0) -> DataFrame:
     """The rows that are in a language of the model, with a missing ``lang`` filled in.
 
     A row goes if its text is ``und``, if the winner is less likely than ``min_score``, or if even the winner
-    needs more than ``max_bits`` per byte, as for a script that the model has never seen.
+    needs more than ``max_bits`` per byte, as for a script that the model has never seen. A model without
+    languages would drop every text, so it is an error unless there is no text to drop.
     """
+    if not model.byte_counts and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("the model knows no language: train it on documents of which some have a lang")
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     kept = judged.where((F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits))
     return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
+def _branch() -> Column:
+    return F.shiftright("ngram", 8).bitwiseAND(0xFF)
+
+
+def _pages(branch_sizes: dict[str, np.ndarray], page_ngrams: int) -> list[dict[str, range]]:
+    """A language's ranges cover all bytes, so that just one page also codes what follows a byte it has never seen."""
+    pages, filled = [{}], 0
+    for lang, sizes in branch_sizes.items():
+        first = 0
+        for branch in np.flatnonzero(sizes).tolist():
+            if filled and filled + sizes[branch] > page_ngrams:
+                if lang in pages[-1]:
+                    pages[-1][lang], first = range(first, branch), branch
+                pages.append({})
+                filled = 0
+            pages[-1][lang] = range(first, 256)
+            filled += sizes[branch]
+    return pages
+
+
+def _with_further_bits(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
+    """Add each text's bits per language under all pages but the first; null if there are no others."""
+    key, total = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), None
+    for number in range(1, len(model.pages)):
+        bits = batch_function(docs.sparkSession, _as_lists(model.page(number)), "array<double>")
+        coded = docs.select(key.alias("key"), bits(F.make_valid_utf8("text")).alias("bits")).dropDuplicates(["key"])
+        if total is not None:
+            coded = coded.join(total, "key").withColumn("bits", F.zip_with("bits", name, lambda a, b: a + b))
+        total = materialize(coded.select("key", F.col("bits").alias(name)))
+    return docs.withColumn(name, F.lit(None).cast("array<double>")) if total is None else joined_back(docs, key, total)
+
+
+def _as_lists(page: ModelPage) -> Callable[[pa.Array], pa.Array]:
+    def code_lengths(texts: pa.Array) -> pa.Array:
+        return Ragged(page.code_lengths(texts).ravel(), np.arange(len(texts) + 1) * len(page.languages)).to_lists()
+
+    return code_lengths
+
+
 def _lowered(texts: pa.Array) -> Ragged:
     return Ragged.of_bytes(pc.utf8_lower(texts))
 
