@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from profilemill.llm.arrays import Ragged
 from profilemill.llm.corpus import batch_function, with_fields
 from profilemill.llm.label_model import LabelModel, fit_label_model, sigmoid
-from profilemill.llm.toxicity_voters import Voters, cues_met
+from profilemill.llm.toxicity_voters import CueColumns, Voters, cues_met
 from profilemill.session import Scratch
 
 _LEARNED_VOTERS = 8
-_LEXICON_CANDIDATES = 2000
+_SHARED_COLUMNS = 16
 _MIN_TOXIC_DOCS = 3
 _MIN_PRECISION = 0.7
 _PENALTY = 0.3
@@ -32,19 +32,22 @@ _PENALTY = 0.3
 class ToxicityModel:
     voters: Voters
     label_model: LabelModel
-    cues: np.ndarray
+    cues: CueColumns
     weights: np.ndarray
     intercept: float
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_training: int = 20_000, max_cues: int = 128
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_training: int = 20_000, own_columns: int = 128
 ) -> ToxicityModel:
     """Learn from the ``text`` of ``docs``, and from ``labels`` that give some ``doc_id`` a ``toxic`` of 0 or 1.
 
     The votes of all documents are counted. At most ``max_labelled`` labels are used, and the classifier is fitted to
-    at most ``max_training`` documents and ``max_cues`` words and stems. Both samples are drawn by a hash of the id.
-    Null labels, and ids with both labels, count as unlabelled. There need be no labels at all. A null text is empty.
+    at most ``max_training`` documents. Both samples are drawn by a hash of the id. Every telling word and stem in them
+    is a feature: the best ``own_columns`` have a weight each, and of all others, those with like evidence share one.
+
+    Null labels, and ids with both labels, count as unlabelled. There need be no labels at all. A null text is empty, a
+    repeated text counts once in a sample, and an empty table gives a model that flags nothing.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
@@ -55,7 +58,8 @@ def train_toxicity_model(
 
     with Scratch(spark) as scratch:
         known = F.broadcast(scratch.keep(_drawn(agreed, max_labelled)))
-        voters = _learned_voters(scratch.keep(_distinct_texts(texts.join(known, "doc_id")).select("label", cues)))
+        labelled = scratch.keep(_distinct_texts(texts.join(known, "doc_id")).select("label", cues))
+        voters = _learned_voters(labelled, scratch)
         powers = 1 << np.arange(len(voters.names))
 
         def ballots(batch: pa.Array) -> pa.Array:
@@ -74,15 +78,15 @@ def train_toxicity_model(
         sample = _distinct_texts(texts.join(drawn, "doc_id").join(known, "doc_id", "left"))
         belief = F.coalesce("label", batch_function(spark, beliefs, "double")("text"))
         sample = scratch.keep(sample.select("text", belief.alias("label"), cues))
-        vocabulary = _telling_cues(sample, max_cues)
+        vocabulary = _feature_columns(_ranked(_telling_cues(sample)), own_columns)
         return ToxicityModel(voters, label_model, vocabulary, *_fit_classifier(sample, voters, vocabulary, scratch))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from 0.5 on, without a shuffle.
 
-    Only the whole ``text`` counts. A null or empty one gets the score of a text without any cue. Columns of
-    these names are replaced.
+    Only the whole ``text`` counts, however long. A null or empty one gets the score of a text without any cue. Repeated
+    rows get the same score, an empty table stays empty, and columns of these names are replaced.
     """
     voters, cues, weights, intercept = model.voters, model.cues, model.weights, model.intercept
 
@@ -93,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(scored, F.struct((F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
-def _features(texts: pa.Array, voters: Voters, cues: np.ndarray) -> np.ndarray:
+def _features(texts: pa.Array, voters: Voters, cues: CueColumns) -> np.ndarray:
     """The hits of each voter and cue, and those per hundred words, squeezed so that 1 stays 1 and 2 is the limit."""
     counts, words = voters.counts(texts, cues)
     amounts = np.hstack([counts, counts * 100 / np.maximum(words, 1)[:, None]])
@@ -109,28 +113,41 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("text").agg(F.avg("label").alias("label"))
 
 
-def _telling_cues(sample: DataFrame, limit: int) -> np.ndarray:
-    """Of the cues that mostly toxic documents meet, those that the most meet, and of equals those with more hits."""
+def _telling_cues(sample: DataFrame) -> DataFrame:
+    """The cues that mostly toxic documents meet."""
     counted = sample.select("label", F.inline("cues")).groupBy("cue").agg(
         F.round(F.sum("label"), 6).alias("toxic"), F.count("*").alias("docs"), F.sum("hits").alias("hits")
     )
-    telling = counted.where(
+    return counted.where(
         (F.round("toxic") >= _MIN_TOXIC_DOCS) & (F.col("toxic") / (F.col("docs") + 1) >= _MIN_PRECISION)
     )
-    best = telling.orderBy(F.desc(2 * F.col("toxic") - F.col("docs")), F.desc("hits"), "cue").limit(limit)
-    return best.toArrow()["cue"].to_numpy()
 
 
-def _learned_voters(sample: DataFrame) -> Voters:
+def _ranked(telling: DataFrame) -> pa.Table:
+    """The cues from the greatest ``worth``, their toxic documents less their clean ones; then those with more hits."""
+    cues = telling.select("cue", "hits", (2 * F.col("toxic") - F.col("docs")).alias("worth")).toArrow()
+    return cues.sort_by([("worth", "descending"), ("hits", "descending"), ("cue", "ascending")])
+
+
+def _feature_columns(ranked: pa.Table, own_columns: int) -> CueColumns:
+    ranks, worth = np.arange(len(ranked)), ranked["worth"].to_numpy()
+    shared = own_columns + np.clip(np.rint(worth).astype(np.int64), 0, _SHARED_COLUMNS - 1)
+    return CueColumns(ranked["cue"].to_numpy(), np.where(ranks < own_columns, ranks, shared))
+
+
+def _learned_voters(sample: DataFrame, scratch: Scratch) -> Voters:
     """Pick telling cues one by one, each time the one that explains the most toxic documents not yet explained."""
-    candidates = _telling_cues(sample, _LEXICON_CANDIDATES)
+    telling = scratch.keep(_telling_cues(sample))
+    candidates = _ranked(telling)["cue"].to_numpy()
     if not len(candidates):
         return Voters()
-    rows = sample.select("label", F.array_intersect("cues.cue", F.lit(candidates)).alias("met")).toArrow()
-    present = Ragged.of_lists(rows["met"].combine_chunks())
+    numbered = sample.withColumn("doc", F.monotonically_increasing_id())
+    present = numbered.select("doc", "label", F.explode("cues.cue").alias("cue"))
+    met = present.join(telling, "cue", "left_semi").toArrow()
+    _, firsts, docs = np.unique(met["doc"].to_numpy(), return_index=True, return_inverse=True)
     order = np.argsort(candidates)
-    docs, columns = present.row_numbers(), order[np.searchsorted(candidates, present.values, sorter=order)]
-    worth = 2 * rows["label"].to_numpy() - 1
+    columns = order[np.searchsorted(candidates, met["cue"].to_numpy(), sorter=order)]
+    worth = 2 * met["label"].to_numpy()[firsts] - 1
 
     picked = []
     while (gains := np.bincount(columns, worth[docs], len(candidates))).max() >= _MIN_TOXIC_DOCS:
@@ -139,9 +156,9 @@ def _learned_voters(sample: DataFrame) -> Voters:
     return Voters(tuple(tuple(picked[first::_LEARNED_VOTERS]) for first in range(min(len(picked), _LEARNED_VOTERS))))
 
 
-def _fit_classifier(sample: DataFrame, voters: Voters, cues: np.ndarray, scratch: Scratch) -> tuple[np.ndarray, float]:
+def _fit_classifier(sample: DataFrame, voters: Voters, cues: CueColumns, scratch: Scratch) -> tuple[np.ndarray, float]:
     """The weights and the intercept. A document is an example of both classes, each weighted by its chance."""
-    width = 2 * (len(voters.names) + len(cues))
+    width = 2 * (len(voters.names) + cues.width)
 
     def features(texts: pa.Array) -> pa.Array:
         return Ragged(

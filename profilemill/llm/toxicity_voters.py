@@ -1,12 +1,13 @@
 """The lexicons and patterns that vote on toxicity, and the cues in a text that they and the classifier look at."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from profilemill.llm.arrays import GOLDEN, Ragged, eight_bytes_at, find, hash_spans, offsets_of, record
+from profilemill.llm.arrays import GOLDEN, Ragged, eight_bytes_at, find, hash_spans, offsets_of, ranges, record
 from profilemill.llm.shingles import word_spans
 
 # Common English abuse, by kind. None of these has to be right: the label model finds out how far to trust each list.
@@ -50,6 +51,17 @@ def cues_met(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, record(cue=np.concatenate(cues), hits=np.concatenate(hits)))
 
 
+class CueColumns(NamedTuple):
+    """Each of the ``cues`` adds its hits to its column. Many cues may share one."""
+
+    cues: np.ndarray = np.zeros(0, np.int64)
+    columns: np.ndarray = np.zeros(0, np.int64)
+
+    @property
+    def width(self) -> int:
+        return int(self.columns.max(initial=-1)) + 1
+
+
 @dataclass(frozen=True)
 class Voters:
     """The fixed lexicons, then the ``learned`` lists of cues, then the patterns."""
@@ -64,21 +76,17 @@ class Voters:
         """Per text (rows), 1 for each voter (columns) that fires."""
         return (self.counts(texts)[0] > 0).astype(np.int64)
 
-    def counts(self, texts: pa.Array, extra_cues: np.ndarray | tuple = ()) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the hits that count for each voter and then for each extra cue; and the number of words."""
+    def counts(self, texts: pa.Array, extra: CueColumns = CueColumns()) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the hits that count for each voter and then for each extra column; and the number of words."""
         fixed = [_terms(Ragged.of_bytes(pa.array([words])))[0][:, 0] + 1 for words in LEXICONS.values()]
-        lists = [np.array(cues, np.int64) for cues in (*fixed, *self.learned, extra_cues)]
-        vocabulary = np.unique(np.concatenate(lists) & ~_TIMES)
+        lists = [np.array(cues, np.int64) for cues in (*fixed, *self.learned)]
+        columns = np.append(np.repeat(np.arange(len(lists)), list(map(len, lists))), len(lists) + extra.columns)
         lowered = pc.utf8_lower(texts).fill_null("")
-        hits, words = _term_counts(Ragged.of_bytes(lowered), vocabulary)
-
-        *lexicons, extra = (
-            np.maximum(hits[:, np.searchsorted(vocabulary, cues & ~_TIMES)] + 1 - (cues & _TIMES), 0) for cues in lists
-        )
+        hits, words = _column_hits(Ragged.of_bytes(lowered), CueColumns(np.concatenate([*lists, extra.cues]), columns))
         patterns = [
             pc.match_substring_regex(lowered, form).to_numpy(zero_copy_only=False) for form in PATTERNS.values()
         ]
-        return np.column_stack([*(met.sum(axis=1) for met in lexicons), *patterns, extra]), words
+        return np.column_stack([hits[:, : len(lists)], *patterns, hits[:, len(lists) :]]), words
 
 
 def _terms(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -98,15 +106,23 @@ def _terms(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64) & ~_TIMES, starts.offsets
 
 
-def _term_counts(texts: Ragged, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _column_hits(texts: Ragged, wanted: CueColumns) -> tuple[np.ndarray, np.ndarray]:
+    """Only the terms that a text has are counted, so the memory does not grow with the number of cues."""
+    order = np.argsort(wanted.cues)
+    cues, columns = wanted.cues[order], wanted.columns[order]
+    vocabulary, firsts, sizes = np.unique(cues & ~_TIMES, return_index=True, return_counts=True)
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[vocabulary >> 64 - _FILTER_BITS] = True
-    counts, words = np.zeros((texts.size, len(vocabulary)), np.int32), np.zeros(0, np.int64)
+    hits, words = np.zeros((texts.size, wanted.width), np.int64), np.zeros(0, np.int64)
     for part in texts.slices():
         terms, offsets = _terms(part)
         likely = np.flatnonzero(maybe[terms.ravel() >> 64 - _FILTER_BITS])
-        columns, known = find(vocabulary, terms.ravel()[likely])
+        places, known = find(vocabulary, terms.ravel()[likely])
         rows = np.searchsorted(offsets, likely[known] // terms.shape[1], "right") - 1
-        np.add.at(counts, (len(words) + rows, columns[known]), 1)
+        pairs, counts = np.unique(rows * len(vocabulary) + places[known], return_counts=True)
+        rows, places = np.divmod(pairs, len(vocabulary))
+        met = ranges(firsts[places], sizes[places])
+        amounts = np.maximum(np.repeat(counts, sizes[places]) + 1 - (cues[met] & _TIMES), 0)
+        np.add.at(hits, (len(words) + np.repeat(rows, sizes[places]), columns[met]), amounts)
         words = np.append(words, np.diff(offsets))
-    return counts, words
+    return hits, words

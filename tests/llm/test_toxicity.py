@@ -1,7 +1,9 @@
 """The abusive texts here are made up for the tests."""
 
 import random
+import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from profilemill.llm import queries
 from profilemill.llm.label_model import fit_label_model
 from profilemill.llm.toxicity import score_toxicity, train_toxicity_model
-from profilemill.llm.toxicity_voters import Voters
+from profilemill.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 
 LABELS = "doc_id long, toxic int"
@@ -48,6 +50,46 @@ def test_voters_fire_on_whole_words_and_patterns():
     ]
 
 
+def test_the_hits_of_the_voters_equal_counting_word_by_word():
+    rng = random.Random(2)
+    parts = [*" ".join([*LEXICONS.values(), prose(rng, 200)]).split(), "shut up", "go die", "u r a joke", "wow!!!"]
+    texts = [*ODD_TEXTS, *(", ".join(rng.choices(parts, k=rng.choice([3, 30, 30_000]))).title() for _ in range(20))]
+    for text, hits in zip(texts, Voters().counts(pa.array(texts))[0].tolist()):
+        lowered = (text or "").lower()
+        words = re.findall(r"\w+", lowered)
+        assert hits[: len(LEXICONS)] == [sum(map(words.count, lexicon.split())) for lexicon in LEXICONS.values()]
+        forms = (form.replace(r"\pL", "[a-z]") for form in PATTERNS.values())
+        assert hits[len(LEXICONS) :] == [bool(re.search(form, lowered)) for form in forms]
+
+
+def test_the_posterior_follows_from_the_chances_of_all_possible_ballots():
+    rng = np.random.default_rng(3)
+    votes = (rng.random((5000, 4)) < np.where(rng.random((5000, 1)) < 0.3, 0.6, 0.05)).astype(int)
+    model = fit_label_model(votes, np.ones(len(votes)), np.full(len(votes), np.nan))
+    ballots = list(product((0, 1), repeat=4))
+
+    def chance(toxic, ballot):
+        firing = (model.branches[toxic, voter, ballot[parent]] for voter, parent in enumerate(model.parents))
+        return np.prod([rate if vote else 1 - rate for rate, vote in zip(firing, ballot)])
+
+    clean, toxic = (np.array([chance(kind, ballot) for ballot in ballots]) for kind in (0, 1))
+    assert (clean.sum(), toxic.sum()) == pytest.approx((1, 1))
+    joint = model.prevalence * toxic
+    assert model.posterior(np.array(ballots)) == pytest.approx(joint / (joint + (1 - model.prevalence) * clean))
+
+
+def test_no_telling_word_is_dropped_however_many_there_are(spark):
+    rng = random.Random(4)
+    insults = [prose(rng, 1, "qrstuvwxyz") + f"{number}zz" for number in range(700)]
+    fillers = [(prose(rng, 20), insult) for insult in insults * 4]
+    rows = list(enumerate(filler + f" {insult}" * toxic for filler, insult in fillers for toxic in (0, 1)))
+    docs = documents(spark, rows)
+    model = train_toxicity_model(docs, documents(spark, [(number, number % 2) for number, _ in rows], LABELS))
+    unseen = documents(spark, [(toxic, prose(rng, 20) + f" {word}" * toxic) for word in insults for toxic in (0, 1)])
+    assert len(model.cues.cues) > 2000
+    assert all(row.predicted == row.doc_id for row in score_toxicity(unseen, model).collect())
+
+
 def test_labels_teach_abuse_that_no_lexicon_has(spark):
     rng = random.Random(0)
     endings = ["a", "en", "ish", "or", "ung", "ski"]
