@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, found with one small-world graph per shard.
 
-Equal vectors are folded, and each label's others are dealt into shards. Every shard's graph is built once and is
-queried by the shard's own vectors and by those of each later shard of the label, so every pair is tried in just one
-task. A task audits its search against brute force on a sample of its queries and widens the beam until enough of the
-true links are found. It verifies every link in double precision, and passes on only counts and a spanning forest.
+Equal vectors are folded, and each label's others are dealt into shards. One task builds a shard's graph, which never
+leaves it, and streams past it the shard's own vectors and those of half the label's other shards. So every pair is
+tried just once. The task verifies every link in double precision, and passes on only counts and a spanning forest.
+
+Searches are audited against brute force, and the beam is widened until enough of the true links are found. Real links
+may be too rare to tell anything, so each graph is first audited with probes that are planted right at the threshold.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.llm.arrays import Ragged, record
+from profilemill.llm.arrays import Ragged
 from profilemill.llm.corpus import joined_back, limit_batches, with_component_ids, with_fields, with_roots
 from profilemill.llm.small_world import SmallWorld, pair_similarities
 from profilemill.operators.skew import lookup_join
@@ -22,7 +24,7 @@ from profilemill.session import Scratch, materialize, shuffle_partitions
 # The graph works in single precision, so it looks this much further than the threshold.
 _ROUNDING = 1e-4
 _ROWS_PER_STEP = 256
-_SHARDS = "space long, number long, shard struct<nodes: binary, copies: binary, vectors: binary, layers: array<binary>>"
+_SHARDS = "space long, number long, shards long, nodes binary, copies binary, vectors binary"
 
 
 def group_embeddings(
@@ -34,16 +36,17 @@ def group_embeddings(
     min_recall: float = 0.99,
     audit_queries: int = 512,
 ) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` to rows with a ``vec_id``, an ``embedding`` and a ``label``.
+    """Add ``n_links``, ``component_id``, ``kept`` and ``recall`` to rows with ``vec_id``, ``embedding`` and ``label``.
 
     Rows link if their labels are equal and their cosine is found to be at least ``threshold``; no link is below it.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the least id that links lead to, and the
     row with that id is ``kept``. A row links with nothing if its label is null, or its vector is null, empty or zero
     or holds a null or non-finite number. Vectors of different lengths never link, and repeated rows always do.
-    Columns of the added names are replaced.
+    ``recall`` is the least that any audit measured in the end, and at least ``min_recall``. An empty table stays empty,
+    and columns of the added names are replaced.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 < min_recall <= 1 and audit_queries > 0):
+        raise ValueError("threshold and min_recall must be above 0 and at most 1, and audit_queries positive")
     spark = embeddings.sparkSession
     limit_batches(spark)
     vector = F.col("embedding").cast("array<double>")
@@ -51,25 +54,14 @@ def group_embeddings(
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda number: number != 0)
     key = F.when(usable, F.struct("label", "embedding"))
 
-    def build(rows: pa.Table) -> pa.Table:
-        vectors = Ragged.of_lists(rows["vector"].combine_chunks()).values.reshape(len(rows), -1)
-        order = np.argsort(rows["draw"].to_numpy())
-        vectors = vectors[order] / np.abs(vectors[order]).max(axis=1, keepdims=True)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        shard = record(
-            nodes=[rows["node"].to_numpy()[order].tobytes()],
-            copies=[rows["copies"].to_numpy()[order].tobytes()],
-            vectors=[vectors.tobytes()],
-            layers=[[layer.tobytes() for layer in SmallWorld.build(vectors, degree, beam).layers]],
-        )
-        return rows.select(["space", "number"]).slice(0, 1).append_column("shard", shard)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-            asking, indexed = _Shard(pair["asking"].as_py(), degree), _Shard(pair["indexed"].as_py(), degree)
-            own = pair["own"].as_py()
-            links = _audited_links(asking.vectors, indexed, own, threshold, beam, min_recall, audit_queries)
-            yield _summary(links, asking, indexed, own)
+        for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            asking, own = _Shard(row), row["distance"] == 0
+            if own:
+                indexed = asking
+                index = _AuditedIndex(indexed.vectors, degree, beam, threshold, min_recall, audit_queries)
+            links, recall = index.links(asking.vectors, own)
+            yield _summary(links, asking, indexed, own, recall)
 
     with Scratch(spark) as scratch:
         folded = embeddings.where(usable).groupBy(key.alias("key")).agg(
@@ -84,22 +76,18 @@ def group_embeddings(
         dealt = lookup_join(spaced, spaces, ["label", "dimensions"]).select(
             "space",
             F.pmod(F.xxhash64("key"), "shards").alias("number"),
+            "shards",
             F.xxhash64("key", F.lit("order")).alias("draw"),
             "node",
             "copies",
             F.col("key.embedding").cast("array<double>").alias("vector"),
         )
         by_shard = dealt.repartition(shuffle_partitions(spark), "space", "number").groupBy("space", "number")
-        shards = scratch.keep(by_shard.applyInArrow(build, _SHARDS))
-
-        earlier = F.explode(F.sequence(F.lit(0).cast("long"), "number"))
-        asking = shards.select(
-            "space", F.col("number").alias("from"), earlier.alias("number"), F.col("shard").alias("asking")
-        )
-        pairs = asking.join(shards.withColumnRenamed("shard", "indexed").hint("merge"), ["space", "number"])
-        tasks = pairs.repartition(shuffle_partitions(spark), "space", "number", "from")
-        tasks = tasks.select("asking", "indexed", (F.col("from") == F.col("number")).alias("own"))
-        found = scratch.keep(tasks.mapInArrow(search, "node long, links long, anchor long"))
+        visits = _visits(scratch.keep(by_shard.applyInArrow(_packed, _SHARDS)))
+        tasks = visits.repartition(shuffle_partitions(spark), "space", "host")
+        ordered = tasks.sortWithinPartitions("space", "host", "distance")
+        found = scratch.keep(ordered.mapInArrow(search, "node long, links long, anchor long, recall double"))
+        recall = found.agg(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
 
         nodes = with_roots(
             distinct.select("node", "first_id"), found.select(F.array("node", "anchor").alias("members"))
@@ -118,47 +106,90 @@ def group_embeddings(
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             component_id.alias("component_id"),
             F.col("vec_id").eqNullSafe(component_id).alias("kept"),
+            F.lit(recall).alias("recall"),
         ),
     )
 
 
+def _packed(rows: pa.Table) -> pa.Table:
+    """One shard as one row, with unit vectors in random order."""
+    order = np.argsort(rows["draw"].to_numpy())
+    vectors = Ragged.of_lists(rows["vector"].combine_chunks()).values.reshape(len(rows), -1)[order]
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    arrays = {"nodes": rows["node"].to_numpy()[order], "copies": rows["copies"].to_numpy()[order], "vectors": vectors}
+    place = rows.select(["space", "number", "shards"]).slice(0, 1).to_pydict()
+    return pa.table(place | {name: [values.tobytes()] for name, values in arrays.items()})
+
+
+def _visits(shards: DataFrame) -> DataFrame:
+    """Each shard for every ``host`` that it queries: itself and those up to halfway round, so all hosts work alike."""
+    count, distance = F.col("shards"), F.col("distance")
+    visits = shards.withColumn("distance", F.explode(F.sequence(F.lit(0), F.shiftright(count, 1))))
+    once = visits.where((2 * distance < count) | (F.col("number") < distance))
+    return once.withColumn("host", (F.col("number") + distance) % count)
+
+
 class _Shard:
-    def __init__(self, stored: dict, degree: int):
+    def __init__(self, stored: dict):
         self.nodes, self.copies = np.frombuffer(stored["nodes"], np.int64), np.frombuffer(stored["copies"], np.int64)
         self.vectors = np.frombuffer(stored["vectors"], np.float64).reshape(len(self.nodes), -1)
-        self.layers = [np.frombuffer(layer, np.int32).reshape(-1, 2 * degree) for layer in stored["layers"]]
-
-
-def _audited_links(
-    queries: np.ndarray, indexed: _Shard, own: bool, threshold: float, beam: int, min_recall: float, audit_queries: int
-) -> np.ndarray:
-    """Marks the verified links of each query (rows). The queries are in random order, so the first are a sample."""
-    graph = SmallWorld(indexed.vectors, indexed.layers)
-    audited = queries[:audit_queries]
-    truth = audited @ indexed.vectors.T >= threshold
-    if own:
-        np.fill_diagonal(truth, False)
-    while beam < len(indexed.vectors):
-        if (graph.within(audited, threshold - _ROUNDING, beam) & truth).sum() >= min_recall * truth.sum():
-            links = graph.within(queries, threshold - _ROUNDING, beam)
-            break
-        beam *= 2
-    else:
-        # A beam as wide as the shard holds every vector.
-        links = np.ones((len(queries), len(indexed.vectors)), bool)
-
-    if own:
-        links |= links.T
-        np.fill_diagonal(links, False)
-    for first in range(0, len(links), _ROWS_PER_STEP):
-        block = links[first : first + _ROWS_PER_STEP]
-        rows, columns = np.nonzero(block)
-        block[rows, columns] = pair_similarities(queries, indexed.vectors, first + rows, columns) >= threshold
-    return links
 
 
-def _summary(links: np.ndarray, asking: _Shard, indexed: _Shard, own: bool) -> pa.RecordBatch:
-    """Each linked node with the rows that it links to here, and one ``anchor`` node of its connected part."""
+class _AuditedIndex:
+    """A graph, and a beam that has passed every audit so far. The first of the shuffled vectors are a sample."""
+
+    def __init__(self, vectors: np.ndarray, degree: int, beam: int, threshold: float, min_recall: float, audited: int):
+        self._vectors, self._graph, self._beam = vectors, SmallWorld.build(vectors, degree, beam), beam
+        self._threshold, self._min_recall, self._audited = threshold, min_recall, audited
+        targets = vectors[-audited:]
+        planted = np.eye(len(targets), len(vectors), len(vectors) - len(targets), dtype=bool)
+        self._planted_recall = self._widen(_probes(targets, threshold), planted)
+
+    def links(self, queries: np.ndarray, own: bool) -> tuple[np.ndarray, float]:
+        """Marks the verified links of each query (rows). Also returns the audited recall."""
+        truth = queries[: self._audited] @ self._vectors.T >= self._threshold
+        if own:
+            np.fill_diagonal(truth, False)
+        recall = min(self._planted_recall, self._widen(queries[: self._audited], truth))
+        links = self._found(queries)
+        if own:
+            links |= links.T
+            np.fill_diagonal(links, False)
+        for first in range(0, len(links), _ROWS_PER_STEP):
+            block = links[first : first + _ROWS_PER_STEP]
+            rows, columns = np.nonzero(block)
+            block[rows, columns] = pair_similarities(queries, self._vectors, first + rows, columns) >= self._threshold
+        return links, recall
+
+    def _widen(self, queries: np.ndarray, truth: np.ndarray) -> float:
+        linked = truth.any(axis=1)
+        if not linked.any():
+            return 1.0
+        while (recall := self._found(queries[linked])[truth[linked]].mean()) < self._min_recall:
+            self._beam *= 2
+        return recall
+
+    def _found(self, queries: np.ndarray) -> np.ndarray:
+        if self._beam >= len(self._vectors):
+            # A beam as wide as the shard holds every vector.
+            return np.ones((len(queries), len(self._vectors)), bool)
+        return self._graph.within(queries, self._threshold - _ROUNDING, self._beam)
+
+
+def _probes(targets: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, one in a random direction from it that has just that cosine with it."""
+    aside = np.random.default_rng(0).normal(size=targets.shape)
+    aside -= (aside * targets).sum(axis=1, keepdims=True) * targets
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+    return cosine * targets + np.sqrt(1 - cosine**2) * aside
+
+
+def _summary(links: np.ndarray, asking: _Shard, indexed: _Shard, own: bool, recall: float) -> pa.RecordBatch:
+    """Each linked node with the rows that it links to here, and one ``anchor`` node of its connected part.
+
+    The first node is there in any case, to carry the ``recall``.
+    """
     shift = 0 if own else len(asking.nodes)
     nodes = asking.nodes if own else np.concatenate([asking.nodes, indexed.nodes])
     counts, anchors = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
@@ -170,7 +201,9 @@ def _summary(links: np.ndarray, asking: _Shard, indexed: _Shard, own: bool) -> p
             np.add.at(counts, shift + columns, asking.copies[rows])
         _unite(anchors, rows, shift + columns)
     linked = counts > 0
-    return pa.record_batch({"node": nodes[linked], "links": counts[linked], "anchor": nodes[anchors[linked]]})
+    linked[0] = True
+    columns = {"node": nodes, "links": counts, "anchor": nodes[anchors], "recall": np.full(len(nodes), recall)}
+    return pa.record_batch({name: values[linked] for name, values in columns.items()})
 
 
 def _unite(anchors: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -81,7 +81,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's group of near duplicates: the same label, and a cosine of at least 0.93."""
     grouped = embedding_dedup.group_embeddings(read_corpus(spark, data_dir, "embeddings"), threshold=0.93)
-    return grouped.select("vec_id", "n_links", "component_id", "kept")
+    return grouped.select("vec_id", "n_links", "component_id", "kept", "recall")
 
 
 def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

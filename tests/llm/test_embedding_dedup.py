@@ -61,9 +61,25 @@ def test_groups_equal_those_of_all_pairs(spark, settings):
     assert sorted(map(tuple, found)) == brute_force(rows)
 
 
+def test_links_too_rare_for_the_sampled_queries_still_reach_the_recall(spark):
+    vectors = clustered(np.random.default_rng(2), [1] * 3000 + [2] * 100, spread=0.25, dimensions=128)
+    embeddings = documents(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = group_embeddings(embeddings, shard_size=800, degree=4, beam=2, audit_queries=200).collect()
+    true_links = (vectors @ vectors.T >= 0.93).sum() - len(vectors)
+    assert true_links > 190 and sum(row.n_links for row in found) >= 0.97 * true_links and found[0].recall >= 0.99
+
+
+def test_a_pair_exactly_at_the_threshold_links_and_one_below_does_not(spark):
+    axis = [1.0, 0.0, 0.0, 0.0]
+    rows = [(1, axis, 0), (2, [1.0] * 4, 0), (3, axis, 1), (4, [1.0, 1.0, 1.0, 1.000001], 1)]
+    found = group_embeddings(documents(spark, rows, SCHEMA), threshold=0.5).orderBy("vec_id").collect()
+    assert [row.component_id for row in found] == [1, 1, 3, 4]
+
+
 def test_the_sample_vectors(spark, corpus_dir):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in stored_rows(corpus_dir, "embeddings")]
-    assert sorted(map(tuple, queries.embedding_groups(spark, corpus_dir).collect())) == brute_force(rows)
+    found = queries.embedding_groups(spark, corpus_dir).collect()
+    assert sorted(row[:4] for row in found) == brute_force(rows) and found[0].recall >= 0.99
 
 
 def test_an_empty_table_stays_empty(spark):
