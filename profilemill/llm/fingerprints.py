@@ -34,10 +34,28 @@ def sketch(spark: SparkSession, text: Column | str, k: int = SKETCH_SIZE, width:
 
 
 def with_sketch(docs: DataFrame, k: int = SKETCH_SIZE, width: int = 5) -> DataFrame:
-    """Add the ``sketch`` of each row's ``text``, in place of any column of that name and without a shuffle."""
+    """Add the ``sketch`` of each row's ``text``, in place of any column of that name and without a shuffle.
+
+    A text of any length is hashed whole. Repeated rows get the same sketch, and an empty table stays empty.
+    """
     return docs.withColumn("sketch", sketch(docs.sparkSession, "text", k, width))
 
 
+def with_likeness(docs: DataFrame, others: Sequence[str], k: int = SKETCH_SIZE, width: int = 5) -> DataFrame:
+    """:func:`with_sketch`, and each of the text columns ``others`` replaced by how it compares with ``text``.
+
+    That is a struct of its own ``sketch``, its ``resemblance`` to the text, and the text's ``containment`` in it.
+    """
+    sketches = {name: sketch(docs.sparkSession, name, k, width) for name in others}
+    sketched = with_sketch(docs, k, width).withColumns(sketches)
+
+    def compared(other: Column) -> Column:
+        measures = (how(F.col("sketch"), other, k).alias(how.__name__) for how in (resemblance, containment))
+        return F.struct(other.alias("sketch"), *measures)
+
+    return sketched.withColumns({name: compared(F.col(name)) for name in others})
+
+
 def merge(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
     """The sketch of the union of two sets of shingles."""
     return F.slice(F.sort_array(F.array_union(a, b)), 1, k)
@@ -60,18 +78,19 @@ def distinct_shingles(a: Column, k: int = SKETCH_SIZE) -> Column:
 
 
 def resemblance(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
-    """The estimated Jaccard similarity, from 0 to 1. Two empty sketches are alike."""
+    """The estimated Jaccard similarity, from 0 to 1. Two empty sketches are alike, and a null one gives null."""
     common, own, other = _sampled_sizes(a, b, k)
-    return F.coalesce(F.try_divide(common, own + other - common), F.lit(1.0))
+    return F.when(a.isNotNull() & b.isNotNull(), F.coalesce(F.try_divide(common, own + other - common), F.lit(1.0)))
 
 
 def containment(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
     """The estimated share of the shingles of ``a`` that ``b`` has too.
 
-    It is 1 if ``a`` is empty, and null if ``a`` is so much smaller than ``b`` that none of it was sampled.
+    It is 1 if ``a`` is empty. It is null if a sketch is, or if ``a`` is so much the smaller that none of it was
+    sampled.
     """
     common, own, _ = _sampled_sizes(a, b, k)
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.try_divide(common, own))
+    return F.when((F.size(a) == 0) & b.isNotNull(), 1.0).otherwise(F.try_divide(common, own))
 
 
 def as_text(a: Column) -> Column:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from profilemill.llm import fingerprints
+from profilemill.llm.neighbours import with_next_text
 from tests.llm.support import ODD_TEXTS, documents, prose, shingles
 
 
@@ -53,5 +54,24 @@ def test_the_sketches_of_parts_merge_into_that_of_the_whole(spark):
     assert halves.select(both).first()[0] == merged[None]
 
 
+def test_a_null_sketch_resembles_nothing(spark):
+    rows = [([1, 2, 3], None), (None, [1]), ([], None), (None, None)]
+    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>")
+    measures = (measure(F.col("a"), F.col("b")) for measure in (fingerprints.resemblance, fingerprints.containment))
+    assert {tuple(row) for row in pairs.select(*measures).collect()} == {(None, None)}
+
+
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_each_text_is_compared_with_the_next_by_descending_id(spark, count):
+    words = prose(random.Random(0), 500).split()
+    texts = [*ODD_TEXTS, *(" ".join(words[start : start + 30]) for start in range(400))][:count]
+    docs = documents(spark, [(2**62 - 7 * number**2, text) for number, text in enumerate(texts)])
+    found = fingerprints.with_likeness(with_next_text(docs), ["next_text"]).orderBy(F.desc("doc_id")).collect()
+    sets = [shingles(text, 5) for text in texts]
+    assert [row.next_text.resemblance for row in found] == pytest.approx(
+        [len(a & b) / len(a | b) if a | b else 1 for a, b in zip(sets, sets[1:] + sets[:1])]
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert fingerprints.merge_by(fingerprints.with_sketch(documents(spark, [])), ["doc_id"]).collect() == []
