@@ -46,8 +46,9 @@ def mix_sources(
     its target by at most half a document, and reruns with the same ``seed`` agree.
 
     Null is a source like any other, and a source without a positive weight gives nothing. A row whose size is
-    null or 0 gets only the certain copies. Rows that agree in id, source and size are drawn together. Columns
-    with the added names are replaced.
+    null or 0 gets only the certain copies. Rows that agree in id, source and size are drawn together. A very
+    long document is taken whole or not at all, an empty table stays empty, and columns with the added names are
+    replaced.
     """
     source = F.struct("source")
     size = F.coalesce(F.col("size").cast("long"), F.lit(0))

@@ -26,6 +26,9 @@ def prose(rng: random.Random, words: int, letters: str = "abcdefghijklmnop") ->
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(words))
 
 
+LONG_TEXT = prose(random.Random(99), 100_000)
+
+
 def documents(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     return spark.createDataFrame(list(rows), schema).repartition(3)
 

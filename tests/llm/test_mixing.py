@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from profilemill.llm import queries
 from profilemill.llm.mixing import cyclic_weights, mix_sources, repeat_copies, with_size
-from tests.llm.support import ODD_TEXTS, documents, runs_python, stored_rows
+from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, runs_python, stored_rows
 
 SCHEMA = "doc_id long, source string, size long"
 
@@ -67,8 +67,22 @@ def test_inclusion_follows_the_unequal_chances(spark):
     assert shares == pytest.approx({size: min(1, scale * size**0.5) for size in sizes}, abs=0.03)
 
 
+def test_the_drawn_documents_are_the_first_by_pareto_rank(spark):
+    rng = random.Random(1)
+    docs = documents(spark, [(number, "only", rng.randint(20, 200)) for number in range(2000)], SCHEMA)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "source", "size"), 12) + 0.5) / 2**52
+    mixed = mix_sources(docs, spark.createDataFrame([("only", 1)], "source string, weight int"), budget=1.3)
+    rows = mixed.withColumn("uniform", uniform).collect()
+
+    rest = 0.3 * sum(row.size for row in rows)
+    scale = rest / sum(row.size**1.5 for row in rows)
+    for row in sorted(rows, key=lambda row: row.uniform / (1 - row.uniform) * (1 / (scale * row.size**0.5) - 1)):
+        assert row.copies == 1 + (row.size / 2 <= rest)
+        rest -= row.size
+
+
 def test_sizes_count_words(spark):
-    found = with_size(documents(spark, enumerate(ODD_TEXTS))).collect()
+    found = with_size(documents(spark, enumerate([*ODD_TEXTS, LONG_TEXT]))).collect()
     assert all(row.size == len(re.findall(r"[^\x20\x09-\x0D]+", row.text or "")) for row in found)
 
 

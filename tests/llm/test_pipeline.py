@@ -8,7 +8,7 @@ import corpus_pipeline
 from profilemill.llm.corpus import tokenizer_file
 from profilemill.llm.queries import PIECE_MODEL
 from profilemill.session import materialize
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["score", "lang_pred", "component_id", "redacted", "size", "copies", "target", "key", "row", "rare"]
@@ -50,3 +50,30 @@ def test_each_stage_takes_effect(spark, tmp_path):
 def test_a_corpus_without_usable_documents_gives_no_ids(spark, tmp_path, rows):
     documents(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_corpus_without_any_label_is_not_silently_emptied(spark):
+    with pytest.raises(ValueError, match="knows no language"):
+        corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, "word", None, "a", 4)], SCHEMA), "")
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [3, 4, 4]),
+        ("near_duplicates", [0, 2, 3, 4]),
+        ("personal_data", [0, 2, 3, 4, 4]),
+        ("source_mix", [0, 2, 3, 4, 4]),
+        ("sentence_pieces", [0, 2, 3, 4, 4]),
+    ],
+)
+def test_each_stage_by_itself_takes_odd_rows_and_an_empty_table(spark, tmp_path, name, kept_ids):
+    stage, texts = dict(corpus_pipeline.STAGES)[name], {None: None, 2: "", 3: LONG_TEXT, 4: "a bad cafe"}
+    rows = [(doc_id, text, text and "en", None, None) for doc_id, text in texts.items()]
+    found = stage(spark, documents(spark, rows + rows[-1:], SCHEMA), str(tmp_path)).collect()
+    assert sorted(row.doc_id or 0 for row in found) == kept_ids
+    library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
+    for row in found:
+        text = texts[row.doc_id]
+        assert row.text == text if "text" in row else row.piece_ids == (None if text is None else library.encode(text))
+    assert stage(spark, documents(spark, [], SCHEMA), str(tmp_path)).collect() == []
