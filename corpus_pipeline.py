@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder and read again as
 the next stage's ``docs``, so no stage's work is repeated when an executor is lost later on.
+
+Every stage reads whole texts however long, passes further columns on untouched whatever their names, and turns an empty
+table into an empty one. What it does with nulls, ties and repeated rows is in its own docstring.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +18,43 @@ from profilemill.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters and those in no language that the corpus has labels for."""
+    """Drop the documents without letters and those in no language that the corpus has labels for.
+
+    Null and empty texts go, repeated rows stay, and a null ``lang`` is filled in, with the first by name of tied
+    languages. A corpus that has texts but not a single label is an error.
+    """
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 5-word shingles are at least 0.8 alike."""
+    """Keep the first document of each group whose 5-word shingles are at least 0.8 alike.
+
+    A repeated row stays once. Null and empty texts are like no other, and so stay.
+    """
     return jaccard_join.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark such as ``<EMAIL>`` in place of all personal data. Every document stays."""
+    """Put a mark such as ``<EMAIL>`` in place of all personal data. Every row stays, repeated ones too.
+
+    A null or empty text stays as it is, and overlapping finds get the mark of the first.
+    """
     return personal_data.redact_personal_data(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are, from sources that weigh 5, 2 and 1 in turn. A document may come three times."""
+    """Draw as many words as there are, from sources that weigh 5, 2 and 1 in turn. A document may come three times.
+
+    Null is a source of its own. A null or empty text has no words and gets only the copies that its whole source gets.
+    Repeated rows are drawn together.
+    """
     sized = mixing.with_size(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
     mixed = mixing.mix_sources(sized, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     return mixing.repeat_copies(mixed).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
+    """Replace each text by its SentencePiece ids: null for a null text, none for an empty one. Every row stays."""
     encoded = piece_lattice.encode_pieces(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)))
     return encoded.withColumn("n_pieces", F.size("piece_ids"))
 
