@@ -7,6 +7,7 @@ that nobody searches.
 Every result has a name of its own, because the name that Spark would make up spells out the key.
 """
 
+import hmac
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,6 +19,10 @@ BLOCK_BYTES = 16
 _KEY_BYTES = (16, 24, 32)
 
 
+class WrongKeyError(ValueError):
+    pass
+
+
 def encrypt(value: Column, key: bytes, layers: int = 1) -> Column:
     """Text or bytes under AES-ECB with PKCS#7 padding, ``layers`` times over. Null stays null."""
     for _ in range(layers):
@@ -75,6 +80,12 @@ def check_key(key: bytes | None) -> None:
         raise ValueError(f"an AES key has 16, 24 or 32 bytes, not {len(key)}")
 
 
+def key_check_value(key: bytes) -> str:
+    """Sixteen hexadecimal digits that tell keys apart, and give away neither the key nor any ciphertext under it."""
+    check_key(key)
+    return hmac.digest(key, f"check value of an AES-{8 * len(key)} key".encode(), "sha256")[:8].hex()
+
+
 def _key_literal(key: bytes) -> Column:
     check_key(key)
     return F.lit(bytes(key))

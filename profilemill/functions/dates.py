@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 # The API's date format, such as 1990-03-07T04:05:06.789Z, with one to three fraction digits.
 _ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,3}Z\z"
+# Other ways to write a date, and how each is put into that format. A day with slashes has the day first.
+_OTHER_FORMS = {
+    r"\A(\d\d)/(\d\d)/(\d{4})\z": "$3-$2-$1T00:00:00.000Z",
+    r"\A(\d{4}-\d\d-\d\d)\z": "$1T00:00:00.000Z",
+    r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z": "$1.000Z",
+    r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3})\d{1,6}Z\z": "$1Z",
+}
+_HAS_ZONE = r":\d\d?(?:\.\d*)?\s*[A-Za-z+-]"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -15,6 +23,19 @@ def parse_iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
 
 
+def standardized(text: Column) -> Column:
+    """A bare day, or a date with no fraction or too long a one, in the API's format. Other text stays as it is."""
+    for form, standard in _OTHER_FORMS.items():
+        text = F.regexp_replace(text, form, standard)
+    return text
+
+
+def parse_stored_timestamp(text: Column) -> Column:
+    """The instant that any ISO 8601 day or time names, in UTC unless it has a zone; null for other text."""
+    in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return F.when(text.rlike(_HAS_ZONE), text).otherwise(in_utc).try_cast("timestamp")
+
+
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 

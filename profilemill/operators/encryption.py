@@ -7,10 +7,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.functions.crypto import BLOCK_BYTES, decrypt
+from profilemill.functions.crypto import BLOCK_BYTES, WrongKeyError, decrypt
 from profilemill.operators.ciphers import decrypt_columns, encrypt_columns
 from profilemill.operators.frames import stack, with_pinned
-from profilemill.schemas import ANALYTICS_LAYERS, ANALYTICS_PROTECTED, HISTORY_LAYERS, HISTORY_PROTECTED
+from profilemill.schemas import ANALYTICS_LAYERS, ANALYTICS_PROTECTED, HISTORY_LAYERS, HISTORY_PROTECTED, StoreShape
 
 
 def decrypt_history(history: DataFrame, key: bytes) -> DataFrame:
@@ -20,6 +20,17 @@ def decrypt_history(history: DataFrame, key: bytes) -> DataFrame:
     return opened.select("email", "insertion_timestamp", *clear, _unreadable_count(clear).alias("unreadable_count"))
 
 
+def require_readable(rows: DataFrame, shape: StoreShape, key: bytes) -> None:
+    """Raise :class:`WrongKeyError` unless ``key`` reads some value in at least half of the rows that have any.
+
+    One readable value proves nothing, since a store may hold strays under another key.
+    """
+    readable = F.coalesce(*(decrypt(F.col(name), key, shape.layers) for name in shape.protected))
+    read, held = rows.agg(F.count(readable).alias("read"), F.count(F.coalesce(*shape.protected))).first()
+    if 2 * read < held:
+        raise WrongKeyError(f"the {shape.name} is under another key: this one reads {read} of its {held} rows")
+
+
 def rotate_key(rows: DataFrame, columns: Sequence[str], layers: int, old_key: bytes, new_key: bytes) -> DataFrame:
     """Add ``rotated``. Rows that ``old_key`` can read in full are now under ``new_key``; the others are unchanged."""
     clear = _clear_names(columns)

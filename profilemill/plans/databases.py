@@ -1,7 +1,8 @@
 """The regular upkeep of the history and analytics databases, as one job.
 
-A database offers no all-or-nothing write through its connector. So both stores are first worked out in full in a
-staging folder, and only then written back. If the job stops while it writes, the next run begins by finishing that.
+The job decides on keys and a few narrow columns which rows must go, change or come, and sends only those. Readers see
+all other rows throughout. A database offers no all-or-nothing write through its connector, so the changes are first
+saved in a staging folder. If the job stops while it sends them, the next run begins by sending them again.
 """
 
 import logging
@@ -13,13 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.operators import consistency, subjects
-from profilemill.operators.history import clustered, within_retention
+from profilemill.operators.frames import stack
+from profilemill.operators.history import within_retention
+from profilemill.operators.skew import lookup_join
 from profilemill.plans.dashboard import refresh_dashboard
 from profilemill.plans.privacy import trace_subjects
-from profilemill.schemas import ANALYTICS, HISTORY, LONG, record
+from profilemill.schemas import ANALYTICS_STORE, HISTORY_KEY, HISTORY_STORE, LONG, StoreShape, record
 from profilemill.session import Scratch
+from profilemill.sources.changes import ChangeSet
 from profilemill.sources.connectors import Connector, scan_analytics, scan_history, write_reports
 from profilemill.sources.files import Folder
+from profilemill.sources.key_checks import claim_key
 
 log = logging.getLogger(__name__)
 
@@ -36,16 +41,31 @@ class Databases:
     analytics: Connector
     reports: Connector
 
+    def shaped(self) -> list[tuple[Connector, StoreShape]]:
+        """Documents come first, so that the history, which alone leads to them, never loses a row before they do."""
+        return [(self.analytics, ANALYTICS_STORE), (self.history, HISTORY_STORE)]
+
 
 def run_upkeep(
-    databases: Databases, tickets: DataFrame, key: bytes, cutoff: datetime, as_of: date, staging: str
+    databases: Databases,
+    tickets: DataFrame,
+    key: bytes,
+    cutoff: datetime,
+    as_of: date,
+    staging: str,
+    compact: bool = False,
 ) -> DataFrame:
     """Erase, purge before ``cutoff``, drop copies, repair, and refresh ages to ``as_of``; then redo the dashboard.
 
-    Returns the messages on which the stores still disagree, which are also stored as the report ``differences``.
-    Nothing else may write to the stores meanwhile. A second run changes neither store.
+    Returns the messages on which the stores still disagree, which are also stored as the report ``differences``. A key
+    other than the stores' own is an error before any write. Nothing else may write to the stores meanwhile, and a
+    second run changes neither.
+
+    A store in a folder only hides a deleted row. The report ``files_to_delete`` lists the files that still hold any.
+    With ``compact`` such a store is rewritten first, so that none of those files is ``in_use``.
     """
     spark = tickets.sparkSession
+    claim_key(spark, databases.shaped(), key)
     root = Folder(spark, staging)
     for earlier in (root / name for name in root.names()):
         if (earlier / _STAGED).exists() and not (earlier / _PUBLISHED).exists():
@@ -55,11 +75,15 @@ def run_upkeep(
     _stage(databases, tickets, key, cutoff, as_of, staged)
     _publish(staged, databases)
     staged.remove()
+    for store, shape in databases.shaped() if compact else []:
+        store.compact(spark, shape)
 
     history, analytics = scan_history(spark, databases.history), scan_analytics(spark, databases.analytics)
     refresh_dashboard(analytics, databases.reports)
-    unexpected = consistency.reconcile_stores(history, analytics).where(~F.col("expected")).drop("expected")
-    differences = write_reports({"differences": unexpected}, databases.reports)["differences"]
+    reports = {"differences": consistency.reconcile_stores(history, analytics).where("NOT expected").drop("expected")}
+    if leftovers := {shape.name: store.leftovers(spark, shape) for store, shape in databases.shaped() if store.path}:
+        reports["files_to_delete"] = stack(leftovers, "store")
+    differences = write_reports(reports, databases.reports)["differences"]
     log.info("the stores still differ on %d messages", differences.count())
     return differences
 
@@ -67,23 +91,33 @@ def run_upkeep(
 def _stage(databases: Databases, tickets: DataFrame, key: bytes, cutoff: datetime, as_of: date, staged: Folder) -> None:
     spark = staged.spark
     history, analytics = scan_history(spark, databases.history), scan_analytics(spark, databases.analytics)
+    versions = history.select(*HISTORY_KEY, "ingest_id", "dob_date")
+    documents = analytics.select("doc_id", "ingest_id", "insertion_timestamp")
     people = subjects.subjects(tickets, subjects.ERASE)
+
     with Scratch(spark) as scratch:
         stored_emails, messages = trace_subjects(people, history, key, scratch)
-        unerased = subjects.history_without(history, stored_emails)
-        clustered(within_retention(unerased, cutoff)).write.parquet((staged / "history").path)
-        survivors = spark.read.schema(HISTORY).parquet((staged / "history").path)
+        unerased = subjects.history_without(versions, stored_emails)
+        survivors = scratch.keep(within_retention(unerased, cutoff))
+        gone = ChangeSet.of(HISTORY_STORE, deleted=versions.join(survivors, list(HISTORY_KEY), "left_anti"))
+        gone = gone.save((staged / HISTORY_STORE.name).path).deleted_keys
 
         left = scratch.keep(
-            consistency.without_purged(subjects.analytics_without(analytics, messages), unerased, survivors)
+            consistency.without_purged(subjects.analytics_without(documents, messages), unerased, survivors)
         )
         unique = consistency.without_copies(left, scratch.keep(consistency.repeated_messages(left)))
+        dropped = scratch.keep(documents.select("doc_id").join(unique, "doc_id", "left_anti"))
+        aged = consistency.with_fresh_age(analytics, as_of).where(~F.col("age").eqNullSafe(F.col("old_age")))
+
         missing = scratch.keep(consistency.messages_without_document(survivors, left))
-        repaired = consistency.with_unused_ids(
-            scratch.keep(consistency.rebuild_documents(survivors, missing, key)), analytics
-        )
-        documents = consistency.with_fresh_age(unique.select(ANALYTICS.names).unionByName(repaired), as_of)
-        documents.select(ANALYTICS.names).write.parquet((staged / "analytics").path)
+        sources = lookup_join(history, missing, ["ingest_id"], "left_semi").join(gone, list(HISTORY_KEY), "left_anti")
+        rebuilt = scratch.keep(consistency.rebuild_documents(sources, missing, key))
+        ChangeSet.of(
+            ANALYTICS_STORE,
+            deleted=dropped,
+            updated=aged.join(dropped, "doc_id", "left_anti"),
+            inserted=consistency.with_fresh_age(consistency.with_unused_ids(rebuilt, analytics), as_of),
+        ).save((staged / ANALYTICS_STORE.name).path)
 
         # A ticket's receipt adds up what all runs have erased for it.
         earlier = databases.reports.part("erasure_receipts").read(spark, RECEIPT)
@@ -93,12 +127,9 @@ def _stage(databases: Databases, tickets: DataFrame, key: bytes, cutoff: datetim
 
 
 def _publish(staged: Folder, databases: Databases) -> None:
-    """Documents go first, so that the history, which alone leads to them, never loses a row before they do."""
-    targets = {
-        "analytics": (databases.analytics, ANALYTICS),
-        "history": (databases.history, HISTORY),
-        "receipts": (databases.reports.part("erasure_receipts"), RECEIPT),
-    }
-    for name, (connector, schema) in targets.items():
-        connector.replace(staged.spark.read.schema(schema).parquet((staged / name).path))
+    for store, shape in databases.shaped():
+        counts = store.apply(ChangeSet.load(staged.spark, shape, (staged / shape.name).path))
+        log.info("%s: %s", shape.name, ", ".join(f"{count} rows {kind}" for kind, count in counts.items()))
+    receipts = staged.spark.read.schema(RECEIPT).parquet((staged / "receipts").path)
+    databases.reports.part("erasure_receipts").replace(receipts)
     staged.add_empty_file(_PUBLISHED)

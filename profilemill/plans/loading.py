@@ -22,6 +22,7 @@ def adopt_stores(stores: Stores, history: DataFrame | None = None, analytics: Da
 
 def backfill_json_files(folder: str, stores: Stores, key: bytes) -> None:
     """Load a folder of JSON Lines files into both stores, by the consumer's rules."""
+    stores.claim_key(key)
     stores.ensure_tables()
     profiles = with_reason(read_profile_json(stores.spark, folder, curation.STORED_PROFILE))
     off_topic = {name: F.lit(None).cast("long") for name in ("topic_partition", "topic_offset")}
@@ -41,6 +42,7 @@ def backfill_json_files(folder: str, stores: Stores, key: bytes) -> None:
 
 def upsert_history(messages: DataFrame, stores: Stores, key: bytes) -> DataFrame:
     """Merge messages into the history, overwriting repeated keys. Return it with each row's ``change``."""
+    stores.claim_key(key)
     curated = materialize(curation.curate_stream(messages, key))
     stores.write_history(curation.history_rows(curated), overwrite=True)
     stores.write_rejects(_not_in(stores.rejects, reject_rows(curated), "reason"))

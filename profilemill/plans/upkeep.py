@@ -18,6 +18,7 @@ from profilemill.sources.tables import Table
 
 def repair_analytics(history: DataFrame, stores: Stores, key: bytes) -> DataFrame:
     """Append the documents that ``history`` is due but the analytics store lacks, under unused ids. Return them."""
+    stores.claim_key(key)
     stored = stores.analytics.read()
     messages = materialize(consistency.messages_without_document(history, stored))
     lost = materialize(consistency.rebuild_documents(history, messages, key))

@@ -1,6 +1,7 @@
 """The declared shape of the profile record and of every table that carries it."""
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql.types import (
     BinaryType,
@@ -136,3 +137,22 @@ HISTORY_PROTECTED = ("email", "complete_name", "complete_address", "phone", "cel
 HISTORY_LAYERS = 1
 ANALYTICS_PROTECTED = ("complete_name", "complete_address")
 ANALYTICS_LAYERS = 2
+
+# The check value of one of the keys that a store has had, numbered from its first.
+KEY_CHECK = record(number=INT, check_value=TEXT)
+
+
+class StoreShape(NamedTuple):
+    """What a job must know of a store, wherever that lives: its columns, its key, and what is encrypted how often."""
+
+    name: str
+    schema: StructType
+    key: tuple[str, ...]
+    protected: tuple[str, ...] = ()
+    layers: int = 0
+    time_column: str | None = "insertion_timestamp"
+
+
+HISTORY_STORE = StoreShape("history", HISTORY, HISTORY_KEY, HISTORY_PROTECTED, HISTORY_LAYERS)
+ANALYTICS_STORE = StoreShape("analytics", ANALYTICS, ("doc_id",), ANALYTICS_PROTECTED, ANALYTICS_LAYERS)
+REJECT_STORE = StoreShape("rejects", REJECT, ("ingest_id",), time_column=None)

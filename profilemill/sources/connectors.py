@@ -3,15 +3,22 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
-from profilemill.schemas import ANALYTICS, HISTORY, HISTORY_KEY
+from profilemill.functions.dates import parse_stored_timestamp
+from profilemill.schemas import ANALYTICS_STORE, HISTORY, HISTORY_STORE, INSTANT, StoreShape, record, subset
+from profilemill.sources.changes import DELETED, INSERTED, UPDATED, ChangeSet
+from profilemill.sources.deletion import CASSANDRA_SETTINGS, CassandraDeleter, Deleter, MongoDeleter, delete_keys
 from profilemill.sources.files import Folder
-from profilemill.sources.tables import Table, no_rows, read_rows
+from profilemill.sources.tables import COMMIT_NO, Table, no_rows, read_rows
+
+KEY_CHECKS = "key_checks"
 
 _CASSANDRA = "cassandra://"
+_CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 # The Cassandra connector empties a table only when it is told twice.
 _OVERWRITE = {"confirm.truncate": "true"}
 
@@ -20,45 +27,142 @@ _OVERWRITE = {"confirm.truncate": "true"}
 class Connector:
     """A Spark data source and its options.
 
-    Parquet at a ``path`` can stand in for a database. It is written as a table of this library, so that replacing
+    Parquet at a ``path`` can stand in for a database. It is written as a table of this library, so that changing
     its rows is all-or-nothing and removes no file.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def path(self) -> str | None:
+        """The folder, if the source is one."""
+        return self.options.get("path") if self.format == "parquet" else None
+
+    def exists(self, spark: SparkSession) -> bool:
+        return self.path is None or Folder(spark, self.path).exists()
+
     def read(self, spark: SparkSession, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
-        if self._path is None:
+        if self.path is None:
             return spark.read.schema(schema).format(self.format).options(**self.options).load()
-        return (
-            read_rows(spark, self._path, schema, key) if Folder(spark, self._path).exists() else no_rows(spark, schema)
-        )
+        return read_rows(spark, self.path, schema, key) if self.exists(spark) else no_rows(spark, schema)
+
+    def scan(self, spark: SparkSession, shape: StoreShape) -> DataFrame:
+        """A store's rows with their declared types, whichever types the source has.
+
+        Each column is read as it is stored and then converted, with null where that fails. A missing one is null.
+        """
+        rows = self.read(spark, self._stored_schema(spark, shape), shape.key)
+        return rows.withColumns(_conversions(rows, shape.schema))
 
     def write(self, rows: DataFrame) -> None:
-        if self._path is None:
+        if self.path is None:
             rows.write.format(self.format).options(**self.options).mode("append").save()
         else:
-            Table(rows.sparkSession, self._path).append(rows)
+            Table(rows.sparkSession, self.path).append(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` all that the source holds. A database is emptied first, so they must not be read from it."""
-        if self._path is not None:
-            Table(rows.sparkSession, self._path).replace(rows)
+        if self.path is not None:
+            Table(rows.sparkSession, self.path).replace(rows)
         elif "path" in self.options:
             raise ValueError("files can be replaced only in the Parquet format")
         else:
             rows.write.format(self.format).options(**self.options, **_OVERWRITE).mode("overwrite").save()
 
+    def apply(self, changes: ChangeSet) -> dict[str, int]:
+        """Send the changed keys and nothing else. Return how many rows were deleted, updated and inserted."""
+        counts = changes.counts()
+        if counts[DELETED]:
+            self.delete(changes.deleted_keys, changes.shape)
+        if counts[UPDATED] or counts[INSERTED]:
+            self.upsert(changes.written_rows, changes.shape)
+        return counts
+
+    def upsert(self, rows: DataFrame, shape: StoreShape) -> None:
+        """Write each row in place of any with its key."""
+        if self.path is not None:
+            self._typed_table(rows.sparkSession, shape).upsert(rows, retire=rows)
+        elif self.format == "mongodb":
+            by_key = {"operationType": "replace", "idFieldList": ",".join(shape.key)}
+            Connector(self.format, {**self.options, **by_key}).write(rows)
+        elif self.format == _CASSANDRA_FORMAT:
+            self.write(rows)
+        else:
+            raise ValueError(f"rows cannot be changed by key in the format {self.format}")
+
+    def delete(self, keys: DataFrame, shape: StoreShape) -> None:
+        """Delete the rows with these keys, as far as there are any."""
+        spark = keys.sparkSession
+        if self.path is None:
+            delete_keys(keys, self.deleter(spark))
+        else:
+            self._typed_table(spark, shape).upsert(no_rows(spark, shape.schema), retire=keys)
+
+    def deleter(self, spark: SparkSession) -> Deleter:
+        """Reaches the database just as its Spark connector does."""
+        if self.format == "mongodb":
+            return MongoDeleter(*(self.options[name] for name in ("connection.uri", "database", "collection")))
+        if self.format != _CASSANDRA_FORMAT:
+            raise ValueError(f"rows cannot be changed by key in the format {self.format}")
+        names = {name: f"spark.cassandra.{name}" for name in CASSANDRA_SETTINGS}
+        settings = {name: self.options.get(full, spark.conf.get(full, None)) for name, full in names.items()}
+        return CassandraDeleter(self.options["keyspace"], self.options["table"], settings)
+
+    def compact(self, spark: SparkSession, shape: StoreShape) -> None:
+        """Rewrite a folder's rows, so that it no longer reads any file with a deleted row. Databases do this themselves."""
+        if self.path is not None:
+            self._table(spark, shape).compact()
+
+    def leftovers(self, spark: SparkSession, shape: StoreShape) -> DataFrame:
+        """Each ``file`` of a folder that holds a deleted row or its key, and whether it is still ``in_use``."""
+        table, key = self._table(spark, shape), subset(shape.schema, shape.key)
+        folders = [folder.path for folder in (table.folder, table.retired_folder) if folder.exists()]
+        every = spark.read.schema(key).option("recursiveFileLookup", "true").parquet(*folders)
+        placed = every.withColumn("file", F.col("_metadata.file_path"))
+        files = placed.join(self.read(spark, key, shape.key), key.names, "left_anti").select("file").distinct()
+        commit = F.regexp_extract("file", rf"/{COMMIT_NO}=(\d+)/[^/]+$", 1)
+        return files.withColumn("in_use", commit.isin([str(live.number) for live in table.live_commits()]))
+
     def part(self, name: str) -> "Connector":
         """The table, collection or folder ``name`` within this keyspace, database or folder."""
-        if self._path is not None:
-            return Connector(self.format, {**self.options, "path": f"{self._path}/{name}"})
+        if self.path is not None:
+            return Connector(self.format, {**self.options, "path": f"{self.path}/{name}"})
         place = {"collection": name, "operationType": "insert"} if self.format == "mongodb" else {"table": name}
         return Connector(self.format, {**self.options, **place})
 
-    @property
-    def _path(self) -> str | None:
-        return self.options.get("path") if self.format == "parquet" else None
+    def beside(self, name: str) -> "Connector":
+        """A place for notes on this table or collection, which its readers do not see."""
+        if "path" in self.options:
+            return Connector("parquet", {"path": f"{self.options['path']}/_{name}"})
+        return self.part(f"{self.options.get('collection') or self.options.get('table')}_{name}")
+
+    def _stored_schema(self, spark: SparkSession, shape: StoreShape) -> StructType:
+        """The declared columns, each with the type that the source has for it."""
+        if not self.exists(spark):
+            return shape.schema
+        try:
+            if self.path is None or (table := Table(spark, self.path, key=shape.key)).is_new():
+                found = spark.read.format(self.format).options(**self.options).load().schema
+            else:
+                found = table.read().schema
+        except AnalysisException as problem:
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return shape.schema
+        # A time without a zone can be read as an instant in UTC directly, which keeps filters on it in the scan.
+        kinds = {column.name: column.dataType for column in found if column.dataType != TimestampNTZType()}
+        return record(**{column.name: kinds.get(column.name, column.dataType) for column in shape.schema})
+
+    def _table(self, spark: SparkSession, shape: StoreShape) -> Table:
+        return Table(spark, self.path, shape.schema, shape.key, shape.time_column)
+
+    def _typed_table(self, spark: SparkSession, shape: StoreShape) -> Table:
+        """Plain Parquet, or a table with other types, is copied once before its rows can be changed."""
+        table = self._table(spark, shape)
+        if self.exists(spark) and (table.is_new() or self._stored_schema(spark, shape) != shape.schema):
+            table.replace(self.scan(spark, shape))
+        return table
 
 
 def open_connector(address: str) -> Connector:
@@ -76,7 +180,7 @@ def open_connector(address: str) -> Connector:
 
 def cassandra_history(keyspace: str, table: str) -> Connector:
     """A copy of the history. Cassandra overwrites on a repeated key, so a replayed batch is harmless."""
-    return Connector("org.apache.spark.sql.cassandra", {"keyspace": keyspace, "table": table})
+    return Connector(_CASSANDRA_FORMAT, {"keyspace": keyspace, "table": table})
 
 
 def cassandra_history_ddl(keyspace: str, table: str, replicas: int = 3) -> list[str]:
@@ -89,6 +193,8 @@ def cassandra_history_ddl(keyspace: str, table: str, replicas: int = 3) -> list[
         f"WITH replication = {{'class': 'NetworkTopologyStrategy', 'replication_factor': {replicas}}}",
         f"CREATE TABLE IF NOT EXISTS {keyspace}.{table} ({columns}, PRIMARY KEY (email, insertion_timestamp)) "
         "WITH CLUSTERING ORDER BY (insertion_timestamp DESC)",
+        f"CREATE INDEX IF NOT EXISTS ON {keyspace}.{table} (insertion_timestamp)",
+        f"CREATE TABLE IF NOT EXISTS {keyspace}.{table}_{KEY_CHECKS} (number int PRIMARY KEY, check_value text)",
     ]
 
 
@@ -110,20 +216,18 @@ def is_mongodb(address: str) -> bool:
 
 
 def scan_analytics(spark: SparkSession, source: Connector) -> DataFrame:
-    """The analytics documents of any source, read with their declared schema."""
-    return source.read(spark, ANALYTICS)
+    """The analytics documents of any source with their declared schema, also if it holds the dates as text."""
+    return source.scan(spark, ANALYTICS_STORE)
 
 
 def scan_history(spark: SparkSession, source: Connector) -> DataFrame:
-    """The history rows of any source, read with their declared schema."""
-    return source.read(spark, HISTORY, HISTORY_KEY)
+    """The history rows of any source with their declared schema, also if it holds the dates as text."""
+    return source.scan(spark, HISTORY_STORE)
 
 
 def coerce_timestamps(analytics: DataFrame) -> DataFrame:
     """Turn dates that a source holds as text into timestamps; null where that fails."""
-    return analytics.withColumns(
-        {name: F.col(name).try_cast("timestamp") for name in ("dob_date", "registration_date")}
-    )
+    return analytics.withColumns(_conversions(analytics, record(dob_date=INSTANT, registration_date=INSTANT)))
 
 
 def write_reports(reports: Mapping[str, DataFrame], target: str | Connector) -> dict[str, DataFrame]:
@@ -132,3 +236,11 @@ def write_reports(reports: Mapping[str, DataFrame], target: str | Connector) ->
     for name, rows in reports.items():
         database.part(name).replace(rows)
     return {name: database.part(name).read(rows.sparkSession, rows.schema) for name, rows in reports.items()}
+
+
+def _conversions(rows: DataFrame, declared: StructType) -> dict[str, Column]:
+    def converted(value: Column, kind: DataType) -> Column:
+        return parse_stored_timestamp(value.cast("string")) if kind == INSTANT else value.try_cast(kind)
+
+    others = (column for column in declared if rows.schema[column.name].dataType != column.dataType)
+    return {column.name: converted(F.col(column.name), column.dataType) for column in others}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilemill.schemas import ANALYTICS, ARCHIVE, HISTORY, MESSAGE, RESPONSE, TICKET
 from profilemill.session import configure
+from profilemill.sources.connectors import Connector
 from profilemill.sources.topics import stream_parquet
 
 TABLES = {
@@ -20,8 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_connector(data_dir: str, name: str) -> Connector:
+    return Connector("parquet", {"path": table_path(data_dir, name)})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    rows = configure(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return rows if rows.columns == TABLES[name].names else rows.select(TABLES[name].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from profilemill.operators.curation import one_row_per_version
 from profilemill.operators.history import clustered
 from profilemill.operators.spans import Span
-from profilemill.schemas import ANALYTICS, BYTES, HISTORY, HISTORY_KEY, LONG, REJECT, record
+from profilemill.schemas import ANALYTICS_STORE, BYTES, HISTORY_KEY, HISTORY_STORE, LONG, REJECT_STORE, record
 from profilemill.session import cached
 from profilemill.sources.catalog import Namespace
 from profilemill.sources.connectors import Connector
+from profilemill.sources.key_checks import claim_key, verify_key
 from profilemill.sources.tables import Table
 
 _INSERTED = "insertion_timestamp"
@@ -37,9 +38,10 @@ class Stores:
     ):
         self.spark = spark
         self.root = str(root)
-        self.history = Table(spark, f"{root}/profile_history", HISTORY, HISTORY_KEY, time_column=_INSERTED)
-        self.analytics = Table(spark, f"{root}/profile_analytics", ANALYTICS, time_column=_INSERTED)
-        self.rejects = Table(spark, f"{root}/rejects", REJECT)
+        shapes = {"profile_history": HISTORY_STORE, "profile_analytics": ANALYTICS_STORE, "rejects": REJECT_STORE}
+        self.history, self.analytics, self.rejects = (
+            Table(spark, f"{root}/{name}", shape.schema, shape.key, shape.time_column) for name, shape in shapes.items()
+        )
         self.senders = Table(spark, f"{root}/senders", record(email=BYTES, ingest_id=LONG))
         self.blocked = Table(spark, f"{root}/blocked_messages", _BY_TICKET)
         self.erased = Table(spark, f"{root}/erased_messages", _BY_TICKET)
@@ -47,6 +49,16 @@ class Stores:
         self._catalog: Namespace | None = None
         self._history_copy = history_copy
         self._analytics_copy = analytics_copy
+        places = (connector_of(self.history), connector_of(self.analytics), history_copy, analytics_copy)
+        self._encrypted = [(place, shape) for place, shape in zip(places, 2 * [HISTORY_STORE, ANALYTICS_STORE]) if place]
+
+    def verify_key(self, key: bytes) -> None:
+        """Raise :class:`~profilemill.functions.crypto.WrongKeyError` if a store or its copy is under another key."""
+        verify_key(self.spark, self._encrypted, key)
+
+    def claim_key(self, key: bytes) -> None:
+        """Verify the key and keep its check value with the stores. Every job does so before it writes ciphertext."""
+        claim_key(self.spark, self._encrypted, key)
 
     def ensure_tables(self) -> None:
         """Create the namespace and its tables if they are absent, and bring them up to date."""
@@ -103,3 +115,8 @@ class Stores:
         if self._history_copy:
             self._history_copy.write(versions)
         self.history.upsert(clustered(versions), overwritten, label)
+
+
+def connector_of(table: Table) -> Connector:
+    """A table of the stores, for the jobs that also work on databases."""
+    return Connector("parquet", {"path": table.folder.path})

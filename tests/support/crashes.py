@@ -1,11 +1,13 @@
 """Stopping a job between any two of its writes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from profilemill.sources.files import Folder
+from tests.support.databases import Server
 
 
 class Crash(Exception):
@@ -35,3 +37,19 @@ def run_with_crashes(monkeypatch: pytest.MonkeyPatch, job: Callable[[], object],
             except (Crash, StreamingQueryException):
                 if len(crashed) == before:
                     raise
+
+
+def run_with_lost_writes(server: Server, job: Callable[[], object], tables: Collection[str]) -> int:
+    """Run ``job`` until it ends, while each kind of write to each of ``tables`` fails once. Return how many did."""
+    failed = set()
+
+    def fail_once(table: str, operation: str) -> None:
+        if table in tables and (table, operation) not in failed:
+            failed.add((table, operation))
+            raise Crash
+
+    server.fail_before = fail_once
+    while True:
+        with suppress(Crash):
+            job()
+            return len(failed)

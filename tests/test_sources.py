@@ -263,6 +263,8 @@ def test_a_mongodb_address_names_server_database_and_collection():
 
 
 def test_the_cassandra_table_has_the_key_of_the_history():
-    _, table = connectors.cassandra_history_ddl("profiles", "history")
+    _, table, index, key_checks = connectors.cassandra_history_ddl("profiles", "history")
+    assert index.endswith("ON profiles.history (insertion_timestamp)")
+    assert connectors.cassandra_history("profiles", "history").beside("key_checks").options["table"] in key_checks
     assert "email blob, insertion_timestamp timestamp, ingest_id bigint, gender text" in table
     assert "PRIMARY KEY (email, insertion_timestamp)" in table
