@@ -91,6 +91,17 @@ def successful_answers(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
     return answers.join(succeeded, "response_id", "left_semi")
 
 
+def open_requests(requests: DataFrame, responses: DataFrame, max_attempts: int = MAX_FAILURES) -> DataFrame:
+    """The ``requests`` that have neither succeeded in ``responses`` nor run out of tries, with their ``attempts``."""
+    configure(responses.sparkSession)
+    succeeded = (F.col("status") == 200) & first_result(F.col("body")).isNotNull()
+    tried = responses.groupBy("request_id").agg(F.count("*").alias("_tries"), F.count_if(succeeded).alias("_successes"))
+    joined = requests.join(tried, "request_id", "left").fillna(0, ["_tries", "_successes"])
+    attempts = (F.col("_tries") + (F.col("attempts") if "attempts" in requests.columns else 0)).cast("int")
+    still_open = joined.where((F.col("_successes") == 0) & (attempts < max_attempts))
+    return still_open.withColumn("attempts", attempts).drop("_tries", "_successes")
+
+
 def _outcomes(responses: DataFrame) -> DataFrame:
     """Each attempt's ``outcome``: ``sent``, ``failures`` for no answer or a useless 200, or ``skipped``."""
     configure(responses.sparkSession)

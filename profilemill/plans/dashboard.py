@@ -9,6 +9,7 @@ from profilemill.operators.frames import stack
 from profilemill.plans.producer import publish_profiles
 from profilemill.schemas import DAY, DOUBLE, LONG, TEXT, record
 from profilemill.sources.connectors import Connector, coerce_timestamps, write_reports
+from profilemill.sources.progress import Progress
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import Table
 from profilemill.sources.topics import Topic
@@ -19,15 +20,19 @@ log = logging.getLogger(__name__)
 DAILY_SUMMARY = record(day=DAY, nat=TEXT, user_count=LONG, age_count=LONG, total_age=LONG, avg_age=DOUBLE)
 
 
-def refresh_dashboard(analytics: DataFrame, target: str | Connector) -> dict[str, DataFrame]:
-    """Replace the table of each of the three charts, in a folder or a database, and return them by name."""
+def draw_charts(analytics: DataFrame) -> dict[str, DataFrame]:
+    """The data of the three charts, by name."""
     analytics = coerce_timestamps(analytics)
-    charts = {
+    return {
         "age_by_gender": reports.total_age_by_gender(analytics),
         "registration": reports.registration_age_points(analytics),
         "nationality": reports.rank_nationalities(reports.users_by_nationality(analytics)),
     }
-    return write_reports(charts, target)
+
+
+def refresh_dashboard(analytics: DataFrame, target: str | Connector) -> dict[str, DataFrame]:
+    """Replace the table of each of the three charts, in a folder or a database, and return them by name."""
+    return write_reports(draw_charts(analytics), target)
 
 
 def chart_series(charts: dict[str, DataFrame]) -> DataFrame:
@@ -59,9 +64,10 @@ def run_chain(
     Each stage reads what the one before has stored and skips what it has done, so the chain can be
     run again after a stop at any point.
     """
-    publish_profiles(responses, topic, source)
+    progress = f"{stores.root}/_published"
+    publish_profiles(responses, topic, source, progress)
     Consumer(stores, key).catch_up(topic.stream())
     charts = refresh_dashboard(stores.analytics.read(), target)
-    totals = {"sent": topic.read().count(), **stores.totals()}
+    totals = {"sent": Progress(stores.spark, progress, source).total(), **stores.totals()}
     log.info("%(sent)d sent, %(inserted)d inserted, %(rejected)d rejected", totals)
     return charts, totals

@@ -1,14 +1,16 @@
 """The producer's jobs: from the API, or from the archive, to the topic."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 
 from profilemill.operators import polling
 from profilemill.operators.messages import encode_profiles
-from profilemill.schemas import RESPONSE
-from profilemill.sources.api import RetryPolicy, Transport, read_profile_api
-from profilemill.sources.tables import Table, write_report
+from profilemill.sources.api import RetryPolicy, Transport
+from profilemill.sources.poller import Poller
+from profilemill.sources.progress import Progress
+from profilemill.sources.tables import write_report
 from profilemill.sources.topics import Topic, from_source
 
 log = logging.getLogger(__name__)
@@ -24,11 +26,13 @@ def poll_api(
     """Make the requests, add every attempt to the log at ``target``, and return the log.
 
     The API cannot be replayed, but the log can, so every later job reads the log. Under a ``label``
-    that the log already has, no request is made.
+    that the log already has, only the requests are made that a spent failure budget has left waiting.
     """
-    responses = Table(requests.sparkSession, target, RESPONSE)
-    responses.append(read_profile_api(requests, transport, policy), label)
-    return responses.read()
+    poller = Poller(requests.sparkSession, target, transport, policy)
+    poller.poll(requests, label or uuid.uuid4().hex)
+    if policy.failure_budget and (waiting := poller.waiting().count()):
+        log.warning("the failure budget is spent; %d requests wait for the next run", waiting)
+    return poller.log.read()
 
 
 def settle_requests(responses: DataFrame, target: str) -> DataFrame:
@@ -38,15 +42,25 @@ def settle_requests(responses: DataFrame, target: str) -> DataFrame:
     return outcomes
 
 
-def publish_profiles(responses: DataFrame, topic: Topic, source: str | None = None) -> int:
-    """Send the profile of each accepted response that the topic lacks, and return how many were sent."""
-    sent = topic.publish(from_source(polling.accepted_profiles(responses), source))
+def publish_profiles(responses: DataFrame, topic: Topic, source: str | None = None, progress: str | None = None) -> int:
+    """Send the profile of each accepted response that was not sent before, and return how many were sent.
+
+    The folder ``progress`` remembers what each source has sent to this topic. Without it the whole topic is read to
+    find that out, and a message that the topic has dropped is sent again.
+    """
+    sent = _publish(polling.accepted_profiles(responses), topic, source, progress)
     log.info("%d profiles sent", sent)
     return sent
 
 
-def replay_archive(archive: DataFrame, topic: Topic, source: str | None = None) -> int:
-    """Send each archived record that the topic lacks, and return how many were sent."""
-    sent = topic.publish(from_source(encode_profiles(archive), source))
+def replay_archive(archive: DataFrame, topic: Topic, source: str | None = None, progress: str | None = None) -> int:
+    """Send each archived record that was not sent before, as :func:`publish_profiles` does for responses."""
+    sent = _publish(encode_profiles(archive), topic, source, progress)
     log.info("%d archived profiles sent", sent)
     return sent
+
+
+def _publish(messages: DataFrame, topic: Topic, source: str | None, progress: str | None) -> int:
+    if progress is None:
+        return topic.publish(from_source(messages, source))
+    return Progress(messages.sparkSession, progress, source).publish(messages, topic)

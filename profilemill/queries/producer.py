@@ -17,7 +17,7 @@ from profilemill.sources.topics import FolderTopic
 def publish_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the profile of each good answer until its session's seventh failure, and return the messages."""
     topic = FolderTopic(spark, work_folder(spark, "topic"))
-    producer.publish_profiles(read_table(spark, data_dir, "api_responses"), topic)
+    producer.publish_profiles(read_table(spark, data_dir, "api_responses"), topic, progress=topic.progress)
     email = text_member(F.parse_json(F.col("value").cast("string")), "$.email")
     published = topic.read(record(MESSAGE, session_id=LONG))
     return published.select(F.col("ingest_id").alias("response_id"), "session_id", email.alias("email"), "value")
@@ -36,7 +36,7 @@ def api_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_profile_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive onto a topic, and return each message with the number of nulls that it spells out."""
     topic = FolderTopic(spark, work_folder(spark, "topic"))
-    producer.replay_archive(read_table(spark, data_dir, "raw_profiles"), topic)
+    producer.replay_archive(read_table(spark, data_dir, "raw_profiles"), topic, progress=topic.progress)
     parsed = parse_messages(topic.read().withColumn("message", F.col("value")))
     return parsed.select(
         "ingest_id", F.col("message").alias("value"), null_count(F.col("profile"), PROFILE).alias("null_count")

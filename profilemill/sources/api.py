@@ -110,18 +110,23 @@ def read_profile_api(requests: DataFrame, transport: Transport, policy: RetryPol
 
     ``requests`` needs ``request_id`` and ``session_id``, and may be a stream. Each of its partitions is
     one poller, so their number and the ``policy`` set the load on the API. A request that waits for its next
-    attempt holds up no other. The API answers differently every time: store the result before anything reads it twice.
+    attempt holds up no other, and one with a column ``attempts`` has had that many already. The API answers differently
+    every time: store the result before anything reads it twice.
     """
-    schema = to_arrow_schema(RESPONSE)
 
     def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log = _attempts((request for batch in batches for request in batch.to_pylist()), transport, policy)
-        while rows := list(islice(log, _ROWS_PER_FLUSH)):
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        yield from poll_requests((request for batch in batches for request in batch.to_pylist()), transport, policy)
 
     return requests.mapInArrow(poll, RESPONSE)
 
 
+def poll_requests(requests: Iterator[dict], transport: Transport, policy: RetryPolicy) -> Iterator[pa.RecordBatch]:
+    """The work of one poller, inside a task."""
+    log, schema = _attempts(requests, transport, policy), to_arrow_schema(RESPONSE)
+    while rows := list(islice(log, _ROWS_PER_FLUSH)):
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def _attempts(requests: Iterator[dict], transport: Transport, policy: RetryPolicy) -> Iterator[dict[str, Any]]:
     """The log rows of one poller. Retries wait in a queue, ordered by the time at which they are due."""
     retries: list[tuple[float, int, dict, int]] = []
@@ -137,7 +142,7 @@ def _attempts(requests: Iterator[dict], transport: Transport, policy: RetryPolic
                 if retries and retries[0][0] <= now:
                     _, _, request, attempt = heapq.heappop(retries)
                 else:
-                    request, attempt, fresh = fresh, 0, next(requests, None)
+                    request, attempt, fresh = fresh, fresh.get("attempts") or 0, next(requests, None)
                 started = datetime.now(UTC)
                 running[pool.submit(transport, request, attempt)] = request, attempt, started
                 next_start = now + policy.min_interval_seconds

@@ -20,6 +20,9 @@ _OFFSET_BITS = 48
 class Topic(ABC):
     """Unkeyed messages in the shape of :data:`profilemill.schemas.MESSAGE`."""
 
+    # Where producers can keep their progress unless they are told otherwise. A broker offers no such place.
+    progress: str | None = None
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
@@ -41,8 +44,8 @@ class Topic(ABC):
     def publish(self, messages: DataFrame) -> int:
         """:meth:`send` the messages that the topic does not hold yet, by ingest_id and value.
 
-        What the topic holds is the only record of progress, so a run that stopped at any point can simply
-        be repeated. A message is never held back because another one has its id.
+        This reads the whole topic, so it is for finishing a send that stopped midway. A message is never held back
+        because another one has its id.
         """
         digest = F.xxhash64("value")
         held = self.read().select("ingest_id", digest.alias("digest"))
@@ -62,6 +65,7 @@ class FolderTopic(Topic):
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
+        self.progress = f"{self.folder.path}/_published"
         self._files_per_batch = files_per_batch
 
     def read(self, schema: StructType = MESSAGE) -> DataFrame:
@@ -70,6 +74,8 @@ class FolderTopic(Topic):
         return self.spark.read.schema(schema).parquet(self.folder.path)
 
     def stream(self) -> DataFrame:
+        if not self.folder.exists():
+            self.folder.create()
         return stream_parquet(self.spark, self.folder.path, MESSAGE, self._files_per_batch)
 
     def _append(self, messages: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint beside their tables, and batches that can be replayed."""
 
+import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -12,7 +13,7 @@ from profilemill.session import cached, configure, overridden
 from profilemill.sources.files import Folder
 from profilemill.sources.tables import Table
 
-_CHECKPOINT = "_checkpoint"
+CHECKPOINT = "_checkpoint"
 
 # Every state partition costs a file per batch, and a report of a few thousand rows needs only a few.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -52,10 +53,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Run a batch at each interval ``every``, or without one stop once the stream is caught up with."""
-        trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         with overridden(self.spark, self.settings):
-            return writer.option("checkpointLocation", f"{self.root}/{_CHECKPOINT}").trigger(**trigger).start()
+            return writer.option("checkpointLocation", f"{self.root}/{CHECKPOINT}").trigger(**_trigger(every)).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that the stream holds and this job has not seen yet."""
@@ -68,15 +68,23 @@ class StreamJob(ABC):
             if self.output_mode != "append":
                 # An aggregate saves its state only as its rows are consumed, and a replay may skip every write.
                 batch.count()
-            self.write_batch(batch, f"{query_id}-{batch_id}")
+            self.write_batch(batch, batch_label(query_id, batch_id))
         for table in vars(self).values():
             if isinstance(table, Table):
                 table.compact_if_grown(self.commits_between_compactions)
 
 
+def batch_label(query_id: uuid.UUID | str, batch_id: int) -> str:
+    return f"{query_id}-{batch_id}"
+
+
+def is_batch_label(label: str) -> bool:
+    return bool(re.fullmatch(r"[0-9a-f-]{36}-\d+", label))
+
+
 def require_paused(spark: SparkSession, root: str) -> None:
     """Raise unless the job at ``root``, if there is one, has finished every batch that it began."""
-    checkpoint = Folder(spark, root) / _CHECKPOINT
+    checkpoint = Folder(spark, root) / CHECKPOINT
     begun, finished = (
         {name for name in (checkpoint / log).names() if name.isdigit()} for log in ("offsets", "commits")
     )
@@ -86,16 +94,24 @@ def require_paused(spark: SparkSession, root: str) -> None:
 
 def carry_progress(spark: SparkSession, root: str, new_root: str) -> None:
     """Let a job at ``new_root`` go on where the one at ``root`` has paused, unless it has begun already."""
-    source, target = (Folder(spark, place) / _CHECKPOINT for place in (root, new_root))
+    source, target = (Folder(spark, place) / CHECKPOINT for place in (root, new_root))
     if source.exists() and not target.exists():
         partial = Folder(spark, new_root) / f"_copying_{uuid.uuid4().hex}"
         source.copy_to(partial)
         partial.move_to(target)
 
 
+def start_copy(stream: DataFrame, root: str, every: timedelta | None = None) -> StreamingQuery:
+    """Append ``stream`` to Parquet files in ``root/rows`` exactly once, at each interval or until caught up."""
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/{CHECKPOINT}").trigger(**_trigger(every))
+    return writer.format("parquet").start(f"{root}/rows")
+
+
 def copy_stream(stream: DataFrame, root: str) -> DataFrame:
-    """Append all that ``stream`` holds to Parquet files below ``root``, exactly once, and return their rows."""
-    target = f"{root}/rows"
-    writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
-    writer.format("parquet").start(target).awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(target)
+    """Copy all that ``stream`` holds now, and return the rows of all runs."""
+    start_copy(stream, root).awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{root}/rows")
+
+
+def _trigger(every: timedelta | None) -> dict[str, str | bool]:
+    return {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}

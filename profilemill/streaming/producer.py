@@ -1,15 +1,19 @@
 """The producer: from the API to the topic, without end."""
 
 import logging
+from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from profilemill.operators.polling import profile_messages
-from profilemill.schemas import RESPONSE
-from profilemill.sources.api import RetryPolicy, Transport, read_profile_api
-from profilemill.sources.tables import Table
+from profilemill.session import configure
+from profilemill.sources import api_source
+from profilemill.sources.api import RetryPolicy, Transport
+from profilemill.sources.poller import Poller
 from profilemill.sources.topics import Topic, from_source
-from profilemill.streaming.job import StreamJob
+from profilemill.streaming.job import StreamJob, start_copy
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +27,8 @@ class Producer(StreamJob):
 
     The API never gives the same answer twice, so a batch's answers are logged before any is published.
     After a crash the batch is finished from that log. ``sent`` and ``failures`` count what this object has
-    seen. Once the failures use up the policy's budget, the stream ends with :class:`TooManyFailures`.
+    seen. Once the failures use up the policy's budget, the stream ends with :class:`TooManyFailures`. The
+    requests that it cut off are queued, and the next run makes them first.
     """
 
     def __init__(
@@ -36,8 +41,8 @@ class Producer(StreamJob):
         source: str | None = None,
     ):
         super().__init__(spark, root)
-        self.responses = Table(spark, f"{root}/responses", RESPONSE, time_column="requested_at")
-        self.transport = transport
+        self.poller = Poller(spark, f"{root}/responses", transport, policy)
+        self.responses = self.poller.log
         self.topic = topic
         self.policy = policy
         self.source = source
@@ -45,10 +50,12 @@ class Producer(StreamJob):
         self.failures = 0
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        # Only a batch that was logged before can be partly published, so only then is the topic read.
-        is_replay = self.responses.has(label)
-        self.responses.append(read_profile_api(batch, self.transport, self.policy), label)
-        attempts = self.responses.read_commit(label)
+        self.poller.poll(batch, label, self._publish)
+        if self.policy.failure_budget and self.failures >= self.policy.failure_budget:
+            raise TooManyFailures(f"giving up after {self.failures} failed attempts")
+
+    def _publish(self, attempts: DataFrame, is_replay: bool) -> None:
+        # Only attempts that were logged before can be partly published, so only then is the topic read.
         sent = (self.topic.publish if is_replay else self.topic.send)(
             from_source(profile_messages(attempts), self.source)
         )
@@ -56,5 +63,20 @@ class Producer(StreamJob):
         log.info("%d profiles sent", self.sent)
         if self.policy.failure_budget and not is_replay:
             self.failures += attempts.count() - sent
-            if self.failures >= self.policy.failure_budget:
-                raise TooManyFailures(f"giving up after {self.failures} failed attempts")
+
+
+def record_api(
+    spark: SparkSession,
+    root: str,
+    requests_per_second: float,
+    options: Mapping[str, object],
+    every: timedelta | None = None,
+    transport: Transport | None = None,
+) -> StreamingQuery:
+    """Poll at a steady rate through :mod:`~profilemill.sources.api_source`, and log every attempt in ``root/rows``.
+
+    Each batch is logged exactly once, and a restart goes on from the checkpoint.
+    """
+    api_source.register_profile_api(configure(spark), transport)
+    reader = spark.readStream.format(api_source.FORMAT).options(requests_per_second=requests_per_second, **options)
+    return start_copy(reader.load(), root, every)
