@@ -1,6 +1,8 @@
 """Reading the history, which holds one row per version of a profile.
 
-Emails are compared as stored, that is as ciphertext, so nothing here but the lookup needs the key.
+Emails are compared as stored, that is as ciphertext, so nothing here but the lookup needs the key. The two searches
+and the newest versions make use of the further columns that a history has in one of its layouts
+(:mod:`profilemill.sources.layouts`).
 """
 
 from datetime import datetime, timedelta
@@ -9,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.crypto import encrypt
-from profilemill.functions.dates import time_slot
+from profilemill.functions.dates import time_slot, utc_date
 from profilemill.operators.ordered import KeyOrder
 from profilemill.operators.skew import HEAVY_KEY_ROWS, first_per_key
 from profilemill.schemas import HISTORY
@@ -18,23 +20,34 @@ from profilemill.schemas import HISTORY
 CONTENT = [name for name in HISTORY.names if name not in ("email", "insertion_timestamp", "ingest_id")]
 PRIMARY_CONTENT = [name for name in CONTENT if name == "dob_date" or not name.startswith("dob_")]
 
+INSERTION_DAY = "insertion_day"
+
 # An email has at most one version per millisecond, which bounds the rows in a slice of this length.
 _SLICE = timedelta(hours=1)
 
 
 def lookup_by_email(history: DataFrame, email: str, key: bytes) -> DataFrame:
-    """All versions of one exact email. The email is encrypted once, and the comparison reaches the scan."""
-    return history.where(F.col("email") == encrypt(F.lit(email), key))
+    """All versions of one exact email. It is encrypted once, so the scan can ask buckets and Bloom filters for it."""
+    return _without_layout(history.where(F.col("email") == encrypt(F.lit(email), key)))
 
 
 def filter_by_insertion_time(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The rows inserted from ``start`` up to but not including ``end``."""
-    return history.where((_inserted() >= start) & (_inserted() < end))
+    """The rows inserted from ``start`` up to but not including ``end``. Partitions of other days are not opened."""
+    if INSERTION_DAY in history.columns:
+        last = end - timedelta(microseconds=1)
+        history = history.where(F.col(INSERTION_DAY).between(utc_date(F.lit(start)), utc_date(F.lit(last))))
+    return _without_layout(history.where((_inserted() >= start) & (_inserted() < end)))
 
 
 def latest_profiles(history: DataFrame, n: int = 1) -> DataFrame:
-    """The newest ``n`` versions of each email, numbered in ``version_no`` from the newest."""
-    return first_per_key(history, ["email"], [_inserted().desc()], n, "version_no")
+    """The newest ``n`` versions of each email, numbered in ``version_no`` from the newest.
+
+    A history that is bucketed by email is not shuffled. Of each of its loads only the rows numbered up to ``n`` leave
+    the scan, so a heavy email weighs no more on its bucket's task than any other.
+    """
+    if "version_no" in history.columns:
+        history = history.where(F.col("version_no") <= n)
+    return first_per_key(_without_layout(history), ["email"], [_inserted().desc()], n, "version_no")
 
 
 def current_profiles(history: DataFrame) -> DataFrame:
@@ -115,6 +128,10 @@ def within_retention(history: DataFrame, cutoff: datetime) -> DataFrame:
     return recent.unionByName(last_expired.join(recent.select("email").distinct(), "email", "left_anti"))
 
 
+def _without_layout(history: DataFrame) -> DataFrame:
+    return history.drop(INSERTION_DAY, "version_no", "version_count")
+
+
 def _inserted() -> Column:
     return F.col("insertion_timestamp")
 

@@ -26,7 +26,8 @@ class KeyOrder:
         self._key = key
         self._order = order
         self._heavy = heavy_key_test(rows, [key], heavy_rows)
-        self.rows = rows.withColumn(_SLICE, F.lit(0) if self._heavy is None else F.when(self._heavy, slice_of))
+        # A null slice leaves the hash of the key as it is, so such rows are dealt out just like buckets by key.
+        self.rows = rows.withColumn(_SLICE, F.when(F.lit(False) if self._heavy is None else self._heavy, slice_of))
         self._slice = Window.partitionBy(key, _SLICE).orderBy(order)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -101,6 +102,27 @@ class KeyOrder:
         local = F.max(value).over(self._slice.rangeBetween(*_EARLIER))
         return self._stitch(rows, name, local, F.max(value), before, F.greatest)
 
+    def with_surrounding(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the struct (``before``, ``after``): the last ``value`` up to this row and the first from it on.
+
+        Null values are passed over, and the others must rise with ``order``.
+        """
+
+        def around(first: Column, last: Column, ascending: WindowSpec, order: str, rows_between: tuple) -> Column:
+            before = F.max(last).over(ascending.rowsBetween(*rows_between))
+            after = F.min(first).over(ascending.orderBy(F.desc(order)).rowsBetween(*rows_between))
+            return F.struct(before.alias("before"), after.alias("after"))
+
+        def outside(ends: Column, slices: WindowSpec) -> Column:
+            return around(ends["first"], ends["last"], slices, _SLICE, _EARLIER)
+
+        def combine(local: Column, other: Column) -> Column:
+            return F.struct(*(F.coalesce(local[side], other[side]).alias(side) for side in ("before", "after")))
+
+        local = around(value, value, self._slice, self._order, (Window.unboundedPreceding, Window.currentRow))
+        ends = F.struct(F.min(value).alias("first"), F.max(value).alias("last"))
+        return self._stitch(rows, name, local, ends, outside, combine)
+
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the struct (``number``, ``total``): the row's place from 1, and its key's number of rows."""
 

@@ -8,7 +8,8 @@ from profilemill.operators import history
 from profilemill.plans import upkeep
 from profilemill.queries import sample
 from profilemill.session import work_folder
-from profilemill.sources.dataset import read_table
+from profilemill.sources import layouts
+from profilemill.sources.dataset import read_table, table_connector
 from profilemill.sources.tables import write_export, write_report
 
 
@@ -16,25 +17,25 @@ def lookup_by_email(
     spark: SparkSession, data_dir: str, email: str = sample.BUSIEST_EMAIL, key: bytes = sample.KEY
 ) -> DataFrame:
     """Every stored version of one exact email, still encrypted."""
-    return history.lookup_by_email(_history(spark, data_dir), email, key)
+    return history.lookup_by_email(_searchable(spark, data_dir), email, key)
 
 
 def history_by_insertion_time(
     spark: SparkSession, data_dir: str, start: datetime = sample.MARCH_2024, end: datetime = sample.APRIL_2024
 ) -> DataFrame:
     """Export the rows that were inserted from ``start`` up to but not including ``end``, and return them."""
-    extract = history.filter_by_insertion_time(_history(spark, data_dir), start, end)
+    extract = history.filter_by_insertion_time(_searchable(spark, data_dir), start, end)
     return write_export(extract, work_folder(spark, "history_extract"))
 
 
 def latest_profiles(spark: SparkSession, data_dir: str, versions: int = 3) -> DataFrame:
     """The newest versions of each email. Version 1 is its current state."""
-    return history.latest_profiles(_history(spark, data_dir), versions)
+    return history.latest_profiles(_searchable(spark, data_dir), versions)
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the history with each email's versions together and newest first, and return their numbers."""
-    rewritten = write_report(history.order_history(_history(spark, data_dir)), work_folder(spark, "ordered_history"))
+    """Rewrite the history in buckets with each email's versions together and newest first, and return their numbers."""
+    rewritten = layouts.write_by_email(_history(spark, data_dir), work_folder(spark, "ordered_history"))
     return rewritten.select("email", "insertion_timestamp", "ingest_id", "version_no", "version_count")
 
 
@@ -63,3 +64,7 @@ def retention_purge(spark: SparkSession, data_dir: str, cutoff: datetime = sampl
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profile_history")
+
+
+def _searchable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layouts.search_history(spark, table_connector(data_dir, "profile_history"))

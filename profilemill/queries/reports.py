@@ -6,15 +6,15 @@ from profilemill.operators import people, reports
 from profilemill.plans import dashboard
 from profilemill.queries import sample
 from profilemill.session import work_folder
-from profilemill.sources.dataset import read_table
+from profilemill.sources.connectors import scan_analytics
+from profilemill.sources.dataset import read_table, table_connector
 from profilemill.sources.tables import write_report
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the series of the age, registration and nationality charts, and return them stacked."""
-    return dashboard.chart_series(
-        dashboard.refresh_dashboard(_analytics(spark, data_dir), work_folder(spark, "dashboard"))
-    )
+    documents = scan_analytics(spark, table_connector(data_dir, "profile_analytics"))
+    return dashboard.chart_series(dashboard.refresh_dashboard(documents, work_folder(spark, "dashboard")))
 
 
 def users_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from profilemill.plans import loading
 from profilemill.queries import sample
 from profilemill.schemas import HISTORY, HISTORY_PROTECTED, PROFILE
 from profilemill.session import work_folder
-from profilemill.sources import connectors
-from profilemill.sources.dataset import read_table, stream_table, table_path
+from profilemill.sources import connectors, layouts
+from profilemill.sources.dataset import read_table, stream_table, table_connector
 from profilemill.streaming.consumer import Consumer
 from profilemill.streaming.drill import account_for_messages
 from profilemill.streaming.job import copy_stream
@@ -205,20 +205,20 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_by_insertion_time(
     spark: SparkSession, data_dir: str, start: datetime = sample.START_OF_2024, end: datetime = sample.SEPTEMBER_2024
 ) -> DataFrame:
-    """The history rows that were inserted from ``start`` up to but not including ``end``."""
-    return history.filter_by_insertion_time(_history(spark, data_dir), start, end)
+    """Lay the history out by day, and read only the days from ``start`` up to but not including ``end``."""
+    by_day = layouts.write_by_day(_history(spark, data_dir), work_folder(spark, "history_by_day"))
+    return history.filter_by_insertion_time(by_day, start, end)
 
 
 def scan_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analytics store, read through a connector with its declared schema."""
-    return connectors.scan_analytics(
-        spark, connectors.Connector("parquet", {"path": table_path(data_dir, "profile_analytics")})
-    )
+    """The analytics store with its declared schema, read through a connector with the types that it is stored in."""
+    return connectors.scan_analytics(spark, table_connector(data_dir, "profile_analytics"))
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's two dates as the charts get them."""
-    return connectors.coerce_timestamps(_analytics(spark, data_dir)).select("doc_id", "dob_date", "registration_date")
+    documents = connectors.coerce_timestamps(scan_analytics(spark, data_dir))
+    return documents.select("doc_id", "dob_date", "registration_date")
 
 
 def registration_age_points(spark: SparkSession, data_dir: str) -> DataFrame:

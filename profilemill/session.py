@@ -16,6 +16,11 @@ _REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The default, INT96, carries no statistics, so time ranges could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Encrypted emails are spread evenly, so least and greatest values rule out no row group, but a Bloom filter does.
+    # It is sized to the emails that the row group has, up to a megabyte.
+    "parquet.bloom.filter.enabled#email": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#email": "10",
 }
 
 # Spark prints binary literals in hex, so an AES key would otherwise show in explained plans. Spark does not apply
