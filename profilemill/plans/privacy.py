@@ -3,28 +3,26 @@
 Erasure and key rotation write new stores and leave their input alone. What they remove is gone for good
 once the old stores are switched off and deleted, which is the operator's decision. Stores that a
 consumer writes to go through :func:`renew_stores`, which takes the consumer's progress along.
+
+Under a wrong key these jobs would find nobody, so each makes sure of its key before it writes.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.crypto import check_key
-from profilemill.operators import subjects
-from profilemill.operators.encryption import rotate_key
+from profilemill.operators import register, subjects
+from profilemill.operators.encryption import require_readable, rotate_key
 from profilemill.operators.frames import union_all
 from profilemill.operators.history import clustered
-from profilemill.schemas import (
-    ANALYTICS,
-    ANALYTICS_LAYERS,
-    ANALYTICS_PROTECTED,
-    ARCHIVE,
-    HISTORY,
-    HISTORY_LAYERS,
-    HISTORY_PROTECTED,
-)
+from profilemill.schemas import ANALYTICS_STORE, ARCHIVE, HISTORY_LAYERS, HISTORY_STORE
 from profilemill.session import Scratch, cached
+from profilemill.sources.connectors import Connector, write_reports
 from profilemill.sources.files import Folder
-from profilemill.sources.stores import Stores
+from profilemill.sources.key_checks import record_key
+from profilemill.sources.stores import Stores, connector_of
 from profilemill.sources.tables import Table, write_export, write_report
 from profilemill.streaming.job import carry_progress, require_paused
 
@@ -36,6 +34,7 @@ def export_access_requests(tickets: DataFrame, history: DataFrame, key: bytes, t
 
     Files are sorted by ticket, so :func:`hand_out` reads little more than the rows of one subject.
     """
+    require_readable(history, HISTORY_STORE, key)
     people = subjects.subjects(tickets, subjects.ACCESS)
     with Scratch(history.sparkSession) as scratch:
         stored_emails = scratch.keep(subjects.stored_emails_of(history, people, key))
@@ -56,6 +55,8 @@ def erase_subjects(
     Documents can only be traced through the history, so the history is written last: whenever the job
     stops, a rerun still finds every document.
     """
+    require_readable(history, HISTORY_STORE, key)
+    target.claim_key(key)
     people = subjects.subjects(tickets, subjects.ERASE)
     with Scratch(target.spark) as scratch:
         stored_emails, messages = trace_subjects(people, history, key, scratch)
@@ -85,6 +86,8 @@ def renew_stores(stores: Stores, tickets: DataFrame, old_key: bytes, new_key: by
     if Folder(stores.spark, stores.root).address() == Folder(target.spark, target.root).address():
         raise ValueError("the target must be new stores, or the erased rows would stay in its older folders")
     require_paused(stores.spark, stores.root)
+    stores.verify_key(old_key)
+    target.claim_key(new_key)
     history, analytics, senders = stores.history.read(), stores.analytics.read(), stores.senders.read()
     people = subjects.subjects(tickets, subjects.ERASE)
 
@@ -92,7 +95,7 @@ def renew_stores(stores: Stores, tickets: DataFrame, old_key: bytes, new_key: by
         traces = union_all([history.select(senders.columns).withColumn("in_history", F.lit(True)), senders])
         stored_emails, messages = trace_subjects(people, traces, old_key, scratch)
         kept_history = subjects.history_without(history, stored_emails)
-        rotate_stores(kept_history, subjects.analytics_without(analytics, messages), old_key, new_key, target, _RENEWAL)
+        _rotate(kept_history, subjects.analytics_without(analytics, messages), old_key, new_key, target, _RENEWAL)
         kept_senders = rotate_key(
             subjects.history_without(senders, stored_emails), ["email"], HISTORY_LAYERS, old_key, new_key
         )
@@ -119,15 +122,42 @@ def rotate_stores(
 
     ``label`` names this rotation. A restart under the same label skips the tables that are finished.
     """
+    stores = ((history, HISTORY_STORE, target.history), (analytics, ANALYTICS_STORE, target.analytics))
+    for rows, shape, table in stores:
+        if table.has(label):
+            require_readable(table.read(), shape, new_key)
+        else:
+            require_readable(rows, shape, old_key)
+    _rotate(history, analytics, old_key, new_key, target, label)
+
+
+def compile_register(
+    places: register.Places, purposes: Mapping[str, str], key: bytes, target: str | Connector
+) -> DataFrame:
+    """Store the data protection register as the report ``personal_data_register`` of ``target``, and return it.
+
+    ``purposes`` says for each place, by its name, why personal data is held there.
+    """
+    require_readable(places.history, HISTORY_STORE, key)
+    with Scratch(places.history.sparkSession) as scratch:
+        entries = register.personal_data_register(places, purposes, key, scratch).hint("rebalance")
+        return write_reports({"personal_data_register": entries}, target)["personal_data_register"]
+
+
+def _rotate(
+    history: DataFrame, analytics: DataFrame, old_key: bytes, new_key: bytes, target: Stores, label: str
+) -> None:
     quarantine = quarantine_of(target)
     stores = (
-        (history, HISTORY, HISTORY_PROTECTED, HISTORY_LAYERS, target.history, quarantine.history),
-        (analytics, ANALYTICS, ANALYTICS_PROTECTED, ANALYTICS_LAYERS, target.analytics, quarantine.analytics),
+        (history, HISTORY_STORE, target.history, quarantine.history),
+        (analytics, ANALYTICS_STORE, target.analytics, quarantine.analytics),
     )
-    for rows, schema, columns, layers, rotated_table, quarantine_table in stores:
+    for rows, shape, rotated_table, quarantine_table in stores:
+        rows = rows.select(shape.schema.names)
         # The rows are cached after they are encrypted again, so each is decrypted once and no clear text is held.
-        with cached(rotate_key(rows.select(*schema.names), columns, layers, old_key, new_key)) as judged:
+        with cached(rotate_key(rows, shape.protected, shape.layers, old_key, new_key)) as judged:
             quarantine_table.append(judged.where(~F.col("rotated")).hint("rebalance"), label)
             rotated = judged.where("rotated")
-            rotated_table.replace(clustered(rotated) if rotated_table.key else rotated, label)
+            rotated_table.replace(clustered(rotated) if shape == HISTORY_STORE else rotated, label)
+        record_key(target.spark, connector_of(rotated_table), new_key)
     target.ensure_tables()

@@ -1,6 +1,6 @@
 """Encryption, people's requests about their data, and what the clear fields give away."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from profilemill.functions.crypto import decrypt, encrypt
 from profilemill.operators import curation, disclosure, encryption
 from profilemill.operators.frames import stack
+from profilemill.operators.register import Places
 from profilemill.plans import privacy
 from profilemill.queries import sample
 from profilemill.schemas import HISTORY_PROTECTED
@@ -80,6 +81,15 @@ def subject_erasure(spark: SparkSession, data_dir: str, key: bytes = sample.KEY)
     )
 
 
+def personal_data_register(
+    spark: SparkSession, data_dir: str, key: bytes = sample.KEY, purposes: Mapping[str, str] = sample.PURPOSES
+) -> DataFrame:
+    """Store and return which personal fields are held where, why, how protected, since when and about how many."""
+    tables = ("profile_messages", "raw_profiles", "profile_history", "profile_analytics")
+    places = Places(*(read_table(spark, data_dir, name) for name in tables))
+    return privacy.compile_register(places, purposes, key, work_folder(spark, "register"))
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people can be singled out by the fields that stay in clear text."""
     return disclosure.reidentification_risk(_history(spark, data_dir))

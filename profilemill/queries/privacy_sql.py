@@ -1,6 +1,7 @@
 """The results of :mod:`profilemill.queries.privacy` that need no AES, in DuckDB SQL."""
 
-from profilemill.queries.common_sql import CURRENT_PROFILES
+from profilemill.queries.common_sql import CURRENT_PROFILES, RECORDS
+from profilemill.schemas import PROFILE, leaves
 
 _GROUPINGS = {
     "nat_gender": "nat, gender",
@@ -34,3 +35,13 @@ SELECT * FROM (
     UNION ALL SELECT 4, NULL, NULL, NULL, count(*) FROM after_3
 ) WHERE people >= 10
 """
+
+# The register's figures for the archive. Those for the stores need AES.
+ARCHIVED_PERSONAL_FIELDS = "UNION ALL".join(
+    f"""
+SELECT '{path}' AS field, count(*) AS record_count, min(arrival_ts) AS held_since,
+    count(DISTINCT subject) AS people, count(*) - count(subject) AS untraceable
+FROM (SELECT *, nullif(lower(trim(email, ' ')), '') AS subject FROM {RECORDS}) WHERE {path} IS NOT NULL
+"""
+    for path in leaves(PROFILE)
+)

@@ -18,6 +18,12 @@ APRIL_2024 = datetime(2024, 4, 1, tzinfo=UTC)
 SEPTEMBER_2024 = datetime(2024, 9, 1, tzinfo=UTC)
 END_OF_2024 = date(2024, 12, 31)
 REPORT_YEAR = 2025
+PURPOSES = {
+    "topic": "Carrying new profiles from the producer to the stores",
+    "archive": "Loading the stores again after a loss",
+    "history": "Keeping each person's profile and its earlier versions",
+    "analytics": "Statistics on age, registration and nationality",
+}
 
 
 def new_stores(spark: SparkSession, in_catalog: bool = False) -> Stores:
