@@ -16,6 +16,8 @@ CONTACT_FIELDS = ("email", "phone", "cell")
 # Of all reasons to refuse a message, only this one still lets it into the history.
 MISSING_DOB = "missing_dob"
 
+OUTCOMES = ("received", "inserted", "history_only", "rejected")
+
 
 def parse_messages(messages: DataFrame, schema: StructType = PROFILE) -> DataFrame:
     """Replace ``value`` with the struct ``profile`` and with ``flaw``, which says why it is null.
@@ -83,12 +85,9 @@ def route_rejects(messages: DataFrame) -> DataFrame:
 
 def outcome_counts() -> list[Column]:
     """Aggregates over rows with a ``reason``: how many came, and how far they got."""
-    return [
-        F.count("*").alias("received"),
-        F.count_if(F.col("reason").isNull()).alias("inserted"),
-        F.count_if(F.col("reason") == MISSING_DOB).alias("history_only"),
-        F.count_if(F.col("reason") != MISSING_DOB).alias("rejected"),
-    ]
+    reason = F.col("reason")
+    conditions = (F.lit(True), reason.isNull(), reason == MISSING_DOB, reason != MISSING_DOB)
+    return [F.count_if(condition).alias(name) for name, condition in zip(OUTCOMES, conditions)]
 
 
 def ingest_counts(messages: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The consumer: from the topic to the history, the analytics store and the rejects."""
 
-import logging
 from collections import Counter
 from datetime import timedelta
 
@@ -12,39 +11,55 @@ from profilemill.functions.crypto import encrypt
 from profilemill.functions.text import normalized
 from profilemill.operators import curation
 from profilemill.operators.frames import union_all
-from profilemill.operators.messages import enters_history, outcome_counts, reject_rows
+from profilemill.operators.messages import enters_history, reject_rows
 from profilemill.operators.skew import lookup_join
 from profilemill.operators.subjects import earliest_erasures
 from profilemill.session import materialize
 from profilemill.sources.stores import Stores
 from profilemill.streaming.job import StreamJob
-
-log = logging.getLogger(__name__)
+from profilemill.streaming.totals import IngestTotals
 
 
 class Consumer(StreamJob):
     """Parses and encrypts each message once, and writes it to every table that it belongs in.
 
-    ``counts`` holds what this object has processed; :meth:`Stores.totals` covers earlier runs too.
+    It refuses to start with another key than the stores have.
     """
 
     def __init__(self, stores: Stores, key: bytes):
         super().__init__(stores.spark, stores.root)
         self.stores = stores
         self.key = key
-        self.counts: Counter[str] = Counter()
+        self.totals = IngestTotals(stores)
+
+    @property
+    def counts(self) -> Counter[str]:
+        """Over all runs: the messages ``received``, and the ``inserted``, ``history_only`` and ``rejected`` ones."""
+        return self.totals.counts
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        self.stores.claim_key(self.key)
         self.stores.ensure_tables()
-        return super().start(stream, every)
+        self.totals.listen()
+        query = None
+        try:
+            query = super().start(stream, every)
+        finally:
+            self.totals.follow(query)
+        return query
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self.totals.settle()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return curation.curate_stream(stream, self.key)
+        return self.totals.observed(curation.curate_stream(stream, self.key))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
+        is_replay = self.stores.senders.has(label)
         self.fan_out(batch, label)
-        self.counts.update(batch.agg(*outcome_counts()).first().asDict())
-        log.info("%(inserted)d of %(received)d messages written to both stores", self.counts)
+        if is_replay:
+            self.totals.recount(label)
 
     def fan_out(self, curated: DataFrame, label: str) -> None:
         """Write the history first, so that no document ever exists without its history row."""
@@ -77,7 +92,9 @@ class SuppressingConsumer(Consumer):
         admitted = batch.where(enters_history()).select("ingest_id", "arrival_ts", "subject")
         requested = lookup_join(admitted, self._erasures, ["subject"])
         self.blocked.append(requested.where(F.col("received_at") <= F.col("arrival_ts")), label)
-        super().write_batch(batch.join(self.blocked.read_commit(label), "ingest_id", "left_anti"), label)
+        self.fan_out(batch.join(self.blocked.read_commit(label), "ingest_id", "left_anti"), label)
+        # The stream's own metrics could not tell the blocked messages from the stored ones.
+        self.totals.recount(label)
 
     def decisions(self) -> DataFrame:
         """Every admitted message so far: whether it was ``blocked``, and by which ticket."""

@@ -3,6 +3,7 @@
 import logging
 import os
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from profilemill.queries.sample import KEY, NEXT_KEY
 from profilemill.schemas import ANALYTICS, HISTORY, MESSAGE, TICKET
 from profilemill.sources.dataset import read_table
 from profilemill.sources.stores import Stores
-from profilemill.sources.tables import SNAPSHOT
+from profilemill.sources.tables import SNAPSHOT, Table
 from profilemill.sources.topics import FolderTopic, stream_parquet
 from profilemill.streaming.consumer import Consumer, SuppressingConsumer
 from profilemill.streaming.drill import message_outcomes, run_recovery_drill
@@ -24,6 +25,7 @@ from profilemill.streaming.people import CurrentProfiles, NewAndReturning
 from profilemill.streaming.reports import ConsoleReport, HourlyTraffic, IngestCounts, SummaryReports, TrendingDomains
 from profilemill.streaming.sessions import EmailBursts, ResendFilter
 from profilemill.streaming.store_lag import StoreLag, store_writes
+from profilemill.streaming.totals import IngestTotals
 from tests.support import aes, expected, model
 from tests.support.awkward import START, message, profile, version
 from tests.support.crashes import run_with_crashes
@@ -73,6 +75,7 @@ def test_consumer_fills_all_three_tables_exactly_once(spark, awkward_data, tmp_p
     commits = [table.commits() for table in tables]
     job.catch_up(topic.stream())
     assert [table.commits() for table in tables] == commits
+    assert job.counts == outcome_counts(awkward_data["profile_messages"])
 
     assert_same_rows(job.stores.history.read(), expected.ingest_history_stream(awkward_data))
     assert_same_rows(job.stores.analytics.read().drop("doc_id"), expected.ingest_analytics_stream(awkward_data))
@@ -80,6 +83,37 @@ def test_consumer_fills_all_three_tables_exactly_once(spark, awkward_data, tmp_p
     assert_same_rows(spark.table("after_crashes.profile_history"), expected.ingest_history_stream(awkward_data))
 
 
+def outcome_counts(messages):
+    outcomes = {None: "inserted", "missing_dob": "history_only"}
+    return Counter((outcomes.get(model.reason(row["value"]), "rejected") for row in messages), received=len(messages))
+
+
+def test_the_counts_come_from_observed_metrics_without_a_job_of_their_own(
+    spark, awkward_data, tmp_path, topic, monkeypatch
+):
+    monkeypatch.setattr(Table, "read_commit", None)
+    job = Consumer(Stores(spark, tmp_path / "stores"), KEY)
+    job.catch_up(topic.stream())
+    assert job.counts == outcome_counts(awkward_data["profile_messages"])
+    assert Consumer(job.stores, KEY).counts == job.counts
+    assert not spark.streams._jsqm.listListeners()
+
+
+def test_the_counts_stay_right_after_a_lost_event_and_a_replay_that_writes_nothing(spark, tmp_path, monkeypatch):
+    batches = [[message(1, profile()), message(2, None)], [message(3, profile(dob=None))], [message(4, profile())]]
+    source = FolderTopic(spark, deliver(tmp_path / "topic", batches[:2]), files_per_batch=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(IngestTotals, "observed", lambda _, judged: judged)
+        Consumer(Stores(spark, tmp_path / "stores"), KEY).start(source.stream()).awaitTermination()
+    for name in ("1", ".1.crc"):
+        (tmp_path / "stores" / "_checkpoint" / "commits" / name).unlink()
+
+    deliver(tmp_path / "topic", batches[2:])
+    job = Consumer(Stores(spark, tmp_path / "stores"), KEY)
+    job.catch_up(source.stream())
+    assert job.counts == outcome_counts(sum(batches, []))
+
+
 def test_recovery_drill_resumes_at_the_batch_that_crashed(spark, awkward_data, tmp_path, topic):
     stores = Stores(spark, tmp_path / "stores")
     assert_same_rows(run_recovery_drill(topic, stores, KEY), expected.message_accounts(awkward_data))
@@ -134,7 +168,7 @@ def test_blocked_messages_reach_no_store(spark, awkward_data, tmp_path, survive)
     assert_same_rows(job.decisions(), decisions)
     blocked = {row["ingest_id"] for row in decisions if row["blocked"]}
     allowed = [row for row in awkward_data["profile_messages"] if row["ingest_id"] not in blocked]
-    assert blocked
+    assert blocked and job.counts == outcome_counts(allowed)
     assert_same_rows(job.stores.history.read(), model.history_of(allowed))
     assert_same_rows(job.stores.analytics.read().drop("doc_id"), model.documents_of(allowed))
 
@@ -142,13 +176,14 @@ def test_blocked_messages_reach_no_store(spark, awkward_data, tmp_path, survive)
 def test_a_replayed_batch_is_not_judged_again_by_newer_tickets(spark, tmp_path, monkeypatch):
     source = FolderTopic(spark, deliver(tmp_path / "topic", [[message(1, profile())]]))
     request = {"ticket_id": 7, "received_at": START, "kind": "erase", "email": profile()["email"]}
-    tickets_of_each_run = iter([[], [], *[[request]] * 4])
+    tickets_of_each_run = iter([[], [], *[[request]] * 5])
     stores = Stores(spark, tmp_path / "stores")
+    stores.claim_key(KEY)
 
     def consume():
         SuppressingConsumer(stores, KEY, frame(spark, next(tickets_of_each_run), TICKET)).catch_up(source.stream())
 
-    assert run_with_crashes(monkeypatch, consume) == 5
+    assert run_with_crashes(monkeypatch, consume) == 6
     assert (stores.history.read().count(), stores.analytics.read().count()) == (1, 1)
 
 
@@ -164,7 +199,7 @@ def test_a_consumer_resumes_on_renewed_stores_without_the_erased(spark, tmp_path
     old, new = Stores(spark, tmp_path / "old"), Stores(spark, tmp_path / "new")
 
     Consumer(old, KEY).catch_up(source.stream())
-    assert run_with_crashes(monkeypatch, lambda: renew_stores(old, tickets, KEY, NEXT_KEY, new)) == 9
+    assert run_with_crashes(monkeypatch, lambda: renew_stores(old, tickets, KEY, NEXT_KEY, new)) == 11
     deliver(tmp_path / "topic", [late])
     SuppressingConsumer(new, NEXT_KEY, tickets).catch_up(source.stream())
     renew_stores(old, tickets, KEY, NEXT_KEY, new)
