@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -9,12 +10,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profilemill.functions.crypto import WrongKeyError
 from profilemill.operators import consistency
-from profilemill.operators.history import filter_by_insertion_time, lookup_by_email
-from profilemill.plans import dashboard, databases, loading, privacy, producer, upkeep
+from profilemill.operators.history import filter_by_insertion_time, latest_profiles, lookup_by_email
+from profilemill.operators.register import Places
+from profilemill.plans import dashboard, databases, loading, migration, privacy, producer, redrive, upkeep
 from profilemill.queries.listing import named_queries
 from profilemill.schemas import ARCHIVE, RESPONSE, TICKET
 from profilemill.session import build_session
+from profilemill.sources import layouts
 from profilemill.sources.api import HttpTransport, RetryPolicy, plan_requests, stream_requests
 from profilemill.sources.connectors import (
     Connector,
@@ -27,10 +31,10 @@ from profilemill.sources.connectors import (
 from profilemill.sources.files import Folder
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import no_rows, read_rows, write_export
-from profilemill.sources.topics import open_topic, read_profile_stream
+from profilemill.sources.topics import Topic, open_topic, read_profile_stream
 from profilemill.streaming import people, reports, sessions
 from profilemill.streaming.consumer import Consumer, SuppressingConsumer
-from profilemill.streaming.producer import Producer
+from profilemill.streaming.producer import Producer, record_api
 from profilemill.streaming.store_lag import StoreLag, store_writes
 
 
@@ -51,6 +55,15 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _purposes(path: str) -> dict[str, str]:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(f"cannot read JSON from {path}") from problem
+
+
+_LAYOUTS = {"day": layouts.write_by_day, "email": layouts.write_by_email}
+
 _MONITORS = {
     "console": reports.ConsoleReport,
     "counts": reports.IngestCounts,
@@ -68,7 +81,9 @@ _OPTIONS: dict[str, dict] = {
     "analytics": {"help": "analytics documents: a table of this library, plain Parquet, or a MongoDB address"},
     "archive": {"help": "archived profiles: a table of this library, or plain Parquet"},
     "as_of": {"type": date.fromisoformat, "help": "day for which ages are computed"},
+    "by": {"choices": list(_LAYOUTS), "help": "partition by the day of insertion, or bucket by email"},
     "cassandra": {"help": "KEYSPACE.TABLE that receives a copy of the history"},
+    "compact": {"action": "store_true", "help": "rewrite stores in folders, so that their old files can be deleted"},
     "cutoff": {"type": _instant, "help": "ISO instant, UTC unless it says otherwise"},
     "data": {"help": "folder with the input tables"},
     "email": {"help": "an email, exactly as it was typed"},
@@ -85,11 +100,17 @@ _OPTIONS: dict[str, dict] = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the list command"},
     "namespace": {"help": "catalog namespace in which the stores are kept"},
     "new_key": {"type": _key, "metavar": "FILE", "help": "file that holds the next AES key in hexadecimal"},
+    "new_analytics": {"help": "the new analytics store: a folder that does not exist yet, or a MongoDB address"},
+    "new_history": {"help": "the new history: a folder that does not exist yet, or cassandra://KEYSPACE.TABLE"},
+    "progress": {"help": "folder that remembers what was sent to this topic; needed unless the topic is a folder"},
+    "purposes": {"type": _purposes, "metavar": "FILE", "help": "JSON object that says why each place holds its data"},
+    "rate": {"type": float, "help": "requests per second"},
+    "rejects": {"help": "the rejects: a table of this library, plain Parquet, or a database address"},
     "reports": {"help": "where reports go: a folder, mongodb://HOST/DATABASE or cassandra://KEYSPACE"},
     "requests": {"type": int, "help": "number of profiles to fetch; for produce, in each batch"},
     "responses": {"help": "log of the API's answers: a table of this library, or plain Parquet"},
     "run_id": {"help": "name of this run; a restart under the same name skips what is done"},
-    "staging": {"help": "shared folder in which both stores are worked out before they are written back"},
+    "staging": {"help": "shared folder in which the changes are saved before they are sent"},
     "start": {"type": _instant, "help": "ISO instant from which on rows were inserted"},
     "stores": {"help": "folder of the history, analytics and rejects tables"},
     "target": {"help": "folder to write to; for dashboard, also a database as in --reports"},
@@ -98,6 +119,7 @@ _OPTIONS: dict[str, dict] = {
     "timeout": {"type": float, "help": "seconds to wait for an answer"},
     "topic": {"help": "kafka://HOST:PORT/TOPIC, or a folder"},
     "url": {"help": "address of the profile API"},
+    "versions": {"type": int, "help": "number of versions per email"},
     "wait": {"type": float, "help": "seconds between the attempts of a request"},
     "workers": {"type": int, "help": "number of concurrent pollers"},
 }
@@ -138,11 +160,29 @@ def _poll(
     workers: int = 8,
     timeout: float = 10,
     wait: float = RetryPolicy.wait_seconds,
+    failure_budget: int | None = None,
 ) -> None:
-    """Fetch profiles from the API, and add every attempt to a log."""
+    """Fetch profiles from the API, and add every attempt to a log. Requests that a budget cut off come first."""
     planned = plan_requests(spark, first_request, requests, workers)
     label = f"requests-{first_request}-{requests}"
-    producer.poll_api(planned, HttpTransport(url, timeout), target, RetryPolicy(wait_seconds=wait), label)
+    policy = RetryPolicy(wait_seconds=wait, failure_budget=failure_budget)
+    producer.poll_api(planned, HttpTransport(url, timeout), target, policy, label)
+
+
+@_command("record")
+def _record(
+    spark: SparkSession,
+    url: str,
+    rate: float,
+    target: str,
+    workers: int = 8,
+    timeout: float = 10,
+    wait: float = RetryPolicy.wait_seconds,
+    every: timedelta | None = None,
+) -> None:
+    """Poll the API at a steady rate, and log every attempt as plain Parquet in the folder rows of the target."""
+    options = {"url": url, "workers": workers, "timeout_seconds": timeout, "wait_seconds": wait}
+    record_api(spark, target, rate, options, every).awaitTermination()
 
 
 @_command("settle")
@@ -152,17 +192,17 @@ def _settle(spark: SparkSession, responses: str, target: str) -> None:
 
 
 @_command("publish")
-def _publish(spark: SparkSession, responses: str, topic: str) -> None:
+def _publish(spark: SparkSession, responses: str, topic: str, progress: str | None = None) -> None:
     """Send the profiles in a log of answers to the topic, up to the seventh failure of each polling session."""
-    producer.publish_profiles(
-        read_rows(spark, responses, RESPONSE), open_topic(spark, topic), _source(spark, responses)
-    )
+    opened, answers = open_topic(spark, topic), read_rows(spark, responses, RESPONSE)
+    producer.publish_profiles(answers, opened, _source(spark, responses), _progress(opened, progress))
 
 
 @_command("replay")
-def _replay(spark: SparkSession, archive: str, topic: str) -> None:
+def _replay(spark: SparkSession, archive: str, topic: str, progress: str | None = None) -> None:
     """Send archived profiles to the topic."""
-    producer.replay_archive(read_rows(spark, archive, ARCHIVE), open_topic(spark, topic), _source(spark, archive))
+    opened, records = open_topic(spark, topic), read_rows(spark, archive, ARCHIVE)
+    producer.replay_archive(records, opened, _source(spark, archive), _progress(opened, progress))
 
 
 @_command("consume")
@@ -207,6 +247,23 @@ def _adopt(spark: SparkSession, history: str, analytics: str, stores: str, names
     loading.adopt_stores(Stores(spark, stores, namespace), _history(spark, history), _analytics(spark, analytics))
 
 
+@_command("migrate")
+def _migrate(
+    spark: SparkSession, history: str, analytics: str, new_history: str, new_analytics: str, key: bytes
+) -> None:
+    """Copy two stores that share no record id into typed, searchable ones, and link each document to its row."""
+    old = migration.StorePair(_existing(spark, history), _existing(spark, analytics))
+    new = migration.StorePair(open_connector(new_history), open_connector(new_analytics))
+    migration.migrate_stores(spark, old, new, key)
+
+
+@_command("redrive")
+def _redrive(spark: SparkSession, topic: str, history: str, analytics: str, rejects: str, key: bytes) -> None:
+    """Recover the messages that were rejected for the form of their birth date, and change just their rows."""
+    tables = (_existing(spark, address) for address in (history, analytics, rejects))
+    redrive.redrive_rejects(open_topic(spark, topic).read(), *tables, key)
+
+
 @_command("backfill")
 def _backfill(spark: SparkSession, files: str, stores: str, key: bytes, namespace: str | None = None) -> None:
     """Load JSON Lines files into both stores."""
@@ -293,10 +350,11 @@ def _upkeep(
     cutoff: datetime,
     as_of: date,
     staging: str,
+    compact: bool = False,
 ) -> None:
     """Erase, purge, dedupe, repair and refresh ages in both databases, and redo the dashboard's reports there."""
     stores = databases.Databases(_existing(spark, history), _existing(spark, analytics), open_connector(reports))
-    databases.run_upkeep(stores, read_rows(spark, tickets, TICKET), key, cutoff, as_of, staging)
+    databases.run_upkeep(stores, read_rows(spark, tickets, TICKET), key, cutoff, as_of, staging, compact)
 
 
 @_command("reconcile")
@@ -319,10 +377,39 @@ def _lookup(
     """Find the history rows of one email, of a range of insertion times, or of both."""
     if email is not None and key is None:
         raise SystemExit("looking up an email needs --key")
-    rows = filter_by_insertion_time(_history(spark, history), start, end)
+    rows = filter_by_insertion_time(layouts.search_history(spark, _existing(spark, history)), start, end)
     _output(rows if email is None else lookup_by_email(rows, email, key), target)
 
 
+@_command("latest")
+def _latest(spark: SparkSession, history: str, versions: int = 1, target: str | None = None) -> None:
+    """Find the newest versions of each email."""
+    _output(latest_profiles(layouts.search_history(spark, _existing(spark, history)), versions), target)
+
+
+@_command("lay-out")
+def _lay_out(spark: SparkSession, history: str, by: str, target: str) -> None:
+    """Copy the history into a layout in which lookup and latest read or shuffle less."""
+    _LAYOUTS[by](_history(spark, history), target)
+
+
+@_command("register")
+def _register(
+    spark: SparkSession,
+    topic: str,
+    archive: str,
+    history: str,
+    analytics: str,
+    purposes: dict[str, str],
+    key: bytes,
+    reports: str,
+) -> None:
+    """Compile the data protection register for the places topic, archive, history and analytics."""
+    clear = open_topic(spark, topic).read(), read_rows(spark, archive, ARCHIVE)
+    places = Places(*clear, _history(spark, history), _analytics(spark, analytics))
+    privacy.compile_register(places, purposes, key, reports)
+
+
 @_command("renew")
 def _renew(
     spark: SparkSession,
@@ -423,6 +510,12 @@ def _existing(spark: SparkSession, address: str) -> Connector:
     return connector
 
 
+def _progress(topic: Topic, given: str | None) -> str:
+    if not (given or topic.progress):
+        raise SystemExit("publishing to a broker needs --progress")
+    return given or topic.progress
+
+
 def _source(spark: SparkSession, path: str) -> str:
     """A source of messages is named by its full address, however that was spelled."""
     return Folder(spark, path).address()
@@ -456,4 +549,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("profilemill").setLevel(logging.INFO)
     if "spark" in inspect.signature(function).parameters:
         options["spark"] = spark or build_session()
-    function(**options)
+    try:
+        function(**options)
+    except WrongKeyError as problem:
+        raise SystemExit(f"wrong key: {problem}") from problem

@@ -1,15 +1,17 @@
 """From the topic into the stores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profilemill.operators import messages
+from profilemill.operators.frames import stack
 from profilemill.operators.history import current_profiles
-from profilemill.plans import loading
+from profilemill.plans import loading, redrive
 from profilemill.queries import sample
 from profilemill.schemas import HISTORY
 from profilemill.session import work_folder
 from profilemill.sources.dataset import read_table, stream_table
-from profilemill.sources.stores import Stores
+from profilemill.sources.stores import Stores, connector_of
 from profilemill.sources.tables import Table
 from profilemill.streaming.consumer import Consumer, SuppressingConsumer
 from profilemill.streaming.people import CurrentProfiles
@@ -65,6 +67,31 @@ def stream_erasure_suppression(spark: SparkSession, data_dir: str, key: bytes =
     return job.decisions()
 
 
+def redrive_rejects(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:
+    """Consume the topic, retry the messages whose birth date was in another form, and say what became of each."""
+    stores = _consumed(spark, data_dir, key)
+    once_rejected = stores.rejects.read()
+    tables = map(connector_of, (stores.history, stores.analytics, stores.rejects))
+    redrive.redrive_rejects(read_table(spark, data_dir, "profile_messages"), *tables, key)
+    stores.ensure_tables()
+
+    birth = [name for name in HISTORY.names if name.startswith("dob_")]
+    document = ["age", "complete_name", "insertion_timestamp"]
+    places = {
+        "history": stores.history.read().select("ingest_id", *birth),
+        "analytics": stores.analytics.read().select("ingest_id", *document),
+        "rejects": stores.rejects.read().select("ingest_id", "reason"),
+        "once_rejected": once_rejected.select("ingest_id"),
+    }
+    count = {name: F.count_if(F.col("place") == name) for name in places}
+    outcome = F.coalesce(F.max("reason"), F.when(count["once_rejected"] > 0, "recovered").otherwise("stored"))
+    return stack(places, "place").groupBy("ingest_id").agg(
+        outcome.alias("outcome"),
+        *(count[name].alias(f"{name}_rows") for name in ("history", "analytics")),
+        *(F.max(name).alias(name) for name in birth + document),
+    )
+
+
 def _consumed(spark: SparkSession, data_dir: str, key: bytes) -> Stores:
     stores = sample.new_stores(spark, in_catalog=True)
     Consumer(stores, key).catch_up(stream_table(spark, data_dir, "profile_messages"))

@@ -16,3 +16,26 @@ LEFT JOIN subject_requests t ON t.kind = 'erase' AND t.received_at <= m.arrival_
     AND nullif(lower(trim(t.email, ' ')), '') = lower(trim(m.email, ' '))
 GROUP BY m.ingest_id
 """
+
+# Every column of the redrive but the encrypted name.
+MESSAGES_AFTER_REDRIVE = rf"""
+WITH written AS (SELECT *, profile ->> '$.dob.date' AS date FROM {JUDGED_MESSAGES}),
+retried AS (
+    SELECT *, coalesce(reason, 'missing_dob') = 'missing_dob' AS admitted,
+        date_trunc('millisecond', arrival_ts) AS inserted,
+        CASE WHEN NOT admitted THEN NULL
+            WHEN regexp_full_match(date, '\d{{4}}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,9}})?Z)?')
+                THEN date_trunc('millisecond', TRY_CAST(date AS TIMESTAMPTZ))
+            WHEN regexp_full_match(date, '\d\d/\d\d/\d{{4}}') THEN try_strptime(date, '%d/%m/%Y') END AS birth,
+        admitted AND ingest_id = max(ingest_id) OVER (PARTITION BY admitted, email, inserted) AS in_history
+    FROM written
+)
+SELECT ingest_id,
+    CASE WHEN reason IS NULL THEN 'stored' WHEN birth IS NOT NULL THEN 'recovered' ELSE reason END AS outcome,
+    in_history::BIGINT AS history_rows, (birth IS NOT NULL)::BIGINT AS analytics_rows,
+    CASE WHEN in_history THEN birth END AS dob_date,
+    year(dob_date)::VARCHAR AS dob_year, month(dob_date)::VARCHAR AS dob_month, day(dob_date)::VARCHAR AS dob_day,
+    hour(dob_date)::VARCHAR AS dob_hours, minute(dob_date)::VARCHAR AS dob_minutes,
+    (year(arrival_ts) - year(birth))::INT AS age, CASE WHEN birth IS NOT NULL THEN inserted END AS insertion_timestamp
+FROM retried
+"""

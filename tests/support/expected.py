@@ -7,8 +7,8 @@ from statistics import fmean
 
 from pyspark.sql.types import IntegerType, StructType
 
-from profilemill.queries.sample import KEY, NEXT_KEY, START_OF_2024
-from profilemill.schemas import ANALYTICS_PROTECTED, HISTORY, HISTORY_PROTECTED, PROFILE, leaves
+from profilemill.queries.sample import KEY, NEXT_KEY, PURPOSES, START_OF_2024
+from profilemill.schemas import ANALYTICS, ANALYTICS_PROTECTED, HISTORY, HISTORY_PROTECTED, PROFILE, leaves
 from tests.support import aes, model
 from tests.support.data import DataFolder, Rows, grouped, once_each, only, without
 
@@ -623,3 +623,75 @@ def outcomes_after_renewal(messages: Rows, tickets: Rows, pause: datetime) -> Ro
         }
         for message in messages
     ]
+
+
+def versions_after_redrive(messages: Rows) -> Rows:
+    """The history row of every admitted message, had the consumer known all forms of birth dates."""
+    profiles = model.admitted(messages)
+    for profile in profiles:
+        if born := model.lenient_instant(model.leaf(profile, "dob.date")):
+            profile["dob"] = {"date": born.isoformat(timespec="milliseconds").replace("+00:00", "Z")}
+    return model.all_versions(profiles)
+
+
+def redrive_rejects(data: DataFolder) -> Rows:
+    versions = versions_after_redrive(data["profile_messages"])
+    history = {row["ingest_id"]: row for row in model.one_per_key(versions)}
+    documents = {row["ingest_id"]: model.document(row) for row in versions if row["dob_date"]}
+    reasons = {row["ingest_id"]: model.reason(row["value"]) for row in data["profile_messages"]}
+    return [
+        {"ingest_id": id_, "outcome": "stored" if not reason else "recovered" if id_ in documents else reason}
+        | {"history_rows": int(id_ in history), "analytics_rows": int(id_ in documents)}
+        | only(history.get(id_, {}), *(name for name in HISTORY.names if name.startswith("dob_")))
+        | only(documents.get(id_, {}), "age", "complete_name", "insertion_timestamp")
+        for id_, reason in reasons.items()
+    ]
+
+
+def personal_data_register(data: DataFolder) -> Rows:
+    parsed = ((row, model.typed(model.strict_json(row["value"]))) for row in data["profile_messages"])
+    versions = grouped((row for row in data["profile_history"] if row["ingest_id"] is not None), "ingest_id")
+
+    def by_email(row: dict) -> set:
+        return {model.normalized(row["email"])}
+
+    def by_message(row: dict) -> set:
+        return set(map(model.subject_of, versions.get(row["ingest_id"], [])))
+
+    places = {
+        "topic": (PROFILE, [row | profile for row, profile in parsed if profile], by_email),
+        "archive": (PROFILE, once_each(data["raw_profiles"], "ingest_id"), by_email),
+        "history": (HISTORY, data["profile_history"], lambda row: {model.subject_of(row)}),
+        "analytics": (ANALYTICS, data["profile_analytics"], by_message),
+    }
+    protections = {("history", name): "encrypted" for name in HISTORY_PROTECTED}
+    protections |= {("analytics", name): "encrypted_twice" for name in ANALYTICS_PROTECTED}
+    entries = []
+    for place, (schema, rows, subjects_of) in places.items():
+        traced = [(row, subjects_of(row) - {None}) for row in rows]
+        for field in set(leaves(schema)) - {"doc_id", "ingest_id", "insertion_timestamp"}:
+            held = [(row, subjects) for row, subjects in traced if model.leaf(row, field) is not None]
+            times = (row.get("arrival_ts") or row["insertion_timestamp"] for row, _ in held)
+            entries.append(
+                {"place": place, "field": field, "protection": protections.get((place, field), "clear")}
+                | {"processing_purpose": PURPOSES[place], "record_count": len(held)}
+                | {"held_since": min(times, default=None), "people": len(set().union(*(own for _, own in held)))}
+                | {"untraceable": sum(not own for _, own in held)}
+            )
+    return entries
+
+
+def nearest_versions(history: Rows, documents: Rows) -> dict[int, tuple | None]:
+    """For each doc_id, the key of the nearest history row within a day that has its birth date, name and address."""
+
+    def person(document: dict) -> tuple:
+        return tuple(only(document, "dob_date", *ANALYTICS_PROTECTED).values())
+
+    versions, links = grouped(history, lambda row: person(model.document(row))), {}
+    for document in documents:
+        ranked = sorted(
+            (abs(at - document["insertion_timestamp"]), at, email)
+            for email, at in map(model.history_key, versions.get(person(document), []))
+        )
+        links[document["doc_id"]] = next(((email, at) for gap, at, email in ranked if gap <= timedelta(days=1)), None)
+    return links

@@ -2,6 +2,7 @@
 
 import json
 import re
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 from pyspark.sql.types import DataType, IntegerType, StructType
@@ -63,6 +64,18 @@ def instant(text: str | None) -> datetime | None:
         return None
 
 
+def lenient_instant(text: str | None) -> datetime | None:
+    """Also a bare day, and an instant with up to nine fraction digits or none."""
+    day, time = r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)", r"(?P<hour>\d\d):(?P<minute>\d\d):(?P<second>\d\d)"
+    forms = (day, rf"{day}T{time}(\.(?P<fraction>\d{{1,9}}))?Z", r"(?P<day>\d\d)/(?P<month>\d\d)/(?P<year>\d{4})")
+    for match in filter(None, (re.fullmatch(form, text or "", re.ASCII) for form in forms)):
+        parts = match.groupdict()
+        parts["microsecond"] = (parts.pop("fraction", None) or "")[:3].ljust(6, "0")
+        with suppress(ValueError):
+            return datetime(**{name: int(digits) for name, digits in parts.items()}, tzinfo=UTC)
+    return None
+
+
 def day_of(moment: datetime) -> date:
     return moment.astimezone(UTC).date()
 

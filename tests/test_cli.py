@@ -5,7 +5,7 @@ import json
 import pytest
 
 from profilemill.cli import main
-from profilemill.queries.sample import BUSIEST_EMAIL, KEY, NEXT_KEY, START_OF_2024
+from profilemill.queries.sample import BUSIEST_EMAIL, KEY, NEXT_KEY, PURPOSES, START_OF_2024
 from profilemill.sources.dataset import TABLES, table_path
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import Table
@@ -142,3 +142,40 @@ def test_upkeep_reconciling_and_renewal(spark, run, tmp_path):
     ).read().count()
     run("renew --stores {tmp}/stores --key {key} --new-key {next_key} --target {tmp}/renewed")
     assert not Stores(spark, tmp_path / "renewed").history.read().isEmpty()
+
+
+def test_migrating_searching_and_the_register(spark, awkward_data, run, tmp_path):
+    stores = "--history {tmp}/history --analytics {tmp}/analytics"
+    migrate = "migrate --history {profile_history} --analytics {profile_analytics} " + stores.replace("--", "--new-")
+    with pytest.raises(SystemExit, match="wrong key"):
+        run(migrate + " --key {next_key}")
+    run(migrate + " --key {key}")
+    run("lay-out --history {tmp}/history --by email --target {tmp}/buckets")
+    run("latest --history {tmp}/buckets --target {tmp}/latest")
+    assert spark.read.parquet(str(tmp_path / "latest")).count() == len(model.current(awkward_data["profile_history"]))
+
+    (tmp_path / "purposes.json").write_text(json.dumps(PURPOSES | {"topic": " "}))
+    register = "register --topic {profile_messages} --archive {raw_profiles} --purposes {tmp}/purposes.json --key {key}"
+    with pytest.raises(ValueError, match="purpose is needed for topic"):
+        run(f"{register} {stores} --reports {{tmp}}/reports")
+    (tmp_path / "purposes.json").write_text(json.dumps(PURPOSES))
+    run(f"{register} {stores} --reports {{tmp}}/reports")
+    entries = Table(spark, tmp_path / "reports" / "personal_data_register").read()
+    assert entries.count() == len(expected.personal_data_register(awkward_data))
+
+
+def test_a_consumer_goes_on_after_a_redrive(spark, awkward_data, run, tmp_path):
+    consume = "consume --topic {profile_messages} --stores {tmp} --key {key} --namespace redriven"
+    tables = "--history {tmp}/profile_history --analytics {tmp}/profile_analytics --rejects {tmp}/rejects"
+    for line in (consume, "redrive --topic {profile_messages} --key {key} " + tables, consume):
+        run(line)
+    documents = sum(row["analytics_rows"] for row in expected.redrive_rejects(awkward_data))
+    assert spark.table("redriven.profile_analytics").count() == documents
+    assert spark.table("redriven.rejects").count() == len(awkward_data["profile_messages"]) - documents
+
+
+def test_recording_the_api_gives_a_log_to_publish(spark, run, tmp_path):
+    for _ in range(2):
+        run("record --url file://{tmp}/no-such-file --rate 5 --wait 0 --workers 1 --target {tmp}/log")
+    run("settle --responses {tmp}/log/rows --target {tmp}/settled")
+    assert {row.outcome for row in Table(spark, tmp_path / "settled" / "outcomes").read().collect()} == {"gave_up"}

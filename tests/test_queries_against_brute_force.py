@@ -40,6 +40,8 @@ QUERIES = [
     identity.erasure_linked_accounts,
     identity.near_duplicate_profiles,
     consistency.database_upkeep,
+    consumer.redrive_rejects,
+    privacy.personal_data_register,
 ]
 
 

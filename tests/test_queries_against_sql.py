@@ -115,3 +115,15 @@ def test_query_over_json_equals_sql(spark, plain_json_data, query):
 
 def test_awkward_rows_give_every_comparison_something_to_compare(awkward_data):
     assert all(awkward_data.sql(statement) for statement in OVER_TYPED_ROWS.values())
+
+
+def test_the_redrive_equals_sql_but_for_the_encrypted_name(spark, plain_json_data):
+    wanted = plain_json_data.sql(consumer_sql.MESSAGES_AFTER_REDRIVE)
+    assert any(row["outcome"] == "recovered" for row in wanted)
+    assert_same_rows(consumer.redrive_rejects(spark, plain_json_data.path).drop("complete_name"), wanted)
+
+
+def test_the_register_of_the_archive_equals_sql(spark, plain_json_data):
+    archived = privacy.personal_data_register(spark, plain_json_data.path).where("place = 'archive'")
+    figures = archived.drop("place", "protection", "processing_purpose")
+    assert_same_rows(figures, plain_json_data.sql(privacy_sql.ARCHIVED_PERSONAL_FIELDS))
