@@ -22,7 +22,7 @@ from profilemill.plans.privacy import trace_subjects
 from profilemill.schemas import ANALYTICS_STORE, HISTORY_KEY, HISTORY_STORE, LONG, StoreShape, record
 from profilemill.session import Scratch
 from profilemill.sources.changes import ChangeSet
-from profilemill.sources.connectors import Connector, scan_analytics, scan_history, write_reports
+from profilemill.sources.connectors import Connector, FolderConnector, scan_analytics, scan_history, write_reports
 from profilemill.sources.files import Folder
 from profilemill.sources.key_checks import claim_key
 
@@ -75,13 +75,16 @@ def run_upkeep(
     _stage(databases, tickets, key, cutoff, as_of, staged)
     _publish(staged, databases)
     staged.remove()
-    for store, shape in databases.shaped() if compact else []:
-        store.compact(spark, shape)
+    folders = [(store, shape) for store, shape in databases.shaped() if isinstance(store, FolderConnector)]
+    if compact:
+        for store, shape in folders:
+            store.compact(spark, shape)
 
     history, analytics = scan_history(spark, databases.history), scan_analytics(spark, databases.analytics)
     refresh_dashboard(analytics, databases.reports)
     reports = {"differences": consistency.reconcile_stores(history, analytics).where("NOT expected").drop("expected")}
-    if leftovers := {shape.name: store.leftovers(spark, shape) for store, shape in databases.shaped() if store.path}:
+    if folders:
+        leftovers = {shape.name: store.leftovers(spark, shape) for store, shape in folders}
         reports["files_to_delete"] = stack(leftovers, "store")
     differences = write_reports(reports, databases.reports)["differences"]
     log.info("the stores still differ on %d messages", differences.count())

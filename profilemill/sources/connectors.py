@@ -1,12 +1,12 @@
 """Databases that Spark reaches through a connector. Their packages must be on the class path."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, TimestampNTZType
+from pyspark.sql.types import NullType, StructField, StructType, TimestampNTZType
 
 from profilemill.functions.dates import parse_stored_timestamp
 from profilemill.schemas import ANALYTICS_STORE, HISTORY, HISTORY_STORE, INSTANT, StoreShape, record, subset
@@ -19,33 +19,32 @@ KEY_CHECKS = "key_checks"
 
 _CASSANDRA = "cassandra://"
 _CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
-# The Cassandra connector empties a table only when it is told twice.
-_OVERWRITE = {"confirm.truncate": "true"}
 
 
 @dataclass(frozen=True)
 class Connector:
     """A Spark data source and its options.
 
-    Parquet at a ``path`` can stand in for a database. It is written as a table of this library, so that changing
-    its rows is all-or-nothing and removes no file.
+    Any source can be read and appended to. For Cassandra, MongoDB and Parquet, which can also change single rows, the
+    constructor gives the subclass that knows how.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def __new__(cls, format: str | None = None, *_: object, **__: object) -> "Connector":
+        return super().__new__(_BY_FORMAT.get(format, cls) if cls is Connector else cls)
+
     @property
     def path(self) -> str | None:
-        """The folder, if the source is one."""
-        return self.options.get("path") if self.format == "parquet" else None
+        """The folder, if the source is a :class:`FolderConnector`."""
+        return None
 
     def exists(self, spark: SparkSession) -> bool:
-        return self.path is None or Folder(spark, self.path).exists()
+        return True
 
     def read(self, spark: SparkSession, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
-        if self.path is None:
-            return spark.read.schema(schema).format(self.format).options(**self.options).load()
-        return read_rows(spark, self.path, schema, key) if self.exists(spark) else no_rows(spark, schema)
+        return spark.read.schema(schema).format(self.format).options(**self.options).load()
 
     def scan(self, spark: SparkSession, shape: StoreShape) -> DataFrame:
         """A store's rows with their declared types, whichever types the source has.
@@ -53,22 +52,17 @@ class Connector:
         Each column is read as it is stored and then converted, with null where that fails. A missing one is null.
         """
         rows = self.read(spark, self._stored_schema(spark, shape), shape.key)
-        return rows.withColumns(_conversions(rows, shape.schema))
+        conversions = _conversions(rows, shape.schema)
+        return rows.withColumns(conversions).select(shape.schema.names) if conversions else rows
 
     def write(self, rows: DataFrame) -> None:
-        if self.path is None:
-            rows.write.format(self.format).options(**self.options).mode("append").save()
-        else:
-            Table(rows.sparkSession, self.path).append(rows)
+        rows.write.format(self.format).options(**self.options).mode("append").save()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` all that the source holds. A database is emptied first, so they must not be read from it."""
-        if self.path is not None:
-            Table(rows.sparkSession, self.path).replace(rows)
-        elif "path" in self.options:
+        if "path" in self.options:
             raise ValueError("files can be replaced only in the Parquet format")
-        else:
-            rows.write.format(self.format).options(**self.options, **_OVERWRITE).mode("overwrite").save()
+        rows.write.format(self.format).options(**self.options).mode("overwrite").save()
 
     def apply(self, changes: ChangeSet) -> dict[str, int]:
         """Send the changed keys and nothing else. Return how many rows were deleted, updated and inserted."""
@@ -81,41 +75,114 @@ class Connector:
 
     def upsert(self, rows: DataFrame, shape: StoreShape) -> None:
         """Write each row in place of any with its key."""
-        if self.path is not None:
-            self._typed_table(rows.sparkSession, shape).upsert(rows, retire=rows)
-        elif self.format == "mongodb":
-            by_key = {"operationType": "replace", "idFieldList": ",".join(shape.key)}
-            Connector(self.format, {**self.options, **by_key}).write(rows)
-        elif self.format == _CASSANDRA_FORMAT:
-            self.write(rows)
-        else:
-            raise ValueError(f"rows cannot be changed by key in the format {self.format}")
+        raise ValueError(f"rows cannot be changed by key in the format {self.format}")
 
     def delete(self, keys: DataFrame, shape: StoreShape) -> None:
         """Delete the rows with these keys, as far as there are any."""
-        spark = keys.sparkSession
-        if self.path is None:
-            delete_keys(keys, self.deleter(spark))
-        else:
-            self._typed_table(spark, shape).upsert(no_rows(spark, shape.schema), retire=keys)
+        raise ValueError(f"rows cannot be changed by key in the format {self.format}")
+
+    def part(self, name: str) -> "Connector":
+        """The table, collection or folder ``name`` within this keyspace, database or folder."""
+        return self._with({"table": name})
+
+    def beside(self, name: str) -> "Connector":
+        """A place for notes on this table, collection or folder, which its readers do not see."""
+        if "path" in self.options:
+            return open_connector(f"{self.options['path']}/_{name}")
+        return self.part(f"{self.options.get('collection') or self.options.get('table')}_{name}")
+
+    def _with(self, options: Mapping[str, str]) -> "Connector":
+        return replace(self, options={**self.options, **options})
+
+    def _stored_schema(self, spark: SparkSession, shape: StoreShape) -> StructType:
+        """The declared columns that the source has, each with the type that it has there."""
+        try:
+            found = self._inferred_schema(spark, shape) if self.exists(spark) else []
+        except AnalysisException as problem:
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            found = []
+        # A time without a zone can be read as an instant in UTC directly, which keeps filters on it in the scan.
+        kinds = {one.name: INSTANT if one.dataType == TimestampNTZType() else one.dataType for one in found}
+        return record(**{name: kinds[name] for name in shape.schema.names if name in kinds}) or shape.schema
+
+    def _inferred_schema(self, spark: SparkSession, shape: StoreShape) -> StructType:
+        return spark.read.format(self.format).options(**self.options).load().schema
+
+
+class CassandraConnector(Connector):
+    def replace(self, rows: DataFrame) -> None:
+        # The connector empties a table only when it is told twice.
+        Connector.replace(self._with({"confirm.truncate": "true"}), rows)
+
+    def upsert(self, rows: DataFrame, shape: StoreShape) -> None:
+        self.write(rows)
+
+    def delete(self, keys: DataFrame, shape: StoreShape) -> None:
+        delete_keys(keys, self.deleter(keys.sparkSession))
 
     def deleter(self, spark: SparkSession) -> Deleter:
-        """Reaches the database just as its Spark connector does."""
-        if self.format == "mongodb":
-            return MongoDeleter(*(self.options[name] for name in ("connection.uri", "database", "collection")))
-        if self.format != _CASSANDRA_FORMAT:
-            raise ValueError(f"rows cannot be changed by key in the format {self.format}")
         names = {name: f"spark.cassandra.{name}" for name in CASSANDRA_SETTINGS}
         settings = {name: self.options.get(full, spark.conf.get(full, None)) for name, full in names.items()}
         return CassandraDeleter(self.options["keyspace"], self.options["table"], settings)
 
+
+class MongoConnector(Connector):
+    def upsert(self, rows: DataFrame, shape: StoreShape) -> None:
+        self._with({"operationType": "replace", "idFieldList": ",".join(shape.key)}).write(rows)
+
+    def delete(self, keys: DataFrame, shape: StoreShape) -> None:
+        delete_keys(keys, self.deleter(keys.sparkSession))
+
+    def deleter(self, spark: SparkSession) -> Deleter:
+        return MongoDeleter(*(self.options[name] for name in ("connection.uri", "database", "collection")))
+
+    def part(self, name: str) -> Connector:
+        return self._with({"collection": name, "operationType": "insert"})
+
+    def _inferred_schema(self, spark: SparkSession, shape: StoreShape) -> StructType:
+        """The types come from a sample of the documents, so a field that the sample lacks may be in others."""
+        sampled = {one.name: one for one in super()._inferred_schema(spark, shape) if one.dataType != NullType()}
+        return StructType([sampled.get(declared.name, declared) for declared in shape.schema])
+
+
+class FolderConnector(Connector):
+    """Parquet that stands in for a database.
+
+    It is written as a table of this library, so that changing its rows is all-or-nothing and removes no file.
+    """
+
+    @property
+    def path(self) -> str:
+        return self.options["path"]
+
+    def exists(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.path).exists()
+
+    def read(self, spark: SparkSession, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
+        return read_rows(spark, self.path, schema, key) if self.exists(spark) else no_rows(spark, schema)
+
+    def write(self, rows: DataFrame) -> None:
+        Table(rows.sparkSession, self.path).append(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        Table(rows.sparkSession, self.path).replace(rows)
+
+    def upsert(self, rows: DataFrame, shape: StoreShape) -> None:
+        self._typed_table(rows.sparkSession, shape).upsert(rows, retire=rows)
+
+    def delete(self, keys: DataFrame, shape: StoreShape) -> None:
+        self._typed_table(keys.sparkSession, shape).upsert(no_rows(keys.sparkSession, shape.schema), retire=keys)
+
+    def part(self, name: str) -> Connector:
+        return self._with({"path": f"{self.path}/{name}"})
+
     def compact(self, spark: SparkSession, shape: StoreShape) -> None:
-        """Rewrite a folder's rows, so that it no longer reads any file with a deleted row. Databases do this themselves."""
-        if self.path is not None:
-            self._table(spark, shape).compact()
+        """Rewrite the rows, so that no file with a deleted row is read any more."""
+        self._table(spark, shape).compact()
 
     def leftovers(self, spark: SparkSession, shape: StoreShape) -> DataFrame:
-        """Each ``file`` of a folder that holds a deleted row or its key, and whether it is still ``in_use``."""
+        """Each ``file`` that holds a deleted row or its key, and whether it is still ``in_use``."""
         table, key = self._table(spark, shape), subset(shape.schema, shape.key)
         folders = [folder.path for folder in (table.folder, table.retired_folder) if folder.exists()]
         every = spark.read.schema(key).option("recursiveFileLookup", "true").parquet(*folders)
@@ -124,35 +191,9 @@ class Connector:
         commit = F.regexp_extract("file", rf"/{COMMIT_NO}=(\d+)/[^/]+$", 1)
         return files.withColumn("in_use", commit.isin([str(live.number) for live in table.live_commits()]))
 
-    def part(self, name: str) -> "Connector":
-        """The table, collection or folder ``name`` within this keyspace, database or folder."""
-        if self.path is not None:
-            return Connector(self.format, {**self.options, "path": f"{self.path}/{name}"})
-        place = {"collection": name, "operationType": "insert"} if self.format == "mongodb" else {"table": name}
-        return Connector(self.format, {**self.options, **place})
-
-    def beside(self, name: str) -> "Connector":
-        """A place for notes on this table or collection, which its readers do not see."""
-        if "path" in self.options:
-            return Connector("parquet", {"path": f"{self.options['path']}/_{name}"})
-        return self.part(f"{self.options.get('collection') or self.options.get('table')}_{name}")
-
-    def _stored_schema(self, spark: SparkSession, shape: StoreShape) -> StructType:
-        """The declared columns, each with the type that the source has for it."""
-        if not self.exists(spark):
-            return shape.schema
-        try:
-            if self.path is None or (table := Table(spark, self.path, key=shape.key)).is_new():
-                found = spark.read.format(self.format).options(**self.options).load().schema
-            else:
-                found = table.read().schema
-        except AnalysisException as problem:
-            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return shape.schema
-        # A time without a zone can be read as an instant in UTC directly, which keeps filters on it in the scan.
-        kinds = {column.name: column.dataType for column in found if column.dataType != TimestampNTZType()}
-        return record(**{column.name: kinds.get(column.name, column.dataType) for column in shape.schema})
+    def _inferred_schema(self, spark: SparkSession, shape: StoreShape) -> StructType:
+        table = Table(spark, self.path, key=shape.key)
+        return super()._inferred_schema(spark, shape) if table.is_new() else table.read().schema
 
     def _table(self, spark: SparkSession, shape: StoreShape) -> Table:
         return Table(spark, self.path, shape.schema, shape.key, shape.time_column)
@@ -165,6 +206,9 @@ class Connector:
         return table
 
 
+_BY_FORMAT = {_CASSANDRA_FORMAT: CassandraConnector, "mongodb": MongoConnector, "parquet": FolderConnector}
+
+
 def open_connector(address: str) -> Connector:
     """``cassandra://keyspace.table``, ``mongodb://host/database.collection``, or else a folder.
 
@@ -239,8 +283,12 @@ def write_reports(reports: Mapping[str, DataFrame], target: str | Connector) ->
 
 
 def _conversions(rows: DataFrame, declared: StructType) -> dict[str, Column]:
-    def converted(value: Column, kind: DataType) -> Column:
-        return parse_stored_timestamp(value.cast("string")) if kind == INSTANT else value.try_cast(kind)
+    """An expression for each declared column that ``rows`` lack, or have in another type."""
+    kinds = {column.name: column.dataType for column in rows.schema}
+
+    def converted(column: StructField) -> Column:
+        value = F.col(column.name) if column.name in kinds else F.lit(None)
+        is_time = column.dataType == INSTANT
+        return parse_stored_timestamp(value.cast("string")) if is_time else value.try_cast(column.dataType)
 
-    others = (column for column in declared if rows.schema[column.name].dataType != column.dataType)
-    return {column.name: converted(F.col(column.name), column.dataType) for column in others}
+    return {column.name: converted(column) for column in declared if kinds.get(column.name) != column.dataType}
