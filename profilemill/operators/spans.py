@@ -1,12 +1,13 @@
 """Narrowing a stored table to the stretch of time that a new batch can touch."""
 
 from datetime import timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.functions.dates import micros
+from profilemill.functions.dates import micros, utc_date
 
 
 class Span(NamedTuple):
@@ -20,6 +21,22 @@ class Span(NamedTuple):
         """From the least to the greatest ``time`` in ``rows``. This runs a job."""
         return cls(*rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
 
+    @classmethod
+    def covering(cls, rows: DataFrame, time: str, most: int = 4) -> "list[Span]":
+        """Up to ``most`` spans that hold every ``time``, parted at the widest gaps of over a day. This runs a job.
+
+        So a late row adds a short span of its own, and not all the time since.
+        """
+        bounds = (F.unix_micros(bound(time)) for bound in (F.min, F.max))
+        per_day = rows.dropna(subset=time).groupBy(utc_date(F.col(time))).agg(*bounds)
+        days = sorted(cls(first, last) for _, first, last in per_day.collect())
+        if not days:
+            return [cls(None, None)]
+        gaps = sorted(((b.first - a.last, a.last, b.first) for a, b in pairwise(days)), reverse=True)
+        edges = [edge for width, *both in gaps[: most - 1] if width > micros(timedelta(days=1)) for edge in both]
+        edges = sorted([days[0].first, *edges, days[-1].last])
+        return list(map(cls, edges[0::2], edges[1::2]))
+
     def widened(self, before: timedelta, after: timedelta) -> "Span":
         return self if self.first is None else Span(self.first - micros(before), self.last + micros(after))
 

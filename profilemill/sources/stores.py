@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilemill.operators.curation import one_row_per_version
+from profilemill.operators.frames import union_all
 from profilemill.operators.history import clustered
 from profilemill.operators.spans import Span
 from profilemill.schemas import ANALYTICS_STORE, BYTES, HISTORY_KEY, HISTORY_STORE, LONG, REJECT_STORE, record
@@ -49,8 +50,10 @@ class Stores:
         self._catalog: Namespace | None = None
         self._history_copy = history_copy
         self._analytics_copy = analytics_copy
-        places = (connector_of(self.history), connector_of(self.analytics), history_copy, analytics_copy)
-        self._encrypted = [(place, shape) for place, shape in zip(places, 2 * [HISTORY_STORE, ANALYTICS_STORE]) if place]
+        self._encrypted = [
+            *((place, HISTORY_STORE) for place in (connector_of(self.history), history_copy) if place),
+            *((place, ANALYTICS_STORE) for place in (connector_of(self.analytics), analytics_copy) if place),
+        ]
 
     def verify_key(self, key: bytes) -> None:
         """Raise :class:`~profilemill.functions.crypto.WrongKeyError` if a store or its copy is under another key."""
@@ -74,7 +77,7 @@ class Stores:
 
         Of two rows with one key the greater ingest_id stays, so neither the order of writes nor a repeated
         write matters. With ``overwrite`` a new row replaces a stored one in any case. Only the stored keys
-        in the time span of ``rows`` are read, and no stored row is rewritten.
+        around the times of ``rows`` are read, and no stored row is rewritten.
         """
         if self.history.has(label):
             return
@@ -107,7 +110,7 @@ class Stores:
     def _clashes(self, rows: DataFrame, overwrite: bool) -> DataFrame:
         """The keys that are both stored and in ``rows``, and whether the new row wins."""
         new = rows.groupBy(*HISTORY_KEY).agg(F.max("ingest_id").alias("new_id"))
-        stored = self.history.read_within(Span.of(rows, _INSERTED))
+        stored = union_all(map(self.history.read_within, Span.covering(rows, _INSERTED)))
         new_wins = F.lit(overwrite) | F.col("ingest_id").isNull() | (F.col("new_id") > F.col("ingest_id"))
         return stored.join(new, list(HISTORY_KEY)).select(*HISTORY_KEY, new_wins.alias("new_wins"))
 
