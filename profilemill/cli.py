@@ -32,8 +32,9 @@ from profilemill.sources.files import Folder
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import no_rows, read_rows, write_export
 from profilemill.sources.topics import Topic, open_topic, read_profile_stream
+from profilemill.sources.warehouse import Warehouse
 from profilemill.streaming import people, reports, sessions
-from profilemill.streaming.consumer import Consumer, SuppressingConsumer
+from profilemill.streaming.consumer import Consumer, SuppressingConsumer, WarehouseConsumer
 from profilemill.streaming.producer import Producer, record_api
 from profilemill.streaming.store_lag import StoreLag, store_writes
 
@@ -225,6 +226,15 @@ def _consume(
     job.start(read_profile_stream(spark, topic), every).awaitTermination()
 
 
+@_command("warehouse")
+def _warehouse(
+    spark: SparkSession, topic: str, namespace: str, target: str, key: bytes, every: timedelta | None = None
+) -> None:
+    """Write the topic to plain catalog tables in the target folder, partitioned by day. They take no deletions."""
+    job = WarehouseConsumer(Warehouse(spark, namespace, target), key)
+    job.start(read_profile_stream(spark, topic), every).awaitTermination()
+
+
 @_command("dashboard")
 def _dashboard(spark: SparkSession, analytics: str, target: str) -> None:
     """Refresh the tables of the three charts."""

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from profilemill.session import work_folder
 from profilemill.sources.stores import Stores
+from profilemill.sources.warehouse import Warehouse
 
 # Public keys: the one that the sample stores are encrypted with, and one to rotate to. Never use them for real data.
 KEY = bytes.fromhex("000102030405060708090a0b0c0d0e0f")
@@ -30,3 +31,11 @@ def new_stores(spark: SparkSession, in_catalog: bool = False) -> Stores:
     """Empty stores in a new work folder. In the catalog, their namespace is named after that folder."""
     root = work_folder(spark, "profiles")
     return Stores(spark, root, root.rpartition("/")[2] if in_catalog else None)
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """Empty catalog tables in a new work folder, in a namespace that is named after it."""
+    root = work_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, root.rpartition("/")[2], root)
+    warehouse.ensure_tables()
+    return warehouse

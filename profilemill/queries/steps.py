@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from profilemill.functions import crypto, dates, json_text, text
 from profilemill.operators import curation, history, messages, people, polling, reports
 from profilemill.operators.frames import stack
-from profilemill.plans import loading
 from profilemill.queries import sample
 from profilemill.schemas import HISTORY, HISTORY_PROTECTED, PROFILE
 from profilemill.session import work_folder
@@ -166,19 +165,20 @@ def project_analytics(spark: SparkSession, data_dir: str, key: bytes = sample.KE
 
 
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put copies of both stores into a new catalog namespace, and count the rows that SQL finds in its tables."""
-    stores = sample.new_stores(spark, in_catalog=True)
-    loading.adopt_stores(stores, _history(spark, data_dir), _analytics(spark, data_dir))
+    """Create the tables in a new catalog namespace, load both stores, and count the rows that SQL finds in each."""
+    warehouse = sample.new_warehouse(spark)
+    warehouse.write_history(_history(spark, data_dir))
+    warehouse.write_analytics(_analytics(spark, data_dir))
     names = ("profile_history", "profile_analytics", "rejects")
-    counts = (f"SELECT '{name}' AS name, count(*) AS row_count FROM {stores.namespace}.{name}" for name in names)
+    counts = (f"SELECT '{name}' AS name, count(*) AS row_count FROM {warehouse.name}.{name}" for name in names)
     return spark.sql(" UNION ALL ".join(counts))
 
 
 def write_history(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:
-    """Write the archive to an empty history, in which a repeated key overwrites, and read it back."""
-    stores = sample.new_stores(spark)
-    stores.write_history(curate_profiles(spark, data_dir, key))
-    return stores.history.read()
+    """Write the archive to an empty history table, in which a repeated key overwrites, and read it back."""
+    warehouse = sample.new_warehouse(spark)
+    warehouse.write_history(curate_profiles(spark, data_dir, key))
+    return warehouse.read("profile_history").select(HISTORY.names)
 
 
 def write_analytics(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:

@@ -15,7 +15,7 @@ class Namespace:
         self.spark = spark
         self.name = name
         self._partitions: dict[str, set[int]] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_literal(location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(location)}")
 
     def register(self, name: str, table: Table) -> None:
         """Create ``name`` if it is absent, and make it show the table's live commits.
@@ -48,7 +48,7 @@ class Namespace:
             columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {COMMIT_NO} INT) USING parquet "
-                f"PARTITIONED BY ({COMMIT_NO}) LOCATION {_literal(folder.path)}"
+                f"PARTITIONED BY ({COMMIT_NO}) LOCATION {literal(folder.path)}"
             )
             listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
             self._partitions[name] = {int(row.partition.partition("=")[2]) for row in listed}
@@ -60,16 +60,16 @@ class Namespace:
         self._partitions[name] = wanted
 
     def _qualified(self, name: str) -> str:
-        return f"{_identifier(self.name)}.{_identifier(name)}"
+        return f"{identifier(self.name)}.{identifier(name)}"
 
 
 def _specs(numbers: set[int]) -> list[str]:
     return [f"PARTITION ({COMMIT_NO} = {number})" for number in sorted(numbers)]
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -19,6 +19,7 @@ from profilemill.functions.dates import utc_date
 from profilemill.operators.history import INSERTION_DAY, order_history
 from profilemill.schemas import DAY, HISTORY, LONG, record
 from profilemill.session import configure, overridden, shuffle_partitions
+from profilemill.sources.catalog import literal
 from profilemill.sources.connectors import Connector, scan_history
 from profilemill.sources.files import Folder
 from profilemill.sources.tables import Table
@@ -90,10 +91,9 @@ def _bucketed_table(folder: Folder) -> str:
     """Spark knows buckets only through its catalog, so the folder is entered there as an external table."""
     address, spark = folder.address(), folder.spark
     name = f"history_by_email_{hashlib.sha256(address.encode()).hexdigest()[:16]}_{_buckets(folder)}"
-    location = address.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ORDERED_HISTORY.toDDL()}) USING parquet "
-        f"CLUSTERED BY (email) SORTED BY (email, version_no) INTO {_buckets(folder)} BUCKETS LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({ORDERED_HISTORY.toDDL()}) USING parquet CLUSTERED BY (email) "
+        f"SORTED BY (email, version_no) INTO {_buckets(folder)} BUCKETS LOCATION {literal(address)}"
     )
     spark.catalog.refreshTable(name)
     return name

@@ -16,6 +16,7 @@ from profilemill.operators.skew import lookup_join
 from profilemill.operators.subjects import earliest_erasures
 from profilemill.session import materialize
 from profilemill.sources.stores import Stores
+from profilemill.sources.warehouse import Warehouse
 from profilemill.streaming.job import StreamJob
 from profilemill.streaming.totals import IngestTotals
 
@@ -100,3 +101,26 @@ class SuppressingConsumer(Consumer):
         """Every admitted message so far: whether it was ``blocked``, and by which ticket."""
         admitted = union_all([self.blocked.read(), self.stores.senders.read()])
         return admitted.select("ingest_id", F.col("ticket_id").isNotNull().alias("blocked"), "ticket_id")
+
+
+class WarehouseConsumer(StreamJob):
+    """A consumer that writes to plain catalog tables. Those skip the keys they have, which makes a replay harmless."""
+
+    def __init__(self, warehouse: Warehouse, key: bytes):
+        super().__init__(warehouse.spark, warehouse.folder.path)
+        self.warehouse = warehouse
+        self.key = key
+
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        self.warehouse.claim_key(self.key)
+        self.warehouse.ensure_tables()
+        return super().start(stream, every)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return curation.curate_stream(stream, self.key)
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        versions = curation.history_rows(batch)
+        self.warehouse.write_history(versions)
+        self.warehouse.write_analytics(curation.project_analytics(curation.admit_analytics(versions), self.key))
+        self.warehouse.write_rejects(reject_rows(batch))

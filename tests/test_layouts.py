@@ -20,6 +20,7 @@ from profilemill.sources.dataset import read_table, table_path
 from profilemill.sources.stores import Stores
 from tests.support.awkward import START, version
 from tests.support.data import assert_same_rows, frame
+from tests.support.scans import scanned
 
 ROWS, EMAILS = 60_000, 20_000
 
@@ -38,15 +39,6 @@ def crowd(spark):
     return spark.range(0, ROWS, numPartitions=4).select(*columns)
 
 
-def scanned(rows):
-    """Run ``rows``, and return their number, the plan, and the files and rows that the scan came to."""
-    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        execution = rows.select("*")._jdf.queryExecution()
-        count, plan = execution.toRdd().count(), execution.executedPlan()
-    metrics = plan.collectLeaves().head().metrics()
-    return count, plan.toString(), metrics.apply("numFiles").value(), metrics.apply("numOutputRows").value()
-
-
 @pytest.mark.parametrize("place", ["live store", "by day"])
 def test_bloom_filters_skip_the_row_groups_without_an_email(spark, crowd, tmp_path, place):
     # Emails that hardly repeat, as in a real row group. A few emails would get a dictionary, which is an exact filter.
