@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilemill.schemas import LONG, record
-from profilemill.session import Scratch
+from profilemill.session import Scratch, shuffle_partitions
 from profilemill.sources.files import Folder
 from profilemill.sources.tables import no_rows
 from profilemill.sources.topics import Topic, from_source
@@ -35,21 +35,19 @@ class Progress:
         """The ranges, from ``first_id`` to ``last_id``, of which every id has surely been sent."""
         return self._ranges(self._finished.names())
 
-    def doubtful(self) -> DataFrame:
-        """The ranges of the sends that stopped midway. A later send may have finished them."""
-        return self._ranges(sorted(set(self._begun.names()) - set(self._finished.names())))
-
     def total(self) -> int:
         """The number of published ids."""
         return self.published().agg(F.sum(F.col("last_id") - F.col("first_id") + 1)).first()[0] or 0
 
     def publish(self, messages: DataFrame, topic: Topic) -> int:
         """Send the messages whose ids were never sent, even if the topic has since dropped them. Return how many."""
+        finished = self._finished.names()
+        unfinished = sorted(set(self._begun.names()) - set(finished))
         with Scratch(self.spark) as scratch:
-            due = scratch.keep(messages.join(_ids(self.published()), "ingest_id", "left_anti"))
+            due = scratch.keep(self._joined(messages, finished, "left_anti", scratch) if finished else messages)
             if due.isEmpty():
                 return 0
-            is_fresh = due.join(_ids(self.doubtful()), "ingest_id", "left_semi").isEmpty()
+            is_fresh = not unfinished or self._joined(due, unfinished, "left_semi", scratch).isEmpty()
             name = uuid.uuid4().hex
             id_ranges(due).write.parquet((self._folder / name).path)
             self._begun.add_empty_file(name)
@@ -57,6 +55,18 @@ class Progress:
             self._finished.add_empty_file(name)
             return sent
 
+    def _joined(self, messages: DataFrame, sends: list[str], how: str, scratch: Scratch) -> DataFrame:
+        """For an equi-join the ranges become words of 64 bits, which are stored so that Spark knows their size."""
+        ranges = self._ranges(sends).repartition(shuffle_partitions(self.spark))
+        words = ranges.withColumn("word", F.explode(F.sequence(*(F.shiftright(end, 6) for end in ID_RANGE.names))))
+        bits = F.expr(
+            "shiftleft(-1L, int(greatest(first_id - 64 * word, 0)))"
+            " & shiftrightunsigned(-1L, int(63 - least(last_id - 64 * word, 63)))"
+        )
+        held, number = scratch.keep(words.select("word", bits.alias("bits"))), messages["ingest_id"]
+        is_held = (held["word"] == F.shiftright(number, 6)) & (F.getbit(held["bits"], number.bitwiseAND(63)) == 1)
+        return messages.join(held, is_held, how)
+
     def _ranges(self, sends: list[str]) -> DataFrame:
         if not sends:
             return no_rows(self.spark, ID_RANGE)
@@ -70,7 +80,3 @@ def id_ranges(messages: DataFrame) -> DataFrame:
     run = number.bitwiseAND(2**_BLOCK_BITS - 1) - F.dense_rank().over(Window.partitionBy("block").orderBy(number))
     runs = ids.withColumn("run", run).groupBy("block", "run")
     return runs.agg(F.min(number).alias("first_id"), F.max(number).alias("last_id")).select(ID_RANGE.names)
-
-
-def _ids(ranges: DataFrame) -> DataFrame:
-    return ranges.select(F.explode(F.sequence("first_id", "last_id")).alias("ingest_id"))

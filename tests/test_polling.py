@@ -66,6 +66,12 @@ def test_a_rerun_neither_reads_the_topic_nor_sends_what_has_expired(spark, topic
     assert Progress(spark, tmp_path / "progress").total() == 10
 
 
+def test_ranges_of_any_length_and_sign_hold_just_their_ids(replay):
+    sent = [-(2**63), *range(-70, 200), 255, 256, 320, 2**63 - 1]
+    assert replay(sent) == len(sent)
+    assert replay([*sent, -(2**63) + 1, -71, 200, 254, 257, 319, 321, 2**63 - 2]) == 8
+
+
 def test_only_an_unfinished_send_is_checked_against_the_topic(topic, replay, monkeypatch):
     reads, read, send = [], topic.read, topic.send
 
