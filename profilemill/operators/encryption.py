@@ -12,6 +12,8 @@ from profilemill.operators.ciphers import decrypt_columns, encrypt_columns
 from profilemill.operators.frames import stack, with_pinned
 from profilemill.schemas import ANALYTICS_LAYERS, ANALYTICS_PROTECTED, HISTORY_LAYERS, HISTORY_PROTECTED, StoreShape
 
+_ROWS_THAT_PROVE_A_KEY = 10_000
+
 
 def decrypt_history(history: DataFrame, key: bytes) -> DataFrame:
     """The five protected fields in clear text, and how many of them were unreadable and so are null."""
@@ -23,10 +25,15 @@ def decrypt_history(history: DataFrame, key: bytes) -> DataFrame:
 def require_readable(rows: DataFrame, shape: StoreShape, key: bytes) -> None:
     """Raise :class:`WrongKeyError` unless ``key`` reads some value in at least half of the rows that have any.
 
-    One readable value proves nothing, since a store may hold strays under another key.
+    One readable value proves nothing, since a store may hold strays under another key. But a key that reads nine in ten
+    of the first few thousand rows is taken at once, so only a doubtful one costs a scan.
     """
-    readable = F.coalesce(*(decrypt(F.col(name), key, shape.layers) for name in shape.protected))
-    read, held = rows.agg(F.count(readable).alias("read"), F.count(F.coalesce(*shape.protected))).first()
+    readable = F.coalesce(*(decrypt(F.col(name), key, shape.layers) for name in shape.protected)).isNotNull()
+    verdicts = rows.where(F.coalesce(*shape.protected).isNotNull()).select(readable.alias("readable"))
+    first = verdicts.take(_ROWS_THAT_PROVE_A_KEY)
+    if 10 * sum(row.readable for row in first) >= 9 * len(first):
+        return
+    read, held = verdicts.agg(F.count_if("readable"), F.count("*")).first()
     if 2 * read < held:
         raise WrongKeyError(f"the {shape.name} is under another key: this one reads {read} of its {held} rows")
 
