@@ -67,4 +67,4 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _searchable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layouts.search_history(spark, table_connector(data_dir, "profile_history"))
+    return layouts.search_history(spark, table_connector(spark, data_dir, "profile_history"))

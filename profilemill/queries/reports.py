@@ -13,7 +13,7 @@ from profilemill.sources.tables import write_report
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the series of the age, registration and nationality charts, and return them stacked."""
-    documents = scan_analytics(spark, table_connector(data_dir, "profile_analytics"))
+    documents = scan_analytics(spark, table_connector(spark, data_dir, "profile_analytics"))
     return dashboard.chart_series(dashboard.refresh_dashboard(documents, work_folder(spark, "dashboard")))
 
 

@@ -212,7 +212,7 @@ def filter_by_insertion_time(
 
 def scan_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics store with its declared schema, read through a connector with the types that it is stored in."""
-    return connectors.scan_analytics(spark, table_connector(data_dir, "profile_analytics"))
+    return connectors.scan_analytics(spark, table_connector(spark, data_dir, "profile_analytics"))
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

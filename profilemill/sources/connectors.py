@@ -163,7 +163,10 @@ class FolderConnector(Connector):
         return read_rows(spark, self.path, schema, key) if self.exists(spark) else no_rows(spark, schema)
 
     def write(self, rows: DataFrame) -> None:
-        Table(rows.sparkSession, self.path).append(rows)
+        table = Table(rows.sparkSession, self.path)
+        if table.is_new() and table.folder.has_data():
+            table.replace(self.read(table.spark, rows.schema))
+        table.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
         Table(rows.sparkSession, self.path).replace(rows)

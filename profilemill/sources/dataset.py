@@ -21,8 +21,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def table_connector(data_dir: str, name: str) -> Connector:
-    return Connector("parquet", {"path": table_path(data_dir, name)})
+def table_connector(spark: SparkSession, data_dir: str, name: str) -> Connector:
+    connector = Connector("parquet", {"path": table_path(data_dir, name)})
+    if not connector.exists(spark):
+        raise FileNotFoundError(f"there is nothing at {connector.path}")
+    return connector
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -41,6 +41,10 @@ class Folder:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
         return sorted(entry[:-1] for entry in listing.split(f"{self.address()}/")[1:])
 
+    def has_data(self) -> bool:
+        """Whether it has an entry that Spark's readers would not pass over as hidden."""
+        return any(not name.startswith(("_", ".")) for name in self.names())
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 

@@ -26,7 +26,7 @@ from profilemill.sources.tables import Table
 
 ORDERED_HISTORY = record(HISTORY, version_no=LONG, version_count=LONG)
 
-_BUCKETS = "_buckets"
+_BUCKETS, _SUCCESS = "_buckets", "_SUCCESS"
 
 
 def write_by_day(history: DataFrame, target: str) -> DataFrame:
@@ -60,12 +60,21 @@ def write_by_email(history: DataFrame, target: str, buckets: int | None = None)
 
 
 def write_once(folder: Folder, write: Callable[[str], object]) -> None:
-    """Let ``write`` make the folder unless it exists. It appears only when it is complete."""
-    if not folder.exists():
-        parent, _, name = folder.address().rpartition("/")
-        partial = Folder(folder.spark, f"{parent}/_{name}_{uuid.uuid4().hex}")
+    """Fill an absent or empty folder by ``write``, which is given a new path, unless an earlier call has.
+
+    The files are written where no reader looks and then moved in. After a stop, the next call moves the rest.
+    """
+    ready = folder / "_ready"
+    if (folder / _SUCCESS).exists():
+        return
+    if not ready.exists():
+        if folder.has_data():
+            raise FileExistsError(f"{folder.path} holds other data")
+        partial = folder / f"_writing_{uuid.uuid4().hex}" / "rows"
         write(partial.path)
-        partial.move_to(folder)
+        partial.move_to(ready)
+    for name in sorted(ready.names(), key=lambda name: name == _SUCCESS):
+        (ready / name).move_to(folder / name)
 
 
 def search_history(spark: SparkSession, source: Connector) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stores of an existing installation: with other types, and without a shared record id."""
 
 from datetime import timedelta
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,9 +17,11 @@ from profilemill.session import Scratch
 from profilemill.sources.changes import ChangeSet
 from profilemill.sources.connectors import Connector, open_connector, scan_analytics
 from profilemill.sources.dataset import table_path
+from profilemill.sources.files import Folder
+from profilemill.sources.layouts import write_once
 from tests.support import expected, model
 from tests.support.awkward import START, version
-from tests.support.crashes import run_with_crashes, run_with_lost_writes
+from tests.support.crashes import Crash, run_with_crashes, run_with_lost_writes
 from tests.support.data import as_arrow, assert_same_rows, frame, grouped, rows_of, without
 from tests.support.databases import Server
 
@@ -115,6 +118,26 @@ def test_folders_and_databases_get_the_same_stores_despite_stops(spark, awkward_
     assert list((tmp_path / "new" / "history").glob("insertion_day=2024-03-01"))
 
 
+def test_an_empty_folder_is_filled_once_even_if_the_move_is_interrupted(spark, tmp_path, monkeypatch):
+    target, moves, move = Folder(spark, tmp_path), count(), Folder.move_to
+
+    def move_or_crash(source, destination):
+        if next(moves) == 2:
+            raise Crash
+        move(source, destination)
+
+    monkeypatch.setattr(Folder, "move_to", move_or_crash)
+    with pytest.raises(Crash):
+        write_once(target, spark.range(0, 9, numPartitions=3).write.parquet)
+    for _ in range(2):
+        write_once(target, spark.range(99).write.parquet)
+    assert sorted(row.id for row in spark.read.parquet(target.path).collect()) == list(range(9))
+
+    store = open_connector(target.path)
+    store.write(spark.range(1))
+    assert store.read(spark, spark.range(1).schema).count() == 10
+
+
 def test_a_target_that_held_other_documents_is_noticed(spark):
     server, document = Server(), model.document(version(1))
     old = StorePair(server.connector("old_history", [version(1)]), server.connector("old", [document | {"doc_id": 1}]))
