@@ -148,7 +148,7 @@ def _produce(
     """Fetch profiles from the API in batches, log the answers in the target, and send the profiles to the topic."""
     policy = RetryPolicy(wait_seconds=wait, failure_budget=failure_budget)
     job = Producer(spark, target, HttpTransport(url, timeout), open_topic(spark, topic), policy, _source(spark, target))
-    job.start(stream_requests(spark, requests, workers), every).awaitTermination()
+    job.run(stream_requests(spark, requests, workers), every)
 
 
 @_command("poll")
@@ -223,7 +223,7 @@ def _consume(
     analytics_copy = mongodb_analytics(mongodb) if mongodb else None
     target = Stores(spark, stores, namespace, history_copy, analytics_copy)
     job = SuppressingConsumer(target, key, read_rows(spark, tickets, TICKET)) if tickets else Consumer(target, key)
-    job.start(read_profile_stream(spark, topic), every).awaitTermination()
+    job.run(read_profile_stream(spark, topic), every)
 
 
 @_command("warehouse")
@@ -232,7 +232,7 @@ def _warehouse(
 ) -> None:
     """Write the topic to plain catalog tables in the target folder, partitioned by day. They take no deletions."""
     job = WarehouseConsumer(Warehouse(spark, namespace, target), key)
-    job.start(read_profile_stream(spark, topic), every).awaitTermination()
+    job.run(read_profile_stream(spark, topic), every)
 
 
 @_command("dashboard")
@@ -301,7 +301,7 @@ def _watch(
     needed = {name: given[name] for name in given.keys() & inspect.signature(_MONITORS[monitor]).parameters}
     if missing := [f"--{name}" for name, value in needed.items() if value is None]:
         raise SystemExit(f"the {monitor} monitor needs {' and '.join(sorted(missing))}")
-    _MONITORS[monitor](spark, target, **needed).start(read_profile_stream(spark, topic), every).awaitTermination()
+    _MONITORS[monitor](spark, target, **needed).run(read_profile_stream(spark, topic), every)
 
 
 @_command("watch-lag")
@@ -309,7 +309,7 @@ def _watch_lag(spark: SparkSession, stores: str, target: str, every: timedelta |
     """Flag history rows whose document does not follow in time."""
     watched = Stores(spark, stores)
     writes = store_writes(watched.history.stream(), watched.analytics.stream())
-    StoreLag(spark, target).start(writes, every).awaitTermination()
+    StoreLag(spark, target).run(writes, every)
 
 
 @_command("repair")

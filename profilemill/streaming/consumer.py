@@ -49,9 +49,13 @@ class Consumer(StreamJob):
             self.totals.follow(query)
         return query
 
-    def catch_up(self, stream: DataFrame) -> None:
-        super().catch_up(stream)
-        self.totals.settle()
+    def run(self, stream: DataFrame, every: timedelta | None = None) -> None:
+        query = self.start(stream, every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+            self.totals.settle()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.totals.observed(curation.curate_stream(stream, self.key))

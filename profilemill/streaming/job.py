@@ -57,9 +57,13 @@ class StreamJob(ABC):
         with overridden(self.spark, self.settings):
             return writer.option("checkpointLocation", f"{self.root}/{CHECKPOINT}").trigger(**_trigger(every)).start()
 
+    def run(self, stream: DataFrame, every: timedelta | None = None) -> None:
+        """:meth:`start` the job, and wait until it ends."""
+        self.start(stream, every).awaitTermination()
+
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that the stream holds and this job has not seen yet."""
-        self.start(stream).awaitTermination()
+        self.run(stream)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in the checkpoint, so a new checkpoint cannot reuse the labels of an old one.
