@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilemill.functions.crypto import WrongKeyError
 from profilemill.operators import consistency
-from profilemill.operators.history import filter_by_insertion_time, latest_profiles, lookup_by_email
+from profilemill.operators.history import (
+    INSERTION_DAY,
+    PERIODS,
+    filter_by_insertion_time,
+    latest_profiles,
+    lookup_by_email,
+)
 from profilemill.operators.register import Places
 from profilemill.plans import dashboard, databases, loading, migration, privacy, producer, redrive, upkeep
 from profilemill.queries.listing import named_queries
@@ -63,8 +69,6 @@ def _purposes(path: str) -> dict[str, str]:
         raise argparse.ArgumentTypeError(f"cannot read JSON from {path}") from problem
 
 
-_LAYOUTS = {"day": layouts.write_by_day, "email": layouts.write_by_email}
-
 _MONITORS = {
     "console": reports.ConsoleReport,
     "counts": reports.IngestCounts,
@@ -82,7 +86,7 @@ _OPTIONS: dict[str, dict] = {
     "analytics": {"help": "analytics documents: a table of this library, plain Parquet, or a MongoDB address"},
     "archive": {"help": "archived profiles: a table of this library, or plain Parquet"},
     "as_of": {"type": date.fromisoformat, "help": "day for which ages are computed"},
-    "by": {"choices": list(_LAYOUTS), "help": "partition by the day of insertion, or bucket by email"},
+    "by": {"choices": ["time", "email"], "help": "partition by the time of insertion, or bucket by email"},
     "cassandra": {"help": "KEYSPACE.TABLE that receives a copy of the history"},
     "compact": {"action": "store_true", "help": "rewrite stores in folders, so that their old files can be deleted"},
     "cutoff": {"type": _instant, "help": "ISO instant, UTC unless it says otherwise"},
@@ -103,6 +107,7 @@ _OPTIONS: dict[str, dict] = {
     "new_key": {"type": _key, "metavar": "FILE", "help": "file that holds the next AES key in hexadecimal"},
     "new_analytics": {"help": "the new analytics store: a folder that does not exist yet, or a MongoDB address"},
     "new_history": {"help": "the new history: a folder that does not exist yet, or cassandra://KEYSPACE.TABLE"},
+    "period": {"choices": list(PERIODS), "help": "what a partition holds; months suit a small store"},
     "progress": {"help": "folder that remembers what was sent to this topic; needed unless the topic is a folder"},
     "purposes": {"type": _purposes, "metavar": "FILE", "help": "JSON object that says why each place holds its data"},
     "rate": {"type": float, "help": "requests per second"},
@@ -228,10 +233,16 @@ def _consume(
 
 @_command("warehouse")
 def _warehouse(
-    spark: SparkSession, topic: str, namespace: str, target: str, key: bytes, every: timedelta | None = None
+    spark: SparkSession,
+    topic: str,
+    namespace: str,
+    target: str,
+    key: bytes,
+    period: str = INSERTION_DAY,
+    every: timedelta | None = None,
 ) -> None:
-    """Write the topic to plain catalog tables in the target folder, partitioned by day. They take no deletions."""
-    job = WarehouseConsumer(Warehouse(spark, namespace, target), key)
+    """Write the topic to plain catalog tables in the target folder, partitioned by time. They take no deletions."""
+    job = WarehouseConsumer(Warehouse(spark, namespace, target, period), key)
     job.run(read_profile_stream(spark, topic), every)
 
 
@@ -259,12 +270,18 @@ def _adopt(spark: SparkSession, history: str, analytics: str, stores: str, names
 
 @_command("migrate")
 def _migrate(
-    spark: SparkSession, history: str, analytics: str, new_history: str, new_analytics: str, key: bytes
+    spark: SparkSession,
+    history: str,
+    analytics: str,
+    new_history: str,
+    new_analytics: str,
+    key: bytes,
+    period: str = INSERTION_DAY,
 ) -> None:
     """Copy two stores that share no record id into typed, searchable ones, and link each document to its row."""
     old = migration.StorePair(_existing(spark, history), _existing(spark, analytics))
     new = migration.StorePair(open_connector(new_history), open_connector(new_analytics))
-    migration.migrate_stores(spark, old, new, key)
+    migration.migrate_stores(spark, old, new, key, period)
 
 
 @_command("redrive")
@@ -398,9 +415,12 @@ def _latest(spark: SparkSession, history: str, versions: int = 1, target: str |
 
 
 @_command("lay-out")
-def _lay_out(spark: SparkSession, history: str, by: str, target: str) -> None:
+def _lay_out(spark: SparkSession, history: str, by: str, target: str, period: str = INSERTION_DAY) -> None:
     """Copy the history into a layout in which lookup and latest read or shuffle less."""
-    _LAYOUTS[by](_history(spark, history), target)
+    if by == "time":
+        layouts.write_by_time(_history(spark, history), target, period)
+    else:
+        layouts.write_by_email(_history(spark, history), target)
 
 
 @_command("register")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.crypto import encrypt
-from profilemill.functions.dates import time_slot, utc_date
+from profilemill.functions.dates import time_slot, utc_date, utc_month
 from profilemill.operators.ordered import KeyOrder
 from profilemill.operators.skew import HEAVY_KEY_ROWS, first_per_key
 from profilemill.schemas import HISTORY
@@ -20,7 +20,9 @@ from profilemill.schemas import HISTORY
 CONTENT = [name for name in HISTORY.names if name not in ("email", "insertion_timestamp", "ingest_id")]
 PRIMARY_CONTENT = [name for name in CONTENT if name == "dob_date" or not name.startswith("dob_")]
 
-INSERTION_DAY = "insertion_day"
+# The columns by which a store can be partitioned. Months suit a store whose days would not fill a file each.
+INSERTION_DAY, INSERTION_MONTH = "insertion_day", "insertion_month"
+PERIODS = {INSERTION_DAY: utc_date, INSERTION_MONTH: utc_month}
 
 # An email has at most one version per millisecond, which bounds the rows in a slice of this length.
 _SLICE = timedelta(hours=1)
@@ -33,9 +35,9 @@ def lookup_by_email(history: DataFrame, email: str, key: bytes) -> DataFrame:
 
 def filter_by_insertion_time(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The rows inserted from ``start`` up to but not including ``end``. Partitions of other days are not opened."""
-    if INSERTION_DAY in history.columns:
-        last = end - timedelta(microseconds=1)
-        history = history.where(F.col(INSERTION_DAY).between(utc_date(F.lit(start)), utc_date(F.lit(last))))
+    for period in PERIODS.keys() & history.columns:
+        first, last = (PERIODS[period](F.lit(instant)) for instant in (start, end - timedelta(microseconds=1)))
+        history = history.where(F.col(period).between(first, last))
     return _without_layout(history.where((_inserted() >= start) & (_inserted() < end)))
 
 
@@ -129,7 +131,7 @@ def within_retention(history: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _without_layout(history: DataFrame) -> DataFrame:
-    return history.drop(INSERTION_DAY, "version_no", "version_count")
+    return history.drop(*PERIODS, "version_no", "version_count")
 
 
 def _inserted() -> Column:

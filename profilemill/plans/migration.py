@@ -1,19 +1,22 @@
 """Moving an existing installation's two stores into typed, searchable ones that share record ids."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilemill.operators import linking
+from profilemill.operators.history import INSERTION_DAY
 from profilemill.plans.dashboard import chart_series, draw_charts
 from profilemill.schemas import ANALYTICS_STORE, HISTORY_STORE, StoreShape
 from profilemill.session import Scratch
 from profilemill.sources.connectors import Connector, scan_analytics, scan_history
 from profilemill.sources.files import Folder
 from profilemill.sources.key_checks import record_key, verify_key
-from profilemill.sources.layouts import write_by_day, write_once
+from profilemill.sources.layouts import write_by_time, write_once
 from profilemill.sources.tables import write_export
 
 log = logging.getLogger(__name__)
@@ -31,13 +34,15 @@ class StorePair(NamedTuple):
         return [(self.history, HISTORY_STORE), (self.analytics, ANALYTICS_STORE)]
 
 
-def migrate_stores(spark: SparkSession, old: StorePair, new: StorePair, key: bytes) -> dict[str, int]:
+def migrate_stores(
+    spark: SparkSession, old: StorePair, new: StorePair, key: bytes, period: str = INSERTION_DAY
+) -> dict[str, int]:
     """Copy the ``old`` stores, whose dates may be text, to the ``new`` ones. Return how many documents are ``linked``.
 
     Every history row gets an ingest_id, and a document takes that of its row (see
     :func:`~profilemill.operators.linking.nearest_versions`) or, if it is ``unlinked``, one of its own. A new history in
-    a folder is laid out by day. The old stores stay as they are, and a rerun, also after a stop, gives the same new
-    ones.
+    a folder is partitioned by ``period``. The old stores stay as they are, and a rerun, also after a stop, gives the
+    same new ones.
 
     Raises :class:`MigrationError` if the new history has other keys than the old one, or the new documents give other
     charts, as happens when a target already held something else.
@@ -50,8 +55,8 @@ def migrate_stores(spark: SparkSession, old: StorePair, new: StorePair, key: byt
         documents = scratch.keep(linking.nearest_versions(history, old_documents, key, scratch))
         is_linked = F.col("ingest_id").isNotNull()
         counts = documents.agg(F.count_if(is_linked).alias("linked"), F.count_if(~is_linked).alias("unlinked")).first()
-        _fill(new.history, HISTORY_STORE, history, key)
-        _fill(new.analytics, ANALYTICS_STORE, linking.with_orphan_ids(documents), key)
+        _fill(new.history, HISTORY_STORE, history, key, partial(write_by_time, period=period))
+        _fill(new.analytics, ANALYTICS_STORE, linking.with_orphan_ids(documents), key, write_export)
         identity = [*HISTORY_STORE.key, "ingest_id"]
         if _differ(history.select(identity), scan_history(spark, new.history).select(identity)):
             raise MigrationError("the new history has other keys or ids than the old one gives")
@@ -62,11 +67,10 @@ def migrate_stores(spark: SparkSession, old: StorePair, new: StorePair, key: byt
     return counts.asDict()
 
 
-def _fill(target: Connector, shape: StoreShape, rows: DataFrame, key: bytes) -> None:
+def _fill(target: Connector, shape: StoreShape, rows: DataFrame, key: bytes, write: Callable[..., object]) -> None:
     if target.path is None:
         target.upsert(rows, shape)
     else:
-        write = write_by_day if shape == HISTORY_STORE else write_export
         write_once(Folder(rows.sparkSession, target.path), lambda path: write(rows, path))
     record_key(rows.sparkSession, target, key)
 

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from profilemill.operators.history import INSERTION_MONTH
 from profilemill.session import work_folder
 from profilemill.sources.stores import Stores
 from profilemill.sources.warehouse import Warehouse
@@ -19,6 +20,7 @@ APRIL_2024 = datetime(2024, 4, 1, tzinfo=UTC)
 SEPTEMBER_2024 = datetime(2024, 9, 1, tzinfo=UTC)
 END_OF_2024 = date(2024, 12, 31)
 REPORT_YEAR = 2025
+PERIOD = INSERTION_MONTH
 PURPOSES = {
     "topic": "Carrying new profiles from the producer to the stores",
     "archive": "Loading the stores again after a loss",
@@ -36,6 +38,6 @@ def new_stores(spark: SparkSession, in_catalog: bool = False) -> Stores:
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """Empty catalog tables in a new work folder, in a namespace that is named after it."""
     root = work_folder(spark, "warehouse")
-    warehouse = Warehouse(spark, root.rpartition("/")[2], root)
+    warehouse = Warehouse(spark, root.rpartition("/")[2], root, PERIOD)
     warehouse.ensure_tables()
     return warehouse

@@ -206,7 +206,7 @@ def filter_by_insertion_time(
     spark: SparkSession, data_dir: str, start: datetime = sample.START_OF_2024, end: datetime = sample.SEPTEMBER_2024
 ) -> DataFrame:
     """Lay the history out by day, and read only the days from ``start`` up to but not including ``end``."""
-    by_day = layouts.write_by_day(_history(spark, data_dir), work_folder(spark, "history_by_day"))
+    by_day = layouts.write_by_time(_history(spark, data_dir), work_folder(spark, "history_by_day"))
     return history.filter_by_insertion_time(by_day, start, end)
 
 

@@ -3,7 +3,7 @@
 =================  ===========================  ======================================  ===================
 Layout             A range of insertion times   One email                               Newest versions
 =================  ===========================  ======================================  ===================
-by day             opens only those days        skips row groups by their Bloom filter  one shuffle
+by time            opens only its periods       skips row groups by their Bloom filter  one shuffle
 by email           reads every bucket           opens one bucket                        no shuffle
 =================  ===========================  ======================================  ===================
 """
@@ -15,8 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilemill.functions.dates import utc_date
-from profilemill.operators.history import INSERTION_DAY, order_history
+from profilemill.operators.history import INSERTION_DAY, PERIODS, order_history
 from profilemill.schemas import DAY, HISTORY, LONG, record
 from profilemill.session import configure, overridden, shuffle_partitions
 from profilemill.sources.catalog import literal
@@ -29,17 +28,17 @@ ORDERED_HISTORY = record(HISTORY, version_no=LONG, version_count=LONG)
 _BUCKETS, _SUCCESS = "_buckets", "_SUCCESS"
 
 
-def write_by_day(history: DataFrame, target: str) -> DataFrame:
-    """Write the history to a new folder with one partition per UTC day of insertion, and return it as stored.
+def write_by_time(history: DataFrame, target: str, period: str = INSERTION_DAY) -> DataFrame:
+    """Write the history to a new folder with a partition per UTC day or month of insertion, and return it as stored.
 
-    The rows are dealt out in ranges, so a crowded day gets several files, each with its own range of emails.
+    The rows are dealt out in ranges, so a crowded period gets several files, each with its own range of emails.
     """
     spark = configure(history.sparkSession)
-    dated = history.select(*HISTORY.names, utc_date(F.col("insertion_timestamp")).alias(INSERTION_DAY))
-    order = [INSERTION_DAY, "email", F.desc("insertion_timestamp")]
+    dated = history.select(*HISTORY.names, PERIODS[period](F.col("insertion_timestamp")).alias(period))
+    order = [period, "email", F.desc("insertion_timestamp")]
     dealt = dated.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    dealt.write.partitionBy(INSERTION_DAY).parquet(target)
-    return _read_by_day(spark, target)
+    dealt.write.partitionBy(period).parquet(target)
+    return _read_by_time(spark, target, period)
 
 
 def write_by_email(history: DataFrame, target: str, buckets: int | None = None) -> DataFrame:
@@ -83,13 +82,13 @@ def search_history(spark: SparkSession, source: Connector) -> DataFrame:
         folder = Folder(spark, source.path)
         if _buckets(folder):
             return spark.table(_bucketed_table(folder))
-        if any(name.startswith(f"{INSERTION_DAY}=") for name in folder.names()):
-            return _read_by_day(spark, source.path)
+        for period in PERIODS.keys() & {name.partition("=")[0] for name in folder.names()}:
+            return _read_by_time(spark, source.path, period)
     return scan_history(spark, source)
 
 
-def _read_by_day(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(record(HISTORY, **{INSERTION_DAY: DAY})).parquet(path)
+def _read_by_time(spark: SparkSession, path: str, period: str) -> DataFrame:
+    return spark.read.schema(record(HISTORY, **{period: DAY})).parquet(path)
 
 
 def _buckets(folder: Folder) -> int | None:

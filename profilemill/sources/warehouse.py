@@ -1,6 +1,6 @@
 """The stores as ordinary tables of Spark's catalog, which any SQL client or Parquet reader can use.
 
-Both stores are partitioned by the UTC day of insertion. Rows are only ever appended, and only if their key is not there
+Both stores are partitioned by the day or month of insertion. Rows are only appended, and only if their key is not there
 yet, so a write that stopped midway can simply be repeated. A newer history row for a stored key is appended too, and
 the view ``profile_history`` shows the one that wins. Filters on day, time or email pass through it to the scan.
 """
@@ -8,10 +8,9 @@ the view ``profile_history`` shows the one that wins. Filters on day, time or em
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilemill.functions.dates import utc_date
 from profilemill.operators.curation import one_row_per_version
 from profilemill.operators.frames import sharing_keys
-from profilemill.operators.history import INSERTION_DAY
+from profilemill.operators.history import INSERTION_DAY, PERIODS
 from profilemill.schemas import ANALYTICS_STORE, HISTORY, HISTORY_KEY, HISTORY_STORE, REJECT_STORE, StoreShape
 from profilemill.session import Scratch, configure, overridden, shuffle_partitions
 from profilemill.sources.catalog import identifier, literal
@@ -29,9 +28,10 @@ _COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 class Warehouse:
     """The catalog namespace ``name``, whose tables lie below ``location``. It has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str, period: str = INSERTION_DAY):
         self.spark = configure(spark)
         self.name = name
+        self.period = period
         self.folder = Folder(spark, location)
 
     def ensure_tables(self) -> None:
@@ -43,9 +43,9 @@ class Warehouse:
                 self._create(shape)
         self.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {identifier(self.name)}.profile_history AS
-            SELECT {", ".join(HISTORY.names)}, {INSERTION_DAY} FROM (
+            SELECT {", ".join(HISTORY.names)}, {self.period} FROM (
                 SELECT *, row_number() OVER (
-                    PARTITION BY {INSERTION_DAY}, {", ".join(HISTORY_KEY)} ORDER BY ingest_id DESC
+                    PARTITION BY {self.period}, {", ".join(HISTORY_KEY)} ORDER BY ingest_id DESC
                 ) AS precedence
                 FROM {self._table(HISTORY_STORE)}
             ) WHERE precedence = 1"""
@@ -72,7 +72,7 @@ class Warehouse:
 
     def _create(self, shape: StoreShape) -> None:
         self._folder(shape).create()
-        partitions = f"PARTITIONED BY ({INSERTION_DAY} DATE)" if shape.time_column else ""
+        partitions = f"PARTITIONED BY ({self.period} DATE)" if shape.time_column else ""
         self.spark.sql(
             f"CREATE TABLE {self._table(shape)} ({shape.schema.toDDL()}) USING parquet {partitions} "
             f"LOCATION {literal(self._folder(shape).address())}"
@@ -84,10 +84,11 @@ class Warehouse:
         key = list(shape.key)
         rows = rows.select(shape.schema.names)
         if shape.time_column:
-            rows, key = rows.withColumn(INSERTION_DAY, utc_date(F.col(shape.time_column))), [INSERTION_DAY, *key]
+            rows = rows.withColumn(self.period, PERIODS[self.period](F.col(shape.time_column)))
+            key.insert(0, self.period)
         with Scratch(self.spark) as scratch, overridden(rows.sparkSession, _COMMIT_BY_TASK):
             rows = scratch.keep(rows)
-            stored = sharing_keys(self._same_days(rows, shape), rows, key)
+            stored = sharing_keys(self._same_periods(rows, shape), rows, key)
             held = scratch.keep(stored.groupBy(key).agg(F.struct(F.max("ingest_id").alias("ingest_id")).alias("held")))
             is_new = F.col("held").isNull() | (F.struct("ingest_id") > F.col("held"))
             new = rows.join(held, key, "left").where(is_new).select(rows.columns)
@@ -96,17 +97,17 @@ class Warehouse:
         # A stream writes through a copy of the session, which leaves this one with an old list of files.
         self.spark.catalog.refreshTable(self._table(shape))
 
-    def _same_days(self, rows: DataFrame, shape: StoreShape) -> DataFrame:
-        """The stored rows of just the days that ``rows`` have, with any that an interrupted write has left there."""
+    def _same_periods(self, rows: DataFrame, shape: StoreShape) -> DataFrame:
+        """The stored rows of just the periods that ``rows`` have, with any that an interrupted write left there."""
         table = self._table(shape)
         self.spark.catalog.refreshTable(table)
         if not shape.time_column:
             return self.spark.table(table)
-        days = [row[0] for row in rows.select(INSERTION_DAY).distinct().collect()]
+        days = [row[0] for row in rows.select(self.period).distinct().collect()]
         if days:
-            partitions = " ".join(f"PARTITION ({INSERTION_DAY} = '{day.isoformat()}')" for day in days)
+            partitions = " ".join(f"PARTITION ({self.period} = '{day.isoformat()}')" for day in days)
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-        return self.spark.table(table).where(F.col(INSERTION_DAY).isin(days))
+        return self.spark.table(table).where(F.col(self.period).isin(days))
 
     def _table(self, shape: StoreShape) -> str:
         return f"{identifier(self.name)}.{_TABLES[shape.name]}"

@@ -2,6 +2,7 @@
 
 import re
 from datetime import UTC, datetime, timedelta, timezone
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,7 +45,7 @@ def test_bloom_filters_skip_the_row_groups_without_an_email(spark, crowd, tmp_pa
     # Emails that hardly repeat, as in a real row group. A few emails would get a dictionary, which is an exact filter.
     crowd = crowd.withColumn("email", encrypt(F.concat("ingest_id", F.lit("@example.com")), KEY))
     if place == "by day":
-        stored = layouts.write_by_day(crowd, str(tmp_path / "days"))
+        stored = layouts.write_by_time(crowd, str(tmp_path / "days"))
     else:
         Stores(spark, tmp_path).write_history(crowd)
         stored = Stores(spark, tmp_path).history.read()
@@ -60,7 +61,7 @@ def test_bloom_filters_skip_the_row_groups_without_an_email(spark, crowd, tmp_pa
 
 
 def test_a_range_of_time_opens_only_its_days(spark, crowd, tmp_path):
-    layouts.write_by_day(crowd, str(tmp_path / "days"))
+    layouts.write_by_time(crowd, str(tmp_path / "days"))
     stored = layouts.search_history(spark, open_connector(str(tmp_path / "days")))
     start = datetime(2025, 1, 1, 20, tzinfo=timezone(timedelta(hours=-10)))
     found = filter_by_insertion_time(stored, start, datetime(2025, 1, 3, tzinfo=UTC))
@@ -95,7 +96,11 @@ def test_a_later_load_joins_the_buckets_also_in_a_new_catalog(spark, tmp_path):
     assert {row.version_no: row.ingest_id for row in latest_profiles(stored, 2).collect()} == {1: 5, 2: 4}
 
 
-@pytest.mark.parametrize("write", [layouts.write_by_day, layouts.write_by_email])
+@pytest.mark.parametrize(
+    "write",
+    [layouts.write_by_time, partial(layouts.write_by_time, period="insertion_month"), layouts.write_by_email],
+    ids=["day", "month", "email"],
+)
 def test_the_named_queries_give_the_same_rows_over_a_layout(spark, awkward_data, tmp_path, write):
     write(read_table(spark, awkward_data.path, "profile_history"), table_path(tmp_path, "profile_history"))
     statements = {
