@@ -254,12 +254,19 @@ def _dashboard(spark: SparkSession, analytics: str, target: str) -> None:
 
 @_command("chain")
 def _chain(
-    spark: SparkSession, responses: str, topic: str, stores: str, key: bytes, target: str, namespace: str | None = None
+    spark: SparkSession,
+    responses: str,
+    topic: str,
+    stores: str,
+    key: bytes,
+    target: str,
+    namespace: str | None = None,
+    progress: str | None = None,
 ) -> None:
     """Publish, consume and refresh the dashboard, one after the other."""
-    answers = read_rows(spark, responses, RESPONSE)
-    target_stores = Stores(spark, stores, namespace)
-    dashboard.run_chain(answers, open_topic(spark, topic), target_stores, key, target, _source(spark, responses))
+    opened, answers = open_topic(spark, topic), read_rows(spark, responses, RESPONSE)
+    source, progress = _source(spark, responses), _progress(opened, progress)
+    dashboard.run_chain(answers, opened, Stores(spark, stores, namespace), key, target, source, progress)
 
 
 @_command("adopt")

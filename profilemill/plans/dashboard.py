@@ -57,14 +57,22 @@ def merge_daily_summary(load: DataFrame, load_id: str, target: str) -> DataFrame
 
 
 def run_chain(
-    responses: DataFrame, topic: Topic, stores: Stores, key: bytes, target: str, source: str | None = None
+    responses: DataFrame,
+    topic: Topic,
+    stores: Stores,
+    key: bytes,
+    target: str,
+    source: str | None = None,
+    progress: str | None = None,
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Publish, consume and refresh the dashboard. Return the charts, and the totals over all runs.
 
     Each stage reads what the one before has stored and skips what it has done, so the chain can be
-    run again after a stop at any point.
+    run again after a stop at any point. The producer's ``progress`` is by default where the topic keeps it.
     """
-    progress = f"{stores.root}/_published"
+    progress = progress or topic.progress
+    if progress is None:
+        raise ValueError("a chain over a broker needs a folder for its progress")
     publish_profiles(responses, topic, source, progress)
     Consumer(stores, key).catch_up(topic.stream())
     charts = refresh_dashboard(stores.analytics.read(), target)
