@@ -29,16 +29,29 @@ class Stretches(NamedTuple):
 
 
 def stretches(texts: Ragged, length: int, anchor_length: int, cut_every: int | None = None) -> Stretches:
-    parts, rows = [Stretches(*[np.zeros(0, np.int64)] * 4, np.zeros(0, bool))], 0
+    rows, starts, windows, _, anchors = _by_anchor_place(texts, length, anchor_length, cut_every)
+    # In periodic text the anchor moves on with almost every window, but its hash stays.
+    heads = np.flatnonzero(run_starts(anchors) | run_starts(rows) | run_starts(starts // _MAX_WINDOWS))
+    recurs = np.diff(heads, append=len(starts)) > 1
+    return Stretches(rows[heads], starts[heads], np.add.reduceat(windows, heads), anchors[heads], recurs)
+
+
+def pivoted_stretches(texts: Ragged, length: int, anchor_length: int) -> np.ndarray:
+    """Row, start and windows of the stretches whose anchor stays in one place, and that place within the stretch."""
+    return _by_anchor_place(texts, length, anchor_length, None)[:4]
+
+
+def _by_anchor_place(texts: Ragged, length: int, anchor_length: int, cut_every: int | None) -> np.ndarray:
+    parts, rows = [np.zeros((5, 0), np.int64)], 0
     for part in texts.slices(_SLICE_BYTES):
         if part.lengths.max() >= length:
-            found = _stretches(part, length, anchor_length, cut_every)
-            parts.append(found._replace(row=found.row + rows))
+            parts.append(_in_slice(part, length, anchor_length, cut_every))
+            parts[-1][0] += rows
         rows += part.size
-    return Stretches(*map(np.concatenate, zip(*parts)))
+    return np.hstack(parts)
 
 
-def _stretches(texts: Ragged, length: int, anchor_length: int, cut_every: int | None) -> Stretches:
+def _in_slice(texts: Ragged, length: int, anchor_length: int, cut_every: int | None) -> np.ndarray:
     hashes = _substring_hashes(texts.values, anchor_length)
     # With its position in the low bits, the leftmost of equal hashes is the least.
     least = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
@@ -59,13 +72,8 @@ def _stretches(texts: Ragged, length: int, anchor_length: int, cut_every: int |
     owners = np.searchsorted(firsts, bounds[:-1], "right") - 1
     inside = (owners >= 0) & (bounds[:-1] < stops[owners])
     starts, windows, owners = bounds[:-1][inside], np.diff(bounds)[inside], owners[inside]
-    anchors = hashes[(least[starts] & _POSITION).astype(np.intp)].view(np.int64)
-
-    # In periodic text the anchor moves on with almost every window, but its hash stays.
-    starts = starts - firsts[owners]
-    heads = np.flatnonzero(run_starts(anchors) | run_starts(owners) | run_starts(starts // _MAX_WINDOWS))
-    recurs = np.diff(heads, append=len(starts)) > 1
-    return Stretches(long[owners[heads]], starts[heads], np.add.reduceat(windows, heads), anchors[heads], recurs)
+    places = (least[starts] & _POSITION).astype(np.intp)
+    return np.stack([long[owners], starts - firsts[owners], windows, places - starts, hashes[places].view(np.int64)])
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:

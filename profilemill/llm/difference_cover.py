@@ -5,6 +5,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from profilemill.llm.arrays import Ragged, ranges, run_starts
 
+# The text that is sorted at a time. Its arrays stay in the CPU's cache.
+SHARD_BYTES = 1 << 16
+
 _WINDOWS_PER_COMPARISON = 1 << 14
 
 

@@ -5,9 +5,9 @@ only have to meet, so they are dealt to shards by their anchors (:mod:`profilemi
 anchors, since one that occurs once belongs to no repeat, folds equal stretches of text and shuffles the others. Each
 shard is then sorted by the difference-cover algorithm, and adjacent suffixes are compared byte by byte.
 
-An anchor may have too much text for one shard, as at the end of a very common passage. Its stretches are then cut into
-about four pieces with longer anchors and dealt again. The pieces within the passage fold into one and those beyond it
-scatter, so only the piece across its end can be crowded once more, and the work stays in proportion to the text.
+An anchor may have too much text for one shard, as at the end of a very common passage. Its stretches are then sorted by
+range across the cluster (:mod:`profilemill.llm.context_sort`). The little that this leaves open is folded, cut into
+about four pieces with longer anchors and dealt again, until no anchor is crowded.
 """
 
 import math
@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from profilemill.llm.anchors import Stretches, stretches
 from profilemill.llm.arrays import Ragged, offsets_of, ranges, record, run_starts, whole_groups
+from profilemill.llm.context_sort import settle_by_context
 from profilemill.llm.corpus import batch_function, joined_back, limit_batches, with_fields
-from profilemill.llm.difference_cover import repeated_starts
+from profilemill.llm.difference_cover import SHARD_BYTES, repeated_starts
 from profilemill.llm.shingles import word_spans
 from profilemill.operators.skew import lookup_join
 from profilemill.session import Scratch, materialize, shuffle_partitions
 
-_SHARD_BYTES = 1 << 16
 _PIECES_PER_CUT = 4
 _PLACES = "key binary, offset int, anchor long, copies long, data binary"
 _RUNS = "key binary, runs array<struct<start: int, stop: int>>"
@@ -54,7 +54,7 @@ class _Dealing:
         return replace(self, cut_every=max(2, windows // _PIECES_PER_CUT)) if windows > 2 else None
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 200, crowded_bytes: int = _SHARD_BYTES) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, length: int = 200, crowded_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add ``removed``, the maximal byte ranges (``start``, exclusive ``end``) to cut, and ``kept``, the other bytes.
 
     A byte of the UTF-8 ``text`` is removed if it lies in a string of ``length`` bytes that also starts at another
@@ -67,11 +67,11 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, crowded_bytes: int
         raise ValueError("length must be positive")
     spark = docs.sparkSession
     limit_batches(spark)
-    data, dealing = F.coalesce(F.col("text").cast("binary"), F.lit(b"")), _Dealing(length)
+    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
     with Scratch(spark) as scratch:
-        texts = docs.select(_digest(data).alias("key"), data.alias("data"))
-        runs = _repeated_windows(_shared_stretches(texts, dealing, scratch), dealing, crowded_bytes, scratch)
+        texts = docs.select(_digest(data).alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
+        runs = _repeated_windows(texts, _Dealing(length), crowded_bytes, scratch)
         covered = F.transform(
             "runs", lambda run: F.struct(run["start"].alias("start"), (run["stop"] + length - 1).alias("end"))
         )
@@ -85,26 +85,38 @@ def _digest(data: Column) -> Column:
     return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
 
 
-def _repeated_windows(places: DataFrame, dealing: _Dealing, crowded_bytes: int, scratch: Scratch) -> DataFrame:
-    """Per ``key`` of a text, the maximal ``runs`` of starts of repeated windows, given the places of its stretches."""
-    places = scratch.keep(places)
+def _repeated_windows(texts: DataFrame, dealing: _Dealing, crowded_bytes: int, scratch: Scratch) -> DataFrame:
+    """Per ``key``, the maximal ``runs`` of starts of repeated windows in ``data``, which has ``copies``."""
+    places = scratch.keep(_shared_stretches(texts, dealing, scratch))
     distinct = scratch.keep(places.groupBy("anchor", "data").agg(F.sum("copies").alias("copies")))
     keyed = distinct.withColumn("key", _digest(F.col("data")))
     loads = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("bytes"))
-    finer = dealing.finer()
 
-    if finer and not (crowded := scratch.keep(loads.where(F.col("bytes") > crowded_bytes))).isEmpty():
-        pieces = _pieces(lookup_join(keyed, crowded, ["anchor"], "left_semi"), finer)
-        calm = _sorted_in_shards(lookup_join(keyed, crowded, ["anchor"], "left_anti"), dealing.length)
-        runs = scratch.keep(calm).unionByName(scratch.keep(_repeated_windows(pieces, finer, crowded_bytes, scratch)))
-    else:
-        runs = scratch.keep(_sorted_in_shards(keyed, dealing.length))
+    if not dealing.finer() or (crowded := scratch.keep(loads.where(F.col("bytes") > crowded_bytes))).isEmpty():
+        return _maximal(_inherited(places, scratch.keep(_sorted_in_shards(keyed, dealing.length))))
+    calm = scratch.keep(_sorted_in_shards(lookup_join(keyed, crowded, ["anchor"], "left_anti"), dealing.length))
+    others = _crowded_windows(lookup_join(keyed, crowded, ["anchor"], "left_semi"), dealing, crowded_bytes, scratch)
+    return _maximal(_inherited(places, calm.unionByName(scratch.keep(others))))
 
+
+def _crowded_windows(crowded: DataFrame, dealing: _Dealing, crowded_bytes: int, scratch: Scratch) -> DataFrame:
+    if dealing.cut_every:
+        return _repeated_windows(scratch.keep(crowded.drop("anchor")), dealing.finer(), crowded_bytes, scratch)
+    settled, rests = settle_by_context(crowded, dealing.length, dealing.anchor_length, scratch)
+    folded = rests.groupBy("data").agg(F.sum("copies").alias("copies")).withColumn("key", _digest(F.col("data")))
+    runs = scratch.keep(_repeated_windows(scratch.keep(folded), dealing.finer(), crowded_bytes, scratch))
+    return _maximal(settled.unionByName(_inherited(rests, runs)))
+
+
+def _inherited(places: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``runs`` of each place's ``data``, from ``start`` to ``stop`` in the text ``key`` that it is a part of."""
     origins = places.select(F.col("key").alias("owner"), "offset", _digest(F.col("data")).alias("key"))
-    inherited = lookup_join(origins, runs, ["key"]).select(F.col("owner").alias("key"), "offset", F.inline("runs"))
-    placed = inherited.groupBy("key").agg(
-        *(F.collect_list(F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
-    )
+    found = lookup_join(origins, runs, ["key"]).select(F.col("owner").alias("key"), "offset", F.inline("runs"))
+    return found.select("key", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
+
+
+def _maximal(runs: DataFrame) -> DataFrame:
+    placed = runs.groupBy("key").agg(*(F.collect_list(end).alias(end) for end in ("start", "stop")))
     # Runs never overlap, so two that touch are joined by leaving out the place where one stops and the other starts.
     starts, stops = (F.sort_array(F.array_except(a, b)).alias(a) for a, b in (("start", "stop"), ("stop", "start")))
     return placed.select("key", F.arrays_zip(starts, stops).alias("runs"))
@@ -122,15 +134,10 @@ def _shared_stretches(texts: DataFrame, dealing: _Dealing, scratch: Scratch) ->
                     "offset": found.start.astype(np.int32),
                     "bytes": (found.windows + dealing.length - 1).astype(np.int32),
                     "anchor": found.anchor,
-                    "twice": found.recurs,
+                    "twice": found.recurs | (batch["copies"].to_numpy()[found.row] > 1),
                 }
             )
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fields = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
-            yield _places(batch, pc.list_parent_indices(batch["wanted"]).to_numpy(), *fields)
-
     anchors = scratch.keep(
         texts.mapInArrow(list_anchors, "key binary, offset int, bytes int, anchor long, twice boolean")
     )
@@ -141,33 +148,26 @@ def _shared_stretches(texts: DataFrame, dealing: _Dealing, scratch: Scratch) ->
     by_text = scratch.keep(
         wanted.groupBy("key").agg(F.collect_set(F.struct("offset", "bytes", "anchor")).alias("wanted"))
     )
-    folded = texts.groupBy("key").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
-    return folded.join(by_text, "key").mapInArrow(extract, _PLACES)
-
-
-def _pieces(crowded: DataFrame, dealing: _Dealing) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = dealing.stretches(Ragged.of_bytes(batch["data"]))
-            yield _places(batch, found.row, found.start, found.windows + dealing.length - 1, found.anchor)
-
-    return crowded.mapInArrow(cut, _PLACES)
-
-
-def _places(
-    batch: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, anchors: np.ndarray
-) -> pa.RecordBatch:
-    texts = Ragged.of_bytes(batch["data"])
-    data, spans = memoryview(texts.values), zip((texts.offsets[rows] + offsets).tolist(), sizes.tolist())
-    return pa.record_batch(
-        {
-            "key": batch["key"].take(rows),
-            "offset": offsets.astype(np.int32),
-            "anchor": anchors,
-            "copies": batch["copies"].take(rows),
-            "data": pa.array([data[start : start + size].tobytes() for start, size in spans], pa.binary()),
-        }
-    )
+    folded = texts.groupBy("key").agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
+    return folded.join(by_text, "key").mapInArrow(_extract, _PLACES)
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, wanted = Ragged.of_bytes(batch["data"]), batch["wanted"].flatten()
+        rows = pc.list_parent_indices(batch["wanted"]).to_numpy()
+        starts = texts.offsets[rows] + wanted.field("offset").to_numpy()
+        data = memoryview(texts.values)
+        spans = zip(starts.tolist(), wanted.field("bytes").to_pylist())
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(rows),
+                "offset": wanted.field("offset"),
+                "anchor": wanted.field("anchor"),
+                "copies": batch["copies"].take(rows),
+                "data": pa.array([data[start : start + size].tobytes() for start, size in spans], pa.binary()),
+            }
+        )
 
 
 def _sorted_in_shards(distinct: DataFrame, length: int) -> DataFrame:
@@ -194,7 +194,7 @@ def _runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     texts = Ragged.of_bytes(batch["data"])
     by_anchor = texts.grouped(np.append(np.flatnonzero(run_starts(batch["anchor"].to_numpy())), len(batch)))
     marks, start = [], 0
-    for shard in by_anchor.slices(_SHARD_BYTES):
+    for shard in by_anchor.slices(SHARD_BYTES):
         first, last = np.searchsorted(texts.offsets, [start, start + len(shard.values)])
         marks.append(repeated_starts(Ragged(shard.values, texts.offsets[first : last + 1] - start), length))
         start += len(shard.values)

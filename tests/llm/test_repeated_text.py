@@ -51,7 +51,8 @@ def test_removal_equals_counting_every_string(spark, length, crowded_bytes):
     assert [(list(map(tuple, row.removed)), bytes(row.kept)) for row in found] == list(brute_force(texts, length))
 
 
-def test_a_passage_in_every_document_costs_a_few_rows_per_document(spark, monkeypatch):
+@pytest.mark.parametrize("passage", [prose(random.Random(0), 80), "la di da. " * 90], ids=["plain", "periodic"])
+def test_a_passage_in_every_document_costs_a_few_rows_per_document(spark, monkeypatch, passage):
     rng, joined, lookup_join = random.Random(1), [], repeated_text.lookup_join
 
     def counted(rows, lookup, key, *how):
@@ -61,11 +62,18 @@ def test_a_passage_in_every_document_costs_a_few_rows_per_document(spark, monkey
         return lookup_join(rows, lookup, key, *how)
 
     monkeypatch.setattr(repeated_text, "lookup_join", counted)
-    passage = prose(rng, 80)
     texts = [prose(rng, 40) + passage + prose(rng, 40) for _ in range(2000)]
     found = remove_repeated_text(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [(list(map(tuple, row.removed)), bytes(row.kept)) for row in found] == list(brute_force(texts, 200))
-    assert len(joined) > 1 and max(joined) < 15 * len(texts)
+    *of_crowded_anchors, of_documents = joined
+    assert 0 < sum(of_crowded_anchors) < 5 * len(texts) and of_documents < 15 * len(texts)
+
+
+def test_anchors_that_stay_crowded_on_both_sides(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("ab", [3, 1], k=3000)) for _ in range(100)]
+    found = remove_repeated_text(documents(spark, enumerate(texts)), 30, crowded_bytes=4000).orderBy("doc_id").collect()
+    assert [(list(map(tuple, row.removed)), bytes(row.kept)) for row in found] == list(brute_force(texts, 30))
 
 
 def test_the_sample_corpus(spark, corpus_dir):
