@@ -41,6 +41,7 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     and ``component_id`` is the least id that links lead to. Shingles are compared by 64-bit hashes. A text with
     fewer words is one shingle. A null text or one without words has no shingle and links with nothing. Repeated
     rows and null ids are rows like any other, and columns other than ``doc_id`` and ``text`` are ignored.
+    A text of any length is shingled whole, a pair exactly at the threshold links, and an empty table stays empty.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -81,10 +82,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     groups = similar_groups(docs, width, threshold)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("first"))
-    keyed = docs.select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("first"), "text", F.struct("*").alias("row")
-    )
-    return keyed.join(firsts, "first", "left_semi").dropDuplicates(["first", "text"]).select("row.*")
+    first = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("first")
+    keyed = docs.select(first, F.struct("*").alias("row"))
+    kept = keyed.join(firsts, "first", "left_semi").withColumn("digest", F.unhex(F.sha2("row.text", 256)))
+    return kept.dropDuplicates(["first", "digest"]).select("row.*")
 
 
 def choose_prefixes(sizes: np.ndarray, counts: Ragged, ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:

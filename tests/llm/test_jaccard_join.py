@@ -10,7 +10,7 @@ from profilemill.llm import queries
 from profilemill.llm.arrays import Ragged
 from profilemill.llm.jaccard_join import choose_prefixes, drop_near_duplicates, similar_groups
 from profilemill.session import overridden
-from tests.llm.support import ODD_TEXTS, documents, least_reachable, prose, shingles, stored_rows
+from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, least_reachable, prose, shingles, stored_rows
 
 
 def brute_force(rows, width, percent):
@@ -57,6 +57,13 @@ def test_a_pair_exactly_at_the_threshold_links_and_one_below_does_not(spark):
     assert sorted(row.component_id for row in similar_groups(documents(spark, rows), 1, 0.85).collect()) == [0, 0, 2, 3]
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    half = len(LONG_TEXT) // 2
+    rows = list(enumerate([LONG_TEXT, LONG_TEXT[half // 10 :], LONG_TEXT[:half] + LONG_TEXT[:half:-1]]))
+    found = sorted(map(tuple, similar_groups(documents(spark, rows)).collect()))
+    assert found == brute_force(rows, 5, 80) and [row[2] for row in found] == [0, 0, 2]
+
+
 def test_the_sample_corpus(spark, corpus_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(corpus_dir)]
     assert sorted(map(tuple, queries.near_duplicate_groups(spark, corpus_dir).collect())) == brute_force(rows, 4, 85)
