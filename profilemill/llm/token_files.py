@@ -22,11 +22,9 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from profilemill.llm.arrays import Ragged, cut_at, offsets_of
-from profilemill.llm.corpus import limit_batches
+from profilemill.llm.corpus import limit_batches, text_bytes
 from profilemill.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from profilemill.llm.shingles import is_white_space, lower_ascii
-from profilemill.operators.frames import estimated_bytes
-from profilemill.session import shuffle_partitions
 
 _BLOCKS = (
     "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, index_crc32 long, coded binary"
@@ -123,13 +121,14 @@ def write_token_files(
     target: str,
     end_id: int,
     block_tokens: int = 4 << 20,
-    part_bytes: int = 32 << 20,
+    part_bytes: int = 64 << 20,
 ) -> None:
     """Encode every whole ``text``, append ``end_id`` and write all ids by ascending ``doc_id`` to a new folder.
 
     A block ends with the document that brings it to ``block_tokens``, and a file is made for about every
-    ``part_bytes`` of input. A null text is empty, and invalid UTF-8 reads as U+FFFD. Null ids come first, rows of
-    one id are ordered by text, and a repeated row is written again. Other columns are ignored.
+    ``part_bytes`` of text. A null text is empty, and invalid UTF-8 reads as U+FFFD. Null ids come first, rows of
+    one id are ordered by text, and a repeated row is written again. A very long text is never split between
+    blocks, an empty table gives files without blocks, and other columns are ignored.
     """
     spark = docs.sparkSession
     limit_batches(spark)
@@ -154,10 +153,8 @@ def write_token_files(
             offset += len(tokens.values)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
-    parts = max(spark.sparkContext.defaultParallelism, estimated_bytes(docs) // part_bytes)
-    ordered = (
-        rows.repartitionByRange(min(parts, shuffle_partitions(spark)), "doc_id").sortWithinPartitions("doc_id", "text")
-    )
+    parts = max(spark.sparkContext.defaultParallelism, text_bytes(docs) // part_bytes)
+    ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(code_blocks, _BLOCKS).write.parquet(target, compression="none")
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from profilemill.llm import queries
-from profilemill.llm.corpus import tokenizer_file
+from profilemill.llm.corpus import read_corpus, text_bytes, tokenizer_file
 from profilemill.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from profilemill.llm.token_files import WordwiseTokenizer, read_token_files, write_token_files
-from tests.llm.support import ODD_TEXTS, documents, stored_rows
+from profilemill.session import shuffle_partitions
+from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, stored_rows
 
 FRAGMENTS = [*"ab1.' \n\t\r\x1cé中 \u0085 ’　  ", "'s", "'ll", "  ", "<|endoftext|>"]
 
@@ -96,6 +97,7 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, tokenizer_path, libr
         (999, "a"),
         (999, "a"),
         (999, "b"),
+        (1000, LONG_TEXT),
     ]
     docs = documents(spark, rows).withColumn("offset", F.lit("mine"))
     write_token_files(docs, tokenizer_path, str(tmp_path / "ids"), end_id=2, block_tokens=500)
@@ -105,6 +107,12 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, tokenizer_path, libr
     assert [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in found] == expected
 
 
+def test_the_number_of_files_follows_the_size_of_the_input(spark, corpus_dir, tmp_path, tokenizer_path):
+    docs = read_corpus(spark, corpus_dir)
+    write_token_files(docs, tokenizer_path, str(tmp_path / "ids"), end_id=2, part_bytes=text_bytes(docs) // 20)
+    assert len(list((tmp_path / "ids").glob("*.parquet"))) >= 20 > shuffle_partitions(spark)
+
+
 def test_a_damaged_list_of_documents_fails_the_read(spark, tmp_path, tokenizer_path):
     write_token_files(documents(spark, [(1, "some text")]), tokenizer_path, str(tmp_path / "ids"), end_id=2)
     blocks = pq.read_table(tmp_path / "ids")
