@@ -7,13 +7,10 @@ occurrences in the corpus that a known value follows, and the identifiers after
 values. So "reach me at" teaches the handles and account numbers that follow it, and "the" teaches nothing.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilemill.llm.corpus import joined_back, with_fields
-from profilemill.operators.frames import union_all
 from profilemill.operators.skew import lookup_join
 from profilemill.session import Scratch, materialize
 
@@ -33,7 +30,8 @@ _IN_EVERY_FORM = "[0-9@]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 _CUE = r"(?:(\p{L}++)[^\p{L}]++)?(\p{L}++)[^\p{L}\p{N}]{1,6}\z"
 _CONTEXT_CHARS = 80
-_PATTERNS_PER_BROADCAST = 1_000_000
+# The filter of patterns has at most two to this power of 64-bit words, however many patterns there are.
+_FILTER_BITS = 19
 
 
 def find_personal_data(docs: DataFrame, min_confidence: float = 0.5, min_support: int = 3) -> DataFrame:
@@ -44,8 +42,8 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.5, min_support
     ``min_support`` different known values and ``min_confidence``. A value that it discovers is marked wherever it
     stands alone. ``redacted`` has a mark such as ``<EMAIL>`` in place of each run of overlapping spans.
 
-    A null text has no spans and stays null. Repeated rows get the same spans, and columns of the added names are
-    replaced.
+    A null text has no spans and stays null, and a very long one takes time in proportion to its length. Repeated rows
+    get the same spans, an empty table stays empty, and columns of the added names are replaced.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("content"))
     with Scratch(docs.sparkSession) as scratch:
@@ -53,11 +51,12 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.5, min_support
         known = _known_values(docs, mentions, min_confidence, min_support, scratch)
 
         seeds = mentions.where(F.col("kind") != IDENTIFIER).withColumn("confidence", F.lit(1.0))
-        spans = seeds.unionByName(mentions.where(F.col("kind") == IDENTIFIER).join(known, "value"))
+        spans = seeds.unionByName(lookup_join(mentions.where(F.col("kind") == IDENTIFIER), known, ["value"]))
         order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
         earlier = Window.partitionBy("key").orderBy("start", order).rowsBetween(Window.unboundedPreceding, -1)
-        spans = spans.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-        listed = F.collect_list(F.struct("start", order.alias("order"), "kind", "end", "confidence", "covered"))
+        spans = spans.withColumn("covered", F.coalesce(F.max("end_byte").over(earlier), F.lit(0)))
+        fields = ("kind", "end", "confidence", "start_byte", "end_byte", "covered")
+        listed = F.collect_list(F.struct("start", order.alias("order"), *fields))
         found = materialize(spans.groupBy("key").agg(F.sort_array(listed).alias("pii_spans")))
 
     spans = F.coalesce("pii_spans", F.array())
@@ -81,9 +80,8 @@ def redact_personal_data(docs: DataFrame, min_confidence: float = 0.5, min_suppo
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every seed, and every identifier that overlaps none, with its place and the ``patterns`` before it."""
     per_kind = [F.struct(F.lit(kind), F.regexp_extract_all("text", F.lit(form), 0)) for kind, form in _FORMS.items()]
-    matched = docs.where(F.col("text").rlike(_IN_EVERY_FORM)).select(
-        "*", F.inline(F.array(per_kind)).alias("kind", "values")
-    )
+    likely = docs.where(F.col("text").rlike(_IN_EVERY_FORM)).withColumn("text", F.make_valid_utf8("text"))
+    matched = likely.select("*", F.inline(F.array(per_kind)).alias("kind", "values"))
     gaps = F.coalesce(*(F.when(F.col("kind") == kind, F.split("text", form)) for kind, form in _FORMS.items()))
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size("values")).alias("gap"), F.col("values").alias("value"))
     matches = matched.where(F.size("values") > 0).select("key", "kind", F.posexplode(pairs).alias("number", "match"))
@@ -93,13 +91,18 @@ def _mentions(docs: DataFrame) -> DataFrame:
         "number",
         "match.value",
         (F.length("match.gap") + F.length("match.value")).alias("advance"),
+        (F.octet_length("match.gap") + F.octet_length("match.value")).alias("bytes"),
         F.right("match.gap", F.lit(_CONTEXT_CHARS)).alias("tail"),
     )
 
     in_order = Window.partitionBy("key", "kind").orderBy("number")
     before = F.concat_ws("", F.lag("tail").over(in_order), F.lag("value").over(in_order), "tail")
     placed = matches.repartition("key").distinct().withColumns(
-        {"end": F.sum("advance").over(in_order), "before": before}
+        {
+            "end": F.sum("advance").over(in_order),
+            "end_byte": F.sum("bytes").over(in_order).cast("int"),
+            "before": before,
+        }
     )
     valid = placed.where(_is_valid(F.col("kind"), F.col("value"))).withColumn("start", F.col("end") - F.length("value"))
 
@@ -111,9 +114,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
     context = F.lower(F.right("before", F.lit(_CONTEXT_CHARS)))
     previous, word = (F.regexp_extract(context, _CUE, group) for group in (1, 2))
-    return free.select(
-        "key", "kind", "start", "end", "value", F.array_compact(_patterns(previous, word)).alias("patterns")
-    )
+    start_byte = (F.col("end_byte") - F.octet_length("value")).alias("start_byte")
+    patterns = F.array_compact(_patterns(previous, word)).alias("patterns")
+    return free.select("key", "kind", "start", "end", start_byte, "end_byte", "value", patterns)
 
 
 def _patterns(previous: Column, word: Column) -> Column:
@@ -148,7 +151,7 @@ def _known_values(
     occurrences = scratch.keep(_occurrences(docs, scratch.keep(supported)))
 
     while True:
-        evidence = edges.join(known, "value").groupBy("pattern").agg(
+        evidence = lookup_join(edges, known, ["value"]).groupBy("pattern").agg(
             F.sum(F.col("count") * F.col("confidence")).alias("hits"), F.count("*").alias("support")
         )
         scored = evidence.where(F.col("support") >= min_support).join(occurrences, "pattern")
@@ -170,22 +173,34 @@ def _known_values(
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """How often each pattern occurs in the whole corpus, whatever follows it.
 
-    The patterns are broadcast to the texts, in as many passes as it takes to keep each broadcast within its bound.
+    The corpus is scanned once. A blocked Bloom filter of a fixed size keeps most other words from being counted, and
+    the counts that it lets through by mistake fall away in the join at the end.
     """
-    passes = max(1, math.ceil(patterns.count() / _PATTERNS_PER_BROADCAST))
+    pattern = F.col("pattern")
+    word = F.shiftrightunsigned(pattern, 64 - _FILTER_BITS).alias("filter_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(pattern, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom_filter = F.broadcast(patterns.groupBy(word).agg(F.bit_or(bits).alias("filter_bits")))
+
     words = docs.select(F.split(F.lower("text"), r"[^\p{L}]+").alias("words"))
     placed = words.select("words", F.posexplode("words").alias("number", "word"))
     every = placed.select(F.explode(_patterns(F.get("words", F.col("number") - 1), F.col("word"))).alias("pattern"))
-    pages = (patterns.where(F.pmod("pattern", F.lit(passes)) == number) for number in range(passes))
-    return union_all(every.join(F.broadcast(page), "pattern") for page in pages).groupBy("pattern").agg(
-        F.count("*").alias("occurrences")
-    )
+    probed = every.select(pattern, word).join(bloom_filter, "filter_word")
+    likely = probed.where(bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return likely.groupBy(pattern).agg(F.count("*").alias("occurrences")).join(patterns, "pattern", "left_semi")
 
 
 def _redacted(spans: Column) -> Column:
-    def up_to(span: Column) -> Column:
-        gap = F.substring("text", (span["covered"] + 1).cast("int"), (span["start"] - span["covered"]).cast("int"))
-        return F.when(span["start"] >= span["covered"], F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">")))
+    """The text is cut as bytes, since finding a character takes a walk from the start of the text."""
+
+    def rewritten(data: Column) -> Column:
+        def up_to(span: Column) -> Column:
+            gap = F.substring(data, span["covered"] + 1, span["start_byte"] - span["covered"]).cast("string")
+            marked = F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(span["start_byte"] >= span["covered"], marked)
+
+        rest = F.substr(data, F.array_max(spans["end_byte"]) + 1).cast("string")
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    last = F.coalesce(F.array_max(spans["end"]), F.lit(0)).cast("int")
-    return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr("text", last + 1))
+    # As the element of an array, the bytes are made once and not for every span.
+    once = F.transform(F.array(F.make_valid_utf8("text").cast("binary")), rewritten)[0]
+    return F.when(F.size(spans) > 0, once).otherwise(F.col("text"))

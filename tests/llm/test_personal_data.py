@@ -3,10 +3,14 @@
 import hashlib
 import random
 import re
+import time
+from collections import Counter
+from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
-from profilemill.llm import queries
+from profilemill.llm import personal_data, queries
 from profilemill.llm.personal_data import find_personal_data, redact_personal_data
 from tests.llm.support import ODD_TEXTS, documents, prose, runs_python, stored_rows
 
@@ -78,6 +82,41 @@ def test_patterns_discover_identifiers_round_after_round(spark):
     assert discovered == handles
 
 
+@pytest.mark.parametrize("filter_bits", [1, 19])
+def test_confidences_equal_scoring_the_graph_by_hand(spark, monkeypatch, filter_bits):
+    rng = random.Random(1)
+    emails, handles = [f"u{n}@example.org" for n in range(40)], [f"handle_{n}x" for n in range(60)]
+    pools = {"mail": emails * 9 + handles[:20], "ping": handles[:15] * 9 + handles[15:40]}
+    pools |= {"tag": handles[20:], "see": emails}
+    mentions = [(rng.choice("abc"), cue, rng.choice(pool)) for cue, pool in pools.items() for _ in range(300)]
+    texts = [" ".join(mention) for mention in mentions] + ["a see b see c see"] * 200
+
+    words = [re.findall("[a-z]+", text) for text in texts]
+    occurrences = Counter(pattern for own in words for pattern in [*own, *pairwise(own)])
+    edges = Counter((pattern, value) for before, cue, value in mentions for pattern in (cue, (before, cue)))
+    known, new, rounds = {}, {value: 1 for _, value in edges if value in emails}, 0
+    while new:
+        known, new, rounds = known | new, {}, rounds + 1
+        for pattern in {pattern for pattern, _ in edges}:
+            hits = [count * known[value] for (own, value), count in edges.items() if own == pattern and value in known]
+            if len(hits) >= 3 and (confidence := sum(hits) / (occurrences[pattern] + 1)) >= 0.5:
+                unknown = {value for own, value in edges if own == pattern} - known.keys()
+                new |= {value: max(confidence, new.get(value, 0)) for value in unknown}
+
+    monkeypatch.setattr(personal_data, "_FILTER_BITS", filter_bits)
+    found = find_personal_data(documents(spark, enumerate(texts))).collect()
+    confidences = {row.text[span.start : span.end]: span.confidence for row in found for span in row.pii_spans}
+    assert rounds > 2 and confidences == pytest.approx(known)
+
+
+def test_a_text_with_very_many_emails_is_redacted_in_linear_time(spark):
+    docs = documents(spark, [(1, "".join(f"é user{number}@example.org, " for number in range(100_000)))])
+    redacted = redact_personal_data(docs)
+    started = time.monotonic()
+    assert redacted.first().text == "é <EMAIL>, " * 100_000
+    assert time.monotonic() - started < 60
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "é a@b.cd, 10.0.0.1!", 0), (2, "call +4111111111116@x.yz now", 0), (3, None, 0), (4, "clean", 0)]
     docs = documents(spark, rows, "doc_id long, text string, n_chars long").withColumn("redacted", F.lit("mine"))
