@@ -6,9 +6,12 @@ estimated cost of probing plus verifying is least, and a pair is verified only i
 
 Only connectivity is asked for, so a large group is never expanded into its pairs. Equal sets are folded. Then each
 document is tried against the leaders of its prefix shingles, which joins most of a group. The last step tries every
-remaining candidate pair whose sides are not yet connected, so no link between groups is lost.
+remaining candidate pair whose sides are not yet connected, so no link between groups is lost. Where templated
+documents crowd a list without linking, that step joins them on combinations of shingles, if those give fewer pairs
+(:mod:`profilemill.llm.covering`).
 """
 
+import logging
 from fractions import Fraction
 from functools import reduce
 from operator import add
@@ -20,13 +23,17 @@ from pyspark.sql import functions as F
 
 from profilemill.llm.arrays import Ragged, offsets_of, ranges, record
 from profilemill.llm.corpus import joined_back, with_component_ids, with_roots
+from profilemill.llm.covering import covering_keys
 from profilemill.llm.shared_shingles import describe_by_shared_shingles
 from profilemill.operators.skew import lookup_join
 from profilemill.session import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 _MAX_MATCHES = 8
 _SHINGLES_VERIFIED_PER_PROBE = 8
 _TILE_ROWS = 256
+_CROWD = 64
 _PARITY = [f"parity_{word}" for word in range(4)]
 _DESCRIBED = (
     "doc_id long, n_shingles long, digest binary, shared array<long>,"
@@ -60,10 +67,11 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
         sets = scratch.keep(folded.withColumn("node", F.monotonically_increasing_id()))
         postings = _postings(sets)
 
-        links = scratch.keep(_verified(_leader_matches(postings, ratio), sets, ratio))
+        links = scratch.keep(_verified(_leader_matches(postings, ratio), sets, ratio, scratch))
         nodes = scratch.keep(with_roots(sets.select("node", "digest", "first_id"), links))
-        contested = scratch.keep(_contested(postings.join(nodes.select("node", "root"), "node")))
-        late_links = scratch.keep(_verified(_remaining_matches(contested, ratio), sets, ratio))
+        contested = scratch.keep(_contested(postings.join(nodes.select("node", "root"), "node"), ratio))
+        remaining = _remaining_matches(_thinned(contested, sets, ratio, scratch), ratio)
+        late_links = scratch.keep(_verified(remaining, sets, ratio, scratch))
         if not late_links.isEmpty():
             stars = nodes.select(F.array("node", "root").alias("members"))
             nodes = scratch.keep(with_roots(nodes.drop("root"), stars.unionByName(late_links)))
@@ -158,20 +166,55 @@ def _leader_matches(postings: DataFrame, ratio: Fraction) -> DataFrame:
     return pairs.where((F.col("a.node") != F.col("b.node")) & _can_match(F.col("a"), F.col("b"), ratio))
 
 
-def _contested(postings: DataFrame) -> DataFrame:
-    """The postings of shingles that occur in several components, with the ``major`` one and the list's ``tiles``."""
-    shares = postings.groupBy("shingle", "root").count()
+def _contested(postings: DataFrame, ratio: Fraction) -> DataFrame:
+    """The postings of shingles that occur in several components.
+
+    Each gets its list's ``major`` component, the ``crowd`` of postings outside that, and the number of ``tiles``. A
+    posting goes if too few shingles follow it to match even the smallest set of its list.
+    """
+    shares = postings.groupBy("shingle", "root").agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
     lists = shares.groupBy("shingle").agg(
         F.max(F.struct("count", "root"))["root"].alias("major"),
+        (F.sum("count") - F.max("count")).alias("crowd"),
         F.ceil(F.sum("count") / _TILE_ROWS).alias("tiles"),
-        F.count("*").alias("roots"),
+        F.min("smallest").alias("smallest"),
     )
-    return lookup_join(postings, lists.where(F.col("roots") > 1).drop("roots"), ["shingle"])
+    listed = lookup_join(postings, lists.where(F.col("crowd") > 0), ["shingle"])
+    reachable = F.least(F.col("ahead") + F.col("matches") - 1, "n_shared")
+    return listed.where(reachable >= _least_overlap(F.col("n_shingles"), F.col("smallest"), ratio)).drop("smallest")
+
+
+def _thinned(contested: DataFrame, sets: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
+    """``contested`` with lists of combinations in place of its crowded lists, unless those would give more pairs.
+
+    A similar pair either has all its matches in the other lists, or both its sets are in a crowded list. Then they
+    share a combination, and one such match is enough.
+    """
+    is_crowded = F.col("crowd") > _CROWD
+    crowded = contested.where(is_crowded)
+    pairs = _pair_count(crowded)
+    if pairs <= _CROWD * crowded.count():
+        return contested
+    members = crowded.groupBy("node", "root").agg(F.max("crowd").alias("crowd")).join(sets, "node")
+    profile = [F.size("shared").alias("n_shared"), *(f"profile.{word}" for word in _PARITY)]
+    members = scratch.keep(members.select("node", "root", "crowd", "n_shingles", "shared", *profile))
+    keys = scratch.keep(covering_keys(members, ratio, scratch)).withColumnRenamed("key", "shingle")
+    combined = scratch.keep(_contested(keys.withColumns({"ahead": F.col("n_shared"), "matches": F.lit(1)}), ratio))
+    fewer = _pair_count(combined)
+    log.info("crowded lists give %d pairs by single shingles and %d by combinations", pairs, fewer)
+    return contested.where(~is_crowded).unionByName(combined) if fewer < pairs else contested
+
+
+def _pair_count(contested: DataFrame) -> int:
+    """How many pairs :func:`_remaining_matches` would put through its filter."""
+    outside = F.count_if(F.col("root") != F.col("major")).cast("double")
+    lists = contested.groupBy("shingle").agg((outside * F.count("*")).alias("pairs"))
+    return int(lists.agg(F.sum("pairs")).first()[0] or 0)
 
 
 def _remaining_matches(contested: DataFrame, ratio: Fraction) -> DataFrame:
     """Each posting outside the major component paired with those of other components, tile by tile."""
-    fields = F.struct(*(name for name in contested.columns if name not in ("shingle", "major", "tiles")))
+    fields = F.struct(*(name for name in contested.columns if name not in ("shingle", "major", "crowd", "tiles")))
     tiled = contested.select("shingle", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), "major", fields.alias("b"))
     outside = contested.where(F.col("root") != F.col("major")).select(
         "shingle", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), fields.alias("a")
@@ -180,16 +223,21 @@ def _remaining_matches(contested: DataFrame, ratio: Fraction) -> DataFrame:
     return outside.join(tiled, ["shingle", "tile"]).where(once & _can_match(F.col("a"), F.col("b"), ratio))
 
 
-def _verified(matches: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The ``members`` of the pairs that have enough matches and whose whole sets are similar enough."""
+def _verified(matches: DataFrame, sets: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
+    """The ``members`` of the pairs that have enough matches and whose whole sets are similar enough.
+
+    A leader is in as many pairs as its group has members, so those are salted over many tasks.
+    """
     pairs = matches.select(
         F.least("a.node", "b.node").alias("low"),
         F.greatest("a.node", "b.node").alias("high"),
         F.least("a.matches", "b.matches").alias("needed"),
         _least_overlap(F.col("a.n_shingles"), F.col("b.n_shingles"), ratio).alias("overlap"),
     )
-    candidates = pairs.groupBy(*pairs.columns).count().where(F.col("count") >= F.col("needed"))
+    counted = pairs.groupBy(*pairs.columns).count()
+    candidates = scratch.keep(counted.where(F.col("count") >= F.col("needed")).select("low", "high", "overlap"))
     for side in ("low", "high"):
-        candidates = candidates.join(sets.select(F.col("node").alias(side), F.col("shared").alias(f"{side}_set")), side)
+        whole_sets = sets.select(F.col("node").alias(side), F.col("shared").alias(f"{side}_set"))
+        candidates = lookup_join(candidates, whole_sets, [side])
     similar = F.size(F.array_intersect("low_set", "high_set")) >= F.col("overlap")
     return candidates.where(similar).select(F.array("low", "high").alias("members"))

@@ -1,3 +1,4 @@
+import logging
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from profilemill.llm import queries
 from profilemill.llm.arrays import Ragged
+from profilemill.llm.covering import combinations_of
 from profilemill.llm.jaccard_join import choose_prefixes, drop_near_duplicates, similar_groups
 from profilemill.session import overridden
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, least_reachable, prose, shingles, stored_rows
@@ -50,6 +52,53 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
     assert sorted(map(tuple, found)) == brute_force(rows, width, percent)
 
 
+def templated(count, edits=0):
+    """Texts from one template of 200 words with 25 two-way slots, of which ``edits`` words at most are cut or added."""
+    rng = random.Random(count)
+    for doc_id in range(count):
+        words = [f"w{at}{rng.choice('ab') if at % 8 == 4 else ''}" for at in range(200 - rng.randint(0, edits))]
+        yield doc_id, " ".join([*words, prose(rng, rng.randint(0, edits) // 8)])
+
+
+@pytest.fixture
+def pair_counts(caplog):
+    """The pairs that crowded lists gave, by single shingles and by combinations, in each join so far."""
+    caplog.set_level(logging.INFO, "profilemill.llm.jaccard_join")
+    return lambda: [record.args for record in caplog.records if record.name == "profilemill.llm.jaccard_join"]
+
+
+def test_four_times_the_templated_texts_give_well_under_sixteen_times_the_pairs(spark, pair_counts):
+    for count in (500, 2000):
+        rows = list(templated(count))
+        slots = np.array([[word.endswith("a") for word in text.split()[4::8]] for _, text in rows])
+        # A slot is in 4 of the 197 shingles, so texts link if they differ in three slots at most.
+        links = np.argwhere((slots[:, None] != slots).sum(axis=2) <= 3)
+        found = similar_groups(documents(spark, rows), 4, 0.85).orderBy("doc_id").collect()
+        assert [row.component_id for row in found] == least_reachable(range(count), links) != list(range(count))
+    (_, few), (by_shingles, many) = pair_counts()
+    assert many < 10 * few and many < by_shingles / 10
+
+
+@pytest.mark.parametrize(("width", "percent"), [(4, 75), (2, 85)])
+def test_templated_texts_of_different_sizes_lose_no_link(spark, pair_counts, width, percent):
+    rows = list(templated(500, edits=80))
+    found = sorted(map(tuple, similar_groups(documents(spark, rows), width, percent / 100).collect()))
+    assert found == brute_force(rows, width, percent) and 50 < len({row[2] for row in found}) < 450
+    [(by_shingles, by_combinations)] = pair_counts()
+    assert by_combinations < by_shingles
+
+
+@pytest.mark.parametrize("bits", [1, 2, 3, 7])
+def test_sets_within_the_radius_always_share_a_combination(bits):
+    rng = np.random.default_rng(bits)
+    for radius in [0, 1, 2, 3, 6, 7, 20] * 50:
+        shingles, split = rng.integers(-(2**63), 2**63, radius + rng.integers(60)), rng.integers(radius + 1)
+        sets = shingles[split:], np.concatenate([shingles[:split], shingles[radius:]])
+        assert np.intersect1d(*(combinations_of(one, radius, bits) for one in sets)).size
+    unrelated = rng.integers(-(2**63), 2**63, (2, 500))
+    assert not np.intersect1d(*(combinations_of(one, 20, bits) for one in unrelated)).size
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_one_below_does_not(spark):
     words = [f"w{number}" for number in range(100)]
     others = [f"v{number}" for number in range(100)]
