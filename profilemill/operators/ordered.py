@@ -93,15 +93,6 @@ class KeyOrder:
             }
         )
 
-    def with_earlier_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the greatest ``value`` among the rows with a strictly lower, integral ``order``."""
-
-        def before(greatest: Column, slices: WindowSpec) -> Column:
-            return F.max(greatest).over(slices.rowsBetween(*_EARLIER))
-
-        local = F.max(value).over(self._slice.rangeBetween(*_EARLIER))
-        return self._stitch(rows, name, local, F.max(value), before, F.greatest)
-
     def with_surrounding(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the struct (``before``, ``after``): the last ``value`` up to this row and the first from it on.
 

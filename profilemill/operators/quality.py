@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructType
 
@@ -10,13 +10,12 @@ from profilemill.functions.dates import calendar_age, exact_age, parse_iso_times
 from profilemill.functions.json_text import json_type, parse_variant
 from profilemill.functions.text import decode_message
 from profilemill.operators.frames import with_pinned
-from profilemill.operators.ordered import KeyOrder
-from profilemill.operators.skew import HEAVY_KEY_ROWS
 from profilemill.schemas import PROFILE, leaves, walk
 from profilemill.session import configure, materialize
 
-# A partition uses an offset only once, so this is also the most messages that one task has to sort.
-_OFFSETS_PER_SLICE = 2**16
+# A partition uses an offset only once, so this is also the most messages that one slice has.
+_OFFSETS_PER_SLICE = 2**13
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def validate_ages(archive: DataFrame) -> DataFrame:
@@ -101,22 +100,57 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def audit_offsets(messages: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
-    """Per topic partition: the gaps in its offsets, and the messages that were sent before an earlier one."""
-    offset = F.col("topic_offset")
-    log = KeyOrder(messages, "topic_partition", "topic_offset", F.floor(offset / _OFFSETS_PER_SLICE), heavy_rows)
-    rows = log.with_earlier_max(log.with_previous(log.rows, "previous_offset", offset), "latest_sent", F.col("sent_ts"))
-    gap = F.greatest(offset - F.col("previous_offset") - 1, F.lit(0))
-    return rows.groupBy("topic_partition").agg(
+def audit_offsets(messages: DataFrame, offsets_per_slice: int = _OFFSETS_PER_SLICE) -> DataFrame:
+    """Per topic partition: the gaps in its offsets, and the messages that were sent before an earlier one.
+
+    The topic is read once, so the figures agree with each other even while it grows. Each slice of offsets is audited
+    by itself, and then corrected by the last offset and the latest sending time of the slices before it.
+    """
+    slices = materialize(_audit_slices(messages, offsets_per_slice))
+    earlier = Window.partitionBy("slice.topic_partition").orderBy("slice.number").rowsBetween(*_EARLIER)
+    carried = slices.select(
+        "slice",
+        _gap(F.max("last_offset").over(earlier), F.col("first_offset")).alias("gap"),
+        F.max("latest_sent").over(earlier).alias("sent_before"),
+    )
+    gap, overtaken = F.col("gap"), F.filter("sent_in_order", lambda sent: sent < F.col("sent_before"))
+    return slices.join(carried, "slice").groupBy(F.col("slice.topic_partition").alias("topic_partition")).agg(
+        F.sum("message_count").alias("message_count"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        (F.sum("gap_count") + F.count_if(gap > 0)).alias("gap_count"),
+        F.sum(F.col("missing_offsets") + gap).alias("missing_offsets"),
+        F.max(F.greatest("longest_gap", gap)).alias("longest_gap"),
+        F.sum(F.col("out_of_order") + F.size(overtaken)).alias("out_of_order"),
+    )
+
+
+def _audit_slices(messages: DataFrame, offsets_per_slice: int) -> DataFrame:
+    offset, sent, gap = F.col("topic_offset"), F.col("sent_ts"), F.col("gap")
+    place = F.struct("topic_partition", F.floor(offset / offsets_per_slice).alias("number"))
+    in_slice = Window.partitionBy("slice").orderBy(offset)
+    rows = messages.select(place.alias("slice"), offset, sent).withColumns(
+        {
+            "gap": _gap(F.lag(offset).over(in_slice), offset),
+            "is_late": F.coalesce(sent < F.max(sent).over(in_slice.rangeBetween(*_EARLIER)), F.lit(False)),
+        }
+    )
+    return rows.groupBy("slice").agg(
         F.count("*").alias("message_count"),
         F.min(offset).alias("first_offset"),
         F.max(offset).alias("last_offset"),
         F.count_if(gap > 0).alias("gap_count"),
         F.sum(gap).alias("missing_offsets"),
         F.max(gap).alias("longest_gap"),
-        F.count_if(F.col("sent_ts") < F.col("latest_sent")).alias("out_of_order"),
+        F.count_if("is_late").alias("out_of_order"),
+        F.max(sent).alias("latest_sent"),
+        F.collect_list(F.when(offset.isNotNull() & ~F.col("is_late"), sent)).alias("sent_in_order"),
     )
 
 
+def _gap(previous_offset: Column, offset: Column) -> Column:
+    return F.greatest(offset - previous_offset - 1, F.lit(0))
+
+
 def _json_type_of(kind: DataType) -> str:
     return "object" if isinstance(kind, StructType) else "number" if isinstance(kind, IntegerType) else "string"

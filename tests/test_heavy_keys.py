@@ -71,15 +71,28 @@ def test_first_per_key_limits_before_the_shuffle(spark):
         (history.order_history, "profile_history", history_sql.NUMBERED_VERSIONS),
         (history.validity_periods, "profile_history", history_sql.VALIDITY_PERIODS),
         (history.field_changes, "profile_history", history_sql.FIELD_CHANGES),
-        (quality.audit_offsets, "profile_messages", quality_sql.OFFSET_AUDIT),
     ],
-    ids=["order", "periods", "changes", "offsets"],
+    ids=["order", "periods", "changes"],
 )
 def test_sliced_windows_equal_whole_ones(spark, awkward_data, operator, table, statement, heavy_rows):
     wanted = awkward_data.sql(statement)
     assert_same_rows(operator(read_table(spark, awkward_data.path, table), heavy_rows).select(*wanted[0]), wanted)
 
 
+@pytest.mark.parametrize("offsets_per_slice", [1, 7, 2**16])
+def test_the_offset_audit_reads_each_message_once_however_it_is_sliced(spark, awkward_data, offsets_per_slice):
+    messages, reads = read_table(spark, awkward_data.path, "profile_messages"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    audit = quality.audit_offsets(messages.mapInArrow(counted, messages.schema), offsets_per_slice)
+    assert_same_rows(audit, awkward_data.sql(quality_sql.OFFSET_AUDIT))
+    assert reads.value == len(awkward_data["profile_messages"])
+
+
 @pytest.fixture(scope="module")
 def groups():
     """A chain of 150 links, a hub, a ring and a random tangle, with nodes numbered in no order."""
