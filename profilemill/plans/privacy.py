@@ -18,7 +18,7 @@ from profilemill.operators.encryption import require_readable, rotate_key
 from profilemill.operators.frames import union_all
 from profilemill.operators.history import clustered
 from profilemill.schemas import ANALYTICS_STORE, ARCHIVE, HISTORY_LAYERS, HISTORY_STORE
-from profilemill.session import Scratch, cached
+from profilemill.session import Scratch
 from profilemill.sources.connectors import Connector, write_reports
 from profilemill.sources.files import Folder
 from profilemill.sources.key_checks import record_key
@@ -153,9 +153,10 @@ def _rotate(
         (analytics, ANALYTICS_STORE, target.analytics, quarantine.analytics),
     )
     for rows, shape, rotated_table, quarantine_table in stores:
-        rows = rows.select(shape.schema.names)
-        # The rows are cached after they are encrypted again, so each is decrypted once and no clear text is held.
-        with cached(rotate_key(rows, shape.protected, shape.layers, old_key, new_key)) as judged:
+        judged = rotate_key(rows.select(shape.schema.names), shape.protected, shape.layers, old_key, new_key)
+        # The rows are saved after they are encrypted again, so each is decrypted once and no clear text is written.
+        with Scratch(target.spark) as scratch:
+            judged = scratch.keep(judged, partition_by="rotated")
             quarantine_table.append(judged.where(~F.col("rotated")).hint("rebalance"), label)
             rotated = judged.where("rotated")
             rotated_table.replace(clustered(rotated) if shape == HISTORY_STORE else rotated, label)

@@ -111,15 +111,15 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        return _written(rows, self._folder / uuid.uuid4().hex)
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        return _written(rows, self._folder / uuid.uuid4().hex, partition_by)
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+def _written(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     # Nothing reads the shuffle files once the copy exists, so the executors need not hold on to them.
     with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(folder.path, compression="zstd")
+        rows.write.parquet(folder.path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
