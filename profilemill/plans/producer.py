@@ -42,25 +42,30 @@ def settle_requests(responses: DataFrame, target: str) -> DataFrame:
     return outcomes
 
 
-def publish_profiles(responses: DataFrame, topic: Topic, source: str | None = None, progress: str | None = None) -> int:
+def publish_profiles(
+    responses: DataFrame, topic: Topic, source: str | None = None, progress: str | None = None, ask_topic: bool = False
+) -> int:
     """Send the profile of each accepted response that was not sent before, and return how many were sent.
 
     The folder ``progress`` remembers what each source has sent to this topic. Without it the whole topic is read to
-    find that out, and a message that the topic has dropped is sent again.
+    find that out, and a message that the topic has dropped is sent again. With ``ask_topic`` it is read once more, to
+    fill a new or lost folder with what was sent before.
     """
-    sent = _publish(polling.accepted_profiles(responses), topic, source, progress)
+    sent = _publish(polling.accepted_profiles(responses), topic, source, progress, ask_topic)
     log.info("%d profiles sent", sent)
     return sent
 
 
-def replay_archive(archive: DataFrame, topic: Topic, source: str | None = None, progress: str | None = None) -> int:
+def replay_archive(
+    archive: DataFrame, topic: Topic, source: str | None = None, progress: str | None = None, ask_topic: bool = False
+) -> int:
     """Send each archived record that was not sent before, as :func:`publish_profiles` does for responses."""
-    sent = _publish(encode_profiles(archive), topic, source, progress)
+    sent = _publish(encode_profiles(archive), topic, source, progress, ask_topic)
     log.info("%d archived profiles sent", sent)
     return sent
 
 
-def _publish(messages: DataFrame, topic: Topic, source: str | None, progress: str | None) -> int:
+def _publish(messages: DataFrame, topic: Topic, source: str | None, progress: str | None, ask_topic: bool) -> int:
     if progress is None:
         return topic.publish(from_source(messages, source))
-    return Progress(messages.sparkSession, progress, source).publish(messages, topic)
+    return Progress(messages.sparkSession, progress, source).publish(messages, topic, ask_topic)

@@ -39,19 +39,23 @@ class Progress:
         """The number of published ids."""
         return self.published().agg(F.sum(F.col("last_id") - F.col("first_id") + 1)).first()[0] or 0
 
-    def publish(self, messages: DataFrame, topic: Topic) -> int:
-        """Send the messages whose ids were never sent, even if the topic has since dropped them. Return how many."""
+    def publish(self, messages: DataFrame, topic: Topic, ask_topic: bool = False) -> int:
+        """Send the messages whose ids were never sent, even if the topic has since dropped them. Return how many.
+
+        With ``ask_topic``, those that the topic holds are only recorded as sent. One such run makes up for a record
+        that was lost, or that was begun after the source's first messages.
+        """
         finished = self._finished.names()
         unfinished = sorted(set(self._begun.names()) - set(finished))
         with Scratch(self.spark) as scratch:
             due = scratch.keep(self._joined(messages, finished, "left_anti", scratch) if finished else messages)
             if due.isEmpty():
                 return 0
-            is_fresh = not unfinished or self._joined(due, unfinished, "left_semi", scratch).isEmpty()
+            in_doubt = ask_topic or (unfinished and not self._joined(due, unfinished, "left_semi", scratch).isEmpty())
             name = uuid.uuid4().hex
             id_ranges(due).write.parquet((self._folder / name).path)
             self._begun.add_empty_file(name)
-            sent = (topic.send if is_fresh else topic.publish)(from_source(due, self.source))
+            sent = (topic.publish if in_doubt else topic.send)(from_source(due, self.source))
             self._finished.add_empty_file(name)
             return sent
 

@@ -33,9 +33,9 @@ def topic(spark, tmp_path):
 
 @pytest.fixture
 def replay(spark, topic, tmp_path):
-    def run(ids, source=None):
+    def run(ids, source=None, ask_topic=False):
         archive = frame(spark, [{"ingest_id": id_, "arrival_ts": START, "nat": source} for id_ in ids], ARCHIVE)
-        return producer.replay_archive(archive, topic, source, str(tmp_path / "progress"))
+        return producer.replay_archive(archive, topic, source, str(tmp_path / "progress"), ask_topic)
 
     return run
 
@@ -89,6 +89,14 @@ def test_only_an_unfinished_send_is_checked_against_the_topic(topic, replay, mon
     assert held_ids(topic) == list(range(9))
 
 
+def test_asking_the_topic_once_makes_up_for_missing_progress(spark, topic, replay, tmp_path, monkeypatch):
+    producer.replay_archive(frame(spark, [{"ingest_id": id_, "arrival_ts": START} for id_ in (1, 2)], ARCHIVE), topic)
+    assert replay(range(4), ask_topic=True) == 2
+    monkeypatch.setattr(topic, "read", None)
+    assert replay(range(5)) == 1
+    assert held_ids(topic) == list(range(5)) and Progress(spark, tmp_path / "progress").total() == 5
+
+
 def test_a_stop_before_either_mark_of_a_send_publishes_nothing_twice(topic, replay, monkeypatch):
     assert run_with_crashes(monkeypatch, lambda: replay(range(5))) == 2
     assert held_ids(topic) == list(range(5))
