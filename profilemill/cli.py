@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilemill.functions.crypto import WrongKeyError
 from profilemill.operators import consistency
+from profilemill.operators.encryption import require_readable
 from profilemill.operators.history import (
     INSERTION_DAY,
     PERIODS,
@@ -20,9 +21,9 @@ from profilemill.operators.history import (
     lookup_by_email,
 )
 from profilemill.operators.register import Places
-from profilemill.plans import dashboard, databases, loading, migration, privacy, producer, redrive, upkeep
+from profilemill.plans import dashboard, databases, loading, migration, privacy, producer, redrive, rekeying, upkeep
 from profilemill.queries.listing import named_queries
-from profilemill.schemas import ARCHIVE, RESPONSE, TICKET
+from profilemill.schemas import ARCHIVE, HISTORY_STORE, RESPONSE, TICKET
 from profilemill.session import build_session
 from profilemill.sources import layouts
 from profilemill.sources.api import HttpTransport, RetryPolicy, plan_requests, stream_requests
@@ -86,6 +87,7 @@ _OPTIONS: dict[str, dict] = {
     "analytics": {"help": "analytics documents: a table of this library, plain Parquet, or a MongoDB address"},
     "archive": {"help": "archived profiles: a table of this library, or plain Parquet"},
     "as_of": {"type": date.fromisoformat, "help": "day for which ages are computed"},
+    "ask_topic": {"action": "store_true", "help": "read the topic once, to make up for progress that is missing"},
     "by": {"choices": ["time", "email"], "help": "partition by the time of insertion, or bucket by email"},
     "cassandra": {"help": "KEYSPACE.TABLE that receives a copy of the history"},
     "compact": {"action": "store_true", "help": "rewrite stores in folders, so that their old files can be deleted"},
@@ -110,6 +112,7 @@ _OPTIONS: dict[str, dict] = {
     "period": {"choices": list(PERIODS), "help": "what a partition holds; months suit a small store"},
     "progress": {"help": "folder that remembers what was sent to this topic; needed unless the topic is a folder"},
     "purposes": {"type": _purposes, "metavar": "FILE", "help": "JSON object that says why each place holds its data"},
+    "quarantine": {"help": "where unreadable rows go: a folder, mongodb://HOST/DATABASE or cassandra://KEYSPACE"},
     "rate": {"type": float, "help": "requests per second"},
     "rejects": {"help": "the rejects: a table of this library, plain Parquet, or a database address"},
     "reports": {"help": "where reports go: a folder, mongodb://HOST/DATABASE or cassandra://KEYSPACE"},
@@ -198,17 +201,21 @@ def _settle(spark: SparkSession, responses: str, target: str) -> None:
 
 
 @_command("publish")
-def _publish(spark: SparkSession, responses: str, topic: str, progress: str | None = None) -> None:
+def _publish(
+    spark: SparkSession, responses: str, topic: str, progress: str | None = None, ask_topic: bool = False
+) -> None:
     """Send the profiles in a log of answers to the topic, up to the seventh failure of each polling session."""
     opened, answers = open_topic(spark, topic), read_rows(spark, responses, RESPONSE)
-    producer.publish_profiles(answers, opened, _source(spark, responses), _progress(opened, progress))
+    producer.publish_profiles(answers, opened, _source(spark, responses), _progress(opened, progress), ask_topic)
 
 
 @_command("replay")
-def _replay(spark: SparkSession, archive: str, topic: str, progress: str | None = None) -> None:
+def _replay(
+    spark: SparkSession, archive: str, topic: str, progress: str | None = None, ask_topic: bool = False
+) -> None:
     """Send archived profiles to the topic."""
     opened, records = open_topic(spark, topic), read_rows(spark, archive, ARCHIVE)
-    producer.replay_archive(records, opened, _source(spark, archive), _progress(opened, progress))
+    producer.replay_archive(records, opened, _source(spark, archive), _progress(opened, progress), ask_topic)
 
 
 @_command("consume")
@@ -411,7 +418,10 @@ def _lookup(
     """Find the history rows of one email, of a range of insertion times, or of both."""
     if email is not None and key is None:
         raise SystemExit("looking up an email needs --key")
-    rows = filter_by_insertion_time(layouts.search_history(spark, _existing(spark, history)), start, end)
+    stored = layouts.search_history(spark, _existing(spark, history))
+    if email is not None:
+        require_readable(stored, HISTORY_STORE, key)
+    rows = filter_by_insertion_time(stored, start, end)
     _output(rows if email is None else lookup_by_email(rows, email, key), target)
 
 
@@ -506,6 +516,13 @@ def _rotate_key(
     privacy.rotate_stores(*tables, key, new_key, Stores(spark, target, namespace), run_id)
 
 
+@_command("rekey")
+def _rekey(spark: SparkSession, history: str, analytics: str, quarantine: str, key: bytes, new_key: bytes) -> None:
+    """Change the key of both databases in place, and move the rows that it cannot read to a quarantine."""
+    stores = _existing(spark, history), _existing(spark, analytics)
+    rekeying.rekey_databases(spark, *stores, open_connector(quarantine), key, new_key)
+
+
 @_command("query")
 def _query(
     spark: SparkSession,

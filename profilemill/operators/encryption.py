@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,12 @@ def require_readable(rows: DataFrame, shape: StoreShape, key: bytes) -> None:
         raise WrongKeyError(f"the {shape.name} is under another key: this one reads {read} of its {held} rows")
 
 
+def is_readable(shape: StoreShape, key: bytes) -> Column:
+    """Whether each protected value of a store's row is null or can be read with ``key``."""
+    values = map(F.col, shape.protected)
+    return reduce(and_, (value.isNull() | decrypt(value, key, shape.layers).isNotNull() for value in values))
+
+
 def rotate_key(rows: DataFrame, columns: Sequence[str], layers: int, old_key: bytes, new_key: bytes) -> DataFrame:
     """Add ``rotated``. Rows that ``old_key`` can read in full are now under ``new_key``; the others are unchanged."""
     clear = _clear_names(columns)

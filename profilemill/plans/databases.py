@@ -13,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profilemill.functions.crypto import key_check_value
 from profilemill.operators import consistency, subjects
 from profilemill.operators.frames import stack
 from profilemill.operators.history import within_retention
@@ -66,12 +67,13 @@ def run_upkeep(
     """
     spark = tickets.sparkSession
     claim_key(spark, databases.shaped(), key)
-    root = Folder(spark, staging)
-    for earlier in (root / name for name in root.names()):
+    # Changes that were staged under a former key must not be sent any more. This run works them out again.
+    root, prefix = Folder(spark, staging), f"{key_check_value(key)}-"
+    for earlier in (root / name for name in root.names() if name.startswith(prefix)):
         if (earlier / _STAGED).exists() and not (earlier / _PUBLISHED).exists():
             _publish(earlier, databases)
 
-    staged = root / uuid.uuid4().hex
+    staged = root / (prefix + uuid.uuid4().hex)
     _stage(databases, tickets, key, cutoff, as_of, staged)
     _publish(staged, databases)
     staged.remove()

@@ -5,7 +5,8 @@ rows that nobody can read. So a store keeps a check value of its key: in a folde
 database in a small table beside it. A store that has none yet is judged by whether the key can read its rows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -41,7 +42,34 @@ def claim_key(spark: SparkSession, stores: Guarded, key: bytes) -> None:
 
 def record_key(spark: SparkSession, store: Connector, key: bytes) -> None:
     """Note that the store is now under ``key``. The check values of its earlier keys stay, and no longer count."""
-    recorded, check_value, place = _check_values(spark, store), key_check_value(key), store.beside(KEY_CHECKS)
+    _record(spark, store, key_check_value(key))
+
+
+@contextmanager
+def changing_key(spark: SparkSession, stores: Guarded, old_key: bytes, new_key: bytes) -> Iterator[None]:
+    """Mark the stores as lying between two keys until the block has succeeded, so that no job takes either for theirs.
+
+    A change that stopped midway can only be taken up again with the same two keys.
+    """
+    old, new = key_check_value(old_key), key_check_value(new_key)
+    if old == new:
+        raise ValueError("the new key must differ from the old one")
+    stores, changing = list(stores), f"{old}-changing-to-{new}"
+    untouched = [(store, shape) for store, shape in stores if _last_check_value(spark, store) not in (changing, new)]
+    verify_key(spark, untouched, old_key)
+    for store, _ in untouched:
+        _record(spark, store, changing)
+    yield
+    for store, _ in stores:
+        _record(spark, store, new)
+
+
+def _last_check_value(spark: SparkSession, store: Connector) -> str | None:
+    return next(reversed(_check_values(spark, store)), None)
+
+
+def _record(spark: SparkSession, store: Connector, check_value: str) -> None:
+    recorded, place = _check_values(spark, store), store.beside(KEY_CHECKS)
     if recorded[-1:] == [check_value]:
         return
     if place.path is None:

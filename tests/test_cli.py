@@ -57,6 +57,19 @@ def test_each_run_of_the_producer_continues_with_new_requests(spark, run, tmp_pa
     assert dict(attempts.collect()) == dict.fromkeys(range(6), 7)
 
 
+def test_after_a_change_of_key_in_place_only_the_new_key_finds_an_email(spark, run, tmp_path):
+    stores = "--history {tmp}/stores/profile_history --analytics {tmp}/stores/profile_analytics"
+    lookup = "lookup --history {tmp}/stores/profile_history --email " + BUSIEST_EMAIL
+    run("adopt --history {profile_history} --analytics {profile_analytics} --stores {tmp}/stores")
+    run("rekey " + stores + " --quarantine {tmp}/quarantine --key {key} --new-key {next_key}")
+    with pytest.raises(SystemExit, match="wrong key"):
+        run(lookup + " --key {key}")
+    run(lookup + " --key {next_key} --target {tmp}/found")
+    assert {bytes(row.email) for row in spark.read.parquet(str(tmp_path / "found")).select("email").collect()} == {
+        aes.encrypt(BUSIEST_EMAIL, NEXT_KEY)
+    }
+
+
 def test_upkeep_of_adopted_stores(spark, run, tmp_path):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "one.jsonl").write_text(json.dumps(profile(nat="backfilled")))
