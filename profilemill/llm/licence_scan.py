@@ -30,6 +30,7 @@ _RANGE = {"start": pa.int64(), "end": pa.int64()}
 _MENTION = pa.struct({"label": pa.string(), "phrase": pa.string(), **_RANGE})
 _SPAN = pa.struct({"label": pa.string(), **_RANGE, "coverage": pa.float64(), "covered": pa.list_(pa.struct(_RANGE))})
 _SCAN = pa.struct({"n_words": pa.int64(), "licence_mentions": pa.list_(_MENTION), "licence_spans": pa.list_(_SPAN)})
+_PASSAGE = pa.struct({"label": pa.string(), "coverage": pa.float64(), **_RANGE, "passage": pa.string()})
 
 
 class Match(NamedTuple):
@@ -240,9 +241,44 @@ def scan_licences(docs: DataFrame, index: LicenceIndex | None = None, min_covera
     )
 
 
+def licence_passages(docs: DataFrame, index: LicenceIndex | None = None, min_coverage: float = 0.5) -> DataFrame:
+    """One row per quoted licence, as its document words it, for review or for attribution.
+
+    It has ``doc_id``, ``label``, ``coverage``, and the ``passage`` from the first to the last matching word with its
+    ``start`` and exclusive ``end`` in code points. A text without a span of ``min_coverage`` gives no row, as a null or
+    empty one does. A repeated row gives its passages again, and other columns are ignored.
+    """
+    scanned = scan_licences(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), index)
+    spans = F.filter("licence_spans", lambda span: span["coverage"] >= min_coverage)
+    quote = batch_function(docs.sparkSession, _passages, from_arrow_type(pa.list_(_PASSAGE)))
+    quoted = scanned.where(F.size(spans) > 0).select("doc_id", quote("text", spans).alias("passages"))
+    return quoted.select("doc_id", F.inline("passages"))
+
+
+def _passages(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = Ragged.of_bytes(texts)
+    starts, lengths = word_spans(rows, _in_word(lower_ascii(rows.values)))
+
+    def of_text(number: int, own: list[dict]) -> Iterator[dict]:
+        byte, end = rows.offsets[number], 0
+        for span in own:
+            first, last = starts.offsets[number] + span["start"], starts.offsets[number] + span["end"] - 1
+            begin, stop = starts.values[first], starts.values[last] + lengths[last]
+            start = end + len(rows.values[byte:begin].tobytes().decode())
+            passage = rows.values[begin:stop].tobytes().decode()
+            byte, end = stop, start + len(passage)
+            yield dict(label=span["label"], coverage=span["coverage"], start=start, end=end, passage=passage)
+
+    return pa.array([list(of_text(*row)) for row in enumerate(spans.to_pylist())], pa.list_(_PASSAGE))
+
+
 def _words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased words of all texts, and the number of words before each text and in all."""
     data = lower_ascii(texts.values)
-    in_word = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    in_word = _in_word(data)
     starts, lengths = word_spans(texts, in_word)
     return Ragged(data[in_word], offsets_of(lengths)).to_binary(), starts.offsets
+
+
+def _in_word(lowered: np.ndarray) -> np.ndarray:
+    return (lowered - np.uint8(ord("a")) < 26) | (lowered - np.uint8(ord("0")) < 10) | (lowered >= 0x80)

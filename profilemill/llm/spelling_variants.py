@@ -9,6 +9,7 @@ A crowded block is split by halving its range. A pair belongs to the one block w
 none is lost or counted twice. Tasks pass on a count and the best neighbour per word, never the pairs.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.llm.arrays import Ragged, offsets_of, ranges, whole_groups
-from profilemill.llm.corpus import limit_batches
+from profilemill.llm.corpus import batch_function, joined_back, limit_batches, unused_name
 from profilemill.operators.frames import union_all
 from profilemill.operators.skew import lookup_join
 from profilemill.session import Scratch, materialize, shuffle_partitions
@@ -27,6 +28,7 @@ from profilemill.session import Scratch, materialize, shuffle_partitions
 LATIN_LETTERS = r"[A-Za-zÀ-ÿ]"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER, _UPPER = str.maketrans(_CAPITALS, _CAPITALS.lower()), str.maketrans(_CAPITALS.lower(), _CAPITALS)
 _MAX_DISTANCE = 2
 _STRIP_ROWS = 128
 # A larger alphabet shares these columns, which only brings near words nearer.
@@ -88,6 +90,41 @@ def group_variants(words: DataFrame, dominance: int = 10, block_words: int = 204
         return materialize(every.select("word", "form", root, "n", "n_near", "form_n"))
 
 
+def respell(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` with each Latin word of every whole ``text`` replaced by its root in :func:`group_variants`' ``groups``.
+
+    A word in capitals, or with a first capital, passes that on to its root's A to Z. All else stays as it is: other
+    words, null and empty texts, repeated rows, other columns and an empty table. The vocabulary is joined, so it may
+    have any size, and each text meets only its own variants.
+    """
+    variants = groups.where(F.col("word") != F.col("root")).select("word", "root")
+    shortest = variants.agg(F.min(F.length("word"))).first()[0]
+    if shortest is None:
+        return docs
+    digest, name = F.unhex(F.md5("text")), unused_name(docs, "roots")
+    runs = letter_runs(docs.select(digest.alias("doc_id"), "text"), shortest)
+    found = lookup_join(runs, variants, ["word"]).groupBy(F.col("doc_id").alias("key"))
+    rows = joined_back(docs, digest, materialize(found.agg(F.collect_set(F.array("word", "root")).alias(name))))
+    rewritten = batch_function(docs.sparkSession, _respelled, "string")
+    affected = F.when(F.col(name).isNotNull(), F.make_valid_utf8("text"))
+    return rows.withColumn("text", F.coalesce(rewritten(affected, name), "text")).drop(name)
+
+
+def _respelled(texts: pa.Array, roots: pa.Array) -> pa.Array:
+    def rewritten(text: str, own: dict[str, str]) -> str:
+        return re.sub(f"{LATIN_LETTERS}+", lambda run: _cased_like(run[0], own.get(run[0].translate(_LOWER))), text)
+
+    rows = zip(texts.to_pylist(), roots.to_pylist())
+    return pa.array([text and rewritten(text, dict(pairs)) for text, pairs in rows], pa.string())
+
+
+def _cased_like(word: str, root: str | None) -> str:
+    if root is None:
+        return word
+    capitals = len(root) if word.isupper() else int(word[0].isupper())
+    return root[:capitals].translate(_UPPER) + root[capitals:]
+
+
 def _blocks(words: DataFrame, block_words: int, scratch: Scratch) -> DataFrame:
     """Each word in each of its blocks, which are for pairs whose shorter word has ``length`` letters.
 

@@ -62,6 +62,17 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def of(cls, moments: Moments, components: int | None = None) -> "Whitening":
+        if components is not None and components < 1:
+            raise ValueError("components must be positive")
+        if not np.isfinite(moments.scatter).all():
+            raise OverflowError("the scatter of the embeddings is beyond double precision")
+        # The rounding of its mean gives even a constant dimension a little scatter, which must not be blown up to 1.
+        varies = np.sqrt(moments.covariance.diagonal()) > 1e-12 * np.abs(moments.mean)
+        values, vectors = eigenpairs(moments.scatter * np.outer(varies, varies))
+        return cls(moments, values[:components] / max(moments.count, 1), vectors[:, :components])
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -81,20 +92,32 @@ def fit_whitening(embeddings: DataFrame, components: int | None = None, dimensio
     counts again. Directions without variance give no component, so there are none for an empty table or a single
     vector. Components of equal variance are some orthonormal basis of their space.
     """
-    if components is not None and components < 1:
-        raise ValueError("components must be positive")
     if dimensions is None:
         lengths = embeddings.where(is_finite(F.col("embedding"))).select(F.size("embedding").alias("length"))
         tally = lengths.where(F.col("length") > 0).groupBy("length").count()
         dimensions = tally.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
-    moments = vector_moments(embeddings, "embedding", dimensions)
-    if not np.isfinite(moments.scatter).all():
-        raise OverflowError("the scatter of the embeddings is beyond double precision")
-
-    # The rounding of its mean gives even a constant dimension a little scatter, which must not be blown up to 1.
-    varies = np.sqrt(moments.covariance.diagonal()) > 1e-12 * np.abs(moments.mean)
-    values, vectors = eigenpairs(moments.scatter * np.outer(varies, varies))
-    return Whitening(moments, values[:components] / max(moments.count, 1), vectors[:, :components])
+    return Whitening.of(vector_moments(embeddings, "embedding", dimensions), components)
+
+
+def update_whitening(model: Whitening, embeddings: DataFrame, components: int | None = None) -> Whitening:
+    """The fit to the vectors behind ``model`` and to ``embeddings`` together, for which only the latter are read."""
+    if not model.moments.count:
+        return fit_whitening(embeddings, components, len(model.moments.sums) or None)
+    return Whitening.of(model.moments + vector_moments(embeddings, "embedding", len(model.moments.sums)), components)
+
+
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write ``model`` to the new folder ``path``, so that later vectors can be put on the very same components."""
+    arrays = {"variances": model.variances, "components": model.components}
+    row = _packed(model.moments).to_pydict() | {name: [values.tobytes()] for name, values in arrays.items()}
+    spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    stored = spark.read.parquet(path).toArrow()
+    [moments] = _unpacked(stored.to_batches())
+    variances, components = (np.frombuffer(stored[name][0].as_py()) for name in ("variances", "components"))
+    return Whitening(moments, variances, components.reshape(len(moments.sums), len(variances)))
 
 
 def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:

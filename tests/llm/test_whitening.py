@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from profilemill.llm.corpus import read_corpus
 from profilemill.llm.eigen import eigenpairs, pivoted_cholesky
-from profilemill.llm.whitening import fit_whitening, identity_error, whiten
+from profilemill.llm.whitening import (
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    save_whitening,
+    update_whitening,
+    whiten,
+)
 from tests.llm.support import stored_rows
 
 ODD_VECTORS = [None, [], [1.0], [None] * 6, [1.0] * 5 + [math.nan], [math.inf] * 6, [1.0] * 7]
@@ -83,3 +90,17 @@ def test_the_sample_embeddings(spark, corpus_dir):
     stored = stored_rows(corpus_dir, "embeddings")
     whitened = np.array([found[row["vec_id"]] for row in stored])
     assert_like_numpy(model, whitened, np.array([row["embedding"] for row in stored]))
+
+
+def test_a_model_that_is_saved_and_updated_load_by_load_equals_one_fit(spark, tmp_path):
+    vectors = 1e6 + np.random.default_rng(7).normal(size=(90, 6)) * np.arange(1, 7)
+    vectors[60:] += 5
+    model = fit_whitening(embeddings(spark, []))
+    for number, load in enumerate([vectors[:60].tolist(), [], vectors[60:].tolist() + ODD_VECTORS]):
+        save_whitening(spark, model, path := str(tmp_path / str(number)))
+        loaded = load_whitening(spark, path)
+        assert np.array_equal(loaded.components, model.components) and np.array_equal(loaded.variances, model.variances)
+        model = update_whitening(loaded, embeddings(spark, load), components=4)
+    rows = whiten(embeddings(spark, vectors.tolist()), model).orderBy("count").collect()
+    assert model.moments.count == 90 and len(model.variances) == 4
+    assert_like_numpy(model, np.array([row.whitened for row in rows]), vectors)
