@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from profilemill.functions.crypto import encrypt
 from profilemill.functions.text import normalized
 from profilemill.operators import curation
 from profilemill.operators.frames import union_all
-from profilemill.operators.messages import enters_history, reject_rows
+from profilemill.operators.messages import enters_history, outcome_counts, reject_rows
 from profilemill.operators.skew import lookup_join
 from profilemill.operators.subjects import earliest_erasures
 from profilemill.session import materialize
@@ -97,9 +97,15 @@ class SuppressingConsumer(Consumer):
         admitted = batch.where(enters_history()).select("ingest_id", "arrival_ts", "subject")
         requested = lookup_join(admitted, self._erasures, ["subject"])
         self.blocked.append(requested.where(F.col("received_at") <= F.col("arrival_ts")), label)
-        self.fan_out(batch.join(self.blocked.read_commit(label), "ingest_id", "left_anti"), label)
-        # The stream's own metrics could not tell the blocked messages from the stored ones.
-        self.totals.recount(label)
+        allowed = batch.join(self.blocked.read_commit(label), "ingest_id", "left_anti")
+        if self.stores.senders.has(label):
+            super().write_batch(allowed, label)
+            return
+        # The stream's own metrics could not tell the blocked messages from the others, so the first write counts them.
+        outcomes = Observation()
+        self.stores.senders.append(curation.history_rows(allowed.observe(outcomes, *outcome_counts())), label)
+        self.fan_out(allowed, label)
+        self.totals.count(label, outcomes.get)
 
     def decisions(self) -> DataFrame:
         """Every admitted message so far: whether it was ``blocked``, and by which ticket."""

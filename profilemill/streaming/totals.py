@@ -62,6 +62,13 @@ class IngestTotals(StreamingQueryListener):
             self._changed.wait_for(lambda: self._run in self._ended_runs, _EVENT_TIMEOUT_SECONDS)
         self._recount_missing()
 
+    def count(self, label: str, observed: Mapping[str, int]) -> None:
+        """Count a finished batch by the metrics of one of its writes. Spark may omit those if it wrote nothing."""
+        if observed:
+            self._record(label, observed)
+        else:
+            self.recount(label)
+
     def recount(self, label: str) -> None:
         """Count a batch that is completely written. Each of its messages has either a document or a reject."""
         if label not in self._counted:

@@ -173,6 +173,22 @@ def test_blocked_messages_reach_no_store(spark, awkward_data, tmp_path, survive)
     assert_same_rows(job.stores.analytics.read().drop("doc_id"), model.documents_of(allowed))
 
 
+def test_blocked_messages_are_left_out_of_the_counts_without_a_job_of_their_own(spark, tmp_path, monkeypatch):
+    leaver = profile(email="leaver@example.com")
+    allowed = [message(1, profile()), message(2, None), message(3, profile(dob=None)), message(4, profile(cell=None))]
+    tickets = frame(spark, [{"ticket_id": 7, "received_at": START, "kind": "erase", "email": leaver["email"]}], TICKET)
+    source = FolderTopic(spark, deliver(tmp_path / "topic", [[*allowed[:3], message(8, leaver)]]), files_per_batch=1)
+    job = SuppressingConsumer(Stores(spark, tmp_path / "stores"), KEY, tickets)
+    with monkeypatch.context() as patch:
+        patch.setattr(job.stores.rejects, "read_commit", None)
+        job.catch_up(source.stream())
+    assert job.counts == outcome_counts(allowed[:3])
+
+    deliver(tmp_path / "topic", [[message(9, leaver)], allowed[3:]])
+    job.catch_up(source.stream())
+    assert job.counts == outcome_counts(allowed)
+
+
 def test_a_replayed_batch_is_not_judged_again_by_newer_tickets(spark, tmp_path, monkeypatch):
     source = FolderTopic(spark, deliver(tmp_path / "topic", [[message(1, profile())]]))
     request = {"ticket_id": 7, "received_at": START, "kind": "erase", "email": profile()["email"]}
