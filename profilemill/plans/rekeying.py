@@ -30,7 +30,8 @@ def rekey_databases(
 
     A row that neither key can read in full moves, byte for byte, to the part of ``quarantine`` that is named after its
     store. Clear text exists only inside a task, and no store is ever emptied. A wrong ``old_key`` is an error before
-    any write. Nothing else may write to the stores meanwhile.
+    any write. Nothing else may write to the stores meanwhile. A consumer's own folder has further tables under the key,
+    and goes through :func:`profilemill.plans.privacy.renew_stores` instead.
     """
     stores, counts = [(history, HISTORY_STORE), (analytics, ANALYTICS_STORE)], {}
     with changing_key(spark, stores, old_key, new_key):
