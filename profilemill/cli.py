@@ -22,6 +22,7 @@ from profilemill.operators.history import (
 )
 from profilemill.operators.register import Places
 from profilemill.plans import dashboard, databases, loading, migration, privacy, producer, redrive, rekeying, upkeep
+from profilemill.plans.syncing import TooManyDeletionsError, sync_stores
 from profilemill.queries.listing import named_queries
 from profilemill.schemas import ARCHIVE, HISTORY_STORE, RESPONSE, TICKET
 from profilemill.session import build_session
@@ -42,6 +43,7 @@ from profilemill.sources.topics import Topic, open_topic, read_profile_stream
 from profilemill.sources.warehouse import Warehouse
 from profilemill.streaming import people, reports, sessions
 from profilemill.streaming.consumer import Consumer, SuppressingConsumer, WarehouseConsumer
+from profilemill.streaming.databases import DatabaseConsumer
 from profilemill.streaming.producer import Producer, record_api
 from profilemill.streaming.store_lag import StoreLag, store_writes
 
@@ -85,14 +87,17 @@ _MONITORS = {
 # Every parameter of a command becomes the option of that name.
 _OPTIONS: dict[str, dict] = {
     "analytics": {"help": "analytics documents: a table of this library, plain Parquet, or a MongoDB address"},
+    "analytics_copy": {"help": "the copy of the analytics store: a MongoDB address, or a folder"},
     "archive": {"help": "archived profiles: a table of this library, or plain Parquet"},
     "as_of": {"type": date.fromisoformat, "help": "day for which ages are computed"},
     "ask_topic": {"action": "store_true", "help": "read the topic once, to make up for progress that is missing"},
     "by": {"choices": ["time", "email"], "help": "partition by the time of insertion, or bucket by email"},
     "cassandra": {"help": "KEYSPACE.TABLE that receives a copy of the history"},
+    "checkpoint": {"help": "folder in which the consumer keeps its place in the topic"},
     "compact": {"action": "store_true", "help": "rewrite stores in folders, so that their old files can be deleted"},
     "cutoff": {"type": _instant, "help": "ISO instant, UTC unless it says otherwise"},
     "data": {"help": "folder with the input tables"},
+    "dry_run": {"action": "store_true", "help": "only count the changes"},
     "email": {"help": "an email, exactly as it was typed"},
     "end": {"type": _instant, "help": "ISO instant before which rows were inserted"},
     "every": {"type": _seconds, "help": "keep running with a batch every so many seconds; else stop when caught up"},
@@ -101,7 +106,9 @@ _OPTIONS: dict[str, dict] = {
     "files": {"help": "folder of JSON Lines files"},
     "first_request": {"type": int, "help": "number of the first request; continue where the last run ended"},
     "history": {"help": "history rows: a table of this library, plain Parquet, or cassandra://KEYSPACE.TABLE"},
+    "history_copy": {"help": "the copy of the history: cassandra://KEYSPACE.TABLE, or a folder"},
     "key": {"type": _key, "metavar": "FILE", "help": "file that holds the AES key in hexadecimal"},
+    "max_deleted": {"type": float, "help": "share of a copy's rows, from 0 to 1, that may be deleted"},
     "mongodb": {"help": "mongodb://HOST/DATABASE.COLLECTION that receives a copy of the analytics store"},
     "monitor": {"choices": list(_MONITORS), "help": "what to keep track of"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the list command"},
@@ -238,6 +245,24 @@ def _consume(
     job.run(read_profile_stream(spark, topic), every)
 
 
+@_command("ingest")
+def _ingest(
+    spark: SparkSession,
+    topic: str,
+    history: str,
+    analytics: str,
+    reports: str,
+    checkpoint: str,
+    key: bytes,
+    tickets: str | None = None,
+    every: timedelta | None = None,
+) -> None:
+    """Write the topic straight to both databases. With tickets, keep out the people who asked for erasure."""
+    stores = databases.Databases(*map(open_connector, (history, analytics, reports)))
+    asked = read_rows(spark, tickets, TICKET) if tickets else None
+    DatabaseConsumer(spark, checkpoint, stores, key, asked).run(read_profile_stream(spark, topic), every)
+
+
 @_command("warehouse")
 def _warehouse(
     spark: SparkSession,
@@ -398,6 +423,26 @@ def _upkeep(
     databases.run_upkeep(stores, read_rows(spark, tickets, TICKET), key, cutoff, as_of, staging, compact)
 
 
+@_command("sync")
+def _sync(
+    spark: SparkSession,
+    history: str,
+    analytics: str,
+    history_copy: str,
+    analytics_copy: str,
+    key: bytes,
+    max_deleted: float = 0.5,
+    dry_run: bool = False,
+) -> None:
+    """Make copies of both stores equal to them, by sending only the rows that differ."""
+    source = migration.StorePair(_existing(spark, history), _existing(spark, analytics))
+    copy = migration.StorePair(open_connector(history_copy), open_connector(analytics_copy))
+    try:
+        sync_stores(spark, source, copy, key, max_deleted, dry_run)
+    except TooManyDeletionsError as problem:
+        raise SystemExit(f"{problem}; if that is meant, raise --max-deleted") from problem
+
+
 @_command("reconcile")
 def _reconcile(spark: SparkSession, history: str, analytics: str, target: str | None = None) -> None:
     """List the messages on which the two stores disagree."""

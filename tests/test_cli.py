@@ -6,12 +6,15 @@ import pytest
 
 from profilemill.cli import main
 from profilemill.queries.sample import BUSIEST_EMAIL, KEY, NEXT_KEY, PURPOSES, START_OF_2024
+from profilemill.schemas import ANALYTICS_STORE, HISTORY_STORE
+from profilemill.sources.connectors import open_connector
 from profilemill.sources.dataset import TABLES, table_path
 from profilemill.sources.stores import Stores
 from profilemill.sources.tables import Table
 from tests.support import aes, expected, model
 from tests.support.awkward import profile
-from tests.support.data import assert_same_rows
+from tests.support.data import assert_same_rows, rows_of
+from tests.test_streaming import deliver
 
 
 @pytest.fixture
@@ -192,3 +195,24 @@ def test_recording_the_api_gives_a_log_to_publish(spark, run, tmp_path):
         run("record --url file://{tmp}/no-such-file --rate 5 --wait 0 --workers 1 --target {tmp}/log")
     run("settle --responses {tmp}/log/rows --target {tmp}/settled")
     assert {row.outcome for row in Table(spark, tmp_path / "settled" / "outcomes").read().collect()} == {"gave_up"}
+
+
+def test_ingest_into_databases_and_sync_their_copies_after_an_erasure(spark, awkward_data, run, tmp_path):
+    stores = "--history {tmp}/history --analytics {tmp}/analytics --key {key}"
+    sync = f"sync {stores} --history-copy {{tmp}}/history_copy --analytics-copy {{tmp}}/analytics_copy"
+
+    def stored(shape, suffix=""):
+        return rows_of(open_connector(f"{tmp_path}/{shape.name}{suffix}").scan(spark, shape))
+
+    deliver(tmp_path / "topic", [awkward_data["profile_messages"]])
+    run(f"ingest {stores} --topic {{tmp}}/topic --reports {{tmp}}/reports --checkpoint {{tmp}}/job")
+    run(sync)
+    assert_same_rows(stored(HISTORY_STORE, "_copy"), expected.ingest_history_stream(awkward_data))
+
+    dates = "--cutoff 2000-01-01 --as-of 2030-01-01"
+    run(f"upkeep {stores} {dates} --reports {{tmp}}/reports --tickets {{subject_requests}} --staging {{tmp}}/staging")
+    with pytest.raises(SystemExit, match="would lose"):
+        run(f"{sync} --max-deleted 0")
+    run(f"{sync} --max-deleted 1")
+    for shape in (HISTORY_STORE, ANALYTICS_STORE):
+        assert_same_rows(stored(shape, "_copy"), stored(shape))
