@@ -5,8 +5,6 @@ and their directions its eigenvectors. Small eigenvalues keep their relative acc
 whitening because it divides by them.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
 _EPSILON = np.finfo(np.float64).eps
@@ -49,26 +47,29 @@ def orthogonalize(factor: np.ndarray) -> np.ndarray:
 
     Even a pair that counts as orthogonal is rotated, since that settles the tiny entries of a tiny column.
     """
-    columns, tolerance = factor.T.copy(), 4 * len(factor) * _EPSILON
+    size, count = factor.shape
+    seats, tolerance = count + count % 2, 4 * size * _EPSILON
+    # Neighbouring seats hold a pair. An odd column out sits beside zeros, by which nothing is rotated.
+    columns, rotated, moves = np.zeros((seats, size)), np.empty((seats // 2, 2, size)), _tournament_moves(seats)
+    columns[:count] = factor.T
+    pairs = columns.reshape(rotated.shape)
     for _ in range(_MAX_SWEEPS):
         was_skew = False
-        for firsts, seconds in _disjoint_pairs(len(columns)):
-            a, b = columns[firsts], columns[seconds]
-            aa, bb, ab = (np.einsum("ij,ij->i", *pair)[:, None] for pair in ((a, a), (b, b), (a, b)))
+        for _ in range(seats - 1):
+            (aa, ab), (_, bb) = (pairs @ pairs.transpose(0, 2, 1)).T
             was_skew |= (np.abs(ab) > tolerance * np.sqrt(aa) * np.sqrt(bb)).any()
             angle = np.arctan2(np.copysign(2, bb - aa) * ab, np.abs(bb - aa)) / 2
-            columns[firsts] = np.cos(angle) * a - np.sin(angle) * b
-            columns[seconds] = np.cos(angle) * b + np.sin(angle) * a
+            cos, sin = np.cos(angle), np.sin(angle)
+            np.matmul(np.column_stack([cos, -sin, sin, cos]).reshape(-1, 2, 2), pairs, out=rotated)
+            columns[moves] = rotated.reshape(columns.shape)
         if not was_skew:
-            return columns.T
+            return columns[:count].T
     raise ArithmeticError(f"the columns are not orthogonal after {_MAX_SWEEPS} sweeps")
 
 
-def _disjoint_pairs(count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every pair of columns once, as the rounds of a tournament. The pairs of a round can be rotated side by side."""
-    seats = np.arange(count + count % 2)
-    for _ in range(len(seats) - 1):
-        firsts, seconds = seats[: len(seats) // 2], seats[len(seats) // 2 :][::-1]
-        playing = np.maximum(firsts, seconds) < count
-        yield firsts[playing], seconds[playing]
-        seats[1:] = np.roll(seats[1:], 1)
+def _tournament_moves(seats: int) -> np.ndarray:
+    """Where each seat's column goes next. After ``seats - 1`` moves every two have been a pair, and all are back."""
+    moves = np.arange(seats)
+    ring = np.concatenate([moves[2::2], moves[::-2]])
+    moves[ring] = np.roll(ring, 1)
+    return moves

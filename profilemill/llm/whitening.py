@@ -22,6 +22,8 @@ from profilemill.llm.eigen import eigenpairs
 from profilemill.session import Scratch
 
 _FAN_IN = 16
+# Wide vectors have large matrices, of which a task or the driver then merges fewer: this many bytes, or else two.
+_MERGED_BYTES = 64 << 20
 _PACKED = "count long, sums binary, scatter binary"
 
 
@@ -159,9 +161,9 @@ def vector_moments(rows: DataFrame, column: str, dimensions: int) -> Moments:
 
     with Scratch(spark) as scratch:
         parts = scratch.keep(rows.select(F.col(column).cast("array<double>")).mapInArrow(measure, _PACKED))
-        count = parts.count()
-        while count > _FAN_IN:
-            count = math.ceil(count / _FAN_IN)
+        count, fitting = parts.count(), min(_FAN_IN, _MERGED_BYTES // max(nothing.scatter.nbytes, 1))
+        while count > max(fitting, 1):
+            count = math.ceil(count / max(fitting, 2))
             parts = parts.repartition(count).mapInArrow(merge, _PACKED)
         return reduce(add, _unpacked(parts.toArrow().to_batches()), nothing)
 

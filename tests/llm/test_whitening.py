@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from profilemill.llm import whitening
 from profilemill.llm.corpus import read_corpus
 from profilemill.llm.eigen import eigenpairs, pivoted_cholesky
 from profilemill.llm.whitening import (
@@ -34,7 +35,7 @@ def assert_like_numpy(model, whitened, vectors):
     assert np.abs(whitened - expected * np.sign((whitened * expected).sum(axis=0))).max() < 1e-6
 
 
-@pytest.mark.parametrize(("size", "rank"), [(1, 1), (2, 2), (7, 7), (64, 64), (33, 5), (4, 0), (0, 0)])
+@pytest.mark.parametrize(("size", "rank"), [(1, 1), (2, 2), (7, 7), (64, 64), (255, 255), (33, 5), (4, 0), (0, 0)])
 def test_eigenpairs_are_those_of_numpy(size, rank):
     rows = np.random.default_rng(size).normal(size=(rank, size))
     scatter = rows.T @ rows
@@ -104,3 +105,18 @@ def test_a_model_that_is_saved_and_updated_load_by_load_equals_one_fit(spark, tm
     rows = whiten(embeddings(spark, vectors.tolist()), model).orderBy("count").collect()
     assert model.moments.count == 90 and len(model.variances) == 4
     assert_like_numpy(model, np.array([row.whitened for row in rows]), vectors)
+
+
+def test_matrices_too_large_to_fetch_together_are_merged_into_one_first(spark, monkeypatch):
+    vectors, fetched = np.random.default_rng(5).normal(size=(200, 6)), []
+    table = embeddings(spark, vectors.tolist(), partitions=5)
+    to_arrow = type(table).toArrow
+
+    def recording(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(whitening, "_MERGED_BYTES", 100)
+    monkeypatch.setattr(type(table), "toArrow", recording)
+    assert fit_whitening(table).moments.covariance == pytest.approx(np.cov(vectors.T, bias=True))
+    assert [len(matrices) for matrices in fetched] == [1]
