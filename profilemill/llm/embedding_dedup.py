@@ -4,11 +4,15 @@ Equal vectors are folded, and each label's others are dealt into shards. One tas
 leaves it, and streams past it the shard's own vectors and those of half the label's other shards. So every pair is
 tried just once. The task verifies every link in double precision, and passes on only counts and a spanning forest.
 
+A vector's trips grow with the number of shards, but a search hardly with their size. So once a label has a shard for
+every task, its shards grow instead, as far as a task's memory allows. They travel in blocks of a fixed size.
+
 Searches are audited against brute force, and the beam is widened until enough of the true links are found. Real links
 may be too rare to tell anything, so each graph is first audited with probes that are planted right at the threshold.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +21,18 @@ from pyspark.sql import functions as F
 
 from profilemill.llm.arrays import Ragged
 from profilemill.llm.corpus import joined_back, limit_batches, with_component_ids, with_fields, with_roots
-from profilemill.llm.small_world import SmallWorld, pair_similarities
+from profilemill.llm.small_world import Pairs, SmallWorld, pair_similarities
 from profilemill.operators.skew import lookup_join
 from profilemill.session import Scratch, materialize, shuffle_partitions
 
 # The graph works in single precision, so it looks this much further than the threshold.
 _ROUNDING = 1e-4
-_ROWS_PER_STEP = 256
-_SHARDS = "space long, number long, shards long, nodes binary, copies binary, vectors binary"
+_ROWS_PER_STEP = 32
+_FEW_LINKS = 64
+_MAX_SHARD_VECTORS = 1 << 17
+# Counted in the numbers of all vectors, of eight bytes each.
+_MAX_SHARD_NUMBERS, _BLOCK_NUMBERS = 1 << 24, 1 << 20
+_BLOCKS = "space long, number long, block long, shards long, nodes binary, copies binary, vectors binary"
 
 
 def group_embeddings(
@@ -43,7 +51,7 @@ def group_embeddings(
     row with that id is ``kept``. A row links with nothing if its label is null, or its vector is null, empty or zero
     or holds a null or non-finite number. Vectors of different lengths never link, and repeated rows always do.
     ``recall`` is the least that any audit measured in the end, and at least ``min_recall``. An empty table stays empty,
-    and columns of the added names are replaced.
+    and columns of the added names are replaced. A label with more than ``shard_size`` vectors is split.
     """
     if not (0 < threshold <= 1 and 0 < min_recall <= 1 and audit_queries > 0):
         raise ValueError("threshold and min_recall must be above 0 and at most 1, and audit_queries positive")
@@ -55,13 +63,21 @@ def group_embeddings(
     key = F.when(usable, F.struct("label", "embedding"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            asking, own = _Shard(row), row["distance"] == 0
-            if own:
-                indexed = asking
-                index = _AuditedIndex(indexed.vectors, degree, beam, threshold, min_recall, audit_queries)
-            links, recall = index.links(asking.vectors, own)
-            yield _summary(links, asking, indexed, own, recall)
+        blocks = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for _, hosted in groupby(blocks, lambda block: (block["space"], block["host"])):
+            shards = groupby(hosted, lambda block: block["distance"])
+            distance, own = next(shards)
+            if distance:
+                # No vector was dealt to this host.
+                continue
+            indexed = _Shard(own)
+            index = _AuditedIndex(indexed.vectors, degree, beam, threshold, min_recall, audit_queries)
+            recall = index.audit(indexed.vectors, own=True)
+            yield _summary(index.own_links(), indexed, indexed, recall)
+            for _, visiting in shards:
+                for number, asking in enumerate(_Shard([block]) for block in visiting):
+                    recall = recall if number else index.audit(asking.vectors)
+                    yield _summary(index.links(asking.vectors), asking, indexed, recall)
 
     with Scratch(spark) as scratch:
         folded = embeddings.where(usable).groupBy(key.alias("key")).agg(
@@ -70,22 +86,22 @@ def group_embeddings(
         distinct = scratch.keep(folded.withColumn("node", F.monotonically_increasing_id()))
 
         spaced = distinct.withColumns({"label": F.col("key.label"), "dimensions": F.size("key.embedding")})
-        spaces = spaced.groupBy("label", "dimensions").agg(
-            F.min("node").alias("space"), F.ceil(F.count("*") / shard_size).alias("shards")
-        )
-        dealt = lookup_join(spaced, spaces, ["label", "dimensions"]).select(
+        spaces = spaced.groupBy("label", "dimensions").agg(F.min("node").alias("space"), F.count("*").alias("vectors"))
+        dealt = lookup_join(spaced, _with_layout(spaces, shard_size), ["label", "dimensions"]).select(
             "space",
             F.pmod(F.xxhash64("key"), "shards").alias("number"),
+            F.pmod(F.xxhash64("key", F.lit("block")), "blocks").alias("block"),
             "shards",
             F.xxhash64("key", F.lit("order")).alias("draw"),
             "node",
             "copies",
             F.col("key.embedding").cast("array<double>").alias("vector"),
         )
-        by_shard = dealt.repartition(shuffle_partitions(spark), "space", "number").groupBy("space", "number")
-        visits = _visits(scratch.keep(by_shard.applyInArrow(_packed, _SHARDS)))
+        place = "space", "number", "block"
+        by_block = dealt.repartition(shuffle_partitions(spark), *place).groupBy(*place)
+        visits = _visits(scratch.keep(by_block.applyInArrow(_packed, _BLOCKS)))
         tasks = visits.repartition(shuffle_partitions(spark), "space", "host")
-        ordered = tasks.sortWithinPartitions("space", "host", "distance")
+        ordered = tasks.sortWithinPartitions("space", "host", "distance", "block")
         found = scratch.keep(ordered.mapInArrow(search, "node long, links long, anchor long, recall double"))
         recall = found.agg(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
 
@@ -111,14 +127,22 @@ def group_embeddings(
     )
 
 
+def _with_layout(spaces: DataFrame, shard_size: int) -> DataFrame:
+    """Add the number of ``shards`` for each label's ``vectors``, and the number of ``blocks`` in each shard."""
+    vectors, numbers = F.col("vectors"), F.col("vectors") * F.col("dimensions")
+    for_speed = F.least(F.ceil(vectors / shard_size), F.lit(shuffle_partitions(spaces.sparkSession)))
+    shards = F.greatest(for_speed, F.ceil(vectors / _MAX_SHARD_VECTORS), F.ceil(numbers / _MAX_SHARD_NUMBERS))
+    return spaces.withColumns({"shards": shards, "blocks": F.ceil(numbers / shards / _BLOCK_NUMBERS)})
+
+
 def _packed(rows: pa.Table) -> pa.Table:
-    """One shard as one row, with unit vectors in random order."""
+    """One block as one row, with unit vectors in random order."""
     order = np.argsort(rows["draw"].to_numpy())
     vectors = Ragged.of_lists(rows["vector"].combine_chunks()).values.reshape(len(rows), -1)[order]
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     arrays = {"nodes": rows["node"].to_numpy()[order], "copies": rows["copies"].to_numpy()[order], "vectors": vectors}
-    place = rows.select(["space", "number", "shards"]).slice(0, 1).to_pydict()
+    place = rows.select(["space", "number", "block", "shards"]).slice(0, 1).to_pydict()
     return pa.table(place | {name: [values.tobytes()] for name, values in arrays.items()})
 
 
@@ -131,9 +155,13 @@ def _visits(shards: DataFrame) -> DataFrame:
 
 
 class _Shard:
-    def __init__(self, stored: dict):
-        self.nodes, self.copies = np.frombuffer(stored["nodes"], np.int64), np.frombuffer(stored["copies"], np.int64)
-        self.vectors = np.frombuffer(stored["vectors"], np.float64).reshape(len(self.nodes), -1)
+    def __init__(self, blocks: Iterable[dict]):
+        joined = {"nodes": bytearray(), "copies": bytearray(), "vectors": bytearray()}
+        for block in blocks:
+            for name, held in joined.items():
+                held.extend(block[name])
+        self.nodes, self.copies = np.frombuffer(joined["nodes"], np.int64), np.frombuffer(joined["copies"], np.int64)
+        self.vectors = np.frombuffer(joined["vectors"], np.float64).reshape(len(self.nodes), -1)
 
 
 class _AuditedIndex:
@@ -146,36 +174,53 @@ class _AuditedIndex:
         planted = np.eye(len(targets), len(vectors), len(vectors) - len(targets), dtype=bool)
         self._planted_recall = self._widen(_probes(targets, threshold), planted)
 
-    def links(self, queries: np.ndarray, own: bool) -> tuple[np.ndarray, float]:
-        """Marks the verified links of each query (rows). Also returns the audited recall."""
-        truth = queries[: self._audited] @ self._vectors.T >= self._threshold
+    def audit(self, queries: np.ndarray, own: bool = False) -> float:
+        """Widen the beam until it finds enough true links of the first ``queries``. Return the recall."""
+        sample = queries[: self._audited]
+        truth = np.zeros((len(sample), len(self._vectors)), bool)
+        for pairs in self._compared(sample, self._threshold):
+            truth[pairs] = True
         if own:
             np.fill_diagonal(truth, False)
-        recall = min(self._planted_recall, self._widen(queries[: self._audited], truth))
-        links = self._found(queries)
-        if own:
-            links |= links.T
-            np.fill_diagonal(links, False)
-        for first in range(0, len(links), _ROWS_PER_STEP):
-            block = links[first : first + _ROWS_PER_STEP]
-            rows, columns = np.nonzero(block)
-            block[rows, columns] = pair_similarities(queries, self._vectors, first + rows, columns) >= self._threshold
-        return links, recall
+        return min(self._planted_recall, self._widen(sample, truth))
+
+    def links(self, queries: np.ndarray) -> Iterator[Pairs]:
+        for rows, columns in self._found(queries):
+            verified = pair_similarities(queries, self._vectors, rows, columns) >= self._threshold
+            yield rows[verified], columns[verified]
+
+    def own_links(self) -> Iterator[Pairs]:
+        """Each link within the shard once. Either end may find it, unless the first has too many to remember."""
+        size = len(self._vectors)
+        crowded, remembered = np.zeros(size, bool), [np.zeros(0, np.int64)]
+        for rows, columns in self.links(self._vectors):
+            crowded[np.flatnonzero(np.bincount(rows) > _FEW_LINKS)] = True
+            first, second = np.minimum(rows, columns), np.maximum(rows, columns)
+            remembered.append((first * size + second)[~crowded[first] & (first < second)])
+            onward = crowded[rows] & (rows < columns)
+            yield rows[onward], columns[onward]
+        yield np.divmod(np.unique(np.concatenate(remembered)), size)
 
     def _widen(self, queries: np.ndarray, truth: np.ndarray) -> float:
-        linked = truth.any(axis=1)
-        if not linked.any():
-            return 1.0
-        while (recall := self._found(queries[linked])[truth[linked]].mean()) < self._min_recall:
+        linked = np.flatnonzero(truth.any(axis=1))
+        while len(linked):
+            found = sum(truth[linked[rows], columns].sum() for rows, columns in self._found(queries[linked]))
+            if (recall := found / np.count_nonzero(truth)) >= self._min_recall:
+                return recall
             self._beam *= 2
-        return recall
+        return 1.0
 
-    def _found(self, queries: np.ndarray) -> np.ndarray:
+    def _found(self, queries: np.ndarray) -> Iterator[Pairs]:
         if self._beam >= len(self._vectors):
             # A beam as wide as the shard holds every vector.
-            return np.ones((len(queries), len(self._vectors)), bool)
+            return self._compared(queries, self._threshold - _ROUNDING)
         return self._graph.within(queries, self._threshold - _ROUNDING, self._beam)
 
+    def _compared(self, queries: np.ndarray, least: float) -> Iterator[Pairs]:
+        for first in range(0, len(queries), _ROWS_PER_STEP):
+            rows, columns = np.nonzero(queries[first : first + _ROWS_PER_STEP] @ self._vectors.T >= least)
+            yield first + rows, columns
+
 
 def _probes(targets: np.ndarray, cosine: float) -> np.ndarray:
     """For each unit vector, one in a random direction from it that has just that cosine with it."""
@@ -185,20 +230,18 @@ def _probes(targets: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * targets + np.sqrt(1 - cosine**2) * aside
 
 
-def _summary(links: np.ndarray, asking: _Shard, indexed: _Shard, own: bool, recall: float) -> pa.RecordBatch:
+def _summary(links: Iterator[Pairs], asking: _Shard, indexed: _Shard, recall: float) -> pa.RecordBatch:
     """Each linked node with the rows that it links to here, and one ``anchor`` node of its connected part.
 
     The first node is there in any case, to carry the ``recall``.
     """
+    own = asking is indexed
     shift = 0 if own else len(asking.nodes)
     nodes = asking.nodes if own else np.concatenate([asking.nodes, indexed.nodes])
     counts, anchors = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for first in range(0, len(links), _ROWS_PER_STEP):
-        rows, columns = np.nonzero(links[first : first + _ROWS_PER_STEP])
-        rows += first
+    for rows, columns in links:
         np.add.at(counts, rows, indexed.copies[columns])
-        if not own:
-            np.add.at(counts, shift + columns, asking.copies[rows])
+        np.add.at(counts, shift + columns, asking.copies[rows])
         _unite(anchors, rows, shift + columns)
     linked = counts > 0
     linked[0] = True

@@ -1,6 +1,7 @@
 """A hierarchical navigable small-world graph (Malkov and Yashunin, 2018) over the unit vectors of one shard.
 
-Many vectors are inserted or searched side by side, so that each step of the search is a few array operations.
+Many vectors are inserted or searched side by side, so that each step of the search is a few array operations. The work
+for a query follows the nodes that it meets, and not the size of the graph.
 """
 
 from collections.abc import Iterator
@@ -11,8 +12,11 @@ from profilemill.llm.arrays import run_starts
 
 NONE = -1
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 _BATCH = 512
-_PAIRS_PER_STEP = 1 << 15
+_PAIRS_PER_STEP = 1 << 12
+_MARKS = 1 << 21
 
 
 class SmallWorld:
@@ -37,18 +41,24 @@ class SmallWorld:
             done = until
         return graph
 
-    def within(self, queries: np.ndarray, least: float, beam: int) -> np.ndarray:
-        """Marks, for each query (rows), the vectors (columns) found with a similarity of ``least`` or more.
+    def within(self, queries: np.ndarray, least: float, beam: int) -> Iterator[Pairs]:
+        """The queries (rows) and vectors (columns) found with a similarity of ``least`` or more.
 
-        The beam search leads to some of them. The rest are reached from those, however many more than ``beam``.
+        The beam search leads to some of them. The rest are reached from those, however many more than ``beam``. They
+        come in parts of a bounded size, each with all the pairs of the next few queries.
         """
-        found = np.zeros((len(queries), len(self.vectors)), bool)
+        size = len(self.vectors)
+        seen = np.zeros((max(_MARKS // size, 1), size), bool)
+        seen[:, NONE] = True
         for first in range(0, len(queries), _BATCH):
-            batch, marks = queries[first : first + _BATCH].astype(np.float32), found[first : first + _BATCH]
+            batch = queries[first : first + _BATCH].astype(np.float32)
             nodes, scores = self._search(0, batch, self._descend(batch, 0), beam)
-            rows, slots = np.nonzero(scores >= least)
-            self._spread(batch, rows, nodes[rows, slots], least, marks)
-        return found[:, :NONE]
+            hit = np.flatnonzero((scores >= least).any(axis=1))
+            for asking in (hit[part] for part in _parts(len(hit), len(seen))):
+                rows, slots = np.nonzero(scores[asking] >= least)
+                starts = rows * size + nodes[asking[rows], slots]
+                rows, columns = self._spread(batch[asking], starts, least, seen.ravel())
+                yield first + asking[rows], columns
 
     def _descend(self, queries: np.ndarray, level: int) -> np.ndarray:
         entries = np.zeros((len(queries), 1), np.int32)
@@ -60,39 +70,48 @@ class SmallWorld:
         return np.where(nodes == NONE, -np.inf, np.matmul(self.vectors[nodes], queries[:, :, None])[:, :, 0])
 
     def _search(self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``beam`` most similar nodes that a best-first walk finds on one layer, and their similarities."""
+        """The ``beam`` most similar nodes that a best-first walk finds on one layer, and their similarities.
+
+        Only a node that beats the beam's worst gets in. One that has left the beam never can, so the beam itself is
+        all that must be remembered of the walk.
+        """
         layer, active = self.layers[level], np.arange(len(queries))
         nodes = np.hstack([entries, np.full((len(queries), beam - entries.shape[1]), NONE, np.int32)])
         scores = self._scores(queries, nodes)
         waiting = scores.copy()
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[active[:, None], nodes] = True
         while len(active := active[waiting[active].max(axis=1) > -np.inf]):
             slots = waiting[active].argmax(axis=1)
             waiting[active, slots] = -np.inf
             near = layer[nodes[active, slots]]
-            near[seen[active[:, None], near]] = NONE
-            seen[active[:, None], near] = True
             fresh = self._scores(queries[active], near)
+            enters = fresh > scores[active].min(axis=1, keepdims=True)
+            rows, columns = np.nonzero(enters)
+            enters[rows, columns] = (nodes[active[rows]] != near[rows, columns, None]).all(axis=1)
+            near, fresh = np.where(enters, near, NONE), np.where(enters, fresh, -np.inf)
             best = np.argpartition(-np.hstack([scores[active], fresh]), beam - 1, axis=1)[:, :beam]
             for held, new in ((nodes, near), (scores, fresh), (waiting, fresh)):
                 held[active] = np.take_along_axis(np.hstack([held[active], new]), best, axis=1)
         return nodes, scores
 
-    def _spread(
-        self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, least: float, found: np.ndarray
-    ) -> None:
-        seen = np.zeros_like(found)
-        seen[:, NONE] = seen[rows, nodes] = found[rows, nodes] = True
-        while len(rows):
-            reached = np.zeros_like(found)
-            for part in _parts(len(rows)):
-                reached[rows[part, None], self.layers[0][nodes[part]]] = True
-            rows, nodes = np.nonzero(reached & ~seen)
-            seen |= reached
-            close = pair_similarities(queries, self.vectors, rows, nodes) >= least
-            rows, nodes = rows[close], nodes[close]
-            found[rows, nodes] = True
+    def _spread(self, queries: np.ndarray, starts: np.ndarray, least: float, seen: np.ndarray) -> Pairs:
+        """All close pairs that ``starts`` lead to. A pair is its place in ``seen``, which is restored."""
+        size, frontier = len(self.vectors), np.unique(starts)
+        seen[frontier] = True
+        marked, found = [frontier], [frontier]
+        while len(frontier):
+            earlier = len(found)
+            for part in _parts(len(frontier)):
+                rows, nodes = np.divmod(frontier[part], size)
+                # NONE lands on the last mark of the row before, which is always set.
+                reached = (rows[:, None] * size + self.layers[0][nodes]).ravel()
+                new = np.sort(reached[~seen[reached]])
+                new = new[run_starts(new)]
+                seen[new] = True
+                marked.append(new)
+                found.append(new[pair_similarities(queries, self.vectors, *np.divmod(new, size)) >= least])
+            frontier = np.concatenate(found[earlier:])
+        seen[np.concatenate(marked)] = False
+        return np.divmod(np.concatenate(found), size)
 
     def _insert(self, new: np.ndarray, top: int, degree: int, beam: int) -> None:
         vectors = self.vectors[new]

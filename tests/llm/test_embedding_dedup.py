@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from profilemill.llm import queries
+from profilemill.llm import embedding_dedup, queries
 from profilemill.llm.embedding_dedup import group_embeddings
 from profilemill.llm.small_world import SmallWorld
 from tests.llm.support import documents, least_reachable, stored_rows
@@ -42,8 +42,11 @@ def brute_force(rows, threshold=0.93):
 def test_the_graph_finds_nearly_all_neighbours_also_in_clusters_larger_than_the_beam():
     vectors = clustered(np.random.default_rng(0), [1] * 1500 + [2] * 500 + [5] * 100 + [400], spread=0.25)
     graph = SmallWorld.build(vectors, degree=12, beam=32)
-    truth, found = vectors @ vectors.T >= 0.93, graph.within(vectors, 0.93, beam=32)
-    assert len(graph.layers) > 2
+    truth, times = vectors @ vectors.T >= 0.93, np.zeros((len(vectors), len(vectors)), np.int8)
+    for pairs in graph.within(vectors, 0.93, beam=32):
+        np.add.at(times, pairs, 1)
+    found = times > 0
+    assert len(graph.layers) > 2 and times.max() == 1
     assert np.mean((found & truth).sum(axis=1) / truth.sum(axis=1)) > 0.98
     assert not (found & (vectors @ vectors.T < 0.9299)).any()
 
@@ -61,6 +64,23 @@ def test_groups_equal_those_of_all_pairs(spark, settings):
     assert sorted(map(tuple, found)) == brute_force(rows)
 
 
+@pytest.mark.parametrize(("sizes", "shard_size"), [([1] * 100 + [2] * 30 + [200], 150), ([3, 2], 1)])
+def test_shards_in_many_blocks_and_shards_without_a_vector_lose_and_double_no_link(
+    spark, monkeypatch, sizes, shard_size
+):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_NUMBERS", 1000)
+    vectors = clustered(np.random.default_rng(3), sizes, spread=0.2).tolist()
+    rows = [(3 * number + label, vector, label) for number, vector in enumerate(vectors) for label in range(3)]
+    found = group_embeddings(documents(spark, rows, SCHEMA), shard_size=shard_size, min_recall=1.0)
+    assert sorted(map(tuple, found.select("vec_id", "n_links", "component_id", "kept").collect())) == brute_force(rows)
+
+
+def test_shards_grow_once_every_task_has_one_but_not_beyond_memory(spark):
+    labels = [(100, 64), (20_000, 64), (1 << 19, 64), (1 << 27, 64), (1 << 27, 1024)]
+    laid_out = embedding_dedup._with_layout(spark.createDataFrame(labels, "vectors long, dimensions int"), 8192)
+    assert [row[2:] for row in laid_out.collect()] == [(1, 1), (3, 1), (8, 4), (1024, 8), (8192, 16)]
+
+
 def test_links_too_rare_for_the_sampled_queries_still_reach_the_recall(spark):
     vectors = clustered(np.random.default_rng(2), [1] * 3000 + [2] * 100, spread=0.25, dimensions=128)
     embeddings = documents(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], SCHEMA)
