@@ -7,13 +7,16 @@ from profilemill.operators import messages
 from profilemill.operators.frames import stack
 from profilemill.operators.history import current_profiles
 from profilemill.plans import loading, redrive
+from profilemill.plans.databases import Databases
 from profilemill.queries import sample
-from profilemill.schemas import HISTORY
+from profilemill.schemas import HISTORY, REJECT_STORE
 from profilemill.session import work_folder
+from profilemill.sources.connectors import open_connector
 from profilemill.sources.dataset import read_table, stream_table
 from profilemill.sources.stores import Stores, connector_of
 from profilemill.sources.tables import Table
 from profilemill.streaming.consumer import Consumer, SuppressingConsumer
+from profilemill.streaming.databases import DatabaseConsumer
 from profilemill.streaming.people import CurrentProfiles
 
 
@@ -39,6 +42,16 @@ def ingest_analytics_stream(spark: SparkSession, data_dir: str, key: bytes = sam
     return _consumed(spark, data_dir, key).analytics.read().drop("doc_id")
 
 
+def ingest_into_databases(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:
+    """Consume the topic through connectors alone, without the people who asked for erasure, and list what is stored."""
+    root = open_connector(folder := work_folder(spark, "databases"))
+    stores = Databases(root.part("history"), root.part("analytics"), root.part("reports"))
+    job = DatabaseConsumer(spark, folder, stores, key, read_table(spark, data_dir, "subject_requests"))
+    job.catch_up(stream_table(spark, data_dir, "profile_messages"))
+    rows = {shape.name: store.scan(spark, shape) for store, shape in [*stores.shaped(), (job.rejects, REJECT_STORE)]}
+    return stack(rows, "store").select("store", "ingest_id", "insertion_timestamp", "nat", "dob_date", "age", "reason")
+
+
 def history_upsert(spark: SparkSession, data_dir: str, key: bytes = sample.KEY) -> DataFrame:
     """Merge the topic into a copy of the history, and say which rows were inserted, replaced or kept."""
     stores = sample.new_stores(spark)

@@ -39,3 +39,23 @@ SELECT ingest_id,
     (year(arrival_ts) - year(birth))::INT AS age, CASE WHEN birth IS NOT NULL THEN inserted END AS insertion_timestamp
 FROM retried
 """
+
+ROWS_IN_DATABASES = f"""
+WITH erasures AS (
+    SELECT nullif(lower(trim(email, ' ')), '') AS subject, min(received_at) AS asked
+    FROM subject_requests WHERE kind = 'erase' GROUP BY ALL
+),
+allowed AS (
+    SELECT ingest_id, date_trunc('millisecond', arrival_ts) AS insertion_timestamp, nat, born AS dob_date,
+        age::INT AS age, reason, email
+    FROM {JUDGED_MESSAGES} LEFT JOIN erasures ON subject = lower(trim(email, ' '))
+    WHERE reason <> 'missing_dob' OR NOT coalesce(asked <= arrival_ts, false)
+)
+SELECT 'history' AS store, ingest_id, insertion_timestamp, nat, dob_date, NULL::INT AS age, NULL::VARCHAR AS reason
+FROM allowed WHERE allowed.reason IS NULL OR allowed.reason = 'missing_dob'
+QUALIFY ingest_id = max(ingest_id) OVER (PARTITION BY email, insertion_timestamp)
+UNION ALL
+SELECT 'analytics', ingest_id, insertion_timestamp, nat, dob_date, age, NULL FROM allowed WHERE reason IS NULL
+UNION ALL
+SELECT 'rejects', ingest_id, NULL, NULL, NULL, NULL, reason FROM allowed WHERE reason IS NOT NULL
+"""

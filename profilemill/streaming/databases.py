@@ -1,8 +1,8 @@
 """The consumer for an installation whose only stores are its two databases.
 
-No row is kept in a file, so an erasure or a change of key in the databases leaves no other copy behind. Every write is
-an upsert by a key that follows from the message. A replayed batch therefore changes nothing, and no stored row has to
-be read, however large the stores have grown.
+It keeps no profile in a file, so an erasure or a change of key in the databases leaves no copy of its own behind. Every
+write is an upsert by a key that follows from the message. A replayed batch therefore changes nothing, and no stored
+profile has to be read, however large the stores have grown.
 """
 
 import logging

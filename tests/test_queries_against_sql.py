@@ -92,6 +92,7 @@ OVER_JSON = {
     monitoring.stream_console_report: monitoring_sql.USERS_BY_NATIONALITY_AND_GENDER,
     monitoring.stream_ingest_counts: monitoring_sql.DAILY_INGEST_COUNTS,
     monitoring.stream_trending_domains: monitoring_sql.TRENDING_DOMAINS,
+    consumer.ingest_into_databases: consumer_sql.ROWS_IN_DATABASES,
     steps.fan_out: steps_sql.MESSAGE_ACCOUNTS,
     steps.ingest_counts: steps_sql.INGEST_COUNTS,
 }
